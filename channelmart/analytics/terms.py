@@ -10,7 +10,7 @@ from channelmart.functions.times import utc_day
 from channelmart.operators.ordering import top_per_group
 from channelmart.operators.reports import mention_counts
 from channelmart.operators.skew import join_lookup
-from channelmart.session import materialize
+from channelmart.session import materialize, shuffle_tasks
 
 
 def trending_terms(posts: DataFrame, limit: int = 10, min_posts: int = 3) -> DataFrame:
@@ -97,10 +97,9 @@ def _co_occurrences(baskets: DataFrame, tile: int) -> DataFrame:
         .withColumn("column", F.explode(F.sequence("row", size, F.lit(tile))))
         .select("weight", F.slice("terms", "row", tile), F.slice("terms", "column", tile))
     )
-    tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         short.union(long)
-        .repartition(tasks)
+        .repartition(shuffle_tasks(baskets))
         .select("weight", "others", F.explode("terms").alias("term_a"))
         .select("weight", "term_a", F.explode("others").alias("term_b"))
         .where("term_a < term_b")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from channelmart.functions.times import instant
 from channelmart.operators.detections import failed_images, rows_from_replies, unscored_images
-from channelmart.operators.inference import Detector
+from channelmart.operators.inference import Detector, detect_objects
 from channelmart.operators.ingest import load_audit
 from channelmart.operators.ordering import with_new_ids
 from channelmart.operators.skew import join_lookup
@@ -82,6 +82,21 @@ def detections_append(
     return step.append(RAW_DETECTIONS, with_new_ids(stamped, stored, "detection_id"))
 
 
+def list_objects(
+    spark: SparkSession,
+    image_store: str,
+    warehouse_root: str,
+    detector: Detector,
+    classes: DataFrame,
+    run_time: datetime,
+) -> DataFrame:
+    """Try a detector on the whole store: return all its boxes, and record only its failures."""
+    replies = materialize(detector(image_scan(spark, image_store)))
+    with Warehouse(spark, warehouse_root).step(run_label("list objects", run_time)) as step:
+        step.append(FAILED_IMAGES, failed_images(replies, run_time))
+    return detect_objects(replies, classes)
+
+
 def load_detection_csvs(
     spark: SparkSession, csv_root: str, warehouse_root: str, run_time: datetime
 ) -> DataFrame:

@@ -43,6 +43,11 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The configured width of a shuffle, for work too heavy to let Spark merge tasks by size."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
     shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()

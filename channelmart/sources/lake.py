@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from channelmart.functions.binding import let
 from channelmart.functions.json_values import convert, is_given, parse_elements
 from channelmart.functions.paths import channel_slug
-from channelmart.session import configure
+from channelmart.session import configure, shuffle_tasks
 from channelmart.sources.files import lake_files
 from channelmart.sources.verdicts import accepted_records, judge_files
 from channelmart.tables import MESSAGE_FIELDS, Table
@@ -41,11 +41,9 @@ def lake_json_write(messages: DataFrame, root: str) -> None:
     slug = channel_slug(F.col("channel_name"))
     fits = F.length(F.url_encode(slug)) <= _LONGEST_FOLDER_NAME
     folder_name = F.when(fits, slug).otherwise(F.sha2(slug, 256))
-    # Opening files costs more than filling them, so the tasks must not be merged by size.
-    tasks = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         messages.select(*MESSAGE_FIELDS, "scrape_date", folder_name.alias("channel_slug"))
-        .repartition(tasks, "scrape_date", "channel_name")
+        .repartition(shuffle_tasks(messages), "scrape_date", "channel_name")
         .write.partitionBy("scrape_date", "channel_slug")
         .options(partitionOverwriteMode="dynamic", **_JSON_OPTIONS)
         .json(root, mode="overwrite")
