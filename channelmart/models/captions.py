@@ -5,18 +5,16 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelmart.analytics.engagement import with_latest_category
 from channelmart.defaults import IMAGE_CATEGORIES
-from channelmart.functions.text import distinct_terms
 from channelmart.functions.times import instant
+from channelmart.models.features import common_terms, encode, term_bag
 from channelmart.session import materialize
 
-# Terms are hashed, so the model has this many weights per category whatever the vocabulary.
-_FEATURES = 2**13
+_VOCABULARY = 1_000
 
 
 def categorize_captions(
@@ -32,23 +30,22 @@ def categorize_captions(
             "message_id",
             F.col("image_category").alias("known_category"),
             (is_early & F.col("image_category").isNotNull()).alias("is_training"),
-            distinct_terms(F.coalesce("message_text", F.lit(""))).alias("terms"),
+            term_bag(),
         )
     )
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True)
-    training = hashing.transform(captions.where("is_training"))
-    others = hashing.transform(captions.where("NOT is_training"))
-
+    training, others = captions.where("is_training"), captions.where("NOT is_training")
     seen = sorted(training.agg(F.collect_set("known_category")).first()[0])
     if len(seen) > 1:
+        # No term is empty, so without any captions the model goes by the categories' shares.
+        vocabulary = common_terms(training, _VOCABULARY) or [""]
         label = F.array_position(F.lit(seen), F.col("known_category")) - 1
-        model = NaiveBayes(smoothing=0.5).fit(training.withColumn("label", label))
-        others = model.setRawPredictionCol("").setProbabilityCol("").transform(others)
+        model = NaiveBayes().fit(encode(training, vocabulary).withColumn("label", label))
+        others = model.transform(encode(others, vocabulary))
         predicted = F.get(F.lit(seen), F.col("prediction").cast("int"))
     else:
         predicted = F.lit(seen[0] if seen else "other")
-    return others.select(
-        "raw_id", "channel_name", "message_id", "known_category", predicted.alias("predicted_category")
+    return others.withColumn("predicted_category", predicted).select(
+        "raw_id", "channel_name", "message_id", "known_category", "predicted_category"
     )
 
 

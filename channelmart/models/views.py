@@ -8,19 +8,16 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from channelmart.functions.text import distinct_terms
 from channelmart.functions.times import day_of_week, instant, utc_day, utc_hour
-from channelmart.operators.reports import mention_counts
+from channelmart.models.features import common_terms, encode, term_bag
 from channelmart.session import materialize
 
 # Few enough features for the regression to be solved in a single pass.
-_WORDS = 256
-_CIRCUMSTANCES = ["photo=true", *(f"hour={h}" for h in range(24)), *(f"day={d}" for d in range(7))]
+_FEATURES = 300
 # A viral post or a corrupt counter counts as at most this far from its channel's level.
 _LARGEST_EFFECT = 2.0
 
@@ -30,47 +27,44 @@ def predict_views(posts: DataFrame, train_before: datetime) -> DataFrame:
 
     ``baseline_views`` is what the channel's mean log views alone would predict.
     """
-    is_early = F.col("message_date") < instant(train_before)
-    early, later = posts.where(is_early), posts.where(~is_early)
+    is_early = (F.col("message_date") < instant(train_before)).alias("is_early")
+    post = ["raw_id", "channel_name", "message_id", "views"]
+    bag = F.concat(_circumstances(), term_bag()).alias("terms")
+    bags = materialize(posts.select(*post, is_early, bag))
+    early, later = bags.where("is_early"), bags.where("NOT is_early")
+
     log_views = F.log1p("views")
     # Staging turns a missing counter into 0, which says nothing about the audience.
-    typical = F.percentile_approx(F.when(F.col("views") > 0, log_views), 0.5)
+    was_counted = F.col("views") > 0
+    typical = F.percentile_approx(F.when(was_counted, log_views), 0.5)
     figures = [typical.alias("level"), F.avg(log_views).alias("mean")]
-    overall = {name: value or 0.0 for name, value in early.agg(*figures).first().asDict().items()}
+    overall = early.agg(*figures).fillna(0.0).first().asDict()
     channels = materialize(early.groupBy("channel_name").agg(*figures))
-
-    counts = mention_counts(early).orderBy(F.desc("mention_count"), "term").limit(_WORDS)
-    vocabulary = _CIRCUMSTANCES + [row.term for row in counts.collect()]
-
-    def described(rows: DataFrame) -> DataFrame:
-        return _with_features(rows, vocabulary).join(channels, "channel_name", "left").fillna(overall)
+    later = later.join(channels, "channel_name", "left").fillna(overall)
 
     if overall["level"]:
-        effect = F.greatest(F.least(log_views - F.col("level"), F.lit(_LARGEST_EFFECT)), F.lit(-_LARGEST_EFFECT))
-        training = described(early.where(F.col("views") > 0)).select("features", effect.alias("label"))
-        model = LinearRegression(solver="normal", regParam=0.02).fit(materialize(training))
-        predicted = model.transform(described(later))
+        examples = early.where(was_counted)
+        vocabulary = common_terms(examples, _FEATURES)
+        limit = F.lit(_LARGEST_EFFECT)
+        effect = F.greatest(-limit, F.least(log_views - F.col("level"), limit))
+        training = examples.join(channels, "channel_name").withColumn("label", effect)
+        model = LinearRegression(solver="normal", regParam=0.02).fit(encode(training, vocabulary))
+        later = model.transform(encode(later, vocabulary))
     else:
-        predicted = described(later).withColumn("prediction", F.lit(0.0))
-    return predicted.select(
-        "raw_id",
-        "channel_name",
-        "message_id",
-        "views",
-        F.expm1(F.greatest(F.col("level") + F.col("prediction"), F.lit(0.0))).alias("predicted_views"),
-        F.expm1("mean").alias("baseline_views"),
+        later = later.withColumn("prediction", F.lit(0.0))
+    predicted = F.greatest(F.col("level") + F.col("prediction"), F.lit(0.0))
+    return later.select(
+        *post, F.expm1(predicted).alias("predicted_views"), F.expm1("mean").alias("baseline_views")
     )
 
 
-def _with_features(posts: DataFrame, vocabulary: list[str]) -> DataFrame:
-    circumstances = F.array(
+def _circumstances() -> Column:
+    """When and how a post appeared, as made-up terms that no text can contain."""
+    return F.array(
         F.concat(F.lit("photo="), "has_media"),
         F.concat(F.lit("hour="), utc_hour("message_date")),
         F.concat(F.lit("day="), day_of_week(utc_day("message_date"))),
     )
-    tokens = F.concat(circumstances, distinct_terms(F.coalesce("message_text", F.lit(""))))
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features", binary=True)
-    return encoder.transform(posts.withColumn("tokens", tokens))
 
 
 def prediction_errors(predictions: DataFrame) -> DataFrame:

@@ -97,17 +97,6 @@ def image_categories(replies: DataFrame, threshold: float = CONFIDENCE_THRESHOLD
     )
 
 
-def unscored_images(images: DataFrame, raw_detections: DataFrame) -> DataFrame:
-    """The images that have no stored row yet.
-
-    The paths are compared first and on their own, so that the bytes of known images are not
-    shuffled just to be dropped.
-    """
-    known = raw_detections.select("image_path").distinct()
-    new_paths = images.select("image_path").join(known, "image_path", "anti")
-    return join_lookup(images, new_paths, ["image_path"], "semi")
-
-
 def keep_latest_load(raw_detections: DataFrame) -> DataFrame:
     """Only the rows of each image's latest load, with the number of ``loads_seen`` before.
 

@@ -22,7 +22,10 @@ Model = Callable[[bytes], Iterable[tuple[int, float]]]
 
 
 def model_detector(
-    load_model: Callable[[], Model], class_names: Mapping[int, str] | None = None
+    load_model: Callable[[], Model],
+    class_names: Mapping[int, str] | None = None,
+    *,
+    column: str = "file_bytes",
 ) -> Detector:
     """Score images with a model that each task loads once, when it meets its first image.
 
@@ -30,15 +33,15 @@ def model_detector(
     be loaded fails the job, since it would fail every image.
     """
     names = dict(class_names or {})
+    box = pa.struct({"class_id": pa.int32(), "class_name": pa.utf8(), "confidence": pa.float64()})
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        box = pa.struct({"class_id": pa.int32(), "class_name": pa.utf8(), "confidence": pa.float64()})
         model = None
         for batch in batches:
             if model is None:
                 model = load_model()
             boxes, errors = [], []
-            for content in batch["file_bytes"]:
+            for content in batch[column]:
                 try:
                     found = [(int(i), names.get(i), float(p)) for i, p in model(content.as_py())]
                     error = None
@@ -55,7 +58,7 @@ def model_detector(
             )
 
     def detect(images: DataFrame) -> DataFrame:
-        return images.select("image_path", "file_bytes").mapInArrow(score, DETECTOR_OUTPUTS.ddl)
+        return images.select("image_path", column).mapInArrow(score, DETECTOR_OUTPUTS.ddl)
 
     return detect
 

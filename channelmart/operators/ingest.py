@@ -45,6 +45,7 @@ def load_audit(parsed: DataFrame, inserted: DataFrame) -> DataFrame:
     """Per file: whether it loaded, and how many of its records were inserted and skipped."""
     files = parsed.select(
         F.col("file_path").alias("source_file"),
+        "modified_at",
         F.col("reason").isNull().alias("is_good"),
         F.array_size("records").alias("records"),
     )
@@ -54,6 +55,7 @@ def load_audit(parsed: DataFrame, inserted: DataFrame) -> DataFrame:
         files.unionByName(rows, allowMissingColumns=True)
         .groupBy("source_file")
         .agg(
+            F.max("modified_at").alias("modified_at"),
             F.when(F.bool_or("is_good"), "loaded").otherwise("rejected").alias("status"),
             records.alias("records"),
             added.alias("inserted"),
@@ -62,14 +64,18 @@ def load_audit(parsed: DataFrame, inserted: DataFrame) -> DataFrame:
     )
 
 
-def with_total(audit: DataFrame) -> DataFrame:
-    """An audit's files and one more row, named ``total``, that sums their counts."""
-    counts = ["records", "inserted", "skipped"]
-    total = audit.agg(
+def audit_total(audit: DataFrame) -> DataFrame:
+    """One row, named ``total``, that sums the counts of an audit's files."""
+    return audit.agg(
         F.lit("total").alias("source_file"),
         F.lit("total").alias("status"),
-        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts),
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in ("records", "inserted", "skipped")),
     )
+
+
+def with_total(audit: DataFrame) -> DataFrame:
+    """The counts of an audit's files, followed by their total."""
+    total = audit_total(audit)
     return audit.select(*total.columns).union(total)
 
 

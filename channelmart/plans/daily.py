@@ -39,15 +39,19 @@ def run_daily(
     detector: Detector,
     run_time: datetime,
     *,
+    since: datetime | None = None,
     rescore_images: bool = False,
 ) -> bool:
     """Run all stages and return whether the checks passed. The marts stay even if they did not.
 
     Started again with the same ``run_time``, the job resumes after its last finished stage.
+    ``since`` leaves out the fetches of earlier days, which earlier runs have landed.
     """
     lakes = [Lake(folders.lake), Lake(folders.landing, Layout.LINES)]
     stages = {
-        "land": lambda: land_posts(spark, folders.exports, folders.channel_lists, folders.landing),
+        "land": lambda: land_posts(
+            spark, folders.exports, folders.channel_lists, folders.landing, since=since
+        ),
         "load": lambda: load_lake(spark, lakes, folders.warehouse, run_time),
         "enrich": lambda: enrich_images(
             spark,

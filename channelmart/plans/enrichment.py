@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelmart.functions.times import instant
-from channelmart.operators.detections import failed_images, rows_from_replies, unscored_images
+from channelmart.operators.detections import failed_images, rows_from_replies
 from channelmart.operators.inference import Detector, detect_objects
 from channelmart.operators.ingest import load_audit
 from channelmart.operators.ordering import with_new_ids
-from channelmart.operators.skew import join_lookup
+from channelmart.operators.skew import join_lookup, unseen
 from channelmart.plans.lake_load import set_aside
 from channelmart.session import materialize
 from channelmart.sources.detections_csv import accepted_rows, detections_csv_write, parse_files
@@ -59,7 +59,7 @@ def score_images(
 ) -> DataFrame:
     """Run the detector once over the images, and add their rows and failures to a step."""
     if skip_known:
-        images = unscored_images(images, warehouse.read(RAW_DETECTIONS))
+        images = unseen(images, warehouse.read(RAW_DETECTIONS), ["image_path"])
     replies = materialize(detector(images))
     step.append(FAILED_IMAGES, failed_images(replies, run_time))
     rows = rows_from_replies(replies, run_time)
@@ -110,8 +110,8 @@ def load_detection_csvs(
     if not warehouse.is_done(label):
         with warehouse.step(label) as step:
             loaded = warehouse.read(LOAD_AUDIT).where(F.col("status") == "loaded")
-            paths = loaded.select(F.col("source_file").alias("file_path"))
-            waiting = csv_files(spark, csv_root).join(paths, "file_path", "anti")
+            loaded = loaded.withColumnRenamed("source_file", "file_path")
+            waiting = unseen(csv_files(spark, csv_root), loaded, ["file_path"])
             parsed = materialize(parse_files(waiting))
             rows = accepted_rows(parsed)
             inserted = detections_append(warehouse, step, rows, run_time, skip_known=False)

@@ -13,13 +13,17 @@ from channelmart.functions.paths import path_date
 from channelmart.functions.times import instant
 from channelmart.operators.ingest import ORIGIN, load_audit, raw_insert_if_absent
 from channelmart.operators.ordering import with_new_ids
+from channelmart.operators.skew import unseen
 from channelmart.operators.unions import union_all
 from channelmart.session import materialize
-from channelmart.sources.lake import Layout, lake_json_scan, raw_project
+from channelmart.sources.files import lake_files
+from channelmart.sources.lake import Layout, lake_json_scan, parse_files, raw_project
 from channelmart.sources.verdicts import rejected_files
 from channelmart.sources.warehouse import Step, Warehouse, run_label
 from channelmart.tables import LOAD_AUDIT, QUARANTINE, RAW_MESSAGES
 
+_FILE_VERSION = ["file_path", "modified_at"]
+
 
 class Lake(NamedTuple):
     """Where a lake is and how its files hold their records."""
@@ -34,13 +38,20 @@ def load_lake(
     """Store the first version of every message not yet stored, and return the audit per file.
 
     Earlier lakes take precedence, then earlier paths. A bad file goes to the quarantine whole and
-    affects no other. The same ``run_time`` runs only once; a later one adds only what is new.
+    affects no other. The same ``run_time`` runs only once, and a later run reads only the files
+    that have landed or changed since.
     """
     warehouse = Warehouse(spark, warehouse_root)
     label = run_label("load lake", run_time)
     if not warehouse.is_done(label):
+        audited = warehouse.read(LOAD_AUDIT).withColumnRenamed("source_file", "file_path")
+
+        def parse_waiting(lake: Lake) -> DataFrame:
+            files = unseen(lake_files(spark, lake.root), audited, _FILE_VERSION)
+            return parse_files(files, lake.layout)
+
         parsed = union_all(
-            lake_json_scan(spark, *lake).withColumn("precedence", F.lit(place))
+            parse_waiting(lake).withColumn("precedence", F.lit(place))
             for place, lake in enumerate(lakes)
         )
         with warehouse.step(label) as step:
@@ -68,7 +79,7 @@ def store_files(
 def set_aside(warehouse: Warehouse, step: Step, parsed: DataFrame) -> None:
     """Quarantine the rejected files, each once for as long as it is not landed anew."""
     known = warehouse.read(QUARANTINE)
-    step.append(QUARANTINE, rejected_files(parsed).join(known, ["file_path", "modified_at"], "anti"))
+    step.append(QUARANTINE, rejected_files(parsed).join(known, _FILE_VERSION, "anti"))
 
 
 def quarantine_lake(

@@ -9,6 +9,7 @@ from channelmart.analytics import images
 from channelmart.defaults import IMAGE_CATEGORIES, PRODUCT_CLASSES
 from channelmart.operators import detections, marts
 from channelmart.operators.inference import Detector, recorded_detector
+from channelmart.operators.ingest import with_total
 from channelmart.plans import enrichment
 from channelmart.plans.upkeep import prune_detections
 from channelmart.queries.snapshot import (
@@ -130,19 +131,50 @@ UNION ALL SELECT *, true FROM ({IMAGE_ENRICHMENT_SQL}) ANTI JOIN raw_detections
 """
 
 
+def detections_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Offer the rows of all recorded replies to the table, and return those that it took."""
+    warehouse = trial_warehouse(spark, folder, RAW_DETECTIONS)
+    with warehouse.step("append recorded replies") as step:
+        taken = enrichment.detections_append(warehouse, step, detection_rows(spark, folder), AS_OF)
+    return taken.select(*DETECTION_FIELDS)
+
+
+DETECTIONS_APPEND_SQL = f"""
+SELECT * FROM ({DETECTION_ROWS_SQL}) ANTI JOIN raw_detections USING (image_path)
+"""
+
+
 def detections_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """A dry run of the CSV load: each file's number of records, or why it would be rejected."""
     parsed = detections_csv.detections_csv_scan(spark, path_of(folder, DETECTION_CSV_FILES))
-    return parsed.select("file_path", F.array_size("records").alias("records"), "reason", "bad_records")
+    records = F.array_size("records").alias("records")
+    return parsed.select("file_path", records, "reason", "bad_records")
 
 
 def detections_csv_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the detection CSV files into a new table, and return it."""
-    warehouse = trial_warehouse(spark, folder)
-    enrichment.load_detection_csvs(spark, path_of(folder, DETECTION_CSV_FILES), warehouse.root, AS_OF)
+    warehouse, files = trial_warehouse(spark, folder), path_of(folder, DETECTION_CSV_FILES)
+    enrichment.load_detection_csvs(spark, files, warehouse.root, AS_OF)
     return warehouse.read(RAW_DETECTIONS).select("source_file", *DETECTION_FIELDS)
 
 
+def load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the detection CSV files, and account for the records of each and of all together."""
+    warehouse, files = trial_warehouse(spark, folder), path_of(folder, DETECTION_CSV_FILES)
+    return with_total(enrichment.load_detection_csvs(spark, files, warehouse.root, AS_OF))
+
+
+def detections_csv_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the rows of all recorded replies as CSV, and read them as the CSV load would."""
+    export = scratch_folder(spark, "export")
+    detections_csv.detections_csv_write(detection_rows(spark, folder), export)
+    parsed = detections_csv.detections_csv_scan(spark, export)
+    return detections_csv.accepted_rows(parsed).drop("source_file")
+
+
+DETECTIONS_CSV_WRITE_SQL = DETECTION_ROWS_SQL
+
+
 def detections_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export the stored detections as CSV, and read the export back."""
     export = scratch_folder(spark, "export")

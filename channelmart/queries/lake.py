@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelmart.analytics import monitoring
+from channelmart.functions.paths import path_date
 from channelmart.operators import exports, ingest
 from channelmart.plans.lake_load import Lake, compact_lake, load_lake, quarantine_lake
 from channelmart.plans.landing import land_posts
@@ -146,6 +147,35 @@ FROM ({_TYPED}) JOIN ({LAKE_VERDICTS_SQL}) USING (file_path) WHERE reason IS NUL
 """
 
 
+def raw_project(spark: SparkSession, folder: str) -> DataFrame:
+    """Type the JSON kept with each stored message anew, by the rules that the lake load applies."""
+    kept = read(spark, folder, RAW_MESSAGES).select("raw_id", "loaded_at", "raw_json")
+    retyped = lake.raw_project(lake.parse_files(kept.toDF(*LAKE_FILES.columns)))
+    return retyped.select(F.col("source_file").alias("raw_id"), *MESSAGE_FIELDS)
+
+
+RAW_PROJECT_SQL = f"""
+WITH lake_files(file_path, modified_at, file_text) AS (
+    SELECT raw_id || '.json', loaded_at, raw_json FROM raw_messages
+)
+SELECT source_file[:-6]::BIGINT AS raw_id, {_FIELDS} FROM ({TYPED_RECORDS_SQL})
+"""
+
+
+def lake_json_write(spark: SparkSession, folder: str) -> DataFrame:
+    """File the records of the collectors' lake in the layout that Spark writes, and read them."""
+    root = scratch_folder(spark, "lake")
+    records = lake_records(spark, folder).withColumn("scrape_date", path_date(F.col("source_file")))
+    lake.lake_json_write(records, root)
+    return lake.read_landed(spark, root).drop("channel_slug")
+
+
+LAKE_JSON_WRITE_SQL = f"""
+SELECT {_SCRAPE_DATE} AS scrape_date, {_FIELDS}
+FROM (SELECT *, source_file AS file_path FROM ({TYPED_RECORDS_SQL}))
+"""
+
+
 def lake_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Set aside the lake files that cannot be loaded, and list them with the reason."""
     warehouse = trial_warehouse(spark, folder)

@@ -100,11 +100,14 @@ def warehouse_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 _NULLS = "count(*) - count({0})"
 _REPEATS = "(SELECT count(*) FROM (SELECT {0} FROM {1} GROUP BY ALL HAVING count({0}) > 1))"
 _OUTSIDE = "count(DISTINCT {0}) FILTER ({0} NOT IN (%s))"
-_MISSING = "count({0}) FILTER ({0} NOT IN (SELECT {0} FROM %s))"
+_NO_CATEGORY = _OUTSIDE % sql_list(IMAGE_CATEGORIES)
+_MISSING = "count({0}) FILTER ({0} NOT IN (SELECT {0} FROM %s WHERE {0} IS NOT NULL))"
+_FUTURE = f"count(*) FILTER ({{0}} > {AS_OF_SQL})"
+_NEGATIVE = "count(*) FILTER ({0} < 0)"
 _CHECKS = [
     ("stg_messages", "message_id channel_name message_date", "not_null", _NULLS),
-    ("stg_messages", "message_date", "no_future", f"count(*) FILTER ({{0}} > {AS_OF_SQL})"),
-    ("stg_messages", "views", "non_negative", "count(*) FILTER ({0} < 0)"),
+    ("stg_messages", "message_date", "no_future", _FUTURE),
+    ("stg_messages", "views", "non_negative", _NEGATIVE),
     ("dim_channels", "channel_key channel_name channel_type", "not_null", _NULLS),
     ("dim_channels", "channel_key channel_name", "unique", _REPEATS),
     ("dim_channels", "channel_type", "accepted_values", _OUTSIDE % sql_list(CHANNEL_TYPES)),
@@ -115,27 +118,58 @@ _CHECKS = [
     ("fct_messages", "date_key", "relationships", _MISSING % "dim_dates"),
     ("fct_image_detections", "message_id detected_class", "not_null", _NULLS),
     ("fct_image_detections", "confidence_score image_category", "not_null", _NULLS),
-    (
-        "fct_image_detections",
-        "image_category",
-        "accepted_values",
-        _OUTSIDE % sql_list(IMAGE_CATEGORIES),
-    ),
+    ("fct_image_detections", "image_category", "accepted_values", _NO_CATEGORY),
 ]
-_OUTCOMES = " UNION ALL ".join(
-    f"SELECT '{table}', '{column}', '{name}', {count.format(column, table)} FROM {table} GROUP BY ()"
-    for table, columns, name, count in _CHECKS
-    for column in columns.split()
-)
+
+
+def _report_sql(checks: list[tuple[str, str, str, str]]) -> str:
+    outcomes = " UNION ALL ".join(
+        f"SELECT '{table}', '{column}', '{name}', {failures.format(column, table)}"
+        f" FROM {table} GROUP BY ()"
+        for table, columns, name, failures in checks
+        for column in columns.split()
+    )
+    return f"""
+    SELECT *, failures = 0 AS passed
+    FROM ({outcomes}) outcomes(table_name, column_name, check_name, failures)
+    """
+
+
 WAREHOUSE_QUALITY_REPORT_SQL = f"""
 WITH stg_messages AS ({POSTS_SQL}), dim_channels AS ({marts.DIM_CHANNELS_SQL}),
      dim_dates AS ({marts.DIM_DATES_SQL}), fct_messages AS ({marts.FCT_MESSAGES_SQL}),
      fct_image_detections AS ({marts.FCT_IMAGE_DETECTIONS_SQL})
-SELECT *, failures = 0 AS passed
-FROM ({_OUTCOMES}) outcomes(table_name, column_name, check_name, failures)
+{_report_sql(_CHECKS)}
 """
 
 
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Count what is wrong in the raw tables, before a build cleans or drops it."""
+    messages, detections = RAW_MESSAGES.name, RAW_DETECTIONS.name
+    checks = [
+        *quality.not_null(messages, "message_id", "channel_name", "message_date"),
+        quality.no_future(messages, "message_date", AS_OF),
+        quality.non_negative(messages, "views"),
+        quality.non_negative(messages, "forwards"),
+        quality.unique(messages, "image_path"),
+        quality.accepted_values(detections, "image_category", IMAGE_CATEGORIES),
+        quality.relationship(detections, "channel_name", messages),
+    ]
+    return quality.quality_report(_raw_tables(spark, folder), checks)
+
+
+QUALITY_REPORT_SQL = _report_sql(
+    [
+        ("raw_messages", "message_id channel_name message_date", "not_null", _NULLS),
+        ("raw_messages", "message_date", "no_future", _FUTURE),
+        ("raw_messages", "views forwards", "non_negative", _NEGATIVE),
+        ("raw_messages", "image_path", "unique", _REPEATS),
+        ("raw_detections", "image_category", "accepted_values", _NO_CATEGORY),
+        ("raw_detections", "channel_name", "relationships", _MISSING % "raw_messages"),
+    ]
+)
+
+
 def message_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
     """What staging silently drops or repairs in the raw messages."""
     return monitoring.message_rule_violations(read(spark, folder, RAW_MESSAGES), AS_OF)
@@ -155,8 +189,7 @@ FROM (
 
 def repeated_key_check(spark: SparkSession, folder: str) -> DataFrame:
     """The values that repeat in the candidate keys of the raw tables."""
-    tables = {table.name: read(spark, folder, table) for table in (RAW_MESSAGES, RAW_DETECTIONS)}
-    return monitoring.repeated_values(tables, _CANDIDATE_KEYS)
+    return monitoring.repeated_values(_raw_tables(spark, folder), _CANDIDATE_KEYS)
 
 
 REPEATED_KEY_CHECK_SQL = " UNION ALL ".join(
@@ -250,3 +283,7 @@ FROM (
     FROM ({POSTS_SQL})
 ) GROUP BY channel_name
 """
+
+
+def _raw_tables(spark: SparkSession, folder: str) -> quality.Tables:
+    return {table.name: read(spark, folder, table) for table in (RAW_MESSAGES, RAW_DETECTIONS)}

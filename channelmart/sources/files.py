@@ -1,12 +1,12 @@
 """Folder trees as DataFrames with one row per file: its path, landing time and content.
 
 Every location may be a folder tree or, if its name ends in ``.parquet``, the same tree packed
-into a table. Packing spares the cluster from listing and opening millions of tiny files. In a
-folder tree Spark sees neither zero-byte files nor names that start with ``_`` or ``.``.
+into a table. Packing spares the cluster from listing and opening millions of tiny files.
 """
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,7 @@ from channelmart.defaults import IMAGE_EXTENSIONS, IMAGE_ROOT
 from channelmart.functions.paths import has_extension
 from channelmart.session import configure
 from channelmart.sources.folders import Folder
+from channelmart.sources.walk import can_walk, walk
 from channelmart.tables import DETECTION_CSV_FILES, IMAGE_FILES, LAKE_FILES, Table
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -47,7 +48,8 @@ def image_scan(
     Where the store is mounted thus never affects the keys read from a path. Content is only
     fetched by plans that use ``file_bytes``.
     """
-    return _read_tree(spark, root, IMAGE_FILES, IMAGE_EXTENSIONS, f"{image_root}/", streaming)
+    prefix = posixpath.join(image_root, "")
+    return _read_tree(spark, root, IMAGE_FILES, IMAGE_EXTENSIONS, prefix, streaming)
 
 
 def _read_tree(
@@ -66,17 +68,29 @@ def _read_tree(
     if not streaming and not folder.exists():
         return table.empty(spark)
 
-    reader = (spark.readStream if streaming else spark.read).format("binaryFile")
-    files = reader.schema(_BINARY_FILE).load(
-        root,
-        recursiveFileLookup=True,
-        pathGlobFilter=f"*.{{{','.join(extensions)}}}" if extensions else "*",
+    if not streaming and can_walk(folder.uri):
+        files = walk(spark, folder.uri)
+    else:
+        files = _binary_files(spark, folder.uri, streaming)
+    if extensions:
+        files = files.where(has_extension(F.col("relative_path"), extensions))
+    return files.select(
+        F.concat(F.lit(prefix), "relative_path").alias(path),
+        modified_at,
+        F.col("content").cast(table.columns[content]).alias(content),
     )
-    below_root = F.substr("path", F.lit(len(folder.uri.rstrip("/")) + 2))
+
+
+def _binary_files(spark: SparkSession, uri: str, streaming: bool) -> DataFrame:
+    """Spark's own source: for streams, single files and file systems that only Hadoop knows.
+
+    It sees neither zero-byte files nor names that start with an underscore.
+    """
+    reader = (spark.readStream if streaming else spark.read).format("binaryFile")
+    below_root = F.substr("path", F.lit(len(uri.rstrip("/")) + 2))
     # A root that is itself a file has nothing below it, and goes by its own name.
     relative = F.coalesce(F.nullif(below_root, F.lit("")), F.substring_index("path", "/", -1))
-    return files.select(
-        F.concat(F.lit(prefix), relative).alias(path),
-        F.col("modificationTime").alias(modified_at),
-        F.col("content").cast(table.columns[content]).alias(content),
+    files = reader.schema(_BINARY_FILE).load(uri, recursiveFileLookup=True)
+    return files.select(relative, "modificationTime", "content").toDF(
+        "relative_path", "modified_at", "content"
     )

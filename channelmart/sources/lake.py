@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from enum import StrEnum
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +26,12 @@ _JSON_OPTIONS = {
     "timeZone": "UTC",
     "ignoreNullFields": "false",
 }
+# On a local disk Hadoop adds a checksum file to each file. That doubles the cost of a landing, and
+# makes a file unreadable once somebody has corrected it by hand.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 _LONGEST_FOLDER_NAME = 240
 
 
@@ -45,7 +51,7 @@ def lake_json_write(messages: DataFrame, root: str) -> None:
         messages.select(*MESSAGE_FIELDS, "scrape_date", folder_name.alias("channel_slug"))
         .repartition(shuffle_tasks(messages), "scrape_date", "channel_name")
         .write.partitionBy("scrape_date", "channel_slug")
-        .options(partitionOverwriteMode="dynamic", **_JSON_OPTIONS)
+        .options(partitionOverwriteMode="dynamic", **_JSON_OPTIONS, **_NO_CHECKSUM_FILES)
         .json(root, mode="overwrite")
     )
 
@@ -80,7 +86,7 @@ def with_elements(files: DataFrame, layout: Layout = Layout.DOCUMENTS) -> DataFr
 
 def parse_files(files: DataFrame, layout: Layout = Layout.DOCUMENTS) -> DataFrame:
     """Type each file's records, or reject the file for its syntax, a non-object or a bad value."""
-    typed = with_elements(files, layout).withColumn("records", F.transform("elements", _typed))
+    typed = with_elements(files, layout).withColumn("records", _typed_elements())
     has_non_object = F.exists("records", lambda record: record.isNull())
     flaw = F.when(F.col("records").isNull(), "syntax").when(has_non_object, "not_object")
     return judge_files(typed, flaw)
@@ -97,6 +103,12 @@ def raw_project(parsed: DataFrame, *file_columns: str) -> DataFrame:
     return records.select("source_file", "record_pos", *fields, *file_columns)
 
 
+@cache
+def _typed_elements() -> Column:
+    """Built once, since the expression is large and a stream needs it for every batch."""
+    return F.transform("elements", _typed)
+
+
 def _typed(element: Column) -> Column:
     """A record's message fields, its JSON and whether a value failed; null for a non-object."""
     as_variants = ", ".join(f"{name}: variant" for name in MESSAGE_FIELDS)

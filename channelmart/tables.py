@@ -183,6 +183,7 @@ LOAD_AUDIT = Table(
     "load_audit",
     {
         "source_file": "string",
+        "modified_at": "timestamp",
         "status": "string",
         "records": "bigint",
         "inserted": "bigint",

@@ -2,29 +2,20 @@
 
 from __future__ import annotations
 
-import importlib
 import inspect
 import math
-import pkgutil
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-import channelmart.queries
+from channelmart.queries.catalog import Query
 
 
-def all_queries() -> dict[str, tuple]:
-    """Every function of (spark, folder) in the query modules, with its SQL or None."""
-    found = {}
-    for entry in pkgutil.iter_modules(channelmart.queries.__path__):
-        module = importlib.import_module(f"channelmart.queries.{entry.name}")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            is_own = function.__module__ == module.__name__ and not name.startswith("_")
-            if is_own and entry.name != "snapshot" and function.__annotations__["return"] == "DataFrame":
-                found[name] = (function, getattr(module, f"{name.upper()}_SQL", None))
-    return found
+def sql_of(query: Query) -> str | None:
+    """The SQL that stands beside a query, if there is any."""
+    return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:
