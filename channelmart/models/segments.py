@@ -23,7 +23,7 @@ def channel_features(posts: DataFrame) -> DataFrame:
 def channel_segments(posts: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """Each channel's features and its ``segment``, by k-means on the standardized features."""
     channels = materialize(channel_features(posts))
-    if channels.isEmpty():
+    if len(channels.drop("channel_name").distinct().take(2)) < 2:
         return channels.withColumn("segment", F.lit(0))
     vectors = VectorAssembler(inputCols=channels.columns[1:], outputCol="raw").transform(channels)
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(vectors)

@@ -76,18 +76,6 @@ def left_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> Data
     return ordinary.unionByName(hot_rows.join(hot_partners, keys))
 
 
-def unseen(files: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The files whose key is not among those ``seen``.
-
-    The keys are compared first and on their own, so that the content of known files is not
-    shuffled just to be dropped, and in a folder tree is not even read.
-    """
-    if seen.isEmpty():
-        return files
-    new_keys = files.select(*keys).join(seen.select(*keys).distinct(), list(keys), "anti")
-    return join_lookup(files, new_keys, keys, "semi")
-
-
 def narrow_to(history: DataFrame, arrivals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """At least those rows of ``history`` whose key is among the ``arrivals``.
 

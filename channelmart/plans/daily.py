@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -17,8 +16,6 @@ from channelmart.sources.lake import Layout
 from channelmart.sources.warehouse import Warehouse, run_label
 from channelmart.tables import RUN_STATUS
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Folders:
@@ -47,32 +44,27 @@ def run_daily(
     Started again with the same ``run_time``, the job resumes after its last finished stage.
     ``since`` leaves out the fetches of earlier days, which earlier runs have landed.
     """
-    lakes = [Lake(folders.lake), Lake(folders.landing, Layout.LINES)]
-    stages = {
-        "land": lambda: land_posts(
-            spark, folders.exports, folders.channel_lists, folders.landing, since=since
-        ),
-        "load": lambda: load_lake(spark, lakes, folders.warehouse, run_time),
-        "enrich": lambda: enrich_images(
-            spark,
-            folders.images,
-            folders.warehouse,
-            detector,
-            run_time,
-            csv_folder=folders.csv,
-            skip_known=not rescore_images,
-        ),
-        "build": lambda: build_marts(spark, folders.warehouse, run_time),
-    }
     warehouse = Warehouse(spark, folders.warehouse)
-    for name, run_stage in stages.items():
-        label = run_label(f"daily {name}", run_time)
-        if not warehouse.is_done(label):
-            log.info("running %s", label)
-            with warehouse.step(label):
-                run_stage()
+    landed, built, checked = (run_label(f"daily {s}", run_time) for s in ("land", "build", "check"))
+
+    if not warehouse.is_done(landed):
+        with warehouse.step(landed):
+            land_posts(spark, folders.exports, folders.channel_lists, folders.landing, since=since)
+
+    lakes = [Lake(folders.lake), Lake(folders.landing, Layout.LINES)]
+    load_lake(spark, lakes, warehouse.root, run_time)
+    enrich_images(
+        spark,
+        folders.images,
+        warehouse.root,
+        detector,
+        run_time,
+        csv_folder=folders.csv,
+        skip_known=not rescore_images,
+    )
 
-    checked = run_label("check marts", run_time)
+    if not warehouse.is_done(built):
+        build_marts(spark, warehouse.root, run_time, label=built)
     if not warehouse.is_done(checked):
-        check_marts(spark, folders.warehouse, run_time)
+        check_marts(spark, warehouse.root, run_time, label=checked)
     return warehouse.output(checked, RUN_STATUS).first()["status"] == "passed"

@@ -12,7 +12,7 @@ from channelmart.operators.detections import failed_images, rows_from_replies
 from channelmart.operators.inference import Detector, detect_objects
 from channelmart.operators.ingest import load_audit
 from channelmart.operators.ordering import with_new_ids
-from channelmart.operators.skew import join_lookup, unseen
+from channelmart.operators.skew import join_lookup
 from channelmart.plans.lake_load import set_aside
 from channelmart.session import materialize
 from channelmart.sources.detections_csv import accepted_rows, detections_csv_write, parse_files
@@ -40,26 +40,19 @@ def enrich_images(
     warehouse = Warehouse(spark, warehouse_root)
     label = run_label("enrich images", run_time)
     if not warehouse.is_done(label):
-        images = image_scan(spark, image_store)
+        known = warehouse.read(RAW_DETECTIONS).select("image_path") if skip_known else None
+        images = image_scan(spark, image_store, seen=known)
         with warehouse.step(label) as step:
-            rows = score_images(warehouse, step, images, detector, run_time, skip_known=skip_known)
+            rows = score_images(warehouse, step, images, detector, run_time)
             if csv_folder:
                 detections_csv_write(rows, csv_folder)
     return warehouse.output(label, RAW_DETECTIONS)
 
 
 def score_images(
-    warehouse: Warehouse,
-    step: Step,
-    images: DataFrame,
-    detector: Detector,
-    run_time: datetime,
-    *,
-    skip_known: bool,
+    warehouse: Warehouse, step: Step, images: DataFrame, detector: Detector, run_time: datetime
 ) -> DataFrame:
     """Run the detector once over the images, and add their rows and failures to a step."""
-    if skip_known:
-        images = unseen(images, warehouse.read(RAW_DETECTIONS), ["image_path"])
     replies = materialize(detector(images))
     step.append(FAILED_IMAGES, failed_images(replies, run_time))
     rows = rows_from_replies(replies, run_time)
@@ -110,9 +103,8 @@ def load_detection_csvs(
     if not warehouse.is_done(label):
         with warehouse.step(label) as step:
             loaded = warehouse.read(LOAD_AUDIT).where(F.col("status") == "loaded")
-            loaded = loaded.withColumnRenamed("source_file", "file_path")
-            waiting = unseen(csv_files(spark, csv_root), loaded, ["file_path"])
-            parsed = materialize(parse_files(waiting))
+            paths = loaded.select(F.col("source_file").alias("file_path"))
+            parsed = materialize(parse_files(csv_files(spark, csv_root, seen=paths)))
             rows = accepted_rows(parsed)
             inserted = detections_append(warehouse, step, rows, run_time, skip_known=False)
             audit = load_audit(parsed, inserted).withColumn("loaded_at", instant(run_time))

@@ -13,7 +13,6 @@ from channelmart.functions.paths import path_date
 from channelmart.functions.times import instant
 from channelmart.operators.ingest import ORIGIN, load_audit, raw_insert_if_absent
 from channelmart.operators.ordering import with_new_ids
-from channelmart.operators.skew import unseen
 from channelmart.operators.unions import union_all
 from channelmart.session import materialize
 from channelmart.sources.files import lake_files
@@ -47,7 +46,7 @@ def load_lake(
         audited = warehouse.read(LOAD_AUDIT).withColumnRenamed("source_file", "file_path")
 
         def parse_waiting(lake: Lake) -> DataFrame:
-            files = unseen(lake_files(spark, lake.root), audited, _FILE_VERSION)
+            files = lake_files(spark, lake.root, seen=audited.select(*_FILE_VERSION))
             return parse_files(files, lake.layout)
 
         parsed = union_all(

@@ -27,14 +27,16 @@ from channelmart.tables import (
 )
 
 
-def build_marts(spark: SparkSession, warehouse_root: str, as_of: datetime) -> None:
+def build_marts(
+    spark: SparkSession, warehouse_root: str, as_of: datetime, *, label: str | None = None
+) -> None:
     """Rebuild the four marts from the raw tables.
 
     A build renumbers the channels, so the marts are published together: a reader sees all of the
     old ones or all of the new ones, wherever the job stops.
     """
     warehouse = Warehouse(spark, warehouse_root)
-    with warehouse.step(run_label("build marts", as_of)) as step:
+    with warehouse.step(label or run_label("build marts", as_of)) as step:
         raw = warehouse.read(RAW_MESSAGES)
         posts = stg_messages(raw, as_of)
         channels = step.replace(DIM_CHANNELS, marts.dim_channels(posts))
@@ -100,6 +102,8 @@ def check_marts(
     warehouse_root: str,
     run_time: datetime,
     checks: Sequence[Check] | None = None,
+    *,
+    label: str | None = None,
 ) -> tuple[bool, DataFrame]:
     """Run every check, and store the results and the run's status.
 
@@ -108,7 +112,7 @@ def check_marts(
     warehouse = Warehouse(spark, warehouse_root)
     report = quality_report(_tables(warehouse, run_time), checks or warehouse_checks(run_time))
     failed = F.count_if(~F.col("passed"))
-    with warehouse.step(run_label("check marts", run_time)) as step:
+    with warehouse.step(label or run_label("check marts", run_time)) as step:
         results = step.append(CHECK_RESULTS, report.withColumn("run_time", instant(run_time)))
         status = step.append(
             RUN_STATUS,

@@ -33,7 +33,7 @@ def channel_allowlist(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CHANNEL_ALLOWLIST_SQL = r"""
-SELECT * FROM post_exports WHERE channel_name IN (
+SELECT * FROM post_exports WHERE channel_name <> '' AND channel_name IN (
     SELECT regexp_replace(unnest(split(channels, ',')), '^[\s\pZ]+|[\s\pZ]+$', '', 'g')
     FROM channel_lists
 )

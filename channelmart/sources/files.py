@@ -2,6 +2,7 @@
 
 Every location may be a folder tree or, if its name ends in ``.parquet``, the same tree packed
 into a table. Packing spares the cluster from listing and opening millions of tiny files.
+Given the keys of files ``seen`` before, a reader leaves those out without opening them.
 """
 
 from __future__ import annotations
@@ -14,9 +15,9 @@ from pyspark.sql import functions as F
 
 from channelmart.defaults import IMAGE_EXTENSIONS, IMAGE_ROOT
 from channelmart.functions.paths import has_extension
-from channelmart.session import configure
+from channelmart.session import configure, materialize
 from channelmart.sources.folders import Folder
-from channelmart.sources.walk import can_walk, walk
+from channelmart.sources.walk import can_walk, list_tree, with_content
 from channelmart.tables import DETECTION_CSV_FILES, IMAGE_FILES, LAKE_FILES, Table
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -30,55 +31,74 @@ def read_parquet(
     return (spark.readStream if streaming else spark.read).schema(table.ddl).parquet(path)
 
 
-def lake_files(spark: SparkSession, root: str, *, streaming: bool = False) -> DataFrame:
+def lake_files(
+    spark: SparkSession, root: str, *, seen: DataFrame | None = None, streaming: bool = False
+) -> DataFrame:
     """The ``.json`` files under ``root``, with paths relative to it."""
-    return _read_tree(spark, root, LAKE_FILES, ["json"], "", streaming)
+    return _read_tree(spark, root, LAKE_FILES, seen, extensions=["json"], streaming=streaming)
 
 
-def csv_files(spark: SparkSession, root: str) -> DataFrame:
+def csv_files(spark: SparkSession, root: str, *, seen: DataFrame | None = None) -> DataFrame:
     """The files of a folder that holds detection CSVs, whatever their endings."""
-    return _read_tree(spark, root, DETECTION_CSV_FILES, None, "", False)
+    return _read_tree(spark, root, DETECTION_CSV_FILES, seen)
 
 
 def image_scan(
-    spark: SparkSession, root: str, image_root: str = IMAGE_ROOT, *, streaming: bool = False
+    spark: SparkSession,
+    root: str,
+    image_root: str = IMAGE_ROOT,
+    *,
+    seen: DataFrame | None = None,
+    streaming: bool = False,
 ) -> DataFrame:
     """The images under ``root``, named as posts name them: ``<image_root>/<channel>/<file>``.
 
-    Where the store is mounted thus never affects the keys read from a path. Content is only
-    fetched by plans that use ``file_bytes``.
+    Where the store is mounted thus never affects the keys read from a path.
     """
     prefix = posixpath.join(image_root, "")
-    return _read_tree(spark, root, IMAGE_FILES, IMAGE_EXTENSIONS, prefix, streaming)
+    return _read_tree(spark, root, IMAGE_FILES, seen, IMAGE_EXTENSIONS, prefix, streaming)
+
+
+def unseen(files: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """The files that match no row of ``seen`` on all of its columns.
+
+    The keys are compared first and on their own, so that the content of known files is not
+    shuffled just to be dropped.
+    """
+    if seen is None or seen.isEmpty():
+        return files
+    new_keys = files.select(*seen.columns).join(seen.distinct(), seen.columns, "anti")
+    return files.join(materialize(new_keys), seen.columns, "semi")
 
 
 def _read_tree(
     spark: SparkSession,
     root: str,
     table: Table,
-    extensions: Sequence[str] | None,
-    prefix: str,
-    streaming: bool,
+    seen: DataFrame | None,
+    extensions: Sequence[str] = (),
+    prefix: str = "",
+    streaming: bool = False,
 ) -> DataFrame:
     path, modified_at, content = table.columns
-    folder = Folder(configure(spark), root)
+    is_wanted = has_extension(F.col(path), extensions) if extensions else F.lit(True)
     if root.rstrip("/").endswith(".parquet"):
-        files = read_parquet(spark, root, table, streaming=streaming)
-        return files.where(has_extension(F.col(path), extensions)) if extensions else files
+        return unseen(read_parquet(spark, root, table, streaming=streaming).where(is_wanted), seen)
+
+    folder = Folder(configure(spark), root)
     if not streaming and not folder.exists():
         return table.empty(spark)
 
+    def chosen(files: DataFrame) -> DataFrame:
+        named = files.withColumn(path, F.concat(F.lit(prefix), "relative_path"))
+        return unseen(named.where(is_wanted), seen)
+
     if not streaming and can_walk(folder.uri):
-        files = walk(spark, folder.uri)
+        files = with_content(chosen(list_tree(spark, folder.uri)), folder.uri)
     else:
-        files = _binary_files(spark, folder.uri, streaming)
-    if extensions:
-        files = files.where(has_extension(F.col("relative_path"), extensions))
-    return files.select(
-        F.concat(F.lit(prefix), "relative_path").alias(path),
-        modified_at,
-        F.col("content").cast(table.columns[content]).alias(content),
-    )
+        files = chosen(_binary_files(spark, folder.uri, streaming))
+    typed_content = F.col("content").cast(table.columns[content])
+    return files.select(path, modified_at, typed_content.alias(content))
 
 
 def _binary_files(spark: SparkSession, uri: str, streaming: bool) -> DataFrame:

@@ -7,6 +7,7 @@ billion photos, of which a few are new and a few are empty, needs better on all
 
 from __future__ import annotations
 
+import posixpath
 import re
 from collections.abc import Iterator
 from urllib.parse import quote
@@ -20,6 +21,7 @@ from channelmart.session import materialize, shuffle_tasks
 
 # Hidden files, and what Spark leaves beside the files that it writes.
 _IGNORED = r"/(\.[^/]*|_SUCCESS|_temporary)\z"
+_ENTRIES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 32 * 2**20
 
 
@@ -32,12 +34,8 @@ def can_walk(uri: str) -> bool:
         return False
 
 
-def walk(spark: SparkSession, uri: str) -> DataFrame:
-    """Every file's ``relative_path``, ``modified_at`` and ``content``.
-
-    The tree is listed at once, a level at a time. Content is fetched last, for only the rows that
-    survive a plan's filters and semi joins.
-    """
+def list_tree(spark: SparkSession, uri: str) -> DataFrame:
+    """Every file's ``relative_path`` and ``modified_at``, listed one level of folders at a time."""
     address = _arrow_uri(uri)
     root = FileSystem.from_uri(address)[1].rstrip("/")
 
@@ -49,37 +47,44 @@ def walk(spark: SparkSession, uri: str) -> DataFrame:
                 paths = pa.array([entry.path for entry in found], pa.utf8())
                 kinds = pa.array([entry.type.name for entry in found], pa.utf8())
                 times = pa.array([entry.mtime for entry in found], pa.timestamp("us", "UTC"))
-                yield pa.record_batch({"path": paths, "kind": kinds, "modified_at": times})
+                entries = pa.table({"path": paths, "kind": kinds, "modified_at": times})
+                yield from entries.to_batches(_ENTRIES_PER_BATCH)
+
+    folders = spark.range(1, numPartitions=1).select(F.lit(root).alias("path"))
+    entries = None
+    while True:
+        level = folders.mapInArrow(list_folders, "path string, kind string, modified_at timestamp")
+        level = materialize(level.where(~F.col("path").rlike(_IGNORED)))
+        entries = level if entries is None else entries.union(level)
+        folders = level.where(F.col("kind") == FileType.Directory.name).select("path")
+        if folders.isEmpty():
+            break
+        folders = folders.repartition(shuffle_tasks(folders))
+
+    relative_path = F.substr("path", F.lit(len(root) + 2)).alias("relative_path")
+    return entries.where(F.col("kind") == FileType.File.name).select(relative_path, "modified_at")
+
+
+def with_content(files: DataFrame, uri: str) -> DataFrame:
+    """Add the ``content`` of listed files. A plan that does not use it opens none of them."""
+    address = _arrow_uri(uri)
 
     @F.arrow_udf("binary")
     def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        system, _ = FileSystem.from_uri(address)
+        system, root = FileSystem.from_uri(address)
         for paths in batches:
             contents, size = [], 0
             for path in paths.to_pylist():
                 if size > _BYTES_PER_BATCH:
                     yield pa.array(contents, pa.binary())
                     contents, size = [], 0
-                with system.open_input_stream(path, compression=None) as stream:
-                    contents.append(stream.read())
+                with system.open_input_stream(posixpath.join(root, path), compression=None) as file:
+                    contents.append(file.read())
                 size += len(contents[-1])
             yield pa.array(contents, pa.binary())
 
-    folders = spark.range(1, numPartitions=1).select(F.lit(root).alias("path"))
-    entries = None
-    while not folders.isEmpty():
-        spread = folders.select("path").repartition(shuffle_tasks(folders))
-        level = spread.mapInArrow(list_folders, "path string, kind string, modified_at timestamp")
-        level = materialize(level.where(~F.col("path").rlike(_IGNORED)))
-        entries = level if entries is None else entries.union(level)
-        folders = level.where(F.col("kind") == FileType.Directory.name)
-
-    files = entries.where(F.col("kind") == FileType.File.name)
-    return files.repartition(shuffle_tasks(files)).select(
-        F.substr("path", F.lit(len(root) + 2)).alias("relative_path"),
-        "modified_at",
-        read_files("path").alias("content"),
-    )
+    spread = files.repartition(shuffle_tasks(files), "relative_path")
+    return spread.withColumn("content", read_files("relative_path"))
 
 
 def _arrow_uri(uri: str) -> str:

@@ -9,6 +9,7 @@ overwritten or removed, so readers of an earlier state are never disturbed.
 from __future__ import annotations
 
 import json
+import logging
 import threading
 import uuid
 from collections.abc import Iterable, Iterator
@@ -22,6 +23,8 @@ from channelmart.session import configure
 from channelmart.sources.folders import Folder
 from channelmart.tables import STORED_TABLES, Table
 
+log = logging.getLogger(__name__)
+
 # Streams in one application publish from their own threads.
 _PUBLISHING = threading.Lock()
 
@@ -76,6 +79,7 @@ class Warehouse:
             manifest["steps"][label] = step.folders
             manifest["version"] += 1
             self._manifests.publish_text(f"{manifest['version']:010d}.json", json.dumps(manifest))
+        log.info("published: %s", label)
 
     def _manifest(self) -> dict:
         latest = self._manifests.last_name("*.json")

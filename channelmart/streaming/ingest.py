@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from channelmart.operators.inference import Detector
+from channelmart.operators.skew import narrow_to
 from channelmart.plans.enrichment import score_images
 from channelmart.plans.lake_load import Lake, store_files
-from channelmart.sources.files import lake_files
+from channelmart.sources.files import lake_files, unseen
 from channelmart.sources.lake import Layout, parse_files
 from channelmart.sources.warehouse import Step, Warehouse
 from channelmart.streaming.sinks import start_stream
+from channelmart.tables import RAW_DETECTIONS
 
 Clock = Callable[[], datetime]
 
@@ -67,6 +69,7 @@ def stream_images(
     """Score a stream of images, storing the rows of each once and recording the failures."""
 
     def enrich(warehouse: Warehouse, step: Step, batch: DataFrame, _batch_id: int) -> None:
-        score_images(warehouse, step, batch, detector, clock(), skip_known=True)
+        known = narrow_to(warehouse.read(RAW_DETECTIONS), batch, ["image_path"])
+        score_images(warehouse, step, unseen(batch, known.select("image_path")), detector, clock())
 
     return start_stream(images, warehouse_root, "images", enrich, every=every)
