@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelmart.defaults import IMAGE_CATEGORIES, NO_OBJECT
-from channelmart.functions.json_values import json_type
+from channelmart.functions.json_values import json_type, parse_elements
 from channelmart.functions.paths import path_date
 from channelmart.functions.times import MICROS_PER_HOUR, instant, micros_between, utc_day
 from channelmart.operators import quality
@@ -17,7 +17,7 @@ from channelmart.operators.ordering import OrderedGroups, agg_with_median
 from channelmart.operators.skew import join_lookup
 from channelmart.operators.staging import valid_messages
 from channelmart.operators.unions import union_all
-from channelmart.sources.lake import Layout, with_elements
+from channelmart.sources.lake import Layout, as_documents
 from channelmart.tables import MESSAGE_FIELDS, POST_KEY
 
 
@@ -94,10 +94,11 @@ def image_reconciliation(posts: DataFrame, images: DataFrame, detections: DataFr
 
 def lake_schema_drift(files: DataFrame, layout: Layout = Layout.DOCUMENTS) -> DataFrame:
     """Per scrape date, the keys in the lake's records and their JSON types, loadable or not."""
-    objects = F.transform("elements", lambda element: element.try_cast("map<string, variant>"))
+    elements = parse_elements(F.col("document"))
+    objects = F.transform(elements, lambda element: element.try_cast("map<string, variant>"))
     records = F.when(F.forall("objects", lambda record: record.isNotNull()), F.col("objects"))
     return (
-        with_elements(files, layout)
+        as_documents(files, layout)
         .withColumns({"objects": objects, "scrape_date": path_date(F.col("file_path"))})
         .select("file_path", "scrape_date", F.explode(records).alias("record"))
         .select("file_path", "scrape_date", F.explode("record").alias("field_name", "value"))

@@ -17,25 +17,35 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def starts_array(text: Column) -> Column:
-    return F.ltrim(text, F.lit(" \t\r\n")).startswith("[")
+    return text.startswith("[") | F.ltrim(text, F.lit(" \t\r\n")).startswith("[")
 
 
-def parse_elements(text: Column) -> Column:
+def parse_elements(text: Column, kind: str = "variant") -> Column:
     """The elements of a JSON array, or any other JSON value as the only element.
 
     Null unless the text is exactly one JSON value. To prove that the parser consumed all of it,
-    the text is followed by its own hash, which must come out as the next and last value.
+    the text is followed by its own hash, which must come out as the next and last value. With
+    ``string`` as their kind, objects come out as compact JSON text.
     """
-    is_array, seal = starts_array(text), F.xxhash64(text)
-    as_array = F.when(is_array, text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
-    sealed = F.concat(F.lit("["), as_array, F.lit(",["), seal, F.lit("]]"))
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), _as_array(text), F.lit(",["), seal, F.lit("]]"))
 
     def unseal(parts: Column) -> Column:
-        closing = F.get(F.get(parts, 1), 0).try_cast("bigint")
-        is_whole = (F.size(parts) == 2) & (closing == seal)
-        return F.when(is_whole & (is_array | (F.size(F.get(parts, 0)) == 1)), F.get(parts, 0))
+        elements, closing = F.get(parts, 0), F.get(F.get(parts, 1), 0).try_cast("bigint")
+        is_one_value = starts_array(text) | (F.size(elements) == 1)
+        return F.when((F.size(parts) == 2) & (closing == seal) & is_one_value, elements)
 
-    return let(F.from_json(sealed, "array<array<variant>>", _STRICT), unseal)
+    return let(F.from_json(sealed, f"array<array<{kind}>>", _STRICT), unseal)
+
+
+def count_objects(text: Column) -> Column:
+    """For valid JSON, a number that equals that of its elements only if they are all objects."""
+    objects = F.from_json(_as_array(text), "array<struct<unused: string>>")
+    return F.array_size(F.array_compact(objects))
+
+
+def _as_array(text: Column) -> Column:
+    return F.when(starts_array(text), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
 
 
 def json_type(value: Column) -> Column:

@@ -47,7 +47,7 @@ def load_audit(parsed: DataFrame, inserted: DataFrame) -> DataFrame:
         F.col("file_path").alias("source_file"),
         "modified_at",
         F.col("reason").isNull().alias("is_good"),
-        F.array_size("records").alias("records"),
+        F.when(F.isnull("reason"), F.col("size")).alias("records"),
     )
     rows = inserted.select("source_file", F.lit(1).alias("inserted"))
     records, added = F.coalesce(F.sum("records"), F.lit(0)), F.count("inserted")

@@ -104,7 +104,7 @@ def load_detection_csvs(
         with warehouse.step(label) as step:
             loaded = warehouse.read(LOAD_AUDIT).where(F.col("status") == "loaded")
             paths = loaded.select(F.col("source_file").alias("file_path"))
-            parsed = materialize(parse_files(csv_files(spark, csv_root, seen=paths)))
+            parsed = parse_files(csv_files(spark, csv_root, seen=paths))
             rows = accepted_rows(parsed)
             inserted = detections_append(warehouse, step, rows, run_time, skip_known=False)
             audit = load_audit(parsed, inserted).withColumn("loaded_at", instant(run_time))

@@ -14,7 +14,6 @@ from channelmart.functions.times import instant
 from channelmart.operators.ingest import ORIGIN, load_audit, raw_insert_if_absent
 from channelmart.operators.ordering import with_new_ids
 from channelmart.operators.unions import union_all
-from channelmart.session import materialize
 from channelmart.sources.files import lake_files
 from channelmart.sources.lake import Layout, lake_json_scan, parse_files, raw_project
 from channelmart.sources.verdicts import rejected_files
@@ -65,7 +64,6 @@ def store_files(
 
     Files take precedence by their column ``first_by``, then by path.
     """
-    parsed = materialize(parsed)
     stored = warehouse.read(RAW_MESSAGES)
     load_time = instant(loaded_at)
     new = raw_insert_if_absent(stored, raw_project(parsed, first_by), [first_by, *ORIGIN])
@@ -86,7 +84,7 @@ def quarantine_lake(
 ) -> DataFrame:
     """Quarantine a lake's bad files without loading the good ones, and return the quarantine."""
     warehouse = Warehouse(spark, warehouse_root)
-    verdicts = materialize(lake_json_scan(spark, *lake).drop("records"))
+    verdicts = lake_json_scan(spark, *lake)
     with warehouse.step(run_label("quarantine lake", run_time)) as step:
         set_aside(warehouse, step, verdicts)
     return warehouse.read(QUARANTINE)
@@ -98,7 +96,7 @@ def compact_lake(spark: SparkSession, lake: Lake, folder: str) -> DataFrame:
     The scrape dates found in the lake are replaced and others stay. ``<folder>/rejected`` lists
     the files that were left out. The lake itself is only read.
     """
-    parsed = materialize(lake_json_scan(spark, *lake))
+    parsed = lake_json_scan(spark, *lake)
     dated = parsed.withColumn("scrape_date", path_date(F.col("file_path")))
     records = raw_project(dated, "scrape_date")
     # Rebalancing gathers a quiet day into one file and spreads a busy day over several.

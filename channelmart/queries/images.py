@@ -24,6 +24,7 @@ from channelmart.queries.snapshot import (
 )
 from channelmart.session import scratch_folder
 from channelmart.sources import detections_csv
+from channelmart.sources.verdicts import file_verdicts
 from channelmart.tables import (
     DETECTION_CSV_FILES,
     DETECTION_FIELDS,
@@ -147,8 +148,7 @@ SELECT * FROM ({DETECTION_ROWS_SQL}) ANTI JOIN raw_detections USING (image_path)
 def detections_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """A dry run of the CSV load: each file's number of records, or why it would be rejected."""
     parsed = detections_csv.detections_csv_scan(spark, path_of(folder, DETECTION_CSV_FILES))
-    records = F.array_size("records").alias("records")
-    return parsed.select("file_path", records, "reason", "bad_records")
+    return file_verdicts(parsed)
 
 
 def detections_csv_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from channelmart.plans.lake_load import Lake, compact_lake, load_lake, quarantin
 from channelmart.plans.landing import land_posts
 from channelmart.plans.upkeep import backfill_edit_dates, upsert_messages
 from channelmart.queries.snapshot import AS_OF, path_of, read, sql_list, trial_warehouse
-from channelmart.session import materialize, scratch_folder
+from channelmart.session import scratch_folder
 from channelmart.sources import lake
 from channelmart.sources.files import lake_files
 from channelmart.tables import CHANNEL_LISTS, LAKE_FILES, MESSAGE_FIELDS, POST_EXPORTS, RAW_MESSAGES
@@ -200,7 +200,7 @@ def first_versions_sql(records: str, order: str) -> str:
 
 def raw_insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
     """A dry run of the lake load: the records that it would insert."""
-    incoming = materialize(lake_records(spark, folder).drop("raw_json"))
+    incoming = lake_records(spark, folder).drop("raw_json")
     return ingest.raw_insert_if_absent(read(spark, folder, RAW_MESSAGES), incoming)
 
 

@@ -56,28 +56,27 @@ def detections_csv_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """Type each file's records by its own header, or reject it for a missing column or bad value."""
+    """Type each file's records by its own header, or reject it for a lost column or bad value."""
 
     def places(header: Column) -> Column:
         # Of two columns with one name, the later counts. A name that is missing gets null.
         from_end = [F.array_position(F.reverse(header), name) for name in DETECTION_FIELDS]
         return F.array(*(F.size(header) - F.nullifzero(place).cast("int") for place in from_end))
 
-    body = F.slice("lines", 2, F.size("lines"))
-    typed = (
+    lacks_column = F.exists("places", lambda place: place.isNull())
+    flaw = F.when(~F.is_valid_utf8("file_text"), "syntax").when(lacks_column, "missing_column")
+    split = (
         files.withColumn("lines", csv_records(F.col("file_text")))
         .withColumn("places", let(csv_fields(F.get("lines", 0)), places))
-        .withColumn("records", F.transform(body, lambda line: let(csv_fields(line), _typed)))
+        .withColumns({"items": F.slice("lines", 2, F.size("lines")), "flaw": flaw})
+        .drop("lines")
     )
-    lacks_column = F.exists("places", lambda place: place.isNull())
-    flaw = F.when(~F.is_valid_utf8("file_text"), "syntax").when(lacks_column, "missing_column")
-    return judge_files(typed, flaw)
+    return judge_files(split, F.transform("items", lambda line: let(csv_fields(line), _typed)))
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:
     """One detection row per record of the good files, with its ``source_file``."""
-    rows = parsed.select(F.col("file_path").alias("source_file"), F.inline(accepted_records()))
-    return rows.drop("is_bad")
+    return accepted_records(parsed).select("source_file", *DETECTION_FIELDS)
 
 
 def _typed(values: Column) -> Column:

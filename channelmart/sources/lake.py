@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelmart.functions.binding import let
-from channelmart.functions.json_values import convert, is_given, parse_elements
+from channelmart.functions.json_values import convert, count_objects, is_given, parse_elements
 from channelmart.functions.paths import channel_slug
 from channelmart.session import configure, shuffle_tasks
 from channelmart.sources.files import lake_files
@@ -73,45 +73,39 @@ def lake_json_scan(spark: SparkSession, root: str, layout: Layout = Layout.DOCUM
     return parse_files(lake_files(spark, root), layout)
 
 
-def with_elements(files: DataFrame, layout: Layout = Layout.DOCUMENTS) -> DataFrame:
-    """Add ``elements``: the JSON values that a file holds, null if its syntax is bad."""
+def as_documents(files: DataFrame, layout: Layout) -> DataFrame:
+    """Add ``document``: each file's text as one JSON value, or null if it is not UTF-8."""
     configure(files.sparkSession)
     text = F.col("file_text")
     if Layout(layout) is Layout.LINES:
         lines = F.regexp_extract_all(text, F.lit(r"\S[^\n]*"), 0)
         text = F.concat(F.lit("["), F.array_join(lines, ","), F.lit("]"))
-    elements = F.when(F.is_valid_utf8("file_text"), let(text, parse_elements))
-    return files.withColumn("elements", elements)
+    return files.withColumn("document", F.when(F.is_valid_utf8("file_text"), text))
 
 
 def parse_files(files: DataFrame, layout: Layout = Layout.DOCUMENTS) -> DataFrame:
     """Type each file's records, or reject the file for its syntax, a non-object or a bad value."""
-    typed = with_elements(files, layout).withColumn("records", _typed_elements())
-    has_non_object = F.exists("records", lambda record: record.isNull())
-    flaw = F.when(F.col("records").isNull(), "syntax").when(has_non_object, "not_object")
-    return judge_files(typed, flaw)
+    document = F.col("document")
+    only_objects = count_objects(document).eqNullSafe(F.size("items"))
+    flaw = F.when(F.isnull("items"), "syntax").when(~only_objects, "not_object")
+    split = as_documents(files, layout).withColumn("items", parse_elements(document, "string"))
+    return judge_files(split.withColumn("flaw", flaw).drop("document"), _typed_items())
 
 
 def raw_project(parsed: DataFrame, *file_columns: str) -> DataFrame:
     """One typed row per record of the good files, with its origin and its whole JSON."""
-    records = parsed.select(
-        F.col("file_path").alias("source_file"),
-        *file_columns,
-        F.posexplode(accepted_records()).alias("record_pos", "record"),
-    )
-    fields = [f"record.{name}" for name in (*MESSAGE_FIELDS, "raw_json")]
-    return records.select("source_file", "record_pos", *fields, *file_columns)
+    records = accepted_records(parsed, *file_columns)
+    return records.select("source_file", "record_pos", *MESSAGE_FIELDS, "raw_json", *file_columns)
 
 
 @cache
-def _typed_elements() -> Column:
+def _typed_items() -> Column:
     """Built once, since the expression is large and a stream needs it for every batch."""
-    return F.transform("elements", _typed)
+    return F.transform("items", _typed)
 
 
-def _typed(element: Column) -> Column:
-    """A record's message fields, its JSON and whether a value failed; null for a non-object."""
-    as_variants = ", ".join(f"{name}: variant" for name in MESSAGE_FIELDS)
+def _typed(item: Column) -> Column:
+    """A record's message fields, its JSON, and whether a value failed to convert."""
 
     def field(given: Column, name: str) -> Column:
         value = convert(given[name], MESSAGE_FIELDS[name])
@@ -125,7 +119,8 @@ def _typed(element: Column) -> Column:
             return typed.withField("is_bad", reduce(or_, failed))
 
         fields = [field(given, name) for name in MESSAGE_FIELDS]
-        typed = F.struct(*fields, F.to_json(element).alias("raw_json"))
-        return F.when(given.isNotNull(), let(typed, judged))
+        typed = F.struct(*fields, item.alias("raw_json"))
+        return let(typed, judged)
 
-    return let(element.try_cast(f"struct<{as_variants}>"), record)
+    as_variants = ", ".join(f"{name} variant" for name in MESSAGE_FIELDS)
+    return let(F.from_json(item, as_variants), record)

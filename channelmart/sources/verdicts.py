@@ -1,41 +1,100 @@
-"""Files load whole or not at all. This is the form in which their parsers say which."""
+"""Files load whole or not at all. This is how their records are typed and their fate decided."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from channelmart.session import materialize, shuffle_tasks
 from channelmart.tables import QUARANTINE
 
+_RECORDS_PER_PIECE = 2_000
 
-def judge_files(files: DataFrame, flaw: Column) -> DataFrame:
-    """Give each file its verdict, within its own row and so without a shuffle.
 
-    A good file keeps its ``records``. A rejected one keeps its ``file_text`` and has a ``reason``:
-    the ``flaw`` of the file itself, or else bad_value with the number of its ``bad_records``.
+def judge_files(files: DataFrame, records: Column) -> DataFrame:
+    """Type the records of files, give each file its verdict, and write the outcome to scratch.
+
+    Besides their own columns, ``files`` have ``items``, the text of each record, and a ``flaw``
+    if they are broken as a whole. ``records`` turns ``items`` into structs with a field ``is_bad``.
+
+    The result has a row per piece of a file, starting at ``first_pos``. Those of a good file have
+    its ``records``. A rejected file has its ``file_text`` and a ``reason``: its flaw, or else
+    bad_value with the number of ``bad_records``.
+
+    Nearly every file is a single piece and is judged where it is read, without a shuffle. Only
+    the pieces of long files are dealt out over the cluster.
     """
-    bad_records = F.size(F.filter("records", lambda record: record["is_bad"])).cast("bigint")
-    reason = F.col("reason")
-    judged = files.withColumn("reason", F.coalesce(flaw, F.when(bad_records > 0, "bad_value")))
-    return judged.select(
+
+    def piece(start: Column) -> Column:
+        return F.struct(
+            start.alias("first_pos"),
+            F.slice("items", start + 1, _RECORDS_PER_PIECE).alias("items"),
+            F.when(start == 0, F.col("file_text")).alias("file_text"),
+        )
+
+    last = F.greatest(F.when(F.isnull("flaw"), F.size("items") - 1), F.lit(0))
+    starts = F.sequence(F.lit(0), last, F.lit(_RECORDS_PER_PIECE))
+    pieces = files.select(
+        *files.drop("items", "file_text").columns,
+        (last >= _RECORDS_PER_PIECE).alias("is_long"),
+        F.inline(F.transform(starts, piece)),
+    )
+    is_long = F.col("is_long")
+    pieces = _with_records(pieces, F.when(~is_long & F.isnull("flaw"), records))
+    is_good = F.col("bad_records").eqNullSafe(0)
+    pieces = materialize(
+        pieces.withColumns(
+            {
+                "items": F.when(is_long, F.col("items")),
+                "file_text": F.when(~is_good, F.make_valid_utf8("file_text")),
+            }
+        )
+    )
+
+    long = pieces.where(is_long)
+    if not long.isEmpty():
+        long = materialize(_with_records(long.repartition(shuffle_tasks(long)), records))
+        totals = long.groupBy("file_path").agg(F.sum("bad_records").alias("bad_records"))
+        long = long.drop("bad_records").join(materialize(totals), "file_path")
+        pieces = pieces.where(~is_long).unionByName(long)
+
+    has_bad_value = F.col("bad_records") > 0
+    return pieces.select(
         "file_path",
         "modified_at",
-        F.when(reason.isNotNull(), F.make_valid_utf8("file_text")).alias("file_text"),
-        reason,
-        F.when(reason == "bad_value", bad_records).alias("bad_records"),
-        accepted_records().alias("records"),
+        F.when(~is_good, F.col("file_text")).alias("file_text"),
+        F.coalesce("flaw", F.when(has_bad_value, "bad_value")).alias("reason"),
+        F.nullifzero("bad_records").alias("bad_records"),
+        "first_pos",
+        "size",
+        "records",
     )
 
 
-def accepted_records() -> Column:
-    """The records of a good file.
+def _with_records(pieces: DataFrame, records: Column) -> DataFrame:
+    bad_records = F.array_size(F.filter("records", lambda record: record["is_bad"]))
+    return pieces.withColumn("records", records).withColumns(
+        {"size": F.array_size("records"), "bad_records": bad_records.cast("bigint")}
+    )
 
-    Explode this and not the bare column. From a bare column Spark infers a filter, which it would
-    push below the parser at the cost of parsing every file several times.
-    """
-    return F.when(F.col("reason").isNull(), F.col("records"))
+
+def accepted_records(parsed: DataFrame, *file_columns: str) -> DataFrame:
+    """One row per record of the good files, with its ``source_file`` and ``record_pos``."""
+    records = parsed.where(F.isnull("reason")).select("*", F.posexplode("records"))
+    return records.select(
+        F.col("file_path").alias("source_file"),
+        (F.col("first_pos") + F.col("pos")).alias("record_pos"),
+        "col.*",
+        *file_columns,
+    ).drop("is_bad")
 
 
 def rejected_files(parsed: DataFrame) -> DataFrame:
     """The files that cannot be loaded, with their text and the reason."""
-    return parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE.columns)
+    return parsed.where("reason IS NOT NULL AND first_pos = 0").select(*QUARANTINE.columns)
+
+
+def file_verdicts(parsed: DataFrame) -> DataFrame:
+    """One row per file: its number of ``records``, or why it is rejected."""
+    files = parsed.groupBy("file_path", "reason", "bad_records")
+    return files.agg(F.sum(F.when(F.isnull("reason"), F.col("size"))).alias("records"))

@@ -74,8 +74,9 @@ def test_odd_files_are_read_as_python_reads_them(spark):
     texts += ["", HEADER.replace("image_category", "Image_category"), f"{HEADER},image_path\n{ROW},b"]
     texts.append("\n".join(",".join(reversed(line.split(","))) for line in (HEADER, ROW)))
 
-    files = frame(spark, DETECTION_CSV_FILES, ({"file_text": text} for text in texts))
-    parsed = in_order(detections_csv.parse_files(files), "records")
+    files = ({"file_path": f"{n:03}", "file_text": text} for n, text in enumerate(texts))
+    parsed = detections_csv.parse_files(frame(spark, DETECTION_CSV_FILES, files))
+    parsed = in_order(parsed.orderBy("file_path").selectExpr("if(reason IS NULL, records, NULL)"))
     for text, records in zip(texts, parsed, strict=True):
         assert (records and [record[:8] for record in records]) == read_with_python(text), text[:200]
 

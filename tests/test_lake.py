@@ -12,6 +12,7 @@ from channelmart.analytics.monitoring import lake_schema_drift
 from channelmart.plans.lake_load import Lake, compact_lake, load_lake
 from channelmart.plans.landing import land_posts
 from channelmart.sources import lake
+from channelmart.sources.verdicts import file_verdicts, rejected_files
 from channelmart.sources.warehouse import table_scan
 from channelmart.tables import CHANNEL_LISTS, LAKE_FILES, MESSAGE_FIELDS, POST_EXPORTS
 from tests.helpers import (
@@ -28,10 +29,14 @@ from tests.helpers import (
 
 
 def files_of(spark, texts):
-    rows = ({"file_path": f"{n}.json", "file_text": text} for n, text in enumerate(texts))
+    rows = ({"file_path": f"{n:05}.json", "file_text": text} for n, text in enumerate(texts))
     return frame(spark, LAKE_FILES, rows)
 
 
+def reasons_for(spark, texts):
+    return in_order(lake.parse_files(files_of(spark, texts)).orderBy("file_path"), "reason")
+
+
 def record(message_id, text, channel="shop"):
     return {"message_id": message_id, "channel_name": channel, "message_text": text}
 
@@ -40,7 +45,7 @@ def test_each_file_gets_the_first_reason_that_applies(spark):
     cases = {
         None: ["[]", " {} \n", '[{"unknown": {"a": 1, "a": 2}}]', '{"VIEWS": "many"}'],
         "syntax": ["", " ", "{}\n{}", "{},{}", "[{}]]", "[{}],[{}]", "[{},]", "{'a': 1}", "[NaN]"],
-        "not_object": ["7", "null", '"{}"', "[[]]", '[{"views": true}, null]'],
+        "not_object": ["7", "null", '"{}"', "[[]]", '[{}, "{}"]', '[""]', "[[{}]]", '[{"views": true}, null]'],
         "bad_value": [
             *(f'{{"views": {v}}}' for v in ["true", '"1.5"', '""', "2147483647.5", "1e400", "[1]"]),
             *['{"has_media": 1}', '{"has_media": "true"}', '{"channel_name": 5}'],
@@ -48,7 +53,7 @@ def test_each_file_gets_the_first_reason_that_applies(spark):
         ],
     }
     expected = {text: reason for reason, texts in cases.items() for text in texts}
-    reasons = in_order(lake.parse_files(files_of(spark, expected)), "reason")
+    reasons = reasons_for(spark, expected)
     assert dict(zip(expected, reasons, strict=True)) == expected
 
 
@@ -65,7 +70,7 @@ def test_syntax_is_judged_as_a_strict_parser_judges_it(spark):
         elements = value if isinstance(value, list) else [value]
         return None if all(isinstance(element, dict) for element in elements) else "not_object"
 
-    reasons = in_order(lake.parse_files(files_of(spark, texts)), "reason")
+    reasons = reasons_for(spark, texts)
     assert [text for text, reason in zip(texts, reasons, strict=True) if reason != verdict(text)] == []
 
 
@@ -77,11 +82,23 @@ def test_absent_keys_get_defaults_and_numbers_are_rounded(spark):
         '{"message_id": 9223372036854775807, "views": 1e2, "forwards": 0.49}': (2**63 - 1, False, 100, 0),
         '{"views": "many", "views": 4}': (None, False, 4, 0),
     }
-    records = lake.raw_project(lake.parse_files(files_of(spark, cases)))
+    records = lake.raw_project(lake.parse_files(files_of(spark, cases))).orderBy("source_file")
     assert in_order(records, "message_id", "has_media", "views", "forwards") == list(cases.values())
     assert list(map(json.loads, in_order(records, "raw_json"))) == list(map(json.loads, cases))
 
 
+def test_long_files_are_judged_whole_although_typed_in_pieces(spark):
+    good = [{"views": n} for n in range(4_001)]
+    texts = [json.dumps(good), json.dumps([{"views": "x"}, *good, {"views": "y"}]), "{}"]
+    parsed = lake.parse_files(files_of(spark, texts))
+    assert values(lake.raw_project(parsed), "source_file", "record_pos", "views") == [
+        *(("00000.json", n, n) for n in range(4_001)),
+        ("00002.json", 0, 0),
+    ]
+    assert values(rejected_files(parsed), "file_text", "bad_records") == [(texts[1], 2)]
+    assert values(file_verdicts(parsed), "records") == [None, 1, 4_001]
+
+
 def test_drift_counts_the_last_value_of_a_repeated_key(spark):
     drift = lake_schema_drift(files_of(spark, ['{"views": 1, "views": "1", "": {"x": 1}}', "[{}, 1]"]))
     assert values(drift, "field_name", "json_type", "expected") == [

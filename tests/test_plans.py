@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
+from unittest import mock
 
 import pytest
 
 from channelmart.queries.catalog import all_queries
+from channelmart.sources import verdicts
 from tests.helpers import plan_of, settings
 
 
@@ -27,14 +29,22 @@ def test_a_channel_report_filters_in_every_scan(plan):
         assert "message_text" not in columns
 
 
-@pytest.mark.parametrize("name", ["stg_messages", "lake_records", "detection_rows", "search_messages"])
+@pytest.mark.parametrize("name", ["stg_messages", "detection_rows", "search_messages"])
 def test_row_wise_work_needs_no_shuffle_and_no_python(plan, name):
     assert not re.search("Exchange|Python|Arrow", plan(name))
 
 
-@pytest.mark.parametrize("name", ["lake_records", "lake_schema_drift"])
-def test_lake_files_are_parsed_once(plan, name):
-    assert plan(name).count("from_json") == 1
+def test_profiling_parses_lake_files_once(plan):
+    assert plan("lake_schema_drift").count("from_json") == 1
+
+
+def test_short_lake_files_are_split_and_typed_once_without_a_shuffle(plan, monkeypatch):
+    written = mock.Mock(wraps=verdicts.materialize)
+    monkeypatch.setattr(verdicts, "materialize", written)
+    plan("lake_records")
+    [text] = [plan_of(*call.args) for call in written.call_args_list]
+    assert "Exchange" not in text
+    assert text.count("from_json") == 3
 
 
 @pytest.mark.parametrize("name", ["top_terms", "term_counts", "trending_terms", "approx_frequent_terms"])
