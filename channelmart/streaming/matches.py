@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from channelmart.analytics.search import search_matches
-from channelmart.functions.times import MICROS_PER_HOUR, micros_between
+from channelmart.session import materialize
 from channelmart.sources.warehouse import Step, Warehouse
-from channelmart.streaming.sinks import start_stream
+from channelmart.streaming.sinks import is_fold, start_stream
 from channelmart.tables import POST_KEY, Table
 
 KEYWORD_ALERTS = Table(
@@ -37,6 +39,13 @@ POST_DETECTIONS = Table(
     },
 )
 
+_OF_POST = ["raw_id", "message_date", "views"]
+_OF_DETECTION = ["detection_id", "detected_class", "confidence_score", "image_category"]
+WAITING = Table(
+    "waiting_for_partner",
+    {"loaded": "bigint", "is_post": "boolean", **POST_DETECTIONS.columns},
+)
+
 
 def stream_keyword_alerts(
     posts: DataFrame, searches: DataFrame, warehouse_root: str, *, every: str | None = None
@@ -54,48 +63,50 @@ def stream_post_detections(
     raw_detections: DataFrame,
     warehouse_root: str,
     *,
-    within_hours: int = 168,
-    disorder: str = "1 day",
-    lanes: int = 4,
+    within: timedelta = timedelta(days=7),
+    disorder: timedelta = timedelta(days=1),
     every: str | None = None,
 ) -> StreamingQuery:
     """Append to ``POST_DETECTIONS`` each detection and its post, if loaded close enough in time.
 
-    Each stream must arrive in load order, give or take ``disorder``; rows then leave the state
-    once nothing can pair with them any more. The detections of a post are dealt into ``lanes``,
-    each with a copy of the post, so that a crowded image does not land on one task.
+    Rows wait for their partners in the table ``WAITING``, and each batch is joined with the part
+    of it that is near in time. Spark's stream-stream join would keep all rows of a crowded image
+    in one task's state, where a batch join can split them. Each stream must arrive in load order,
+    give or take ``disorder``; rows are dropped from the table once nothing can pair with them.
     """
-    keys = [*POST_KEY, "lane"]
-    post = (
-        posts.withWatermark("loaded_at", disorder)
-        .withColumn("lane", F.explode(F.lit(list(range(lanes)))))
-        .select(*keys, "raw_id", "message_date", "views", "loaded_at")
-        .alias("post")
-    )
-    detection = (
-        raw_detections.dropna(subset=[*POST_KEY, "detected_class"])
-        .withWatermark("loaded_at", disorder)
-        .withColumn("lane", F.pmod(F.hash("detection_id"), lanes))
-        .select(*keys, "detection_id", "detected_class", "confidence_score", "image_category", "loaded_at")
-        .alias("detection")
-    )
-    post_time, detection_time = F.col("post.loaded_at"), F.col("detection.loaded_at")
-    # Spark expires state by intervals, but adds those in local time. So the interval gets slack
-    # for a change of clocks, and the exact limit is tested on the instants.
-    slack = F.expr(f"INTERVAL {within_hours + 2} HOURS")
-    pairs = post.join(
-        detection,
-        [
-            *(F.col(f"post.{key}") == F.col(f"detection.{key}") for key in keys),
-            detection_time.between(post_time - slack, post_time + slack),
-        ],
-    ).select(
-        *(f"post.{name}" if name in POST_KEY else name for name in POST_DETECTIONS.columns),
-        F.abs(micros_between(post_time, detection_time)).alias("apart"),
+    within_micros, disorder_micros = (span // timedelta(microseconds=1) for span in (within, disorder))
+    loaded = F.unix_micros("loaded_at").alias("loaded")
+    arrivals = posts.select(*POST_KEY, loaded, F.lit(True).alias("is_post"), *_OF_POST).unionByName(
+        raw_detections.dropna(subset=[*POST_KEY, "detected_class"]).select(
+            *POST_KEY, loaded, F.lit(False).alias("is_post"), *_OF_DETECTION
+        ),
+        allowMissingColumns=True,
     )
 
-    def store(_warehouse: Warehouse, step: Step, batch: DataFrame, _batch_id: int) -> None:
-        close = batch.where(F.col("apart") <= within_hours * MICROS_PER_HOUR)
-        step.append(POST_DETECTIONS, close.drop("apart"))
+    def pairs(with_posts: DataFrame, with_detections: DataFrame) -> DataFrame:
+        post = with_posts.where("is_post").select(*POST_KEY, *_OF_POST, F.col("loaded").alias("at"))
+        detection = with_detections.where("NOT is_post").select(*POST_KEY, *_OF_DETECTION, "loaded")
+        is_close = F.abs(F.col("loaded") - F.col("at")) <= within_micros
+        return detection.join(post, POST_KEY).where(is_close).select(*POST_DETECTIONS.columns)
+
+    def pair_up(warehouse: Warehouse, step: Step, batch: DataFrame, batch_id: int) -> None:
+        waiting = warehouse.read(WAITING)
+        if is_fold(batch_id):
+            new = materialize(batch)
+            step.replace(WAITING, _unexpired(waiting.unionByName(new), within_micros + disorder_micros))
+        else:
+            new = step.append(WAITING, batch)
+        earliest = new.agg(F.min("loaded")).first()[0] or 0
+        near = waiting.where(F.col("loaded") >= earliest - within_micros)
+        step.append(POST_DETECTIONS, pairs(new, near.unionByName(new)).union(pairs(near, new)))
+
+    return start_stream(arrivals, warehouse_root, POST_DETECTIONS.name, pair_up, every=every)
+
 
-    return start_stream(pairs, warehouse_root, POST_DETECTIONS.name, store, every=every)
+def _unexpired(waiting: DataFrame, patience_micros: int) -> DataFrame:
+    """The rows that the other stream has not left behind for good."""
+    progress = dict(waiting.groupBy("is_post").agg(F.max("loaded")).collect())
+    if len(progress) < 2:
+        return waiting
+    other_side = F.when(F.col("is_post"), progress[False]).otherwise(progress[True])
+    return waiting.where(F.col("loaded") >= other_side - patience_micros)

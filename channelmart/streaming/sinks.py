@@ -53,6 +53,11 @@ def start_stream(
     return writer.start(checkpointLocation=f"{warehouse_root}/streams/{name}")
 
 
+def is_fold(batch_id: int) -> bool:
+    """Whether a job should use this batch to rewrite its working table without dead rows."""
+    return (batch_id + 1) % _BATCHES_PER_FOLD == 0
+
+
 @dataclass(frozen=True)
 class LiveTable:
     """A stored table that follows a streaming aggregate.
@@ -77,7 +82,7 @@ class LiveTable:
     def update(self, warehouse: Warehouse, step: Step, changed: DataFrame, version: int) -> DataFrame:
         """Add the changed rows to a step. Usable as a batch handler."""
         changed = changed.withColumn("version", F.lit(version))
-        if (version + 1) % _BATCHES_PER_FOLD:
+        if not is_fold(version):
             return step.append(self._versions, changed)
         stored = warehouse.read(self._versions)
         return step.replace(self._versions, self._newest(stored.unionByName(changed)))

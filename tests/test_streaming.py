@@ -112,7 +112,8 @@ def test_old_and_repeated_fetches_do_not_disturb_view_gains(spark, tmp_path, war
     assert values(gains, "readings", "latest_views", "peak_views", "views_gained") == [(3, 20, 50, -10)]
 
 
-def test_pairs_reach_exactly_a_week_and_then_leave_the_state(spark, tmp_path, messages, warehouse):
+def test_pairs_reach_exactly_a_week(spark, tmp_path, messages, warehouse, monkeypatch):
+    monkeypatch.setattr(sinks, "_BATCHES_PER_FOLD", 3)
     detections = Inbox(spark, tmp_path, RAW_DETECTIONS)
     box = {"channel_name": "shop", "message_id": 1, "detected_class": "cup"}
 
@@ -129,7 +130,6 @@ def test_pairs_reach_exactly_a_week_and_then_leave_the_state(spark, tmp_path, me
     deliver(8, "2025-03-01", (3, "2025-01-17"), (4, "2025-01-17 00:00:00.000001"))
     run_with_stops(start)
     deliver(9, "2025-06-01", (5, "2025-06-01"))
-    query = start()
-    query.awaitTermination()
+    start().awaitTermination()
     assert values(warehouse.read(matches.POST_DETECTIONS), "detection_id") == [2, 3]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 4 + 1
+    assert values(warehouse.read(matches.WAITING), "message_id", "detection_id") == [(1, 5), (9, None)]
