@@ -31,7 +31,8 @@ def channel_daily_trends(posts: DataFrame) -> DataFrame:
     days = stretches.withColumn("activity_date", F.explode(F.sequence("posted", "until")))
 
     def on_the_day(name: str) -> Column:
-        return F.when(F.col("activity_date") == F.col("posted"), F.col(name)).otherwise(0).alias(name)
+        has_posts = F.col("activity_date") == F.col("posted")
+        return F.when(has_posts, F.col(name)).otherwise(0).alias(name)
 
     in_order = Window.partitionBy("channel_name").orderBy("activity_date")
     week = in_order.rowsBetween(-6, 0)
@@ -97,9 +98,11 @@ def channel_cohort_retention(posts: DataFrame) -> DataFrame:
     )
     last_month = posts.agg(F.trunc(utc_day(F.max("message_date")), "month")).scalar()
     by_age = Window.partitionBy("cohort_month").orderBy("age")
-    stretches = active.withColumns(
-        {"cohort_channels": F.first("channels").over(by_age), "next_age": F.lead("age").over(by_age)}
-    ).withColumn("until", F.coalesce(F.col("next_age") - 1, _months_since(last_month)))
+    stretches = (
+        active.withColumn("cohort_channels", F.first("channels").over(by_age))
+        .withColumn("next_age", F.lead("age").over(by_age))
+        .withColumn("until", F.coalesce(F.col("next_age") - 1, _months_since(last_month)))
+    )
 
     is_active = F.col("months_since") == F.col("age")
     months = stretches.withColumn("months_since", F.explode(F.sequence("age", "until"))).select(

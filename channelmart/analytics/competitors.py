@@ -33,7 +33,7 @@ def similar_channels(
 ) -> DataFrame:
     """Up to ``limit`` neighbours per channel, with exact ``shared_products`` and ``similarity``.
 
-    For the audited channels, the similarities found sum to at least ``recall`` of the best possible.
+    The audited channels' similarities sum to at least ``recall`` of the best that is possible.
     """
 
     def closest(pairs: DataFrame) -> DataFrame:
@@ -70,7 +70,8 @@ def _meetings(sellers: OrderedGroups, offers: DataFrame, reach: int) -> DataFram
 
     def directed(one: str, other: str) -> Column:
         values = [f"{one}.channel_name", f"{one}.size", f"{other}.channel_name", f"{other}.size"]
-        return F.struct(*(F.col(value).alias(name) for value, name in zip(values, _PAIR, strict=True)))
+        named = zip(values, _PAIR, strict=True)
+        return F.struct(*(F.col(value).alias(name) for value, name in named))
 
     return met.select(F.inline(F.array(directed("one", "other"), directed("other", "one"))))
 
@@ -89,7 +90,8 @@ def _scored(encounters: DataFrame) -> DataFrame:
     """Score pairs from one row per product that they are seen to share."""
     shared = F.col("shared_products")
     pairs = encounters.groupBy(*_PAIR).agg(F.count("*").alias("shared_products"))
-    return pairs.withColumn("similarity", shared / (F.col("size") + F.col("neighbour_size") - shared))
+    in_either = F.col("size") + F.col("neighbour_size") - shared
+    return pairs.withColumn("similarity", shared / in_either)
 
 
 def _best(pairs: DataFrame, limit: int) -> DataFrame:

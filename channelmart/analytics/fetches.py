@@ -60,8 +60,11 @@ def view_growth_curve(exports: DataFrame, oldest_age: int = 30) -> DataFrame:
             "until": F.lead("scraped_at").over(window),
         },
     )
-    age = F.least(F.floor(micros_between("message_date", "scraped_at") / MICROS_PER_DAY), F.lit(oldest_age))
-    hours = F.sum(micros_between("scraped_at", "until").cast("decimal(28,0)")).cast("double") / MICROS_PER_HOUR
+    days = F.floor(micros_between("message_date", "scraped_at") / MICROS_PER_DAY)
+    age = F.least(days, F.lit(oldest_age))
+    # Summed as decimals, since some hundred million days of microseconds overflow a bigint.
+    micros = F.sum(micros_between("scraped_at", "until").cast("decimal(28,0)"))
+    hours = micros.cast("double") / MICROS_PER_HOUR
     return (
         channel_type(intervals.where(F.col("until").isNotNull()))
         .groupBy("channel_type", age.cast("int").alias("age_days"))
@@ -131,4 +134,5 @@ def _advance(posts: DataFrame, nodes: DataFrame, child_span: int, fan_out: int)
         & (child["reach"] < F.col("message_date")),
     )
     child = F.coalesce(F.array_min(reaching["number"]), (F.col("node") + 1) * fan_out)
-    return placed.withColumn("cursor", F.greatest("cursor", child * child_span)).select(*posts.columns)
+    moved = placed.withColumn("cursor", F.greatest("cursor", child * child_span))
+    return moved.select(*posts.columns)

@@ -56,7 +56,7 @@ def repeated_values(tables: quality.Tables, candidates: Mapping[str, Sequence[st
 
 
 def unlisted_detection_values(raw_detections: DataFrame, classes: DataFrame) -> DataFrame:
-    """The stored categories and classes that are not on their lists, and where each first occurs."""
+    """The stored categories and classes that are not listed, and where each first occurs."""
     first = F.min("detection_id").alias("first_detection_id")
     objects = raw_detections.where(F.col("detected_class") != NO_OBJECT)
     checks = {

@@ -15,7 +15,7 @@ _OFFER = ["channel_name", "product"]
 
 
 def price_quotes(posts: DataFrame) -> DataFrame:
-    """A row per line that has a price in ETB. The line's first term is taken for the ``product``."""
+    """A row per line that has a price in ETB. The line's first term is its ``product``."""
     text = F.lower("message_text")
     lines = posts.select(
         "raw_id",

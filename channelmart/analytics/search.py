@@ -59,7 +59,8 @@ def search_matches(
 
     def one_pass(anchors: Sequence[str]) -> DataFrame:
         found = texts.withColumn("anchor", F.explode(_anchor_finder(anchors)("text")))
-        matches = found.join(anchored, "anchor").where(F.col("is_settled") | F.like("text", "pattern"))
+        candidates = found.join(anchored, "anchor")
+        matches = candidates.where(F.col("is_settled") | F.like("text", "pattern"))
         return materialize(matches.select("search_id", *POST_COLUMNS))
 
     anchors = (row.anchor for row in anchored.select("anchor").distinct().toLocalIterator())

@@ -39,7 +39,8 @@ def monthly_summaries(posts: DataFrame) -> DataFrame:
 
 def distinct_counts(summaries: DataFrame) -> DataFrame:
     """Posts, terms and channels of each month, each year and ``all``, from the summaries alone."""
-    periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
+    month, year = F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy")
+    periods = F.array(month, year, F.lit("all"))
     return summaries.withColumn("period", F.explode(periods)).groupBy("period").agg(
         F.sum("posts").alias("posts"),
         F.hll_sketch_estimate(F.hll_union_agg("term_sketch")).alias("distinct_terms"),

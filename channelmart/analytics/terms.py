@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from channelmart.functions.text import distinct_terms
+from channelmart.functions.text import distinct_terms, within_one_edit
 from channelmart.functions.times import utc_day
 from channelmart.operators.ordering import top_per_group
 from channelmart.operators.reports import mention_counts
 from channelmart.operators.skew import join_lookup
 from channelmart.session import materialize, shuffle_tasks
 
+_LONG_WORD = 64
+
 
 def trending_terms(posts: DataFrame, limit: int = 10, min_posts: int = 3) -> DataFrame:
     """Each week's terms whose number of posts grew most against the week before."""
@@ -42,8 +44,11 @@ def channel_distinctive_terms(posts: DataFrame, limit: int = 5) -> DataFrame:
     telling = join_lookup(usage, spread.where(F.col("channel_count") < channels), ["term"])
     score = F.col("mention_count") * F.log(channels / F.col("channel_count"))
     order = [F.round("score", 6).desc(), "term"]
-    best = top_per_group(telling.withColumn("score", score), ["channel_name"], order, limit, "term_rank")
-    return best.select("channel_name", "term_rank", "term", "mention_count", "channel_count", "score")
+    scored = telling.withColumn("score", score)
+    best = top_per_group(scored, ["channel_name"], order, limit, "term_rank")
+    return best.select(
+        "channel_name", "term_rank", "term", "mention_count", "channel_count", "score"
+    )
 
 
 def term_pairs(
@@ -115,23 +120,30 @@ def term_spelling_variants(posts: DataFrame, min_length: int = 6, ratio: int = 1
     key: one for each letter in that position, and the one that lacks it.
     """
     counts = materialize(mention_counts(posts).where(F.length("term") >= min_length))
-    keyed = counts.withColumn("key", F.explode(_blanked(F.col("term"))))
+    keyed = counts.withColumn("key", F.explode(_meeting_keys(F.col("term"))))
     variants = keyed.toDF("variant_term", "variant_mentions", "key")
     common = keyed.toDF("common_term", "common_mentions", "key")
     matches = variants.join(common.where(F.col("common_mentions") >= ratio), "key").where(
         (F.col("common_mentions") >= ratio * F.col("variant_mentions"))
-        & (F.levenshtein("variant_term", "common_term", 1) == 1)
+        & (F.col("common_term") != F.col("variant_term"))
+        & within_one_edit(F.col("variant_term"), F.col("common_term"))
     )
     best = top_per_group(matches, ["variant_term"], [F.desc("common_mentions"), "common_term"], 1)
     return best.select("variant_term", "common_term", "variant_mentions", "common_mentions")
 
 
-def _blanked(term: Column) -> Column:
-    """Hashes of the term with a blank put into each gap, and in place of each letter."""
-    letters = term.cast("binary")
+def _meeting_keys(term: Column) -> Column:
+    """Hashes of which two terms that are one edit apart have at least one in common."""
+    letters, length = term.cast("binary"), F.octet_length(term)
 
-    def keys(at: Column) -> Column:
+    def blanked(at: Column) -> Column:
         head = F.substr(letters, F.lit(1), at)
         return F.array(*(F.xxhash64(at, head, F.substr(letters, at + skip)) for skip in (1, 2)))
 
-    return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), F.length(term)), keys)))
+    blanks = F.flatten(F.transform(F.sequence(F.lit(0), length), blanked))
+    # Blanking is quadratic in the length, so absurdly long words go by their halves instead, of
+    # which an edit leaves one whole. Words right at the border get both kinds of key.
+    sizes = [F.shiftright(length - shorter, 1) for shorter in (0, 1)]
+    halves = F.array(*(F.xxhash64(end(term, size)) for size in sizes for end in (F.left, F.right)))
+    kinds = [F.when(length <= _LONG_WORD, blanks), F.when(length >= _LONG_WORD, halves)]
+    return F.array_distinct(F.flatten(F.array_compact(F.array(*kinds))))

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from channelmart.defaults import SEARCH_RESULTS
 from channelmart.operators import reports
 from channelmart.operators.inference import Detector, recorded_detector
-from channelmart.operators.ingest import audit_total
 from channelmart.plans import enrichment, lake_load, marts, upkeep
 from channelmart.plans.daily import Folders, run_daily
 from channelmart.plans.landing import land_posts
@@ -23,7 +22,7 @@ from channelmart.session import build_session
 from channelmart.sources.files import read_parquet
 from channelmart.sources.lake import Layout
 from channelmart.sources.warehouse import Warehouse
-from channelmart.tables import DETECTOR_OUTPUTS, MARTS
+from channelmart.tables import DETECTOR_OUTPUTS, MARTS, STORED_TABLES
 
 # A command returns rows to show, whether its checks passed, or nothing.
 Command = Callable[[SparkSession, Namespace], DataFrame | bool | None]
@@ -46,6 +45,8 @@ _OPTIONS = {
     "--into": {"required": True, "help": "folder for the columnar copy"},
     "--limit": {"type": int, "help": "number of results, 1 to 100"},
     "--snapshot": {"required": True, "help": "folder with one Parquet per input table"},
+    "table": {"choices": list(STORED_TABLES), "metavar": "table", "help": "one of %(choices)s"},
+    "parquet": {"help": "file or folder with the table's columns"},
     "channel": {"help": "exact name of the channel"},
     "text": {"help": "text to look for; %% and _ are wildcards"},
     "statement": {"help": "Spark SQL over the warehouse's tables"},
@@ -65,10 +66,10 @@ def _land(spark: SparkSession, args: Namespace) -> None:
     land_posts(spark, args.exports, args.channel_lists, args.landing, since=args.since)
 
 
-def _load_lake(spark: SparkSession, args: Namespace) -> DataFrame:
+def _load_lake(spark: SparkSession, args: Namespace) -> None:
     """Load new messages from the lake, and quarantine bad files."""
     lake = lake_load.Lake(args.lake, args.layout)
-    return audit_total(lake_load.load_lake(spark, [lake], args.warehouse, args.run_time))
+    lake_load.load_lake(spark, [lake], args.warehouse, args.run_time)
 
 
 def _compact_lake(spark: SparkSession, args: Namespace) -> None:
@@ -76,17 +77,16 @@ def _compact_lake(spark: SparkSession, args: Namespace) -> None:
     lake_load.compact_lake(spark, lake_load.Lake(args.lake, args.layout), args.into)
 
 
-def _enrich(spark: SparkSession, args: Namespace) -> DataFrame:
+def _enrich(spark: SparkSession, args: Namespace) -> None:
     """Score images, store their detections and write them as CSV."""
-    detector, options = _detector(spark, args), {"csv_folder": args.csv, "skip_known": not args.rescore}
-    rows = enrichment.enrich_images(spark, args.images, args.warehouse, detector, args.run_time, **options)
-    return reports.detection_summary(rows)
+    detector = _detector(spark, args)
+    options = {"csv_folder": args.csv, "skip_known": not args.rescore}
+    enrichment.enrich_images(spark, args.images, args.warehouse, detector, args.run_time, **options)
 
 
-def _load_csv(spark: SparkSession, args: Namespace) -> DataFrame:
+def _load_csv(spark: SparkSession, args: Namespace) -> None:
     """Load detection CSV files, each whole or not at all."""
-    audit = enrichment.load_detection_csvs(spark, args.csv, args.warehouse, args.run_time)
-    return audit_total(audit)
+    enrichment.load_detection_csvs(spark, args.csv, args.warehouse, args.run_time)
 
 
 def _export_csv(spark: SparkSession, args: Namespace) -> None:
@@ -128,6 +128,22 @@ def _prune(spark: SparkSession, args: Namespace) -> None:
     upkeep.prune_detections(spark, args.warehouse, args.run_time)
 
 
+def _adopt(spark: SparkSession, args: Namespace) -> None:
+    """Make existing Parquet part of a table, without copying it."""
+    Warehouse(spark, args.warehouse).adopt(STORED_TABLES[args.table], args.parquet)
+
+
+def _compact_table(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite a stored table as few large files."""
+    upkeep.compact_table(spark, args.warehouse, STORED_TABLES[args.table], args.run_time)
+
+
+def _unused_folders(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that no table needs any more."""
+    for folder in Warehouse(spark, args.warehouse).unused_folders():
+        print(folder)
+
+
 def _top_terms(spark: SparkSession, args: Namespace) -> DataFrame:
     """Report the most mentioned terms."""
     limit = 10 if args.limit is None else args.limit
@@ -181,6 +197,9 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "upsert": (_upsert, "--exports --warehouse"),
     "backfill": (_backfill, "--warehouse"),
     "prune-detections": (_prune, "--warehouse"),
+    "adopt": (_adopt, "--warehouse table parquet"),
+    "compact-table": (_compact_table, "--warehouse table"),
+    "unused-folders": (_unused_folders, "--warehouse"),
     "top-terms": (_top_terms, "--warehouse --limit"),
     "activity": (_activity, "--warehouse channel"),
     "search": (_search, "--warehouse --limit text"),

@@ -39,6 +39,28 @@ def first_term(text: Column, stopwords: Sequence[str] = STOPWORDS) -> Column:
     return F.get(terms(text, stopwords), 0)
 
 
+def within_one_edit(one: Column, other: Column) -> Column:
+    """Whether inserting, deleting or replacing at most one letter turns one term into the other.
+
+    Spark's ``levenshtein`` is quadratic in the length even with a threshold. This finds the common
+    prefix by bisection, skips a letter of the longer term or of both, and compares the rest.
+    """
+    a, b = one.cast("binary"), other.cast("binary")
+
+    def extend(prefix: Column, power: Column) -> Column:
+        step = F.pow(2, power).cast("int")
+        fits = prefix + step <= F.least(F.length(a), F.length(b))
+        agrees = F.substr(a, prefix + 1, step) == F.substr(b, prefix + 1, step)
+        return F.when(fits & agrees, prefix + step).otherwise(prefix)
+
+    def rests_agree(prefix: Column) -> Column:
+        skip_a, skip_b = F.length(a) >= F.length(b), F.length(b) >= F.length(a)
+        rest_of_a = F.substr(a, prefix + 1 + skip_a.cast("int"))
+        return rest_of_a == F.substr(b, prefix + 1 + skip_b.cast("int"))
+
+    return F.aggregate(F.sequence(F.lit(29), F.lit(0)), F.lit(0), extend, rests_agree)
+
+
 def handles(text: Column) -> Column:
     """The distinct @handles in a text, lower-cased and without the @."""
     found = F.regexp_extract_all(text, F.lit("@([A-Za-z0-9_]+)"), 1)

@@ -1,0 +1,15 @@
+"""Reporting the figures of a job through Python's logging."""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame
+
+
+def log_summary(log: logging.Logger, title: str, summary: DataFrame) -> None:
+    """Log the few rows of a summary. It is not even computed if nobody listens."""
+    if log.isEnabledFor(logging.INFO):
+        for row in summary.collect():
+            figures = ", ".join(f"{name}={value}" for name, value in row.asDict().items())
+            log.info("%s: %s", title, figures)

@@ -35,11 +35,8 @@ def classify_channels(posts: DataFrame, rules: Rules = CHANNEL_RULES) -> DataFra
     def own(kind: str, weight: str = "weight") -> Column:
         return F.when(F.col("rule_type") == kind, F.col(weight)).otherwise(0.0)
 
-    model = materialize(
-        usage.dropna()
-        .groupBy("term")
-        .agg(F.array(*(F.sum(own(kind)) for kind in kinds)).alias("uses"), F.count("*").alias("users"))
-    )
+    uses = F.array(*(F.sum(own(kind)) for kind in kinds)).alias("uses")
+    model = materialize(usage.dropna().groupBy("term").agg(uses, F.count("*").alias("users")))
     vocabulary, *totals = model.agg(
         F.count("*"), *(F.sum(F.col("uses")[i]) for i in range(len(kinds)))
     ).first()

@@ -47,10 +47,10 @@ def posting_forecast(posts: DataFrame, start: date, days: int = 28) -> DataFrame
         F.array(*(posts_where(ahead == day) for day in range(days))).alias("actual"),
     )
 
-    recent, earlier = F.col("recent"), F.col("earlier")
-    rhythm = (F.col("weekdays")[ahead % 7] + _PRIOR_POSTS) / (F.col("all_weekdays") / 7 + _PRIOR_POSTS)
+    recent, earlier, prior = F.col("recent"), F.col("earlier"), 7 * _PRIOR_POSTS
+    rhythm = (7 * F.col("weekdays")[ahead % 7] + prior) / (F.col("all_weekdays") + prior)
     has_history = F.col("first_day") <= -2 * _LEVEL_DAYS
-    growth = F.when(has_history, (recent + 7 * _PRIOR_POSTS) / (earlier + 7 * _PRIOR_POSTS)).otherwise(1)
+    growth = F.when(has_history, (recent + prior) / (earlier + prior)).otherwise(1)
     trend = F.pow(growth, _DAMPING * (0.5 + ahead / _LEVEL_DAYS))
     horizon = types.where(F.col("first_day") < 0)
     return horizon.select("*", F.posexplode("actual").alias("ahead", "actual_posts")).select(

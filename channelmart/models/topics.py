@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from channelmart.functions.text import distinct_terms
+from channelmart.models.features import encode, term_bag
 from channelmart.operators.skew import join_lookup
 from channelmart.session import materialize, shuffle_tasks
 from channelmart.tables import Table
@@ -31,14 +30,13 @@ def post_topics(posts: DataFrame, topics: int = 16, seed: int = 1) -> DataFrame:
 
     A channel's shares sum to 1. Channels that use no term of the vocabulary have no rows.
     """
-    terms = distinct_terms(F.coalesce("message_text", F.lit(""))).alias("terms")
     # Inference costs far more per post than reading does, so the posts are dealt out evenly.
-    bags = materialize(posts.repartition(shuffle_tasks(posts)).select("channel_name", terms))
+    bags = materialize(posts.repartition(shuffle_tasks(posts)).select("channel_name", term_bag()))
     vocabulary = _telling_terms(bags, at_least=topics)
     if not vocabulary:
         return CHANNEL_TOPICS.empty(posts.sparkSession)
 
-    documents = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(bags)
+    documents = encode(bags, vocabulary)
     model = LDA(
         k=topics,
         maxIter=_UPDATES,

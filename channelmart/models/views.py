@@ -18,6 +18,8 @@ from channelmart.session import materialize
 
 # Few enough features for the regression to be solved in a single pass.
 _FEATURES = 300
+# Imaginary posts in which nothing has any effect. They keep a short history from being overfitted.
+_PRIOR_POSTS = 300
 # A viral post or a corrupt counter counts as at most this far from its channel's level.
 _LARGEST_EFFECT = 2.0
 
@@ -48,7 +50,8 @@ def predict_views(posts: DataFrame, train_before: datetime) -> DataFrame:
         limit = F.lit(_LARGEST_EFFECT)
         effect = F.greatest(-limit, F.least(log_views - F.col("level"), limit))
         training = examples.join(channels, "channel_name").withColumn("label", effect)
-        model = LinearRegression(solver="normal", regParam=0.02).fit(encode(training, vocabulary))
+        ridge = LinearRegression(solver="normal", regParam=_PRIOR_POSTS / examples.count() + 0.01)
+        model = ridge.fit(encode(training, vocabulary))
         later = model.transform(encode(later, vocabulary))
     else:
         later = later.withColumn("prediction", F.lit(0.0))

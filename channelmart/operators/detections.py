@@ -80,10 +80,11 @@ def rows_from_replies(
 
 def image_categories(replies: DataFrame, threshold: float = CONFIDENCE_THRESHOLD) -> DataFrame:
     """One row per reply: its category, its confident classes and its best box, or its failure."""
-    classes = F.col("kept.class_name")
-    best = F.array_min(
-        F.transform("kept", lambda box: F.struct((-box.confidence).alias("negated"), box.class_name))
-    ).cast("struct<negated: double, class_name: string>")
+
+    def best_first(box: Column) -> Column:
+        return F.struct((-box["confidence"]).alias("negated"), box["class_name"].alias("name"))
+
+    classes, best = F.col("kept.class_name"), F.array_min(F.transform("kept", best_first))
     kept = F.when(~has_failed(), confident_boxes(F.col("boxes"), threshold))
     return replies.withColumn("kept", kept).select(
         "image_path",
@@ -92,7 +93,7 @@ def image_categories(replies: DataFrame, threshold: float = CONFIDENCE_THRESHOLD
         F.when(~has_failed(), category_of(classes)).alias("image_category"),
         F.array_size("kept").alias("total_detections"),
         F.sort_array(F.array_distinct(classes)).alias("classes"),
-        best["class_name"].alias("top_class"),
+        best["name"].alias("top_class"),
         stored_score(-best["negated"]).alias("top_confidence"),
     )
 

@@ -40,9 +40,8 @@ def with_position(
     partition is collected, to turn the local counts into global ones.
     """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    sliced = materialize(
-        ranged.withColumns({"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
-    )
+    places = {"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    sliced = materialize(ranged.withColumns(places))
     totals = dict(sliced.groupBy("_slice").agg(F.sum(weight or F.lit(1))).collect())
     offsets = [0]
     for index in range(max(totals, default=0)):

@@ -50,7 +50,7 @@ def check_accepted_values(
     """The values outside a list or a one-column table, with ``occurrences`` and other details."""
     counts = _value_counts(rows, column, *details)
     if isinstance(accepted, DataFrame):
-        return counts.join(accepted.toDF(column), column, "anti")
+        return counts.join(accepted.toDF(column).distinct(), column, "anti")
     return counts.where(~F.col(column).isin(*accepted))
 
 
@@ -59,7 +59,8 @@ def check_relationships(
 ) -> DataFrame:
     """The child rows whose key has no null and is missing from the parent."""
     present = parent.select(*(parent_keys or keys)).toDF(*keys).distinct()
-    return join_lookup(child.dropna(subset=list(keys)), present, keys, "anti").select(*child.columns)
+    orphans = join_lookup(child.dropna(subset=list(keys)), present, keys, "anti")
+    return orphans.select(*child.columns)
 
 
 def rule_violations(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:

@@ -24,6 +24,10 @@ from channelmart.functions.patterns import fold_case, like_pattern
 from channelmart.functions.text import words
 from channelmart.functions.times import utc_day
 
+_SEARCH_COLUMNS = (
+    "message_id channel_name message_text message_date views forwards has_image".split()
+)
+
 
 def tokenize(messages: DataFrame, stopwords: Sequence[str] = STOPWORDS) -> DataFrame:
     """A row per occurrence of a ``term`` in a message's text."""
@@ -31,7 +35,9 @@ def tokenize(messages: DataFrame, stopwords: Sequence[str] = STOPWORDS) -> DataF
     return occurrences.where(~F.col("term").isin(*stopwords))
 
 
-def mention_counts(messages: DataFrame, *keys: str, stopwords: Sequence[str] = STOPWORDS) -> DataFrame:
+def mention_counts(
+    messages: DataFrame, *keys: str, stopwords: Sequence[str] = STOPWORDS
+) -> DataFrame:
     """How often each term occurs, overall or per value of ``keys``."""
     grouped = tokenize(messages, stopwords).groupBy(*keys, "term")
     return grouped.agg(F.count("*").alias("mention_count"))
@@ -110,7 +116,8 @@ def keyword_match(messages: DataFrame, search_text: str) -> DataFrame:
     """The messages that contain the text, ignoring case; ``%`` and ``_`` in it are wildcards."""
     if len(search_text) < MIN_SEARCH_LENGTH:
         raise ValueError(f"a search needs at least {MIN_SEARCH_LENGTH} characters")
-    return messages.where(F.like(fold_case(F.col("message_text")), like_pattern(F.lit(search_text))))
+    pattern = like_pattern(F.lit(search_text))
+    return messages.where(F.like(fold_case(F.col("message_text")), pattern))
 
 
 def newest_first() -> list[Column | str]:
@@ -118,12 +125,12 @@ def newest_first() -> list[Column | str]:
     return [F.desc("message_date"), "channel_name", "message_id", "raw_id"]
 
 
-def search_messages(messages: DataFrame, search_text: str, limit: int = SEARCH_RESULTS) -> DataFrame:
+def search_messages(
+    messages: DataFrame, search_text: str, limit: int = SEARCH_RESULTS
+) -> DataFrame:
     """The newest messages that match a search."""
     newest = keyword_match(messages, search_text).orderBy(*newest_first()).limit(_checked(limit))
-    return newest.select(
-        "message_id", "channel_name", "message_text", "message_date", "views", "forwards", "has_image"
-    )
+    return newest.select(*_SEARCH_COLUMNS)
 
 
 def image_usage(messages: DataFrame) -> DataFrame:
@@ -159,7 +166,9 @@ def visual_content(messages: DataFrame, detections: DataFrame) -> DataFrame:
 
 def detection_totals(detections: DataFrame) -> DataFrame:
     """One row with the number of distinct ``images`` and of detection ``rows``."""
-    return detections.agg(F.count_distinct("image_path").alias("images"), F.count("*").alias("rows"))
+    return detections.agg(
+        F.count_distinct("image_path").alias("images"), F.count("*").alias("rows")
+    )
 
 
 def category_histogram(detections: DataFrame) -> DataFrame:

@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelmart.functions.times import instant
+from channelmart.logs import log_summary
 from channelmart.operators.detections import failed_images, rows_from_replies
 from channelmart.operators.inference import Detector, detect_objects
-from channelmart.operators.ingest import load_audit
 from channelmart.operators.ordering import with_new_ids
+from channelmart.operators.reports import detection_summary
 from channelmart.operators.skew import join_lookup
-from channelmart.plans.lake_load import set_aside
+from channelmart.plans.lake_load import record_load
 from channelmart.session import materialize
 from channelmart.sources.detections_csv import accepted_rows, detections_csv_write, parse_files
 from channelmart.sources.files import csv_files, image_scan
 from channelmart.sources.warehouse import Step, Warehouse, run_label
 from channelmart.tables import FAILED_IMAGES, LOAD_AUDIT, RAW_DETECTIONS
 
+log = logging.getLogger(__name__)
+
 
 def enrich_images(
     spark: SparkSession,
@@ -46,6 +50,7 @@ def enrich_images(
             rows = score_images(warehouse, step, images, detector, run_time)
             if csv_folder:
                 detections_csv_write(rows, csv_folder)
+        log_summary(log, "detected", detection_summary(rows))
     return warehouse.output(label, RAW_DETECTIONS)
 
 
@@ -107,9 +112,7 @@ def load_detection_csvs(
             parsed = parse_files(csv_files(spark, csv_root, seen=paths))
             rows = accepted_rows(parsed)
             inserted = detections_append(warehouse, step, rows, run_time, skip_known=False)
-            audit = load_audit(parsed, inserted).withColumn("loaded_at", instant(run_time))
-            step.append(LOAD_AUDIT, audit)
-            set_aside(warehouse, step, parsed)
+            record_load(warehouse, step, parsed, inserted, run_time)
     return warehouse.output(label, LOAD_AUDIT)
 
 

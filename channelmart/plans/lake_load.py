@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 
 from channelmart.functions.paths import path_date
 from channelmart.functions.times import instant
-from channelmart.operators.ingest import ORIGIN, load_audit, raw_insert_if_absent
+from channelmart.logs import log_summary
+from channelmart.operators.ingest import ORIGIN, audit_total, load_audit, raw_insert_if_absent
 from channelmart.operators.ordering import with_new_ids
 from channelmart.operators.unions import union_all
 from channelmart.sources.files import lake_files
@@ -20,6 +22,8 @@ from channelmart.sources.verdicts import rejected_files
 from channelmart.sources.warehouse import Step, Warehouse, run_label
 from channelmart.tables import LOAD_AUDIT, QUARANTINE, RAW_MESSAGES
 
+log = logging.getLogger(__name__)
+
 _FILE_VERSION = ["file_path", "modified_at"]
 
 
@@ -69,11 +73,19 @@ def store_files(
     new = raw_insert_if_absent(stored, raw_project(parsed, first_by), [first_by, *ORIGIN])
     new = with_new_ids(new.drop(first_by).withColumn("loaded_at", load_time), stored, "raw_id")
     inserted = step.append(RAW_MESSAGES, new)
-    step.append(LOAD_AUDIT, load_audit(parsed, inserted).withColumn("loaded_at", load_time))
-    set_aside(warehouse, step, parsed)
+    record_load(warehouse, step, parsed, inserted, loaded_at)
+
+
+def record_load(
+    warehouse: Warehouse, step: Step, parsed: DataFrame, inserted: DataFrame, loaded_at: datetime
+) -> None:
+    """Add a load's audit and its rejected files to a step, and log its totals."""
+    audit = load_audit(parsed, inserted).withColumn("loaded_at", instant(loaded_at))
+    log_summary(log, "loaded", audit_total(step.append(LOAD_AUDIT, audit)))
+    _set_aside(warehouse, step, parsed)
 
 
-def set_aside(warehouse: Warehouse, step: Step, parsed: DataFrame) -> None:
+def _set_aside(warehouse: Warehouse, step: Step, parsed: DataFrame) -> None:
     """Quarantine the rejected files, each once for as long as it is not landed anew."""
     known = warehouse.read(QUARANTINE)
     step.append(QUARANTINE, rejected_files(parsed).join(known, _FILE_VERSION, "anti"))
@@ -86,15 +98,15 @@ def quarantine_lake(
     warehouse = Warehouse(spark, warehouse_root)
     verdicts = lake_json_scan(spark, *lake)
     with warehouse.step(run_label("quarantine lake", run_time)) as step:
-        set_aside(warehouse, step, verdicts)
+        _set_aside(warehouse, step, verdicts)
     return warehouse.read(QUARANTINE)
 
 
 def compact_lake(spark: SparkSession, lake: Lake, folder: str) -> DataFrame:
     """Rewrite a lake as Parquet in ``<folder>/records``, and return that table.
 
-    The scrape dates found in the lake are replaced and others stay. ``<folder>/rejected`` lists
-    the files that were left out. The lake itself is only read.
+    The scrape dates found in the lake are replaced and others stay. ``<folder>/rejected_files``
+    lists the files that were left out. The lake itself is only read.
     """
     parsed = lake_json_scan(spark, *lake)
     dated = parsed.withColumn("scrape_date", path_date(F.col("file_path")))
@@ -102,5 +114,6 @@ def compact_lake(spark: SparkSession, lake: Lake, folder: str) -> DataFrame:
     # Rebalancing gathers a quiet day into one file and spreads a busy day over several.
     writer = records.hint("rebalance", "scrape_date").write.partitionBy("scrape_date")
     writer.option("partitionOverwriteMode", "dynamic").parquet(f"{folder}/records", "overwrite")
-    rejected_files(parsed).drop("file_text").write.parquet(f"{folder}/rejected", "overwrite")
+    rejected = rejected_files(parsed).drop("file_text")
+    rejected.write.parquet(f"{folder}/rejected_files", "overwrite")
     return spark.read.schema(records.schema).parquet(f"{folder}/records")

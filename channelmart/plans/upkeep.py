@@ -1,7 +1,7 @@
-"""Jobs that rewrite a raw table.
+"""Jobs that rewrite a stored table.
 
 Each writes the new table beside the old one and switches over at the end, so a stop midway loses
-nothing. Each returns the new table with one more column that tells what happened to the row.
+nothing. Those that change rows return the new table with one more column that tells how.
 """
 
 from __future__ import annotations
@@ -10,11 +10,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from channelmart.analytics.sketches import MONTHLY_SUMMARIES, monthly_summaries
 from channelmart.operators.detections import keep_latest_load
 from channelmart.operators.ingest import merge_latest, recover_instant
+from channelmart.operators.staging import stg_messages
 from channelmart.sources.files import read_parquet
 from channelmart.sources.warehouse import Warehouse, run_label
-from channelmart.tables import POST_EXPORTS, RAW_DETECTIONS, RAW_MESSAGES
+from channelmart.tables import POST_EXPORTS, RAW_DETECTIONS, RAW_MESSAGES, Table
 
 
 def upsert_messages(
@@ -40,3 +42,20 @@ def prune_detections(spark: SparkSession, warehouse_root: str, run_time: datetim
     warehouse = Warehouse(spark, warehouse_root)
     with warehouse.step(run_label("prune detections", run_time)) as step:
         return step.replace(RAW_DETECTIONS, keep_latest_load(warehouse.read(RAW_DETECTIONS)))
+
+
+def compact_table(
+    spark: SparkSession, warehouse_root: str, table: Table, run_time: datetime
+) -> None:
+    """Rewrite a table that many small appends have scattered as few large files."""
+    warehouse = Warehouse(spark, warehouse_root)
+    with warehouse.step(run_label(f"compact {table.name}", run_time)) as step:
+        step.replace(table, warehouse.read(table).hint("rebalance"))
+
+
+def summarize_months(spark: SparkSession, warehouse_root: str, as_of: datetime) -> DataFrame:
+    """Store each month's sketches, from which longer periods are answered without the posts."""
+    warehouse = Warehouse(spark, warehouse_root)
+    with warehouse.step(run_label("summarize months", as_of)) as step:
+        posts = stg_messages(warehouse.read(RAW_MESSAGES), as_of)
+        return step.replace(MONTHLY_SUMMARIES, monthly_summaries(posts))

@@ -38,7 +38,8 @@ def daily_warehouse_run(spark: SparkSession, folder: str) -> DataFrame:
     )
     run_daily(spark, folders, snapshot_detector(spark, folder), AS_OF, rescore_images=True)
 
-    views = warehouse.read(FCT_MESSAGES).groupBy("channel_key").agg(F.sum("views").alias("total_views"))
+    messages = warehouse.read(FCT_MESSAGES)
+    views = messages.groupBy("channel_key").agg(F.sum("views").alias("total_views"))
     detections = warehouse.read(FCT_IMAGE_DETECTIONS).groupBy("channel_key").count()
     channels = warehouse.read(DIM_CHANNELS).drop("total_views").join(views, "channel_key")
     counted = channels.join(detections, "channel_key", "left")

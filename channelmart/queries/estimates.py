@@ -8,10 +8,12 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from channelmart.analytics import sketches
+from channelmart.logs import log_summary
 from channelmart.models import captions, channel_types, forecast, segments, topics, views
-from channelmart.queries.snapshot import read, read_posts, trial_warehouse
+from channelmart.plans.upkeep import summarize_months
+from channelmart.queries.snapshot import AS_OF, read, read_posts, trial_warehouse
 from channelmart.session import materialize
-from channelmart.tables import RAW_DETECTIONS
+from channelmart.tables import RAW_DETECTIONS, RAW_MESSAGES
 
 log = logging.getLogger(__name__)
 
@@ -21,10 +23,8 @@ FORECAST_START = date(2025, 5, 12)
 
 def approx_distinct_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Store a sketch per month, and estimate each period's terms and channels from those alone."""
-    warehouse = trial_warehouse(spark, folder)
-    with warehouse.step("summarize months") as step:
-        step.replace(sketches.MONTHLY_SUMMARIES, sketches.monthly_summaries(read_posts(spark, folder)))
-    return sketches.distinct_counts(warehouse.read(sketches.MONTHLY_SUMMARIES))
+    warehouse = trial_warehouse(spark, folder, RAW_MESSAGES)
+    return sketches.distinct_counts(summarize_months(spark, warehouse.root, AS_OF))
 
 
 def approx_view_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +40,7 @@ def approx_frequent_terms(spark: SparkSession, folder: str) -> DataFrame:
 def channel_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Each channel's type as learned from its posts. Logs the held-out accuracy per type."""
     predictions = materialize(channel_types.classify_channels(read_posts(spark, folder)))
-    _report("channel types", channel_types.accuracy_by_type(predictions))
+    log_summary(log, "held-out channels", channel_types.accuracy_by_type(predictions))
     return predictions
 
 
@@ -49,7 +49,7 @@ def views_prediction(
 ) -> DataFrame:
     """The predicted views of later posts. Logs the error of the model and of a baseline."""
     predictions = materialize(views.predict_views(read_posts(spark, folder), train_before))
-    _report("views", views.prediction_errors(predictions))
+    log_summary(log, "held-out views", views.prediction_errors(predictions))
     return predictions.drop("baseline_views")
 
 
@@ -59,7 +59,7 @@ def caption_image_category(
     """The category of later and unscored photos by their captions. Logs the held-out accuracy."""
     posts, detections = read_posts(spark, folder), read(spark, folder, RAW_DETECTIONS)
     predictions = materialize(captions.categorize_captions(posts, detections, train_before))
-    _report("captions", captions.caption_accuracy(predictions))
+    log_summary(log, "held-out captions", captions.caption_accuracy(predictions))
     return predictions
 
 
@@ -76,8 +76,3 @@ def posting_forecast(spark: SparkSession, folder: str, start: date = FORECAST_ST
 def post_topics(spark: SparkSession, folder: str) -> DataFrame:
     """The themes of the posts with their leading terms, and each channel's mix of them."""
     return topics.post_topics(read_posts(spark, folder))
-
-
-def _report(model: str, scores: DataFrame) -> None:
-    for row in scores.collect():
-        log.info("held-out scores for %s: %s", model, row.asDict())

@@ -118,7 +118,9 @@ SELECT *, {_integer_sql("message_id", "BIGINT", "NULL")} AS message_id,
        {_integer_sql("forwards", "INT", "0")} AS forwards
 FROM ({_ELEMENTS})
 """
-_FAILS = " OR ".join(f"(json_type(record, '{f}') <> 'NULL' AND {f} IS NULL)" for f in MESSAGE_FIELDS)
+_FAILS = " OR ".join(
+    f"(json_type(record, '{f}') <> 'NULL' AND {f} IS NULL)" for f in MESSAGE_FIELDS
+)
 LAKE_VERDICTS_SQL = f"""
 SELECT file_path, modified_at, records, bad_records,
        CASE WHEN NOT json_valid(file_text) THEN 'syntax' WHEN strays > 0 THEN 'not_object'

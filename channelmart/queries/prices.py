@@ -13,7 +13,7 @@ SELECT * FROM (
     SELECT raw_id, channel_name, message_date, line_number,
            [word for word in regexp_extract_all(line, '[a-z]{{3,}}')
             if word NOT IN ({sql_list(STOPWORDS)})][1] AS product,
-           try_cast(replace(regexp_extract(line, '([0-9][0-9,]*([.][0-9]{{1,2}})?) ?etb', 1), ',', '')
+           try_cast(regexp_extract(line, '([0-9][0-9,]*([.][0-9][0-9]?)?) ?etb', 1).replace(',', '')
                     AS DECIMAL(12, 2)) AS price
     FROM (
         SELECT *, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_number

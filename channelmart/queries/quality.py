@@ -216,7 +216,8 @@ FROM (
     WHERE image_category NOT IN ({sql_list(IMAGE_CATEGORIES)})
     UNION ALL
     SELECT 'detected_class', detected_class, detection_id FROM raw_detections
-    WHERE detected_class <> 'none' AND detected_class NOT IN (SELECT class_name FROM detector_classes)
+    WHERE detected_class <> 'none'
+      AND detected_class NOT IN (SELECT class_name FROM detector_classes)
 ) unlisted(column_name, bad_value, detection_id) GROUP BY ALL
 """
 

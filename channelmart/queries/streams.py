@@ -65,7 +65,8 @@ def stream_image_enrichment(spark: SparkSession, folder: str) -> DataFrame:
         [Feed(read_images(spark, folder), F.unix_micros("modified_at"))],
     )
     groups = ["channel_name", "image_category"]
-    images = warehouse.read(RAW_DETECTIONS).groupBy(*groups, "image_path", "total_detections").count()
+    stored = warehouse.read(RAW_DETECTIONS)
+    images = stored.groupBy(*groups, "image_path", "total_detections").count()
     return images.groupBy(*groups).agg(
         F.count("*").alias("images"),
         F.sum("count").alias("detection_rows"),
@@ -190,5 +191,6 @@ def _replay_posts(
 ) -> Warehouse:
     """Stream the raw messages through staging into a job, and return the job's warehouse."""
     warehouse = trial_warehouse(spark, folder)
-    replay(lambda raw: job(stg_messages(raw, AS_OF), warehouse.root), [_message_feed(spark, folder)])
+    feed = _message_feed(spark, folder)
+    replay(lambda raw: job(stg_messages(raw, AS_OF), warehouse.root), [feed])
     return warehouse

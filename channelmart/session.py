@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from channelmart.sources.folders import Folder
+from channelmart.sources.folders import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -30,6 +32,8 @@ _SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
@@ -41,10 +45,12 @@ def build_session(
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings that the library expects, except those the caller has set."""
+    cores = spark.sparkContext.defaultParallelism
     # The lake has a folder per day and channel; by default Spark lists each in its own task.
-    listing_tasks = max(32, 4 * spark.sparkContext.defaultParallelism)
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks)}
-    for key, value in (_SETTINGS | listing).items():
+    sized = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": max(32, 4 * cores)}
+    if _is_local(spark):
+        sized["spark.sql.shuffle.partitions"] = cores
+    for key, value in (_SETTINGS | sized).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -59,10 +65,21 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
     shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not spark.sparkContext.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
         shared = tempfile.gettempdir()
-    return Folder(spark, shared).make_temporary(f"channelmart-{purpose}-{uuid.uuid4().hex}")
+    folder = TemporaryFolder(spark, shared, f"channelmart-{purpose}")
+    if (scope := _SCOPE.get()) is not None:
+        scope.callback(folder.discard)
+    return folder.uri
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Discard the scratch folders made in the block at its end, as an endless job must."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -75,3 +92,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(spark, "rows")
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

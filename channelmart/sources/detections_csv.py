@@ -14,7 +14,7 @@ from channelmart.sources.folders import Folder
 from channelmart.sources.verdicts import accepted_records, judge_files
 from channelmart.tables import DETECTION_FIELDS, Table
 
-_EXPORT = Table("detections", DETECTION_FIELDS)
+_EXPORT = Table("detections_export", DETECTION_FIELDS)
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -31,7 +31,7 @@ _DECIMAL = r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]{1,3})?\s*\z"
 
 
 def detections_csv_write(rows: DataFrame, folder: str) -> None:
-    """Replace the export in ``<folder>/detections``. Without rows, the earlier one stays."""
+    """Replace the CSV files in ``<folder>/detections_export``. Without rows, they stay."""
     if not rows.isEmpty():
         writer = rows.select(*DETECTION_FIELDS).write.option("maxRecordsPerFile", _ROWS_PER_FILE)
         writer.options(emptyValue="", **_DIALECT).csv(f"{folder}/{_EXPORT.name}", mode="overwrite")

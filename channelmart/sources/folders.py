@@ -23,6 +23,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def names(self) -> list[str]:
+        return [entry.getPath().getName() for entry in self._files.globStatus(self._child("*"))]
+
     def last_name(self, pattern: str) -> str | None:
         """The alphabetically last entry that matches a glob pattern."""
         matches = self._files.globStatus(self._child(pattern))
@@ -46,14 +49,18 @@ class Folder:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(final.toString())
 
-    def make_temporary(self, name: str) -> str:
-        """Create a subfolder that goes away with the application, and return its path."""
-        child = self._child(name)
-        if self._files.exists(child):
-            raise FileExistsError(child.toString())
-        self._files.mkdirs(child)
-        self._files.deleteOnExit(child)
-        return child.toString()
-
     def _child(self, name: str):
         return self._new_path(self._path, name)
+
+
+class TemporaryFolder(Folder):
+    """A newly made folder with a name of its own, which goes away with the application."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

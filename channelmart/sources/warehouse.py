@@ -17,6 +17,7 @@ from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from channelmart.functions.times import as_utc
 from channelmart.session import configure
@@ -62,6 +63,16 @@ class Warehouse:
             with self.step(label) as step:
                 step.folders[table.name] = uri
 
+    def unused_folders(self) -> list[str]:
+        """Replaced versions and the leftovers of stopped jobs, which may go while no job runs."""
+        published = self._manifest()["tables"]
+        return [
+            f"{self.root}/{table}/{name}"
+            for table, folders in published.items()
+            for name in Folder(self.spark, f"{self.root}/{table}").names()
+            if f"{table}/{name}" not in folders
+        ]
+
     @contextmanager
     def step(self, label: str) -> Iterator[Step]:
         """Publish everything written in the block together, unless the block raises."""
@@ -96,7 +107,11 @@ class Warehouse:
 
 
 class Step:
-    """Writes that are waiting to be published. Each returns its rows, read back from storage."""
+    """Writes that are waiting to be published.
+
+    Each returns its rows as read back from storage. Columns that the table does not declare are
+    part of that result, but readers of the table do not see them.
+    """
 
     def __init__(self, root: str):
         self._root = root
@@ -106,12 +121,8 @@ class Step:
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         if table.name in self.folders:
             raise ValueError(f"{table.name} was already written in this step")
-        typed = rows.selectExpr(
-            *(
-                f"CAST({name} AS {table.columns[name]}) AS {name}" if name in table.columns else name
-                for name in rows.columns
-            )
-        )
+        kinds = dict(rows.dtypes) | table.columns
+        typed = rows.select(*(F.col(name).cast(kinds[name]) for name in rows.columns))
         folder = f"{table.name}/{uuid.uuid4().hex}"
         typed.write.parquet(f"{self._root}/{folder}")
         self.folders[table.name] = folder

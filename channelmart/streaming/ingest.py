@@ -37,7 +37,7 @@ def stream_lake_files(
     clock: Clock = utc_now,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Load a stream of lake files. Of two versions of a message, the one that landed first stays."""
+    """Load a stream of lake files. Of two versions of a message, the first to land stays."""
 
     def load(warehouse: Warehouse, step: Step, batch: DataFrame, _batch_id: int) -> None:
         store_files(warehouse, step, parse_files(batch, layout), "modified_at", clock())

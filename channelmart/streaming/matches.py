@@ -74,12 +74,12 @@ def stream_post_detections(
     in one task's state, where a batch join can split them. Each stream must arrive in load order,
     give or take ``disorder``; rows are dropped from the table once nothing can pair with them.
     """
-    within_micros, disorder_micros = (span // timedelta(microseconds=1) for span in (within, disorder))
-    loaded = F.unix_micros("loaded_at").alias("loaded")
-    arrivals = posts.select(*POST_KEY, loaded, F.lit(True).alias("is_post"), *_OF_POST).unionByName(
-        raw_detections.dropna(subset=[*POST_KEY, "detected_class"]).select(
-            *POST_KEY, loaded, F.lit(False).alias("is_post"), *_OF_DETECTION
-        ),
+    within_micros = within // timedelta(microseconds=1)
+    patience = (within + disorder) // timedelta(microseconds=1)
+    keys = [*POST_KEY, F.unix_micros("loaded_at").alias("loaded")]
+    pairable = raw_detections.dropna(subset=[*POST_KEY, "detected_class"])
+    arrivals = posts.select(*keys, F.lit(True).alias("is_post"), *_OF_POST).unionByName(
+        pairable.select(*keys, F.lit(False).alias("is_post"), *_OF_DETECTION),
         allowMissingColumns=True,
     )
 
@@ -93,7 +93,7 @@ def stream_post_detections(
         waiting = warehouse.read(WAITING)
         if is_fold(batch_id):
             new = materialize(batch)
-            step.replace(WAITING, _unexpired(waiting.unionByName(new), within_micros + disorder_micros))
+            step.replace(WAITING, _unexpired(waiting.unionByName(new), patience))
         else:
             new = step.append(WAITING, batch)
         earliest = new.agg(F.min("loaded")).first()[0] or 0

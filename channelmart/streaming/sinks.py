@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from channelmart.operators.ordering import top_per_group
-from channelmart.session import configure
+from channelmart.session import configure, short_lived_scratch
 from channelmart.sources.warehouse import Step, Warehouse
 from channelmart.tables import Table
 
@@ -45,7 +45,7 @@ def start_stream(
             # The stream's own state still has to take the batch in.
             batch.write.format("noop").mode("append").save()
             return
-        with warehouse.step(label) as step:
+        with short_lived_scratch(), warehouse.step(label) as step:
             handle(warehouse, step, batch, batch_id)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -77,9 +77,12 @@ class LiveTable:
     def read(self, warehouse: Warehouse, *, pending: DataFrame | None = None) -> DataFrame:
         """The current rows, optionally as they will be once ``update``'s result is published."""
         stored = warehouse.read(self._versions)
-        return self._newest(stored if pending is None else stored.unionByName(pending)).drop("version")
+        versions = stored if pending is None else stored.unionByName(pending)
+        return self._newest(versions).drop("version")
 
-    def update(self, warehouse: Warehouse, step: Step, changed: DataFrame, version: int) -> DataFrame:
+    def update(
+        self, warehouse: Warehouse, step: Step, changed: DataFrame, version: int
+    ) -> DataFrame:
         """Add the changed rows to a step. Usable as a batch handler."""
         changed = changed.withColumn("version", F.lit(version))
         if not is_fold(version):

@@ -6,6 +6,9 @@ watermark. Their state is kept on disk by RocksDB, and a batch touches only the
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -60,7 +63,9 @@ POSTING_SLOTS = LiveTable(
     keys=["channel_name", "slot"],
 )
 DAILY_TERMS = LiveTable(
-    "daily_terms", {"day": "date", "term": "string", "mention_count": "bigint"}, keys=["day", "term"]
+    "daily_terms",
+    {"day": "date", "term": "string", "mention_count": "bigint"},
+    keys=["day", "term"],
 )
 TOP_TERMS = LiveTable(
     "top_terms",
@@ -83,7 +88,8 @@ def stream_view_gains(
     readings = exports.where(F.col("views") >= 0).select(*POST_KEY, "scraped_at", "views")
     first_views, latest_views = F.min_by("views", "scraped_at"), F.max_by("views", "scraped_at")
     gains = (
-        readings.dropDuplicates([*POST_KEY, "scraped_at"])
+        _thin_out_copies(readings)
+        .dropDuplicates([*POST_KEY, "scraped_at"])
         .groupBy(*POST_KEY)
         .agg(
             F.count("*").alias("readings"),
@@ -98,6 +104,17 @@ def stream_view_gains(
     return _follow(gains, VIEW_GAINS, warehouse_root, every)
 
 
+def _thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop most repeats before a shuffle, which on a stream ``dropDuplicates`` does not do."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def stream_posting_slots(
     posts: DataFrame, warehouse_root: str, *, every: str | None = None
 ) -> StreamingQuery:
@@ -148,7 +165,7 @@ def stream_top_terms(
     windows around the days that it changed.
     """
     day = F.col("day")
-    window_starts = F.explode(F.sequence(F.date_sub(day, window_days - 1), day)).alias("window_start")
+    window_starts = F.explode(F.sequence(day - (window_days - 1), day)).alias("window_start")
 
     def rank_windows(warehouse: Warehouse, step: Step, batch: DataFrame, version: int) -> None:
         written = DAILY_TERMS.update(warehouse, step, batch, version)

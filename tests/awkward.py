@@ -28,7 +28,8 @@ RARE_LINES = ["vitamen", "vitaminn", "vitamn tablet", "aspirni", "ablets"]
 CLASSES = ["person", "bottle", "cup", "car", "none", "", "Person", 'a,"b"\r\n', None]
 CATEGORIES = ["promotional", "product_display", "lifestyle", "other", "other ", "", None]
 COUNTERS = [None, -5, 0, 1, 2, 10, 10, 10, 50, 700, 2**31 - 1]
-SEARCHES = ["vitamin", "%%", "__", "50\\%", "f_ ", "4\\\\7", "off\\", "\\z\\inc", "etb%etb", "É ", "v"]
+SEARCHES = ["vitamin", "%%", "__", "50\\%", "f_ ", "4\\\\7", "off\\", "\\z\\inc"]
+SEARCHES += ["etb%etb", "É ", "v"]
 
 
 def write_snapshot(folder: Path, *, empty: bool = False) -> str:
@@ -79,8 +80,12 @@ class _Maker(Random):
         return None if self.random() < 0.05 else value
 
     def time(self):
-        day = self.choice([at("2024-12-29"), at("2025-03-02"), at("2025-03-09"), at("2025-04-01"), NOW])
-        return day + timedelta(minutes=30 * self.randint(-3, 3), microseconds=self.choice([0, 0, 1]))
+        day = self.choice(
+            [at("2024-12-29"), at("2025-03-02"), at("2025-03-09"), at("2025-04-01"), NOW]
+        )
+        return day + timedelta(
+            minutes=30 * self.randint(-3, 3), microseconds=self.choice([0, 0, 1])
+        )
 
     def message_id(self) -> int:
         return self.choice([1, 1, self.randint(-3, 40), self.randint(1, 9), 10**12])
@@ -106,7 +111,9 @@ class _Maker(Random):
         }
 
     def record(self) -> dict:
-        edit_date = self.choice([None, 0, "", "never", "2025-02-30T10:00:00", "2025-02-03T10:00:00Z"])
+        edit_date = self.choice(
+            [None, 0, "", "never", "2025-02-30T10:00:00", "2025-02-03T10:00:00Z"]
+        )
         record = self.message() | {"edit_date": edit_date, "extra": {"edit_date": [1]}}
         return {key: value for key, value in record.items() if self.random() < 0.9}
 
@@ -131,7 +138,10 @@ class _Maker(Random):
         for _ in range(700):
             key = {"channel_name": self.choice(CHANNELS), "message_id": self.message_id()}
             key["scraped_at"] = self.time()
-            photo = {"photo_id": self.choice([None, 1]), "downloaded": self.choice([None, True, False])}
+            photo = {
+                "photo_id": self.choice([None, 1]),
+                "downloaded": self.choice([None, True, False]),
+            }
             fetched[tuple(key.values())] = self.message() | key | photo
         rows = list(fetched.values())
         return rows + self.choices(rows[:20], k=200)
@@ -154,7 +164,11 @@ class _Maker(Random):
         scores = [None, 0.35, 0.3499999940395355, 0.40625, 0.56405, 0.7, 1.0, 1.5, float("nan")]
         boxes = [
             self.sometimes_null(
-                {"class_id": 1, "class_name": self.choice(CLASSES), "confidence": self.choice(scores)}
+                {
+                    "class_id": 1,
+                    "class_name": self.choice(CLASSES),
+                    "confidence": self.choice(scores),
+                }
             )
             for _ in range(self.randint(0, 5))
         ]

@@ -39,7 +39,11 @@ def write_table(path: Path, table: Table, rows: Iterable[dict]) -> str:
 
 def raw_rows(rows: Iterable[dict]) -> list[dict]:
     """Raw messages that are valid and numbered from 1, except where a row says otherwise."""
-    usual = {"channel_name": "shop", "message_date": at("2025-01-01"), "loaded_at": at("2025-01-02")}
+    usual = {
+        "channel_name": "shop",
+        "message_date": at("2025-01-01"),
+        "loaded_at": at("2025-01-02"),
+    }
     return [usual | {"raw_id": n, "message_id": n} | row for n, row in enumerate(rows, 1)]
 
 

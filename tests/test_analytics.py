@@ -34,7 +34,9 @@ def test_searches_match_as_their_patterns_say(spark, anchors_per_pass):
     wanted = ["".join(random.choices(letters, k=random.randint(1, 4))) for _ in range(200)]
     texts += ["x" * 50 + "y", "x" * 50 + "z"]
     wanted += ["x" * 40 + "y", "%%", "__"]
-    searches = frame(spark, SAVED_SEARCHES, ({"search_id": n, "search_text": s} for n, s in enumerate(wanted)))
+    searches = frame(
+        spark, SAVED_SEARCHES, ({"search_id": n, "search_text": s} for n, s in enumerate(wanted))
+    )
     found = search.search_matches(posts_with(spark, *texts), searches, anchors_per_pass)
     assert values(found, "search_id", "raw_id") == [
         (search_id, raw_id)
@@ -53,7 +55,8 @@ def test_invalid_searches_are_reported(spark):
 
 def test_ranked_search_matches_whole_terms_anywhere_in_a_text(spark):
     posts = posts_with(spark, "zincite", "word " * 50_000 + "zinc", "Zinc zinc", None)
-    assert in_order(search.ranked_search(posts, ["ZINC"]), "result_rank", "raw_id") == [(1, 3), (2, 2)]
+    found = search.ranked_search(posts, ["ZINC"])
+    assert in_order(found, "result_rank", "raw_id") == [(1, 3), (2, 2)]
 
 
 @pytest.mark.parametrize("tile", [3, 256])
@@ -82,12 +85,31 @@ def test_spelling_variants_are_one_edit_away(spark):
     assert values(found) == [(variant, "aspirin", 1, 10) for variant in variants]
 
 
+def test_spelling_variants_of_long_words(spark):
+    random = Random(9)
+    words = ["".join(random.choices("abcdefgh", k=size)) for size in (63, 64, 65, 66, 100_001)]
+    expected = {
+        (word[:at] + added + word[at + dropped :], word)
+        for word in words
+        for at in (0, len(word) // 2 - 1, len(word) // 2, len(word) // 2 + 1, len(word) - 1)
+        for added, dropped in (("z", 0), ("z", 1), ("", 1))
+    }
+    posts = posts_with(spark, *words * 10, *(variant for variant, _ in expected))
+    found = in_order(terms.term_spelling_variants(posts), "variant_term", "common_term")
+    assert len(set(found) & expected) == len(found) == len(expected)
+
+
 @pytest.mark.usefixtures("group_route")
 @pytest.mark.parametrize("fan_out", [3, 64])
 def test_deleted_posts_are_found_at_any_distance(spark, fan_out):
     random = Random(4)
     rows = [
-        (channel, post, NOW + timedelta(hours=hour), NOW - timedelta(days=post // 2) if post else None)
+        (
+            channel,
+            post,
+            NOW + timedelta(hours=hour),
+            NOW - timedelta(days=post // 2) if post else None,
+        )
         for channel, hours in (("busy", 60), ("quiet", 3), ("once", 1))
         for hour in range(hours)
         for post in random.sample(range(random.choice([4, 40, 200])), 3)
@@ -95,7 +117,11 @@ def test_deleted_posts_are_found_at_any_distance(spark, fan_out):
     last_rows = {row[:2]: row for row in rows}
     expected = []
     for channel, post, seen, posted in last_rows.values():
-        proofs = [r[2] for r in rows if r[0] == channel and r[2] > seen and post and r[3] and r[3] < posted]
+        proofs = [
+            r[2]
+            for r in rows
+            if r[0] == channel and r[2] > seen and post and r[3] and r[3] < posted
+        ]
         expected += [(channel, post, seen, min(proofs))] if proofs else []
 
     names = ["channel_name", "message_id", "scraped_at", "message_date"]
@@ -126,14 +152,19 @@ def assert_close_to_the_best_neighbours(found, offers):
 
 def test_similar_channels_in_a_snapshot(spark, data_dir):
     folder = f"{data_dir}/sf0.1"
-    offers = [(quote["channel_name"], quote["product"]) for quote in run_sql(QUOTES_SQL, folder).to_pylist()]
+    offers = [
+        (quote["channel_name"], quote["product"])
+        for quote in run_sql(QUOTES_SQL, folder).to_pylist()
+    ]
     found = competitors.similar_channels(prices.price_quotes(read_posts(spark, folder)))
     assert_close_to_the_best_neighbours(found, offers)
 
 
 def test_the_search_for_similar_channels_widens_as_needed(spark):
     random = Random(6)
-    offers = [(f"c{n}", f"p{item}") for n in range(200) for item in [0, *random.sample(range(60), 5)]]
+    offers = [
+        (f"c{n}", f"p{item}") for n in range(200) for item in [0, *random.sample(range(60), 5)]
+    ]
     offers += [(f"copy{n}", item) for n in range(100) for item in ("p0", "p1")]
     quotes = spark.createDataFrame(offers, "channel_name string, product string")
     assert_close_to_the_best_neighbours(competitors.similar_channels(quotes, reach=1), offers)

@@ -8,7 +8,7 @@ import pytest
 
 from channelmart.cli import main
 from channelmart.sources.warehouse import table_scan
-from channelmart.tables import CHANNEL_LISTS, DETECTOR_OUTPUTS, POST_EXPORTS
+from channelmart.tables import CHANNEL_LISTS, DETECTOR_OUTPUTS, POST_EXPORTS, RAW_MESSAGES
 from tests.helpers import Stopped, at, stop_at_publication, values, write_table, write_tree
 
 DAILY = "exports channel-lists landing lake images detector csv warehouse"
@@ -17,7 +17,11 @@ DAILY = "exports channel-lists landing lake images detector csv warehouse"
 @pytest.fixture
 def run(spark, tmp_path):
     """Run a command, giving it the named folders of a small site."""
-    post = {"channel_name": "shop", "message_date": at("2025-06-01"), "message_text": "fetched zinc"}
+    post = {
+        "channel_name": "shop",
+        "message_date": at("2025-06-01"),
+        "message_text": "fetched zinc",
+    }
     fetched = [post | {"message_id": n, "scraped_at": at(f"2025-06-2{n}")} for n in (1, 2, 3)]
     fetched.append(post | {"message_id": 2, "scraped_at": at("2025-06-29"), "message_text": "late"})
     collected = json.dumps(post | {"message_id": 1, "message_text": "collected"}, default=str)
@@ -77,21 +81,27 @@ def test_failed_checks_fail_the_run_but_keep_the_marts(spark, tmp_path, run):
     assert stored(spark, tmp_path, "run_status", "status") == ["failed", "passed"]
 
 
-def test_the_single_commands(spark, tmp_path, run, capsys, data_dir):
+def test_the_single_commands(spark, tmp_path, run, capsys, caplog, data_dir):
     def printed(*command, **options):
         assert run(*command, **options) == 0
         return capsys.readouterr().out
 
     printed("land", "exports channel-lists landing")
     printed("load-lake", "warehouse", f"--lake={tmp_path / 'landing'}", "--layout=lines")
+    assert "records=4, inserted=3, skipped=1" in caplog.text
     printed("compact-lake", "lake into")
     assert "unchanged" in printed("upsert", "exports warehouse")
     assert "absent" in printed("backfill", "warehouse")
-    assert "bottle" in printed("enrich", "images detector csv warehouse")
+    printed("enrich", "images detector csv warehouse")
+    assert "label=bottle, amount=1" in caplog.text
     printed("export-csv", "warehouse csv")
     printed("load-csv", "csv warehouse", day=2)
     assert stored(spark, tmp_path, "raw_detections", "detected_class") == ["bottle"] * 2
     printed("prune-detections", "warehouse")
+    printed("adopt", "warehouse", "raw_messages", write_table(tmp_path / "old", RAW_MESSAGES, [{}]))
+    printed("compact-table", "warehouse", "raw_messages")
+    assert stored(spark, tmp_path, "raw_messages", "message_id") == [None, 1, 2, 3]
+    assert printed("unused-folders", "warehouse").count("/raw_messages/") == 3
     printed("build", "warehouse")
     printed("refresh", "warehouse")
     assert "relationships" in printed("check", "warehouse")

@@ -54,7 +54,7 @@ def read_with_python(text):
 
 def odd_texts(count):
     random = Random(5)
-    pieces = ["a", ",", '"', '""', "\n", "\r", "\r\n", " ", "\t", "\\", "#", "ሰ", "💊", "null", "\x00"]
+    pieces = [*'a,"\n\r \t\\#ሰ💊\x00', '""', "\r\n", "null"]
     return ["".join(random.choices(pieces, k=random.randint(0, 5))) for _ in range(count)]
 
 
@@ -71,14 +71,19 @@ def test_odd_files_are_read_as_python_reads_them(spark):
         *(ROW[:-19] + time for time in ["", "2025-02-30T10:00:00"]),
     ]
     texts = [f"{HEADER}\r\n{body}" for body in bodies]
-    texts += ["", HEADER.replace("image_category", "Image_category"), f"{HEADER},image_path\n{ROW},b"]
+    texts += [
+        "",
+        HEADER.replace("image_category", "Image_category"),
+        f"{HEADER},image_path\n{ROW},b",
+    ]
     texts.append("\n".join(",".join(reversed(line.split(","))) for line in (HEADER, ROW)))
 
     files = ({"file_path": f"{n:03}", "file_text": text} for n, text in enumerate(texts))
     parsed = detections_csv.parse_files(frame(spark, DETECTION_CSV_FILES, files))
     parsed = in_order(parsed.orderBy("file_path").selectExpr("if(reason IS NULL, records, NULL)"))
     for text, records in zip(texts, parsed, strict=True):
-        assert (records and [record[:8] for record in records]) == read_with_python(text), text[:200]
+        rows = records and [record[:8] for record in records]
+        assert rows == read_with_python(text), text[:200]
 
 
 def test_the_load_of_a_snapshot_matches_python(spark, data_dir):
@@ -91,16 +96,23 @@ def test_the_load_of_a_snapshot_matches_python(spark, data_dir):
 
 def test_an_export_reads_back_without_loss(spark, tmp_path):
     time = at("2025-06-01 10:00:00.000001")
-    rows = [(text, n, text, "x", Decimal("-0.0001"), text, 0, time) for n, text in enumerate(odd_texts(600))]
-    stored = frame(spark, RAW_DETECTIONS, (dict(zip(DETECTION_FIELDS, r, strict=True)) for r in rows))
+    rows = [
+        (text, n, text, "x", Decimal("-0.0001"), text, 0, time)
+        for n, text in enumerate(odd_texts(600))
+    ]
+    stored = frame(
+        spark, RAW_DETECTIONS, (dict(zip(DETECTION_FIELDS, r, strict=True)) for r in rows)
+    )
     detections_csv.detections_csv_write(stored.limit(5), str(tmp_path))
     detections_csv.detections_csv_write(stored, str(tmp_path))
     detections_csv.detections_csv_write(stored.limit(0), str(tmp_path))
 
     assert values(detections_csv.read_export(spark, str(tmp_path))) == sorted(rows)
-    reloaded = detections_csv.accepted_rows(detections_csv.detections_csv_scan(spark, str(tmp_path)))
+    reloaded = detections_csv.accepted_rows(
+        detections_csv.detections_csv_scan(spark, str(tmp_path))
+    )
     assert values(reloaded, *DETECTION_FIELDS) == sorted(rows)
-    texts = [file.read_bytes().decode() for file in tmp_path.glob("detections/*.csv")]
+    texts = [file.read_bytes().decode() for file in tmp_path.glob("detections_export/*.csv")]
     assert sorted(row for text in texts for row in read_with_python(text)) == sorted(rows)
 
 
@@ -113,7 +125,8 @@ def test_each_file_is_loaded_once_and_whole(spark, tmp_path):
     for run_time in (NOW, NOW, at("2025-07-02")):
         load_detection_csvs(spark, folder, root, run_time)
         assert values(table_scan(spark, root, "raw_detections"), "source_file") == ["good.csv"] * 2
-    assert values(table_scan(spark, root, "quarantine"), "file_path", "bad_records") == [("bad.csv", 1)]
+    quarantine = table_scan(spark, root, "quarantine")
+    assert values(quarantine, "file_path", "bad_records") == [("bad.csv", 1)]
 
     write_tree(tmp_path / "csv", {"bad.csv": good})
     audit = load_detection_csvs(spark, folder, root, at("2025-07-03"))

@@ -52,7 +52,8 @@ def counting_detector(spark):
 
 
 def test_enrichment_stores_rows_and_failures_and_skips_known_images(spark, tmp_path):
-    store, root, export = write_tree(tmp_path / "s", STORE), str(tmp_path / "w"), str(tmp_path / "e")
+    store = write_tree(tmp_path / "store", STORE)
+    root, export = str(tmp_path / "warehouse"), str(tmp_path / "export")
     detector, _, calls = counting_detector(spark)
     rows = enrich_images(spark, store, root, detector, NOW, csv_folder=export)
     columns = ["channel_name", "message_id", "detected_class", "confidence_score", "image_category"]
@@ -71,7 +72,8 @@ def test_enrichment_stores_rows_and_failures_and_skips_known_images(spark, tmp_p
     assert path == "data/raw/images/city/7.jpg"
     assert error.startswith("JSONDecodeError")
 
-    assert enrich_images(spark, store, root, detector, at("2025-07-02"), csv_folder=export).isEmpty()
+    again = enrich_images(spark, store, root, detector, at("2025-07-02"), csv_folder=export)
+    assert again.isEmpty()
     assert calls.value == 7
     assert table_scan(spark, root, "raw_detections").count() == 7
     assert values(read_export(spark, export), *columns) == values(rows, *columns)
@@ -85,12 +87,15 @@ def test_rescoring_appends_once_per_run_and_pruning_undoes_it(spark, tmp_path):
     with stop_at_publication(), pytest.raises(Stopped):
         prune_detections(spark, root, later)
     assert table_scan(spark, root, "raw_detections").count() == 14
-    assert values(prune_detections(spark, root, later), "loaded_at", "loads_seen") == [(later, 2)] * 7
+    pruned = prune_detections(spark, root, later)
+    assert values(pruned, "loaded_at", "loads_seen") == [(later, 2)] * 7
     assert values(prune_detections(spark, root, later), "loads_seen") == [1] * 7
 
 
 def test_a_model_is_loaded_once_per_task(spark):
-    images = spark.range(50_000, numPartitions=2).selectExpr("'x' image_path", "binary('[]') file_bytes")
+    images = spark.range(50_000, numPartitions=2).selectExpr(
+        "'x' image_path", "binary('[]') file_bytes"
+    )
     detector, loads, calls = counting_detector(spark)
     assert detector(images).count() == calls.value == 50_000
     assert loads.value == 2
@@ -98,7 +103,9 @@ def test_a_model_is_loaded_once_per_task(spark):
 
 def png(pixels):
     def chunk(content):
-        return struct.pack(">I", len(content) - 4) + content + struct.pack(">I", zlib.crc32(content))
+        return struct.pack(">I", len(content) - 4) + content + struct.pack(
+            ">I", zlib.crc32(content)
+        )
 
     header = struct.pack(">IIBBBBB", pixels.shape[1], pixels.shape[0], 8, 2, 0, 0, 0)
     body = zlib.compress(b"".join(b"\0" + line.tobytes() for line in pixels))
@@ -110,14 +117,21 @@ def test_a_network_sees_the_pixels(spark, tmp_path, decoded_by):
     pixels = np.zeros((64, 64, 3), np.uint8)
     pixels[:32, :32, 0], pixels[32:, 32:, 2] = 255, 153
     encode = png if decoded_by == "spark" else np.ndarray.tobytes
-    files = {"a+b ሰ%/1.png": encode(pixels), "a/2.png": encode(0 * pixels), "a/3.png": "?", "a/4.png": ""}
+    files = {
+        "a+b ሰ%/1.png": encode(pixels),
+        "a/2.png": encode(0 * pixels),
+        "a/3.png": "?",
+        "a/4.png": "",
+    }
     store = write_tree(tmp_path / "my store", files)
     weights = write_tree(tmp_path, {"toy.onnx": toy_network()}) + "/toy.onnx"
     classes = spark.createDataFrame(NAMES.items(), DETECTOR_CLASSES.ddl)
     if decoded_by == "spark":
         detector = store_detector(weights, classes, store, image_root="")
     else:
-        detector = network_detector(weights, classes, lambda b: np.frombuffer(b, "u1").reshape(64, 64, 3))
+        detector = network_detector(
+            weights, classes, lambda b: np.frombuffer(b, "u1").reshape(64, 64, 3)
+        )
 
     found = detect_objects(detector(image_scan(spark, store, "")), classes)
     assert values(found, "image_path", "box_number", "status", "class_name", "confidence") == [

@@ -43,7 +43,9 @@ def test_distinct_counts_are_within_five_percent(spark, folder):
 
 
 def test_quantiles_stand_near_their_ranks(spark, folder):
-    exact = dict(sql_rows(f"SELECT channel_name, list(views) FROM ({POSTS_SQL}) GROUP BY 1", folder))
+    exact = dict(
+        sql_rows(f"SELECT channel_name, list(views) FROM ({POSTS_SQL}) GROUP BY 1", folder)
+    )
     rows = values(estimates.approx_view_quantiles(spark, folder))
     assert len(rows) == len(exact)
     for channel, count, *quantiles, largest in rows:
@@ -55,13 +57,19 @@ def test_quantiles_stand_near_their_ranks(spark, folder):
 
 def test_frequent_terms_stand_out_of_more_terms_than_the_sketch_holds(spark):
     planted = {"leader": 30_000, "barely": 600, "toofew": 299}
-    text = F.concat(F.lit("noise"), F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij"))
+    text = F.concat(
+        F.lit("noise"), F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    )
     start = 0
     for term, count in planted.items():
-        text = F.when((F.col("id") * 7919 % 300_000).between(start, start + count - 1), term).otherwise(text)
+        is_planted = (F.col("id") * 7919 % 300_000).between(start, start + count - 1)
+        text = F.when(is_planted, term).otherwise(text)
         start += count
-    rows = spark.range(300_000).select(F.lit("shop").alias("channel_name"), text.alias("message_text"))
-    assert values(sketches.frequent_terms(rows), "term", "estimated_mentions", "total_mentions") == [
+    rows = spark.range(300_000).select(
+        F.lit("shop").alias("channel_name"), text.alias("message_text")
+    )
+    found = sketches.frequent_terms(rows)
+    assert values(found, "term", "estimated_mentions", "total_mentions") == [
         (term, pytest.approx(planted[term], abs=300), 300_000) for term in ("barely", "leader")
     ]
 
@@ -70,25 +78,40 @@ def test_channel_types_are_learned(spark, folder):
     rows = in_order(estimates.channel_type_classifier(spark, folder))
     labelled = [(label, predicted) for _, label, predicted, _ in rows if label]
     commonest = max(Counter(label for label, _ in labelled).values())
-    assert sum(label != predicted for label, predicted in labelled) <= (len(labelled) - commonest) / 10
+    wrong = sum(label != predicted for label, predicted in labelled)
+    assert wrong <= (len(labelled) - commonest) / 10
     assert all(predicted and 1 / 3 <= belief <= 1 for _, _, predicted, belief in rows)
 
 
 def test_a_channel_learns_nothing_from_itself(spark):
-    texts = {"pharma1": "pills", "pharma2": "pills", "cosmet1": "balm", "cosmet2": "balm", "mute": None}
-    texts |= {"chem": "words that nobody else uses", "pharma3": "balm unique special", "other": "pills"}
-    rows = posts(spark, ({"channel_name": name, "message_text": text} for name, text in texts.items()))
+    texts = {
+        "pharma1": "pills",
+        "pharma2": "pills",
+        "cosmet1": "balm",
+        "cosmet2": "balm",
+        "mute": None,
+    }
+    texts |= {
+        "chem": "words that nobody else uses",
+        "pharma3": "balm unique special",
+        "other": "pills",
+    }
+    rows = posts(
+        spark, ({"channel_name": name, "message_text": text} for name, text in texts.items())
+    )
     found = {row[0]: row[2:] for row in in_order(channel_types.classify_channels(rows))}
     assert found["pharma3"][0] == "Cosmetics"
     assert found["other"][0] == "Pharmaceutical"
     assert found["chem"] == found["mute"] == ("Medical", pytest.approx(1 / 3))
 
 
-def test_predicted_views_beat_the_channel_mean(spark, folder):
-    predicted = views.predict_views(read_posts(spark, folder), estimates.TRAIN_BEFORE)
+@pytest.mark.parametrize(("scale", "ratio"), [("sf0.001", 1.0), ("sf0.1", 0.85)])
+def test_predicted_views_beat_the_channel_mean(spark, data_dir, scale, ratio):
+    staged = read_posts(spark, f"{data_dir}/{scale}")
+    predicted = views.predict_views(staged, estimates.TRAIN_BEFORE)
     count, model_error, baseline_error = views.prediction_errors(predicted).first()
-    assert count > 5_000
-    assert model_error < 0.85 * baseline_error
+    assert count == staged.where(F.col("message_date") >= estimates.TRAIN_BEFORE).count()
+    assert model_error < ratio * baseline_error
 
 
 def test_predicted_views_do_not_depend_on_the_true_ones(spark, data_dir):
@@ -122,13 +145,19 @@ def test_captions_without_any_text_get_the_commonest_category(spark):
         for n, kind in enumerate(kinds, 1)
     ]
     photos = posts(spark, [{"has_media": True}] * 4 + [{}])
-    found = captions.categorize_captions(photos, frame(spark, RAW_DETECTIONS, boxes), at("2025-04-01"))
-    assert values(found, "raw_id", "known_category", "predicted_category") == [(4, None, "promotional")]
+    found = captions.categorize_captions(
+        photos, frame(spark, RAW_DETECTIONS, boxes), at("2025-04-01")
+    )
+    assert values(found, "raw_id", "known_category", "predicted_category") == [
+        (4, None, "promotional")
+    ]
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_segments_are_compact(spark, data_dir, scale):
-    table = np.array(in_order(estimates.channel_segments(spark, f"{data_dir}/{scale}").drop("channel_name")))
+    table = np.array(
+        in_order(estimates.channel_segments(spark, f"{data_dir}/{scale}").drop("channel_name"))
+    )
     features, assigned = table[:, :4], table[:, 4].astype(int)
     scaled = (features - features.mean(axis=0)) / features.std(axis=0)
     assert set(assigned) == set(range(5))
@@ -147,7 +176,11 @@ def test_identical_channels_share_a_segment(spark):
 def test_the_forecast_beats_a_flat_one(spark, data_dir, scale, ratio):
     folder = f"{data_dir}/{scale}"
     recent = f"DATE '{estimates.FORECAST_START}' - message_date::DATE BETWEEN 1 AND 28"
-    flat = dict(sql_rows(f"SELECT {TYPE_SQL}, count_if({recent}) / 28 FROM ({POSTS_SQL}) GROUP BY 1", folder))
+    flat = dict(
+        sql_rows(
+            f"SELECT {TYPE_SQL}, count_if({recent}) / 28 FROM ({POSTS_SQL}) GROUP BY 1", folder
+        )
+    )
     rows = in_order(estimates.posting_forecast(spark, folder))
     error = sum(abs(actual - predicted) for _, _, actual, predicted in rows)
     assert error <= ratio * sum(abs(actual - flat[kind]) for kind, _, actual, _ in rows)
@@ -155,7 +188,9 @@ def test_the_forecast_beats_a_flat_one(spark, data_dir, scale, ratio):
 
 def test_the_forecast_does_not_look_ahead(spark):
     history = [{"message_date": at("2025-05-05") - timedelta(weeks=week)} for week in range(9)] * 30
-    future = [{"message_date": at("2025-05-12"), "channel_name": name} for name in ("shop", "pharma")]
+    future = [
+        {"message_date": at("2025-05-12"), "channel_name": name} for name in ("shop", "pharma")
+    ]
     blind, seeing = (
         values(forecast.posting_forecast(posts(spark, rows), date(2025, 5, 12), days=2))
         for rows in (history, history + future)
@@ -173,12 +208,16 @@ def test_planted_themes_are_found_and_boilerplate_is_not(spark):
         "baby": "diaper newborn wipes formula rash bath mother feeding".split(),
     }
     rows = [
-        {"channel_name": f"{name}{n % 3}", "message_text": f"dear friends {random.sample(words, 4)}"}
+        {
+            "channel_name": f"{name}{n % 3}",
+            "message_text": f"dear friends {random.sample(words, 4)}",
+        }
         for name, words in themes.items()
         for n in range(150)
     ]
     mixes = topics.post_topics(posts(spark, [*rows, {"channel_name": "mute"}]), topics=3)
-    assert values(mixes.groupBy("channel_name").sum("share"), "sum(share)") == pytest.approx([1] * 9)
+    totals = mixes.groupBy("channel_name").sum("share")
+    assert values(totals, "sum(share)") == pytest.approx([1] * 9)
     main = in_order(mixes.where("share > 0.6"), "channel_name", "leading_terms")
     assert len(main) == 9
     assert all(set(leading.split(", ")) == set(themes[channel[:4]]) for channel, leading in main)

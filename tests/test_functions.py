@@ -43,7 +43,10 @@ def test_iso_times_are_read_strictly_and_in_utc(spark, check, zone):
 
 
 def test_days_and_hours_before_1970(check):
-    check(lambda s: times.utc_day(times.parse_instant(s)), {"1969-12-31T23:59:59.9": date(1969, 12, 31)})
+    check(
+        lambda s: times.utc_day(times.parse_instant(s)),
+        {"1969-12-31T23:59:59.9": date(1969, 12, 31)},
+    )
     check(lambda s: times.utc_hour(times.parse_instant(s)), {"1969-12-31T23:59:59.9": 23})
 
 
@@ -54,7 +57,11 @@ def test_a_mean_is_rounded_once_and_half_up(check):
 
 def test_doubles_round_as_python_rounds_them(check):
     rates = {100 * k / n for n in (16, 80, 400, 2000) for k in range(n + 1)}
-    check(lambda x: numbers.round_double(x, 1).cast("double"), {r: round(r, 1) for r in rates}, "double")
+    check(
+        lambda x: numbers.round_double(x, 1).cast("double"),
+        {r: round(r, 1) for r in rates},
+        "double",
+    )
     scores = [0.40625, 0.71875, 0.56405, 0.61235, 0.99996]
     check(boxes.stored_score, {score: Decimal(f"{score:.4f}") for score in scores}, "double")
 
@@ -68,7 +75,11 @@ def test_keys_in_image_paths(check):
 
 def test_the_first_valid_day_in_a_path(check):
     day = date(2025, 6, 1)
-    cases = {"2025-02-30/2025-06-01/a": day, "scrape_date=2025-06-01/a": day, "2025-06-01.json": None}
+    cases = {
+        "2025-02-30/2025-06-01/a": day,
+        "scrape_date=2025-06-01/a": day,
+        "2025-06-01.json": None,
+    }
     check(paths.path_date, cases)
 
 
@@ -92,4 +103,6 @@ def test_prices(check):
 
 
 def test_the_first_rule_decides_the_channel_type(check):
-    check(text.type_by_name, {"lobeliaCHEM": "Medical", "cosmetpharma": "Pharmaceutical", "x": None})
+    check(
+        text.type_by_name, {"lobeliaCHEM": "Medical", "cosmetpharma": "Pharmaceutical", "x": None}
+    )

@@ -81,5 +81,7 @@ def test_discovery_is_breadth_first(staged):
 
 
 def test_discovery_has_no_depth_limit(spark):
-    chain = posts(spark, ({"channel_name": f"c{n}", "message_text": f"@c{n + 1} @c0"} for n in range(20)))
+    chain = posts(
+        spark, ({"channel_name": f"c{n}", "message_text": f"@c{n + 1} @c0"} for n in range(20))
+    )
     assert values(networks.channel_discovery_hops(chain, "C0"), "hops") == list(range(21))

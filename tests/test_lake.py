@@ -45,7 +45,16 @@ def test_each_file_gets_the_first_reason_that_applies(spark):
     cases = {
         None: ["[]", " {} \n", '[{"unknown": {"a": 1, "a": 2}}]', '{"VIEWS": "many"}'],
         "syntax": ["", " ", "{}\n{}", "{},{}", "[{}]]", "[{}],[{}]", "[{},]", "{'a': 1}", "[NaN]"],
-        "not_object": ["7", "null", '"{}"', "[[]]", '[{}, "{}"]', '[""]', "[[{}]]", '[{"views": true}, null]'],
+        "not_object": [
+            "7",
+            "null",
+            '"{}"',
+            "[[]]",
+            '[{}, "{}"]',
+            '[""]',
+            "[[{}]]",
+            '[{"views": true}, null]',
+        ],
         "bad_value": [
             *(f'{{"views": {v}}}' for v in ["true", '"1.5"', '""', "2147483647.5", "1e400", "[1]"]),
             *['{"has_media": 1}', '{"has_media": "true"}', '{"channel_name": 5}'],
@@ -59,7 +68,7 @@ def test_each_file_gets_the_first_reason_that_applies(spark):
 
 def test_syntax_is_judged_as_a_strict_parser_judges_it(spark):
     random = Random(3)
-    pieces = ["[", "]", "{", "}", ",", ":", '"a"', "1", "null", " ", "\n", "{}", "[{}]", '"', "\\", "\f"]
+    pieces = [*'[]{},:1 \n"\\\f', '"a"', "null", "{}", "[{}]"]
     texts = sorted({"".join(random.choices(pieces, k=random.randint(0, 6))) for _ in range(6000)})
 
     def verdict(text):
@@ -71,7 +80,8 @@ def test_syntax_is_judged_as_a_strict_parser_judges_it(spark):
         return None if all(isinstance(element, dict) for element in elements) else "not_object"
 
     reasons = reasons_for(spark, texts)
-    assert [text for text, reason in zip(texts, reasons, strict=True) if reason != verdict(text)] == []
+    judged = zip(texts, reasons, strict=True)
+    assert [text for text, reason in judged if reason != verdict(text)] == []
 
 
 def test_absent_keys_get_defaults_and_numbers_are_rounded(spark):
@@ -79,7 +89,9 @@ def test_absent_keys_get_defaults_and_numbers_are_rounded(spark):
         "{}": (None, False, 0, 0),
         '{"has_media": null, "views": null}': (None, None, None, 0),
         '{"message_id": "-7", "views": 2.5, "forwards": -2.5}': (-7, False, 3, -3),
-        '{"message_id": 9223372036854775807, "views": 1e2, "forwards": 0.49}': (2**63 - 1, False, 100, 0),
+        '{"message_id": 9223372036854775807, "views": 1e2, "forwards": 0.49}': (
+            2**63 - 1, False, 100, 0
+        ),
         '{"views": "many", "views": 4}': (None, False, 4, 0),
     }
     records = lake.raw_project(lake.parse_files(files_of(spark, cases))).orderBy("source_file")
@@ -100,7 +112,9 @@ def test_long_files_are_judged_whole_although_typed_in_pieces(spark):
 
 
 def test_drift_counts_the_last_value_of_a_repeated_key(spark):
-    drift = lake_schema_drift(files_of(spark, ['{"views": 1, "views": "1", "": {"x": 1}}', "[{}, 1]"]))
+    drift = lake_schema_drift(
+        files_of(spark, ['{"views": 1, "views": "1", "": {"x": 1}}', "[{}, 1]"])
+    )
     assert values(drift, "field_name", "json_type", "expected") == [
         ("", "object", False),
         ("views", "string", True),
@@ -110,7 +124,9 @@ def test_drift_counts_the_last_value_of_a_repeated_key(spark):
 @pytest.fixture
 def small_lake(tmp_path):
     files = {
-        "2024-12-31/shop.json": json.dumps([record(1, "first"), record(1, "again"), record(None, "x")]),
+        "2024-12-31/shop.json": json.dumps(
+            [record(1, "first"), record(1, "again"), record(None, "x")]
+        ),
         "2025-01-01/shop.json": json.dumps([record(1, "edited"), record(None, "x")]),
         "2025-01-01/other.json": json.dumps(record(1, "ሰላም", "Shop")),
         "2025-01-01/bad.json": json.dumps([record(2, "lost with its file"), {"views": "many"}]),
@@ -134,7 +150,12 @@ def test_a_load_keeps_first_versions_and_can_be_repeated(spark, tmp_path, small_
             ("2025-01-01/other.json", 1, 0),
             ("2025-01-01/shop.json", 1, 1),
         ]
-    assert values(table_scan(spark, root, "raw_messages"), "message_text") == ["first", "x", "x", "ሰላም"]
+    assert values(table_scan(spark, root, "raw_messages"), "message_text") == [
+        "first",
+        "x",
+        "x",
+        "ሰላም",
+    ]
 
     landed_again = {
         "2025-01-01/bad.json": json.dumps(record(2, "fixed")),
@@ -154,7 +175,7 @@ def test_a_load_keeps_first_versions_and_can_be_repeated(spark, tmp_path, small_
 def test_compaction_replaces_only_the_dates_that_it_writes(spark, tmp_path, small_lake):
     folder = str(tmp_path / "compacted")
     assert compact_lake(spark, small_lake, folder).count() == 6
-    assert spark.read.parquet(f"{folder}/rejected").count() == 3
+    assert spark.read.parquet(f"{folder}/rejected_files").count() == 3
     newer = Lake(write_tree(tmp_path / "newer", {"2025-01-01/a.json": "{}", "undated.json": "{}"}))
     counts = compact_lake(spark, newer, folder).groupBy("scrape_date").count()
     assert values(counts) == [(None, 1), (date(2024, 12, 31), 3), (date(2025, 1, 1), 1)]
@@ -202,7 +223,16 @@ def test_landed_files_load_back_exactly(spark, tmp_path, land):
     post = {"message_text": text, "message_date": at("2025-01-01 10:00:00.000001"), "photo_id": 5}
     landed = land([post | {"downloaded": True}, {"message_id": 2, "message_text": ""}])
     expected = [
-        (1, "My Shop", post["message_date"], text, True, "data/raw/images/My Shop/1.jpg", None, None),
+        (
+            1,
+            "My Shop",
+            post["message_date"],
+            text,
+            True,
+            "data/raw/images/My Shop/1.jpg",
+            None,
+            None,
+        ),
         (2, "My Shop", None, "", False, None, None, None),
     ]
     assert values(landed, *MESSAGE_FIELDS) == expected

@@ -42,7 +42,11 @@ MESSAGES = [
     (5, "CityPharma", None, "no date", None, 1),
     (1, "lobelia", at("2025-01-01 10:00"), "\tሰላም vitamin cream 50% off", "1.jpg", 40),
 ]
-DETECTIONS = [(1, "CityPharma", "promotional"), (99, "lobelia", "lifestyle"), (None, "lobelia", "other")]
+DETECTIONS = [
+    (1, "CityPharma", "promotional"),
+    (99, "lobelia", "lifestyle"),
+    (None, "lobelia", "other"),
+]
 
 
 def load(warehouse, rows):
@@ -54,7 +58,9 @@ def build_warehouse(spark, folder):
     warehouse = Warehouse(spark, str(folder))
     load(warehouse, (dict(zip(COLUMNS, row, strict=True)) for row in MESSAGES))
     box = {"detected_class": "person", "confidence_score": Decimal("0.5")}
-    boxes = [box | {"message_id": n, "channel_name": c, "image_category": k} for n, c, k in DETECTIONS]
+    boxes = [
+        box | {"message_id": n, "channel_name": c, "image_category": k} for n, c, k in DETECTIONS
+    ]
     with warehouse.step("detect") as step:
         step.append(RAW_DETECTIONS, frame(spark, RAW_DETECTIONS, boxes * 2))
     marts.build_marts(spark, warehouse.root, NOW)
@@ -97,8 +103,12 @@ def test_facts(stored):
         (1, 3, 20241230, 0, 0, True),
         (2, 1, 20250101, 26, 40, True),
     ]
-    detections = stored["fct_image_detections"].groupBy("message_id", "channel_key", "views").count()
-    assert values(detections) == [(None, None, None, 2), (1, 1, 100, 2), (99, None, None, 2)]
+    detections = stored["fct_image_detections"].groupBy("message_id", "channel_key", "views")
+    assert values(detections.count()) == [
+        (None, None, None, 2),
+        (1, 1, 100, 2),
+        (99, None, None, 2),
+    ]
 
 
 def test_reports_from_the_stored_marts_come_in_order(stored):
@@ -184,7 +194,9 @@ def test_a_failing_check_marks_the_run(spark, warehouse):
 
 def test_every_check_can_fail(spark, stored):
     def spoiled(name, **changes):
-        nulls = stored[name].limit(0).unionByName(spark.range(1).drop("id"), allowMissingColumns=True)
+        nulls = stored[name].limit(0).unionByName(
+            spark.range(1).drop("id"), allowMissingColumns=True
+        )
         changed = stored[name].withColumns({key: F.lit(value) for key, value in changes.items()})
         return changed.union(changed).union(nulls)
 
@@ -210,7 +222,9 @@ def test_every_check_can_fail(spark, stored):
 
 def test_an_upsert_survives_a_stop_and_a_second_run(spark, warehouse, tmp_path):
     fetch = {"channel_name": "lobelia", "scraped_at": at("2025-06-30"), "message_text": "new"}
-    exports = write_table(tmp_path / "e.parquet", POST_EXPORTS, (fetch | {"message_id": n} for n in (1, 2)))
+    exports = write_table(
+        tmp_path / "e.parquet", POST_EXPORTS, (fetch | {"message_id": n} for n in (1, 2))
+    )
     before = values(warehouse.read(RAW_MESSAGES))
     with stop_at_publication(), pytest.raises(Stopped):
         upkeep.upsert_messages(spark, exports, warehouse.root, NOW)
@@ -218,7 +232,10 @@ def test_an_upsert_survives_a_stop_and_a_second_run(spark, warehouse, tmp_path):
 
     merged = upkeep.upsert_messages(spark, exports, warehouse.root, NOW)
     changed = merged.where("merge_action != 'unchanged'")
-    assert values(changed, "message_id", "views", "merge_action") == [(1, 40, "updated"), (2, None, "inserted")]
+    assert values(changed, "message_id", "views", "merge_action") == [
+        (1, 40, "updated"),
+        (2, None, "inserted"),
+    ]
     assert json.loads(values(changed, "raw_json")[1])["views"] is None
     once = values(warehouse.read(RAW_MESSAGES))
     upkeep.upsert_messages(spark, exports, warehouse.root, NOW)

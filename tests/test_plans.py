@@ -47,7 +47,9 @@ def test_short_lake_files_are_split_and_typed_once_without_a_shuffle(plan, monke
     assert text.count("from_json") == 3
 
 
-@pytest.mark.parametrize("name", ["top_terms", "term_counts", "trending_terms", "approx_frequent_terms"])
+@pytest.mark.parametrize(
+    "name", ["top_terms", "term_counts", "trending_terms", "approx_frequent_terms"]
+)
 def test_texts_are_tokenized_once_and_combined_before_the_shuffle(plan, name):
     text = plan(name)
     assert text.count("regexp_extract_all") == 1
@@ -55,7 +57,9 @@ def test_texts_are_tokenized_once_and_combined_before_the_shuffle(plan, name):
     assert "raw_json" not in text
 
 
-@pytest.mark.parametrize("name", ["top_posts", "latest_per_channel", "raw_insert_if_absent", "deleted_posts"])
+@pytest.mark.parametrize(
+    "name", ["top_posts", "latest_per_channel", "raw_insert_if_absent", "deleted_posts"]
+)
 def test_top_rows_are_cut_before_the_shuffle(plan, name):
     assert re.search("WindowGroupLimit .*Partial", plan(name))
 

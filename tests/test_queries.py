@@ -40,7 +40,9 @@ def outcomes(spark, data_dir, tmp_path_factory, request):
         result, sql = QUERIES[name](session, folder), sql_of(QUERIES[name])
         return assert_matches_sql(result, sql, folder) if sql else len(result.collect())
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     with ThreadPoolExecutor(4) as pool:
         yield {(case["snapshot"], case["name"]): pool.submit(run, **case) for case in cases}
         pool.shutdown(cancel_futures=True)

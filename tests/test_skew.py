@@ -20,7 +20,9 @@ SMALL_CLUSTER = {
 
 def a_third_hot(spark, rows=300_000):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5_000)
-    return spark.range(rows, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("noise"))
+    return spark.range(rows, numPartitions=8).select(
+        key.alias("key"), F.xxhash64("id").alias("noise")
+    )
 
 
 def test_the_default_limit_finds_a_hot_key_and_only_that(spark):
@@ -43,7 +45,9 @@ def test_rows_joined_to_their_own_aggregate_are_split(spark):
 def test_a_left_join_splits_a_hot_right_side(spark):
     with settings(spark, SMALL_CLUSTER):
         left = spark.range(-10, 5_000).toDF("key")
-        totals = skew.left_join(left, a_third_hot(spark), ["key"]).agg(F.count("*"), F.count("noise"))
+        totals = skew.left_join(left, a_third_hot(spark), ["key"]).agg(
+            F.count("*"), F.count("noise")
+        )
         assert tuple(totals.collect()[0]) == (300_010, 300_000)
         assert "skew=true" in plan_of(totals)
 

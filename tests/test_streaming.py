@@ -44,7 +44,9 @@ def messages(spark, tmp_path):
 def run_with_stops(start):
     """Stop a job before it publishes, then just after, and then let it finish."""
     for after in (False, True):
-        with stop_at_publication(after=after), pytest.raises(StreamingQueryException, match="Stopped"):
+        with stop_at_publication(after=after), pytest.raises(
+            StreamingQueryException, match="Stopped"
+        ):
             start().awaitTermination()
     start().awaitTermination()
 
@@ -53,7 +55,9 @@ def test_lake_files_are_ingested_once(spark, tmp_path, warehouse):
     lake = Lake(str(tmp_path / "lake"))
     for name, text in (("z", "first to land"), ("a", "second to land")):
         records = [{"message_id": 1, "channel_name": "shop", "message_text": text}, {}]
-        write_tree(tmp_path / "lake", {f"{name}/1.json": json.dumps(records), f"{name}/2.json": "["})
+        write_tree(
+            tmp_path / "lake", {f"{name}/1.json": json.dumps(records), f"{name}/2.json": "["}
+        )
         run_with_stops(lambda: ingest.incremental_ingest(spark, lake, warehouse.root))
     assert values(warehouse.read(RAW_MESSAGES), "message_text") == [None, None, "first to land"]
     assert values(warehouse.read(QUARANTINE), "file_path") == ["a/2.json", "z/2.json"]
@@ -71,16 +75,25 @@ def test_images_are_enriched_once(spark, tmp_path, warehouse):
 def test_late_posts_count_once_and_future_ones_not_at_all(messages, warehouse):
     for days in (["2025-01-01", "2025-06-01", "2999-01-01"], ["2025-01-01"]):
         messages.drop(raw_rows({"message_date": at(day), "views": 5} for day in days))
-        run_with_stops(lambda: totals.stream_daily_activity(stg_messages(messages.stream), warehouse.root))
+        run_with_stops(
+            lambda: totals.stream_daily_activity(stg_messages(messages.stream), warehouse.root)
+        )
     stored = totals.DAILY_ACTIVITY.read(warehouse)
-    assert values(stored, "activity_date", "total_views") == [(date(2025, 1, 1), 10), (date(2025, 6, 1), 5)]
+    assert values(stored, "activity_date", "total_views") == [
+        (date(2025, 1, 1), 10),
+        (date(2025, 6, 1), 5),
+    ]
 
 
 def test_a_late_post_joins_two_bursts(messages, warehouse):
-    query = totals.stream_posting_slots(stg_messages(messages.stream), warehouse.root, every="0 seconds")
+    query = totals.stream_posting_slots(
+        stg_messages(messages.stream), warehouse.root, every="0 seconds"
+    )
     sizes = []
     for minutes in ([0, 0, 10, 70, 80, 110, 140.001], [40]):
-        messages.drop(raw_rows({"message_date": at("2025-01-01") + timedelta(minutes=m)} for m in minutes))
+        messages.drop(
+            raw_rows({"message_date": at("2025-01-01") + timedelta(minutes=m)} for m in minutes)
+        )
         query.processAllAvailable()
         sizes.append(values(totals.posting_bursts(totals.POSTING_SLOTS.read(warehouse)), "posts"))
     query.stop()
@@ -106,10 +119,12 @@ def test_old_and_repeated_fetches_do_not_disturb_view_gains(spark, tmp_path, war
     exports = Inbox(spark, tmp_path, POST_EXPORTS)
     post = {"channel_name": "shop", "message_id": 1}
     for readings in ({3: 20, 4: -1}, {3: 20, 1: 30, 2: 50}):
-        exports.drop(post | {"scraped_at": at(f"2025-06-0{d}"), "views": v} for d, v in readings.items())
+        exports.drop(
+            post | {"scraped_at": at(f"2025-06-0{d}"), "views": v} for d, v in readings.items()
+        )
         run_with_stops(lambda: totals.stream_view_gains(exports.stream, warehouse.root))
-    gains = totals.VIEW_GAINS.read(warehouse)
-    assert values(gains, "readings", "latest_views", "peak_views", "views_gained") == [(3, 20, 50, -10)]
+    columns = ["readings", "latest_views", "peak_views", "views_gained"]
+    assert values(totals.VIEW_GAINS.read(warehouse), *columns) == [(3, 20, 50, -10)]
 
 
 def test_pairs_reach_exactly_a_week(spark, tmp_path, messages, warehouse, monkeypatch):
@@ -132,4 +147,5 @@ def test_pairs_reach_exactly_a_week(spark, tmp_path, messages, warehouse, monkey
     deliver(9, "2025-06-01", (5, "2025-06-01"))
     start().awaitTermination()
     assert values(warehouse.read(matches.POST_DETECTIONS), "detection_id") == [2, 3]
-    assert values(warehouse.read(matches.WAITING), "message_id", "detection_id") == [(1, 5), (9, None)]
+    waiting = warehouse.read(matches.WAITING)
+    assert values(waiting, "message_id", "detection_id") == [(1, 5), (9, None)]

@@ -6,7 +6,14 @@ from unittest import mock
 
 import pytest
 
-from channelmart.session import CHECKPOINT_DIR, configure, materialize, scratch_folder
+from channelmart.session import (
+    CHECKPOINT_DIR,
+    configure,
+    materialize,
+    scratch_folder,
+    short_lived_scratch,
+)
+from channelmart.sources.folders import Folder
 from channelmart.sources.warehouse import Warehouse, table_scan
 from channelmart.tables import Table
 from tests.helpers import Stopped, settings, values, write_table
@@ -71,6 +78,14 @@ def test_lineage_is_cut_in_the_configured_folder(spark):
     assert all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_short_lived_scratch_goes_and_other_scratch_stays(spark):
+    before = scratch_folder(spark, "rows")
+    with short_lived_scratch():
+        within = scratch_folder(spark, "rows")
+    after = scratch_folder(spark, "rows")
+    assert [Folder(spark, path).exists() for path in (before, within, after)] == [True, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
