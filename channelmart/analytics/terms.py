@@ -75,8 +75,7 @@ def term_pairs(
     )
 
     pairs = (
-        _co_occurrences(materialize(pruned.where(F.size("terms") > 1)), tile)
-        .where(F.col("posts_both") >= min_posts)
+        _frequent_pairs(materialize(pruned.where(F.size("terms") > 1)), min_posts, tile)
         .join(viable.toDF("term_a", "posts_a"), "term_a")
         .join(viable.toDF("term_b", "posts_b"), "term_b")
     )
@@ -88,6 +87,35 @@ def term_pairs(
     )
 
 
+def _frequent_pairs(baskets: DataFrame, min_posts: int, tile: int) -> DataFrame:
+    """The pairs of terms that are in at least ``min_posts`` posts, and in how many.
+
+    The very longest baskets are not expanded at all while they stand for fewer posts than that.
+    A frequent pair must also be in some other basket, and is then merely looked up in them.
+    """
+    longest = baskets.where(F.size("terms") > tile).orderBy(F.size("terms").desc())
+    spared, spared_posts = [], 0
+    for basket, weight in longest.select("basket", "weight").take(min_posts):
+        if spared_posts + weight < min_posts:
+            spared.append(basket)
+            spared_posts += weight
+
+    is_spared, both = F.col("basket").isin(spared), F.col("posts_both")
+    pairs = _co_occurrences(baskets.where(~is_spared), tile).where(both + spared_posts >= min_posts)
+    if not spared:
+        return pairs
+    entries = baskets.where(is_spared).withColumn("term", F.explode("terms"))
+    holders = materialize(entries.groupBy("term").agg(F.collect_list(F.struct("basket", "weight"))))
+    weights = F.array_intersect("with_a", "with_b")["weight"]
+    completed = F.coalesce(F.aggregate(weights, both, lambda total, weight: total + weight), both)
+    return (
+        pairs.join(holders.toDF("term_a", "with_a"), "term_a", "left")
+        .join(holders.toDF("term_b", "with_b"), "term_b", "left")
+        .select("term_a", "term_b", completed.alias("posts_both"))
+        .where(both >= min_posts)
+    )
+
+
 def _co_occurrences(baskets: DataFrame, tile: int) -> DataFrame:
     """Sum the weights of the baskets that hold each two terms, combining before the shuffle.
 

@@ -28,7 +28,7 @@ def raw_insert_if_absent(
 
     Stored keys compete in the same ranking and always win it. That takes one shuffle, and thins
     out a much repeated key before it. A record with a null in its key conflicts with nothing and
-    is recognized by its origin instead, so that a rerun does not store it again.
+    is recognized by its origin and date, so that a rerun does not store it again.
     """
     has_key = F.col("message_id").isNotNull() & F.col("channel_name").isNotNull()
     keyed = incoming.where(has_key)
@@ -37,7 +37,9 @@ def raw_insert_if_absent(
         known.withColumn("_is_new", F.lit(False)), allowMissingColumns=True
     )
     firsts = top_per_group(contenders, POST_KEY, ["_is_new", *order], 1)
-    keyless = incoming.where(~has_key).join(stored.where(~has_key), list(ORIGIN), "anti")
+    identity = F.struct(*ORIGIN, *POST_KEY, "message_date")
+    earlier = stored.where(~has_key & F.isnotnull("source_file")).select(identity.alias("_id"))
+    keyless = incoming.where(~has_key).join(earlier, identity == F.col("_id"), "anti")
     return firsts.where("_is_new").drop("_is_new").unionByName(keyless)
 
 

@@ -49,7 +49,7 @@ def lake_json_write(messages: DataFrame, root: str) -> None:
     folder_name = F.when(fits, slug).otherwise(F.sha2(slug, 256))
     (
         messages.select(*MESSAGE_FIELDS, "scrape_date", folder_name.alias("channel_slug"))
-        .repartition(shuffle_tasks(messages), "scrape_date", "channel_name")
+        .repartition(shuffle_tasks(messages), "channel_name", "scrape_date")
         .write.partitionBy("scrape_date", "channel_slug")
         .options(partitionOverwriteMode="dynamic", **_JSON_OPTIONS, **_NO_CHECKSUM_FILES)
         .json(root, mode="overwrite")

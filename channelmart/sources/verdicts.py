@@ -24,32 +24,13 @@ def judge_files(files: DataFrame, records: Column) -> DataFrame:
     Nearly every file is a single piece and is judged where it is read, without a shuffle. Only
     the pieces of long files are dealt out over the cluster.
     """
-
-    def piece(start: Column) -> Column:
-        return F.struct(
-            start.alias("first_pos"),
-            F.slice("items", start + 1, _RECORDS_PER_PIECE).alias("items"),
-            F.when(start == 0, F.col("file_text")).alias("file_text"),
-        )
-
-    last = F.greatest(F.when(F.isnull("flaw"), F.size("items") - 1), F.lit(0))
-    starts = F.sequence(F.lit(0), last, F.lit(_RECORDS_PER_PIECE))
-    pieces = files.select(
-        *files.drop("items", "file_text").columns,
-        (last >= _RECORDS_PER_PIECE).alias("is_long"),
-        F.inline(F.transform(starts, piece)),
-    )
-    is_long = F.col("is_long")
-    pieces = _with_records(pieces, F.when(~is_long & F.isnull("flaw"), records))
-    is_good = F.col("bad_records").eqNullSafe(0)
-    pieces = materialize(
-        pieces.withColumns(
-            {
-                "items": F.when(is_long, F.col("items")),
-                "file_text": F.when(~is_good, F.make_valid_utf8("file_text")),
-            }
-        )
-    )
+    is_long, is_good = F.col("is_long"), F.col("bad_records").eqNullSafe(0)
+    pieces = _with_records(_in_pieces(files), F.when(~is_long & F.isnull("flaw"), records))
+    still_needed = {
+        "items": F.when(is_long, F.col("items")),
+        "file_text": F.when(~is_good, F.make_valid_utf8("file_text")),
+    }
+    pieces = materialize(pieces.withColumns(still_needed))
 
     long = pieces.where(is_long)
     if not long.isEmpty():
@@ -58,12 +39,11 @@ def judge_files(files: DataFrame, records: Column) -> DataFrame:
         long = long.drop("bad_records").join(materialize(totals), "file_path")
         pieces = pieces.where(~is_long).unionByName(long)
 
-    has_bad_value = F.col("bad_records") > 0
     return pieces.select(
         "file_path",
         "modified_at",
         F.when(~is_good, F.col("file_text")).alias("file_text"),
-        F.coalesce("flaw", F.when(has_bad_value, "bad_value")).alias("reason"),
+        F.when(~is_good, F.coalesce("flaw", F.lit("bad_value"))).alias("reason"),
         F.nullifzero("bad_records").alias("bad_records"),
         "first_pos",
         "size",
@@ -71,6 +51,25 @@ def judge_files(files: DataFrame, records: Column) -> DataFrame:
     )
 
 
+def _in_pieces(files: DataFrame) -> DataFrame:
+    """At least one row per file, each with a slice of its items. The first has the file's text."""
+
+    def piece(start: Column) -> Column:
+        return F.struct(
+            start.alias("first_pos"),
+            F.slice("items", start + 1, _RECORDS_PER_PIECE).alias("items"),
+            F.when(start == 0, F.col("file_text")).alias("file_text"),
+        )
+
+    last = F.greatest(F.when(F.isnull("flaw"), F.size("items") - 1), F.lit(0))
+    starts = F.sequence(F.lit(0), last, F.lit(_RECORDS_PER_PIECE))
+    return files.select(
+        *files.drop("items", "file_text").columns,
+        (last >= _RECORDS_PER_PIECE).alias("is_long"),
+        F.inline(F.transform(starts, piece)),
+    )
+
+
 def _with_records(pieces: DataFrame, records: Column) -> DataFrame:
     bad_records = F.array_size(F.filter("records", lambda record: record["is_bad"]))
     return pieces.withColumn("records", records).withColumns(

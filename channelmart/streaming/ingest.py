@@ -33,6 +33,7 @@ def stream_lake_files(
     files: DataFrame,
     warehouse_root: str,
     *,
+    name: str = "lake",
     layout: Layout = Layout.DOCUMENTS,
     clock: Clock = utc_now,
     every: str | None = None,
@@ -42,7 +43,7 @@ def stream_lake_files(
     def load(warehouse: Warehouse, step: Step, batch: DataFrame, _batch_id: int) -> None:
         store_files(warehouse, step, parse_files(batch, layout), "modified_at", clock())
 
-    return start_stream(files, warehouse_root, f"lake_{layout}", load, every=every)
+    return start_stream(files, warehouse_root, name, load, every=every)
 
 
 def incremental_ingest(
@@ -50,12 +51,18 @@ def incremental_ingest(
     lake: Lake,
     warehouse_root: str,
     *,
+    name: str = "lake",
     clock: Clock = utc_now,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Load the files that are new in a lake folder. A path that was seen is not read again."""
+    """Load the files that are new in a lake folder. A path that was seen is not read again.
+
+    Each lake that feeds a warehouse needs its own ``name``, under which its progress is saved.
+    """
     files = lake_files(spark, lake.root, streaming=True)
-    return stream_lake_files(files, warehouse_root, layout=lake.layout, clock=clock, every=every)
+    return stream_lake_files(
+        files, warehouse_root, name=name, layout=lake.layout, clock=clock, every=every
+    )
 
 
 def stream_images(

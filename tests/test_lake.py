@@ -158,13 +158,16 @@ def test_a_load_keeps_first_versions_and_can_be_repeated(spark, tmp_path, small_
     ]
 
     landed_again = {
+        "2024-12-31/shop.json": json.dumps([record(1, ""), record(1, ""), record(7, "y", None)]),
         "2025-01-01/bad.json": json.dumps(record(2, "fixed")),
         "2025-01-01/shop.json": json.dumps([record(1, "edited"), record(None, "x")]),
     }
     write_tree(tmp_path / "lake", landed_again)
     audit = load_lake(spark, [small_lake], root, at("2025-07-02"))
-    assert values(audit, "source_file", "inserted") == list(zip(landed_again, [1, 0], strict=True))
-    assert len(set(values(table_scan(spark, root, "raw_messages"), "raw_id"))) == 5
+    assert values(audit, "source_file", "inserted") == list(
+        zip(landed_again, [1, 1, 0], strict=True)
+    )
+    assert len(set(values(table_scan(spark, root, "raw_messages"), "raw_id"))) == 6
     assert values(table_scan(spark, root, "quarantine"), "file_path", "reason") == [
         ("2025-01-01/bad.json", "bad_value"),
         ("2025-01-01/empty.json", "syntax"),
