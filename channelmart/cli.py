@@ -20,6 +20,7 @@ from channelmart.plans.landing import land_posts
 from channelmart.queries.catalog import all_queries
 from channelmart.session import build_session
 from channelmart.sources.files import read_parquet
+from channelmart.sources.folders import Folder
 from channelmart.sources.lake import Layout
 from channelmart.sources.warehouse import Warehouse
 from channelmart.tables import DETECTOR_OUTPUTS, MARTS, STORED_TABLES
@@ -211,10 +212,14 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit code."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("channelmart").setLevel(logging.INFO)
-    outcome = args.command(SparkSession.getActiveSession() or build_session(), args)
+    try:
+        outcome = args.command(SparkSession.getActiveSession() or build_session(), args)
+    except reports.BadRequest as refusal:
+        parser.error(str(refusal))
     if isinstance(outcome, DataFrame):
         _deliver(outcome, args)
     return 1 if outcome is False else 0
@@ -248,4 +253,6 @@ def _detector(spark: SparkSession, args: Namespace) -> Detector:
 
 
 def _marts(spark: SparkSession, args: Namespace) -> dict[str, DataFrame]:
+    if not Folder(spark, args.warehouse).exists():
+        raise reports.BadRequest(f"there is no warehouse in {args.warehouse}")
     return Warehouse(spark, args.warehouse).read_together(MARTS)

@@ -77,11 +77,12 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
 def breadth_first(edges: DataFrame, start: str) -> DataFrame:
     """Each ``node`` reachable from the start, its fewest ``hops`` and its smallest predecessor."""
     edges = materialize(edges.select("source", "target"))
-    frontier = reached = edges.sparkSession.range(1, numPartitions=1).select(
+    origin = edges.sparkSession.range(1, numPartitions=1).select(
         F.lit(start).alias("node"),
         F.lit(0).alias("hops"),
         F.lit(None).cast("string").alias("reached_from"),
     )
+    frontier = reached = materialize(origin)
     for hops in count(1):
         followed = edges.join(frontier.select(F.col("node").alias("source")), "source", "semi")
         offered = followed.groupBy(F.col("target").alias("node")).agg(

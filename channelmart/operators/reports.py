@@ -1,7 +1,7 @@
 """The standard reports: top terms, channel activity, message search and visual content.
 
 ``messages`` is the stored message fact or, just as well, staging. A request that cannot be
-served raises ``ValueError``; one that merely finds nothing returns no rows.
+served raises ``BadRequest``; one that merely finds nothing returns no rows.
 """
 
 from __future__ import annotations
@@ -29,6 +29,10 @@ _SEARCH_COLUMNS = (
 )
 
 
+class BadRequest(ValueError):
+    """A report was asked for in a way that cannot be served."""
+
+
 def tokenize(messages: DataFrame, stopwords: Sequence[str] = STOPWORDS) -> DataFrame:
     """A row per occurrence of a ``term`` in a message's text."""
     occurrences = messages.withColumn("term", F.explode(words(F.col("message_text"))))
@@ -115,7 +119,7 @@ def channel_activity(channels: DataFrame, messages: DataFrame, channel_name: str
 def keyword_match(messages: DataFrame, search_text: str) -> DataFrame:
     """The messages that contain the text, ignoring case; ``%`` and ``_`` in it are wildcards."""
     if len(search_text) < MIN_SEARCH_LENGTH:
-        raise ValueError(f"a search needs at least {MIN_SEARCH_LENGTH} characters")
+        raise BadRequest(f"a search needs at least {MIN_SEARCH_LENGTH} characters")
     pattern = like_pattern(F.lit(search_text))
     return messages.where(F.like(fold_case(F.col("message_text")), pattern))
 
@@ -199,5 +203,5 @@ def _most_frequent(detections: DataFrame, column: str) -> DataFrame:
 
 def _checked(limit: int) -> int:
     if not 1 <= limit <= MAX_REPORT_ROWS:
-        raise ValueError(f"the limit must lie between 1 and {MAX_REPORT_ROWS}, not {limit}")
+        raise BadRequest(f"the limit must lie between 1 and {MAX_REPORT_ROWS}, not {limit}")
     return limit

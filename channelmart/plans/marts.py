@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -26,6 +27,8 @@ from channelmart.tables import (
     STORED_TABLES,
 )
 
+log = logging.getLogger(__name__)
+
 
 def build_marts(
     spark: SparkSession, warehouse_root: str, as_of: datetime, *, label: str | None = None
@@ -111,18 +114,18 @@ def check_marts(
     """
     warehouse = Warehouse(spark, warehouse_root)
     report = quality_report(_tables(warehouse, run_time), checks or warehouse_checks(run_time))
-    failed = F.count_if(~F.col("passed"))
     with warehouse.step(label or run_label("check marts", run_time)) as step:
         results = step.append(CHECK_RESULTS, report.withColumn("run_time", instant(run_time)))
-        status = step.append(
-            RUN_STATUS,
-            results.agg(
-                instant(run_time).alias("run_time"),
-                failed.alias("failed_checks"),
-                F.when(failed == 0, "passed").otherwise("failed").alias("status"),
-            ),
+        failed = results.where("NOT passed").collect()
+        status = spark.range(1, numPartitions=1).select(
+            instant(run_time).alias("run_time"),
+            F.lit(len(failed)).alias("failed_checks"),
+            F.lit("failed" if failed else "passed").alias("status"),
         )
-    return status.first()["status"] == "passed", results.drop("run_time")
+        step.append(RUN_STATUS, status)
+    for table, column, check, failures, *_ in failed:
+        log.warning("check %s on %s.%s has %d failures", check, table, column, failures)
+    return not failed, results.drop("run_time")
 
 
 def register_views(spark: SparkSession, warehouse_root: str, as_of: datetime) -> None:

@@ -7,6 +7,7 @@ Given the keys of files ``seen`` before, a reader leaves those out without openi
 
 from __future__ import annotations
 
+import logging
 import posixpath
 from collections.abc import Sequence
 
@@ -20,6 +21,8 @@ from channelmart.sources.folders import Folder
 from channelmart.sources.walk import can_walk, list_tree, with_content
 from channelmart.tables import DETECTION_CSV_FILES, IMAGE_FILES, LAKE_FILES, Table
 
+log = logging.getLogger(__name__)
+
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -87,6 +90,7 @@ def _read_tree(
 
     folder = Folder(configure(spark), root)
     if not streaming and not folder.exists():
+        log.warning("%s does not exist, so there are no files to read", root)
         return table.empty(spark)
 
     def chosen(files: DataFrame) -> DataFrame:

@@ -71,7 +71,7 @@ def test_a_run_that_is_stopped_at_every_step_ends_as_one_that_is_not(spark, tmp_
     assert stored(spark, tmp_path, "run_status", "status") == ["passed"]
 
 
-def test_failed_checks_fail_the_run_but_keep_the_marts(spark, tmp_path, run):
+def test_failed_checks_fail_the_run_but_keep_the_marts(spark, tmp_path, run, caplog):
     assert run("daily", DAILY) == 0
     write_tree(tmp_path / "images", {"shop/logo.jpg": b"belongs to no message"})
     assert run("daily", DAILY, day=2) == 1
@@ -79,6 +79,13 @@ def test_failed_checks_fail_the_run_but_keep_the_marts(spark, tmp_path, run):
     assert stored(spark, tmp_path, "fct_messages", "message_id") == [1, 2, 3]
     assert stored(spark, tmp_path, "fct_image_detections", "message_id") == [None, 1]
     assert stored(spark, tmp_path, "run_status", "status") == ["failed", "passed"]
+    assert "not_null on fct_image_detections.message_id" in caplog.text
+
+
+def test_a_report_on_a_missing_warehouse_is_refused(run, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        run("top-terms", "warehouse")
+    assert "there is no warehouse" in capsys.readouterr().err
 
 
 def test_the_single_commands(spark, tmp_path, run, capsys, caplog, data_dir):
