@@ -37,7 +37,8 @@ def image_catalog(images: DataFrame) -> DataFrame:
         )
     )
     copies = catalog.groupBy("digest").agg(F.count("*").alias("copies"))
-    return join_lookup(catalog, copies, ["digest"]).select(*catalog.columns, "copies")
+    counted = join_lookup(catalog, copies.where("copies > 1"), ["digest"], "left")
+    return counted.select(*catalog.columns, "copies").fillna({"copies": 1})
 
 
 def confidence_threshold_sweep(

@@ -143,6 +143,8 @@ def ranked_search(posts: DataFrame, search_terms: Sequence[str], limit: int = 20
     likely = posts.where(reduce(or_, (F.lower(text).contains(term) for term in wanted)))
     scored = likely.withColumn("terms", terms(text))
     scored = scored.select(*POST_COLUMNS, reduce(add, parts).alias("score"))
+    # A post with a term only inside a longer word scores 0. It is dropped after the limit, since
+    # a filter before it would be pushed down and tokenize each text several times over.
     is_match = F.col("score") > 0
     order = [is_match.desc(), F.round("score", 6).desc(), F.desc("message_date"), "raw_id"]
     best = scored.orderBy(*order).limit(limit).where(is_match)

@@ -103,10 +103,9 @@ def keep_latest_load(raw_detections: DataFrame) -> DataFrame:
 
     Rows within a load are never merged: two bottles are two rows. Rows without a path all stay.
     """
-    has_path = F.col("image_path").isNotNull()
-    named = raw_detections.where(has_path)
-    loads = named.groupBy("image_path").agg(
-        F.max("loaded_at").alias("loaded_at"), F.count_distinct("loaded_at").alias("loads_seen")
+    loads = raw_detections.groupBy("image_path").agg(
+        F.max("loaded_at").alias("latest"), F.count_distinct("loaded_at").alias("loads_seen")
     )
-    latest = join_lookup(named, loads, ["image_path", "loaded_at"])
-    return raw_detections.where(~has_path).withColumn("loads_seen", F.lit(1)).unionByName(latest)
+    marked = join_lookup(raw_detections, loads.where("loads_seen > 1"), ["image_path"], "left")
+    kept = marked.where(F.isnull("latest") | (F.col("loaded_at") == F.col("latest")))
+    return kept.select(*raw_detections.columns, "loads_seen").fillna({"loads_seen": 1})

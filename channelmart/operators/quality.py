@@ -57,10 +57,13 @@ def check_accepted_values(
 def check_relationships(
     child: DataFrame, keys: Sequence[str], parent: DataFrame, parent_keys: Sequence[str] = ()
 ) -> DataFrame:
-    """The child rows whose key has no null and is missing from the parent."""
+    """The child rows whose key has no null and is missing from the parent.
+
+    Only distinct keys are compared. Few are missing as a rule, so the child is not shuffled.
+    """
     present = parent.select(*(parent_keys or keys)).toDF(*keys).distinct()
-    orphans = join_lookup(child.dropna(subset=list(keys)), present, keys, "anti")
-    return orphans.select(*child.columns)
+    missing = child.select(*keys).dropna().distinct().join(present, list(keys), "anti")
+    return join_lookup(child, missing, keys, "semi").select(*child.columns)
 
 
 def rule_violations(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:

@@ -52,11 +52,11 @@ def load_lake(
             files = lake_files(spark, lake.root, seen=audited.select(*_FILE_VERSION))
             return parse_files(files, lake.layout)
 
-        parsed = union_all(
-            parse_waiting(lake).withColumn("precedence", F.lit(place))
-            for place, lake in enumerate(lakes)
-        )
         with warehouse.step(label) as step:
+            parsed = union_all(
+                parse_waiting(lake).withColumn("precedence", F.lit(place))
+                for place, lake in enumerate(lakes)
+            )
             store_files(warehouse, step, parsed, "precedence", run_time)
     return warehouse.output(label, LOAD_AUDIT)
 
@@ -96,9 +96,8 @@ def quarantine_lake(
 ) -> DataFrame:
     """Quarantine a lake's bad files without loading the good ones, and return the quarantine."""
     warehouse = Warehouse(spark, warehouse_root)
-    verdicts = lake_json_scan(spark, *lake)
     with warehouse.step(run_label("quarantine lake", run_time)) as step:
-        _set_aside(warehouse, step, verdicts)
+        _set_aside(warehouse, step, lake_json_scan(spark, *lake))
     return warehouse.read(QUARANTINE)
 
 

@@ -18,6 +18,8 @@ _STARTUP = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A batch of a stream generates more classes than Spark keeps for the next one by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 _SETTINGS = {
     # Split a hot join key even when the next operator then needs a shuffle of its own.
@@ -76,7 +78,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def short_lived_scratch() -> Iterator[None]:
-    """Discard the scratch folders made in the block at its end, as an endless job must."""
+    """Discard the scratch folders made in the block at its end, so that they do not pile up."""
     with ExitStack() as scope:
         scope.callback(_SCOPE.reset, _SCOPE.set(scope))
         yield

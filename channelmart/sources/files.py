@@ -100,12 +100,14 @@ def _read_tree(
     if not streaming and can_walk(folder.uri):
         files = with_content(chosen(list_tree(spark, folder.uri)), folder.uri)
     else:
-        files = chosen(_binary_files(spark, folder.uri, streaming))
+        files = chosen(_binary_files(spark, folder.uri, extensions, streaming))
     typed_content = F.col("content").cast(table.columns[content])
     return files.select(path, modified_at, typed_content.alias(content))
 
 
-def _binary_files(spark: SparkSession, uri: str, streaming: bool) -> DataFrame:
+def _binary_files(
+    spark: SparkSession, uri: str, extensions: Sequence[str], streaming: bool
+) -> DataFrame:
     """Spark's own source: for streams, single files and file systems that only Hadoop knows.
 
     It sees neither zero-byte files nor names that start with an underscore.
@@ -114,7 +116,13 @@ def _binary_files(spark: SparkSession, uri: str, streaming: bool) -> DataFrame:
     below_root = F.substr("path", F.lit(len(uri.rstrip("/")) + 2))
     # A root that is itself a file has nothing below it, and goes by its own name.
     relative = F.coalesce(F.nullif(below_root, F.lit("")), F.substring_index("path", "/", -1))
-    files = reader.schema(_BINARY_FILE).load(uri, recursiveFileLookup=True)
+    files = reader.schema(_BINARY_FILE).load(
+        uri,
+        recursiveFileLookup=True,
+        pathGlobFilter=f"*.{{{','.join(extensions)}}}" if extensions else "*",
+        # A stream would otherwise pass over a file that is copied in with an old timestamp.
+        maxFileAge="36500d",
+    )
     return files.select(relative, "modificationTime", "content").toDF(
         "relative_path", "modified_at", "content"
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from enum import StrEnum
-from functools import cache, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -89,7 +89,8 @@ def parse_files(files: DataFrame, layout: Layout = Layout.DOCUMENTS) -> DataFram
     only_objects = count_objects(document).eqNullSafe(F.size("items"))
     flaw = F.when(F.isnull("items"), "syntax").when(~only_objects, "not_object")
     split = as_documents(files, layout).withColumn("items", parse_elements(document, "string"))
-    return judge_files(split.withColumn("flaw", flaw).drop("document"), _typed_items())
+    split = split.withColumn("flaw", flaw).drop("document")
+    return judge_files(split, F.transform("items", _typed))
 
 
 def raw_project(parsed: DataFrame, *file_columns: str) -> DataFrame:
@@ -98,29 +99,22 @@ def raw_project(parsed: DataFrame, *file_columns: str) -> DataFrame:
     return records.select("source_file", "record_pos", *MESSAGE_FIELDS, "raw_json", *file_columns)
 
 
-@cache
-def _typed_items() -> Column:
-    """Built once, since the expression is large and a stream needs it for every batch."""
-    return F.transform("items", _typed)
-
-
 def _typed(item: Column) -> Column:
     """A record's message fields, its JSON, and whether a value failed to convert."""
 
-    def field(given: Column, name: str) -> Column:
-        value = convert(given[name], MESSAGE_FIELDS[name])
-        if name in ABSENT_DEFAULTS:
-            value = F.when(given[name].isNull(), ABSENT_DEFAULTS[name]).otherwise(value)
-        return value.alias(name)
-
     def record(given: Column) -> Column:
-        def judged(typed: Column) -> Column:
-            failed = (is_given(given[name]) & typed[name].isNull() for name in MESSAGE_FIELDS)
-            return typed.withField("is_bad", reduce(or_, failed))
-
-        fields = [field(given, name) for name in MESSAGE_FIELDS]
-        typed = F.struct(*fields, item.alias("raw_json"))
-        return let(typed, judged)
+        fields = [_field(given[name], name) for name in MESSAGE_FIELDS]
+        converted = F.struct(*fields, item.alias("raw_json"))
+        return let(converted, lambda typed: typed.withField("is_bad", _lost_value(given, typed)))
 
     as_variants = ", ".join(f"{name} variant" for name in MESSAGE_FIELDS)
     return let(F.from_json(item, as_variants), record)
+
+
+def _field(value: Column, name: str) -> Column:
+    converted = convert(value, MESSAGE_FIELDS[name])
+    return F.when(value.isNull(), ABSENT_DEFAULTS.get(name)).otherwise(converted).alias(name)
+
+
+def _lost_value(given: Column, typed: Column) -> Column:
+    return reduce(or_, (is_given(given[name]) & typed[name].isNull() for name in MESSAGE_FIELDS))

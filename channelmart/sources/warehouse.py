@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelmart.functions.times import as_utc
-from channelmart.session import configure
+from channelmart.session import configure, short_lived_scratch
 from channelmart.sources.folders import Folder
 from channelmart.tables import STORED_TABLES, Table
 
@@ -75,10 +75,14 @@ class Warehouse:
 
     @contextmanager
     def step(self, label: str) -> Iterator[Step]:
-        """Publish everything written in the block together, unless the block raises."""
+        """Publish everything written in the block together, unless the block raises.
+
+        Scratch tables made in the block are discarded with it.
+        """
         before = self._manifest()["tables"]
         step = Step(self.root)
-        yield step
+        with short_lived_scratch():
+            yield step
         with _PUBLISHING:
             manifest = self._manifest()
             tables = manifest["tables"]

@@ -98,6 +98,7 @@ def stream_post_detections(
             new = step.append(WAITING, batch)
         earliest = new.agg(F.min("loaded")).first()[0] or 0
         near = waiting.where(F.col("loaded") >= earliest - within_micros)
+        # New posts meet all detections, and waiting posts only the new ones.
         step.append(POST_DETECTIONS, pairs(new, near.unionByName(new)).union(pairs(near, new)))
 
     return start_stream(arrivals, warehouse_root, POST_DETECTIONS.name, pair_up, every=every)

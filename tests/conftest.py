@@ -13,9 +13,6 @@ from tests.helpers import settings
 
 pytest.register_assert_rewrite("tests.compare")
 
-# Thousands of tiny jobs never run long enough to repay the JVM's optimizing compiler.
-_QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -27,7 +24,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": _QUICK_COMPILER,
             "spark.ui.showConsoleProgress": "false",
         },
     )

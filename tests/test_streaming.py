@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from datetime import date, timedelta
 from uuid import uuid4
 
@@ -58,6 +59,7 @@ def test_lake_files_are_ingested_once(spark, tmp_path, warehouse):
         write_tree(
             tmp_path / "lake", {f"{name}/1.json": json.dumps(records), f"{name}/2.json": "["}
         )
+        os.utime(tmp_path / "lake" / name / "2.json", (10**9, 10**9))
         run_with_stops(lambda: ingest.incremental_ingest(spark, lake, warehouse.root))
     assert values(warehouse.read(RAW_MESSAGES), "message_text") == [None, None, "first to land"]
     assert values(warehouse.read(QUARANTINE), "file_path") == ["a/2.json", "z/2.json"]
