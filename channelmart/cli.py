@@ -19,10 +19,11 @@ from channelmart.plans.daily import Folders, run_daily
 from channelmart.plans.landing import land_posts
 from channelmart.queries.catalog import all_queries
 from channelmart.session import build_session
-from channelmart.sources.files import read_parquet
+from channelmart.sources.files import image_scan, read_parquet
 from channelmart.sources.folders import Folder
 from channelmart.sources.lake import Layout
 from channelmart.sources.warehouse import Warehouse
+from channelmart.streaming.ingest import incremental_ingest, stream_images
 from channelmart.tables import DETECTOR_OUTPUTS, MARTS, STORED_TABLES
 
 # A command returns rows to show, whether its checks passed, or nothing.
@@ -42,6 +43,7 @@ _OPTIONS = {
         "help": "a .parquet of recorded replies, or module:function from session to detector",
     },
     "--rescore": {"action": "store_true", "help": "also score images that already have rows"},
+    "--every": {"help": "keep running and look this often, such as '5 minutes'"},
     "--csv": {"required": True, "help": "folder of detection CSV files"},
     "--into": {"required": True, "help": "folder for the columnar copy"},
     "--limit": {"type": int, "help": "number of results, 1 to 100"},
@@ -73,6 +75,12 @@ def _load_lake(spark: SparkSession, args: Namespace) -> None:
     lake_load.load_lake(spark, [lake], args.warehouse, args.run_time)
 
 
+def _stream_lake(spark: SparkSession, args: Namespace) -> None:
+    """Load lake files as they land."""
+    lake = lake_load.Lake(args.lake, args.layout)
+    incremental_ingest(spark, lake, args.warehouse, every=args.every).awaitTermination()
+
+
 def _compact_lake(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the lake as Parquet, by scrape date."""
     lake_load.compact_lake(spark, lake_load.Lake(args.lake, args.layout), args.into)
@@ -85,6 +93,12 @@ def _enrich(spark: SparkSession, args: Namespace) -> None:
     enrichment.enrich_images(spark, args.images, args.warehouse, detector, args.run_time, **options)
 
 
+def _stream_images(spark: SparkSession, args: Namespace) -> None:
+    """Score images as they land."""
+    images, detector = image_scan(spark, args.images, streaming=True), _detector(spark, args)
+    stream_images(images, args.warehouse, detector, every=args.every).awaitTermination()
+
+
 def _load_csv(spark: SparkSession, args: Namespace) -> None:
     """Load detection CSV files, each whole or not at all."""
     enrichment.load_detection_csvs(spark, args.csv, args.warehouse, args.run_time)
@@ -188,8 +202,10 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     ),
     "land": (_land, "--exports --channel-lists --since --landing"),
     "load-lake": (_load_lake, "--lake --layout --warehouse"),
+    "stream-lake": (_stream_lake, "--lake --layout --every --warehouse"),
     "compact-lake": (_compact_lake, "--lake --layout --into"),
     "enrich": (_enrich, "--images --detector --rescore --csv --warehouse"),
+    "stream-images": (_stream_images, "--images --detector --every --warehouse"),
     "load-csv": (_load_csv, "--csv --warehouse"),
     "export-csv": (_export_csv, "--warehouse --csv"),
     "build": (_build, "--warehouse"),

@@ -46,7 +46,9 @@ def list_tree(spark: SparkSession, uri: str) -> DataFrame:
                 found = system.get_file_info(FileSelector(folder))
                 paths = pa.array([entry.path for entry in found], pa.utf8())
                 kinds = pa.array([entry.type.name for entry in found], pa.utf8())
-                times = pa.array([entry.mtime for entry in found], pa.timestamp("us", "UTC"))
+                # Whole milliseconds, so that a file has the same time here as in a stream.
+                micros = [(entry.mtime_ns or 0) // 10**6 * 1_000 for entry in found]
+                times = pa.array(micros, pa.timestamp("us", "UTC"))
                 entries = pa.table({"path": paths, "kind": kinds, "modified_at": times})
                 yield from entries.to_batches(_ENTRIES_PER_BATCH)
 

@@ -20,7 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     os.environ["TZ"] = "UTC"
     time.tzset()
     session = build_session(
-        "local[*]",
+        "local[*, 2]",  # A failed task is tried once more, as on a cluster.
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",

@@ -88,6 +88,15 @@ def test_a_report_on_a_missing_warehouse_is_refused(run, capsys):
     assert "there is no warehouse" in capsys.readouterr().err
 
 
+def test_streams_and_batch_runs_share_their_memory(spark, tmp_path, run):
+    assert run("stream-lake", "lake warehouse") == run("load-lake", "lake warehouse") == 0
+    assert run("enrich", "images detector csv warehouse") == 0
+    assert run("stream-images", "images detector warehouse") == 0
+    assert stored(spark, tmp_path, "raw_messages", "message_text") == ["collected"]
+    assert stored(spark, tmp_path, "raw_detections", "detected_class") == ["bottle"]
+    assert stored(spark, tmp_path, "quarantine", "file_path") == ["z/cut.json"]
+
+
 def test_the_single_commands(spark, tmp_path, run, capsys, caplog, data_dir):
     def printed(*command, **options):
         assert run(*command, **options) == 0

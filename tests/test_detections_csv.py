@@ -93,6 +93,13 @@ def test_the_load_of_a_snapshot_matches_python(spark, data_dir):
     loaded = in_order(queries.detections_csv_load(spark, folder))
     assert sorted(loaded, key=str) == sorted(expected, key=str)
 
+    rejected = sorted(path for path, text in files if read_with_python(text) is None)
+    verdicts = queries.detections_csv_scan(spark, folder)
+    assert values(verdicts.dropna(subset="reason"), "file_path") == rejected
+    audit = queries.load_audit(spark, folder)
+    assert values(audit.where("status = 'rejected'"), "source_file") == rejected
+    assert values(audit.where("status = 'total'"), "inserted", "skipped") == [(len(expected), 0)]
+
 
 def test_an_export_reads_back_without_loss(spark, tmp_path):
     time = at("2025-06-01 10:00:00.000001")

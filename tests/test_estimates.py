@@ -55,6 +55,18 @@ def test_quantiles_stand_near_their_ranks(spark, folder):
             assert estimate in [v for n, v in ranked if abs(n - share * count) <= 0.005 * count + 1]
 
 
+def test_frequent_terms_keep_their_error_bounds(spark, folder):
+    counts = f"SELECT {TYPE_SQL} AS kind, term, count(*) AS n FROM ({TERMS_SQL}) GROUP BY ALL"
+    exact = sql_rows(f"SELECT *, (sum(n) OVER (PARTITION BY kind))::BIGINT FROM ({counts})", folder)
+    found = {row[:2]: row[2:] for row in in_order(estimates.approx_frequent_terms(spark, folder))}
+    for kind, term, count, total in exact:
+        if (kind, term) in found:
+            assert count >= 0.001 * total
+            assert found[kind, term] == (pytest.approx(count, abs=0.001 * total), total)
+        else:
+            assert count < 0.002 * total
+
+
 def test_frequent_terms_stand_out_of_more_terms_than_the_sketch_holds(spark):
     planted = {"leader": 30_000, "barely": 600, "toofew": 299}
     text = F.concat(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from datetime import date
 from random import Random
 
@@ -11,10 +12,13 @@ import pytest
 from channelmart.analytics.monitoring import lake_schema_drift
 from channelmart.plans.lake_load import Lake, compact_lake, load_lake
 from channelmart.plans.landing import land_posts
+from channelmart.queries.lake import TYPED_RECORDS_SQL, lake_records
+from channelmart.queries.snapshot import read
 from channelmart.sources import lake
 from channelmart.sources.verdicts import file_verdicts, rejected_files
 from channelmart.sources.warehouse import table_scan
 from channelmart.tables import CHANNEL_LISTS, LAKE_FILES, MESSAGE_FIELDS, POST_EXPORTS
+from tests.compare import assert_matches_sql
 from tests.helpers import (
     NOW,
     Stopped,
@@ -99,6 +103,18 @@ def test_absent_keys_get_defaults_and_numbers_are_rounded(spark):
     assert list(map(json.loads, in_order(records, "raw_json"))) == list(map(json.loads, cases))
 
 
+def test_the_records_of_a_snapshot_are_typed_and_kept_whole(spark, data_dir):
+    folder = f"{data_dir}/sf0.1"
+    records = lake_records(spark, folder)
+    assert_matches_sql(records.drop("raw_json"), TYPED_RECORDS_SQL, folder)
+
+    kept = defaultdict(list)
+    for path, _, raw_json in values(records, "source_file", "record_pos", "raw_json"):
+        kept[path].append(json.loads(raw_json))
+    texts = dict(in_order(read(spark, folder, LAKE_FILES), "file_path", "file_text"))
+    assert all(json.loads(texts[path]) in (whole, whole[0]) for path, whole in kept.items())
+
+
 def test_long_files_are_judged_whole_although_typed_in_pieces(spark):
     good = [{"views": n} for n in range(4_001)]
     texts = [json.dumps(good), json.dumps([{"views": "x"}, *good, {"views": "y"}]), "{}"]
