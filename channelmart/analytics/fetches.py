@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from channelmart.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, micros_between
 from channelmart.operators.marts import channel_type
 from channelmart.operators.ordering import OrderedGroups, top_per_group
+from channelmart.operators.skew import join_lookup
 from channelmart.session import materialize
 from channelmart.tables import POST_KEY
 
@@ -96,8 +97,6 @@ def deleted_posts(exports: DataFrame, fan_out: int = 64) -> DataFrame:
     posts = posts.join(places, ["channel_name", "scraped_at"]).select(
         *POST_KEY,
         "message_date",
-        "message_text",
-        "views",
         F.col("scraped_at").alias("last_seen"),
         (F.col("cursor") + 1).alias("cursor"),
     )
@@ -105,8 +104,13 @@ def deleted_posts(exports: DataFrame, fan_out: int = 64) -> DataFrame:
         posts = _advance(posts, levels[level], fan_out**level, fan_out)
 
     proofs = places.withColumnRenamed("scraped_at", "missing_since")
-    found = posts.join(proofs, ["channel_name", "cursor"])
-    return found.select(*posts.drop("cursor").columns, "missing_since")
+    last_row = [*POST_KEY, "last_seen"]
+    found = posts.join(proofs, ["channel_name", "cursor"]).select(*last_row, "missing_since")
+    # Texts are fetched only now, so that they need not travel through the search.
+    rows = join_lookup(exports.withColumnRenamed("scraped_at", "last_seen"), found, last_row)
+    return rows.select(
+        *POST_KEY, "message_date", "message_text", "views", "last_seen", "missing_since"
+    ).distinct()
 
 
 def _reach_tree(fetches: DataFrame, fan_out: int) -> list[DataFrame]:

@@ -12,9 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelmart.operators.skew import join_lookup
-from channelmart.session import materialize
-
-_LEVELS_PER_MERGE = 16
+from channelmart.session import materialize, scratch_folder
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -76,21 +74,19 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
 
 def breadth_first(edges: DataFrame, start: str) -> DataFrame:
     """Each ``node`` reachable from the start, its fewest ``hops`` and its smallest predecessor."""
+    spark = edges.sparkSession
     edges = materialize(edges.select("source", "target"))
-    origin = edges.sparkSession.range(1, numPartitions=1).select(
-        F.lit(start).alias("node"),
-        F.lit(0).alias("hops"),
-        F.lit(None).cast("string").alias("reached_from"),
-    )
-    frontier = reached = materialize(origin)
-    for hops in count(1):
-        followed = edges.join(frontier.select(F.col("node").alias("source")), "source", "semi")
-        offered = followed.groupBy(F.col("target").alias("node")).agg(
-            F.lit(hops).alias("hops"), F.min("source").alias("reached_from")
-        )
-        frontier = materialize(offered.join(reached.select("node"), "node", "anti"))
+    levels = scratch_folder(spark, "levels")
+    reader = spark.read.schema("node string, reached_from string, hops int")
+    found = spark.range(1, numPartitions=1).select(F.lit(start).alias("node"))
+    for hops in count():
+        found.write.parquet(f"{levels}/hops={hops}")
+        frontier, reached = reader.parquet(f"{levels}/hops={hops}"), reader.parquet(levels)
         if frontier.isEmpty():
-            return reached
-        reached = reached.unionByName(frontier)
-        if hops % _LEVELS_PER_MERGE == 0:
-            reached = materialize(reached)
+            return reached.select("node", "hops", "reached_from")
+        found = (
+            edges.join(frontier.select(F.col("node").alias("source")), "source", "semi")
+            .groupBy(F.col("target").alias("node"))
+            .agg(F.min("source").alias("reached_from"))
+            .join(reached.select("node"), "node", "anti")
+        )

@@ -47,9 +47,10 @@ def lake_json_write(messages: DataFrame, root: str) -> None:
     slug = channel_slug(F.col("channel_name"))
     fits = F.length(F.url_encode(slug)) <= _LONGEST_FOLDER_NAME
     folder_name = F.when(fits, slug).otherwise(F.sha2(slug, 256))
+    # Opening the files costs more than filling them, so the write gets a full-width shuffle.
     (
         messages.select(*MESSAGE_FIELDS, "scrape_date", folder_name.alias("channel_slug"))
-        .repartition(shuffle_tasks(messages), "channel_name", "scrape_date")
+        .repartition(shuffle_tasks(messages), "scrape_date", "channel_slug", "channel_name")
         .write.partitionBy("scrape_date", "channel_slug")
         .options(partitionOverwriteMode="dynamic", **_JSON_OPTIONS, **_NO_CHECKSUM_FILES)
         .json(root, mode="overwrite")

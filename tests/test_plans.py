@@ -6,17 +6,24 @@ import re
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from channelmart.queries.catalog import all_queries
-from channelmart.sources import verdicts
 from tests.helpers import plan_of, settings
 
 
 @pytest.fixture
 def plan(spark, data_dir):
+    """The plans of the tables that a query writes on its way, and that of its result."""
+
     def of(name):
-        with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-            return plan_of(all_queries()[name](spark, f"{data_dir}/sf0.001"))
+        write = mock.patch.object(
+            DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet
+        )
+        with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}), write as writes:
+            result = all_queries()[name](spark, f"{data_dir}/sf0.001")
+            written = [call.args[0]._df for call in writes.call_args_list]
+            return "\n".join(map(plan_of, [*written, result]))
 
     return of
 
@@ -38,11 +45,8 @@ def test_profiling_parses_lake_files_once(plan):
     assert plan("lake_schema_drift").count("from_json") == 1
 
 
-def test_short_lake_files_are_split_and_typed_once_without_a_shuffle(plan, monkeypatch):
-    written = mock.Mock(wraps=verdicts.materialize)
-    monkeypatch.setattr(verdicts, "materialize", written)
-    plan("lake_records")
-    [text] = [plan_of(*call.args) for call in written.call_args_list]
+def test_short_lake_files_are_split_and_typed_once_without_a_shuffle(plan):
+    text = plan("lake_records")
     assert "Exchange" not in text
     assert text.count("from_json") == 3
 
@@ -67,3 +71,10 @@ def test_top_rows_are_cut_before_the_shuffle(plan, name):
 @pytest.mark.parametrize("name", ["dim_channels", "fct_messages", "viral_posts", "visual_content"])
 def test_no_table_passes_through_one_task(plan, name):
     assert "SinglePartition" not in plan(name)
+
+
+@pytest.mark.parametrize(
+    "name", ["saved_search_results", "term_spelling_variants", "similar_channels", "deleted_posts"]
+)
+def test_matching_is_done_by_equi_joins(plan, name):
+    assert not re.search("NestedLoop|Cartesian", plan(name))
