@@ -11,7 +11,7 @@ from channelmart.analytics import sketches
 from channelmart.logs import log_summary
 from channelmart.models import captions, channel_types, forecast, segments, topics, views
 from channelmart.plans.upkeep import summarize_months
-from channelmart.queries.snapshot import AS_OF, read, read_posts, trial_warehouse
+from channelmart.queries.snapshot import AS_OF, read, read_posts, read_texts, trial_warehouse
 from channelmart.session import materialize
 from channelmart.tables import RAW_DETECTIONS, RAW_MESSAGES
 
@@ -34,12 +34,12 @@ def approx_view_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_frequent_terms(spark: SparkSession, folder: str) -> DataFrame:
     """The dominant terms of each channel type."""
-    return sketches.frequent_terms(read_posts(spark, folder))
+    return sketches.frequent_terms(read_texts(spark, folder))
 
 
 def channel_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Each channel's type as learned from its posts. Logs the held-out accuracy per type."""
-    predictions = materialize(channel_types.classify_channels(read_posts(spark, folder)))
+    predictions = materialize(channel_types.classify_channels(read_texts(spark, folder)))
     log_summary(log, "held-out channels", channel_types.accuracy_by_type(predictions))
     return predictions
 
@@ -48,7 +48,7 @@ def views_prediction(
     spark: SparkSession, folder: str, train_before: datetime = TRAIN_BEFORE
 ) -> DataFrame:
     """The predicted views of later posts. Logs the error of the model and of a baseline."""
-    predictions = materialize(views.predict_views(read_posts(spark, folder), train_before))
+    predictions = materialize(views.predict_views(read_texts(spark, folder), train_before))
     log_summary(log, "held-out views", views.prediction_errors(predictions))
     return predictions.drop("baseline_views")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from channelmart.analytics import competitors, prices
 from channelmart.defaults import STOPWORDS
-from channelmart.queries.snapshot import POSTS_SQL, read_posts, sql_list
+from channelmart.queries.snapshot import POSTS_SQL, read_texts, sql_list
 
 QUOTES_SQL = f"""
 SELECT * FROM (
@@ -25,7 +25,7 @@ SELECT * FROM (
 
 def price_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """The latest advertised price of each product across channels."""
-    return prices.price_comparison(prices.price_quotes(read_posts(spark, folder)))
+    return prices.price_comparison(prices.price_quotes(read_texts(spark, folder)))
 
 
 PRICE_COMPARISON_SQL = f"""
@@ -42,7 +42,7 @@ FROM (
 
 def price_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Each time that a channel raised or cut the price of a product."""
-    return prices.price_changes(prices.price_quotes(read_posts(spark, folder)))
+    return prices.price_changes(prices.price_quotes(read_texts(spark, folder)))
 
 
 PRICE_CHANGES_SQL = f"""
@@ -59,4 +59,4 @@ FROM (
 
 def similar_channels(spark: SparkSession, folder: str) -> DataFrame:
     """Each channel's five closest competitors by the products that both put a price on."""
-    return competitors.similar_channels(prices.price_quotes(read_posts(spark, folder)))
+    return competitors.similar_channels(prices.price_quotes(read_texts(spark, folder)))

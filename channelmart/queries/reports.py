@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from channelmart.defaults import IMAGE_CATEGORIES, SEARCH_RESULTS
 from channelmart.operators import marts, reports
 from channelmart.queries.marts import CHANNEL_STATS_SQL, DIM_DATES_SQL, FCT_MESSAGES_SQL
-from channelmart.queries.snapshot import POSTS_SQL, TERMS_SQL, TYPE_SQL, read, read_posts
+from channelmart.queries.snapshot import POSTS_SQL, TERMS_SQL, TYPE_SQL, read, read_posts, read_texts
 from channelmart.tables import RAW_DETECTIONS
 
 CHANNEL = "ZelvoraPharmaHub"
@@ -16,7 +16,7 @@ KEYWORD = "vitamin"
 
 def tokenize(spark: SparkSession, folder: str) -> DataFrame:
     """Every occurrence of a term in a post."""
-    return reports.tokenize(read_posts(spark, folder)).select("raw_id", "channel_name", "term")
+    return reports.tokenize(read_texts(spark, folder)).select("raw_id", "channel_name", "term")
 
 
 TOKENIZE_SQL = f"SELECT raw_id, channel_name, term FROM ({TERMS_SQL})"
@@ -24,7 +24,7 @@ TOKENIZE_SQL = f"SELECT raw_id, channel_name, term FROM ({TERMS_SQL})"
 
 def term_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The full table of terms."""
-    return reports.term_counts(read_posts(spark, folder))
+    return reports.term_counts(read_texts(spark, folder))
 
 
 TERM_COUNTS_SQL = f"""
@@ -37,7 +37,7 @@ FROM ({TERMS_SQL}) GROUP BY term
 
 def top_terms(spark: SparkSession, folder: str, limit: int = 10) -> DataFrame:
     """The most mentioned terms."""
-    return reports.top_terms(read_posts(spark, folder), limit)
+    return reports.top_terms(read_texts(spark, folder), limit)
 
 
 TOP_TERMS_SQL = f"SELECT term, mention_count FROM ({TERM_COUNTS_SQL}) ORDER BY 2 DESC, 1 LIMIT 10"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from channelmart.defaults import CHANNEL_RULES, FALLBACK_CHANNEL_TYPE, STOPWORDS
 from channelmart.operators.staging import stg_messages
 from channelmart.session import scratch_folder
-from channelmart.sources.files import image_scan, read_parquet
+from channelmart.sources.files import image_scan, read_parquet, use_all_cores
 from channelmart.sources.warehouse import Warehouse
 from channelmart.tables import IMAGE_FILES, RAW_MESSAGES, Table
 
@@ -30,6 +30,11 @@ def read_posts(spark: SparkSession, folder: str) -> DataFrame:
     return stg_messages(read(spark, folder, RAW_MESSAGES), AS_OF)
 
 
+def read_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The posts, for a query that works hard on every text."""
+    return use_all_cores(read_posts(spark, folder), path_of(folder, RAW_MESSAGES), "raw_id")
+
+
 def read_images(spark: SparkSession, folder: str) -> DataFrame:
     return image_scan(spark, path_of(folder, IMAGE_FILES))
 

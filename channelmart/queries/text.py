@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from channelmart.analytics import search, terms
-from channelmart.queries.snapshot import POSTS_SQL, TERMS_SQL, read, read_posts, sql_list
+from channelmart.queries.snapshot import POSTS_SQL, TERMS_SQL, read, read_texts, sql_list
 from channelmart.tables import SAVED_SEARCHES
 
 SEARCH_TERMS = ("vitamin", "zinc", "syrup")
@@ -23,7 +23,7 @@ WHERE length(search_text) >= 2
 def saved_search_results(spark: SparkSession, folder: str) -> DataFrame:
     """The newest matches of every saved search."""
     searches = read(spark, folder, SAVED_SEARCHES)
-    return search.saved_search_results(read_posts(spark, folder), searches)
+    return search.saved_search_results(read_texts(spark, folder), searches)
 
 
 SAVED_SEARCH_RESULTS_SQL = f"""
@@ -41,7 +41,7 @@ def ranked_search(
     spark: SparkSession, folder: str, search_terms: Sequence[str] = SEARCH_TERMS
 ) -> DataFrame:
     """The twenty posts most relevant to some terms."""
-    return search.ranked_search(read_posts(spark, folder), search_terms)
+    return search.ranked_search(read_texts(spark, folder), search_terms)
 
 
 RANKED_SEARCH_SQL = f"""
@@ -66,7 +66,7 @@ FROM (
 
 def trending_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Each week's ten fastest rising terms."""
-    return terms.trending_terms(read_posts(spark, folder))
+    return terms.trending_terms(read_texts(spark, folder))
 
 
 TRENDING_TERMS_SQL = f"""
@@ -90,7 +90,7 @@ FROM compared WHERE posts >= 3 AND posts > previous_posts QUALIFY term_rank <= 1
 
 def channel_distinctive_terms(spark: SparkSession, folder: str) -> DataFrame:
     """The five terms that set each channel apart."""
-    return terms.channel_distinctive_terms(read_posts(spark, folder))
+    return terms.channel_distinctive_terms(read_texts(spark, folder))
 
 
 CHANNEL_DISTINCTIVE_TERMS_SQL = f"""
@@ -111,7 +111,7 @@ FROM usage WHERE channel_count < channels QUALIFY term_rank <= 5
 
 def term_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Terms that share posts far more often than chance."""
-    return terms.term_pairs(read_posts(spark, folder))
+    return terms.term_pairs(read_texts(spark, folder))
 
 
 TERM_PAIRS_SQL = f"""
@@ -128,7 +128,7 @@ GROUP BY 1, 2, 3, 4 HAVING count(*) >= 10 AND count(*) * max(a.total) >= 2 * a.p
 
 def term_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Misspelled terms and their common spelling."""
-    return terms.term_spelling_variants(read_posts(spark, folder))
+    return terms.term_spelling_variants(read_texts(spark, folder))
 
 
 TERM_SPELLING_VARIANTS_SQL = f"""

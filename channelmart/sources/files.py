@@ -24,6 +24,7 @@ from channelmart.tables import DETECTION_CSV_FILES, IMAGE_FILES, LAKE_FILES, Tab
 log = logging.getLogger(__name__)
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_SMALL_FILE, _ROW_GROUP = 8 * 2**20, 128 * 2**20
 
 
 def read_parquet(
@@ -34,6 +35,18 @@ def read_parquet(
     return (spark.readStream if streaming else spark.read).schema(table.ddl).parquet(path)
 
 
+def use_all_cores(rows: DataFrame, path: str, key: str) -> DataFrame:
+    """Deal out rows by a unique key if their file would keep most cores idle during heavy work.
+
+    Parquet is split by row group, and a mid-sized single file often has just one. Small files are
+    not worth the shuffle, and large tables have splits enough.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    is_mid_sized = _SMALL_FILE < Folder(spark, path).size_as_file() < _ROW_GROUP * cores / 2
+    return rows.repartition(cores, key) if is_mid_sized else rows
+
+
 def lake_files(
     spark: SparkSession, root: str, *, seen: DataFrame | None = None, streaming: bool = False
 ) -> DataFrame:
@@ -86,7 +99,8 @@ def _read_tree(
     path, modified_at, content = table.columns
     is_wanted = has_extension(F.col(path), extensions) if extensions else F.lit(True)
     if root.rstrip("/").endswith(".parquet"):
-        return unseen(read_parquet(spark, root, table, streaming=streaming).where(is_wanted), seen)
+        packed = read_parquet(spark, root, table, streaming=streaming)
+        return use_all_cores(unseen(packed.where(is_wanted), seen), root, path)
 
     folder = Folder(configure(spark), root)
     if not streaming and not folder.exists():

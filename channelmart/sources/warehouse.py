@@ -74,10 +74,11 @@ class Warehouse:
         ]
 
     @contextmanager
-    def step(self, label: str) -> Iterator[Step]:
+    def step(self, label: str, *, forget: str | None = None) -> Iterator[Step]:
         """Publish everything written in the block together, unless the block raises.
 
-        Scratch tables made in the block are discarded with it.
+        Scratch tables made in the block are discarded with it. ``forget`` names an earlier step
+        that will never be asked about again, which keeps the manifest of an endless job small.
         """
         before = self._manifest()["tables"]
         step = Step(self.root)
@@ -91,6 +92,7 @@ class Warehouse:
                     raise RuntimeError(f"{name} was changed while '{label}' ran; run it again")
                 kept = [] if name in step.replaced else tables.get(name, [])
                 tables[name] = [*kept, folder]
+            manifest["steps"].pop(forget, None)
             manifest["steps"][label] = step.folders
             manifest["version"] += 1
             self._manifests.publish_text(f"{manifest['version']:010d}.json", json.dumps(manifest))

@@ -40,12 +40,12 @@ def start_stream(
         warehouse = Warehouse(batch.sparkSession, warehouse_root)
         # The id lasts as long as the saved progress, with which batch numbers would start anew.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        label = f"{name} {query_id} batch {batch_id}"
+        label, previous = (f"{name} {query_id} batch {n}" for n in (batch_id, batch_id - 1))
         if warehouse.is_done(label):
             # The stream's own state still has to take the batch in.
             batch.write.format("noop").mode("append").save()
             return
-        with warehouse.step(label) as step:
+        with warehouse.step(label, forget=previous) as step:
             handle(warehouse, step, batch, batch_id)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}

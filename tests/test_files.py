@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from channelmart.sources import files, walk
-from tests.helpers import values, write_tree
+from tests.helpers import plan_of, values, write_tree
 
 IMAGES = {"a b/1.jpg": b"1", 'ሰላም/x%20 "y", [z].png': b"2", "a/old/3.webp": b"3"}
 OTHERS = {"a/4.JPG": b"4", "a/5.gif": b"5", "a/6.jpg.tmp": b"6", "a/.7.jpg": b"7"}
@@ -48,3 +48,14 @@ def test_an_empty_or_missing_folder_has_no_files(spark, tmp_path, name):
 def test_a_single_file_can_be_named(spark, tmp_path):
     found = files.csv_files(spark, write_tree(tmp_path, {"run.csv": "a,b"}) + "/run.csv")
     assert values(found, "file_path", "file_text") == [("run.csv", "a,b")]
+
+
+@pytest.mark.parametrize(("small_file", "is_dealt_out"), [(10, True), (2**20, False)])
+def test_only_a_mid_sized_packed_tree_is_dealt_out(
+    spark, data_dir, monkeypatch, small_file, is_dealt_out
+):
+    path = f"{data_dir}/sf0.001/detection_csv_files.parquet"
+    monkeypatch.setattr(files, "_SMALL_FILE", small_file)
+    found = files.csv_files(spark, path)
+    assert ("Exchange" in plan_of(found)) == is_dealt_out
+    assert values(found) == values(spark.read.parquet(path))
