@@ -18,7 +18,7 @@ from channelmart.operators.ordering import with_new_ids
 from channelmart.operators.unions import union_all
 from channelmart.sources.files import lake_files
 from channelmart.sources.lake import Layout, lake_json_scan, parse_files, raw_project
-from channelmart.sources.verdicts import rejected_files
+from channelmart.sources.verdicts import file_verdicts, rejected_files
 from channelmart.sources.warehouse import Step, Warehouse, run_label
 from channelmart.tables import LOAD_AUDIT, QUARANTINE, RAW_MESSAGES
 
@@ -104,15 +104,14 @@ def quarantine_lake(
 def compact_lake(spark: SparkSession, lake: Lake, folder: str) -> DataFrame:
     """Rewrite a lake as Parquet in ``<folder>/records``, and return that table.
 
-    The scrape dates found in the lake are replaced and others stay. ``<folder>/rejected_files``
-    lists the files that were left out. The lake itself is only read.
+    ``<folder>/files`` lists every file with its number of records, or why it was left out. In
+    both tables the scrape dates written are replaced and others stay. The lake is only read.
     """
     parsed = lake_json_scan(spark, *lake)
-    dated = parsed.withColumn("scrape_date", path_date(F.col("file_path")))
-    records = raw_project(dated, "scrape_date")
-    # Rebalancing gathers a quiet day into one file and spreads a busy day over several.
-    writer = records.hint("rebalance", "scrape_date").write.partitionBy("scrape_date")
-    writer.option("partitionOverwriteMode", "dynamic").parquet(f"{folder}/records", "overwrite")
-    rejected = rejected_files(parsed).drop("file_text")
-    rejected.write.parquet(f"{folder}/rejected_files", "overwrite")
+    records = raw_project(parsed).withColumn("scrape_date", path_date(F.col("source_file")))
+    files = file_verdicts(parsed).withColumn("scrape_date", path_date(F.col("file_path")))
+    for name, rows in {"records": records, "files": files}.items():
+        # Rebalancing gathers a quiet day into one file and spreads a busy day over several.
+        writer = rows.hint("rebalance", "scrape_date").write.partitionBy("scrape_date")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(f"{folder}/{name}", "overwrite")
     return spark.read.schema(records.schema).parquet(f"{folder}/records")

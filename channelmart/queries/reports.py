@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from channelmart.defaults import IMAGE_CATEGORIES, SEARCH_RESULTS
 from channelmart.operators import marts, reports
 from channelmart.queries.marts import CHANNEL_STATS_SQL, DIM_DATES_SQL, FCT_MESSAGES_SQL
-from channelmart.queries.snapshot import POSTS_SQL, TERMS_SQL, TYPE_SQL, read, read_posts, read_texts
+from channelmart.queries.snapshot import (
+    POSTS_SQL,
+    TERMS_SQL,
+    TYPE_SQL,
+    read,
+    read_posts,
+    read_texts,
+)
 from channelmart.tables import RAW_DETECTIONS
 
 CHANNEL = "ZelvoraPharmaHub"

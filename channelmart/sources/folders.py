@@ -25,8 +25,8 @@ class Folder:
 
     def size_as_file(self) -> int:
         """The number of bytes if the path turns out to be a single file, and otherwise 0."""
-        status = self._files.getFileStatus(self._path)
-        return status.getLen() if status.isFile() else 0
+        is_file = self._files.isFile(self._path)
+        return self._files.getFileStatus(self._path).getLen() if is_file else 0
 
     def names(self) -> list[str]:
         return [entry.getPath().getName() for entry in self._files.globStatus(self._child("*"))]

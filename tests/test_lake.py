@@ -194,10 +194,12 @@ def test_a_load_keeps_first_versions_and_can_be_repeated(spark, tmp_path, small_
 def test_compaction_replaces_only_the_dates_that_it_writes(spark, tmp_path, small_lake):
     folder = str(tmp_path / "compacted")
     assert compact_lake(spark, small_lake, folder).count() == 6
-    assert spark.read.parquet(f"{folder}/rejected_files").count() == 3
+    rejected = spark.read.parquet(f"{folder}/files").dropna(subset="reason")
+    assert values(rejected, "reason") == ["bad_value", "syntax", "syntax"]
     newer = Lake(write_tree(tmp_path / "newer", {"2025-01-01/a.json": "{}", "undated.json": "{}"}))
     counts = compact_lake(spark, newer, folder).groupBy("scrape_date").count()
     assert values(counts) == [(None, 1), (date(2024, 12, 31), 3), (date(2025, 1, 1), 1)]
+    assert values(spark.read.parquet(f"{folder}/files"), "records") == [1, 1, 3]
 
 
 @pytest.fixture
