@@ -56,7 +56,7 @@ def term_pairs(
 ) -> DataFrame:
     """Pairs of terms that share at least ``min_posts`` posts, ``min_lift`` times as many as chance.
 
-    The result is exact, yet most pairs are never formed. Posts with equal terms are counted as
+    The result is exact, but hopeless pairs are not formed. Posts with equal terms are counted as
     one weighted basket. A term in fewer than ``min_posts`` posts cannot qualify, nor can one in
     more than a ``min_lift``-th of all posts, and both leave the baskets beforehand.
     """
@@ -150,7 +150,8 @@ def term_spelling_variants(posts: DataFrame, min_length: int = 6, ratio: int = 1
     counts = materialize(mention_counts(posts).where(F.length("term") >= min_length))
     keyed = counts.withColumn("key", F.explode(_meeting_keys(F.col("term"))))
     variants = keyed.toDF("variant_term", "variant_mentions", "key")
-    common = keyed.toDF("common_term", "common_mentions", "key")
+    # Spark sizes a table as it was before an explode, and would broadcast these keys too readily.
+    common = keyed.toDF("common_term", "common_mentions", "key").hint("merge")
     matches = variants.join(common.where(F.col("common_mentions") >= ratio), "key").where(
         (F.col("common_mentions") >= ratio * F.col("variant_mentions"))
         & (F.col("common_term") != F.col("variant_term"))

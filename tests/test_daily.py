@@ -7,6 +7,7 @@ import json
 import pytest
 
 from channelmart.cli import main
+from channelmart.operators.inference import model_detector
 from channelmart.sources.warehouse import table_scan
 from channelmart.tables import CHANNEL_LISTS, DETECTOR_OUTPUTS, POST_EXPORTS, RAW_MESSAGES
 from tests.helpers import Stopped, at, stop_at_publication, values, write_table, write_tree
@@ -97,6 +98,16 @@ def test_streams_and_batch_runs_share_their_memory(spark, tmp_path, run):
     assert stored(spark, tmp_path, "quarantine", "file_path") == ["z/cut.json"]
 
 
+def cup_detector(_spark):
+    return model_detector(lambda: lambda content: [(2, len(content) / 10)], {2: "cup"})
+
+
+def test_a_detector_can_be_named_by_its_function(spark, tmp_path, run):
+    assert run("enrich", "images csv warehouse", f"--detector={__name__}:cup_detector") == 0
+    found = stored(spark, tmp_path, "raw_detections", "detected_class", "confidence_score")
+    assert found == [("cup", 0.5)]
+
+
 def test_the_single_commands(spark, tmp_path, run, capsys, caplog, data_dir):
     def printed(*command, **options):
         assert run(*command, **options) == 0

@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from channelmart.analytics import prices
 from channelmart.operators import quality, reports
 from channelmart.plans import marts, upkeep
 from channelmart.sources.warehouse import Warehouse, table_scan
@@ -134,6 +135,12 @@ def test_search(stored, text, views):
     assert in_order(reports.search_messages(stored["fct_messages"], text), "views") == views
 
 
+def test_analyses_run_on_the_stored_fact(stored):
+    quotes = prices.price_quotes(stored["fct_messages"])
+    compared = prices.price_comparison(quotes, min_channels=1)
+    assert values(compared) == [("vitamin", 1, 250, 250, 250, "CityPharma")]
+
+
 def test_bad_requests_are_refused(stored):
     facts = stored["fct_messages"]
     with pytest.raises(ValueError, match="at least 2"):
