@@ -8,19 +8,22 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelmart.operators.skew import join_lookup
 from channelmart.session import materialize, scratch_folder
 
+_ITERATIONS_BY_NAME = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` on an undirected edge, with the smallest node of its ``component``.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
     first of its neighbourhood in a fresh hash order. The graph shrinks by a constant factor each
-    time, so even a long chain needs only logarithmically many iterations.
+    time, so even a long chain needs only logarithmically many iterations. The first iterations
+    use the order of the names instead, in which a star around its smallest node merges at once.
     """
     merges = []
     links = materialize(edges.select("source", "target"))
@@ -42,9 +45,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _first_in_neighbourhood(links: DataFrame, seed: int) -> DataFrame:
+    def rank(end: str) -> Column:
+        return F.lit(0) if seed < _ITERATIONS_BY_NAME else F.xxhash64(F.lit(seed), end)
+
     ranked = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("name"))
-        for end in ("source", "target")
+        F.struct(rank(end).alias("rank"), F.col(end).alias("name")) for end in ("source", "target")
     ]
     offers = links.select(F.explode(F.array("source", "target")), F.least(*ranked))
     return offers.toDF("node", "offer").groupBy("node").agg(F.min("offer")["name"].alias("root"))
