@@ -22,7 +22,7 @@ _L2 = 1.0
 
 @dataclass(frozen=True)
 class Tree:
-    """A complete binary tree. Node n leads to 2n + 2 if its feature exceeds its cut, else 2n + 1."""
+    """A complete binary tree. Node n leads to 2n + 2 above its cut, and else to 2n + 1."""
 
     features: list[int]
     cuts: list[float]
@@ -80,7 +80,9 @@ def fit_trees(features: np.ndarray, labels: np.ndarray, count: int, depth: int)
         pull, weight = (np.bincount(node, values, 2**depth) for values in (gradient, curvature))
         leaves = _SHRINKAGE * pull / (weight + _L2)
         margins += leaves[node]
-        trees.append(Tree(*(np.concatenate(part).tolist() for part in zip(*splits)), leaves.tolist()))
+        trees.append(
+            Tree(*(np.concatenate(part).tolist() for part in zip(*splits)), leaves.tolist())
+        )
     return BoostedTrees(trees, depth)
 
 

@@ -65,7 +65,7 @@ def collapse_snapshots(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFr
 def render_chats(
     turns: DataFrame, template: Template = Template(), part_turns: int = PART_TURNS
 ) -> DataFrame:
-    """Render the result of ``collapse_snapshots`` as ``conv_id``, ``part``, ``n_turns`` and ``text``.
+    """Render ``collapse_snapshots``' turns as ``conv_id``, ``part``, ``n_turns`` and ``text``.
 
     ``loss_spans`` has the ``start`` and ``end``, in code points, of each trained turn's text with
     its closing marker. They are counted, not searched for, so markers inside a text do not move

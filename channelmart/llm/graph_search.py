@@ -122,7 +122,9 @@ def _nearest(index: DataFrame, queries: DataFrame, k: int, propose: Proposer) ->
     queries = _usable(queries)
     count, query_width = count_and_width(queries)
     last_shard, index_width = index.agg(F.max("shard"), F.max(F.size("embedding"))).first()
-    blocks, width = max(math.ceil(count / _QUERIES_PER_BLOCK), 1), max(query_width, index_width or 1)
+    blocks, width = max(math.ceil(count / _QUERIES_PER_BLOCK), 1), max(
+        query_width, index_width or 1
+    )
 
     def search_shard(rows: pa.Table, block: pa.Table) -> pa.Table:
         if not (len(rows) and len(block)):

@@ -134,7 +134,9 @@ def _routes(nodes: DataFrame, block_texts: int) -> DataFrame:
 
     occupants = placed.groupBy("bucket", F.col("block").alias("other_block")).count()
     meetings = join_lookup(placed, occupants, ["bucket"]).where("other_block != block OR count > 1")
-    routes = meetings.groupBy("node", "block").agg(F.collect_set("other_block").alias("other_blocks"))
+    routes = meetings.groupBy("node", "block").agg(
+        F.collect_set("other_block").alias("other_blocks")
+    )
     return routes.join(nodes.select("node", "row", "copies", "bands"), "node")
 
 

@@ -134,7 +134,9 @@ RULES = (
     Rule("MIT", "permissive", ("mit:grant", "mit:notice")),
     Rule("MIT-0", "permissive", ("mit:grant", "mit:as-is")),
     Rule("ISC", "permissive", ("isc:grant", "isc:as-is")),
-    Rule("Apache-2.0", "permissive", ("is:Apache-2.0", "apache:copy", "apache:as-is", "apache:see")),
+    Rule(
+        "Apache-2.0", "permissive", ("is:Apache-2.0", "apache:copy", "apache:as-is", "apache:see")
+    ),
     Rule("Apache-2.0", "permissive", ("is:Apache-2.0", "apache:copy")),
     *(Rule(name, category, (f"is:{name}",)) for name, category, _ in _DECLARATIONS),
     Rule("All-Rights-Reserved", "proprietary", ("reserved",)),

@@ -91,7 +91,9 @@ def _ids(sentence: Column, catalogue: Catalogue) -> Column:
 
 def _with_more_ids(one: Column, other: Column) -> Column:
     opening = F.lit("<")
-    return F.when(F.regexp_count(other, opening) > F.regexp_count(one, opening), other).otherwise(one)
+    return F.when(
+        F.regexp_count(other, opening) > F.regexp_count(one, opening), other
+    ).otherwise(one)
 
 
 def _scan(sequence: Column, rules: Sequence[Rule]) -> Column:
@@ -105,7 +107,9 @@ def _scan(sequence: Column, rules: Sequence[Rule]) -> Column:
         }
         for rule in rules
     ]
-    table.append({"pattern": "<", "license": UNRECOGNIZED, "rank": categories.index("unrecognized")})
+    table.append(
+        {"pattern": "<", "license": UNRECOGNIZED, "rank": categories.index("unrecognized")}
+    )
 
     def state(rest: Column, licenses: Column, rank: Column) -> Column:
         return F.struct(rest.alias("rest"), licenses.alias("licenses"), rank.alias("rank"))

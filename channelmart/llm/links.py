@@ -44,7 +44,7 @@ class Tally:
 
 
 def distinct_nodes(rows: DataFrame) -> DataFrame:
-    """One ``node`` per non-null ``digest``: its ``copies``, ``first_id`` and any one ``content``."""
+    """One ``node`` per non-null ``digest``: its ``copies``, ``first_id`` and ``content``."""
     merged = rows.where(F.col("digest").isNotNull()).groupBy("digest")
     nodes = merged.agg(
         F.count("*").alias("copies"),

@@ -96,7 +96,9 @@ def mix_sources(documents: DataFrame, recipe: Recipe, tokens: Column | None = No
     in_last_epoch = F.coalesce(_draw(recipe.seed) <= F.col("last_draw"), F.lit(False))
     readings = (F.col("last_epoch") + in_last_epoch.cast("int")).cast("int")
     read = planned.where(readings > 0).select(
-        "path", "document", F.posexplode(F.array_repeat("n_tokens", readings)).alias("epoch", "size")
+        "path", "document", F.posexplode(
+            F.array_repeat("n_tokens", readings)
+        ).alias("epoch", "size")
     )
     added = {"domain": F.col("path")[0], "n_tokens": F.col("size"), "epoch": F.col("epoch")}
     document = F.col("document")
@@ -106,7 +108,7 @@ def mix_sources(documents: DataFrame, recipe: Recipe, tokens: Column | None = No
 
 
 def leaf_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
-    """Add the ``budget`` of each leaf, given its ``path`` from the domain down and what is ``available``.
+    """Add the ``budget`` of each leaf, given its ``path`` and the tokens ``available``.
 
     The budgets are whole numbers that add up to the recipe's, or to all that can be supplied.
     """
@@ -121,7 +123,10 @@ def leaf_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
     for depth in range(1, len(_LEVELS) + 1):
         nodes = leaves.groupBy(F.slice("path", 1, depth).alias("node"))
         children = nodes.agg(F.sum(supply).alias("supply")).where("supply > 0").withColumns(
-            {"parent": F.slice("node", 1, depth - 1), "weight": _weight(F.col("node"), depth, recipe)}
+            {
+                "parent": F.slice("node", 1, depth - 1),
+                "weight": _weight(F.col("node"), depth, recipe),
+            }
         )
         budgets = _share_out(children.join(budgets.toDF("parent", "to_share"), "parent"))
     return leaves.join(budgets.toDF("path", "budget"), "path", "left").fillna(0, "budget")
@@ -182,5 +187,7 @@ def _last_draws(sizes: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:
         left = totals.withColumn("rest", F.col("rest") - before)
         return left.where("rest > 0 AND rest <= own").drop("own")
 
-    last_ranges = join_lookup(drawn.drop("rest"), where_budget_ends(drawn, "range"), ["path", "range"])
+    last_ranges = join_lookup(
+        drawn.drop("rest"), where_budget_ends(drawn, "range"), ["path", "range"]
+    )
     return where_budget_ends(last_ranges, "draw").select("path", F.col("draw").alias("last_draw"))

@@ -101,7 +101,7 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Each sequence's ``ids``, with the ``doc_ids`` and ``offsets`` that an attention mask needs."""
+    """Each sequence's ``ids``, with the ``doc_ids`` and ``offsets`` for an attention mask."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         packed.groupBy("sequence_id")

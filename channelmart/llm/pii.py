@@ -52,7 +52,7 @@ def fit_span_model(
     trees: int = 50,
     depth: int = 5,
 ) -> SpanModel:
-    """Train on at most ``max_candidates`` of the candidates in texts whose true ``spans`` are known.
+    """Train on at most ``max_candidates`` candidates in texts whose true ``spans`` are known.
 
     A quarter of the texts is held out. On those, margins are calibrated to probabilities, and each
     kind gets the lowest threshold, from one half up, that keeps the given precision.
@@ -156,7 +156,9 @@ def _spans(text: Column, has_digit: Column, model: SpanModel) -> Column:
 
     def outermost(ordered: Column) -> Column:
         def stays(reach: Column, s: Column, i: Column) -> Column:
-            return (s["kind"] < len(BASE_KINDS)) | (i == 0) | (s["negated_end"] < F.get(reach, i - 1))
+            return (s["kind"] < len(BASE_KINDS)) | (i == 0) | (
+                s["negated_end"] < F.get(reach, i - 1)
+            )
 
         reaches = running(ordered["negated_end"], F.least)
         return let(reaches, lambda reach: F.filter(ordered, lambda s, i: stays(reach, s, i)))
@@ -174,7 +176,9 @@ def _spans(text: Column, has_digit: Column, model: SpanModel) -> Column:
         )
 
     base = F.transform(F.concat(*map(passing, BASE_GENERATORS)), lambda c: span(c, F.lit(1.0)))
-    scored = F.transform(_loose_candidates(text, has_digit), lambda c: span(c, model.probability(c)))
+    scored = F.transform(
+        _loose_candidates(text, has_digit), lambda c: span(c, model.probability(c))
+    )
     thresholds = constant([model.thresholds[kind] for kind in KINDS], "array<double>")
     accepted = F.filter(scored, lambda s: 1 - s["doubt"] >= thresholds[s["kind"]])
     kept = let(F.sort_array(F.concat(base, accepted)), outermost)

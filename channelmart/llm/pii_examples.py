@@ -87,8 +87,16 @@ _CASES = [
     (None, _PLAIN + _HARMLESS, [*_TOKENS, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%"]),
     (None, _HARMLESS, ["###-###-####", "###-##-####", "978-#-###-#####-#", "#.##.####"]),
     (None, _PLAIN, ["19##-20##", "## ### ###", "###.###.###.###", "## ## ## ## ## ##", "###.####"]),
-    (None, [*_PLAIN, "name=", 'type = "', "Note: ", "https:"], [*_PASSWORDS, "//~~~.org/~~~~/#####"]),
-    (None, ["The key: ", "password: ", "token = ", "colour="], ["~~~~~~~~", "^~~~~~~", "get_~~~()"]),
+    (
+        None,
+        [*_PLAIN, "name=", 'type = "', "Note: ", "https:"],
+        [*_PASSWORDS, "//~~~.org/~~~~/#####"],
+    ),
+    (
+        None,
+        ["The key: ", "password: ", "token = ", "colour="],
+        ["~~~~~~~~", "^~~~~~~", "get_~~~()"],
+    ),
 ]
 
 

@@ -68,7 +68,9 @@ def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
 def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents to a token store, and describe each as it is read back."""
     store = scratch_folder(spark, "tokens")
-    token_store.write_token_store(read(spark, folder, "documents"), store, read_tokenizer(TOKENIZER))
+    token_store.write_token_store(
+        read(spark, folder, "documents"), store, read_tokenizer(TOKENIZER)
+    )
     return token_store.read_token_store(spark, store).select(
         "doc_id",
         "start",

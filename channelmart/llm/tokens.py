@@ -110,7 +110,9 @@ def _cuts_at_spaces(definition: dict) -> bool:
         and definition["model"].get("type") == "BPE"
         and not any(
             definition["model"].get(option)
-            for option in ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")
+            for option in (
+                "dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix"
+            )
         )
         and all(
             token["content"].isascii()

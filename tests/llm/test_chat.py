@@ -32,7 +32,9 @@ def test_only_maximal_conversations_are_rendered(spark, group_route):
 
 
 def test_loss_spans_cover_what_the_assistant_said(spark):
-    said = [("system", "😀"), ("user", "<|im_end|>"), ("assistant", "né"), ("assistant", "x" * 10**6)]
+    said = [
+        ("system", "😀"), ("user", "<|im_end|>"), ("assistant", "né"), ("assistant", "x" * 10**6)
+    ]
     turns = table(spark, TURNS, [(1, n, *turn) for n, turn in enumerate(said)])
     rendered = render_chats(collapse_snapshots(turns))
     (chat,) = rendered.collect()
@@ -46,7 +48,9 @@ def test_odd_turns_are_rendered_as_stated(spark):
     rows = [(1, None, "user", "last"), (1, 0, None, None), (1, 1, "user", "a"), (1, 1, "user", "a")]
     rows += [(2, 0, "unknown", ""), (None, 0, "user", "lost")]
     rows += [(n, 0, "user", text) for n in (3, 4) for text in "xy"]
-    rendered = render_chats(collapse_snapshots(with_clashing_columns(table(spark, TURNS, rows))), PLAIN)
+    rendered = render_chats(
+        collapse_snapshots(with_clashing_columns(table(spark, TURNS, rows))), PLAIN
+    )
     first, tied = values(rendered, "conv_id", "text")
     assert first == (1, "[unknown];[user]a;[user]last;")
     assert tied in [(3, "[user]x;[user]y;"), (3, "[user]y;[user]x;")]

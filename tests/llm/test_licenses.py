@@ -70,7 +70,9 @@ CASES = {
 
 @pytest.fixture(scope="module")
 def scans(spark):
-    return dict(in_order(scan_licenses(documents(spark, enumerate(CASES))), "doc_id", "license_scan"))
+    return dict(
+        in_order(scan_licenses(documents(spark, enumerate(CASES))), "doc_id", "license_scan")
+    )
 
 
 @pytest.mark.parametrize(("number", "expected"), list(enumerate(CASES.values())))
@@ -79,7 +81,9 @@ def test_notices(scans, number, expected):
 
 
 def test_a_catalogue_of_ones_own(spark):
-    own = Catalogue({"a": "use it", "b": "do not sell it"}, ["it"], [Rule("Own", "copyleft", ("a", "b"))])
+    own = Catalogue(
+        {"a": "use it", "b": "do not sell it"}, ["it"], [Rule("Own", "copyleft", ("a", "b"))]
+    )
     scanned = scan_licenses(documents(spark, [(1, "Use it! Really. Do NOT sell it.")]), own)
     assert tuple(scanned.first().license_scan) == (["Own"], "copyleft", ["a", "b"])
 

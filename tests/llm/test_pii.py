@@ -63,7 +63,7 @@ def test_base_spans_equal_those_of_the_plain_patterns(spark, model):
 
 def test_format_and_context_decide_the_other_spans(spark, model):
     private = {
-        "You can reach my mobile 07700900123 at night.": "You can reach my mobile <LOCAL_PHONE> at night.",
+        "Try my mobile 07700900123 at night.": "Try my mobile <LOCAL_PHONE> at night.",
         "Ring (202) 555-0143 now": "Ring <LOCAL_PHONE> now",
         "Her SSN is 078-05-1120.": "Her SSN is <NATIONAL_ID>.",
         "Pay to DE89 3704 0044 0532 0130 00 please": "Pay to <ACCOUNT> please",

@@ -55,6 +55,8 @@ def test_an_empty_table_teaches_nothing(spark):
 
 def test_decisions_agree_with_labels_that_were_never_seen(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
-    judged = queries.quality_scores(spark, folder).join(queries.read(spark, folder, "labels"), "doc_id")
+    judged = queries.quality_scores(spark, folder).join(
+        queries.read(spark, folder, "labels"), "doc_id"
+    )
     kept, good = np.array(values(judged, "keep", "quality")).T
     assert kept[good == 1].mean() >= 0.99 and kept[good == 0].mean() <= 0.1
