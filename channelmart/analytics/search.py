@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Sequence
 from functools import reduce
-from itertools import batched
 from operator import add, or_
 
-import ahocorasick
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +16,7 @@ from channelmart.functions.patterns import (
     fold_case,
     is_substring_pattern,
     like_pattern,
+    linear_regex,
     longest_literal,
 )
 from channelmart.functions.text import terms
@@ -30,64 +29,61 @@ log = logging.getLogger(__name__)
 
 POST_COLUMNS = ["raw_id", "channel_name", "message_id", "message_date"]
 
-# Together these bound what is sent to the executors for one pass over the posts.
-_ANCHOR_LENGTH = 32
-_ANCHORS_PER_PASS = 200_000
+_ANCHOR_SIZES = [0, 1, 3, 8]
+_BYTES_PER_PASS, _BYTES_PER_SEARCH = 32 * 2**20, 100
 
 # The usual BM25 constants: how fast repeats saturate, and how much length counts against a post.
 _K1, _B = 1.2, 0.75
 
 
 def search_matches(
-    posts: DataFrame, searches: DataFrame, anchors_per_pass: int = _ANCHORS_PER_PASS
+    posts: DataFrame, searches: DataFrame, bytes_per_pass: int = _BYTES_PER_PASS
 ) -> DataFrame:
     """A row per search with a long enough text and post that matches it.
 
-    Posts are not tried against every search. Each search has an anchor, a literal stretch that
-    all its matches contain. An Aho-Corasick automaton finds the anchors in a post in one pass over
-    its text, and only the searches with those anchors are checked against the whole pattern.
+    Posts are not tried against every search. Each search has an anchor, a few bytes that all its
+    matches contain, and is checked only where a post's bytes join with that anchor. The searches
+    are measured and broadcast in pages of a bounded size, so that matches are settled where a text
+    is read and only ids move.
     """
     pattern = like_pattern(F.col("search_text"))
-    anchored = searches.where(_has_usable_text()).select(
+    usable = searches.where(_has_usable_text()).select(
         "search_id",
-        pattern.alias("pattern"),
-        F.substring(longest_literal(pattern), 1, _ANCHOR_LENGTH).alias("anchor"),
-        (is_substring_pattern(pattern) & (F.length(pattern) <= _ANCHOR_LENGTH)).alias("is_settled"),
+        longest_literal(pattern).alias("literal"),
+        F.when(~is_substring_pattern(pattern), linear_regex(pattern)).alias("regex"),
     )
-    texts = posts.where(F.col("message_text").isNotNull())
-    texts = texts.select(*POST_COLUMNS, fold_case(F.col("message_text")).alias("text"))
+    size = F.array_max(F.filter(F.lit(_ANCHOR_SIZES), lambda n: n <= F.octet_length("literal")))
+    anchored = usable.withColumn(
+        "anchor", F.substr(F.col("literal").cast("binary"), F.lit(1), size)
+    )
+    weight = F.octet_length(F.concat_ws("", "literal", "regex")) + _BYTES_PER_SEARCH
+    total, sizes = anchored.agg(F.sum(weight), F.collect_set(size)).first()
+
+    def anchors_at(start: Column) -> Column:
+        return F.array(*(F.substr("bytes", start + 1, F.lit(n)) for n in sizes or [0]))
+
+    offered = (
+        posts.where(F.col("message_text").isNotNull())
+        .select(*POST_COLUMNS, fold_case(F.col("message_text")).alias("text"))
+        # The padding, which no UTF-8 text contains, gives the last anchors their full size.
+        .withColumn("bytes", F.concat(F.col("text").cast("binary"), F.lit(b"\xff" * 8)))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.octet_length("text"))))
+        .withColumn("anchor", F.explode(anchors_at(F.col("start"))))
+    )
+    before_anchor = F.expr("substring_index(text, string(anchor), 1)")
+    is_match = (
+        (F.octet_length(before_anchor) == F.col("start"))
+        & F.contains("text", "literal")
+        & (F.isnull("regex") | F.rlike("text", "regex"))
+    )
+    pages = math.ceil((total or 1) / bytes_per_pass)
 
-    def one_pass(anchors: Sequence[str]) -> DataFrame:
-        found = texts.withColumn("anchor", F.explode(_anchor_finder(anchors)("text")))
-        candidates = found.join(anchored, "anchor")
-        matches = candidates.where(F.col("is_settled") | F.like("text", "pattern"))
+    def one_pass(page: int) -> DataFrame:
+        asked = anchored.where(F.pmod(F.hash("search_id"), F.lit(pages)) == page)
+        matches = offered.join(F.broadcast(asked), "anchor").where(is_match)
         return materialize(matches.select("search_id", *POST_COLUMNS))
 
-    anchors = (row.anchor for row in anchored.select("anchor").distinct().toLocalIterator())
-    passes = [one_pass(page) for page in batched(anchors, anchors_per_pass)]
-    nothing = texts.select(F.lit(0).cast("bigint").alias("search_id"), *POST_COLUMNS).limit(0)
-    return union_all(passes or [nothing])
-
-
-def _anchor_finder(anchors: Sequence[str]) -> Callable[[str], Column]:
-    """A function from a text column to the anchors in it. Every text has the empty anchor."""
-
-    @F.arrow_udf("array<string>")
-    def find_anchors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        automaton = ahocorasick.Automaton()
-        for anchor in filter(None, anchors):
-            automaton.add_word(anchor, anchor)
-        automaton.make_automaton()
-        always = [""] if "" in anchors else []
-
-        def found_in(text: str) -> list[str]:
-            hits = automaton.iter(text) if len(automaton) else ()
-            return always + list({anchor for _, anchor in hits})
-
-        for texts in batches:
-            yield pa.array([found_in(text) for text in texts.to_pylist()], pa.list_(pa.utf8()))
-
-    return find_anchors
+    return union_all(map(one_pass, range(pages)))
 
 
 def invalid_searches(searches: DataFrame) -> DataFrame:

@@ -28,6 +28,26 @@ def like_pattern(search_text: Column) -> Column:
     return F.regexp_replace(pattern, r"(?s)(\\[%_\\])|\\(.)", "$1$2")
 
 
+def linear_regex(pattern: Column) -> Column:
+    """A LIKE pattern as a regular expression that never goes back over a ``%``.
+
+    Each stretch between two takes its leftmost match for good, which leaves the most room for the
+    rest. Spark's own LIKE tries all combinations, in time that grows by a power with each ``%``.
+    """
+    for letter in "\\%_":
+        pattern = F.replace(pattern, F.lit(f"\\{letter}"), F.lit(f"\\x{ord(letter):02x}"))
+    pattern = F.regexp_replace(pattern, r"[.^$*+?()\[\]{}|]", r"\\$0")
+    pattern = F.replace(F.replace(pattern, F.lit("_"), F.lit(".")), F.lit("%"), F.lit(")(?>.*?"))
+    whole = F.concat(F.lit(r"(?s)\A(?>"), pattern, F.lit(r"\z)"))
+    return F.replace(whole, F.lit(r"(?>.*?\z)"))
+
+
+def fits(text: Column, pattern: Column) -> Column:
+    """``text LIKE pattern`` for a constant pattern, in time linear in the text."""
+    plain = F.when(is_substring_pattern(pattern), F.like(text, pattern))
+    return plain.otherwise(F.rlike(text, linear_regex(pattern)))
+
+
 def longest_literal(pattern: Column) -> Column:
     """The longest wildcard-free stretch of a pattern, which every match must contain."""
     stretches = F.regexp_extract_all(pattern, F.lit(r"(?s)(?:\\.|[^%_\\])*+"), 0)

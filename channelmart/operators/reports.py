@@ -20,7 +20,7 @@ from channelmart.defaults import (
     STOPWORDS,
 )
 from channelmart.functions.numbers import round_double
-from channelmart.functions.patterns import fold_case, like_pattern
+from channelmart.functions.patterns import fits, fold_case, like_pattern
 from channelmart.functions.text import words
 from channelmart.functions.times import utc_day
 
@@ -121,7 +121,7 @@ def keyword_match(messages: DataFrame, search_text: str) -> DataFrame:
     if len(search_text) < MIN_SEARCH_LENGTH:
         raise BadRequest(f"a search needs at least {MIN_SEARCH_LENGTH} characters")
     pattern = like_pattern(F.lit(search_text))
-    return messages.where(F.like(fold_case(F.col("message_text")), pattern))
+    return messages.where(fits(fold_case(F.col("message_text")), pattern))
 
 
 def newest_first() -> list[Column | str]:

@@ -8,7 +8,9 @@ from unittest import mock
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from channelmart.analytics import search
 from channelmart.queries.catalog import all_queries
+from channelmart.session import materialize
 from tests.helpers import plan_of, settings
 
 
@@ -41,6 +43,13 @@ def test_row_wise_work_needs_no_shuffle_and_no_python(plan, name):
     assert not re.search("Exchange|Python|Arrow", plan(name))
 
 
+def test_saved_searches_never_shuffle_a_text(spark, data_dir):
+    write = mock.patch.object(search, "materialize", side_effect=materialize)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), write as written:
+        all_queries()["saved_search_results"](spark, f"{data_dir}/sf0.001")
+        assert not re.search(r"\bExchange|Python|Arrow", plan_of(written.call_args.args[0]))
+
+
 def test_profiling_parses_lake_files_once(plan):
     assert plan("lake_schema_drift").count("from_json") == 1
 
