@@ -1,16 +1,19 @@
 """Each channel's closest competitors, by the Jaccard similarity of the products that they price.
 
 Comparing all sellers of a popular product with one another would be quadratic. But ranges can only
-be similar if they are of similar size, so the sellers of each product are lined up by size and
-each meets just the next few. Those who meet often are then compared exactly. How few are enough
-is measured, not assumed: the search widens until it passes an audit against exact answers.
+be similar if they are of similar size, so the sellers of each product are lined up by size, equal
+ranges together, and each meets just those nearby. Those who meet often are compared exactly.
+
+The search then widens, but only for channels that could still gain. Some of those are searched in
+full to estimate what all of them lack, and it ends when even a pessimistic estimate is small.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelmart.operators.ordering import OrderedGroups, top_per_group
@@ -27,59 +30,119 @@ def similar_channels(
     limit: int = 5,
     min_similarity: float = 0.1,
     *,
-    recall: float = 0.96,
-    audited_channels: int = 128,
+    recall: float = 0.9,
+    audited_channels: int = 192,
     reach: int = 16,
 ) -> DataFrame:
     """Up to ``limit`` neighbours per channel, with exact ``shared_products`` and ``similarity``.
 
-    The audited channels' similarities sum to at least ``recall`` of the best that is possible.
+    The similarities sum to at least ``recall`` of the best that is possible, with high confidence.
     """
 
     def closest(pairs: DataFrame) -> DataFrame:
-        return _best(pairs.where(F.col("similarity") >= min_similarity), limit)
+        return materialize(_best(pairs.where(F.col("similarity") >= min_similarity), limit))
 
     offers = materialize(quotes.select("channel_name", "product").distinct())
-    sizes = offers.groupBy("channel_name").agg(F.count("*").alias("size"))
-    offers = join_lookup(offers, sizes, ["channel_name"])
-    sellers = OrderedGroups(offers, ["product"], ["size", "channel_name"])
-
-    audited = materialize(sizes.orderBy(F.xxhash64("channel_name")).limit(audited_channels))
-    encounters = offers.join(audited, "channel_name", "semi").join(_as_neighbour(offers), "product")
-    possible = _mass(closest(_scored(encounters.where("channel_name != neighbour"))))
+    channels = materialize(_ranges(offers))
+    offers = offers.join(channels.select("channel_name", "size", "digest"), "channel_name")
+    sellers = OrderedGroups(offers, ["product"], ["size", "digest", "channel_name"])
 
+    unsettled, found = channels.where(F.col("ceiling") >= min_similarity), None
     while True:
-        shortlist = _best(_scored(_meetings(sellers, offers, reach)), limit + reach)
-        found = materialize(closest(_compared(shortlist, offers)))
-        achieved = _mass(found.join(audited, "channel_name", "semi"))
-        log.info("with a reach of %d the audit found %.2f of %.2f", reach, achieved, possible)
-        if achieved >= recall * possible - 1e-9:
+        met = _scored(_meetings(sellers, offers, unsettled, reach))
+        compared = _compared(_best(met, limit + reach), channels)
+        found = closest(compared if found is None else compared.union(found).distinct())
+        unsettled = materialize(_able_to_gain(unsettled, found, limit, reach))
+
+        audited = unsettled.orderBy(
+            F.xxhash64("channel_name", F.lit(reach))
+        ).limit(audited_channels)
+        everyone = offers.join(audited, "channel_name", "semi").join(
+            _as_neighbour(offers), "product"
+        )
+        exact = closest(_scored(everyone.where("channel_name != neighbour")))
+        lacking = _most_that_is_lacking(audited, exact, unsettled.count(), limit)
+        achieved = found.agg(F.sum("similarity")).first()[0] or 0.0
+        log.info("a reach of %d finds %.2f and lacks at most %.2f", reach, achieved, lacking)
+        if achieved >= recall * (achieved + lacking) - 1e-9:
             return found.select("channel_name", "neighbour", "shared_products", "similarity")
         reach *= 2
 
 
-def _meetings(sellers: OrderedGroups, offers: DataFrame, reach: int) -> DataFrame:
-    """A row, in both directions, each time two sellers of a product stand within ``reach``."""
-    seller = F.struct("channel_name", "size")
+def _ranges(offers: DataFrame) -> DataFrame:
+    """Each channel's ``products``, the ``most_sellers`` of any, and a ``ceiling`` on similarity."""
+    popularity = offers.groupBy("product").agg(F.count("*").alias("sellers"))
+    return (
+        join_lookup(offers, popularity, ["product"])
+        .groupBy("channel_name")
+        .agg(
+            F.count("*").alias("size"),
+            # What nobody else sells cannot be shared.
+            F.sort_array(
+                F.collect_list(F.expr("if(sellers > 1, product, NULL)"))
+            ).alias("products"),
+            F.max("sellers").alias("most_sellers"),
+        )
+        .withColumns(
+            {"digest": F.xxhash64("products"), "ceiling": F.size("products") / F.col("size")}
+        )
+    )
+
+
+def _meetings(
+    sellers: OrderedGroups, offers: DataFrame, asking: DataFrame, reach: int
+) -> DataFrame:
+    """A row each time an asking channel has another seller of a product within ``reach``."""
+    seller = F.struct(
+        F.col("channel_name").alias("neighbour"), F.col("size").alias("neighbour_size")
+    )
     lined_up = sellers.annotate(
         offers,
-        lambda window: {"next": F.collect_list(seller).over(window.rowsBetween(1, reach))},
+        lambda window: {"near": F.collect_list(seller).over(window.rowsBetween(-reach, reach))},
         reach=reach,
     )
-    met = lined_up.select(seller.alias("one"), F.explode("next").alias("other"))
+    met = lined_up.join(asking, "channel_name", "semi").select(
+        "channel_name", "size", F.inline("near")
+    )
+    return met.where("channel_name != neighbour")
+
 
-    def directed(one: str, other: str) -> Column:
-        values = [f"{one}.channel_name", f"{one}.size", f"{other}.channel_name", f"{other}.size"]
-        named = zip(values, _PAIR, strict=True)
-        return F.struct(*(F.col(value).alias(name) for value, name in named))
+def _compared(pairs: DataFrame, channels: DataFrame) -> DataFrame:
+    """The exact scores of the given pairs."""
+    ranges = channels.select("channel_name", "products")
+    both = pairs.join(ranges, "channel_name").join(ranges.toDF("neighbour", "theirs"), "neighbour")
+    shared = F.size(F.array_intersect("products", "theirs")).cast("bigint")
+    return _with_similarity(both.select(*_PAIR, shared.alias("shared_products")))
+
+
+def _able_to_gain(channels: DataFrame, found: DataFrame, limit: int, reach: int) -> DataFrame:
+    """The channels that have not met everyone and could do better, with the ``mass`` they have."""
+    weakest = F.when(F.count("*") == limit, F.min("similarity")).alias("weakest")
+    standing = found.groupBy("channel_name").agg(F.sum("similarity").alias("mass"), weakest)
+    return (
+        channels.select("channel_name", "most_sellers", "ceiling")
+        .join(standing, "channel_name", "left")
+        .fillna(0.0)
+        .where((F.col("most_sellers") > reach + 1) & (F.col("weakest") < F.col("ceiling")))
+    )
 
-    return met.select(F.inline(F.array(directed("one", "other"), directed("other", "one"))))
 
+def _most_that_is_lacking(
+    audited: DataFrame, exact: DataFrame, unsettled: int, limit: int
+) -> float:
+    """An upper confidence bound on the similarity that the unsettled channels have not found.
 
-def _compared(pairs: DataFrame, offers: DataFrame) -> DataFrame:
-    """The exact scores of the given pairs."""
-    own = pairs.select(*_PAIR).join(offers.select("channel_name", "product"), "channel_name")
-    return _scored(own.join(_as_neighbour(offers), ["neighbour", "product"], "semi"))
+    To the audit's mean it adds two standard errors, and allows for a share of channels that lack
+    everything but are too rare for the audit to have met one (the rule of three).
+    """
+    best = exact.groupBy("channel_name").agg(F.sum("similarity").alias("best"))
+    gain = F.zeroifnull("best") - F.col("mass")
+    gains = audited.join(best, "channel_name", "left")
+    size, mean, spread = gains.agg(F.count("*"), F.avg(gain), F.stddev_pop(gain)).first()
+    if not size:
+        return 0.0
+    doubt = 2 * spread / math.sqrt(size) + 3 * limit / size
+    return unsettled * mean + (unsettled - size) * doubt
 
 
 def _as_neighbour(offers: DataFrame) -> DataFrame:
@@ -88,15 +151,15 @@ def _as_neighbour(offers: DataFrame) -> DataFrame:
 
 def _scored(encounters: DataFrame) -> DataFrame:
     """Score pairs from one row per product that they are seen to share."""
+    return _with_similarity(encounters.groupBy(*_PAIR).agg(F.count("*").alias("shared_products")))
+
+
+def _with_similarity(pairs: DataFrame) -> DataFrame:
     shared = F.col("shared_products")
-    pairs = encounters.groupBy(*_PAIR).agg(F.count("*").alias("shared_products"))
-    in_either = F.col("size") + F.col("neighbour_size") - shared
-    return pairs.withColumn("similarity", shared / in_either)
+    return pairs.withColumn(
+        "similarity", shared / (F.col("size") + F.col("neighbour_size") - shared)
+    )
 
 
 def _best(pairs: DataFrame, limit: int) -> DataFrame:
     return top_per_group(pairs, ["channel_name"], [F.desc("similarity"), "neighbour"], limit)
-
-
-def _mass(pairs: DataFrame) -> float:
-    return pairs.agg(F.sum("similarity")).first()[0] or 0.0

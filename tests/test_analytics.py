@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import combinations, permutations, product
@@ -11,6 +12,7 @@ from random import Random
 import pytest
 
 from channelmart.analytics import competitors, fetches, prices, search, terms
+from channelmart.operators.reports import keyword_match
 from channelmart.queries.prices import QUOTES_SQL
 from channelmart.queries.snapshot import read_posts
 from channelmart.tables import POST_EXPORTS, SAVED_SEARCHES
@@ -27,8 +29,8 @@ def matches_by_regex(search_text, text):
     return bool(text.strip(" ") and re.fullmatch(pattern, fold(text.strip(" ")), re.DOTALL))
 
 
-@pytest.mark.parametrize("anchors_per_pass", [40, 1000])
-def test_searches_match_as_their_patterns_say(spark, anchors_per_pass):
+@pytest.mark.parametrize("bytes_per_pass", [8_000, 2**20])
+def test_searches_match_as_their_patterns_say(spark, bytes_per_pass):
     random, letters = Random(1), "aAbéÉΣİ💊%_\\\n. "
     texts = ["".join(random.choices(letters, k=random.randint(0, 9))) for _ in range(150)]
     wanted = ["".join(random.choices(letters, k=random.randint(1, 4))) for _ in range(200)]
@@ -37,7 +39,7 @@ def test_searches_match_as_their_patterns_say(spark, anchors_per_pass):
     searches = frame(
         spark, SAVED_SEARCHES, ({"search_id": n, "search_text": s} for n, s in enumerate(wanted))
     )
-    found = search.search_matches(posts_with(spark, *texts), searches, anchors_per_pass)
+    found = search.search_matches(posts_with(spark, *texts), searches, bytes_per_pass)
     assert values(found, "search_id", "raw_id") == [
         (search_id, raw_id)
         for search_id, search_text in enumerate(wanted)
@@ -46,6 +48,23 @@ def test_searches_match_as_their_patterns_say(spark, anchors_per_pass):
     ]
 
 
+def test_one_search_matches_as_its_pattern_says(spark):
+    texts = ["a.b", "a\nB", "50%", "50% off", "[a]{2}", "a\\b", "💊é", "aab"]
+    posts = posts_with(spark, *texts)
+    for wanted in ["a_b", "a.b", "0\\", "5%\\%", "[%}", "a\\\\_", "_É", "a%a%b", "%%", "^a%"]:
+        expected = [n for n, text in enumerate(texts, 1) if matches_by_regex(wanted, text)]
+        assert values(keyword_match(posts, wanted), "raw_id") == expected, wanted
+
+
+def test_many_wildcards_do_not_backtrack(spark):
+    posts, wanted = posts_with(spark, "qqq" + "e" * 4_000, "e" * 4_000 + "qqq"), "e%" * 10 + "qqq"
+    saved = frame(spark, SAVED_SEARCHES, [{"search_id": 1, "search_text": wanted}])
+    started = time.monotonic()
+    assert values(keyword_match(posts, wanted), "raw_id") == [2]
+    assert values(search.search_matches(posts, saved), "raw_id") == [2]
+    assert time.monotonic() - started < 60  # Backtracking would take years.
+
+
 def test_invalid_searches_are_reported(spark):
     rows = [(1, None, 5), (2, "💊", None), (3, "zinc", 101), (4, "zinc", None), (5, "  ", 100)]
     invalid = search.invalid_searches(spark.createDataFrame(rows, SAVED_SEARCHES.ddl))
@@ -168,3 +187,13 @@ def test_the_search_for_similar_channels_widens_as_needed(spark):
     offers += [(f"copy{n}", item) for n in range(100) for item in ("p0", "p1")]
     quotes = spark.createDataFrame(offers, "channel_name string, product string")
     assert_close_to_the_best_neighbours(competitors.similar_channels(quotes, reach=1), offers)
+
+
+def test_one_dense_group_is_found_among_many_channels_without_neighbours(spark):
+    random = Random(9)
+    offers = [(f"lone{n}", item) for n in range(3_000) for item in range(100 + 9 * n, 110 + 9 * n)]
+    offers += [(f"dense{n}", item) for n in range(60) for item in random.sample(range(30), 8)]
+    offers = [(channel, f"p{item}") for channel, item in offers]
+    quotes = spark.createDataFrame(offers, "channel_name string, product string")
+    found = competitors.similar_channels(quotes, reach=1, audited_channels=8)
+    assert_close_to_the_best_neighbours(found, [o for o in offers if o[0].startswith("dense")])
