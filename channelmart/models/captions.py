@@ -4,23 +4,23 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelmart.analytics.engagement import with_latest_category
 from channelmart.defaults import IMAGE_CATEGORIES
 from channelmart.functions.times import instant
-from channelmart.models.features import common_terms, encode, term_bag
+from channelmart.models.features import term_bag
 from channelmart.session import materialize
 
-_VOCABULARY = 1_000
-
 
 def categorize_captions(
     posts: DataFrame, raw_detections: DataFrame, train_before: datetime
 ) -> DataFrame:
-    """Learn from the labelled photo posts before a time, and predict all other photo posts."""
+    """Learn from the labelled photo posts before a time, and predict all other photo posts.
+
+    The model is naive Bayes, kept as a table of counts with a row for every term.
+    """
     listed = raw_detections.where(F.col("image_category").isin(*IMAGE_CATEGORIES))
     is_early = F.col("message_date") < instant(train_before)
     captions = materialize(
@@ -34,19 +34,29 @@ def categorize_captions(
         )
     )
     training, others = captions.where("is_training"), captions.where("NOT is_training")
-    seen = sorted(training.agg(F.collect_set("known_category")).first()[0])
-    if len(seen) > 1:
-        # No term is empty, so without any captions the model goes by the categories' shares.
-        vocabulary = common_terms(training, _VOCABULARY) or [""]
-        label = F.array_position(F.lit(seen), F.col("known_category")) - 1
-        model = NaiveBayes().fit(encode(training, vocabulary).withColumn("label", label))
-        others = model.transform(encode(others, vocabulary))
-        predicted = F.get(F.lit(seen), F.col("prediction").cast("int"))
-    else:
-        predicted = F.lit(seen[0] if seen else "other")
-    return others.withColumn("predicted_category", predicted).select(
-        "raw_id", "channel_name", "message_id", "known_category", "predicted_category"
+    categories = sorted(IMAGE_CATEGORIES)
+    counts = F.array(*(F.count_if(F.col("known_category") == name) for name in categories))
+    used = training.select("known_category", F.explode("terms").alias("term"))
+    model = materialize(used.groupBy("term").agg(counts.alias("uses")))
+    posts_seen = training.agg(counts).first()[0]
+    uses = [F.col("uses")[i] for i in range(len(categories))]
+    vocabulary, *uses_seen = model.agg(F.count("*"), *map(F.sum, uses)).first()
+
+    def score(i: int) -> Column:
+        likelihood = F.log((uses[i] + 1) / max((uses_seen[i] or 0) + vocabulary, 1))
+        # Decimals add up alike in any order, so equal captions get equal predictions.
+        evidence = F.zeroifnull(F.sum(likelihood.cast("decimal(8,6)")))
+        return F.log(F.lit(posts_seen[i])) + evidence
+
+    post = ["raw_id", "channel_name", "message_id", "known_category"]
+    scored = (
+        others.select(*post, F.explode_outer("terms").alias("term"))
+        .join(model, "term", "left")
+        .groupBy(*post)
+        .agg(F.array(*map(score, range(len(categories)))).alias("scores"))
     )
+    best = F.get(F.lit(categories), F.array_position("scores", F.array_max("scores")) - 1)
+    return scored.select(*post, F.coalesce(best, F.lit("other")).alias("predicted_category"))
 
 
 def caption_accuracy(predictions: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Bags of terms as vectors of bounded size."""
+"""Bags of terms as vectors of bounded size, in which every term counts."""
 
 from __future__ import annotations
 
@@ -10,19 +10,20 @@ from pyspark.sql import functions as F
 
 from channelmart.functions.text import distinct_terms
 
+# However many terms there are, they share this many hash buckets.
+BUCKETS = 2**16
+
 
 def term_bag() -> Column:
     """The distinct terms of a post, as ``terms``. A post without text has an empty bag."""
     return distinct_terms(F.coalesce("message_text", F.lit(""))).alias("terms")
 
 
-def common_terms(bags: DataFrame, limit: int) -> list[str]:
-    """The terms that are in the most bags."""
-    counts = bags.select(F.explode("terms").alias("term")).groupBy("term").count()
-    return [row.term for row in counts.orderBy(F.desc("count"), "term").limit(limit).collect()]
+def bucket_of(term: Column) -> Column:
+    return F.pmod(F.xxhash64(term), F.lit(BUCKETS)).cast("string")
 
 
-def encode(bags: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
-    """Add ``features``, which marks the terms of the vocabulary that each bag holds."""
-    encoder = CountVectorizerModel.from_vocabulary(list(vocabulary), "terms", "features")
-    return encoder.transform(bags)
+def encode(bags: DataFrame, buckets: Sequence[str]) -> DataFrame:
+    """Add ``features``, the number of each bag's terms in each of the buckets in use."""
+    encoder = CountVectorizerModel.from_vocabulary(list(buckets), "buckets", "features")
+    return encoder.transform(bags.withColumn("buckets", F.transform("terms", bucket_of)))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from channelmart.models.features import encode, term_bag
+from channelmart.models.features import bucket_of, encode, term_bag
 from channelmart.operators.skew import join_lookup
 from channelmart.session import materialize, shuffle_tasks
 from channelmart.tables import Table
@@ -17,10 +19,10 @@ CHANNEL_TOPICS = Table(
     {"channel_name": "string", "topic": "int", "leading_terms": "string", "share": "double"},
 )
 
-_VOCABULARY = 2_000
 _LEADING_TERMS = 8
 # A term that all channels use alike has a concentration of 1.
 _MIN_CONCENTRATION = 1.25
+_BOILERPLATE_WEIGHT = 0.05
 # Training goes over all posts this many times, in so many updates of the model.
 _EPOCHS, _UPDATES = 4, 24
 
@@ -28,16 +30,20 @@ _EPOCHS, _UPDATES = 4, 24
 def post_topics(posts: DataFrame, topics: int = 16, seed: int = 1) -> DataFrame:
     """Per channel and topic: the topic's leading terms, and its ``share`` of the channel's posts.
 
-    A channel's shares sum to 1. Channels that use no term of the vocabulary have no rows.
+    A channel's shares sum to 1. Every term counts, boilerplate with a small weight, so only a
+    channel that never posted a term has no rows.
     """
     # Inference costs far more per post than reading does, so the posts are dealt out evenly.
     bags = materialize(posts.repartition(shuffle_tasks(posts)).select("channel_name", term_bag()))
-    vocabulary = _telling_terms(bags, at_least=topics)
-    if not vocabulary:
+    buckets = _buckets(bags)
+    if not buckets:
         return CHANNEL_TOPICS.empty(posts.sparkSession)
 
-    documents = encode(bags, vocabulary)
+    scale = Vectors.dense([1 if row.is_telling else _BOILERPLATE_WEIGHT for row in buckets])
+    weigher = ElementwiseProduct(scalingVec=scale, inputCol="features", outputCol="weighted")
+    documents = weigher.transform(encode(bags, [row.bucket for row in buckets]))
     model = LDA(
+        featuresCol="weighted",
         k=topics,
         maxIter=_UPDATES,
         subsamplingRate=_EPOCHS / _UPDATES,
@@ -46,7 +52,7 @@ def post_topics(posts: DataFrame, topics: int = 16, seed: int = 1) -> DataFrame:
         seed=seed,
     ).fit(documents)
     leading = [
-        ", ".join(vocabulary[index] for index in topic.termIndices)
+        ", ".join(buckets[index].term for index in topic.termIndices)
         for topic in model.describeTopics(_LEADING_TERMS).orderBy("topic").collect()
     ]
 
@@ -62,8 +68,8 @@ def post_topics(posts: DataFrame, topics: int = 16, seed: int = 1) -> DataFrame:
     )
 
 
-def _telling_terms(bags: DataFrame, at_least: int) -> list[str]:
-    """The commonest terms that are not boilerplate, unless too few would be left.
+def _buckets(bags: DataFrame) -> list[Row]:
+    """Each hash ``bucket`` in use, with its commonest ``term`` and whether it ``is_telling``.
 
     A term's concentration is how much more often than by chance two of its uses fall into one
     channel. Greetings and sales phrases have none, and would otherwise form topics of their own.
@@ -74,13 +80,13 @@ def _telling_terms(bags: DataFrame, at_least: int) -> list[str]:
     all_uses = usage.agg(F.sum("uses")).first()[0] or 0
     uses = F.col("uses")
     concentration = F.sum(uses / F.col("size") * (uses - 1)) * all_uses / F.pow(F.sum(uses), 2)
-    best = (
+    return (
         join_lookup(usage, sizes, ["channel_name"])
         .groupBy("term")
         .agg(F.sum(uses).alias("uses"), (concentration > _MIN_CONCENTRATION).alias("is_telling"))
-        .orderBy(F.desc("is_telling"), F.desc("uses"), "term")
-        .limit(_VOCABULARY)
+        .groupBy(bucket_of(F.col("term")).alias("bucket"))
+        .agg(F.max(F.struct("uses", "term", "is_telling")).alias("commonest"))
+        .select("bucket", "commonest.*")
+        .orderBy("bucket")
         .collect()
     )
-    telling = [row.term for row in best if row.is_telling]
-    return telling if len(telling) >= at_least else [row.term for row in best]

@@ -8,16 +8,16 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelmart.functions.times import day_of_week, instant, utc_day, utc_hour
-from channelmart.models.features import common_terms, encode, term_bag
+from channelmart.models.features import BUCKETS, term_bag
 from channelmart.session import materialize
 
-# Few enough features for the regression to be solved in a single pass.
-_FEATURES = 300
+_ITERATIONS = 25
 # Imaginary posts in which nothing has any effect. They keep a short history from being overfitted.
 _PRIOR_POSTS = 300
 # A viral post or a corrupt counter counts as at most this far from its channel's level.
@@ -31,8 +31,7 @@ def predict_views(posts: DataFrame, train_before: datetime) -> DataFrame:
     """
     is_early = (F.col("message_date") < instant(train_before)).alias("is_early")
     post = ["raw_id", "channel_name", "message_id", "views"]
-    bag = F.concat(_circumstances(), term_bag()).alias("terms")
-    bags = materialize(posts.select(*post, is_early, bag))
+    bags = materialize(posts.select(*post, is_early, _circumstances(), term_bag()))
     early, later = bags.where("is_early"), bags.where("NOT is_early")
 
     log_views = F.log1p("views")
@@ -46,13 +45,13 @@ def predict_views(posts: DataFrame, train_before: datetime) -> DataFrame:
 
     if overall["level"]:
         examples = early.where(was_counted)
-        vocabulary = common_terms(examples, _FEATURES)
         limit = F.lit(_LARGEST_EFFECT)
         effect = F.greatest(-limit, F.least(log_views - F.col("level"), limit))
         training = examples.join(channels, "channel_name").withColumn("label", effect)
-        ridge = LinearRegression(solver="normal", regParam=_PRIOR_POSTS / examples.count() + 0.01)
-        model = ridge.fit(encode(training, vocabulary))
-        later = model.transform(encode(later, vocabulary))
+        ridge = LinearRegression(
+            solver="l-bfgs", maxIter=_ITERATIONS, regParam=_PRIOR_POSTS / examples.count() + 0.05
+        )
+        later = ridge.fit(_with_features(training)).transform(_with_features(later))
     else:
         later = later.withColumn("prediction", F.lit(0.0))
     predicted = F.greatest(F.col("level") + F.col("prediction"), F.lit(0.0))
@@ -61,13 +60,22 @@ def predict_views(posts: DataFrame, train_before: datetime) -> DataFrame:
     )
 
 
+def _with_features(bags: DataFrame) -> DataFrame:
+    """Hash every term into a bucket. The circumstances have buckets of their own."""
+    names = ["circumstances", "terms"]
+    for name in names:
+        bags = HashingTF(numFeatures=BUCKETS, inputCol=name, outputCol=f"of_{name}").transform(bags)
+    joiner = VectorAssembler(inputCols=[f"of_{name}" for name in names], outputCol="features")
+    return joiner.transform(bags)
+
+
 def _circumstances() -> Column:
-    """When and how a post appeared, as made-up terms that no text can contain."""
+    """When and how a post appeared."""
     return F.array(
         F.concat(F.lit("photo="), "has_media"),
         F.concat(F.lit("hour="), utc_hour("message_date")),
         F.concat(F.lit("day="), day_of_week(utc_day("message_date"))),
-    )
+    ).alias("circumstances")
 
 
 def prediction_errors(predictions: DataFrame) -> DataFrame:

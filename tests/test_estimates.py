@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import date, timedelta
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -150,6 +151,31 @@ def test_captions_beat_the_commonest_category(spark, folder):
     assert sum(known == predicted for known, predicted in pairs) > commonest + 0.1 * len(pairs)
 
 
+def test_a_rare_word_counts_among_thousands_of_common_ones(spark):
+    common = " ".join(map("".join, product("bcdfghjk", repeat=4)))
+    rows = [{"message_text": common, "views": 100}] * 5 + [{"message_text": "rarity", "views": 700}]
+    rows += [
+        {"message_text": text, "message_date": at("2025-06-01")} for text in ("rarity", "novel")
+    ]
+    staged = posts(spark, (row | {"has_media": True} for row in rows))
+    boxes = [
+        {"detection_id": n, "message_id": n, "channel_name": "shop", "image_category": kind}
+        for n, kind in enumerate(["other"] * 3 + ["lifestyle"] * 3, 1)
+    ]
+    boxes[3]["image_category"] = None
+    found = captions.categorize_captions(
+        staged, frame(spark, RAW_DETECTIONS, boxes), at("2025-04-01")
+    )
+    assert values(found.where("raw_id > 6"), "raw_id", "predicted_category") == [
+        (7, "lifestyle"),
+        (8, "other"),
+    ]
+    predicted = dict(
+        values(views.predict_views(staged, at("2025-04-01")), "raw_id", "predicted_views")
+    )
+    assert predicted[7] > predicted[8]
+
+
 def test_captions_without_any_text_get_the_commonest_category(spark):
     kinds = ["lifestyle", "promotional", "promotional", "Unknown"]
     boxes = [
@@ -227,9 +253,12 @@ def test_planted_themes_are_found_and_boilerplate_is_not(spark):
         for name, words in themes.items()
         for n in range(150)
     ]
-    mixes = topics.post_topics(posts(spark, [*rows, {"channel_name": "mute"}]), topics=3)
+    others = [{"channel_name": "mute"}, {"channel_name": "terse", "message_text": "once"}]
+    mixes = topics.post_topics(posts(spark, rows + others), topics=3)
     totals = mixes.groupBy("channel_name").sum("share")
-    assert values(totals, "sum(share)") == pytest.approx([1] * 9)
-    main = in_order(mixes.where("share > 0.6"), "channel_name", "leading_terms")
+    assert values(totals, "sum(share)") == pytest.approx([1] * 10)
+    main = in_order(
+        mixes.where("share > 0.6 AND channel_name != 'terse'"), "channel_name", "leading_terms"
+    )
     assert len(main) == 9
     assert all(set(leading.split(", ")) == set(themes[channel[:4]]) for channel, leading in main)
