@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import csv
 import logging
 import pkgutil
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
@@ -16,14 +18,15 @@ from channelmart.operators import reports
 from channelmart.operators.inference import Detector, recorded_detector
 from channelmart.plans import enrichment, lake_load, marts, upkeep
 from channelmart.plans.daily import Folders, run_daily
-from channelmart.plans.landing import land_posts
-from channelmart.queries.catalog import all_queries
+from channelmart.plans.landing import land_new_posts, land_posts
+from channelmart.queries.catalog import all_queries, parse_parameters
+from channelmart.queries.snapshot import Inputs
 from channelmart.session import build_session
-from channelmart.sources.files import image_scan, read_parquet
+from channelmart.sources.files import read_parquet
 from channelmart.sources.folders import Folder
 from channelmart.sources.lake import Layout
 from channelmart.sources.warehouse import Warehouse
-from channelmart.streaming.ingest import incremental_ingest, stream_images
+from channelmart.streaming.ingest import incremental_ingest, watch_images
 from channelmart.tables import DETECTOR_OUTPUTS, MARTS, STORED_TABLES
 
 # A command returns rows to show, whether its checks passed, or nothing.
@@ -36,7 +39,6 @@ _OPTIONS = {
     "--lake": {"required": True, "help": "JSON lake, as a folder tree or a packed table"},
     "--layout": {"type": Layout, "choices": list(Layout), "default": Layout.DOCUMENTS},
     "--landing": {"required": True, "help": "lake folder that fetched posts are written to"},
-    "--since": {"type": datetime.fromisoformat, "help": "land only fetches from this day on"},
     "--images": {"required": True, "help": "image store, as a folder tree or a packed table"},
     "--detector": {
         "required": True,
@@ -48,6 +50,7 @@ _OPTIONS = {
     "--into": {"required": True, "help": "folder for the columnar copy"},
     "--limit": {"type": int, "help": "number of results, 1 to 100"},
     "--snapshot": {"required": True, "help": "folder with one Parquet per input table"},
+    "--set": {"action": "append", "default": [], "help": "a parameter of the query, as name=value"},
     "table": {"choices": list(STORED_TABLES), "metavar": "table", "help": "one of %(choices)s"},
     "parquet": {"help": "file or folder with the table's columns"},
     "channel": {"help": "exact name of the channel"},
@@ -60,13 +63,17 @@ _OPTIONS = {
 def _daily(spark: SparkSession, args: Namespace) -> bool:
     """Land, load, enrich, build and check. Resumes if given the same run time."""
     folders = Folders(*(getattr(args, field.name) for field in fields(Folders)))
-    options = {"since": args.since, "rescore_images": args.rescore}
-    return run_daily(spark, folders, _detector(spark, args), args.run_time, **options)
+    detector = _detector(spark, args)
+    return run_daily(spark, folders, detector, args.run_time, rescore_images=args.rescore)
 
 
 def _land(spark: SparkSession, args: Namespace) -> None:
-    """Write fetched posts to the JSON lake."""
-    land_posts(spark, args.exports, args.channel_lists, args.landing, since=args.since)
+    """Write fetched posts to the JSON lake; with a warehouse, only those not landed before."""
+    folders = (args.exports, args.channel_lists, args.landing)
+    if args.warehouse:
+        land_new_posts(spark, *folders, args.warehouse, args.run_time)
+    else:
+        land_posts(spark, *folders)
 
 
 def _load_lake(spark: SparkSession, args: Namespace) -> None:
@@ -95,8 +102,8 @@ def _enrich(spark: SparkSession, args: Namespace) -> None:
 
 def _stream_images(spark: SparkSession, args: Namespace) -> None:
     """Score images as they land."""
-    images, detector = image_scan(spark, args.images, streaming=True), _detector(spark, args)
-    stream_images(images, args.warehouse, detector, every=args.every).awaitTermination()
+    detector = _detector(spark, args)
+    watch_images(spark, args.images, args.warehouse, detector, every=args.every).awaitTermination()
 
 
 def _load_csv(spark: SparkSession, args: Namespace) -> None:
@@ -190,17 +197,19 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run a ready-made query over a snapshot."""
-    return all_queries()[args.name](spark, args.snapshot)
+    """Run a ready-made query over a warehouse, a snapshot or both."""
+    query = all_queries()[args.name]
+    inputs = Inputs(args.snapshot, args.warehouse and _existing(spark, args).root, args.run_time)
+    return query(spark, inputs, **parse_parameters(query, args.set))
 
 
 _COMMANDS: dict[str, tuple[Command, str]] = {
     "daily": (
         _daily,
-        "--exports --channel-lists --since --landing --lake --images --detector --rescore --csv"
+        "--exports --channel-lists --landing --lake --images --detector --rescore --csv"
         " --warehouse",
     ),
-    "land": (_land, "--exports --channel-lists --since --landing"),
+    "land": (_land, "--exports --channel-lists --landing [--warehouse]"),
     "load-lake": (_load_lake, "--lake --layout --warehouse"),
     "stream-lake": (_stream_lake, "--lake --layout --every --warehouse"),
     "compact-lake": (_compact_lake, "--lake --layout --into"),
@@ -222,7 +231,7 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "search": (_search, "--warehouse --limit text"),
     "visual-content": (_visual_content, "--warehouse"),
     "sql": (_sql, "--warehouse statement"),
-    "query": (_query, "--snapshot name"),
+    "query": (_query, "[--warehouse] [--snapshot] --set name"),
 }
 
 
@@ -248,7 +257,9 @@ def _parser() -> ArgumentParser:
         sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         sub.set_defaults(command=command, run_time=datetime.now(UTC))
         for option in options.split():
-            sub.add_argument(option, **_OPTIONS[option])
+            flag = option.strip("[]")
+            optional = {"required": False} if flag != option else {}
+            sub.add_argument(flag, **_OPTIONS[flag] | optional)
         if "--warehouse" in options:
             sub.add_argument("--run-time", type=datetime.fromisoformat, help="default: now; UTC")
         sub.add_argument("--output", help="write result rows to this new Parquet folder")
@@ -259,7 +270,14 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
     if args.output:
         rows.write.parquet(args.output)
     else:
-        rows.show(100, truncate=60)
+        table = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+        table.writerow(rows.columns)
+        table.writerows(_as_text(rows).toLocalIterator())
+
+
+def _as_text(rows: DataFrame) -> DataFrame:
+    numbered = rows.toDF(*map(str, range(len(rows.columns))))
+    return numbered.select(*(numbered[name].cast("string") for name in numbered.columns))
 
 
 def _detector(spark: SparkSession, args: Namespace) -> Detector:
@@ -269,6 +287,10 @@ def _detector(spark: SparkSession, args: Namespace) -> Detector:
 
 
 def _marts(spark: SparkSession, args: Namespace) -> dict[str, DataFrame]:
+    return _existing(spark, args).read_together(MARTS)
+
+
+def _existing(spark: SparkSession, args: Namespace) -> Warehouse:
     if not Folder(spark, args.warehouse).exists():
         raise reports.BadRequest(f"there is no warehouse in {args.warehouse}")
-    return Warehouse(spark, args.warehouse).read_together(MARTS)
+    return Warehouse(spark, args.warehouse)

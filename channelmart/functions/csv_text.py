@@ -29,6 +29,13 @@ def csv_fields(record: Column) -> Column:
     )
 
 
+def csv_field(value: Column) -> Column:
+    """A value as a field, quoted if it must be. A null is empty."""
+    text = F.coalesce(value.cast("string"), F.lit(""))
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(text)
+
+
 def _unquote(field: Column) -> Column:
     bare = F.regexp_replace(field, r'^"((?:[^"]++|"")*+)"', "$1")
     return F.when(field.startswith('"'), F.replace(bare, F.lit('""'), F.lit('"'))).otherwise(field)

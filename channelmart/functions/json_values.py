@@ -6,6 +6,8 @@ key from a null one, and cast ``true`` to 1. A loader that must reject bad files
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,25 @@ from channelmart.functions.times import parse_instant
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Starts a string that stands for a number. It is drawn anew in each process, so no file holds it.
+_NUMBER_MARK = uuid.uuid4().hex
+_HARMLESS = r"""(?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]{1,18}+(?![0-9.eE]))*+"""
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?!\s*:)"
+
+
+def protect_numbers(text: Column) -> Column:
+    """Turn the numbers of a JSON text that a parser would round into marked strings.
+
+    ``convert`` reads those exactly, and ``restore_numbers`` gives them back as they were written.
+    A text is valid afterwards if and only if it was before.
+    """
+    return F.regexp_replace(text, rf"\G({_HARMLESS})({_NUMBER})", f'$1"{_NUMBER_MARK}$2"')
+
+
+def restore_numbers(text: Column) -> Column:
+    restored = F.regexp_replace(text, f'"{_NUMBER_MARK}([^"]*)"', "$1")
+    return F.when(text.contains(_NUMBER_MARK), restored).otherwise(text)
+
 
 def starts_array(text: Column) -> Column:
     return text.startswith("[") | F.ltrim(text, F.lit(" \t\r\n")).startswith("[")
@@ -71,10 +92,21 @@ def convert(value: Column, kind: str) -> Column:
     found = F.schema_of_variant(value)
     text = F.when(found == "STRING", value.try_cast("string"))
     if kind == "string":
-        return text
+        return F.when(~text.startswith(_NUMBER_MARK), text)
     if kind == "timestamp":
         return let(text, parse_instant)
     if kind == "boolean":
         return F.when(found == "BOOLEAN", value.try_cast("boolean"))
     rounded = value.try_cast("decimal(20,0)").try_cast(kind)
-    return F.when(json_type(value) == "number", rounded).otherwise(parse_integer(text, kind))
+    return (
+        F.when(json_type(value) == "number", rounded)
+        .when(text.startswith(_NUMBER_MARK), _rounded(F.replace(text, F.lit(_NUMBER_MARK)), kind))
+        .otherwise(parse_integer(text, kind))
+    )
+
+
+def _rounded(literal: Column, kind: str) -> Column:
+    # The rough size keeps extreme exponents away from exact arithmetic.
+    size = F.abs(literal.try_cast("double"))
+    exact = literal.try_cast("decimal(20,0)").try_cast(kind)
+    return F.when(size < 0.1, F.lit(0).cast(kind)).when(size < 1e20, exact)

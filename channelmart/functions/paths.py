@@ -9,6 +9,12 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from channelmart.functions.binding import let
+
+_LONGEST_NAME_BYTES = 255
+# The characters that Spark percent-encodes in the name of a partition folder.
+_UNSAFE = r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]"""
+
 
 def has_extension(path: Column, extensions: Sequence[str]) -> Column:
     """Whether the path has one of the endings, case included."""
@@ -20,6 +26,28 @@ def channel_slug(channel_name: Column) -> Column:
     return F.replace(F.lower(channel_name), F.lit(" "), F.lit("_"))
 
 
+def escaped_name(text: Column) -> Column:
+    """A text as part of a file name, in the form that Spark reads back as a partition value."""
+
+    def escape(letter: Column) -> Column:
+        encoded = F.concat(F.lit("%"), F.hex(letter))
+        return F.when(letter.rlike(_UNSAFE), encoded).otherwise(letter)
+
+    escaped = F.array_join(F.transform(F.split(text, ""), escape), "")
+    return F.when(text.rlike(_UNSAFE), escaped).otherwise(text)
+
+
+def is_too_long(name: Column) -> Column:
+    return F.octet_length(name) > _LONGEST_NAME_BYTES
+
+
+def storable_name(text: Column, prefix: str = "", suffix: str = "") -> Column:
+    """A file name that holds the text or, where no file system would take that, its SHA-256."""
+    by_digest = F.concat(F.lit(prefix), F.sha2(text, 256), F.lit(suffix))
+    whole = F.concat(F.lit(prefix), escaped_name(text), F.lit(suffix))
+    return let(whole, lambda name: F.when(is_too_long(name), by_digest).otherwise(name))
+
+
 def photo_path(image_root: str, channel_name: Column, message_id: Column) -> Column:
     """Where the photo of a post is saved."""
     return F.concat(F.lit(f"{image_root}/"), channel_name, F.lit("/"), message_id, F.lit(".jpg"))

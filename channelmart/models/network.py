@@ -6,7 +6,7 @@ candidate box: centre x, centre y, width, height, and then one score per class.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 
@@ -15,9 +15,12 @@ _PADDING = 114
 _MIN_SCORE = 0.25
 _MAX_OVERLAP = 0.7
 
+# Class id, score, and the left, top, right and bottom edge.
+Box = tuple[int, float, float, float, float, float]
 
-def load_network(weights: bytes) -> Callable[[np.ndarray], list[tuple[int, float]]]:
-    """A function from height x width x RGB pixels to the class id and score of each object."""
+
+def load_network(weights: bytes) -> Callable[[np.ndarray], list[Box]]:
+    """A function from height x width x RGB pixels to the objects, located in those pixels."""
     import onnxruntime
 
     options = onnxruntime.SessionOptions()
@@ -26,9 +29,10 @@ def load_network(weights: bytes) -> Callable[[np.ndarray], list[tuple[int, float
     feed = session.get_inputs()[0]
     side = feed.shape[-1] if isinstance(feed.shape[-1], int) else _DEFAULT_SIDE
 
-    def find_objects(pixels: np.ndarray) -> list[tuple[int, float]]:
+    def find_objects(pixels: np.ndarray) -> list[Box]:
         batch = letterbox(pixels, side).transpose(2, 0, 1)[np.newaxis] / np.float32(255)
-        return distinct_objects(session.run(None, {feed.name: batch})[0][0].T)
+        found = distinct_objects(session.run(None, {feed.name: batch})[0][0].T)
+        return [(*box[:2], *in_image(box[2:], pixels.shape, side)) for box in found]
 
     return find_objects
 
@@ -55,7 +59,14 @@ def letterbox(pixels: np.ndarray, side: int) -> np.ndarray:
     return np.pad(scaled, [*margins, (0, 0)], constant_values=_PADDING)
 
 
-def distinct_objects(candidates: np.ndarray) -> list[tuple[int, float]]:
+def in_image(edges: Sequence[float], shape: Sequence[int], side: int) -> list[float]:
+    """The edges of a box in the letterboxed square, as edges in the image of that shape."""
+    lengths = np.tile([shape[1], shape[0]], 2)
+    targets = np.maximum(1, np.round(lengths * (side / lengths.max())))
+    return ((edges - (side - targets) // 2) * lengths / targets).clip(0, lengths).tolist()
+
+
+def distinct_objects(candidates: np.ndarray) -> list[Box]:
     """Non-maximum suppression: of boxes of one class that mostly overlap, only the best stays."""
     classes, scores = candidates[:, 4:].argmax(axis=1), candidates[:, 4:].max(axis=1)
     centres, sizes = candidates[:, :2], candidates[:, 2:4]
@@ -65,7 +76,7 @@ def distinct_objects(candidates: np.ndarray) -> list[tuple[int, float]]:
     found = []
     while waiting.size:
         best, rest = waiting[0], waiting[1:]
-        found.append((int(classes[best]), float(scores[best])))
+        found.append((int(classes[best]), float(scores[best]), *starts[best], *ends[best]))
         sides = np.minimum(ends[best], ends[rest]) - np.maximum(starts[best], starts[rest])
         shared = sides.clip(min=0).prod(axis=1)
         overlaps = shared > _MAX_OVERLAP * (areas[best] + areas[rest] - shared)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import posixpath
+import math
 from collections.abc import Callable, Mapping
 
 import numpy as np
@@ -10,62 +10,87 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from channelmart.defaults import IMAGE_ROOT
 from channelmart.models import network
-from channelmart.operators.inference import Detector, Model, model_detector, recorded_detector
-from channelmart.operators.skew import narrow_to
-from channelmart.sources.folders import Folder
+from channelmart.operators.inference import Detector, Model, model_detector
+from channelmart.operators.unions import union_all
+from channelmart.session import materialize, scratch_folder
+from channelmart.sources.walk import write_tree
 
 _MAX_NETWORK_BYTES = 2**30
 _MAX_CLASSES = 100_000
+# Spark's image source lists its files in one process, so it is given about this many at a time.
+_IMAGES_PER_SCAN = 200_000
+
+# From the bytes of a file to height x width x RGB pixels. It raises if it cannot read them.
+Decoder = Callable[[bytes], np.ndarray]
 
 # The helpers travel with the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(network)
 
 
-def network_detector(
-    weights_file: str, classes: DataFrame, decode: Callable[[bytes], np.ndarray]
-) -> Detector:
-    """Score the bytes of each image, which ``decode`` turns into height x width x RGB pixels."""
-    load_model = _model_loader(classes.sparkSession, weights_file, decode)
-    return model_detector(load_model, _class_names(classes))
+def read_weights(spark: SparkSession, path: str) -> bytes:
+    """The bytes of a network file, from any file system that Spark reaches."""
+    return only_network(spark.read.format("binaryFile").load(path), "content")
+
+
+def only_network(rows: DataFrame, column: str) -> bytes:
+    """The bytes of a network from a table of one row, if they can be sent to every executor."""
+    found = rows.select(column).where(F.length(column).between(1, _MAX_NETWORK_BYTES)).first()
+    if found is None:
+        raise ValueError("the network is missing, or too large to send to every executor")
+    return bytes(found[0])
+
 
+def network_detector(weights: bytes, classes: DataFrame, decode: Decoder) -> Detector:
+    """Score the bytes of each image where they are read, with the caller's decoder."""
+    load_model = _model_loader(classes.sparkSession, weights, decode)
+    return model_detector(load_model, _class_names(classes), located=True)
 
-def store_detector(
-    weights_file: str, classes: DataFrame, image_store: str, image_root: str = IMAGE_ROOT
+
+def decoding_detector(
+    weights: bytes, classes: DataFrame, fallback: Decoder | None = None
 ) -> Detector:
-    """Score images of a folder tree as Spark decodes them, which takes no imaging library.
+    """Score images as Spark decodes them, which takes no imaging library for JPEG and PNG.
 
-    Spark decodes JPEG and PNG, and does so for the whole store even if few images are asked for.
-    For WebP, or for daily runs over a large store, use ``network_detector``.
+    What Spark cannot decode, such as WebP, goes to ``fallback``, and fails without one. Spark
+    decodes only files, so each distinct image that is asked for is first put in scratch space.
     """
     spark = classes.sparkSession
-    load_model = _model_loader(spark, weights_file, network.rgb_pixels)
-    score = model_detector(load_model, _class_names(classes), column="image")
+    load_model = _model_loader(spark, weights, network.rgb_pixels)
+    score = model_detector(load_model, _class_names(classes), column="image", located=True)
 
-    # Origins are percent-encoded URIs, in which a plus sign stands for itself.
-    origin = F.url_decode(F.replace("image.origin", F.lit("+"), F.lit("%2B")))
-    located = F.regexp_replace(origin, "^file:///", "file:/")
-    below_root = F.substr(located, F.lit(len(Folder(spark, image_store).uri.rstrip("/")) + 2))
-    path = F.concat(F.lit(posixpath.join(image_root, "")), below_root)
+    def score_as_files(contents: DataFrame) -> DataFrame:
+        folder = scratch_folder(spark, "images")
+        write_tree(contents, folder)
+        name = F.substring_index("image.origin", "/", -1)
+        decoded = spark.read.format("image").load(folder)
+        return materialize(score(decoded.withColumn("image_path", name)))
 
     def detect(images: DataFrame) -> DataFrame:
-        decoded = spark.read.format("image").load(image_store, recursiveFileLookup=True)
-        wanted = narrow_to(decoded.withColumn("image_path", path), images, ["image_path"])
-        return recorded_detector(score(wanted))(images)
+        content = F.coalesce("file_bytes", F.lit(b""))
+        asked = images.select("image_path", F.sha2(content, 256), content)
+        asked = materialize(asked.toDF("asked_path", "image_path", "file_bytes"))
+        distinct = asked.drop("asked_path").dropDuplicates(["image_path"])
+        scans = max(math.ceil(asked.count() / _IMAGES_PER_SCAN), 1)
+        scan = F.pmod(F.hash("image_path"), F.lit(scans))
+        replies = union_all(score_as_files(distinct.where(scan == n)) for n in range(scans))
+        if fallback:
+            scored = replies.where(F.isnull("error_text"))
+            others = distinct.join(scored, "image_path", "anti")
+            replies = scored.union(network_detector(weights, classes, fallback)(others))
+        answered = asked.drop("file_bytes").join(replies, "image_path", "left")
+        return answered.select(F.col("asked_path").alias("image_path"), "boxes", "error_text")
 
     return detect
 
 
-def _model_loader(spark: SparkSession, weights_file: str, decode: Callable) -> Callable[[], Model]:
-    file = spark.read.format("binaryFile").load(weights_file)
-    found = file.where(F.col("length") <= _MAX_NETWORK_BYTES).first()
-    if found is None:
-        raise ValueError(f"{weights_file} is empty, or too large to send to every executor")
-    weights = spark.sparkContext.broadcast(bytes(found.content))
+def _model_loader(spark: SparkSession, weights: bytes, decode: Callable) -> Callable[[], Model]:
+    if len(weights) > _MAX_NETWORK_BYTES:
+        raise ValueError("the network is too large to send to every executor")
+    shared = spark.sparkContext.broadcast(weights)
 
     def load_model() -> Model:
-        find_objects = network.load_network(weights.value)
+        find_objects = network.load_network(shared.value)
         return lambda image: find_objects(decode(image))
 
     return load_model

@@ -45,10 +45,15 @@ def message_normalize(exports: DataFrame, image_root: str = IMAGE_ROOT) -> DataF
     ).drop("photo_id", "downloaded")
 
 
-def daily_records(
-    exports: DataFrame, channel_lists: DataFrame, limit: int = POSTS_PER_FETCH
-) -> DataFrame:
-    """The message records to land for each wanted channel and ``scrape_date``."""
-    wanted = channel_allowlist(exports, channel_lists)
-    dated = wanted.withColumn("scrape_date", utc_day("scraped_at"))
+def latest_fetches(exports: DataFrame) -> DataFrame:
+    """Each channel's latest fetch of every day: its ``scraped_at`` and its number of ``posts``."""
+    fetches = exports.groupBy("channel_name", "scraped_at").agg(F.count("*").alias("posts"))
+    days = fetches.groupBy("channel_name", utc_day("scraped_at"))
+    latest = days.agg(F.max(F.struct("scraped_at", "posts")).alias("fetch"))
+    return latest.select("channel_name", "fetch.*")
+
+
+def daily_records(exports: DataFrame, limit: int = POSTS_PER_FETCH) -> DataFrame:
+    """The message records to land for each channel and ``scrape_date``."""
+    dated = exports.withColumn("scrape_date", utc_day("scraped_at"))
     return message_normalize(latest_per_channel(dated, limit, per=["scrape_date"]))

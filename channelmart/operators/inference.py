@@ -6,19 +6,21 @@ A ``Detector`` turns images (``image_path``, ``file_bytes``) into one reply each
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from channelmart.operators.detections import has_failed
-from channelmart.tables import DETECTOR_OUTPUTS
+from channelmart.tables import BOX_EDGES
 
 Detector = Callable[[DataFrame], DataFrame]
 
 # Given the bytes of one file, a model returns a (class id, confidence) per box, or raises.
-Model = Callable[[bytes], Iterable[tuple[int, float]]]
+# A model that locates its boxes adds their four edges.
+Model = Callable[[bytes], Iterable[Sequence[float]]]
 
 
 def model_detector(
@@ -26,6 +28,7 @@ def model_detector(
     class_names: Mapping[int, str] | None = None,
     *,
     column: str = "file_bytes",
+    located: bool = False,
 ) -> Detector:
     """Score images with a model that each task loads once, when it meets its first image.
 
@@ -33,7 +36,12 @@ def model_detector(
     be loaded fails the job, since it would fail every image.
     """
     names = dict(class_names or {})
-    box = pa.struct({"class_id": pa.int32(), "class_name": pa.utf8(), "confidence": pa.float64()})
+    numbers = dict.fromkeys(["confidence", *BOX_EDGES * located], pa.float64())
+    box = pa.struct({"class_id": pa.int32(), "class_name": pa.utf8(), **numbers})
+    reply = pa.schema({"image_path": pa.utf8(), "boxes": pa.list_(box), "error_text": pa.utf8()})
+
+    def described(class_id: int, *figures: float) -> tuple:
+        return int(class_id), names.get(class_id), *(float(figures[n]) for n in range(len(numbers)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = None
@@ -43,22 +51,16 @@ def model_detector(
             boxes, errors = [], []
             for content in batch[column]:
                 try:
-                    found = [(int(i), names.get(i), float(p)) for i, p in model(content.as_py())]
+                    found = [described(*each) for each in model(content.as_py())]
                     error = None
                 except Exception as failure:
                     found, error = None, f"{type(failure).__name__}: {failure}"
                 boxes.append(found)
                 errors.append(error)
-            yield pa.record_batch(
-                {
-                    "image_path": batch["image_path"],
-                    "boxes": pa.array(boxes, pa.list_(box)),
-                    "error_text": pa.array(errors, pa.utf8()),
-                }
-            )
+            yield pa.record_batch([batch["image_path"], boxes, errors], schema=reply)
 
     def detect(images: DataFrame) -> DataFrame:
-        return images.select("image_path", column).mapInArrow(score, DETECTOR_OUTPUTS.ddl)
+        return images.select("image_path", column).mapInArrow(score, from_arrow_schema(reply))
 
     return detect
 
@@ -73,7 +75,7 @@ def recorded_detector(replies: DataFrame) -> Detector:
 
 
 def detect_objects(replies: DataFrame, classes: DataFrame) -> DataFrame:
-    """One row per box, named from the class table, before any threshold.
+    """One row per box, named from the class table, before any threshold, with its edges if known.
 
     An image without boxes has one row of box number 0, with status ``nothing`` or ``failed``.
     """
@@ -87,9 +89,9 @@ def detect_objects(replies: DataFrame, classes: DataFrame) -> DataFrame:
         "image_path",
         F.coalesce(F.col("place") + 1, F.lit(0)).alias("box_number"),
         "status",
-        "box.class_id",
-        "box.confidence",
+        "box.*",
     )
-    return boxes.join(classes, "class_id", "left").select(
-        "image_path", "box_number", "status", "class_id", "class_name", "confidence"
+    edges = [name for name in BOX_EDGES if name in boxes.columns]
+    return boxes.drop("class_name").join(classes, "class_id", "left").select(
+        "image_path", "box_number", "status", "class_id", "class_name", "confidence", *edges
     )

@@ -12,9 +12,9 @@ from channelmart.functions.binding import let
 from channelmart.functions.json_values import convert, parse_elements, starts_array
 from channelmart.functions.times import instant, parse_instant
 from channelmart.operators.exports import message_normalize
-from channelmart.operators.ordering import top_per_group
+from channelmart.operators.ordering import top_per_group, with_position
 from channelmart.operators.skew import narrow_to
-from channelmart.session import configure, materialize
+from channelmart.session import configure
 from channelmart.sources.lake import record_json
 from channelmart.tables import MESSAGE_FIELDS, POST_KEY
 
@@ -26,21 +26,19 @@ def raw_insert_if_absent(
 ) -> DataFrame:
     """The incoming records to insert: the first, in ``order``, of each post not yet stored.
 
-    Stored keys compete in the same ranking and always win it. That takes one shuffle, and thins
-    out a much repeated key before it. A record with a null in its key conflicts with nothing and
-    is recognized by its origin and date, so that a rerun does not store it again.
+    Stored keys compete in the same ranking and always win it. That takes one scan and one shuffle,
+    and thins out a much repeated key before it. A record with a null in its key conflicts with
+    nothing and is recognized by its origin and date, so that a rerun does not store it again.
     """
-    has_key = F.col("message_id").isNotNull() & F.col("channel_name").isNotNull()
-    keyed = incoming.where(has_key)
-    known = narrow_to(stored.where(has_key).select(*POST_KEY), keyed, POST_KEY)
-    contenders = keyed.withColumn("_is_new", F.lit(True)).unionByName(
-        known.withColumn("_is_new", F.lit(False)), allowMissingColumns=True
-    )
-    firsts = top_per_group(contenders, POST_KEY, ["_is_new", *order], 1)
-    identity = F.struct(*ORIGIN, *POST_KEY, "message_date")
-    earlier = stored.where(~has_key & F.isnotnull("source_file")).select(identity.alias("_id"))
-    keyless = incoming.where(~has_key).join(earlier, identity == F.col("_id"), "anti")
-    return firsts.where("_is_new").drop("_is_new").unionByName(keyless)
+    lacks_key = F.col("message_id").isNull() | F.col("channel_name").isNull()
+    origin = F.when(lacks_key, F.struct(*ORIGIN, "message_date")).alias("_origin")
+    identity = [*POST_KEY, "_origin"]
+    offered = incoming.select("*", origin, F.lit(True).alias("_is_new"))
+    known = stored.where(~lacks_key | F.isnotnull("source_file")).select(*POST_KEY, origin)
+    known = narrow_to(known, offered, identity).withColumn("_is_new", F.lit(False))
+    contenders = offered.unionByName(known, allowMissingColumns=True)
+    firsts = top_per_group(contenders, identity, ["_is_new", *order], 1)
+    return firsts.where("_is_new").drop("_is_new", "_origin")
 
 
 def load_audit(parsed: DataFrame, inserted: DataFrame) -> DataFrame:
@@ -48,6 +46,7 @@ def load_audit(parsed: DataFrame, inserted: DataFrame) -> DataFrame:
     files = parsed.select(
         F.col("file_path").alias("source_file"),
         "modified_at",
+        "digest",
         F.col("reason").isNull().alias("is_good"),
         F.when(F.isnull("reason"), F.col("size")).alias("records"),
     )
@@ -58,6 +57,7 @@ def load_audit(parsed: DataFrame, inserted: DataFrame) -> DataFrame:
         .groupBy("source_file")
         .agg(
             F.max("modified_at").alias("modified_at"),
+            F.max("digest").alias("digest"),
             F.when(F.bool_or("is_good"), "loaded").otherwise("rejected").alias("status"),
             records.alias("records"),
             added.alias("inserted"),
@@ -81,14 +81,16 @@ def with_total(audit: DataFrame) -> DataFrame:
     return audit.select(*total.columns).union(total)
 
 
-def merge_latest(stored: DataFrame, exports: DataFrame, loaded_at: datetime) -> DataFrame:
-    """The raw table after taking in each post's latest fetch, with a ``merge_action`` per row.
+def newest_versions(exports: DataFrame) -> DataFrame:
+    """Each post as a message record of its latest fetch."""
+    return message_normalize(top_per_group(exports, POST_KEY, [F.desc("scraped_at")], 1))
+
+
+def apply_edits(stored: DataFrame, latest: DataFrame) -> DataFrame:
+    """Raw rows after taking in ``newest_versions``, with a ``merge_action`` each.
 
     A fetch made after a row was loaded gives it its text, and the counters that it has.
     """
-    newest = top_per_group(exports, POST_KEY, [F.desc("scraped_at")], 1)
-    latest = materialize(message_normalize(newest))
-
     changing = ["message_text", "views", "forwards"]
     fetched = latest.select(*POST_KEY, F.struct("scraped_at", *changing).alias("fetch"))
     before = F.struct(*changing)
@@ -99,18 +101,25 @@ def merge_latest(stored: DataFrame, exports: DataFrame, loaded_at: datetime) ->
     )
     after = F.when(F.col("fetch.scraped_at") > F.col("loaded_at"), refreshed).otherwise(before)
     action = F.when(after == before, "unchanged").otherwise("updated")
-    kept = stored.join(fetched, POST_KEY, "left").withColumns(
+    edited = stored.join(fetched, POST_KEY, "left").withColumns(
         {name: after[name] for name in changing} | {"merge_action": action}
     )
+    return edited.select(*stored.columns, "merge_action")
+
 
-    inserted = latest.join(stored.select(*POST_KEY).distinct(), POST_KEY, "anti").select(
+def missing_posts(
+    stored: DataFrame, latest: DataFrame, last_id: int, loaded_at: datetime
+) -> DataFrame:
+    """The posts of ``newest_versions`` that are not stored, as raw rows numbered in key order."""
+    known = narrow_to(stored.select(*POST_KEY), latest, POST_KEY).distinct()
+    missing = with_position(latest.join(known, POST_KEY, "anti"), POST_KEY, "position")
+    return missing.select(
+        (F.col("position") + last_id + 1).alias("raw_id"),
         *MESSAGE_FIELDS,
         record_json().alias("raw_json"),
         instant(loaded_at).alias("loaded_at"),
         F.lit("inserted").alias("merge_action"),
     )
-    kept = kept.select(*stored.columns, "merge_action")
-    return kept.unionByName(inserted, allowMissingColumns=True)
 
 
 def recover_instant(raw: DataFrame, field: str = "edit_date") -> DataFrame:

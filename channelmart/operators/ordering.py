@@ -56,13 +56,12 @@ def with_position(
     return sliced.withColumn(name, offset + local).drop("_slice", "_id")
 
 
-def with_new_ids(rows: DataFrame, stored: DataFrame, name: str) -> DataFrame:
-    """Give rows distinct ids above every stored one, with gaps and without a shuffle.
+def with_new_ids(rows: DataFrame, last: int, name: str) -> DataFrame:
+    """Give rows distinct ids above the ``last`` one, with gaps and without a shuffle.
 
     The partition takes the low bits of an id, so that a load uses up little of the range.
     """
     row = _row_in_partition(F.monotonically_increasing_id())
-    last = stored.agg(F.coalesce(F.max(name), F.lit(0))).scalar()
     return rows.select((last + 1 + F.shiftleft(row, 21) + F.spark_partition_id()).alias(name), "*")
 
 

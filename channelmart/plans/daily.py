@@ -1,16 +1,20 @@
-"""The whole daily job: land posts, load the lake, enrich images, rebuild the marts, check them."""
+"""The recurring jobs: load what has landed, enrich images, rebuild the marts and check them."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from channelmart.functions.times import utc_now
 from channelmart.operators.inference import Detector
-from channelmart.plans.enrichment import enrich_images
+from channelmart.plans.enrichment import enrich_images, load_detection_csvs
 from channelmart.plans.lake_load import Lake, load_lake
-from channelmart.plans.landing import land_posts
+from channelmart.plans.landing import land_new_posts
 from channelmart.plans.marts import build_marts, check_marts
 from channelmart.sources.lake import Layout
 from channelmart.sources.warehouse import Warehouse, run_label
@@ -30,39 +34,76 @@ class Folders:
     warehouse: str
 
 
+@dataclass(frozen=True)
+class Deliveries:
+    """Where others land the files that a scheduled run takes in. All three are only read."""
+
+    lake: str
+    images: str
+    csv: str
+
+
 def run_daily(
     spark: SparkSession,
     folders: Folders,
     detector: Detector,
     run_time: datetime,
     *,
-    since: datetime | None = None,
     rescore_images: bool = False,
 ) -> bool:
-    """Run all stages and return whether the checks passed. The marts stay even if they did not.
+    """Land and load posts while images are enriched, then build and check the marts.
 
-    Started again with the same ``run_time``, the job resumes after its last finished stage.
-    ``since`` leaves out the fetches of earlier days, which earlier runs have landed.
+    Returns whether the checks passed; the marts stay even if they did not. Started again with the
+    same ``run_time``, the job does only the stages that had not finished.
     """
-    warehouse = Warehouse(spark, folders.warehouse)
-    landed, built, checked = (run_label(f"daily {s}", run_time) for s in ("land", "build", "check"))
+    root = folders.warehouse
 
-    if not warehouse.is_done(landed):
-        with warehouse.step(landed):
-            land_posts(spark, folders.exports, folders.channel_lists, folders.landing, since=since)
+    def take_posts() -> None:
+        landing = folders.landing
+        land_new_posts(spark, folders.exports, folders.channel_lists, landing, root, run_time)
+        load_lake(spark, [Lake(folders.lake), Lake(landing, Layout.LINES)], root, run_time)
 
-    lakes = [Lake(folders.lake), Lake(folders.landing, Layout.LINES)]
-    load_lake(spark, lakes, warehouse.root, run_time)
-    enrich_images(
+    def take_images() -> None:
+        options = {"csv_folder": folders.csv, "skip_known": not rescore_images}
+        enrich_images(spark, folders.images, root, detector, run_time, **options)
+
+    _side_by_side(spark, take_posts, take_images)
+    return _build_and_check(spark, root, run_time)
+
+
+def run_scheduled(
+    spark: SparkSession,
+    deliveries: Deliveries,
+    warehouse_root: str,
+    detector: Detector,
+    run_time: datetime | None = None,
+) -> bool:
+    """Take in what others have landed, then build and check the marts, as ``run_daily`` does.
+
+    Lake files and images that landed after ``run_time``, by default now, wait for a later run.
+    Detection CSVs are loaded last, as their folder holds them: each content of a file once.
+    """
+    root, now = warehouse_root, run_time or utc_now()
+    _side_by_side(
         spark,
-        folders.images,
-        warehouse.root,
-        detector,
-        run_time,
-        csv_folder=folders.csv,
-        skip_known=not rescore_images,
+        lambda: load_lake(spark, [Lake(deliveries.lake)], root, now, landed_by=now),
+        lambda: enrich_images(spark, deliveries.images, root, detector, now, landed_by=now),
     )
+    load_detection_csvs(spark, deliveries.csv, root, now)
+    return _build_and_check(spark, root, now)
+
+
+def _side_by_side(spark: SparkSession, *stages: Callable[[], object]) -> None:
+    """Run stages at the same time. One that fails lets the others finish, and then raises."""
+    with ThreadPoolExecutor(len(stages)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(stage)) for stage in stages]
+    for stage in started:
+        stage.result()
+
 
+def _build_and_check(spark: SparkSession, warehouse_root: str, run_time: datetime) -> bool:
+    warehouse = Warehouse(spark, warehouse_root)
+    built, checked = (run_label(f"daily {stage}", run_time) for stage in ("build", "check"))
     if not warehouse.is_done(built):
         build_marts(spark, warehouse.root, run_time, label=built)
     if not warehouse.is_done(checked):

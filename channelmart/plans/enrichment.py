@@ -2,28 +2,26 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelmart.functions.times import instant
-from channelmart.logs import log_summary
 from channelmart.operators.detections import failed_images, rows_from_replies
 from channelmart.operators.inference import Detector, detect_objects
 from channelmart.operators.ordering import with_new_ids
 from channelmart.operators.reports import detection_summary
 from channelmart.operators.skew import join_lookup
+from channelmart.plans.figures import report_figures
 from channelmart.plans.lake_load import record_load
 from channelmart.session import materialize
 from channelmart.sources.detections_csv import accepted_rows, detections_csv_write, parse_files
-from channelmart.sources.files import csv_files, image_scan
+from channelmart.sources.files import csv_files, image_scan, is_packed, landed, unseen
+from channelmart.sources.verdicts import file_digest
 from channelmart.sources.warehouse import Step, Warehouse, run_label
 from channelmart.tables import FAILED_IMAGES, LOAD_AUDIT, RAW_DETECTIONS
 
-log = logging.getLogger(__name__)
-
 
 def enrich_images(
     spark: SparkSession,
@@ -34,23 +32,24 @@ def enrich_images(
     *,
     csv_folder: str | None = None,
     skip_known: bool = True,
+    landed_by: datetime | None = None,
 ) -> DataFrame:
-    """Score images, store their detection rows and failures, and return this run's rows.
+    """Score images, store their rows, failures and a summary, and return this run's rows.
 
     With ``skip_known``, images that have rows are not scored again; a failed image has none and
     is retried by the next run. With ``csv_folder``, the run's rows also replace the export there.
-    The same ``run_time`` runs only once.
+    Images from after ``landed_by`` wait for a later run. The same ``run_time`` runs only once.
     """
     warehouse = Warehouse(spark, warehouse_root)
     label = run_label("enrich images", run_time)
     if not warehouse.is_done(label):
         known = warehouse.read(RAW_DETECTIONS).select("image_path") if skip_known else None
-        images = image_scan(spark, image_store, seen=known)
         with warehouse.step(label) as step:
+            images = landed(image_scan(spark, image_store, seen=known), landed_by)
             rows = score_images(warehouse, step, images, detector, run_time)
             if csv_folder:
                 detections_csv_write(rows, csv_folder)
-        log_summary(log, "detected", detection_summary(rows))
+            report_figures(step, "detected", detection_summary(rows), run_time)
     return warehouse.output(label, RAW_DETECTIONS)
 
 
@@ -73,24 +72,25 @@ def detections_append(
     skip_known: bool = True,
 ) -> DataFrame:
     """Append detection rows with ids and a load time; with ``skip_known``, only of new images."""
-    stored = warehouse.read(RAW_DETECTIONS)
     if skip_known:
-        rows = join_lookup(rows, stored.select("image_path").distinct(), ["image_path"], "anti")
+        known = warehouse.read(RAW_DETECTIONS).select("image_path").distinct()
+        rows = join_lookup(rows, known, ["image_path"], "anti")
     stamped = rows.withColumn("loaded_at", instant(loaded_at))
-    return step.append(RAW_DETECTIONS, with_new_ids(stamped, stored, "detection_id"))
+    numbered = with_new_ids(stamped, step.last_id(RAW_DETECTIONS), "detection_id")
+    return step.append(RAW_DETECTIONS, numbered)
 
 
 def list_objects(
-    spark: SparkSession,
-    image_store: str,
+    images: DataFrame,
     warehouse_root: str,
     detector: Detector,
     classes: DataFrame,
     run_time: datetime,
 ) -> DataFrame:
-    """Try a detector on the whole store: return all its boxes, and record only its failures."""
-    replies = materialize(detector(image_scan(spark, image_store)))
-    with Warehouse(spark, warehouse_root).step(run_label("list objects", run_time)) as step:
+    """Try a detector on some images: return all its boxes, and record only its failures."""
+    replies = materialize(detector(images))
+    warehouse = Warehouse(images.sparkSession, warehouse_root)
+    with warehouse.step(run_label("list objects", run_time)) as step:
         step.append(FAILED_IMAGES, failed_images(replies, run_time))
     return detect_objects(replies, classes)
 
@@ -100,22 +100,30 @@ def load_detection_csvs(
 ) -> DataFrame:
     """Append the rows of CSV files, each whole or not at all, and return the audit per file.
 
-    A file is known by its path below ``csv_root`` and is loaded once. A rejected one goes to the
-    quarantine and is tried again by later runs.
+    A file is known by its path below ``csv_root`` and its content, so a rewritten one is loaded
+    once more and an unchanged one never again. A rejected one goes to the quarantine and is tried
+    again by later runs.
     """
     warehouse = Warehouse(spark, warehouse_root)
     label = run_label("load detection files", run_time)
     if not warehouse.is_done(label):
         with warehouse.step(label) as step:
-            loaded = warehouse.read(LOAD_AUDIT).where(F.col("status") == "loaded")
-            paths = loaded.select(F.col("source_file").alias("file_path"))
-            parsed = parse_files(csv_files(spark, csv_root, seen=paths))
+            parsed = parse_files(_unloaded_csvs(warehouse, csv_root))
             rows = accepted_rows(parsed)
             inserted = detections_append(warehouse, step, rows, run_time, skip_known=False)
             record_load(warehouse, step, parsed, inserted, run_time)
     return warehouse.output(label, LOAD_AUDIT)
 
 
+def _unloaded_csvs(warehouse: Warehouse, csv_root: str) -> DataFrame:
+    loaded = warehouse.read(LOAD_AUDIT).where(F.col("status") == "loaded")
+    loaded = loaded.withColumnRenamed("source_file", "file_path")
+    # Only a file system's own times prove that a file need not be opened.
+    untouched = None if is_packed(csv_root) else loaded.select("file_path", "modified_at")
+    files = csv_files(warehouse.spark, csv_root, seen=untouched).withColumn("digest", file_digest())
+    return unseen(files, loaded.select("file_path", "digest"))
+
+
 def export_detections(spark: SparkSession, warehouse_root: str, csv_folder: str) -> None:
     """Replace the CSV export in a folder by the whole raw detection table."""
     detections_csv_write(Warehouse(spark, warehouse_root).read(RAW_DETECTIONS), csv_folder)

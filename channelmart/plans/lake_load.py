@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import starmap
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,18 +12,16 @@ from pyspark.sql import functions as F
 
 from channelmart.functions.paths import path_date
 from channelmart.functions.times import instant
-from channelmart.logs import log_summary
 from channelmart.operators.ingest import ORIGIN, audit_total, load_audit, raw_insert_if_absent
 from channelmart.operators.ordering import with_new_ids
 from channelmart.operators.unions import union_all
-from channelmart.sources.files import lake_files
+from channelmart.plans.figures import log_figures
+from channelmart.sources.files import lake_files, landed
 from channelmart.sources.lake import Layout, lake_json_scan, parse_files, raw_project
 from channelmart.sources.verdicts import file_verdicts, rejected_files
 from channelmart.sources.warehouse import Step, Warehouse, run_label
 from channelmart.tables import LOAD_AUDIT, QUARANTINE, RAW_MESSAGES
 
-log = logging.getLogger(__name__)
-
 _FILE_VERSION = ["file_path", "modified_at"]
 
 
@@ -35,45 +33,48 @@ class Lake(NamedTuple):
 
 
 def load_lake(
-    spark: SparkSession, lakes: Sequence[Lake], warehouse_root: str, run_time: datetime
+    spark: SparkSession,
+    lakes: Sequence[Lake],
+    warehouse_root: str,
+    run_time: datetime,
+    *,
+    landed_by: datetime | None = None,
 ) -> DataFrame:
     """Store the first version of every message not yet stored, and return the audit per file.
 
     Earlier lakes take precedence, then earlier paths. A bad file goes to the quarantine whole and
     affects no other. The same ``run_time`` runs only once, and a later run reads only the files
-    that have landed or changed since.
+    that have landed or changed since. Files from after ``landed_by`` wait for such a run.
     """
     warehouse = Warehouse(spark, warehouse_root)
     label = run_label("load lake", run_time)
     if not warehouse.is_done(label):
-        audited = warehouse.read(LOAD_AUDIT).withColumnRenamed("source_file", "file_path")
 
-        def parse_waiting(lake: Lake) -> DataFrame:
-            files = lake_files(spark, lake.root, seen=audited.select(*_FILE_VERSION))
-            return parse_files(files, lake.layout)
+        def parse(place: int, lake: Lake) -> DataFrame:
+            files = landed(waiting_files(warehouse, lake), landed_by)
+            return parse_files(files, lake.layout).withColumn("precedence", F.lit(place))
 
         with warehouse.step(label) as step:
-            parsed = union_all(
-                parse_waiting(lake).withColumn("precedence", F.lit(place))
-                for place, lake in enumerate(lakes)
-            )
-            store_files(warehouse, step, parsed, "precedence", run_time)
+            store_files(warehouse, step, union_all(starmap(parse, enumerate(lakes))), run_time)
     return warehouse.output(label, LOAD_AUDIT)
 
 
-def store_files(
-    warehouse: Warehouse, step: Step, parsed: DataFrame, first_by: str, loaded_at: datetime
-) -> None:
+def waiting_files(warehouse: Warehouse, lake: Lake) -> DataFrame:
+    """The files of a lake that have landed or changed since a load last saw them."""
+    audited = warehouse.read(LOAD_AUDIT).withColumnRenamed("source_file", "file_path")
+    return lake_files(warehouse.spark, lake.root, seen=audited.select(*_FILE_VERSION))
+
+
+def store_files(warehouse: Warehouse, step: Step, parsed: DataFrame, loaded_at: datetime) -> None:
     """Add the new messages of parsed files, the rejected files and the audit to a step.
 
-    Files take precedence by their column ``first_by``, then by path.
+    Files go first by their column ``precedence``, then by path.
     """
-    stored = warehouse.read(RAW_MESSAGES)
-    load_time = instant(loaded_at)
-    new = raw_insert_if_absent(stored, raw_project(parsed, first_by), [first_by, *ORIGIN])
-    new = with_new_ids(new.drop(first_by).withColumn("loaded_at", load_time), stored, "raw_id")
-    inserted = step.append(RAW_MESSAGES, new)
-    record_load(warehouse, step, parsed, inserted, loaded_at)
+    records = raw_project(parsed, "precedence")
+    new = raw_insert_if_absent(warehouse.read(RAW_MESSAGES), records, ["precedence", *ORIGIN])
+    stamped = new.drop("precedence").withColumn("loaded_at", instant(loaded_at))
+    numbered = with_new_ids(stamped, step.last_id(RAW_MESSAGES), "raw_id")
+    record_load(warehouse, step, parsed, step.append(RAW_MESSAGES, numbered), loaded_at)
 
 
 def record_load(
@@ -81,7 +82,7 @@ def record_load(
 ) -> None:
     """Add a load's audit and its rejected files to a step, and log its totals."""
     audit = load_audit(parsed, inserted).withColumn("loaded_at", instant(loaded_at))
-    log_summary(log, "loaded", audit_total(step.append(LOAD_AUDIT, audit)))
+    log_figures("loaded", audit_total(step.append(LOAD_AUDIT, audit)).first().asDict())
     _set_aside(warehouse, step, parsed)
 
 

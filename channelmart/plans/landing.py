@@ -8,11 +8,15 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from channelmart.defaults import POSTS_PER_FETCH
-from channelmart.functions.times import as_utc, instant
-from channelmart.operators.exports import daily_records
+from channelmart.functions.paths import channel_slug
+from channelmart.functions.times import MICROS_PER_DAY, utc_day
+from channelmart.operators.exports import channel_allowlist, daily_records, latest_fetches
+from channelmart.session import materialize
 from channelmart.sources.files import read_parquet
+from channelmart.sources.folders import Folder
 from channelmart.sources.lake import lake_json_write
-from channelmart.tables import CHANNEL_LISTS, POST_EXPORTS
+from channelmart.sources.warehouse import Warehouse, run_label
+from channelmart.tables import CHANNEL_LISTS, LANDED_FETCHES, POST_EXPORTS
 
 
 def land_posts(
@@ -22,15 +26,43 @@ def land_posts(
     lake: str,
     *,
     limit: int = POSTS_PER_FETCH,
-    since: datetime | None = None,
 ) -> None:
-    """Write each wanted channel's latest fetch of every day, replacing an earlier landing of it.
+    """Write each wanted channel's latest fetch of every day, replacing an earlier landing of it."""
+    fetched = read_parquet(spark, exports, POST_EXPORTS)
+    wanted = channel_allowlist(fetched, read_parquet(spark, channel_lists, CHANNEL_LISTS))
+    lake_json_write(daily_records(wanted, limit), lake)
+
 
-    With ``since``, only the fetches of that UTC day and of later ones are read.
+def land_new_posts(
+    spark: SparkSession,
+    exports: str,
+    channel_lists: str,
+    lake: str,
+    warehouse_root: str,
+    run_time: datetime,
+    *,
+    limit: int = POSTS_PER_FETCH,
+) -> None:
+    """Like ``land_posts``, but write only the files whose latest fetch has changed.
+
+    The warehouse remembers which fetches were landed, so one that arrives days late is noticed.
+    Of the history, only channel names and fetch times are read. A ``run_time`` runs only once.
     """
-    fetched = read_parquet(spark, exports, POST_EXPORTS)
-    if since:
-        midnight = as_utc(since).replace(hour=0, minute=0, second=0, microsecond=0)
-        fetched = fetched.where(F.col("scraped_at") >= instant(midnight))
-    lists = read_parquet(spark, channel_lists, CHANNEL_LISTS)
-    lake_json_write(daily_records(fetched, lists, limit), lake)
+    warehouse, label = Warehouse(spark, warehouse_root), run_label("land posts", run_time)
+    if warehouse.is_done(label):
+        return
+    with warehouse.step(label) as step:
+        fetched = read_parquet(spark, exports, POST_EXPORTS)
+        wanted = channel_allowlist(fetched, read_parquet(spark, channel_lists, CHANNEL_LISTS))
+        latest = latest_fetches(wanted).withColumn("lake", F.lit(Folder(spark, lake).uri))
+        new = latest.join(warehouse.read(LANDED_FETCHES), latest.columns, "anti")
+        new = step.append(LANDED_FETCHES, new)
+        first_day = new.agg(F.unix_date(F.min(utc_day("scraped_at")))).first()[0]
+        if first_day is not None:
+            # Channels that share a slug share a file, so all of them are written again.
+            file = F.struct(utc_day("scraped_at"), channel_slug(F.col("channel_name")))
+            changed = materialize(new.select(file.alias("file")))
+            midnight = F.timestamp_micros(F.lit(first_day * MICROS_PER_DAY))
+            recent = wanted.where(F.col("scraped_at") >= midnight)
+            due = recent.join(changed, file == F.col("file"), "semi")
+            lake_json_write(daily_records(due, limit), lake)

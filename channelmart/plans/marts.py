@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelmart.functions.times import instant
 from channelmart.operators import marts
 from channelmart.operators.quality import Check, quality_report, warehouse_checks
+from channelmart.operators.skew import narrow_to
 from channelmart.operators.staging import stg_messages
+from channelmart.session import materialize
 from channelmart.sources.warehouse import Warehouse, run_label
 from channelmart.tables import (
     CHECK_RESULTS,
@@ -21,6 +24,7 @@ from channelmart.tables import (
     FCT_IMAGE_DETECTIONS,
     FCT_MESSAGES,
     MART_PROGRESS,
+    POST_KEY,
     RAW_DETECTIONS,
     RAW_MESSAGES,
     RUN_STATUS,
@@ -29,6 +33,8 @@ from channelmart.tables import (
 
 log = logging.getLogger(__name__)
 
+_FACT_KEY = ["raw_id", *POST_KEY]
+
 
 def build_marts(
     spark: SparkSession, warehouse_root: str, as_of: datetime, *, label: str | None = None
@@ -40,14 +46,14 @@ def build_marts(
     """
     warehouse = Warehouse(spark, warehouse_root)
     with warehouse.step(label or run_label("build marts", as_of)) as step:
-        raw = warehouse.read(RAW_MESSAGES)
-        posts = stg_messages(raw, as_of)
+        folders = warehouse.folders(RAW_MESSAGES)
+        posts = stg_messages(warehouse.read(RAW_MESSAGES, folders), as_of)
         channels = step.replace(DIM_CHANNELS, marts.dim_channels(posts))
         step.replace(DIM_DATES, marts.dim_dates_of_channels(channels))
         messages = step.replace(FCT_MESSAGES, _clustered(marts.fct_messages(posts, channels)))
         detections = marts.fct_image_detections(warehouse.read(RAW_DETECTIONS), messages)
         step.replace(FCT_IMAGE_DETECTIONS, detections)
-        step.replace(MART_PROGRESS, _progress(raw, as_of))
+        step.replace(MART_PROGRESS, _progress(spark, folders, as_of))
 
 
 def refresh_marts(
@@ -59,45 +65,54 @@ def refresh_marts(
 ) -> None:
     """Add the posts that the marts lack, without rewriting facts or renumbering channels.
 
-    Those are the posts loaded since the last build or refresh, and those that lay in the future
-    then. Changed raw rows and new detections are only picked up by ``build_marts``.
+    The last pass left a note of the raw folders that it read, and of how far. Only posts beyond
+    that are looked up among the facts, whatever their load times say. Changed raw rows and new
+    detections are only picked up by ``build_marts``.
     """
     warehouse = Warehouse(spark, warehouse_root)
     with warehouse.step(run_label("refresh marts", as_of)) as step:
-        raw = warehouse.read(RAW_MESSAGES)
+        folders = warehouse.folders(RAW_MESSAGES)
+        raw = _beyond_last_pass(warehouse, folders)
         if loaded_before:
             raw = raw.where(F.col("loaded_at") < instant(loaded_before))
-        new_posts = stg_messages(raw, as_of).where(~_covered(warehouse.read(MART_PROGRESS)))
+        posts = stg_messages(raw, as_of)
+        facts = narrow_to(warehouse.read(FCT_MESSAGES).select(*_FACT_KEY), posts, _FACT_KEY)
+        known = facts.select(F.struct(*_FACT_KEY).alias("known"))
+        new_posts = materialize(posts.join(known, F.struct(*_FACT_KEY) == known["known"], "anti"))
         extended = marts.extend_dim_channels(warehouse.read(DIM_CHANNELS), new_posts)
         channels = step.replace(DIM_CHANNELS, extended)
         step.replace(DIM_DATES, marts.dim_dates_of_channels(channels))
         step.append(FCT_MESSAGES, _clustered(marts.fct_messages(new_posts, channels)))
-        step.append(MART_PROGRESS, _progress(raw, as_of))
+        step.replace(MART_PROGRESS, _progress(spark, folders, as_of, loaded_before))
 
 
-def _covered(progress: DataFrame) -> Column:
-    """Whether an earlier pass took a post, as plain bounds that Parquet can skip files by.
-
-    Each pass took the posts up to its own load time and as-of time. Normally both only move
-    forward, and the last pass covers all the others.
-    """
-    passes = progress.dropna().select(F.unix_micros("loaded_through"), F.unix_micros("as_of"))
-    covered, widest = F.lit(False), None
-    for loaded_through, as_of in sorted(passes.collect(), reverse=True):
-        if widest is None or as_of > widest:
-            widest = as_of
-            was_loaded = F.col("loaded_at") <= F.timestamp_micros(F.lit(loaded_through))
-            covered |= was_loaded & (F.col("message_date") <= F.timestamp_micros(F.lit(as_of)))
-    return covered
+def _beyond_last_pass(warehouse: Warehouse, folders: list[str]) -> DataFrame:
+    """The raw rows that the last pass left out, by plain bounds that Parquet can skip files by."""
+    times = [F.unix_micros(name).alias(name) for name in ("as_of", "loaded_before")]
+    last = warehouse.read(MART_PROGRESS).select("raw_folders", *times).first()
+    was_read = set(folders) & set(last and last.raw_folders or [])
+    new = warehouse.read(RAW_MESSAGES, (folder for folder in folders if folder not in was_read))
+    if not was_read:
+        return new
+    left_out = F.col("message_date") > F.timestamp_micros(F.lit(last.as_of))
+    if last.loaded_before is not None:
+        left_out |= F.col("loaded_at") >= F.timestamp_micros(F.lit(last.loaded_before))
+    return new.union(warehouse.read(RAW_MESSAGES, sorted(was_read)).where(left_out))
 
 
 def _clustered(facts: DataFrame) -> DataFrame:
-    """Sorted within each file, so that Parquet can skip pages when one channel is read."""
-    return facts.sortWithinPartitions("channel_name", "message_date")
-
-
-def _progress(raw: DataFrame, as_of: datetime) -> DataFrame:
-    return raw.agg(instant(as_of).alias("as_of"), F.max("loaded_at").alias("loaded_through"))
+    """Sorted across files, so that Parquet can skip all but a few when one channel is read."""
+    order = ["channel_name", "message_date", "raw_id"]
+    return facts.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def _progress(
+    spark: SparkSession, folders: list[str], as_of: datetime, loaded_before: datetime | None = None
+) -> DataFrame:
+    limit = instant(loaded_before) if loaded_before else F.lit(None)
+    listed = F.from_json(F.lit(json.dumps(folders)), "array<string>")
+    row = spark.range(1, numPartitions=1).select(instant(as_of), limit, listed)
+    return row.toDF(*MART_PROGRESS.columns)
 
 
 def check_marts(

@@ -9,25 +9,50 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from channelmart.analytics.sketches import MONTHLY_SUMMARIES, monthly_summaries
 from channelmart.operators.detections import keep_latest_load
-from channelmart.operators.ingest import merge_latest, recover_instant
+from channelmart.operators.ingest import (
+    apply_edits,
+    missing_posts,
+    newest_versions,
+    recover_instant,
+)
+from channelmart.operators.skew import narrow_to
 from channelmart.operators.staging import stg_messages
+from channelmart.session import materialize
 from channelmart.sources.files import read_parquet
 from channelmart.sources.warehouse import Warehouse, run_label
-from channelmart.tables import POST_EXPORTS, RAW_DETECTIONS, RAW_MESSAGES, Table
+from channelmart.tables import POST_EXPORTS, POST_KEY, RAW_DETECTIONS, RAW_MESSAGES, Table
 
 
 def upsert_messages(
     spark: SparkSession, exports: str, warehouse_root: str, run_time: datetime
 ) -> DataFrame:
-    """Merge the newest fetched text and counters into the table, which keeps what it first saw."""
+    """Merge the newest fetched text and counters into the table, which keeps what it first saw.
+
+    Only the folders in which a row changes are rewritten.
+    """
     warehouse = Warehouse(spark, warehouse_root)
-    fetched = read_parquet(spark, exports, POST_EXPORTS)
     with warehouse.step(run_label("upsert messages", run_time)) as step:
-        merged = merge_latest(warehouse.read(RAW_MESSAGES), fetched, run_time)
-        return step.replace(RAW_MESSAGES, merged)
+        latest = materialize(newest_versions(read_parquet(spark, exports, POST_EXPORTS)))
+        folders = warehouse.folders(RAW_MESSAGES)
+        stored = warehouse.read(RAW_MESSAGES, folders)
+        touched = _edited_folders(warehouse, stored, latest) if folders else []
+        edited = apply_edits(warehouse.read(RAW_MESSAGES, touched), latest)
+        added = missing_posts(stored, latest, step.last_id(RAW_MESSAGES), run_time)
+        merged = edited.unionByName(added, allowMissingColumns=True)
+        written = step.replace(RAW_MESSAGES, merged, only=touched)
+    others = warehouse.read(RAW_MESSAGES, (folder for folder in folders if folder not in touched))
+    return written.unionByName(others.withColumn("merge_action", F.lit("unchanged")))
+
+
+def _edited_folders(warehouse: Warehouse, stored: DataFrame, latest: DataFrame) -> list[str]:
+    fetched_again = narrow_to(stored.select("*", "_metadata.file_path"), latest, POST_KEY)
+    edited = apply_edits(fetched_again, latest).where("merge_action = 'updated'")
+    files = edited.select("file_path").distinct().collect()
+    return warehouse.folders_holding(RAW_MESSAGES, (row.file_path for row in files))
 
 
 def backfill_edit_dates(spark: SparkSession, warehouse_root: str, run_time: datetime) -> DataFrame:

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from channelmart.analytics import activity, engagement
-from channelmart.queries.snapshot import POSTS_SQL, TYPE_SQL, read, read_posts
+from channelmart.queries.snapshot import POSTS_SQL, TYPE_SQL, Source, read, read_posts
 from channelmart.tables import RAW_DETECTIONS
 
 
-def channel_daily_trends(spark: SparkSession, folder: str) -> DataFrame:
+def channel_daily_trends(spark: SparkSession, source: Source) -> DataFrame:
     """Each channel's daily series without holes, with 7-day and running totals."""
-    return activity.channel_daily_trends(read_posts(spark, folder))
+    return activity.channel_daily_trends(read_posts(spark, source))
 
 
 CHANNEL_DAILY_TRENDS_SQL = f"""
@@ -32,9 +32,9 @@ FROM (
 """
 
 
-def activity_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def activity_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Totals and subtotals by channel type, year, quarter and month."""
-    return activity.activity_rollup(read_posts(spark, folder))
+    return activity.activity_rollup(read_posts(spark, source))
 
 
 ACTIVITY_ROLLUP_SQL = f"""
@@ -50,9 +50,9 @@ FROM (
 """
 
 
-def posting_heatmap(spark: SparkSession, folder: str) -> DataFrame:
+def posting_heatmap(spark: SparkSession, source: Source) -> DataFrame:
     """Posts and their relative views by channel type, weekday and hour."""
-    return activity.posting_heatmap(read_posts(spark, folder))
+    return activity.posting_heatmap(read_posts(spark, source))
 
 
 POSTING_HEATMAP_SQL = f"""
@@ -68,9 +68,9 @@ FROM (
 """
 
 
-def channel_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+def channel_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     """How many channels still post in each month after their first."""
-    return activity.channel_cohort_retention(read_posts(spark, folder))
+    return activity.channel_cohort_retention(read_posts(spark, source))
 
 
 CHANNEL_COHORT_RETENTION_SQL = f"""
@@ -91,9 +91,9 @@ FROM months LEFT JOIN posts USING (cohort_month, months_since) GROUP BY 1, 2, 3
 """
 
 
-def top_posts(spark: SparkSession, folder: str) -> DataFrame:
+def top_posts(spark: SparkSession, source: Source, limit: int = 10) -> DataFrame:
     """Each channel's ten most viewed posts."""
-    return engagement.top_posts(read_posts(spark, folder))
+    return engagement.top_posts(read_posts(spark, source), limit)
 
 
 TOP_POSTS_SQL = f"""
@@ -106,9 +106,11 @@ FROM ({POSTS_SQL}) WINDOW channel AS (PARTITION BY channel_name) QUALIFY post_ra
 """
 
 
-def viral_posts(spark: SparkSession, folder: str) -> DataFrame:
+def viral_posts(
+    spark: SparkSession, source: Source, lookback: int = 20, min_lift: float = 5.0
+) -> DataFrame:
     """Posts with five times the median views of their channel's twenty posts before."""
-    return engagement.viral_posts(read_posts(spark, folder))
+    return engagement.viral_posts(read_posts(spark, source), lookback, min_lift)
 
 
 VIRAL_POSTS_SQL = f"""
@@ -123,10 +125,10 @@ QUALIFY count(*) OVER recent = 20 AND baseline_views > 0 AND views >= 5 * baseli
 """
 
 
-def engagement_by_image_category(spark: SparkSession, folder: str) -> DataFrame:
+def engagement_by_image_category(spark: SparkSession, source: Source) -> DataFrame:
     """Views and forwards by channel type and kind of image."""
-    detections = read(spark, folder, RAW_DETECTIONS)
-    return engagement.engagement_by_image_category(read_posts(spark, folder), detections)
+    detections = read(spark, source, RAW_DETECTIONS)
+    return engagement.engagement_by_image_category(read_posts(spark, source), detections)
 
 
 ENGAGEMENT_BY_IMAGE_CATEGORY_SQL = f"""
@@ -140,9 +142,9 @@ FROM ({POSTS_SQL}) LEFT JOIN (
 """
 
 
-def cross_channel_reposts(spark: SparkSession, folder: str) -> DataFrame:
+def cross_channel_reposts(spark: SparkSession, source: Source, min_length: int = 40) -> DataFrame:
     """Which channels copy the adverts of which others."""
-    return engagement.cross_channel_reposts(read_posts(spark, folder))
+    return engagement.cross_channel_reposts(read_posts(spark, source), min_length)
 
 
 CROSS_CHANNEL_REPOSTS_SQL = f"""

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+import pkgutil
+from collections.abc import Callable, Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from channelmart.operators.reports import BadRequest
 from channelmart.queries import (
     activity,
     daily,
@@ -21,16 +24,18 @@ from channelmart.queries import (
     reports,
     streams,
     text,
+    vision,
 )
+from channelmart.queries.snapshot import Source
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[[SparkSession, Source], DataFrame]
 
 _WAREHOUSE = (daily, lake, images, marts, quality, reports, streams)
-_ANALYSES = (activity, fetches, prices, text, networks, estimates)
+_ANALYSES = (activity, fetches, prices, text, networks, estimates, vision)
 
 
 def all_queries() -> dict[str, Query]:
-    """The public functions of the query modules that return a DataFrame."""
+    """The public functions of the query modules from a source to a DataFrame."""
     return {
         name: function
         for module in _WAREHOUSE + _ANALYSES
@@ -38,5 +43,35 @@ def all_queries() -> dict[str, Query]:
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and function.__annotations__["return"] == "DataFrame"
+        and "source" in function.__annotations__
         and not name.startswith("_")
     }
+
+
+def parse_parameters(query: Query, settings: Iterable[str]) -> dict[str, object]:
+    """A query's own parameters from ``name=value`` texts, each read as the type of its default.
+
+    Lists are comma-separated, times are ISO-8601, and a function is named as ``module:function``.
+    """
+    _, _, *own = inspect.signature(query).parameters.values()
+    defaults = {parameter.name: parameter.default for parameter in own}
+    parsed = {}
+    for name, _, text in (setting.partition("=") for setting in settings):
+        if name not in defaults:
+            raise BadRequest(f"{query.__name__} takes {', '.join(defaults) or 'no parameters'}")
+        try:
+            parsed[name] = _parse(text, like=defaults[name])
+        except ValueError as error:
+            raise BadRequest(f"{name}: {error}") from error
+    return parsed
+
+
+def _parse(text: str, like: object) -> object:
+    match like:
+        case None:
+            return pkgutil.resolve_name(text)
+        case date():
+            return type(like).fromisoformat(text)
+        case tuple():
+            return tuple(text.split(","))
+    return type(like)(text)

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from channelmart.functions.times import instant
 from channelmart.plans.daily import Folders, run_daily
+from channelmart.queries.activity import top_posts
 from channelmart.queries.images import IMAGE_ENRICHMENT_SQL, snapshot_detector
 from channelmart.queries.lake import SCRAPE_TO_LAKE_SQL, TYPED_RECORDS_SQL, first_versions_sql
 from channelmart.queries.marts import FCT_IMAGE_DETECTIONS_SQL, TABLE_SCAN_SQL
-from channelmart.queries.snapshot import AS_OF, path_of, trial_warehouse
+from channelmart.queries.snapshot import Inputs, Source, as_of, path_of, trial_warehouse
 from channelmart.session import scratch_folder
+from channelmart.sources.warehouse import Warehouse
 from channelmart.tables import (
     CHANNEL_LISTS,
     DIM_CHANNELS,
@@ -24,19 +29,37 @@ from channelmart.tables import (
 )
 
 
-def daily_warehouse_run(spark: SparkSession, folder: str) -> DataFrame:
+def channel_standings(spark: SparkSession, warehouse_root: str, run_time: datetime) -> DataFrame:
+    """Each stored channel after a run, with its detections and its best post's share of views."""
+    warehouse = Warehouse(spark, warehouse_root)
+    best = top_posts(spark, Inputs(warehouse=warehouse_root, as_of=run_time), limit=1)
+    detections = warehouse.read(FCT_IMAGE_DETECTIONS).groupBy("channel_key").count()
+    channels = warehouse.read(DIM_CHANNELS).join(detections, "channel_key", "left")
+    return channels.join(best, "channel_name", "left").select(
+        instant(run_time).alias("run_time"),
+        "channel_name",
+        "channel_key",
+        "last_post_date",
+        "total_posts",
+        "avg_views",
+        F.zeroifnull("count").alias("detection_rows"),
+        F.col("view_share").alias("top_view_share"),
+    )
+
+
+def daily_warehouse_run(spark: SparkSession, source: Source) -> DataFrame:
     """Run every stage, then list each stored channel with totals from both stored facts."""
-    warehouse = trial_warehouse(spark, folder, RAW_MESSAGES, RAW_DETECTIONS)
+    warehouse = trial_warehouse(spark, source, RAW_MESSAGES, RAW_DETECTIONS)
     folders = Folders(
-        exports=path_of(folder, POST_EXPORTS),
-        channel_lists=path_of(folder, CHANNEL_LISTS),
-        lake=path_of(folder, LAKE_FILES),
-        images=path_of(folder, IMAGE_FILES),
+        exports=path_of(source, POST_EXPORTS),
+        channel_lists=path_of(source, CHANNEL_LISTS),
+        lake=path_of(source, LAKE_FILES),
+        images=path_of(source, IMAGE_FILES),
         landing=scratch_folder(spark, "lake"),
         csv=scratch_folder(spark, "export"),
         warehouse=warehouse.root,
     )
-    run_daily(spark, folders, snapshot_detector(spark, folder), AS_OF, rescore_images=True)
+    run_daily(spark, folders, snapshot_detector(spark, source), as_of(source), rescore_images=True)
 
     messages = warehouse.read(FCT_MESSAGES)
     views = messages.groupBy("channel_key").agg(F.sum("views").alias("total_views"))

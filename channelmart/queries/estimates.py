@@ -2,77 +2,92 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from channelmart.analytics import sketches
-from channelmart.logs import log_summary
 from channelmart.models import captions, channel_types, forecast, segments, topics, views
+from channelmart.plans.figures import report_figures
 from channelmart.plans.upkeep import summarize_months
-from channelmart.queries.snapshot import AS_OF, read, read_posts, read_texts, trial_warehouse
+from channelmart.queries.snapshot import (
+    Source,
+    as_of,
+    read,
+    read_posts,
+    read_texts,
+    stored_warehouse,
+    trial_warehouse,
+)
 from channelmart.session import materialize
+from channelmart.sources.warehouse import run_label
 from channelmart.tables import RAW_DETECTIONS, RAW_MESSAGES
 
-log = logging.getLogger(__name__)
-
 TRAIN_BEFORE = datetime(2025, 4, 1, tzinfo=UTC)
 FORECAST_START = date(2025, 5, 12)
 
 
-def approx_distinct_terms(spark: SparkSession, folder: str) -> DataFrame:
+def approx_distinct_terms(spark: SparkSession, source: Source) -> DataFrame:
     """Store a sketch per month, and estimate each period's terms and channels from those alone."""
-    warehouse = trial_warehouse(spark, folder, RAW_MESSAGES)
-    return sketches.distinct_counts(summarize_months(spark, warehouse.root, AS_OF))
+    warehouse = trial_warehouse(spark, source, RAW_MESSAGES)
+    return sketches.distinct_counts(summarize_months(spark, warehouse.root, as_of(source)))
 
 
-def approx_view_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_view_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """The typical and the high view counts of every channel."""
-    return sketches.view_quantiles(read_posts(spark, folder))
+    return sketches.view_quantiles(read_posts(spark, source))
 
 
-def approx_frequent_terms(spark: SparkSession, folder: str) -> DataFrame:
+def approx_frequent_terms(spark: SparkSession, source: Source) -> DataFrame:
     """The dominant terms of each channel type."""
-    return sketches.frequent_terms(read_texts(spark, folder))
+    return sketches.frequent_terms(read_texts(spark, source))
 
 
-def channel_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Each channel's type as learned from its posts. Logs the held-out accuracy per type."""
-    predictions = materialize(channel_types.classify_channels(read_texts(spark, folder)))
-    log_summary(log, "held-out channels", channel_types.accuracy_by_type(predictions))
+def channel_type_classifier(spark: SparkSession, source: Source) -> DataFrame:
+    """Each channel's type as learned from its posts. Reports the held-out accuracy per type."""
+    predictions = materialize(channel_types.classify_channels(read_texts(spark, source)))
+    _report(spark, source, "held-out channels", channel_types.accuracy_by_type(predictions))
     return predictions
 
 
 def views_prediction(
-    spark: SparkSession, folder: str, train_before: datetime = TRAIN_BEFORE
+    spark: SparkSession, source: Source, train_before: datetime = TRAIN_BEFORE
 ) -> DataFrame:
-    """The predicted views of later posts. Logs the error of the model and of a baseline."""
-    predictions = materialize(views.predict_views(read_texts(spark, folder), train_before))
-    log_summary(log, "held-out views", views.prediction_errors(predictions))
+    """The predicted views of later posts. Reports the error of the model and of a baseline."""
+    predictions = materialize(views.predict_views(read_texts(spark, source), train_before))
+    _report(spark, source, "held-out views", views.prediction_errors(predictions))
     return predictions.drop("baseline_views")
 
 
 def caption_image_category(
-    spark: SparkSession, folder: str, train_before: datetime = TRAIN_BEFORE
+    spark: SparkSession, source: Source, train_before: datetime = TRAIN_BEFORE
 ) -> DataFrame:
-    """The category of later and unscored photos by their captions. Logs the held-out accuracy."""
-    posts, detections = read_posts(spark, folder), read(spark, folder, RAW_DETECTIONS)
+    """Later and unscored photos' categories by their captions. Reports the held-out accuracy."""
+    posts, detections = read_posts(spark, source), read(spark, source, RAW_DETECTIONS)
     predictions = materialize(captions.categorize_captions(posts, detections, train_before))
-    log_summary(log, "held-out captions", captions.caption_accuracy(predictions))
+    _report(spark, source, "held-out captions", captions.caption_accuracy(predictions))
     return predictions
 
 
-def channel_segments(spark: SparkSession, folder: str) -> DataFrame:
+def channel_segments(spark: SparkSession, source: Source) -> DataFrame:
     """Five segments of alike channels."""
-    return segments.channel_segments(read_posts(spark, folder))
+    return segments.channel_segments(read_posts(spark, source))
 
 
-def posting_forecast(spark: SparkSession, folder: str, start: date = FORECAST_START) -> DataFrame:
+def posting_forecast(
+    spark: SparkSession, source: Source, start: date = FORECAST_START
+) -> DataFrame:
     """Four weeks of predicted and actual daily posts per channel type."""
-    return forecast.posting_forecast(read_posts(spark, folder), start)
+    return forecast.posting_forecast(read_posts(spark, source), start)
 
 
-def post_topics(spark: SparkSession, folder: str) -> DataFrame:
+def post_topics(spark: SparkSession, source: Source) -> DataFrame:
     """The themes of the posts with their leading terms, and each channel's mix of them."""
-    return topics.post_topics(read_posts(spark, folder))
+    return topics.post_topics(read_posts(spark, source))
+
+
+def _report(spark: SparkSession, source: Source, title: str, figures: DataFrame) -> None:
+    """Store a model's figures in the source's warehouse, or else in a scratch one."""
+    warehouse = stored_warehouse(spark, source) or trial_warehouse(spark, source)
+    with warehouse.step(run_label(title, as_of(source)), forget=title) as step:
+        report_figures(step, title, figures, as_of(source))

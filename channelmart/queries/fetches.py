@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from channelmart.analytics import fetches
-from channelmart.queries.snapshot import TYPE_SQL, read
+from channelmart.queries.snapshot import TYPE_SQL, Source, read
 from channelmart.tables import POST_EXPORTS
 
 _IN_FETCH_ORDER = "PARTITION BY channel_name, message_id ORDER BY scraped_at"
 
 
-def post_edit_history(spark: SparkSession, folder: str) -> DataFrame:
+def post_edit_history(spark: SparkSession, source: Source) -> DataFrame:
     """Every version of each post's text."""
-    return fetches.post_edit_history(read(spark, folder, POST_EXPORTS))
+    return fetches.post_edit_history(read(spark, source, POST_EXPORTS))
 
 
 POST_EDIT_HISTORY_SQL = f"""
@@ -31,9 +31,9 @@ GROUP BY channel_name, message_id, version_number, message_text
 """
 
 
-def deleted_posts(spark: SparkSession, folder: str) -> DataFrame:
+def deleted_posts(spark: SparkSession, source: Source) -> DataFrame:
     """The posts that a channel has taken down."""
-    return fetches.deleted_posts(read(spark, folder, POST_EXPORTS))
+    return fetches.deleted_posts(read(spark, source, POST_EXPORTS))
 
 
 DELETED_POSTS_SQL = f"""
@@ -46,9 +46,9 @@ GROUP BY ALL
 """
 
 
-def view_growth_curve(spark: SparkSession, folder: str) -> DataFrame:
+def view_growth_curve(spark: SparkSession, source: Source, oldest_age: int = 30) -> DataFrame:
     """How fast posts gather views as they age."""
-    return fetches.view_growth_curve(read(spark, folder, POST_EXPORTS))
+    return fetches.view_growth_curve(read(spark, source, POST_EXPORTS), oldest_age)
 
 
 VIEW_GROWTH_CURVE_SQL = f"""

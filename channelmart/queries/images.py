@@ -13,9 +13,10 @@ from channelmart.operators.ingest import with_total
 from channelmart.plans import enrichment
 from channelmart.plans.upkeep import prune_detections
 from channelmart.queries.snapshot import (
-    AS_OF,
     AS_OF_SQL,
     IMAGES_SQL,
+    Source,
+    as_of,
     path_of,
     read,
     read_images,
@@ -48,22 +49,22 @@ split(image_path, '/')[list_position(split(image_path, '/'), 'images') + 1] AS c
 """
 
 
-def snapshot_detector(spark: SparkSession, folder: str) -> Detector:
+def snapshot_detector(spark: SparkSession, source: Source) -> Detector:
     """A detector that answers with the replies recorded in a snapshot."""
-    return recorded_detector(read(spark, folder, DETECTOR_OUTPUTS))
+    return recorded_detector(read(spark, source, DETECTOR_OUTPUTS))
 
 
-def image_path_keys(spark: SparkSession, folder: str) -> DataFrame:
+def image_path_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The message and channel that each stored image belongs to."""
-    return detections.image_path_keys(read_images(spark, folder).select("image_path"))
+    return detections.image_path_keys(read_images(spark, source).select("image_path"))
 
 
 IMAGE_PATH_KEYS_SQL = f"SELECT image_path, {PATH_KEYS_SQL} FROM ({IMAGES_SQL})"
 
 
-def confidence_filter(spark: SparkSession, folder: str) -> DataFrame:
+def confidence_filter(spark: SparkSession, source: Source) -> DataFrame:
     """The recorded boxes that pass the confidence threshold, with rounded scores."""
-    confident = detections.confidence_filter(read(spark, folder, DETECTOR_OUTPUTS))
+    confident = detections.confidence_filter(read(spark, source, DETECTOR_OUTPUTS))
     return confident.select("image_path", F.inline("boxes"))
 
 
@@ -74,18 +75,18 @@ FROM (SELECT image_path, unnest(kept) AS box FROM ({_CONFIDENT}))
 """
 
 
-def image_category(spark: SparkSession, folder: str) -> DataFrame:
+def image_category(spark: SparkSession, source: Source) -> DataFrame:
     """The category of each image that the detector scored."""
-    confident = detections.confidence_filter(read(spark, folder, DETECTOR_OUTPUTS))
+    confident = detections.confidence_filter(read(spark, source, DETECTOR_OUTPUTS))
     return detections.image_category(confident).drop("boxes")
 
 
 IMAGE_CATEGORY_SQL = f"SELECT image_path, {_CATEGORY} AS image_category FROM ({_CONFIDENT})"
 
 
-def detection_rows(spark: SparkSession, folder: str) -> DataFrame:
+def detection_rows(spark: SparkSession, source: Source) -> DataFrame:
     """The detection rows of every recorded reply, whether or not its file is still in the store."""
-    return detections.rows_from_replies(read(spark, folder, DETECTOR_OUTPUTS), AS_OF)
+    return detections.rows_from_replies(read(spark, source, DETECTOR_OUTPUTS), as_of(source))
 
 
 DETECTION_ROWS_SQL = f"""
@@ -97,14 +98,14 @@ FROM (SELECT *, unnest(if(len(kept) = 0, [NULL], kept)) AS box FROM ({_CONFIDENT
 """
 
 
-def image_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+def image_enrichment(spark: SparkSession, source: Source) -> DataFrame:
     """Score the whole image store into a new table and a CSV export, and return the rows."""
     rows = enrichment.enrich_images(
         spark,
-        path_of(folder, IMAGE_FILES),
-        trial_warehouse(spark, folder).root,
-        snapshot_detector(spark, folder),
-        AS_OF,
+        path_of(source, IMAGE_FILES),
+        trial_warehouse(spark, source).root,
+        snapshot_detector(spark, source),
+        as_of(source),
         csv_folder=scratch_folder(spark, "export"),
         skip_known=False,
     )
@@ -116,12 +117,14 @@ SELECT * FROM ({DETECTION_ROWS_SQL}) SEMI JOIN ({IMAGES_SQL}) USING (image_path)
 """
 
 
-def detections_append_new(spark: SparkSession, folder: str) -> DataFrame:
+def detections_append_new(spark: SparkSession, source: Source) -> DataFrame:
     """Score only the images without stored rows, and return the table with the new rows marked."""
-    warehouse = trial_warehouse(spark, folder, RAW_DETECTIONS)
+    warehouse = trial_warehouse(spark, source, RAW_DETECTIONS)
     last_old_id = warehouse.read(RAW_DETECTIONS).agg(F.max("detection_id")).scalar()
-    detector = snapshot_detector(spark, folder)
-    enrichment.enrich_images(spark, path_of(folder, IMAGE_FILES), warehouse.root, detector, AS_OF)
+    detector = snapshot_detector(spark, source)
+    enrichment.enrich_images(
+        spark, path_of(source, IMAGE_FILES), warehouse.root, detector, as_of(source)
+    )
     is_new = F.coalesce(F.col("detection_id") > last_old_id, F.lit(True))
     return warehouse.read(RAW_DETECTIONS).select(*DETECTION_FIELDS, is_new.alias("is_new"))
 
@@ -132,11 +135,13 @@ UNION ALL SELECT *, true FROM ({IMAGE_ENRICHMENT_SQL}) ANTI JOIN raw_detections
 """
 
 
-def detections_append(spark: SparkSession, folder: str) -> DataFrame:
+def detections_append(spark: SparkSession, source: Source) -> DataFrame:
     """Offer the rows of all recorded replies to the table, and return those that it took."""
-    warehouse = trial_warehouse(spark, folder, RAW_DETECTIONS)
+    warehouse = trial_warehouse(spark, source, RAW_DETECTIONS)
     with warehouse.step("append recorded replies") as step:
-        taken = enrichment.detections_append(warehouse, step, detection_rows(spark, folder), AS_OF)
+        taken = enrichment.detections_append(
+            warehouse, step, detection_rows(spark, source), as_of(source)
+        )
     return taken.select(*DETECTION_FIELDS)
 
 
@@ -145,29 +150,29 @@ SELECT * FROM ({DETECTION_ROWS_SQL}) ANTI JOIN raw_detections USING (image_path)
 """
 
 
-def detections_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+def detections_csv_scan(spark: SparkSession, source: Source) -> DataFrame:
     """A dry run of the CSV load: each file's number of records, or why it would be rejected."""
-    parsed = detections_csv.detections_csv_scan(spark, path_of(folder, DETECTION_CSV_FILES))
+    parsed = detections_csv.detections_csv_scan(spark, path_of(source, DETECTION_CSV_FILES))
     return file_verdicts(parsed)
 
 
-def detections_csv_load(spark: SparkSession, folder: str) -> DataFrame:
+def detections_csv_load(spark: SparkSession, source: Source) -> DataFrame:
     """Load the detection CSV files into a new table, and return it."""
-    warehouse, files = trial_warehouse(spark, folder), path_of(folder, DETECTION_CSV_FILES)
-    enrichment.load_detection_csvs(spark, files, warehouse.root, AS_OF)
+    warehouse, files = trial_warehouse(spark, source), path_of(source, DETECTION_CSV_FILES)
+    enrichment.load_detection_csvs(spark, files, warehouse.root, as_of(source))
     return warehouse.read(RAW_DETECTIONS).select("source_file", *DETECTION_FIELDS)
 
 
-def load_audit(spark: SparkSession, folder: str) -> DataFrame:
+def load_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Load the detection CSV files, and account for the records of each and of all together."""
-    warehouse, files = trial_warehouse(spark, folder), path_of(folder, DETECTION_CSV_FILES)
-    return with_total(enrichment.load_detection_csvs(spark, files, warehouse.root, AS_OF))
+    warehouse, files = trial_warehouse(spark, source), path_of(source, DETECTION_CSV_FILES)
+    return with_total(enrichment.load_detection_csvs(spark, files, warehouse.root, as_of(source)))
 
 
-def detections_csv_write(spark: SparkSession, folder: str) -> DataFrame:
+def detections_csv_write(spark: SparkSession, source: Source) -> DataFrame:
     """Write the rows of all recorded replies as CSV, and read them as the CSV load would."""
     export = scratch_folder(spark, "export")
-    detections_csv.detections_csv_write(detection_rows(spark, folder), export)
+    detections_csv.detections_csv_write(detection_rows(spark, source), export)
     parsed = detections_csv.detections_csv_scan(spark, export)
     return detections_csv.accepted_rows(parsed).drop("source_file")
 
@@ -175,10 +180,10 @@ def detections_csv_write(spark: SparkSession, folder: str) -> DataFrame:
 DETECTIONS_CSV_WRITE_SQL = DETECTION_ROWS_SQL
 
 
-def detections_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+def detections_csv_export(spark: SparkSession, source: Source) -> DataFrame:
     """Export the stored detections as CSV, and read the export back."""
     export = scratch_folder(spark, "export")
-    enrichment.export_detections(spark, trial_warehouse(spark, folder, RAW_DETECTIONS).root, export)
+    enrichment.export_detections(spark, trial_warehouse(spark, source, RAW_DETECTIONS).root, export)
     return detections_csv.read_export(spark, export)
 
 
@@ -192,9 +197,9 @@ FROM raw_detections
 """
 
 
-def detections_clean(spark: SparkSession, folder: str) -> DataFrame:
+def detections_clean(spark: SparkSession, source: Source) -> DataFrame:
     """The stored detections that go into the detection fact."""
-    return marts.detections_clean(read(spark, folder, RAW_DETECTIONS))
+    return marts.detections_clean(read(spark, source, RAW_DETECTIONS))
 
 
 DETECTIONS_CLEAN_SQL = """
@@ -203,9 +208,11 @@ FROM raw_detections WHERE detected_class IS NOT NULL
 """
 
 
-def detections_keep_latest_run(spark: SparkSession, folder: str) -> DataFrame:
+def detections_keep_latest_run(spark: SparkSession, source: Source) -> DataFrame:
     """Prune the detection table to each image's latest load, and return it."""
-    pruned = prune_detections(spark, trial_warehouse(spark, folder, RAW_DETECTIONS).root, AS_OF)
+    pruned = prune_detections(
+        spark, trial_warehouse(spark, source, RAW_DETECTIONS).root, as_of(source)
+    )
     return pruned.select("detection_id", *DETECTION_FIELDS, "loaded_at", "loads_seen")
 
 
@@ -216,9 +223,9 @@ QUALIFY image_path IS NULL OR loaded_at = max(loaded_at) OVER image
 """
 
 
-def image_categories(spark: SparkSession, folder: str) -> DataFrame:
+def image_categories(spark: SparkSession, source: Source) -> DataFrame:
     """Each recorded reply's category, classes and best box, or its failure."""
-    return detections.image_categories(read(spark, folder, DETECTOR_OUTPUTS))
+    return detections.image_categories(read(spark, source, DETECTOR_OUTPUTS))
 
 
 IMAGE_CATEGORIES_SQL = f"""
@@ -233,9 +240,9 @@ FROM detector_outputs LEFT JOIN (
 """
 
 
-def image_catalog(spark: SparkSession, folder: str) -> DataFrame:
+def image_catalog(spark: SparkSession, source: Source) -> DataFrame:
     """Each stored image's keys, size, real format, digest and copies."""
-    return images.image_catalog(read_images(spark, folder))
+    return images.image_catalog(read_images(spark, source))
 
 
 IMAGE_CATALOG_SQL = f"""
@@ -249,9 +256,9 @@ FROM ({IMAGES_SQL})
 """
 
 
-def confidence_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+def confidence_threshold_sweep(spark: SparkSession, source: Source) -> DataFrame:
     """How images would be categorized under thresholds from 25 to 90 percent."""
-    return images.confidence_threshold_sweep(read(spark, folder, DETECTOR_OUTPUTS))
+    return images.confidence_threshold_sweep(read(spark, source, DETECTOR_OUTPUTS))
 
 
 CONFIDENCE_THRESHOLD_SWEEP_SQL = f"""
@@ -271,9 +278,9 @@ FROM grid LEFT JOIN outcomes USING (threshold_pct, image_category) GROUP BY ALL
 """
 
 
-def object_combinations(spark: SparkSession, folder: str) -> DataFrame:
+def object_combinations(spark: SparkSession, source: Source) -> DataFrame:
     """The sets of objects that at least half a percent of the images contain."""
-    return images.object_combinations(read(spark, folder, RAW_DETECTIONS))
+    return images.object_combinations(read(spark, source, RAW_DETECTIONS))
 
 
 OBJECT_COMBINATIONS_SQL = """
@@ -293,9 +300,11 @@ HAVING images >= 2 AND 200 * images >= (SELECT count(DISTINCT image_path) FROM r
 """
 
 
-def detection_review_sample(spark: SparkSession, folder: str) -> DataFrame:
+def detection_review_sample(
+    spark: SparkSession, source: Source, per_category: int = 50
+) -> DataFrame:
     """Fifty images of each category for people to review."""
-    return images.detection_review_sample(read(spark, folder, RAW_DETECTIONS))
+    return images.detection_review_sample(read(spark, source, RAW_DETECTIONS), per_category)
 
 
 DETECTION_REVIEW_SAMPLE_SQL = f"""

@@ -11,7 +11,7 @@ from channelmart.operators import exports, ingest
 from channelmart.plans.lake_load import Lake, compact_lake, load_lake, quarantine_lake
 from channelmart.plans.landing import land_posts
 from channelmart.plans.upkeep import backfill_edit_dates, upsert_messages
-from channelmart.queries.snapshot import AS_OF, path_of, read, sql_list, trial_warehouse
+from channelmart.queries.snapshot import Source, as_of, path_of, read, sql_list, trial_warehouse
 from channelmart.session import scratch_folder
 from channelmart.sources import lake
 from channelmart.sources.files import lake_files
@@ -26,10 +26,10 @@ views, forwards
 """
 
 
-def channel_allowlist(spark: SparkSession, folder: str) -> DataFrame:
+def channel_allowlist(spark: SparkSession, source: Source) -> DataFrame:
     """The fetched posts of the channels that are on some list."""
-    fetched = read(spark, folder, POST_EXPORTS)
-    return exports.channel_allowlist(fetched, read(spark, folder, CHANNEL_LISTS))
+    fetched = read(spark, source, POST_EXPORTS)
+    return exports.channel_allowlist(fetched, read(spark, source, CHANNEL_LISTS))
 
 
 CHANNEL_ALLOWLIST_SQL = r"""
@@ -40,9 +40,9 @@ SELECT * FROM post_exports WHERE channel_name <> '' AND channel_name IN (
 """
 
 
-def latest_per_channel(spark: SparkSession, folder: str) -> DataFrame:
+def latest_per_channel(spark: SparkSession, source: Source) -> DataFrame:
     """The newest posts of each channel's latest fetch."""
-    return exports.latest_per_channel(read(spark, folder, POST_EXPORTS))
+    return exports.latest_per_channel(read(spark, source, POST_EXPORTS))
 
 
 LATEST_PER_CHANNEL_SQL = """
@@ -53,18 +53,18 @@ QUALIFY scraped_at = max(scraped_at) OVER (PARTITION BY channel_name) AND row_nu
 """
 
 
-def message_normalize(spark: SparkSession, folder: str) -> DataFrame:
+def message_normalize(spark: SparkSession, source: Source) -> DataFrame:
     """Every fetched post as a message record."""
-    return exports.message_normalize(read(spark, folder, POST_EXPORTS)).select(*MESSAGE_FIELDS)
+    return exports.message_normalize(read(spark, source, POST_EXPORTS)).select(*MESSAGE_FIELDS)
 
 
 MESSAGE_NORMALIZE_SQL = f"SELECT {_NORMALIZED} FROM post_exports"
 
 
-def scrape_to_lake(spark: SparkSession, folder: str) -> DataFrame:
+def scrape_to_lake(spark: SparkSession, source: Source) -> DataFrame:
     """Land each day's fetch of the listed channels in a new lake, and read the lake back."""
     root = scratch_folder(spark, "lake")
-    land_posts(spark, path_of(folder, POST_EXPORTS), path_of(folder, CHANNEL_LISTS), root)
+    land_posts(spark, path_of(source, POST_EXPORTS), path_of(source, CHANNEL_LISTS), root)
     return lake.read_landed(spark, root)
 
 
@@ -137,9 +137,9 @@ list_filter([try_cast(s AS DATE) for s in split(file_path, '/')
 """
 
 
-def lake_records(spark: SparkSession, folder: str) -> DataFrame:
+def lake_records(spark: SparkSession, source: Source) -> DataFrame:
     """The typed records of the lake's good files, each with its origin and its whole JSON."""
-    return lake.raw_project(lake.lake_json_scan(spark, path_of(folder, LAKE_FILES)))
+    return lake.raw_project(lake.lake_json_scan(spark, path_of(source, LAKE_FILES)))
 
 
 # The layout of ``raw_json`` is free, so this states all the other columns of ``lake_records``.
@@ -149,9 +149,9 @@ FROM ({_TYPED}) JOIN ({LAKE_VERDICTS_SQL}) USING (file_path) WHERE reason IS NUL
 """
 
 
-def raw_project(spark: SparkSession, folder: str) -> DataFrame:
+def raw_project(spark: SparkSession, source: Source) -> DataFrame:
     """Type the JSON kept with each stored message anew, by the rules that the lake load applies."""
-    kept = read(spark, folder, RAW_MESSAGES).select("raw_id", "loaded_at", "raw_json")
+    kept = read(spark, source, RAW_MESSAGES).select("raw_id", "loaded_at", "raw_json")
     retyped = lake.raw_project(lake.parse_files(kept.toDF(*LAKE_FILES.columns)))
     return retyped.select(F.col("source_file").alias("raw_id"), *MESSAGE_FIELDS)
 
@@ -164,10 +164,10 @@ SELECT source_file[:-6]::BIGINT AS raw_id, {_FIELDS} FROM ({TYPED_RECORDS_SQL})
 """
 
 
-def lake_json_write(spark: SparkSession, folder: str) -> DataFrame:
+def lake_json_write(spark: SparkSession, source: Source) -> DataFrame:
     """File the records of the collectors' lake in the layout that Spark writes, and read them."""
     root = scratch_folder(spark, "lake")
-    records = lake_records(spark, folder).withColumn("scrape_date", path_date(F.col("source_file")))
+    records = lake_records(spark, source).withColumn("scrape_date", path_date(F.col("source_file")))
     lake.lake_json_write(records, root)
     return lake.read_landed(spark, root).drop("channel_slug")
 
@@ -178,10 +178,10 @@ FROM (SELECT *, source_file AS file_path FROM ({TYPED_RECORDS_SQL}))
 """
 
 
-def lake_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+def lake_quarantine(spark: SparkSession, source: Source) -> DataFrame:
     """Set aside the lake files that cannot be loaded, and list them with the reason."""
-    warehouse = trial_warehouse(spark, folder)
-    quarantine = quarantine_lake(spark, _lake(folder), warehouse.root, AS_OF)
+    warehouse = trial_warehouse(spark, source)
+    quarantine = quarantine_lake(spark, _lake(source), warehouse.root, as_of(source))
     return quarantine.select("file_path", "reason", "bad_records")
 
 
@@ -200,19 +200,19 @@ def first_versions_sql(records: str, order: str) -> str:
     """
 
 
-def raw_insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
+def raw_insert_if_absent(spark: SparkSession, source: Source) -> DataFrame:
     """A dry run of the lake load: the records that it would insert."""
-    incoming = lake_records(spark, folder).drop("raw_json")
-    return ingest.raw_insert_if_absent(read(spark, folder, RAW_MESSAGES), incoming)
+    incoming = lake_records(spark, source).drop("raw_json")
+    return ingest.raw_insert_if_absent(read(spark, source, RAW_MESSAGES), incoming)
 
 
 RAW_INSERT_IF_ABSENT_SQL = first_versions_sql(TYPED_RECORDS_SQL, "source_file, record_pos")
 
 
-def lake_load(spark: SparkSession, folder: str) -> DataFrame:
+def lake_load(spark: SparkSession, source: Source) -> DataFrame:
     """Load the lake, and return the raw message table afterwards."""
-    warehouse = trial_warehouse(spark, folder, RAW_MESSAGES)
-    load_lake(spark, [_lake(folder)], warehouse.root, AS_OF)
+    warehouse = trial_warehouse(spark, source, RAW_MESSAGES)
+    load_lake(spark, [_lake(source)], warehouse.root, as_of(source))
     return warehouse.read(RAW_MESSAGES).select(*MESSAGE_FIELDS, *ingest.ORIGIN)
 
 
@@ -222,10 +222,10 @@ UNION ALL SELECT {_FIELDS}, NULL, NULL FROM raw_messages
 """
 
 
-def lake_load_audit(spark: SparkSession, folder: str) -> DataFrame:
+def lake_load_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Load the lake, and account for the records of each file and of all together."""
-    warehouse = trial_warehouse(spark, folder, RAW_MESSAGES)
-    return ingest.with_total(load_lake(spark, [_lake(folder)], warehouse.root, AS_OF))
+    warehouse = trial_warehouse(spark, source, RAW_MESSAGES)
+    return ingest.with_total(load_lake(spark, [_lake(source)], warehouse.root, as_of(source)))
 
 
 LAKE_LOAD_AUDIT_SQL = f"""
@@ -245,9 +245,9 @@ SELECT *, records - inserted AS skipped FROM (
 """
 
 
-def lake_compaction(spark: SparkSession, folder: str) -> DataFrame:
+def lake_compaction(spark: SparkSession, source: Source) -> DataFrame:
     """Compact the lake into Parquet, and take control totals of each scrape date from that."""
-    records = compact_lake(spark, _lake(folder), scratch_folder(spark, "compacted"))
+    records = compact_lake(spark, _lake(source), scratch_folder(spark, "compacted"))
     return records.groupBy("scrape_date").agg(
         F.count_distinct("source_file").alias("source_files"),
         F.count("*").alias("records"),
@@ -269,9 +269,9 @@ FROM (SELECT *, source_file AS file_path FROM ({TYPED_RECORDS_SQL})) GROUP BY 1
 """
 
 
-def lake_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+def lake_schema_drift(spark: SparkSession, source: Source) -> DataFrame:
     """The keys and JSON types in the lake, per scrape date."""
-    return monitoring.lake_schema_drift(lake_files(spark, path_of(folder, LAKE_FILES)))
+    return monitoring.lake_schema_drift(lake_files(spark, path_of(source, LAKE_FILES)))
 
 
 LAKE_SCHEMA_DRIFT_SQL = f"""
@@ -290,10 +290,10 @@ FROM (SELECT *, json_type(record, field_name) AS found FROM fields) GROUP BY ALL
 """
 
 
-def messages_upsert_latest(spark: SparkSession, folder: str) -> DataFrame:
+def messages_upsert_latest(spark: SparkSession, source: Source) -> DataFrame:
     """Merge the latest fetches into the raw message table, and return the merged table."""
-    warehouse = trial_warehouse(spark, folder, RAW_MESSAGES)
-    merged = upsert_messages(spark, path_of(folder, POST_EXPORTS), warehouse.root, AS_OF)
+    warehouse = trial_warehouse(spark, source, RAW_MESSAGES)
+    merged = upsert_messages(spark, path_of(source, POST_EXPORTS), warehouse.root, as_of(source))
     return merged.select("raw_id", *MESSAGE_FIELDS, "merge_action")
 
 
@@ -316,15 +316,17 @@ SELECT raw_id, message_id, channel_name, message_date, new_text AS message_text,
            AS merge_action
 FROM merged
 UNION ALL
-SELECT NULL, {_NORMALIZED}, 'inserted'
+SELECT (SELECT coalesce(max(raw_id), 0) FROM raw_messages)
+           + row_number() OVER (ORDER BY channel_name, message_id),
+       {_NORMALIZED}, 'inserted'
 FROM latest ANTI JOIN raw_messages USING (channel_name, message_id)
 """
 
 
-def raw_json_backfill(spark: SparkSession, folder: str) -> DataFrame:
+def raw_json_backfill(spark: SparkSession, source: Source) -> DataFrame:
     """Fill ``edit_date`` in the raw message table from each row's JSON, and report how it went."""
-    warehouse = trial_warehouse(spark, folder, RAW_MESSAGES)
-    filled = backfill_edit_dates(spark, warehouse.root, AS_OF)
+    warehouse = trial_warehouse(spark, source, RAW_MESSAGES)
+    filled = backfill_edit_dates(spark, warehouse.root, as_of(source))
     return filled.select("raw_id", "message_id", "channel_name", "field_state", "edit_date")
 
 
@@ -342,5 +344,5 @@ FROM (
 """
 
 
-def _lake(folder: str) -> Lake:
-    return Lake(path_of(folder, LAKE_FILES))
+def _lake(source: Source) -> Lake:
+    return Lake(path_of(source, LAKE_FILES))

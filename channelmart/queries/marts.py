@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from channelmart.operators import marts, staging
 from channelmart.plans.marts import build_marts, refresh_marts
 from channelmart.queries.snapshot import (
-    AS_OF,
     AS_OF_SQL,
     POSTS_SQL,
     TYPE_SQL,
+    Source,
+    as_of,
     read,
     read_posts,
     trial_warehouse,
@@ -30,9 +31,9 @@ from channelmart.tables import (
 )
 
 
-def valid_messages(spark: SparkSession, folder: str) -> DataFrame:
+def valid_messages(spark: SparkSession, source: Source) -> DataFrame:
     """The raw messages that staging keeps, not yet cleaned."""
-    valid = staging.valid_messages(read(spark, folder, RAW_MESSAGES), AS_OF)
+    valid = staging.valid_messages(read(spark, source, RAW_MESSAGES), as_of(source))
     return valid.select("raw_id", *MESSAGE_FIELDS)
 
 
@@ -42,25 +43,25 @@ WHERE message_id IS NOT NULL AND channel_name IS NOT NULL AND message_date <= {A
 """
 
 
-def stg_messages(spark: SparkSession, folder: str) -> DataFrame:
+def stg_messages(spark: SparkSession, source: Source) -> DataFrame:
     """The valid, cleaned posts."""
-    return read_posts(spark, folder).drop("raw_id")
+    return read_posts(spark, source).drop("raw_id")
 
 
 STG_MESSAGES_SQL = f"SELECT * EXCLUDE (raw_id) FROM ({POSTS_SQL})"
 
 
-def channel_type(spark: SparkSession, folder: str) -> DataFrame:
+def channel_type(spark: SparkSession, source: Source) -> DataFrame:
     """The type that each channel's name implies."""
-    return marts.channel_type(read_posts(spark, folder).select("channel_name").distinct())
+    return marts.channel_type(read_posts(spark, source).select("channel_name").distinct())
 
 
 CHANNEL_TYPE_SQL = f"SELECT DISTINCT channel_name, {TYPE_SQL} AS channel_type FROM ({POSTS_SQL})"
 
 
-def channel_stats(spark: SparkSession, folder: str) -> DataFrame:
+def channel_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Each channel's first and last post, number of posts and views."""
-    return marts.channel_stats(read_posts(spark, folder))
+    return marts.channel_stats(read_posts(spark, source))
 
 
 CHANNEL_STATS_SQL = f"""
@@ -72,9 +73,9 @@ FROM ({POSTS_SQL}) GROUP BY channel_name
 """
 
 
-def dim_channels(spark: SparkSession, folder: str) -> DataFrame:
+def dim_channels(spark: SparkSession, source: Source) -> DataFrame:
     """The channel dimension."""
-    return marts.dim_channels(read_posts(spark, folder)).drop("total_views")
+    return marts.dim_channels(read_posts(spark, source)).drop("total_views")
 
 
 DIM_CHANNELS_SQL = f"""
@@ -84,9 +85,9 @@ FROM ({CHANNEL_STATS_SQL})
 """
 
 
-def date_bounds(spark: SparkSession, folder: str) -> DataFrame:
+def date_bounds(spark: SparkSession, source: Source) -> DataFrame:
     """The days of the earliest and the latest post."""
-    return marts.date_bounds(read_posts(spark, folder))
+    return marts.date_bounds(read_posts(spark, source))
 
 
 DATE_BOUNDS_SQL = f"""
@@ -94,9 +95,9 @@ SELECT min(message_date)::DATE AS min_date, max(message_date)::DATE AS max_date
 """
 
 
-def date_spine(spark: SparkSession, folder: str) -> DataFrame:
+def date_spine(spark: SparkSession, source: Source) -> DataFrame:
     """Every day that the posts span."""
-    return marts.date_spine(read_posts(spark, folder))
+    return marts.date_spine(read_posts(spark, source))
 
 
 DATE_SPINE_SQL = f"""
@@ -104,9 +105,9 @@ SELECT min_date + unnest(range(max_date - min_date + 1))::INT AS full_date FROM
 """
 
 
-def dim_dates(spark: SparkSession, folder: str) -> DataFrame:
+def dim_dates(spark: SparkSession, source: Source) -> DataFrame:
     """The date dimension."""
-    return marts.dim_dates(read_posts(spark, folder))
+    return marts.dim_dates(read_posts(spark, source))
 
 
 DIM_DATES_SQL = f"""
@@ -119,9 +120,9 @@ FROM ({DATE_SPINE_SQL}) spine(d)
 """
 
 
-def attach_channel_key(spark: SparkSession, folder: str) -> DataFrame:
+def attach_channel_key(spark: SparkSession, source: Source) -> DataFrame:
     """The channel key of each post."""
-    posts = read_posts(spark, folder)
+    posts = read_posts(spark, source)
     keyed = marts.attach_channel_key(posts, marts.dim_channels(posts))
     return keyed.select("raw_id", "message_id", "channel_name", "channel_key")
 
@@ -132,9 +133,9 @@ FROM ({POSTS_SQL})
 """
 
 
-def fct_messages(spark: SparkSession, folder: str) -> DataFrame:
+def fct_messages(spark: SparkSession, source: Source) -> DataFrame:
     """The message fact."""
-    posts = read_posts(spark, folder)
+    posts = read_posts(spark, source)
     return marts.fct_messages(posts, marts.dim_channels(posts)).drop("raw_id")
 
 
@@ -146,10 +147,10 @@ FROM ({POSTS_SQL})
 """
 
 
-def fct_image_detections(spark: SparkSession, folder: str) -> DataFrame:
+def fct_image_detections(spark: SparkSession, source: Source) -> DataFrame:
     """The detection fact."""
-    detections = read(spark, folder, RAW_DETECTIONS)
-    return marts.fct_image_detections(detections, fct_messages(spark, folder))
+    detections = read(spark, source, RAW_DETECTIONS)
+    return marts.fct_image_detections(detections, fct_messages(spark, source))
 
 
 FCT_IMAGE_DETECTIONS_SQL = f"""
@@ -159,10 +160,10 @@ WHERE detected_class IS NOT NULL
 """
 
 
-def table_scan(spark: SparkSession, folder: str, name: str = DIM_CHANNELS.name) -> DataFrame:
+def table_scan(spark: SparkSession, source: Source, name: str = DIM_CHANNELS.name) -> DataFrame:
     """Build the marts, then read one stored table back by its name."""
-    warehouse = trial_warehouse(spark, folder, RAW_MESSAGES, RAW_DETECTIONS)
-    build_marts(spark, warehouse.root, AS_OF)
+    warehouse = trial_warehouse(spark, source, RAW_MESSAGES, RAW_DETECTIONS)
+    build_marts(spark, warehouse.root, as_of(source))
     return stored.table_scan(spark, warehouse.root, name)
 
 
@@ -172,10 +173,10 @@ FROM ({DIM_CHANNELS_SQL}) channels JOIN ({CHANNEL_STATS_SQL}) USING (channel_nam
 """
 
 
-def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
+def warehouse_build(spark: SparkSession, source: Source) -> DataFrame:
     """Build and store the marts, then total both facts per channel and day across all four."""
-    warehouse = trial_warehouse(spark, folder, RAW_MESSAGES, RAW_DETECTIONS)
-    build_marts(spark, warehouse.root, AS_OF)
+    warehouse = trial_warehouse(spark, source, RAW_MESSAGES, RAW_DETECTIONS)
+    build_marts(spark, warehouse.root, as_of(source))
 
     keys = ["channel_key", "date_key"]
     messages = warehouse.read(FCT_MESSAGES).groupBy(*keys).agg(
@@ -220,12 +221,12 @@ FIRST_BUILD = datetime(2025, 4, 1, tzinfo=UTC)
 
 
 def marts_incremental_refresh(
-    spark: SparkSession, folder: str, first_build: datetime = FIRST_BUILD
+    spark: SparkSession, source: Source, first_build: datetime = FIRST_BUILD
 ) -> DataFrame:
     """Build from the early loads, refresh with the rest, and count each channel's stored facts."""
-    warehouse = trial_warehouse(spark, folder, RAW_MESSAGES)
-    refresh_marts(spark, warehouse.root, AS_OF, loaded_before=first_build)
-    refresh_marts(spark, warehouse.root, AS_OF)
+    warehouse = trial_warehouse(spark, source, RAW_MESSAGES)
+    refresh_marts(spark, warehouse.root, as_of(source), loaded_before=first_build)
+    refresh_marts(spark, warehouse.root, as_of(source))
 
     dated = warehouse.read(FCT_MESSAGES).join(warehouse.read(DIM_DATES), "date_key", "semi")
     channels = warehouse.read(DIM_CHANNELS).drop("total_views")

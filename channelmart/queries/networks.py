@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from channelmart.analytics import networks
 from channelmart.queries.images import PATH_KEYS_SQL
 from channelmart.queries.reports import CHANNEL
-from channelmart.queries.snapshot import IMAGES_SQL, read_images, read_posts
+from channelmart.queries.snapshot import IMAGES_SQL, Source, read_images, read_posts
 
 
-def photo_sharing_networks(spark: SparkSession, folder: str) -> DataFrame:
+def photo_sharing_networks(spark: SparkSession, source: Source) -> DataFrame:
     """Groups of channels that use the very same photos."""
-    return networks.photo_sharing_networks(read_images(spark, folder))
+    return networks.photo_sharing_networks(read_images(spark, source))
 
 
 PHOTO_SHARING_NETWORKS_SQL = f"""
@@ -36,11 +36,13 @@ SELECT * FROM (
 """
 
 
-def channel_influence(spark: SparkSession, folder: str) -> DataFrame:
+def channel_influence(
+    spark: SparkSession, source: Source, iterations: int = 20, damping: float = 0.85
+) -> DataFrame:
     """Channels ranked by how much others point their readers to them."""
-    return networks.channel_influence(read_posts(spark, folder))
+    return networks.channel_influence(read_posts(spark, source), iterations, damping)
 
 
-def channel_discovery_hops(spark: SparkSession, folder: str, start: str = CHANNEL) -> DataFrame:
+def channel_discovery_hops(spark: SparkSession, source: Source, start: str = CHANNEL) -> DataFrame:
     """The channels that mentions lead to from a known one."""
-    return networks.channel_discovery_hops(read_posts(spark, folder), start)
+    return networks.channel_discovery_hops(read_posts(spark, source), start)

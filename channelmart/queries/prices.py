@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from channelmart.analytics import competitors, prices
 from channelmart.defaults import STOPWORDS
-from channelmart.queries.snapshot import POSTS_SQL, read_texts, sql_list
+from channelmart.queries.snapshot import POSTS_SQL, Source, read_texts, sql_list
 
 QUOTES_SQL = f"""
 SELECT * FROM (
@@ -23,9 +23,9 @@ SELECT * FROM (
 """
 
 
-def price_comparison(spark: SparkSession, folder: str) -> DataFrame:
+def price_comparison(spark: SparkSession, source: Source, min_channels: int = 2) -> DataFrame:
     """The latest advertised price of each product across channels."""
-    return prices.price_comparison(prices.price_quotes(read_texts(spark, folder)))
+    return prices.price_comparison(prices.price_quotes(read_texts(spark, source)), min_channels)
 
 
 PRICE_COMPARISON_SQL = f"""
@@ -40,9 +40,9 @@ FROM (
 """
 
 
-def price_changes(spark: SparkSession, folder: str) -> DataFrame:
+def price_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Each time that a channel raised or cut the price of a product."""
-    return prices.price_changes(prices.price_quotes(read_texts(spark, folder)))
+    return prices.price_changes(prices.price_quotes(read_texts(spark, source)))
 
 
 PRICE_CHANGES_SQL = f"""
@@ -57,6 +57,6 @@ FROM (
 """
 
 
-def similar_channels(spark: SparkSession, folder: str) -> DataFrame:
+def similar_channels(spark: SparkSession, source: Source, limit: int = 5) -> DataFrame:
     """Each channel's five closest competitors by the products that both put a price on."""
-    return competitors.similar_channels(prices.price_quotes(read_texts(spark, folder)))
+    return competitors.similar_channels(prices.price_quotes(read_texts(spark, source)), limit)

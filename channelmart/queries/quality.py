@@ -10,10 +10,11 @@ from channelmart.operators import quality
 from channelmart.plans.marts import build_marts, check_marts
 from channelmart.queries import marts
 from channelmart.queries.snapshot import (
-    AS_OF,
     AS_OF_SQL,
     IMAGES_SQL,
     POSTS_SQL,
+    Source,
+    as_of,
     read,
     read_images,
     read_posts,
@@ -30,33 +31,35 @@ _CANDIDATE_KEYS = {
 }
 
 
-def check_not_null(spark: SparkSession, folder: str, column: str = "message_id") -> DataFrame:
+def check_not_null(spark: SparkSession, source: Source, column: str = "message_id") -> DataFrame:
     """The raw messages that lack a value."""
-    return quality.check_not_null(read(spark, folder, RAW_MESSAGES), column).select(*_MESSAGE)
+    return quality.check_not_null(read(spark, source, RAW_MESSAGES), column).select(*_MESSAGE)
 
 
 CHECK_NOT_NULL_SQL = f"{_MESSAGES_WHERE} message_id IS NULL"
 
 
-def check_no_future(spark: SparkSession, folder: str) -> DataFrame:
+def check_no_future(spark: SparkSession, source: Source) -> DataFrame:
     """The raw messages that are dated in the future."""
-    return quality.check_no_future(read(spark, folder, RAW_MESSAGES), AS_OF).select(*_MESSAGE)
+    return quality.check_no_future(
+        read(spark, source, RAW_MESSAGES), as_of(source)
+    ).select(*_MESSAGE)
 
 
 CHECK_NO_FUTURE_SQL = f"{_MESSAGES_WHERE} message_date > {AS_OF_SQL}"
 
 
-def check_non_negative(spark: SparkSession, folder: str) -> DataFrame:
+def check_non_negative(spark: SparkSession, source: Source) -> DataFrame:
     """The raw messages with negative views."""
-    return quality.check_non_negative(read(spark, folder, RAW_MESSAGES)).select(*_MESSAGE)
+    return quality.check_non_negative(read(spark, source, RAW_MESSAGES)).select(*_MESSAGE)
 
 
 CHECK_NON_NEGATIVE_SQL = f"{_MESSAGES_WHERE} views < 0"
 
 
-def check_unique(spark: SparkSession, folder: str, column: str = "message_id") -> DataFrame:
+def check_unique(spark: SparkSession, source: Source, column: str = "message_id") -> DataFrame:
     """The values that repeat in a column of the raw messages."""
-    return quality.check_unique(read(spark, folder, RAW_MESSAGES), column)
+    return quality.check_unique(read(spark, source, RAW_MESSAGES), column)
 
 
 CHECK_UNIQUE_SQL = """
@@ -65,9 +68,9 @@ FROM raw_messages GROUP BY ALL HAVING occurrences > 1
 """
 
 
-def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+def check_accepted_values(spark: SparkSession, source: Source) -> DataFrame:
     """The stored image categories that are not on the list."""
-    detections = read(spark, folder, RAW_DETECTIONS)
+    detections = read(spark, source, RAW_DETECTIONS)
     return quality.check_accepted_values(detections, "image_category", IMAGE_CATEGORIES)
 
 
@@ -77,10 +80,10 @@ WHERE image_category NOT IN ({sql_list(IMAGE_CATEGORIES)}) GROUP BY ALL
 """
 
 
-def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
+def check_relationships(spark: SparkSession, source: Source) -> DataFrame:
     """The detections that name a channel without posts."""
-    detections = read(spark, folder, RAW_DETECTIONS).select("detection_id", "channel_name")
-    return quality.check_relationships(detections, ["channel_name"], read_posts(spark, folder))
+    detections = read(spark, source, RAW_DETECTIONS).select("detection_id", "channel_name")
+    return quality.check_relationships(detections, ["channel_name"], read_posts(spark, source))
 
 
 CHECK_RELATIONSHIPS_SQL = f"""
@@ -89,11 +92,11 @@ ANTI JOIN ({POSTS_SQL}) USING (channel_name) WHERE channel_name IS NOT NULL
 """
 
 
-def warehouse_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+def warehouse_quality_report(spark: SparkSession, source: Source) -> DataFrame:
     """Build the marts, run the warehouse's checks on them, and report the failures of each."""
-    warehouse = trial_warehouse(spark, folder, RAW_MESSAGES, RAW_DETECTIONS)
-    build_marts(spark, warehouse.root, AS_OF)
-    _, results = check_marts(spark, warehouse.root, AS_OF)
+    warehouse = trial_warehouse(spark, source, RAW_MESSAGES, RAW_DETECTIONS)
+    build_marts(spark, warehouse.root, as_of(source))
+    _, results = check_marts(spark, warehouse.root, as_of(source))
     return results
 
 
@@ -143,19 +146,19 @@ WITH stg_messages AS ({POSTS_SQL}), dim_channels AS ({marts.DIM_CHANNELS_SQL}),
 """
 
 
-def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+def quality_report(spark: SparkSession, source: Source) -> DataFrame:
     """Count what is wrong in the raw tables, before a build cleans or drops it."""
     messages, detections = RAW_MESSAGES.name, RAW_DETECTIONS.name
     checks = [
         *quality.not_null(messages, "message_id", "channel_name", "message_date"),
-        quality.no_future(messages, "message_date", AS_OF),
+        quality.no_future(messages, "message_date", as_of(source)),
         quality.non_negative(messages, "views"),
         quality.non_negative(messages, "forwards"),
         quality.unique(messages, "image_path"),
         quality.accepted_values(detections, "image_category", IMAGE_CATEGORIES),
         quality.relationship(detections, "channel_name", messages),
     ]
-    return quality.quality_report(_raw_tables(spark, folder), checks)
+    return quality.quality_report(_raw_tables(spark, source), checks)
 
 
 QUALITY_REPORT_SQL = _report_sql(
@@ -170,9 +173,9 @@ QUALITY_REPORT_SQL = _report_sql(
 )
 
 
-def message_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
+def message_rule_violations(spark: SparkSession, source: Source) -> DataFrame:
     """What staging silently drops or repairs in the raw messages."""
-    return monitoring.message_rule_violations(read(spark, folder, RAW_MESSAGES), AS_OF)
+    return monitoring.message_rule_violations(read(spark, source, RAW_MESSAGES), as_of(source))
 
 
 MESSAGE_RULE_VIOLATIONS_SQL = f"""
@@ -187,9 +190,9 @@ FROM (
 """
 
 
-def repeated_key_check(spark: SparkSession, folder: str) -> DataFrame:
+def repeated_key_check(spark: SparkSession, source: Source) -> DataFrame:
     """The values that repeat in the candidate keys of the raw tables."""
-    return monitoring.repeated_values(_raw_tables(spark, folder), _CANDIDATE_KEYS)
+    return monitoring.repeated_values(_raw_tables(spark, source), _CANDIDATE_KEYS)
 
 
 REPEATED_KEY_CHECK_SQL = " UNION ALL ".join(
@@ -203,10 +206,10 @@ REPEATED_KEY_CHECK_SQL = " UNION ALL ".join(
 )
 
 
-def accepted_values_check(spark: SparkSession, folder: str) -> DataFrame:
+def accepted_values_check(spark: SparkSession, source: Source) -> DataFrame:
     """The stored image categories and object classes that are not on their lists."""
-    classes = read(spark, folder, DETECTOR_CLASSES)
-    return monitoring.unlisted_detection_values(read(spark, folder, RAW_DETECTIONS), classes)
+    classes = read(spark, source, DETECTOR_CLASSES)
+    return monitoring.unlisted_detection_values(read(spark, source, RAW_DETECTIONS), classes)
 
 
 ACCEPTED_VALUES_CHECK_SQL = f"""
@@ -222,10 +225,12 @@ FROM (
 """
 
 
-def orphan_detections(spark: SparkSession, folder: str) -> DataFrame:
+def orphan_detections(spark: SparkSession, source: Source) -> DataFrame:
     """The detections whose message is missing from the marts."""
-    detections = read(spark, folder, RAW_DETECTIONS)
-    return monitoring.orphan_detections(detections, read(spark, folder, RAW_MESSAGES), AS_OF)
+    detections = read(spark, source, RAW_DETECTIONS)
+    return monitoring.orphan_detections(
+        detections, read(spark, source, RAW_MESSAGES), as_of(source)
+    )
 
 
 ORPHAN_DETECTIONS_SQL = f"""
@@ -238,10 +243,10 @@ WHERE message_id IS NOT NULL AND channel_name IS NOT NULL
 """
 
 
-def image_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def image_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Lost downloads, stray files and images that were never scored."""
     return monitoring.image_reconciliation(
-        read_posts(spark, folder), read_images(spark, folder), read(spark, folder, RAW_DETECTIONS)
+        read_posts(spark, source), read_images(spark, source), read(spark, source, RAW_DETECTIONS)
     )
 
 
@@ -255,9 +260,9 @@ WHERE image_path <> '' AND posted + stored + scored IS NULL
 """
 
 
-def message_id_gaps(spark: SparkSession, folder: str) -> DataFrame:
+def message_id_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """The ranges of ids that each channel's stored messages skip."""
-    return monitoring.message_id_gaps(read(spark, folder, RAW_MESSAGES))
+    return monitoring.message_id_gaps(read(spark, source, RAW_MESSAGES))
 
 
 MESSAGE_ID_GAPS_SQL = """
@@ -269,9 +274,11 @@ QUALIFY missing_ids > 0
 """
 
 
-def load_freshness(spark: SparkSession, folder: str) -> DataFrame:
+def load_freshness(
+    spark: SparkSession, source: Source, late_after_hours: float = 48.0
+) -> DataFrame:
     """How quickly each channel's posts are loaded, and which channels have stopped arriving."""
-    return monitoring.load_freshness(read_posts(spark, folder))
+    return monitoring.load_freshness(read_posts(spark, source), late_after_hours)
 
 
 LOAD_FRESHNESS_SQL = f"""
@@ -286,5 +293,5 @@ FROM (
 """
 
 
-def _raw_tables(spark: SparkSession, folder: str) -> quality.Tables:
-    return {table.name: read(spark, folder, table) for table in (RAW_MESSAGES, RAW_DETECTIONS)}
+def _raw_tables(spark: SparkSession, source: Source) -> quality.Tables:
+    return {table.name: read(spark, source, table) for table in (RAW_MESSAGES, RAW_DETECTIONS)}

@@ -11,6 +11,7 @@ from channelmart.queries.snapshot import (
     POSTS_SQL,
     TERMS_SQL,
     TYPE_SQL,
+    Source,
     read,
     read_posts,
     read_texts,
@@ -21,17 +22,17 @@ CHANNEL = "ZelvoraPharmaHub"
 KEYWORD = "vitamin"
 
 
-def tokenize(spark: SparkSession, folder: str) -> DataFrame:
+def tokenize(spark: SparkSession, source: Source) -> DataFrame:
     """Every occurrence of a term in a post."""
-    return reports.tokenize(read_texts(spark, folder)).select("raw_id", "channel_name", "term")
+    return reports.tokenize(read_texts(spark, source)).select("raw_id", "channel_name", "term")
 
 
 TOKENIZE_SQL = f"SELECT raw_id, channel_name, term FROM ({TERMS_SQL})"
 
 
-def term_counts(spark: SparkSession, folder: str) -> DataFrame:
+def term_counts(spark: SparkSession, source: Source) -> DataFrame:
     """The full table of terms."""
-    return reports.term_counts(read_texts(spark, folder))
+    return reports.term_counts(read_texts(spark, source))
 
 
 TERM_COUNTS_SQL = f"""
@@ -42,17 +43,17 @@ FROM ({TERMS_SQL}) GROUP BY term
 """
 
 
-def top_terms(spark: SparkSession, folder: str, limit: int = 10) -> DataFrame:
+def top_terms(spark: SparkSession, source: Source, limit: int = 10) -> DataFrame:
     """The most mentioned terms."""
-    return reports.top_terms(read_texts(spark, folder), limit)
+    return reports.top_terms(read_texts(spark, source), limit)
 
 
 TOP_TERMS_SQL = f"SELECT term, mention_count FROM ({TERM_COUNTS_SQL}) ORDER BY 2 DESC, 1 LIMIT 10"
 
 
-def channel_summary(spark: SparkSession, folder: str, channel_name: str = CHANNEL) -> DataFrame:
+def channel_summary(spark: SparkSession, source: Source, channel_name: str = CHANNEL) -> DataFrame:
     """One channel's type and posting statistics."""
-    return reports.channel_summary(_channels(read_posts(spark, folder)), channel_name)
+    return reports.channel_summary(_channels(read_posts(spark, source)), channel_name)
 
 
 CHANNEL_SUMMARY_SQL = f"""
@@ -62,9 +63,9 @@ FROM ({CHANNEL_STATS_SQL}) WHERE channel_name = '{CHANNEL}'
 """
 
 
-def channel_calendar(spark: SparkSession, folder: str, channel_name: str = CHANNEL) -> DataFrame:
+def channel_calendar(spark: SparkSession, source: Source, channel_name: str = CHANNEL) -> DataFrame:
     """One channel's message facts with the calendar attributes of their days."""
-    posts = read_posts(spark, folder)
+    posts = read_posts(spark, source)
     channels = marts.dim_channels(posts)
     facts, dates = marts.fct_messages(posts, channels), marts.dim_dates_of_channels(channels)
     calendar = reports.channel_calendar(facts, dates, channel_name)
@@ -78,9 +79,9 @@ WHERE channel_name = '{CHANNEL}'
 """
 
 
-def daily_activity(spark: SparkSession, folder: str, channel_name: str = CHANNEL) -> DataFrame:
+def daily_activity(spark: SparkSession, source: Source, channel_name: str = CHANNEL) -> DataFrame:
     """One channel's posts and views per day."""
-    return reports.daily_activity(read_posts(spark, folder), channel_name)
+    return reports.daily_activity(read_posts(spark, source), channel_name)
 
 
 DAILY_ACTIVITY_SQL = f"""
@@ -90,9 +91,9 @@ FROM ({POSTS_SQL}) WHERE channel_name = '{CHANNEL}' GROUP BY ALL
 """
 
 
-def channel_activity(spark: SparkSession, folder: str, channel_name: str = CHANNEL) -> DataFrame:
+def channel_activity(spark: SparkSession, source: Source, channel_name: str = CHANNEL) -> DataFrame:
     """One channel's summary and its activity per day."""
-    posts = read_posts(spark, folder)
+    posts = read_posts(spark, source)
     return reports.channel_activity(_channels(posts), posts, channel_name)
 
 
@@ -101,19 +102,19 @@ SELECT * FROM ({CHANNEL_SUMMARY_SQL}) JOIN ({DAILY_ACTIVITY_SQL}) USING (channel
 """
 
 
-def keyword_match(spark: SparkSession, folder: str, search_text: str = KEYWORD) -> DataFrame:
+def keyword_match(spark: SparkSession, source: Source, search_text: str = KEYWORD) -> DataFrame:
     """All posts that match a search."""
-    return reports.keyword_match(read_posts(spark, folder), search_text)
+    return reports.keyword_match(read_posts(spark, source), search_text)
 
 
 KEYWORD_MATCH_SQL = f"SELECT * FROM ({POSTS_SQL}) WHERE message_text ILIKE '%{KEYWORD}%'"
 
 
 def search_messages(
-    spark: SparkSession, folder: str, search_text: str = KEYWORD, limit: int = SEARCH_RESULTS
+    spark: SparkSession, source: Source, search_text: str = KEYWORD, limit: int = SEARCH_RESULTS
 ) -> DataFrame:
     """The newest posts that match a search."""
-    return reports.search_messages(read_posts(spark, folder), search_text, limit)
+    return reports.search_messages(read_posts(spark, source), search_text, limit)
 
 
 SEARCH_MESSAGES_SQL = f"""
@@ -122,9 +123,9 @@ FROM ({KEYWORD_MATCH_SQL}) ORDER BY message_date DESC, channel_name, message_id,
 """
 
 
-def image_usage(spark: SparkSession, folder: str) -> DataFrame:
+def image_usage(spark: SparkSession, source: Source) -> DataFrame:
     """Each channel's posts, and those with an image."""
-    return reports.image_usage(read_posts(spark, folder))
+    return reports.image_usage(read_posts(spark, source))
 
 
 IMAGE_USAGE_SQL = f"""
@@ -133,9 +134,9 @@ FROM ({POSTS_SQL}) GROUP BY ALL
 """
 
 
-def category_counts(spark: SparkSession, folder: str) -> DataFrame:
+def category_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Distinct messages per channel and image category."""
-    return reports.category_counts(marts.detections_clean(read(spark, folder, RAW_DETECTIONS)))
+    return reports.category_counts(marts.detections_clean(read(spark, source, RAW_DETECTIONS)))
 
 
 CATEGORY_COUNTS_SQL = """
@@ -144,9 +145,9 @@ FROM raw_detections WHERE detected_class IS NOT NULL GROUP BY ALL
 """
 
 
-def category_pivot(spark: SparkSession, folder: str) -> DataFrame:
+def category_pivot(spark: SparkSession, source: Source) -> DataFrame:
     """Each channel's category counts side by side."""
-    return reports.category_pivot(category_counts(spark, folder))
+    return reports.category_pivot(category_counts(spark, source))
 
 
 _CELLS = ", ".join(
@@ -158,10 +159,10 @@ SELECT channel_name, {_CELLS} FROM raw_detections WHERE detected_class IS NOT NU
 """
 
 
-def visual_content(spark: SparkSession, folder: str) -> DataFrame:
+def visual_content(spark: SparkSession, source: Source) -> DataFrame:
     """Each channel's use of images and their categories."""
-    detections = marts.detections_clean(read(spark, folder, RAW_DETECTIONS))
-    return reports.visual_content(read_posts(spark, folder), detections)
+    detections = marts.detections_clean(read(spark, source, RAW_DETECTIONS))
+    return reports.visual_content(read_posts(spark, source), detections)
 
 
 VISUAL_CONTENT_SQL = f"""
@@ -174,9 +175,9 @@ GROUP BY ALL
 """
 
 
-def detection_totals(spark: SparkSession, folder: str) -> DataFrame:
+def detection_totals(spark: SparkSession, source: Source) -> DataFrame:
     """The number of scored images and of detection rows."""
-    return reports.detection_totals(read(spark, folder, RAW_DETECTIONS))
+    return reports.detection_totals(read(spark, source, RAW_DETECTIONS))
 
 
 DETECTION_TOTALS_SQL = """
@@ -184,9 +185,9 @@ SELECT count(DISTINCT image_path) AS images, count(*) AS "rows" FROM raw_detecti
 """
 
 
-def category_histogram(spark: SparkSession, folder: str) -> DataFrame:
+def category_histogram(spark: SparkSession, source: Source) -> DataFrame:
     """Detection rows per image category."""
-    return reports.category_histogram(read(spark, folder, RAW_DETECTIONS))
+    return reports.category_histogram(read(spark, source, RAW_DETECTIONS))
 
 
 CATEGORY_HISTOGRAM_SQL = """
@@ -195,9 +196,9 @@ FROM raw_detections WHERE image_category IS NOT NULL GROUP BY ALL
 """
 
 
-def top_classes(spark: SparkSession, folder: str, limit: int = 10) -> DataFrame:
+def top_classes(spark: SparkSession, source: Source, limit: int = 10) -> DataFrame:
     """The most frequently detected objects."""
-    return reports.top_classes(read(spark, folder, RAW_DETECTIONS), limit)
+    return reports.top_classes(read(spark, source, RAW_DETECTIONS), limit)
 
 
 TOP_CLASSES_SQL = """
@@ -206,9 +207,9 @@ FROM raw_detections WHERE detected_class <> 'none' GROUP BY ALL ORDER BY 2 DESC,
 """
 
 
-def detection_summary(spark: SparkSession, folder: str) -> DataFrame:
+def detection_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Totals, categories and top classes of the stored detections."""
-    return reports.detection_summary(read(spark, folder, RAW_DETECTIONS))
+    return reports.detection_summary(read(spark, source, RAW_DETECTIONS))
 
 
 DETECTION_SUMMARY_SQL = f"""

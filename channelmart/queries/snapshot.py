@@ -1,50 +1,91 @@
-"""A snapshot: one folder that holds each input table as ``<table name>.parquet``."""
+"""What the ready-made queries read: a snapshot, a stored warehouse or both, as of some time.
+
+A snapshot is one folder that holds each input table as ``<table name>.parquet``.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from channelmart.defaults import CHANNEL_RULES, FALLBACK_CHANNEL_TYPE, STOPWORDS
+from channelmart.functions.times import utc_now
+from channelmart.operators.reports import BadRequest
 from channelmart.operators.staging import stg_messages
 from channelmart.session import scratch_folder
 from channelmart.sources.files import image_scan, read_parquet, use_all_cores
 from channelmart.sources.warehouse import Warehouse
-from channelmart.tables import IMAGE_FILES, RAW_MESSAGES, Table
+from channelmart.tables import IMAGE_FILES, RAW_MESSAGES, STORED_TABLES, Table
 
-# The time at which queries and jobs over a snapshot run, fixed so that results can be repeated.
+# The time at which a bare snapshot folder is read, fixed so that SQL can state the results.
 AS_OF = datetime(2025, 7, 1, tzinfo=UTC)
 
 
-def path_of(folder: str, table: Table) -> str:
-    return f"{folder}/{table.name}.parquet"
+@dataclass(frozen=True)
+class Inputs:
+    """Stored tables come from the warehouse, if there is one, and all others from the snapshot."""
+
+    snapshot: str | None = None
+    warehouse: str | None = None
+    as_of: datetime = field(default_factory=utc_now)
+
+
+Source = Inputs | str
+
+
+def as_of(source: Source) -> datetime:
+    return _inputs(source).as_of
 
 
-def read(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    return read_parquet(spark, path_of(folder, table), table)
+def path_of(source: Source, table: Table) -> str:
+    if not (snapshot := _inputs(source).snapshot):
+        raise BadRequest(f"this query needs a snapshot with the table {table.name}")
+    return f"{snapshot}/{table.name}.parquet"
 
 
-def read_posts(spark: SparkSession, folder: str) -> DataFrame:
-    return stg_messages(read(spark, folder, RAW_MESSAGES), AS_OF)
+def stored_warehouse(spark: SparkSession, source: Source) -> Warehouse | None:
+    root = _inputs(source).warehouse
+    return Warehouse(spark, root) if root else None
 
 
-def read_texts(spark: SparkSession, folder: str) -> DataFrame:
+def read(spark: SparkSession, source: Source, table: Table) -> DataFrame:
+    if table.name in STORED_TABLES and (stored := stored_warehouse(spark, source)):
+        return stored.read(table)
+    return read_parquet(spark, path_of(source, table), table)
+
+
+def read_posts(spark: SparkSession, source: Source) -> DataFrame:
+    return stg_messages(read(spark, source, RAW_MESSAGES), as_of(source))
+
+
+def read_texts(spark: SparkSession, source: Source) -> DataFrame:
     """The posts, for a query that works hard on every text."""
-    return use_all_cores(read_posts(spark, folder), path_of(folder, RAW_MESSAGES), "raw_id")
+    posts = read_posts(spark, source)
+    if _inputs(source).warehouse:
+        return posts
+    return use_all_cores(posts, path_of(source, RAW_MESSAGES), "raw_id")
 
 
-def read_images(spark: SparkSession, folder: str) -> DataFrame:
-    return image_scan(spark, path_of(folder, IMAGE_FILES))
+def read_images(spark: SparkSession, source: Source) -> DataFrame:
+    return image_scan(spark, path_of(source, IMAGE_FILES))
 
 
-def trial_warehouse(spark: SparkSession, folder: str, *tables: Table) -> Warehouse:
-    """A scratch warehouse in which jobs can run, starting from some of the snapshot's tables."""
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+def trial_warehouse(spark: SparkSession, source: Source, *tables: Table) -> Warehouse:
+    """A scratch warehouse in which jobs can run, starting from some of the source's tables."""
+    trial = Warehouse(spark, scratch_folder(spark, "warehouse"))
     for table in tables:
-        warehouse.adopt(table, path_of(folder, table))
-    return warehouse
+        if stored := stored_warehouse(spark, source):
+            trial.adopt(table, *map(stored.path_of, stored.folders(table)))
+        else:
+            trial.adopt(table, path_of(source, table))
+    return trial
+
+
+def _inputs(source: Source) -> Inputs:
+    return source if isinstance(source, Inputs) else Inputs(str(source), as_of=AS_OF)
 
 
 def sql_list(values: Iterable[str]) -> str:

@@ -11,22 +11,26 @@ from pyspark.sql.streaming import StreamingQuery
 from channelmart.operators.ingest import ORIGIN
 from channelmart.operators.staging import stg_messages
 from channelmart.queries.images import IMAGE_ENRICHMENT_SQL, snapshot_detector
-from channelmart.queries.lake import TYPED_RECORDS_SQL, first_versions_sql
+from channelmart.queries.lake import CHANNEL_ALLOWLIST_SQL, TYPED_RECORDS_SQL, first_versions_sql
 from channelmart.queries.snapshot import (
-    AS_OF,
     POSTS_SQL,
     TERMS_SQL,
+    Source,
+    as_of,
     path_of,
     read,
     read_images,
     trial_warehouse,
 )
 from channelmart.queries.text import SEARCH_MATCHES_SQL
+from channelmart.session import scratch_folder
 from channelmart.sources.files import lake_files
 from channelmart.sources.warehouse import Warehouse
 from channelmart.streaming import ingest, matches, totals
+from channelmart.streaming.fetches import relay_fetches
 from channelmart.streaming.replay import Feed, replay
 from channelmart.tables import (
+    CHANNEL_LISTS,
     LAKE_FILES,
     MESSAGE_FIELDS,
     POST_EXPORTS,
@@ -36,12 +40,12 @@ from channelmart.tables import (
 )
 
 
-def stream_lake_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def stream_lake_ingest(spark: SparkSession, source: Source) -> DataFrame:
     """Load lake files in the order in which they landed, and return the inserted records."""
-    warehouse = trial_warehouse(spark, folder, RAW_MESSAGES)
+    warehouse = trial_warehouse(spark, source, RAW_MESSAGES)
     replay(
-        lambda files: ingest.stream_lake_files(files, warehouse.root, clock=lambda: AS_OF),
-        [Feed(lake_files(spark, path_of(folder, LAKE_FILES)), F.unix_micros("modified_at"))],
+        lambda files: ingest.stream_lake_files(files, warehouse.root, clock=lambda: as_of(source)),
+        [Feed(lake_files(spark, path_of(source, LAKE_FILES)), F.unix_micros("modified_at"))],
     )
     inserted = warehouse.read(RAW_MESSAGES).where(F.col("source_file").isNotNull())
     return inserted.select(*ORIGIN, *MESSAGE_FIELDS)
@@ -57,12 +61,42 @@ FROM ({first_versions_sql(_LANDED, "modified_at, source_file, record_pos")})
 """
 
 
-def stream_image_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+def stream_rescrape_ingest(spark: SparkSession, source: Source) -> DataFrame:
+    """Carry every fetch through a new lake into the raw table, and account for each."""
+    return relay_fetches(
+        spark,
+        path_of(source, POST_EXPORTS),
+        path_of(source, CHANNEL_LISTS),
+        scratch_folder(spark, "lake"),
+        trial_warehouse(spark, source, RAW_MESSAGES).root,
+        clock=lambda: as_of(source),
+    )
+
+
+STREAM_RESCRAPE_INGEST_SQL = f"""
+WITH landed AS (
+    FROM (SELECT DISTINCT * FROM ({CHANNEL_ALLOWLIST_SQL})) QUALIFY row_number() OVER (
+        PARTITION BY channel_name, scraped_at ORDER BY message_date DESC NULLS LAST, message_id DESC
+    ) <= 100
+), added AS (
+    SELECT channel_name, scraped_at, count(*) AS posts, sum(views) AS views
+    FROM ({first_versions_sql("FROM landed", "scraped_at")}) GROUP BY ALL
+)
+SELECT channel_name, scraped_at, records, coalesce(posts, 0) AS inserted,
+       records - inserted AS skipped, coalesce(views, 0)::BIGINT AS inserted_views
+FROM (SELECT channel_name, scraped_at, count(*) AS records FROM landed GROUP BY ALL)
+LEFT JOIN added USING (channel_name, scraped_at)
+"""
+
+
+def stream_image_enrichment(spark: SparkSession, source: Source) -> DataFrame:
     """Score photos as they land, and count the stored rows per channel and category."""
-    warehouse, detector = trial_warehouse(spark, folder), snapshot_detector(spark, folder)
+    warehouse, detector = trial_warehouse(spark, source), snapshot_detector(spark, source)
     replay(
-        lambda images: ingest.stream_images(images, warehouse.root, detector, clock=lambda: AS_OF),
-        [Feed(read_images(spark, folder), F.unix_micros("modified_at"))],
+        lambda images: ingest.stream_images(
+            images, warehouse.root, detector, clock=lambda: as_of(source)
+        ),
+        [Feed(read_images(spark, source), F.unix_micros("modified_at"))],
     )
     groups = ["channel_name", "image_category"]
     stored = warehouse.read(RAW_DETECTIONS)
@@ -81,9 +115,9 @@ FROM ({IMAGE_ENRICHMENT_SQL}) GROUP BY ALL
 """
 
 
-def stream_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_activity(spark: SparkSession, source: Source) -> DataFrame:
     """Every channel's daily totals, kept up to date as messages are loaded."""
-    return totals.DAILY_ACTIVITY.read(_replay_posts(spark, folder, totals.stream_daily_activity))
+    return totals.DAILY_ACTIVITY.read(_replay_posts(spark, source, totals.stream_daily_activity))
 
 
 STREAM_DAILY_ACTIVITY_SQL = f"""
@@ -94,9 +128,9 @@ FROM ({POSTS_SQL}) GROUP BY ALL
 """
 
 
-def stream_posting_bursts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_posting_bursts(spark: SparkSession, source: Source) -> DataFrame:
     """The runs of three or more posts with pauses of at most half an hour."""
-    warehouse = _replay_posts(spark, folder, totals.stream_posting_slots)
+    warehouse = _replay_posts(spark, source, totals.stream_posting_slots)
     return totals.posting_bursts(totals.POSTING_SLOTS.read(warehouse))
 
 
@@ -115,9 +149,9 @@ FROM (
 """
 
 
-def stream_top_terms(spark: SparkSession, folder: str) -> DataFrame:
+def stream_top_terms(spark: SparkSession, source: Source) -> DataFrame:
     """The ten most mentioned terms of every seven days."""
-    return totals.TOP_TERMS.read(_replay_posts(spark, folder, totals.stream_top_terms))
+    return totals.TOP_TERMS.read(_replay_posts(spark, source, totals.stream_top_terms))
 
 
 STREAM_TOP_TERMS_SQL = f"""
@@ -130,11 +164,11 @@ GROUP BY window_start, term QUALIFY term_rank <= 10
 """
 
 
-def stream_keyword_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_keyword_alerts(spark: SparkSession, source: Source) -> DataFrame:
     """One alert for each loaded post and saved search that it matches."""
-    searches = read(spark, folder, SAVED_SEARCHES)
+    searches = read(spark, source, SAVED_SEARCHES)
     warehouse = _replay_posts(
-        spark, folder, lambda posts, root: matches.stream_keyword_alerts(posts, searches, root)
+        spark, source, lambda posts, root: matches.stream_keyword_alerts(posts, searches, root)
     )
     return warehouse.read(matches.KEYWORD_ALERTS)
 
@@ -142,12 +176,12 @@ def stream_keyword_alerts(spark: SparkSession, folder: str) -> DataFrame:
 STREAM_KEYWORD_ALERTS_SQL = SEARCH_MATCHES_SQL
 
 
-def stream_view_gains(spark: SparkSession, folder: str) -> DataFrame:
+def stream_view_gains(spark: SparkSession, source: Source) -> DataFrame:
     """Each post's current views and gain, from fetches that arrive in no particular order."""
-    warehouse = trial_warehouse(spark, folder)
+    warehouse = trial_warehouse(spark, source)
     replay(
         lambda exports: totals.stream_view_gains(exports, warehouse.root),
-        [Feed(read(spark, folder, POST_EXPORTS), F.hash("channel_name", "scraped_at"))],
+        [Feed(read(spark, source, POST_EXPORTS), F.hash("channel_name", "scraped_at"))],
     )
     return totals.VIEW_GAINS.read(warehouse)
 
@@ -161,15 +195,17 @@ FROM post_exports WHERE views >= 0 GROUP BY channel_name, message_id
 """
 
 
-def stream_post_detection_join(spark: SparkSession, folder: str) -> DataFrame:
+def stream_post_detection_join(spark: SparkSession, source: Source) -> DataFrame:
     """Detections paired with their posts while both load side by side, at most a week apart."""
-    warehouse = trial_warehouse(spark, folder)
+    warehouse = trial_warehouse(spark, source)
 
     def start(raw: DataFrame, detections: DataFrame) -> StreamingQuery:
-        return matches.stream_post_detections(stg_messages(raw, AS_OF), detections, warehouse.root)
+        return matches.stream_post_detections(
+            stg_messages(raw, as_of(source)), detections, warehouse.root
+        )
 
-    detections = Feed(read(spark, folder, RAW_DETECTIONS), F.unix_micros("loaded_at"))
-    replay(start, [_message_feed(spark, folder), detections])
+    detections = Feed(read(spark, source, RAW_DETECTIONS), F.unix_micros("loaded_at"))
+    replay(start, [_message_feed(spark, source), detections])
     return warehouse.read(matches.POST_DETECTIONS)
 
 
@@ -181,16 +217,16 @@ WHERE detected_class IS NOT NULL
 """
 
 
-def _message_feed(spark: SparkSession, folder: str) -> Feed:
-    loaded = read(spark, folder, RAW_MESSAGES).select("raw_id", *MESSAGE_FIELDS, "loaded_at")
+def _message_feed(spark: SparkSession, source: Source) -> Feed:
+    loaded = read(spark, source, RAW_MESSAGES).select("raw_id", *MESSAGE_FIELDS, "loaded_at")
     return Feed(loaded, F.unix_micros("loaded_at"))
 
 
 def _replay_posts(
-    spark: SparkSession, folder: str, job: Callable[[DataFrame, str], StreamingQuery]
+    spark: SparkSession, source: Source, job: Callable[[DataFrame, str], StreamingQuery]
 ) -> Warehouse:
     """Stream the raw messages through staging into a job, and return the job's warehouse."""
-    warehouse = trial_warehouse(spark, folder)
-    feed = _message_feed(spark, folder)
-    replay(lambda raw: job(stg_messages(raw, AS_OF), warehouse.root), [feed])
+    warehouse = trial_warehouse(spark, source)
+    feed = _message_feed(spark, source)
+    replay(lambda raw: job(stg_messages(raw, as_of(source)), warehouse.root), [feed])
     return warehouse

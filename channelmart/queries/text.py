@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from channelmart.analytics import search, terms
-from channelmart.queries.snapshot import POSTS_SQL, TERMS_SQL, read, read_texts, sql_list
+from channelmart.queries.snapshot import POSTS_SQL, TERMS_SQL, Source, read, read_texts, sql_list
 from channelmart.tables import SAVED_SEARCHES
 
 SEARCH_TERMS = ("vitamin", "zinc", "syrup")
@@ -20,10 +20,10 @@ WHERE length(search_text) >= 2
 """
 
 
-def saved_search_results(spark: SparkSession, folder: str) -> DataFrame:
+def saved_search_results(spark: SparkSession, source: Source) -> DataFrame:
     """The newest matches of every saved search."""
-    searches = read(spark, folder, SAVED_SEARCHES)
-    return search.saved_search_results(read_texts(spark, folder), searches)
+    searches = read(spark, source, SAVED_SEARCHES)
+    return search.saved_search_results(read_texts(spark, source), searches)
 
 
 SAVED_SEARCH_RESULTS_SQL = f"""
@@ -38,10 +38,10 @@ WINDOW one_search AS (PARTITION BY search_id) QUALIFY result_rank <= coalesce(ma
 
 
 def ranked_search(
-    spark: SparkSession, folder: str, search_terms: Sequence[str] = SEARCH_TERMS
+    spark: SparkSession, source: Source, search_terms: Sequence[str] = SEARCH_TERMS
 ) -> DataFrame:
     """The twenty posts most relevant to some terms."""
-    return search.ranked_search(read_texts(spark, folder), search_terms)
+    return search.ranked_search(read_texts(spark, source), search_terms)
 
 
 RANKED_SEARCH_SQL = f"""
@@ -64,9 +64,11 @@ FROM (
 """
 
 
-def trending_terms(spark: SparkSession, folder: str) -> DataFrame:
+def trending_terms(
+    spark: SparkSession, source: Source, limit: int = 10, min_posts: int = 3
+) -> DataFrame:
     """Each week's ten fastest rising terms."""
-    return terms.trending_terms(read_texts(spark, folder))
+    return terms.trending_terms(read_texts(spark, source), limit, min_posts)
 
 
 TRENDING_TERMS_SQL = f"""
@@ -88,9 +90,9 @@ FROM compared WHERE posts >= 3 AND posts > previous_posts QUALIFY term_rank <= 1
 """
 
 
-def channel_distinctive_terms(spark: SparkSession, folder: str) -> DataFrame:
+def channel_distinctive_terms(spark: SparkSession, source: Source, limit: int = 5) -> DataFrame:
     """The five terms that set each channel apart."""
-    return terms.channel_distinctive_terms(read_texts(spark, folder))
+    return terms.channel_distinctive_terms(read_texts(spark, source), limit)
 
 
 CHANNEL_DISTINCTIVE_TERMS_SQL = f"""
@@ -109,9 +111,11 @@ FROM usage WHERE channel_count < channels QUALIFY term_rank <= 5
 """
 
 
-def term_pairs(spark: SparkSession, folder: str) -> DataFrame:
+def term_pairs(
+    spark: SparkSession, source: Source, min_posts: int = 10, min_lift: int = 2
+) -> DataFrame:
     """Terms that share posts far more often than chance."""
-    return terms.term_pairs(read_texts(spark, folder))
+    return terms.term_pairs(read_texts(spark, source), min_posts, min_lift)
 
 
 TERM_PAIRS_SQL = f"""
@@ -126,9 +130,11 @@ GROUP BY 1, 2, 3, 4 HAVING count(*) >= 10 AND count(*) * max(a.total) >= 2 * a.p
 """
 
 
-def term_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+def term_spelling_variants(
+    spark: SparkSession, source: Source, min_length: int = 6, ratio: int = 10
+) -> DataFrame:
     """Misspelled terms and their common spelling."""
-    return terms.term_spelling_variants(read_texts(spark, folder))
+    return terms.term_spelling_variants(read_texts(spark, source), min_length, ratio)
 
 
 TERM_SPELLING_VARIANTS_SQL = f"""

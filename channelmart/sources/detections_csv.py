@@ -6,19 +6,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelmart.functions.binding import let
-from channelmart.functions.csv_text import csv_fields, csv_records
+from channelmart.functions.csv_text import csv_field, csv_fields, csv_records
 from channelmart.functions.numbers import parse_integer
 from channelmart.functions.times import parse_instant
+from channelmart.session import materialize
 from channelmart.sources.files import csv_files
 from channelmart.sources.folders import Folder
-from channelmart.sources.verdicts import accepted_records, judge_files
-from channelmart.tables import DETECTION_FIELDS, Table
+from channelmart.sources.verdicts import accepted_records, judge_files, rejected_files
+from channelmart.sources.walk import write_tree
+from channelmart.tables import DETECTION_FIELDS
 
-_EXPORT = Table("detections_export", DETECTION_FIELDS)
+_EXPORT = "detections_export"
 _DIALECT = {
     "header": True,
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
+    "emptyValue": "",
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -31,23 +34,40 @@ _DECIMAL = r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]{1,3})?\s*\z"
 
 
 def detections_csv_write(rows: DataFrame, folder: str) -> None:
-    """Replace the CSV files in ``<folder>/detections_export``. Without rows, they stay."""
-    if not rows.isEmpty():
-        writer = rows.select(*DETECTION_FIELDS).write.option("maxRecordsPerFile", _ROWS_PER_FILE)
-        writer.options(emptyValue="", **_DIALECT).csv(f"{folder}/{_EXPORT.name}", mode="overwrite")
+    """Replace the CSV files in ``<folder>/detections_export``. Without rows, they stay.
+
+    A null is an empty field. Only a null time is left out with its comma, because the load rejects
+    an empty time and reads a missing one as null.
+    """
+    total, with_time = rows.agg(F.count("*"), F.count("processed_at")).first()
+    if total:
+        writer = rows.where(F.isnotnull("processed_at")).select(*DETECTION_FIELDS).write
+        writer.options(maxRecordsPerFile=_ROWS_PER_FILE, **_DIALECT)
+        writer.csv(f"{folder}/{_EXPORT}", mode="overwrite")
+    if with_time < total:
+        untimed = _short_record_files(rows.where(F.isnull("processed_at")))
+        write_tree(untimed, Folder(rows.sparkSession, f"{folder}/{_EXPORT}").uri)
+
+
+def _short_record_files(rows: DataFrame) -> DataFrame:
+    """Files whose records lack their last field, which Spark's CSV writer cannot produce."""
+    *leading, _ = DETECTION_FIELDS
+    line = F.concat_ws(",", *(csv_field(F.col(name)) for name in leading))
+    number = F.floor(F.monotonically_increasing_id() / _ROWS_PER_FILE)
+    lines = materialize(rows.select(number.alias("number"), line.alias("line")))
+    text = F.concat_ws("\n", F.lit(",".join(DETECTION_FIELDS)), F.collect_list("line"), F.lit(""))
+    return lines.groupBy(F.format_string("untimed-%d.csv", "number")).agg(text)
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Read back ``detections_csv_write``'s files, checking every header against the schema.
+    """Read back ``detections_csv_write``'s files as the load does.
 
     CSV has no null: empty text returns as an empty string, and an empty score or total as 0.
     """
-    path = f"{folder}/{_EXPORT.name}"
-    if not Folder(spark, path).exists():
-        return _EXPORT.empty(spark)
-    reader = spark.read.schema(_EXPORT.ddl).options(**_DIALECT)
-    rows = reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return rows.fillna("").fillna(0, ["confidence_score", "total_detections"])
+    parsed = detections_csv_scan(spark, f"{folder}/{_EXPORT}")
+    if rejected := rejected_files(parsed).select("file_path", "reason").first():
+        raise ValueError(f"{rejected.file_path} cannot be read back: {rejected.reason}")
+    return accepted_rows(parsed).drop("source_file")
 
 
 def detections_csv_scan(spark: SparkSession, root: str) -> DataFrame:

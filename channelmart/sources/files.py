@@ -10,20 +10,21 @@ from __future__ import annotations
 import logging
 import posixpath
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelmart.defaults import IMAGE_EXTENSIONS, IMAGE_ROOT
 from channelmart.functions.paths import has_extension
+from channelmart.functions.times import instant
 from channelmart.session import configure, materialize
 from channelmart.sources.folders import Folder
-from channelmart.sources.walk import can_walk, list_tree, with_content
+from channelmart.sources.walk import list_tree, with_content
 from channelmart.tables import DETECTION_CSV_FILES, IMAGE_FILES, LAKE_FILES, Table
 
 log = logging.getLogger(__name__)
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _SMALL_FILE, _ROW_GROUP = 8 * 2**20, 128 * 2**20
 
 
@@ -35,6 +36,10 @@ def read_parquet(
     return (spark.readStream if streaming else spark.read).schema(table.ddl).parquet(path)
 
 
+def is_packed(root: str) -> bool:
+    return root.rstrip("/").endswith(".parquet")
+
+
 def use_all_cores(rows: DataFrame, path: str, key: str) -> DataFrame:
     """Deal out rows by a unique key if their file would keep most cores idle during heavy work.
 
@@ -75,6 +80,11 @@ def image_scan(
     return _read_tree(spark, root, IMAGE_FILES, seen, IMAGE_EXTENSIONS, prefix, streaming)
 
 
+def landed(files: DataFrame, by: datetime | None) -> DataFrame:
+    """The files that were there at a time, or all of them."""
+    return files if by is None else files.where(F.col("modified_at") <= instant(by))
+
+
 def unseen(files: DataFrame, seen: DataFrame | None) -> DataFrame:
     """The files that match no row of ``seen`` on all of its columns.
 
@@ -98,45 +108,18 @@ def _read_tree(
 ) -> DataFrame:
     path, modified_at, content = table.columns
     is_wanted = has_extension(F.col(path), extensions) if extensions else F.lit(True)
-    if root.rstrip("/").endswith(".parquet"):
+    if is_packed(root):
         packed = read_parquet(spark, root, table, streaming=streaming)
         return use_all_cores(unseen(packed.where(is_wanted), seen), root, path)
+    if streaming:
+        raise ValueError("only a packed tree is a stream of rows; use watch_folder for folders")
 
     folder = Folder(configure(spark), root)
-    if not streaming and not folder.exists():
+    if not folder.exists():
         log.warning("%s does not exist, so there are no files to read", root)
         return table.empty(spark)
 
-    def chosen(files: DataFrame) -> DataFrame:
-        named = files.withColumn(path, F.concat(F.lit(prefix), "relative_path"))
-        return unseen(named.where(is_wanted), seen)
-
-    if not streaming and can_walk(folder.uri):
-        files = with_content(chosen(list_tree(spark, folder.uri)), folder.uri)
-    else:
-        files = chosen(_binary_files(spark, folder.uri, extensions, streaming))
+    named = list_tree(spark, folder.uri).withColumn(path, F.concat(F.lit(prefix), "relative_path"))
+    files = with_content(unseen(named.where(is_wanted), seen), folder.uri)
     typed_content = F.col("content").cast(table.columns[content])
     return files.select(path, modified_at, typed_content.alias(content))
-
-
-def _binary_files(
-    spark: SparkSession, uri: str, extensions: Sequence[str], streaming: bool
-) -> DataFrame:
-    """Spark's own source: for streams, single files and file systems that only Hadoop knows.
-
-    It sees neither zero-byte files nor names that start with an underscore.
-    """
-    reader = (spark.readStream if streaming else spark.read).format("binaryFile")
-    below_root = F.substr("path", F.lit(len(uri.rstrip("/")) + 2))
-    # A root that is itself a file has nothing below it, and goes by its own name.
-    relative = F.coalesce(F.nullif(below_root, F.lit("")), F.substring_index("path", "/", -1))
-    files = reader.schema(_BINARY_FILE).load(
-        uri,
-        recursiveFileLookup=True,
-        pathGlobFilter=f"*.{{{','.join(extensions)}}}" if extensions else "*",
-        # A stream would otherwise pass over a file that is copied in with an old timestamp.
-        maxFileAge="36500d",
-    )
-    return files.select(relative, "modificationTime", "content").toDF(
-        "relative_path", "modified_at", "content"
-    )

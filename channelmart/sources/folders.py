@@ -28,13 +28,15 @@ class Folder:
         is_file = self._files.isFile(self._path)
         return self._files.getFileStatus(self._path).getLen() if is_file else 0
 
-    def names(self) -> list[str]:
-        return [entry.getPath().getName() for entry in self._files.globStatus(self._child("*"))]
+    def size(self) -> int:
+        """The number of bytes in all files below."""
+        return self._files.getContentSummary(self._path).getLength()
 
-    def last_name(self, pattern: str) -> str | None:
-        """The alphabetically last entry that matches a glob pattern."""
-        matches = self._files.globStatus(self._child(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def names(self, pattern: str = "*") -> list[str]:
+        return [entry.getPath().getName() for entry in self._files.globStatus(self._child(pattern))]
+
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._child(name))
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from enum import StrEnum
 from functools import reduce
 from operator import or_
@@ -10,13 +11,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelmart.functions.binding import let
-from channelmart.functions.json_values import convert, count_objects, is_given, parse_elements
-from channelmart.functions.paths import channel_slug
-from channelmart.session import configure, shuffle_tasks
+from channelmart.functions.json_values import (
+    convert,
+    count_objects,
+    is_given,
+    parse_elements,
+    protect_numbers,
+    restore_numbers,
+)
+from channelmart.functions.paths import channel_slug, escaped_name, is_too_long, storable_name
+from channelmart.session import configure, materialize
 from channelmart.sources.files import lake_files
+from channelmart.sources.folders import Folder
 from channelmart.sources.verdicts import accepted_records, judge_files
+from channelmart.sources.walk import write_tree
 from channelmart.tables import MESSAGE_FIELDS, Table
 
+log = logging.getLogger(__name__)
+
 # What a record gets for a key that it lacks. An explicit null stays null.
 ABSENT_DEFAULTS = {"has_media": False, "views": 0, "forwards": 0}
 
@@ -26,13 +38,9 @@ _JSON_OPTIONS = {
     "timeZone": "UTC",
     "ignoreNullFields": "false",
 }
-# On a local disk Hadoop adds a checksum file to each file. That doubles the cost of a landing, and
-# makes a file unreadable once somebody has corrected it by hand.
-_NO_CHECKSUM_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-_LONGEST_FOLDER_NAME = 240
+_SLUG_FOLDER = "channel_slug="
+# What Spark's readers take for a null in the name of a partition folder.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Layout(StrEnum):
@@ -43,23 +51,31 @@ class Layout(StrEnum):
 
 
 def lake_json_write(messages: DataFrame, root: str) -> None:
-    """Land messages by their ``scrape_date`` and channel, replacing only those partitions."""
-    slug = channel_slug(F.col("channel_name"))
-    fits = F.length(F.url_encode(slug)) <= _LONGEST_FOLDER_NAME
-    folder_name = F.when(fits, slug).otherwise(F.sha2(slug, 256))
-    # Opening the files costs more than filling them, so the write gets a full-width shuffle.
-    (
-        messages.select(*MESSAGE_FIELDS, "scrape_date", folder_name.alias("channel_slug"))
-        .repartition(shuffle_tasks(messages), "scrape_date", "channel_slug", "channel_name")
-        .write.partitionBy("scrape_date", "channel_slug")
-        .options(partitionOverwriteMode="dynamic", **_JSON_OPTIONS, **_NO_CHECKSUM_FILES)
-        .json(root, mode="overwrite")
+    """Land messages as one file per ``scrape_date`` and channel slug, replacing only those files.
+
+    A slug that is too long for a folder name is reported, and filed under its SHA-256.
+    """
+    slug = F.nullif(channel_slug(F.col("channel_name")), F.lit(""))
+    lines = materialize(
+        messages.select(
+            F.coalesce(F.col("scrape_date").cast("string"), F.lit(_NO_VALUE)).alias("day"),
+            F.coalesce(slug, F.lit(_NO_VALUE)).alias("slug"),
+            F.concat(record_json(), F.lit("\n")).alias("line"),
+        )
     )
+    unfit = lines.where(is_too_long(F.concat(F.lit(_SLUG_FOLDER), escaped_name(F.col("slug")))))
+    count, example = unfit.agg(F.count("*"), F.min("slug")).first()
+    if count:
+        log.warning("%d records are filed by the digest of a too long slug: %s", count, example)
+
+    folder = storable_name(F.col("slug"), prefix=_SLUG_FOLDER)
+    path = F.format_string("scrape_date=%s/%s/messages.json", "day", folder)
+    write_tree(lines.select(path, "line"), Folder(messages.sparkSession, root).uri)
 
 
-def record_json() -> Column:
-    """The message fields of a row as the JSON object that the lake would hold for it."""
-    return F.to_json(F.struct(*MESSAGE_FIELDS), _JSON_OPTIONS)
+def record_json(*more: str) -> Column:
+    """The message fields of a row, and any more, as the JSON object that the lake holds for it."""
+    return F.to_json(F.struct(*MESSAGE_FIELDS, *more), _JSON_OPTIONS)
 
 
 def read_landed(spark: SparkSession, root: str) -> DataFrame:
@@ -89,7 +105,8 @@ def parse_files(files: DataFrame, layout: Layout = Layout.DOCUMENTS) -> DataFram
     document = F.col("document")
     only_objects = count_objects(document).eqNullSafe(F.size("items"))
     flaw = F.when(F.isnull("items"), "syntax").when(~only_objects, "not_object")
-    split = as_documents(files, layout).withColumn("items", parse_elements(document, "string"))
+    documents = as_documents(files, layout).withColumn("document", protect_numbers(document))
+    split = documents.withColumn("items", parse_elements(document, "string"))
     split = split.withColumn("flaw", flaw).drop("document")
     return judge_files(split, F.transform("items", _typed))
 
@@ -105,7 +122,7 @@ def _typed(item: Column) -> Column:
 
     def record(given: Column) -> Column:
         fields = [_field(given[name], name) for name in MESSAGE_FIELDS]
-        converted = F.struct(*fields, item.alias("raw_json"))
+        converted = F.struct(*fields, restore_numbers(item).alias("raw_json"))
         return let(converted, lambda typed: typed.withField("is_bad", _lost_value(given, typed)))
 
     as_variants = ", ".join(f"{name} variant" for name in MESSAGE_FIELDS)

@@ -11,6 +11,11 @@ from channelmart.tables import QUARANTINE
 _RECORDS_PER_PIECE = 2_000
 
 
+def file_digest() -> Column:
+    """What tells two contents of a file apart."""
+    return F.sha2("file_text", 256)
+
+
 def judge_files(files: DataFrame, records: Column) -> DataFrame:
     """Type the records of files, give each file its verdict, and write the outcome to scratch.
 
@@ -25,7 +30,8 @@ def judge_files(files: DataFrame, records: Column) -> DataFrame:
     the pieces of long files are dealt out over the cluster.
     """
     is_long, is_good = F.col("is_long"), F.col("bad_records").eqNullSafe(0)
-    pieces = _with_records(_in_pieces(files), F.when(~is_long & F.isnull("flaw"), records))
+    pieces = _in_pieces(files.withColumn("digest", file_digest()))
+    pieces = _with_records(pieces, F.when(~is_long & F.isnull("flaw"), records))
     still_needed = {
         "items": F.when(is_long, F.col("items")),
         "file_text": F.when(~is_good, F.make_valid_utf8("file_text")),
@@ -42,6 +48,7 @@ def judge_files(files: DataFrame, records: Column) -> DataFrame:
     return pieces.select(
         "file_path",
         "modified_at",
+        "digest",
         F.when(~is_good, F.col("file_text")).alias("file_text"),
         F.when(~is_good, F.coalesce("flaw", F.lit("bad_value"))).alias("reason"),
         F.nullifzero("bad_records").alias("bad_records"),

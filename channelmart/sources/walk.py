@@ -1,15 +1,21 @@
-"""Listing and reading a folder tree on the executors.
+"""Listing, reading and writing a folder tree on the executors.
 
 Spark's own file sources hold the whole listing in one process, overlook zero-byte files and names
-that start with an underscore, and read every file before a join can rule it out. A store of a
-billion photos, of which a few are new and a few are empty, needs better on all three counts.
+that start with an underscore or a dot, and read every file before a join can rule it out. Its
+writers choose the file names, and commit folder by folder in one process. A store of a billion
+photos, or a lake with a file per channel and day, needs better on all these counts.
+
+A file system that Arrow cannot reach is an error. Trees on such a system can be packed instead.
 """
 
 from __future__ import annotations
 
 import posixpath
 import re
+import uuid
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -19,40 +25,36 @@ from pyspark.sql import functions as F
 
 from channelmart.session import materialize, shuffle_tasks
 
-# Hidden files, and what Spark leaves beside the files that it writes.
-_IGNORED = r"/(\.[^/]*|_SUCCESS|_temporary)\z"
+_DRAFT = ".staging-"
+# The markers, checksums and unfinished work of Spark's writers and of ``write_tree``.
+_IGNORED = r"/(_SUCCESS|_temporary|_spark_metadata|\.[^/]*\.crc|\.(spark-)?staging-[0-9a-f-]+)\z"
 _ENTRIES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 32 * 2**20
 
 
-def can_walk(uri: str) -> bool:
-    """Whether this is a folder on a file system that Arrow can reach."""
-    try:
-        system, root = FileSystem.from_uri(_arrow_uri(uri))
-        return system.get_file_info(root).type == FileType.Directory
-    except (OSError, pa.ArrowException):
-        return False
-
-
 def list_tree(spark: SparkSession, uri: str) -> DataFrame:
-    """Every file's ``relative_path`` and ``modified_at``, listed one level of folders at a time."""
-    address = _arrow_uri(uri)
-    root = FileSystem.from_uri(address)[1].rstrip("/")
+    """Every file's ``path``, ``relative_path`` and ``modified_at``, one level of folders at a time.
+
+    A root that is itself a file goes by its own name.
+    """
+    address = arrow_uri(uri)
+    system, root = FileSystem.from_uri(address)
+    is_file = system.get_file_info(root).is_file
+    base = posixpath.dirname(root) if is_file else root.rstrip("/")
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, _ = FileSystem.from_uri(address)
         for batch in batches:
             for folder in batch["path"].to_pylist():
-                found = system.get_file_info(FileSelector(folder))
+                found = system.get_file_info([root] if is_file else FileSelector(folder))
                 paths = pa.array([entry.path for entry in found], pa.utf8())
                 kinds = pa.array([entry.type.name for entry in found], pa.utf8())
-                # Whole milliseconds, so that a file has the same time here as in a stream.
                 micros = [(entry.mtime_ns or 0) // 10**6 * 1_000 for entry in found]
                 times = pa.array(micros, pa.timestamp("us", "UTC"))
                 entries = pa.table({"path": paths, "kind": kinds, "modified_at": times})
                 yield from entries.to_batches(_ENTRIES_PER_BATCH)
 
-    folders = spark.range(1, numPartitions=1).select(F.lit(root).alias("path"))
+    folders = spark.range(1, numPartitions=1).select(F.lit(base).alias("path"))
     entries = None
     while True:
         level = folders.mapInArrow(list_folders, "path string, kind string, modified_at timestamp")
@@ -63,32 +65,59 @@ def list_tree(spark: SparkSession, uri: str) -> DataFrame:
             break
         folders = folders.repartition(shuffle_tasks(folders))
 
-    relative_path = F.substr("path", F.lit(len(root) + 2)).alias("relative_path")
-    return entries.where(F.col("kind") == FileType.File.name).select(relative_path, "modified_at")
+    files = entries.where(F.col("kind") == FileType.File.name).drop("kind")
+    return files.withColumn("relative_path", F.substr("path", F.lit(len(base) + 2)))
 
 
 def with_content(files: DataFrame, uri: str) -> DataFrame:
     """Add the ``content`` of listed files. A plan that does not use it opens none of them."""
-    address = _arrow_uri(uri)
+    address = arrow_uri(uri)
 
     @F.arrow_udf("binary")
     def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        system, root = FileSystem.from_uri(address)
+        system, _ = FileSystem.from_uri(address)
         for paths in batches:
             contents, size = [], 0
             for path in paths.to_pylist():
                 if size > _BYTES_PER_BATCH:
                     yield pa.array(contents, pa.binary())
                     contents, size = [], 0
-                with system.open_input_stream(posixpath.join(root, path), compression=None) as file:
+                with system.open_input_stream(path, compression=None) as file:
                     contents.append(file.read())
                 size += len(contents[-1])
             yield pa.array(contents, pa.binary())
 
-    spread = files.repartition(shuffle_tasks(files), "relative_path")
-    return spread.withColumn("content", read_files("relative_path"))
+    return files.repartition(shuffle_tasks(files), "path").withColumn("content", read_files("path"))
+
 
+def write_tree(parts: DataFrame, uri: str) -> None:
+    """Write rows of a relative path and content as files. Rows of one path go into one file.
 
-def _arrow_uri(uri: str) -> str:
+    A file takes the place of an earlier one whole, by a rename, so a task can safely be repeated.
+    Other files stay as they are.
+    """
+    address = arrow_uri(uri)
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = FileSystem.from_uri(address)
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+        for name, contents in groupby(rows, itemgetter(0)):
+            if {"", ".", ".."} & set(name.split("/")):
+                raise ValueError(f"{name!r} is no path within a tree")
+            folder = posixpath.dirname(f"{root}/{name}")
+            draft = f"{folder}/{_DRAFT}{uuid.uuid4().hex}"
+            system.create_dir(folder)
+            with system.open_output_stream(draft, compression=None, buffer_size=2**16) as file:
+                for _, content in contents:
+                    file.write(content)
+            system.move(draft, f"{root}/{name}")
+        yield from ()
+
+    named = parts.toDF("name", "content").withColumn("content", F.col("content").cast("binary"))
+    gathered = named.repartition(shuffle_tasks(parts), "name").sortWithinPartitions(*named.columns)
+    gathered.mapInArrow(write_files, "unused int").write.format("noop").mode("append").save()
+
+
+def arrow_uri(uri: str) -> str:
     """Arrow expects a URI to be percent-encoded, and knows S3 by its plain scheme."""
     return quote(re.sub("^s3[an]:", "s3:", uri), safe="/:@")

@@ -4,112 +4,147 @@ A job step writes each of its outputs to a new folder and then publishes one sma
 A step that stops early has therefore changed nothing, a step that writes several tables changes
 them together, and a step that finished is known by its label and need not run again. Nothing is
 overwritten or removed, so readers of an earlier state are never disturbed.
+
+Only one application may write to a warehouse at a time: a rename excludes a second one on HDFS,
+but not on a local disk or an object store.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+import posixpath
 import threading
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from channelmart.functions.times import as_utc
+from channelmart.functions.times import as_utc, utc_day
 from channelmart.session import configure, short_lived_scratch
 from channelmart.sources.folders import Folder
 from channelmart.tables import STORED_TABLES, Table
 
 log = logging.getLogger(__name__)
 
-# Streams in one application publish from their own threads.
+# Streams and stages that run side by side publish from their own threads.
 _PUBLISHING = threading.Lock()
+# Where the search for a warehouse's latest manifest starts.
+_LAST_SEEN: dict[str, int] = {}
+
+# So many appends of less than this size are merged, so that folders grow with the data only.
+_SMALL_FOLDERS, _SMALL_BYTES = 16, 64 * 2**20
+_SURELY_NOT_EMPTY_BYTES = 8 * 2**10
 
 
 class Warehouse:
-    """The tables under one root folder. Each table may have one writer at a time."""
+    """The tables under one root folder. Each table may have one writing step at a time."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = configure(spark)
         self.root = root.rstrip("/")
         self._manifests = Folder(spark, f"{self.root}/manifests")
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as published now. One that was never written is empty."""
-        return self.read_together([table])[table.name]
+    def read(self, table: Table, folders: Iterable[str] | None = None) -> DataFrame:
+        """The table as published now, or some of its ``folders``. One never written is empty."""
+        paths = list(map(self.path_of, self.folders(table) if folders is None else folders))
+        if not paths:
+            return table.empty(self.spark)
+        return self.spark.read.schema(table.ddl).parquet(*paths)
 
     def read_together(self, tables: Iterable[Table]) -> dict[str, DataFrame]:
         """Several tables by name, all from one published state."""
         published = self._manifest()["tables"]
-        return {table.name: self._scan(table, published.get(table.name, [])) for table in tables}
+        return {table.name: self.read(table, published.get(table.name, [])) for table in tables}
+
+    def folders(self, table: Table) -> list[str]:
+        """The folders that make up a table. What a folder holds never changes."""
+        return self._manifest()["tables"].get(table.name, [])
+
+    def folders_holding(self, table: Table, files: Iterable[str]) -> list[str]:
+        """The folders of a table to which values of Spark's ``_metadata.file_path`` belong."""
+        paths = {path for file in map(unquote, files) for path in (file, posixpath.dirname(file))}
+        return [f for f in self.folders(table) if Folder(self.spark, self.path_of(f)).uri in paths]
+
+    def path_of(self, folder: str) -> str:
+        # Adopted data is named by URI; the rest is relative, so that a warehouse can be moved.
+        return folder if ":" in folder else f"{self.root}/{folder}"
 
     def is_done(self, label: str) -> bool:
         return label in self._manifest()["steps"]
 
     def output(self, label: str, table: Table) -> DataFrame:
-        """The rows that a finished step wrote to a table."""
+        """The rows that a finished step appended to a table."""
         folder = self._manifest()["steps"][label].get(table.name)
-        return self._scan(table, [folder] if folder else [])
+        return self.read(table, [folder] if folder else [])
 
-    def adopt(self, table: Table, path: str) -> None:
+    def adopt(self, table: Table, *paths: str) -> None:
         """Add Parquet data that lies elsewhere to a table, once and without copying it."""
-        uri = Folder(self.spark, path).uri
-        label = f"adopt {uri} as {table.name}"
+        uris = [Folder(self.spark, path).uri for path in paths]
+        label = f"adopt {' '.join(uris)} as {table.name}"
         if not self.is_done(label):
             with self.step(label) as step:
-                step.folders[table.name] = uri
+                step.link(table, uris)
 
     def unused_folders(self) -> list[str]:
         """Replaced versions and the leftovers of stopped jobs, which may go while no job runs."""
-        published = self._manifest()["tables"]
-        return [
-            f"{self.root}/{table}/{name}"
-            for table, folders in published.items()
-            for name in Folder(self.spark, f"{self.root}/{table}").names()
-            if f"{table}/{name}" not in folders
-        ]
+
+        def unused_in(parent: str, used: list[str]) -> Iterator[str]:
+            for name in Folder(self.spark, self.path_of(parent)).names():
+                folder = f"{parent}/{name}"
+                if any(other.startswith(f"{folder}/") for other in used):
+                    yield from unused_in(folder, used)
+                elif folder not in used and name != "_SUCCESS":
+                    yield self.path_of(folder)
+
+        return [path for entry in self._manifest()["tables"].items() for path in unused_in(*entry)]
 
     @contextmanager
     def step(self, label: str, *, forget: str | None = None) -> Iterator[Step]:
         """Publish everything written in the block together, unless the block raises.
 
-        Scratch tables made in the block are discarded with it. ``forget`` names an earlier step
-        that will never be asked about again, which keeps the manifest of an endless job small.
+        Scratch tables made in the block are discarded with it. Earlier steps whose labels start
+        with ``forget`` will never be asked about again, which keeps a stream's manifest small.
         """
-        before = self._manifest()["tables"]
-        step = Step(self.root)
+        before = self._manifest()
+        step = Step(self, before)
         with short_lived_scratch():
             yield step
         with _PUBLISHING:
             manifest = self._manifest()
-            tables = manifest["tables"]
-            for name, folder in step.folders.items():
-                if tables.get(name) != before.get(name):
+            for name, change in step.changes.items():
+                if manifest["tables"].get(name) != before["tables"].get(name):
                     raise RuntimeError(f"{name} was changed while '{label}' ran; run it again")
-                kept = [] if name in step.replaced else tables.get(name, [])
-                tables[name] = [*kept, folder]
-            manifest["steps"].pop(forget, None)
-            manifest["steps"][label] = step.folders
-            manifest["version"] += 1
-            self._manifests.publish_text(f"{manifest['version']:010d}.json", json.dumps(manifest))
+                for section, value in change.items():
+                    manifest[section][name] = value
+            steps = manifest["steps"].items()
+            kept = {
+                name: wrote for name, wrote in steps if not (forget and name.startswith(forget))
+            }
+            manifest |= {"steps": kept | {label: step.appended}, "version": manifest["version"] + 1}
+            self._manifests.publish_text(_file_name(manifest["version"]), json.dumps(manifest))
         log.info("published: %s", label)
 
     def _manifest(self) -> dict:
-        latest = self._manifests.last_name("*.json")
-        if latest is None:
-            return {"version": 0, "tables": {}, "steps": {}}
-        return json.loads(self._manifests.read_text(latest))
+        version = _LAST_SEEN[self.root] = self._latest_version()
+        published = json.loads(self._manifests.read_text(_file_name(version))) if version else {}
+        return {"version": 0, "tables": {}, "small": {}, "last_ids": {}, "steps": {}} | published
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        if not folders:
-            return table.empty(self.spark)
-        # Adopted data is named by URI; the rest is relative, so that a warehouse can be moved.
-        paths = [folder if ":" in folder else f"{self.root}/{folder}" for folder in folders]
-        return self.spark.read.schema(table.ddl).parquet(*paths)
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so probing in growing and shrinking strides replaces a listing."""
+        version, stride = _LAST_SEEN.get(self.root, 0), 1
+        if version and not self._manifests.has(_file_name(version)):
+            version = 0
+        while stride:
+            if self._manifests.has(_file_name(version + stride)):
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
+        return version
 
 
 class Step:
@@ -119,24 +154,89 @@ class Step:
     part of that result, but readers of the table do not see them.
     """
 
-    def __init__(self, root: str):
-        self._root = root
-        self.folders: dict[str, str] = {}
-        self.replaced: set[str] = set()
+    def __init__(self, warehouse: Warehouse, before: dict):
+        self._warehouse, self._before = warehouse, before
+        self._last_ids: dict[str, int | None] = dict(before["last_ids"])
+        self.changes: dict[str, dict] = {}
+        self.appended: dict[str, str] = {}
+
+    def last_id(self, table: Table) -> int:
+        """The largest id given out, or 0. Only adopted data is scanned for it, and once."""
+        if self._last_ids.get(table.name) is None:
+            stored = self._warehouse.read(table, self._folders(table))
+            self._last_ids[table.name] = _largest_id(table, stored) or 0
+        return self._last_ids[table.name]
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        if table.name in self.folders:
-            raise ValueError(f"{table.name} was already written in this step")
+        """Add rows to a table. Without rows, the table stays as it is."""
+        folder, written = self._write(table, rows)
+        size = self._size(folder)
+        if size < _SURELY_NOT_EMPTY_BYTES and written.isEmpty():
+            return written
+        self.appended[table.name] = folder
+        folders = [*self._folders(table), folder]
+        small = self._before["small"].get(table.name, []) + [folder] * (size < _SMALL_BYTES)
+        if len(small) >= _SMALL_FOLDERS:
+            merged, _ = self._write(table, self._warehouse.read(table, small).hint("rebalance"))
+            folders = [*(name for name in folders if name not in small), merged]
+            small = [merged] * (self._size(merged) < _SMALL_BYTES)
+        self._change(table, tables=folders, small=small, last_ids=self._raised_id(table, written))
+        return written
+
+    def replace(
+        self, table: Table, rows: DataFrame, *, only: Collection[str] | None = None
+    ) -> DataFrame:
+        """Put rows in the place of a table, or of ``only`` some of its folders.
+
+        A table with a ``month_column`` gets a folder per month, so that the next rewrite can be
+        confined to the months that it touches.
+        """
+        folder, written = self._write(table, rows, by_month=bool(table.month_column))
+        new = [folder]
+        if table.month_column:
+            months = Folder(rows.sparkSession, self._warehouse.path_of(folder)).names("month=*")
+            new = [f"{folder}/{month}" for month in months]
+        kept = [] if only is None else [name for name in self._folders(table) if name not in only]
+        small = [name for name in self._before["small"].get(table.name, []) if name in kept]
+        self._change(
+            table, tables=kept + new, small=small, last_ids=self._raised_id(table, written)
+        )
+        return written
+
+    def link(self, table: Table, uris: list[str]) -> None:
+        """Add Parquet data to a table where it lies."""
+        self._change(table, tables=self._folders(table) + uris, last_ids=None)
+
+    def _write(
+        self, table: Table, rows: DataFrame, by_month: bool = False
+    ) -> tuple[str, DataFrame]:
         kinds = dict(rows.dtypes) | table.columns
         typed = rows.select(*(F.col(name).cast(kinds[name]) for name in rows.columns))
         folder = f"{table.name}/{uuid.uuid4().hex}"
-        typed.write.parquet(f"{self._root}/{folder}")
-        self.folders[table.name] = folder
-        return rows.sparkSession.read.schema(typed.schema).parquet(f"{self._root}/{folder}")
+        path = self._warehouse.path_of(folder)
+        if by_month:
+            day = utc_day(table.month_column)
+            dated = typed.withColumn("month", F.year(day) * 100 + F.month(day))
+            dated.hint("rebalance", "month").write.partitionBy("month").parquet(path)
+        else:
+            typed.write.parquet(path)
+        reader = rows.sparkSession.read.schema(typed.schema)
+        return folder, reader.parquet(path, recursiveFileLookup=True)
+
+    def _change(self, table: Table, **sections: object) -> None:
+        if table.name in self.changes:
+            raise ValueError(f"{table.name} was already written in this step")
+        self.changes[table.name] = sections
+
+    def _folders(self, table: Table) -> list[str]:
+        return self._before["tables"].get(table.name, [])
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        self.replaced.add(table.name)
-        return self.append(table, rows)
+    def _size(self, folder: str) -> int:
+        return Folder(self._warehouse.spark, self._warehouse.path_of(folder)).size()
+
+    def _raised_id(self, table: Table, written: DataFrame) -> int | None:
+        known = self._last_ids.get(table.name)
+        return None if known is None else max(known, _largest_id(table, written) or 0)
 
 
 def run_label(job: str, run_time: datetime) -> str:
@@ -149,3 +249,11 @@ def table_scan(spark: SparkSession, root: str, name: str) -> DataFrame:
     if name not in STORED_TABLES:
         raise ValueError(f"unknown table {name!r}; choose from {', '.join(STORED_TABLES)}")
     return Warehouse(spark, root).read(STORED_TABLES[name])
+
+
+def _file_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
+def _largest_id(table: Table, rows: DataFrame) -> int | None:
+    return rows.agg(F.max(table.id_column)).first()[0]

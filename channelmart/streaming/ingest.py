@@ -1,32 +1,33 @@
 """Keep the raw tables current as lake files and photos land.
 
-What was seen before is looked up in the raw tables themselves. That memory never expires, holds
-across batch loads too, and needs no watermark, which would drop old posts that arrive late.
+What was seen before is looked up in the warehouse itself. That memory never expires, holds across
+batch loads too, and needs no watermark, which would drop old posts that arrive late.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from channelmart.functions.times import utc_now
 from channelmart.operators.inference import Detector
 from channelmart.operators.skew import narrow_to
 from channelmart.plans.enrichment import score_images
-from channelmart.plans.lake_load import Lake, store_files
-from channelmart.sources.files import lake_files, unseen
+from channelmart.plans.lake_load import Lake, store_files, waiting_files
+from channelmart.sources.files import image_scan, is_packed, lake_files, unseen
 from channelmart.sources.lake import Layout, parse_files
 from channelmart.sources.warehouse import Step, Warehouse
-from channelmart.streaming.sinks import start_stream
-from channelmart.tables import RAW_DETECTIONS
+from channelmart.streaming.sinks import BatchHandler, start_stream, watch_folder
+from channelmart.tables import RAW_DETECTIONS, Table
 
 Clock = Callable[[], datetime]
 
-
-def utc_now() -> datetime:
-    return datetime.now(UTC)
+# A failed image has no detection rows, and would otherwise be tried again at every look.
+WATCHED_IMAGES = Table("watched_images", {"image_path": "string", "modified_at": "timestamp"})
 
 
 def stream_lake_files(
@@ -39,10 +40,7 @@ def stream_lake_files(
     every: str | None = None,
 ) -> StreamingQuery:
     """Load a stream of lake files. Of two versions of a message, the first to land stays."""
-
-    def load(warehouse: Warehouse, step: Step, batch: DataFrame, _batch_id: int) -> None:
-        store_files(warehouse, step, parse_files(batch, layout), "modified_at", clock())
-
+    load = _loader(layout, "modified_at", clock)
     return start_stream(files, warehouse_root, name, load, every=every)
 
 
@@ -52,16 +50,21 @@ def incremental_ingest(
     warehouse_root: str,
     *,
     name: str = "lake",
+    first_by: str = "modified_at",
     clock: Clock = utc_now,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Load the files that are new in a lake folder. A path that was seen is not read again.
+    """Load the files of a lake that are new or were overwritten, as a batch load finds them.
 
-    Each lake that feeds a warehouse needs its own ``name``, under which its progress is saved.
+    Within a batch, files take precedence by their column ``first_by``. Each lake that feeds a
+    warehouse needs its own ``name``, under which its progress is saved.
     """
-    files = lake_files(spark, lake.root, streaming=True)
-    return stream_lake_files(
-        files, warehouse_root, name=name, layout=lake.layout, clock=clock, every=every
+    load = _loader(lake.layout, first_by, clock)
+    if is_packed(lake.root):
+        files = lake_files(spark, lake.root, streaming=True)
+        return start_stream(files, warehouse_root, name, load, every=every)
+    return watch_folder(
+        spark, warehouse_root, name, lambda stored: waiting_files(stored, lake), load, every=every
     )
 
 
@@ -74,9 +77,44 @@ def stream_images(
     every: str | None = None,
 ) -> StreamingQuery:
     """Score a stream of images, storing the rows of each once and recording the failures."""
+    return start_stream(images, warehouse_root, "images", _enricher(detector, clock), every=every)
+
+
+def watch_images(
+    spark: SparkSession,
+    image_store: str,
+    warehouse_root: str,
+    detector: Detector,
+    *,
+    clock: Clock = utc_now,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Score the images of a store as they land. A failed one is tried again if it lands anew."""
+    if is_packed(image_store):
+        images = image_scan(spark, image_store, streaming=True)
+        return stream_images(images, warehouse_root, detector, clock=clock, every=every)
+
+    def landed(warehouse: Warehouse) -> DataFrame:
+        return image_scan(warehouse.spark, image_store, seen=warehouse.read(WATCHED_IMAGES))
+
+    def enrich(warehouse: Warehouse, step: Step, batch: DataFrame, batch_id: int) -> None:
+        step.append(WATCHED_IMAGES, batch.select(*WATCHED_IMAGES.columns))
+        _enricher(detector, clock)(warehouse, step, batch, batch_id)
+
+    return watch_folder(spark, warehouse_root, "images", landed, enrich, every=every)
+
+
+def _loader(layout: Layout, first_by: str, clock: Clock) -> BatchHandler:
+    def load(warehouse: Warehouse, step: Step, batch: DataFrame, _batch_id: int) -> None:
+        parsed = parse_files(batch, layout).withColumn("precedence", F.col(first_by))
+        store_files(warehouse, step, parsed, clock())
+
+    return load
+
 
+def _enricher(detector: Detector, clock: Clock) -> BatchHandler:
     def enrich(warehouse: Warehouse, step: Step, batch: DataFrame, _batch_id: int) -> None:
         known = narrow_to(warehouse.read(RAW_DETECTIONS), batch, ["image_path"])
         score_images(warehouse, step, unseen(batch, known.select("image_path")), detector, clock())
 
-    return start_stream(images, warehouse_root, "images", enrich, every=every)
+    return enrich

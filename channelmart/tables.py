@@ -13,6 +13,8 @@ class Table:
 
     name: str
     columns: dict[str, str]
+    id_column: str | None = None  # Holds the numbers that loads give to new rows.
+    month_column: str | None = None  # The time by whose month a rewrite files the rows.
 
     @property
     def ddl(self) -> str:
@@ -27,6 +29,9 @@ class Table:
 # Message ids are only unique within a channel.
 POST_KEY = ["channel_name", "message_id"]
 
+# The edges of a box, in pixels from the top left corner of its image.
+BOX_EDGES = ("x_min", "y_min", "x_max", "y_max")
+
 MESSAGE_FIELDS = {
     "message_id": "bigint",
     "channel_name": "string",
@@ -80,6 +85,15 @@ DETECTOR_OUTPUTS = Table(
     },
 )
 DETECTOR_CLASSES = Table("detector_classes", {"class_id": "bigint", "class_name": "string"})
+DETECTOR_NETWORK = Table("detector_network", {"network_id": "bigint", "model_bytes": "binary"})
+LABELLED_PHOTOS = Table(
+    "labelled_photos",
+    {
+        "image_path": "string",
+        "file_bytes": "binary",
+        "marks": "array<struct<class_id: bigint, x_min: int, y_min: int, x_max: int, y_max: int>>",
+    },
+)
 SAVED_SEARCHES = Table(
     "saved_searches", {"search_id": "bigint", "search_text": "string", "max_results": "int"}
 )
@@ -97,6 +111,8 @@ RAW_MESSAGES = Table(
         "record_pos": "int",
         "edit_date": "timestamp",
     },
+    id_column="raw_id",
+    month_column="message_date",
 )
 RAW_DETECTIONS = Table(
     "raw_detections",
@@ -106,6 +122,7 @@ RAW_DETECTIONS = Table(
         "loaded_at": "timestamp",
         "source_file": "string",
     },
+    id_column="detection_id",
 )
 
 # The star schema.
@@ -184,6 +201,7 @@ LOAD_AUDIT = Table(
     {
         "source_file": "string",
         "modified_at": "timestamp",
+        "digest": "string",
         "status": "string",
         "records": "bigint",
         "inserted": "bigint",
@@ -194,7 +212,17 @@ LOAD_AUDIT = Table(
 FAILED_IMAGES = Table(
     "failed_images", {"image_path": "string", "error_text": "string", "failed_at": "timestamp"}
 )
-MART_PROGRESS = Table("mart_progress", {"as_of": "timestamp", "loaded_through": "timestamp"})
+LANDED_FETCHES = Table(
+    "landed_fetches",
+    {"lake": "string", "channel_name": "string", "scraped_at": "timestamp", "posts": "bigint"},
+)
+MART_PROGRESS = Table(
+    "mart_progress",
+    {"as_of": "timestamp", "loaded_before": "timestamp", "raw_folders": "array<string>"},
+)
+JOB_REPORTS = Table(
+    "job_reports", {"run_time": "timestamp", "report": "string", "figures": "string"}
+)
 CHECK_RESULTS = Table(
     "check_results",
     {
@@ -219,7 +247,9 @@ STORED_TABLES = {
         QUARANTINE,
         LOAD_AUDIT,
         FAILED_IMAGES,
+        LANDED_FETCHES,
         MART_PROGRESS,
+        JOB_REPORTS,
         CHECK_RESULTS,
         RUN_STATUS,
     )

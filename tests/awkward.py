@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 
 from channelmart import tables
 from tests.helpers import NOW, arrow_table, at
+from tests.toy_network import toy_network
 
 CHANNELS = [
     *["ZelvoraPharmaHub"] * 7,
@@ -36,7 +37,7 @@ def write_snapshot(folder: Path, *, empty: bool = False) -> str:
     """Write all input tables, with the awkward rows or with none."""
     later_columns = {"source_file", "record_pos", "edit_date"}
     for table, rows in _Maker().tables():
-        stored = arrow_table(table, [] if empty else rows)
+        stored = arrow_table(table, [] if empty and table is not tables.DETECTOR_NETWORK else rows)
         stored = stored.drop_columns(list(later_columns & set(stored.column_names)))
         pq.write_table(stored, folder / f"{table.name}.parquet")
     return str(folder)
@@ -65,6 +66,8 @@ class _Maker(Random):
             (tables.IMAGE_FILES, images),
             (tables.DETECTOR_OUTPUTS, [self.reply(path) for path in paths[:-5]]),
             (tables.DETECTION_CSV_FILES, []),
+            (tables.LABELLED_PHOTOS, [{"image_path": "a.png", "file_bytes": b"", "marks": [None]}]),
+            (tables.DETECTOR_NETWORK, [{"network_id": 1, "model_bytes": toy_network()}]),
             (tables.DETECTOR_CLASSES, [{"class_id": 0, "class_name": "person"}]),
             (tables.CHANNEL_LISTS, [{"list_id": n, "channels": c} for n, c in enumerate(lists)]),
             (

@@ -102,14 +102,14 @@ class Stopped(Exception):
 
 @contextmanager
 def stop_at_publication(number: int = 1, *, after: bool = False) -> Iterator[None]:
-    """Stop a job just before, or just after, it publishes its n-th step."""
+    """Stop all threads of a job just before, or just after, it publishes its n-th step."""
     publish, calls = Folder.publish_text, []
 
     def interrupted(*arguments: object) -> None:
         calls.append(arguments)
-        if len(calls) != number or after:
+        if len(calls) < number + after:
             publish(*arguments)
-        if len(calls) == number:
+        if len(calls) >= number:
             raise Stopped
 
     with mock.patch.object(Folder, "publish_text", interrupted):

@@ -8,9 +8,18 @@ import pytest
 
 from channelmart.cli import main
 from channelmart.operators.inference import model_detector
+from channelmart.plans.daily import Deliveries, run_scheduled
 from channelmart.sources.warehouse import table_scan
 from channelmart.tables import CHANNEL_LISTS, DETECTOR_OUTPUTS, POST_EXPORTS, RAW_MESSAGES
-from tests.helpers import Stopped, at, stop_at_publication, values, write_table, write_tree
+from tests.helpers import (
+    Stopped,
+    at,
+    raw_rows,
+    stop_at_publication,
+    values,
+    write_table,
+    write_tree,
+)
 
 DAILY = "exports channel-lists landing lake images detector csv warehouse"
 
@@ -139,3 +148,28 @@ def test_the_single_commands(spark, tmp_path, run, capsys, caplog, data_dir):
     assert "mention_count" in printed("query", "", f"--snapshot={data_dir}/sf0.001", "top_terms")
     printed("sql", "warehouse output", "SELECT count(*) AS n FROM fct_image_detections")
     assert values(spark.read.parquet(str(tmp_path / "output"))) == [1]
+
+
+def test_a_query_reads_the_warehouse_as_of_now_and_prints_every_row(spark, tmp_path, capsys):
+    recent = raw_rows({"message_date": at("2025-09-01"), "views": n} for n in range(150))
+    warehouse = f"--warehouse={tmp_path / 'warehouse'}"
+    main(["adopt", warehouse, "raw_messages", write_table(tmp_path / "raw", RAW_MESSAGES, recent)])
+
+    def printed_rows(*options):
+        assert main(["query", warehouse, *options]) == 0
+        return len(capsys.readouterr().out.splitlines()) - 1
+
+    assert printed_rows("top_posts", "--set=limit=120") == 120
+    assert printed_rows("top_posts", "--run-time=2025-07-01") == 0
+    assert printed_rows("views_prediction", "--set=train_before=2025-08-01") == 150
+    assert stored(spark, tmp_path, "job_reports", "report") == ["held-out views"]
+    with pytest.raises(SystemExit, match="2"):
+        printed_rows("top_posts", "--set=limt=3")
+
+
+def test_a_scheduled_run_leaves_later_files_to_the_next(spark, tmp_path, run):
+    deliveries = Deliveries(*(str(tmp_path / name) for name in ("lake", "images", "csv")))
+    for run_time, expected in ((at("2025-07-01"), []), (None, [1])):
+        run_scheduled(spark, deliveries, str(tmp_path / "warehouse"), cup_detector(spark), run_time)
+        for facts in ("fct_messages", "fct_image_detections"):
+            assert stored(spark, tmp_path, facts, "message_id") == expected

@@ -138,3 +138,17 @@ def test_each_file_is_loaded_once_and_whole(spark, tmp_path):
     write_tree(tmp_path / "csv", {"bad.csv": good})
     audit = load_detection_csvs(spark, folder, root, at("2025-07-03"))
     assert values(audit, "source_file", "inserted") == [("bad.csv", 2)]
+
+    write_tree(tmp_path / "csv", {"bad.csv": good, "good.csv": f"{HEADER}\n{ROW}"})
+    audit = load_detection_csvs(spark, folder, root, at("2025-07-04"))
+    assert values(audit, "source_file", "inserted") == [("good.csv", 1)]
+
+
+def test_a_null_time_is_left_out_and_every_file_has_a_header(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(detections_csv, "_ROWS_PER_FILE", 2)
+    nulls = frame(spark, RAW_DETECTIONS, [{}] * 3).coalesce(1)
+    detections_csv.detections_csv_write(nulls, str(tmp_path))
+    texts = sorted(file.read_text() for file in tmp_path.glob("detections_export/*.csv"))
+    assert texts[-2:] == [f"{HEADER}\n" + ",,,,,,\n" * count for count in (1, 2)]
+    back = values(detections_csv.read_export(spark, str(tmp_path)))
+    assert back == [("", None, "", "", 0, "", 0, None)] * 3

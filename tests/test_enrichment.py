@@ -11,7 +11,8 @@ import numpy as np
 import pytest
 
 from channelmart.models import network
-from channelmart.models.pretrained import network_detector, store_detector
+from channelmart.models.accuracy import detection_accuracy
+from channelmart.models.pretrained import decoding_detector, network_detector, read_weights
 from channelmart.operators import reports
 from channelmart.operators.inference import detect_objects, model_detector
 from channelmart.plans.enrichment import enrich_images
@@ -19,7 +20,7 @@ from channelmart.plans.upkeep import prune_detections
 from channelmart.sources.detections_csv import read_export
 from channelmart.sources.files import image_scan
 from channelmart.sources.warehouse import table_scan
-from channelmart.tables import DETECTOR_CLASSES
+from channelmart.tables import DETECTOR_CLASSES, LABELLED_PHOTOS
 from tests.helpers import NOW, Stopped, at, in_order, stop_at_publication, values, write_tree
 from tests.toy_network import toy_network
 
@@ -67,6 +68,8 @@ def test_enrichment_stores_rows_and_failures_and_skips_known_images(spark, tmp_p
         ("glow", 99, "person", Decimal("0.7"), "lifestyle", 1),
     ]
     assert calls.value == 6
+    reported = map(json.loads, values(table_scan(spark, root, "job_reports"), "figures"))
+    assert ("bottle", 3) in [(figures["label"], figures["amount"]) for figures in reported]
     assert in_order(reports.top_classes(rows)) == [("bottle", 3), ("person", 2), ("car", 1)]
     [(path, error)] = values(table_scan(spark, root, "failed_images"), "image_path", "error_text")
     assert path == "data/raw/images/city/7.jpg"
@@ -112,7 +115,7 @@ def png(pixels):
     return b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR" + header) + chunk(b"IDAT" + body) + chunk(b"IEND")
 
 
-@pytest.mark.parametrize("decoded_by", ["spark", "caller"])
+@pytest.mark.parametrize("decoded_by", ["spark", "caller", "fallback"])
 def test_a_network_sees_the_pixels(spark, tmp_path, decoded_by):
     pixels = np.zeros((64, 64, 3), np.uint8)
     pixels[:32, :32, 0], pixels[32:, 32:, 2] = 255, 153
@@ -124,14 +127,16 @@ def test_a_network_sees_the_pixels(spark, tmp_path, decoded_by):
         "a/4.png": "",
     }
     store = write_tree(tmp_path / "my store", files)
-    weights = write_tree(tmp_path, {"toy.onnx": toy_network()}) + "/toy.onnx"
+    weights = read_weights(spark, write_tree(tmp_path, {"toy.onnx": toy_network()}) + "/toy.onnx")
     classes = spark.createDataFrame(NAMES.items(), DETECTOR_CLASSES.ddl)
-    if decoded_by == "spark":
-        detector = store_detector(weights, classes, store, image_root="")
+
+    def decode(content):
+        return np.frombuffer(content, "u1").reshape(64, 64, 3)
+
+    if decoded_by == "caller":
+        detector = network_detector(weights, classes, decode)
     else:
-        detector = network_detector(
-            weights, classes, lambda b: np.frombuffer(b, "u1").reshape(64, 64, 3)
-        )
+        detector = decoding_detector(weights, classes, decode if decoded_by == "fallback" else None)
 
     found = detect_objects(detector(image_scan(spark, store, "")), classes)
     assert values(found, "image_path", "box_number", "status", "class_name", "confidence") == [
@@ -151,10 +156,40 @@ def test_only_overlapping_boxes_of_one_class_are_merged():
         [30, 10, 10, 10, 0.25, 0],
         [50, 50, 10, 10, 0.125, 0],
     ]
-    assert network.distinct_objects(np.array(candidates)) == [(0, 0.75), (1, 0.625), (0, 0.25)]
+    assert network.distinct_objects(np.array(candidates)) == [
+        (0, 0.75, 5, 6, 15, 16),
+        (1, 0.625, 5, 5, 15, 15),
+        (0, 0.25, 25, 5, 35, 15),
+    ]
 
 
 def test_a_wide_image_keeps_its_shape_in_the_square():
     square = network.letterbox(np.full((10, 40, 3), 200, np.uint8), 8)
     assert square.shape == (8, 8, 3)
     assert square[:, 0, 0].tolist() == [114, 114, 114, 200, 200, 114, 114, 114]
+    assert network.in_image([2, 3, 9, 4], (10, 40, 3), 8) == [10, 0, 40, 5]
+
+
+def test_boxes_take_the_best_free_mark_of_their_class(spark):
+    def box(class_id, confidence, width):
+        return class_id, confidence, 0.0, 0.0, float(width), 10.0
+
+    marks = [(0, 0, 0, 10, 10), (0, 0, 0, 8, 10), (0, 5, 5, 5, 9), None, (9, 0, 0, 1, 1)]
+    photos = [
+        ("a", None, marks), ("b", None, []), ("unseen", None, None), ("lost", None, marks[:1])
+    ]
+    found = [box(0, 0.9, 8), box(0, 0.5, 5), box(0, 0.4, 10), box(1, 0.3, 10)]
+    replies = spark.createDataFrame(
+        [("a", found, None), ("b", [box(0, 0.5, 9)], None), ("unseen", found, None)],
+        "image_path string, boxes array<struct<class_id: int, confidence: double, x_min: double,"
+        " y_min: double, x_max: double, y_max: double>>, error_text string",
+    )
+    classes = spark.createDataFrame(NAMES.items(), DETECTOR_CLASSES.ddl)
+    measured = detection_accuracy(
+        spark.createDataFrame(photos, LABELLED_PHOTOS.ddl), replies, classes
+    )
+    assert values(measured) == [
+        (0, "person", 3, 4, 2, 0.5, 2 / 3, pytest.approx((1 + 2 / 3) / 3)),
+        (1, "bottle", 0, 1, 0, 0.0, None, None),
+        (9, None, 1, 0, 0, None, 0.0, 0.0),
+    ]

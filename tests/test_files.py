@@ -8,21 +8,26 @@ from channelmart.sources import files, walk
 from tests.helpers import plan_of, values, write_tree
 
 IMAGES = {"a b/1.jpg": b"1", 'ሰላም/x%20 "y", [z].png': b"2", "a/old/3.webp": b"3"}
-OTHERS = {"a/4.JPG": b"4", "a/5.gif": b"5", "a/6.jpg.tmp": b"6", "a/.7.jpg": b"7"}
+OTHERS = {"a/4.JPG": b"4", "a/5.gif": b"5", "a/6.jpg.tmp": b"6"}
 
 
 def test_a_scan_names_images_wherever_the_store_is_mounted(spark, tmp_path):
-    wanted = IMAGES | {"a/empty.jpeg": b"", "_shop/_8.jpg": b"8"}
+    wanted = IMAGES | {"a/empty.jpeg": b"", "a/.7.jpg": b"7", "_shop/_8.jpg": b"8"}
     root = write_tree(tmp_path / "images" / "my ሰ%20 mount", wanted | OTHERS)
     found = values(files.image_scan(spark, root), "image_path", "file_bytes")
     assert found == sorted((f"data/raw/images/{name}", data) for name, data in wanted.items())
 
 
-def test_hadoop_reads_what_arrow_cannot_reach(spark, tmp_path, monkeypatch):
-    assert not walk.can_walk("unheardof://bucket/images")
-    monkeypatch.setattr(files, "can_walk", lambda uri: False)
-    found = files.image_scan(spark, write_tree(tmp_path / "my mount", IMAGES | OTHERS), "")
-    assert values(found, "image_path", "file_bytes") == sorted(IMAGES.items())
+def test_a_file_system_out_of_reach_is_an_error(spark):
+    with pytest.raises(ValueError, match="Unrecognized filesystem"):
+        walk.list_tree(spark, "unheardof://bucket/images")
+
+
+def test_only_the_writers_own_entries_are_passed_over(spark, tmp_path):
+    own = ["_SUCCESS", ".a.csv.crc", "_temporary/0/b.csv", ".spark-staging-1f/c.csv", ".staging-2e"]
+    others = [".hidden/d.csv", "_e.csv"]
+    root = write_tree(tmp_path, dict.fromkeys(own + others, ""))
+    assert values(files.csv_files(spark, root), "file_path") == others
 
 
 def test_large_files_travel_in_several_batches(spark, tmp_path, monkeypatch):

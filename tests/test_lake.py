@@ -5,19 +5,20 @@ from __future__ import annotations
 import json
 from collections import defaultdict
 from datetime import date
+from hashlib import sha256
 from random import Random
 
 import pytest
 
 from channelmart.analytics.monitoring import lake_schema_drift
 from channelmart.plans.lake_load import Lake, compact_lake, load_lake
-from channelmart.plans.landing import land_posts
+from channelmart.plans.landing import land_new_posts, land_posts
 from channelmart.queries.lake import TYPED_RECORDS_SQL, lake_records
 from channelmart.queries.snapshot import read
 from channelmart.sources import lake
 from channelmart.sources.verdicts import file_verdicts, rejected_files
 from channelmart.sources.warehouse import table_scan
-from channelmart.tables import CHANNEL_LISTS, LAKE_FILES, MESSAGE_FIELDS, POST_EXPORTS
+from channelmart.tables import CHANNEL_LISTS, LAKE_FILES, MESSAGE_FIELDS, POST_EXPORTS, RAW_MESSAGES
 from tests.compare import assert_matches_sql
 from tests.helpers import (
     NOW,
@@ -103,6 +104,21 @@ def test_absent_keys_get_defaults_and_numbers_are_rounded(spark):
     assert list(map(json.loads, in_order(records, "raw_json"))) == list(map(json.loads, cases))
 
 
+def test_numbers_are_typed_and_kept_exactly(spark):
+    cases = {
+        '{"message_id":9007199254740993.0,"views":2.49999999999999999}': (2**53 + 1, 2),
+        '{"message_id":9223372036854775807.0,"views":-1e-999999999}': (2**63 - 1, 0),
+        '{"message_id":9.007199254740993e15,"x":"1.5 \\" 2.5"}': (2**53 + 1, 0),
+        f'{{"x":[1e400,0.{"3" * 60},{"7" * 1_200}]}}': (None, 0),
+    }
+    records = lake.raw_project(lake.parse_files(files_of(spark, cases))).orderBy("source_file")
+    assert in_order(records, "raw_json", "message_id", "views") == [
+        (t, *v) for t, v in cases.items()
+    ]
+    broken = ["{1.5: 2}", '{"x": 01.5}', '{"x": 1.5.2}', '{"x": 1.}', '{"channel_name": 1.5}']
+    assert reasons_for(spark, broken) == ["syntax"] * 4 + ["bad_value"]
+
+
 def test_the_records_of_a_snapshot_are_typed_and_kept_whole(spark, data_dir):
     folder = f"{data_dir}/sf0.1"
     records = lake_records(spark, folder)
@@ -235,8 +251,34 @@ def test_landing_again_replaces_only_its_own_dates_and_slugs(land):
         (date(2025, 6, 23), "other", 1),
         (date(2025, 6, 24), "my_shop", 1),
     ]
-    landed = land([{"message_id": 7}, next_day | {"message_id": 8}], since=at("2025-06-24 18:00"))
-    assert values(landed, "message_id") == [1, 2, 3, 8]
+
+
+def test_only_changed_files_are_landed_and_loaded_again(spark, tmp_path):
+    lists = write_table(tmp_path / "lists.parquet", CHANNEL_LISTS, [{"channels": "a b,a_b,c"}])
+    folder, root = str(tmp_path / "lake"), str(tmp_path / "warehouse")
+    fetched = []
+
+    def inserted_by_run(day, *fetches):
+        for channel, time in fetches:
+            post = {"channel_name": channel, "message_id": len(fetched), "scraped_at": at(time)}
+            fetched.append(post)
+        exports = write_table(tmp_path / f"{day}.parquet", POST_EXPORTS, fetched)
+        land_new_posts(spark, exports, lists, folder, root, at(day))
+        audit = load_lake(spark, [Lake(folder, lake.Layout.LINES)], root, at(day))
+        return values(audit, "records", "inserted")
+
+    assert inserted_by_run("2025-06-24", ("a b", "2025-06-21"), ("c", "2025-06-23")) == [(1, 1)] * 2
+    assert inserted_by_run("2025-06-25") == []
+    assert inserted_by_run("2025-06-26", ("a_b", "2025-06-21 09:00")) == [(2, 1)]
+
+
+def test_a_slug_names_its_folder_if_any_folder_can_bear_it(spark, tmp_path, caplog):
+    names = ["ሰ" * 27, "a/b=%\n", "ሰ" * 81]
+    rows = frame(spark, RAW_MESSAGES, ({"channel_name": name} for name in names))
+    lake.lake_json_write(rows.selectExpr("*", "DATE '2025-06-23' AS scrape_date"), str(tmp_path))
+    filed = set(values(spark.read.json(str(tmp_path)), "channel_slug"))
+    assert filed == {*names[:2], sha256(names[2].encode()).hexdigest()}
+    assert "1 records are filed by the digest" in caplog.text
 
 
 def test_landed_files_load_back_exactly(spark, tmp_path, land):

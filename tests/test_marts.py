@@ -28,6 +28,7 @@ from tests.helpers import (
     frame,
     in_order,
     raw_rows,
+    settings,
     stop_at_publication,
     values,
     write_table,
@@ -186,6 +187,37 @@ def test_a_refresh_equals_a_rebuild_but_for_the_keys(spark, warehouse):
         assert values(rows.drop("channel_key")) == values(rebuilt.drop("channel_key"))
 
 
+def test_a_refresh_finds_loads_that_were_published_out_of_time_order(spark, warehouse):
+    for message_id, loaded_at in ((21, "2025-06-30 06:05"), (22, "2025-06-30 06:00")):
+        load(warehouse, [{"message_id": message_id, "loaded_at": at(loaded_at)}])
+        marts.refresh_marts(spark, warehouse.root, NOW)
+    upkeep.compact_table(spark, warehouse.root, RAW_MESSAGES, NOW)
+    marts.refresh_marts(spark, warehouse.root, NOW)
+    assert values(warehouse.read(FCT_MESSAGES), "message_id") == [1, 1, 2, 3, 21, 22]
+
+
+def test_the_facts_of_a_channel_lie_in_few_files(spark, warehouse):
+    load(warehouse, ({"channel_name": f"shop{n % 40}"} for n in range(800)))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        marts.build_marts(spark, warehouse.root, NOW)
+    facts = warehouse.read(FCT_MESSAGES)
+    holding = set(values(facts.where("channel_name = 'shop7'"), "_metadata.file_path"))
+    assert len(holding) <= 2 and len(facts.inputFiles()) == 8
+
+
+def test_an_upsert_leaves_untouched_months_in_place(spark, warehouse, tmp_path):
+    upkeep.compact_table(spark, warehouse.root, RAW_MESSAGES, NOW)
+    before = set(warehouse.folders(RAW_MESSAGES))
+    fetch = {"channel_name": "lobelia", "message_id": 1, "scraped_at": NOW, "message_text": "new"}
+    exports = write_table(tmp_path / "e.parquet", POST_EXPORTS, [fetch])
+    merged = upkeep.upsert_messages(spark, exports, warehouse.root, NOW)
+    assert values(merged, "merge_action") == ["unchanged"] * 6 + ["updated"]
+    (rewritten,) = before - set(warehouse.folders(RAW_MESSAGES))
+    assert len(before) == 4  # Three months, and the posts without a date.
+    assert rewritten.endswith("month=202501")
+    assert warehouse.path_of(rewritten) in warehouse.unused_folders()
+
+
 def test_a_failing_check_marks_the_run(spark, warehouse):
     passed, results = marts.check_marts(spark, warehouse.root, NOW)
     assert not passed
@@ -243,6 +275,7 @@ def test_an_upsert_survives_a_stop_and_a_second_run(spark, warehouse, tmp_path):
         (1, 40, "updated"),
         (2, None, "inserted"),
     ]
+    assert values(changed, "raw_id") == [7, 8]
     assert json.loads(values(changed, "raw_json")[1])["views"] is None
     once = values(warehouse.read(RAW_MESSAGES))
     upkeep.upsert_messages(spark, exports, warehouse.root, NOW)

@@ -56,6 +56,6 @@ def test_a_median_between_two_large_runs(spark):
 
 
 def test_new_ids_are_distinct_and_above_the_stored_ones(spark, rows):
-    ids = values(ordering.with_new_ids(rows.repartition(5), spark.range(1000), "id"), "id")
+    ids = values(ordering.with_new_ids(rows.repartition(5), 999, "id"), "id")
     assert len(set(ids)) == 162
     assert min(ids) >= 1000

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 from datetime import date, timedelta
+from functools import partial
 from uuid import uuid4
 
 import pytest
@@ -12,11 +13,21 @@ from pyspark.errors import StreamingQueryException
 
 from channelmart.operators.inference import model_detector
 from channelmart.operators.staging import stg_messages
-from channelmart.plans.lake_load import Lake
-from channelmart.sources.files import image_scan, read_parquet
+from channelmart.plans.lake_load import Lake, load_lake
+from channelmart.sources.files import read_parquet
 from channelmart.sources.warehouse import Warehouse
 from channelmart.streaming import ingest, matches, sinks, totals
-from channelmart.tables import FAILED_IMAGES, POST_EXPORTS, QUARANTINE, RAW_DETECTIONS, RAW_MESSAGES
+from channelmart.streaming.fetches import relay_fetches
+from channelmart.tables import (
+    CHANNEL_LISTS,
+    FAILED_IMAGES,
+    LAKE_FILES,
+    LOAD_AUDIT,
+    POST_EXPORTS,
+    QUARANTINE,
+    RAW_DETECTIONS,
+    RAW_MESSAGES,
+)
 from tests.helpers import at, raw_rows, stop_at_publication, values, write_table, write_tree
 
 
@@ -65,11 +76,46 @@ def test_lake_files_are_ingested_once(spark, tmp_path, warehouse):
     assert values(warehouse.read(QUARANTINE), "file_path") == ["a/2.json", "z/2.json"]
 
 
+def test_batch_stream_and_packed_loads_see_the_same_files(spark, tmp_path, warehouse):
+    files = {"_x.json": "{}", ".x.json": "{}", "_retry/x.json": "[{}, {}]", "empty.json": ""}
+    tree = Lake(write_tree(tmp_path / "lake", files))
+    rows = ({"file_path": path, "file_text": text} for path, text in files.items())
+    packed = Lake(write_table(tmp_path / "lake.parquet", LAKE_FILES, rows))
+    ingest.incremental_ingest(spark, tree, warehouse.root).awaitTermination()
+    audits = [
+        load_lake(spark, [lake], f"{lake.root}-out", at("2025-07-01")) for lake in (tree, packed)
+    ]
+    for audit in (warehouse.read(LOAD_AUDIT), *audits):
+        assert values(audit, "source_file", "status", "inserted") == [
+            (".x.json", "loaded", 1),
+            ("_retry/x.json", "loaded", 2),
+            ("_x.json", "loaded", 1),
+            ("empty.json", "rejected", 0),
+        ]
+
+
+def test_every_fetch_of_a_day_reaches_the_table_across_a_stop(spark, tmp_path, warehouse):
+    fetches = {"2025-06-23 08:00": [1, 2], "2025-06-23 20:00": [2, 3], "2025-06-24": [3, 4]}
+    rows = [
+        {"channel_name": "a/b", "scraped_at": at(time), "message_id": n, "views": 10**n}
+        for time, posts in fetches.items()
+        for n in posts
+    ]
+    exports = write_table(tmp_path / "exports.parquet", POST_EXPORTS, rows)
+    lists = write_table(tmp_path / "lists.parquet", CHANNEL_LISTS, [{"channels": "a/b"}])
+    relay = partial(relay_fetches, spark, exports, lists, str(tmp_path / "lake"), warehouse.root)
+    with stop_at_publication(2), pytest.raises(StreamingQueryException, match="Stopped"):
+        relay()
+    counts = [row[2:] for row in values(relay())]
+    assert counts == [(2, 2, 0, 110), (2, 1, 1, 1_000), (2, 1, 1, 10_000)]
+    assert len(list(tmp_path.glob("lake/*/*"))) == 2
+
+
 def test_images_are_enriched_once(spark, tmp_path, warehouse):
     detector = model_detector(lambda: json.loads, {1: "cup"})
     for files in ({"a/1.jpg": "[[1, 0.5], [1, 0.5]]", "a/2.jpg": "?"}, {"b/3.png": "[]"}):
-        images = image_scan(spark, write_tree(tmp_path / "store", files), streaming=True)
-        run_with_stops(lambda images=images: ingest.stream_images(images, warehouse.root, detector))
+        store = write_tree(tmp_path / "store", files)
+        run_with_stops(partial(ingest.watch_images, spark, store, warehouse.root, detector))
     assert values(warehouse.read(RAW_DETECTIONS), "detected_class") == ["cup", "cup", "none"]
     assert values(warehouse.read(FAILED_IMAGES), "image_path") == ["data/raw/images/a/2.jpg"]
 

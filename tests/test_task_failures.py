@@ -27,11 +27,11 @@ def dying_once(rows):
 def test_appended_rows_are_stored_once_with_distinct_ids(spark, tmp_path):
     table = Table("rows", {"key": "bigint", "id": "bigint"})
     warehouse = Warehouse(spark, str(tmp_path))
-    numbered = with_new_ids(spark.range(100).repartition(4), warehouse.read(table), "key")
+    numbered = with_new_ids(spark.range(100).repartition(4), 0, "key")
     with warehouse.step("load") as step:
         step.append(table, dying_once(numbered))
     assert values(warehouse.read(table), "id") == list(range(100))
-    assert len(set(values(warehouse.read(table), "key"))) == 100
+    assert len(set(values(0, "key"))) == 100
 
 
 @pytest.mark.usefixtures("group_route")

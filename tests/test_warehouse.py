@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from unittest import mock
 
 import pytest
@@ -16,7 +17,7 @@ from channelmart.session import (
 from channelmart.sources.folders import Folder
 from channelmart.sources.warehouse import Warehouse, table_scan
 from channelmart.tables import Table
-from tests.helpers import Stopped, settings, values, write_table
+from tests.helpers import Stopped, settings, values, write_table, write_tree
 
 ONE, OTHER = Table("one", {"id": "bigint"}), Table("other", {"id": "bigint"})
 
@@ -39,6 +40,34 @@ def test_appends_add_up_until_a_replacement(spark, warehouse):
     assert values(warehouse.output("append 3", ONE)) == [3]
 
 
+def test_small_appends_are_merged_and_empty_ones_left_out(spark, warehouse):
+    for number in range(20):
+        with warehouse.step(f"batch {number}", forget="batch") as step:
+            step.append(ONE, spark.range(number, number + (number < 18), numPartitions=1))
+    assert values(warehouse.read(ONE)) == list(range(18))
+    assert len(warehouse.folders(ONE)) == 3
+    assert warehouse.is_done("batch 19") and not warehouse.is_done("batch 3")
+
+
+def test_the_latest_manifest_is_found_without_a_listing(warehouse, tmp_path):
+    manifests = {f"{n:010d}.json": json.dumps({"steps": {str(n): {}}}) for n in range(1, 20_001)}
+    write_tree(tmp_path / "warehouse" / "manifests", manifests)
+    for most_probes in (80, 2):
+        with mock.patch.object(Folder, "has", autospec=True, side_effect=Folder.has) as probe:
+            assert warehouse.is_done("20000")
+        assert probe.call_count <= most_probes
+
+
+def test_the_last_id_is_remembered_instead_of_scanned(spark, warehouse, tmp_path):
+    numbered = Table("numbered", {"id": "bigint"}, id_column="id")
+    warehouse.adopt(numbered, write_table(tmp_path / "old.parquet", numbered, [{"id": 4}]))
+    with warehouse.step("first") as step:
+        step.append(numbered, spark.range(step.last_id(numbered) + 1, 8))
+    (tmp_path / "old.parquet").write_text("no longer Parquet")
+    with warehouse.step("second") as step:
+        assert step.last_id(numbered) == 7
+
+
 def test_a_stopped_step_changes_no_table(spark, warehouse):
     with pytest.raises(Stopped), warehouse.step("both") as step:
         step.append(ONE, spark.range(3))
