@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -14,13 +14,20 @@ _SLICE_BYTES = 2 * 2**20
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Runs of rows with about 2 MB of text, which bounds the working memory of a task."""
+def slices(texts: pa.Array, size: int = _SLICE_BYTES) -> Iterator[slice]:
+    """Runs of rows with about ``size`` bytes of text, which bounds the memory of a task."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64)
-    firsts = np.flatnonzero(np.diff(ends // _SLICE_BYTES, prepend=-1)).tolist()
+    firsts = np.flatnonzero(np.diff(ends // size, prepend=-1)).tolist()
     return (slice(first, end) for first, end in pairwise([*firsts, len(texts)]))
 
 
+def text_slices(
+    batches: Iterable[pa.RecordBatch], size: int = _SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Batches cut into ``slices`` of their column ``text``."""
+    return (batch[part] for batch in batches for part in slices(batch["text"], size))
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive runs of the given sizes start, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

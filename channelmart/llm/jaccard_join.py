@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from channelmart.llm.batches import Words, offsets_of, scramble, slices
+from channelmart.llm.batches import Words, offsets_of, scramble, text_slices
 from channelmart.llm.columns import text_or_empty
 from channelmart.llm.links import Tally, distinct_nodes, link_classes, tally_tiles
 from channelmart.operators.skew import join_lookup
@@ -149,7 +149,7 @@ class _MinHasher:
 
     def sign(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each text the digest and size of its set of n-grams, and its band hashes."""
-        for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
+        for rows in text_slices(batches):
             sets = self._sets(rows["text"])
             bands = self._bands(sets)
             offsets = np.arange(0, bands.size + 1, bands.shape[1], dtype=np.int32)

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from channelmart.llm.batches import slices
+from channelmart.llm.batches import slices, text_slices
 from channelmart.llm.columns import text_or_empty
 from channelmart.llm.label_model import LabelModel, fit_label_model, sigmoid
 from channelmart.llm.quality_signals import LABELLERS, Labeller, Profile
@@ -56,8 +56,8 @@ def fit_quality_model(
     """
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for profile in _profiles(batches):
-            yield pa.record_batch({"votes": to_lists(profile.votes(labellers))})
+        for rows in text_slices(batches):
+            yield pa.record_batch({"votes": to_lists(Profile(rows["text"]).votes(labellers))})
 
     texts = documents.select("doc_id", text_or_empty())
     patterns = texts.mapInArrow(vote, "votes array<tinyint>").groupBy("votes").count().toArrow()
@@ -65,7 +65,7 @@ def fit_quality_model(
     labels = fit_label_model(to_matrix(patterns["votes"], len(labellers), 0), counts)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
+        for rows in text_slices(batches):
             profile = Profile(rows["text"])
             buckets, values = _sparse_rows(profile)
             label = labels.posterior(profile.votes(labellers))
@@ -94,10 +94,6 @@ def score_quality(documents: DataFrame, model: QualityModel, threshold: float =
     return scored.withColumn("keep", F.col("quality_score") >= threshold)
 
 
-def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[Profile]:
-    return (Profile(batch["text"][part]) for batch in batches for part in slices(batch["text"]))
-
-
 def _sparse_rows(profile: Profile) -> tuple[pa.Array, pa.Array]:
     """For each text, its distinct buckets and their summed values."""
     rows, buckets, values = map(np.concatenate, zip(*profile.features(_BUCKET_BITS)))

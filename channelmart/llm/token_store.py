@@ -37,6 +37,7 @@ from channelmart.llm.tokens import END_ID, ID_TYPE, Encoder
 from channelmart.operators.ordering import with_position
 from channelmart.session import shuffle_tasks
 from channelmart.sources.folders import Folder
+from channelmart.sources.walk import arrow_uri
 
 _HEADER = "<8sB32s"
 _MAGIC = b"TOKZSTD1"
@@ -68,7 +69,8 @@ def write_token_store(
     """
     spark = documents.sparkSession
     uri = Folder(spark, folder).uri
-    files, root = FileSystem.from_uri(uri)
+    address = arrow_uri(uri)
+    files, root = FileSystem.from_uri(address)
     if files.get_file_info(f"{root}/dictionary.zstd").type != FileType.NotFound:
         raise FileExistsError(f"{folder} already holds a token store")
 
@@ -84,7 +86,7 @@ def write_token_store(
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is not None:
             encoder = Encoder(tokenizer, end_id)
-            yield from _write_shard(chain([first], batches), uri, encoder, dictionary, level)
+            yield from _write_shard(chain([first], batches), address, encoder, dictionary, level)
 
     # A prefix orders texts as the whole does, and keeps the sample of range bounds small.
     ranged = texts.repartitionByRange(shuffle_tasks(texts), "doc_id", F.left("text", F.lit(64)))
@@ -116,8 +118,9 @@ def read_token_store(spark: SparkSession, folder: str, where: Column | None = No
         .repartition(shuffle_tasks(wanted), "file", "stretch")
         .sortWithinPartitions("file", "byte_offset")
     )
+    address = arrow_uri(uri)
     return frames.mapInArrow(
-        lambda batches: _read_frames(batches, uri), "doc_id bigint, start bigint, ids binary"
+        lambda batches: _read_frames(batches, address), "doc_id bigint, start bigint, ids binary"
     )
 
 
