@@ -17,7 +17,7 @@ from channelmart.defaults import SEARCH_RESULTS
 from channelmart.operators import reports
 from channelmart.operators.inference import Detector, recorded_detector
 from channelmart.plans import enrichment, lake_load, marts, upkeep
-from channelmart.plans.daily import Folders, run_daily
+from channelmart.plans.daily import Deliveries, Folders, run_daily, run_scheduled
 from channelmart.plans.landing import land_new_posts, land_posts
 from channelmart.queries.catalog import all_queries, parse_parameters
 from channelmart.queries.snapshot import Inputs
@@ -26,6 +26,7 @@ from channelmart.sources.files import read_parquet
 from channelmart.sources.folders import Folder
 from channelmart.sources.lake import Layout
 from channelmart.sources.warehouse import Warehouse
+from channelmart.streaming.fetches import relay_fetches
 from channelmart.streaming.ingest import incremental_ingest, watch_images
 from channelmart.tables import DETECTOR_OUTPUTS, MARTS, STORED_TABLES
 
@@ -67,6 +68,12 @@ def _daily(spark: SparkSession, args: Namespace) -> bool:
     return run_daily(spark, folders, detector, args.run_time, rescore_images=args.rescore)
 
 
+def _scheduled(spark: SparkSession, args: Namespace) -> bool:
+    """Take in the lake files, photos and CSVs that others landed, then build and check."""
+    deliveries = Deliveries(args.lake, args.images, args.csv)
+    return run_scheduled(spark, deliveries, args.warehouse, _detector(spark, args), args.run_time)
+
+
 def _land(spark: SparkSession, args: Namespace) -> None:
     """Write fetched posts to the JSON lake; with a warehouse, only those not landed before."""
     folders = (args.exports, args.channel_lists, args.landing)
@@ -88,6 +95,11 @@ def _stream_lake(spark: SparkSession, args: Namespace) -> None:
     incremental_ingest(spark, lake, args.warehouse, every=args.every).awaitTermination()
 
 
+def _relay(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Carry every fetch through the lake into the raw messages, and account for each."""
+    return relay_fetches(spark, args.exports, args.channel_lists, args.landing, args.warehouse)
+
+
 def _compact_lake(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the lake as Parquet, by scrape date."""
     lake_load.compact_lake(spark, lake_load.Lake(args.lake, args.layout), args.into)
@@ -209,9 +221,11 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
         "--exports --channel-lists --landing --lake --images --detector --rescore --csv"
         " --warehouse",
     ),
+    "scheduled": (_scheduled, "--lake --images --detector --csv --warehouse"),
     "land": (_land, "--exports --channel-lists --landing [--warehouse]"),
     "load-lake": (_load_lake, "--lake --layout --warehouse"),
     "stream-lake": (_stream_lake, "--lake --layout --every --warehouse"),
+    "relay": (_relay, "--exports --channel-lists --landing --warehouse"),
     "compact-lake": (_compact_lake, "--lake --layout --into"),
     "enrich": (_enrich, "--images --detector --rescore --csv --warehouse"),
     "stream-images": (_stream_images, "--images --detector --every --warehouse"),
