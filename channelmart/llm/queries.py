@@ -12,6 +12,7 @@ from channelmart.llm.pii_candidates import BASE_KINDS
 from channelmart.llm.pii_examples import made_up_examples
 from channelmart.llm.tokens import ID_TYPE, read_tokenizer
 from channelmart.session import configure, scratch_folder
+from channelmart.sources.files import use_all_cores
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -26,9 +27,12 @@ RECIPE = mixing.Recipe(
     max_epochs=2,
 )
 
+_IDS = {"documents": "doc_id", "embeddings": "vec_id", "conversations": "conv_id"}
+
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return configure(spark).read.parquet(f"{folder}/{table}.parquet")
+    path = f"{folder}/{table}.parquet"
+    return use_all_cores(configure(spark).read.parquet(path), path, _IDS[table])
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
