@@ -44,7 +44,8 @@ LABELLERS = (
     Labeller("with_symbols", good=0.05, bad=0.25, min_words=2),
     Labeller("plain", good=0.85, bad=0.65, min_words=3),
     Labeller("in_capitals", good=0.1, bad=0.4, min_words=3),
-    Labeller("without_letters", good=0.1, bad=0.3, min_words=3),
+    Labeller("only_marks", good=0.1, bad=0.3, min_words=3),
+    Labeller("without_letters", good=0.15, bad=0.4, min_words=30),
     Labeller("with_repeated_marks", good=0.03, bad=0.2, min_words=2),
     Labeller("like_the_last", good=0.05, bad=0.3, min_words=6),
     Labeller("like_the_second_last", good=0.08, bad=0.3, min_words=8),
@@ -132,15 +133,19 @@ def _shapes(vocabulary: list[str]) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     ends_in_mark = last & (_STOP | _PAUSE | _SYMBOL) > 0
     repeats_mark = ends_in_mark & (lengths > 1) & (points[ends] == points[ends - 1])
     in_capitals = (held & (_LOWER | _UPPER) == _UPPER) & (lengths > 1)
-    is_plain = has_letters & (held & _SYMBOL == 0) & ~repeats_mark & ~in_capitals
+    only_marks = held & (_LOWER | _UPPER | _DIGIT) == 0
+    # Prices, phone numbers and addresses have symbols too, and are no sign of junk.
+    with_symbols = held & (_SYMBOL | _DIGIT) == _SYMBOL
+    is_plain = ~(only_marks | with_symbols | repeats_mark | in_capitals)
     is_short = lengths <= _FUNCTION_WORD_LENGTH
     traits = {
-        "with_symbols": held & _SYMBOL > 0,
+        "with_symbols": with_symbols,
+        "only_marks": only_marks,
         "plain": is_plain,
         "in_capitals": in_capitals,
         "without_letters": ~has_letters,
         "with_repeated_marks": repeats_mark,
-        "function_words": is_plain & is_short,
+        "function_words": is_plain & has_letters & is_short,
         "ending_sentences": (last == _STOP) & ~repeats_mark,
     }
     shape = np.zeros(len(lengths), np.uint64)

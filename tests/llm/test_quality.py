@@ -33,6 +33,11 @@ def test_unseen_prose_stays_and_unseen_junk_goes(spark, model):
     assert values(scored.where("keep"), "doc_id") == list(range(40))
 
 
+def test_a_short_text_with_contact_details_is_no_junk(spark, model):
+    made_up = "Write to jo.22@mail7.example.com or ring +1 (202) 555-0143 and ask."
+    assert score_quality(documents(spark, [(1, made_up)]), model).first().keep
+
+
 def test_odd_rows_are_scored_over_their_whole_text(spark, model):
     junk_after_prose = " ".join([prose(1, 2000), *[junk(2)] * 1000])
     rows = [(None, prose(1)), (1, None), (2, ""), (3, " \n"), (4, prose(4)), (4, prose(4))]
@@ -55,8 +60,7 @@ def test_an_empty_table_teaches_nothing(spark):
 
 def test_decisions_agree_with_labels_that_were_never_seen(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
-    judged = queries.quality_scores(spark, folder).join(
-        queries.read(spark, folder, "labels"), "doc_id"
-    )
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    judged = queries.quality_scores(spark, folder).join(labels, "doc_id")
     kept, good = np.array(values(judged, "keep", "quality")).T
     assert kept[good == 1].mean() >= 0.99 and kept[good == 0].mean() <= 0.1

@@ -6,10 +6,12 @@ import pytest
 import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from channelmart.llm import token_store
 from channelmart.llm.token_store import read_token_store, write_token_store
 from channelmart.llm.tokens import ID_TYPE, Encoder, read_tokenizer
 from tests.helpers import in_order
@@ -85,3 +87,22 @@ def test_another_dictionary_is_refused(spark, tmp_path):
 def test_an_empty_table_gives_an_empty_store(spark, tmp_path):
     write_token_store(documents(spark, []), str(tmp_path), DEFINITION)
     assert read_token_store(spark, str(tmp_path)).isEmpty()
+
+
+def test_shards_of_failed_attempts_are_never_read(spark, tmp_path, monkeypatch):
+    write_shard = token_store._write_shard
+
+    def dying_once(*arguments):
+        yield from write_shard(*arguments)
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("a made-up loss of the task")
+
+    monkeypatch.setattr(token_store, "_write_shard", dying_once)
+    write_token_store(
+        documents(spark, [(n, prose(n)) for n in range(4)]), str(tmp_path), DEFINITION
+    )
+    found = in_order(read_token_store(spark, str(tmp_path)).orderBy("start"), "ids")
+    assert list(map(unpacked, found)) == [ids_of(prose(n)) for n in range(4)]
+    assert len(list(tmp_path.glob("shards/*"))) == 2 * spark.read.load(
+        f"{tmp_path}/manifest"
+    ).count()
