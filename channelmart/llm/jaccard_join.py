@@ -8,7 +8,7 @@ once to every block in which it has a candidate, however many candidates that bl
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 
 from channelmart.llm.batches import Words, offsets_of, scramble, text_slices
 from channelmart.llm.columns import text_or_empty
-from channelmart.llm.links import Tally, distinct_nodes, link_classes, tally_tiles
+from channelmart.llm.links import Tally, components, distinct_nodes, link_classes, tally_tiles
 from channelmart.operators.skew import join_lookup
 from channelmart.session import configure, materialize
 
+# Up to this size, comparing a crowd with itself is cheaper than a second pass over the texts.
+_BLOCKS_IN_ONE_PASS = 8
 _NGRAMS_PER_PRODUCT = 2048
 _NGRAMS_PER_USUAL_TEXT = 512
 _SIGNATURES = """
@@ -63,7 +65,7 @@ def jaccard_join(
 
     A block holds about ``block_texts`` texts, or fewer long ones. It does not affect the result.
     """
-    classes = _classes(documents, similarity, block_texts)
+    classes = _classes(documents, similarity, block_texts, every_link=True)
     return classes.select(F.col("id").alias("doc_id"), "class_id", "n_links")
 
 
@@ -72,9 +74,11 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each class of ``jaccard_join``, that with the smallest id, with all columns.
 
-    Null ids come last. Of rows equal in id and text, one stays.
+    Null ids come last. Of rows equal in id and text, one stays. Links need not be counted here,
+    so the work on a large crowd of near copies grows only with its size.
     """
-    rows = _classes(documents, similarity, block_texts).groupBy("component", "content.row").count()
+    classes = _classes(documents, similarity, block_texts, every_link=False)
+    rows = classes.groupBy("component", "content.row").count()
     order = F.struct(F.col("row.doc_id").isNull(), "row", "count")
     firsts = rows.groupBy("component").agg(F.min(order).alias("first"))
     kept = materialize(firsts.select("first.row", "first.count"))
@@ -91,7 +95,9 @@ def _row_key() -> Column:
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), text_hash).alias("row")
 
 
-def _classes(documents: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
+def _classes(
+    documents: DataFrame, similarity: Similarity, block_texts: int, *, every_link: bool
+) -> DataFrame:
     configure(documents.sparkSession)
     hasher = _MinHasher(similarity)
     texts = documents.select(_row_key(), text_or_empty())
@@ -99,22 +105,26 @@ def _classes(documents: DataFrame, similarity: Similarity, block_texts: int) ->
         F.col("row.doc_id").alias("id"), "digest", F.struct("row", "size", "bands").alias("content")
     )
     nodes = distinct_nodes(rows)
-    routes = materialize(_routes(nodes, block_texts))
+    placed, crowds = _in_blocks(nodes, block_texts)
 
-    candidates = texts.join(routes.select("row"), "row", "semi").dropDuplicates(["row"])
-    visits = (
-        candidates.join(routes, "row")
-        .withColumn("other_block", F.explode("other_blocks"))
-        .drop("row", "other_blocks")
-    )
-    return link_classes(rows, nodes, tally_tiles(visits, hasher.verify))
+    def verify(meetings: DataFrame) -> DataFrame:
+        others = F.collect_set("other_block").alias("other_blocks")
+        routes = meetings.groupBy("node", "block").agg(others)
+        routes = materialize(routes.join(nodes.select("node", "row", "copies", "bands"), "node"))
+        candidates = texts.join(routes.select("row"), "row", "semi").dropDuplicates(["row"])
+        visits = candidates.join(routes, "row").withColumn("other_block", F.explode("other_blocks"))
+        return tally_tiles(visits.drop("row", "other_blocks"), hasher.verify)
+
+    if every_link or crowds.where(F.col("blocks") > _BLOCKS_IN_ONE_PASS).isEmpty():
+        return link_classes(rows, nodes, verify(_meetings(placed, placed)))
+    return link_classes(rows, nodes, _spanning_links(placed, verify))
 
 
-def _routes(nodes: DataFrame, block_texts: int) -> DataFrame:
-    """Each node that has a candidate, with its ``block`` and the ``other_blocks`` that hold them.
+def _in_blocks(nodes: DataFrame, block_texts: int) -> tuple[DataFrame, DataFrame]:
+    """Each ``node`` with its ``block`` and each ``bucket`` that it shares, and the split crowds.
 
     Nodes gather around the smallest node in any of their buckets. A crowd around one such anchor
-    is dealt into as many blocks as its size calls for.
+    is dealt into as many ``blocks`` as its size calls for.
     """
     weight = F.greatest(F.lit(1), F.col("size") / _NGRAMS_PER_USUAL_TEXT).alias("weight")
     entries = nodes.select("node", weight, F.explode("bands").alias("bucket"))
@@ -127,17 +137,44 @@ def _routes(nodes: DataFrame, block_texts: int) -> DataFrame:
         )
     )
     crowds = anchored.groupBy("anchor").agg(F.ceil(F.sum("weight") / block_texts).alias("blocks"))
+    crowds = materialize(crowds.where("blocks > 1"))
     part = F.pmod(F.xxhash64("node"), F.coalesce("blocks", F.lit(1)))
-    placed = join_lookup(anchored, crowds.where("blocks > 1"), ["anchor"], "left").select(
+    placed = anchored.join(crowds, "anchor", "left").select(
         "node", F.xxhash64("anchor", part).alias("block"), F.explode("buckets").alias("bucket")
     )
+    return placed, crowds
 
-    occupants = placed.groupBy("bucket", F.col("block").alias("other_block")).count()
-    meetings = join_lookup(placed, occupants, ["bucket"]).where("other_block != block OR count > 1")
-    routes = meetings.groupBy("node", "block").agg(
-        F.collect_set("other_block").alias("other_blocks")
+
+def _meetings(visitors: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Each visitor with every ``other_block`` in which another node, a host, shares its bucket."""
+    ends = [F.min("node").alias("first_host"), F.max("node").alias("last_host")]
+    occupied = hosts.groupBy("bucket", F.col("block").alias("other_block")).agg(*ends)
+    met = join_lookup(visitors, occupied, ["bucket"])
+    return met.where("first_host != node OR last_host != node").select(
+        "node", "block", "other_block"
     )
-    return routes.join(nodes.select("node", "row", "copies", "bands"), "node")
+
+
+def _spanning_links(placed: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Enough links to give the true classes, without comparing a large crowd with itself.
+
+    First everyone in a bucket meets the bucket's fullest block, which joins most of a crowd into
+    one class. Then only those outside a bucket's largest class still have to meet the others.
+    """
+
+    def meeting_everyone(few: DataFrame) -> DataFrame:
+        return verify(_meetings(few, placed).union(_meetings(placed, few)))
+
+    def commonest(rows: DataFrame, column: str) -> DataFrame:
+        counts = rows.groupBy("bucket", column).count()
+        return counts.groupBy("bucket").agg(F.max_by(column, "count").alias(column))
+
+    leading = join_lookup(placed, commonest(placed, "block"), ["bucket", "block"], "semi")
+    first = meeting_everyone(leading)
+    classed = placed.join(components(first), "node", "left")
+    classed = materialize(classed.withColumn("component", F.coalesce("component", "node")))
+    apart = join_lookup(classed, commonest(classed, "component"), ["bucket", "component"], "anti")
+    return first.union(meeting_everyone(apart))
 
 
 class _MinHasher:

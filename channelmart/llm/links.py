@@ -70,17 +70,22 @@ def tally_tiles(visits: DataFrame, compare: Callable[[pa.Table, Tally], None]) -
     return materialize(tiles.applyInArrow(run, "node bigint, links bigint, root bigint"))
 
 
+def components(tallies: DataFrame) -> DataFrame:
+    """Each linked ``node`` with the smallest node that it reaches, its ``component``."""
+    forest = tallies.where("node != root").select("node", "root")
+    return connected_components(forest.toDF("source", "target"))
+
+
 def link_classes(rows: DataFrame, nodes: DataFrame, tallies: DataFrame) -> DataFrame:
     """For each of ``rows``, ``n_links`` to other rows and the smallest id it reaches, ``class_id``.
 
     ``component`` also tells apart classes whose smallest ids are null or equal. It is null for a
     row without a digest, which links with nothing.
     """
-    forest = tallies.where("node != root").select("node", "root").toDF("source", "target")
     linked = materialize(
         tallies.groupBy("node")
         .agg(F.sum("links").alias("links"))
-        .join(connected_components(forest), "node")
+        .join(components(tallies), "node")
         .join(nodes.select("node", "first_id"), "node")
     )
     names = linked.groupBy("component").agg(F.min("first_id").alias("class_id"))

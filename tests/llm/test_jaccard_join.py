@@ -23,8 +23,8 @@ def brute_force(texts: list[str]) -> list[tuple[int, int, int]]:
     return [(n, name, counts[n]) for n, name in enumerate(smallest_reachable(len(texts), links))]
 
 
-@pytest.mark.parametrize("block_texts", [1024, 7])
-def test_links_and_classes_equal_brute_force(spark, block_texts):
+@pytest.fixture(scope="module")
+def texts():
     crowd = [edited(prose(0, 200), n, 1 + n % 5) for n in range(60)]
     drift = [prose(1, 200)]
     for n in range(12):
@@ -32,11 +32,20 @@ def test_links_and_classes_equal_brute_force(spark, block_texts):
     sharing_a_passage = [f"{prose(100 + n, 30)} {prose(2, 90)}" for n in range(30)]
     at_the_threshold = ["a b c d e f g h", "a b c d e f g h i", "s t u v w x y", "s t u v w x y z"]
     long = [prose(3, 30_000), edited(prose(3, 30_000), 0, 50), prose(3, 15_000)]
-    texts = [*crowd, *crowd[:5] * 3, *drift[::-1], *sharing_a_passage, *at_the_threshold, *long]
+    return [*crowd, *crowd[:5] * 3, *drift[::-1], *sharing_a_passage, *at_the_threshold, *long]
+
+
+@pytest.mark.parametrize("block_texts", [1024, 7])
+def test_links_and_classes_equal_brute_force(spark, texts, block_texts):
     found = jaccard_join(documents(spark, enumerate(texts)), block_texts=block_texts)
     assert values(found) == brute_force(texts)
 
 
+def test_a_crowd_of_many_blocks_is_deduplicated_without_losing_a_link(spark, texts):
+    kept = drop_near_duplicates(documents(spark, enumerate(texts)), block_texts=2)
+    assert values(kept, "doc_id") == sorted({name for _, name, _ in brute_force(texts)})
+
+
 def test_odd_rows_have_classes(spark):
     assert values(jaccard_join(with_clashing_columns(documents(spark, ODD_ROWS)))) == [
         *[(None, None, 0), (None, 7, 1), (1, 1, 2), (2, 1, 2), (3, 1, 2)],
