@@ -22,9 +22,9 @@ from channelmart.llm.pii_candidates import (
     BASE_KINDS,
     KINDS,
     LOOSE_GENERATORS,
-    Generator,
     candidates,
     features,
+    passes_check,
 )
 
 _HELD_OUT_EVERY = 4
@@ -62,7 +62,7 @@ def fit_span_model(
         same_place = (span["start"] == F.col("c.start")) & (span["end"] == F.col("c.end"))
         return same_place & (span["kind"] == _kind_name(F.col("c")))
 
-    proposals = let(text_or_empty(), lambda text: _loose_candidates(text, F.lit(True)))
+    proposals = let(text_or_empty(), lambda text: candidates(text, F.lit(True), LOOSE_GENERATORS))
     labelled = examples.select("text", "spans", F.explode_outer(proposals).alias("c")).select(
         features(F.col("c")).alias("features"),
         F.coalesce(F.exists("spans", is_true), F.lit(False)),
@@ -132,10 +132,6 @@ def redacted(text: str = "text", spans: str = "spans") -> Column:
     return F.when(F.size(found) > 0, rewritten).otherwise(F.col(text))
 
 
-def _loose_candidates(text: Column, has_digit: Column) -> Column:
-    return F.concat(*(candidates(text, has_digit, generator) for generator in LOOSE_GENERATORS))
-
-
 def _kind_name(candidate: Column) -> Column:
     return constant(KINDS, "array<string>")[candidate["kind"]]
 
@@ -150,10 +146,6 @@ def _spans(text: Column, has_digit: Column, model: SpanModel) -> Column:
             candidate["kind"].alias("kind"),
         )
 
-    def passing(generator: Generator) -> Column:
-        proposed = candidates(text, has_digit, generator)
-        return F.filter(proposed, lambda candidate: generator.rule(candidate["value"]))
-
     def outermost(ordered: Column) -> Column:
         def stays(reach: Column, s: Column, i: Column) -> Column:
             return (s["kind"] < len(BASE_KINDS)) | (i == 0) | (
@@ -175,10 +167,10 @@ def _spans(text: Column, has_digit: Column, model: SpanModel) -> Column:
             (1 - s["doubt"]).alias("probability"),
         )
 
-    base = F.transform(F.concat(*map(passing, BASE_GENERATORS)), lambda c: span(c, F.lit(1.0)))
-    scored = F.transform(
-        _loose_candidates(text, has_digit), lambda c: span(c, model.probability(c))
-    )
+    checked = F.filter(candidates(text, has_digit, BASE_GENERATORS), passes_check)
+    base = F.transform(checked, lambda c: span(c, F.lit(1.0)))
+    loose = candidates(text, has_digit, LOOSE_GENERATORS)
+    scored = F.transform(loose, lambda c: span(c, model.probability(c)))
     thresholds = constant([model.thresholds[kind] for kind in KINDS], "array<double>")
     accepted = F.filter(scored, lambda s: 1 - s["doubt"] >= thresholds[s["kind"]])
     kept = let(F.sort_array(F.concat(base, accepted)), outermost)

@@ -7,7 +7,7 @@ Java's matcher would otherwise recurse once per repetition and overflow on a lon
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -42,18 +42,21 @@ def _is_card(value: Column) -> Column:
     return let(_digits(value), passes)
 
 
+def _is_phone(value: Column) -> Column:
+    return F.length(_digits(value)).between(10, 15)
+
+
 @dataclass(frozen=True)
 class Generator:
     """A pattern whose leftmost, non-overlapping matches are candidates of one kind.
 
     The pattern is not tried on a text that it cannot match: one without any of the ``clues``, or,
-    if there are none, without a digit. With a ``rule``, that decides instead of the model.
+    if there are none, without a digit.
     """
 
     kind: str
     pattern: str
     clues: tuple[str, ...] = ()
-    rule: Callable[[Column], Column] | None = None
 
 
 # Formats that are personal data wherever they stand, once they pass their check.
@@ -62,16 +65,10 @@ BASE_GENERATORS = (
         "email",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         clues=("@",),
-        rule=lambda value: F.lit(True),
-    ),
-    Generator("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", rule=_is_ip),
-    Generator("card", r"[0-9](?:[\x20-]?[0-9])++", rule=_is_card),
-    Generator(
-        "phone",
-        r"\+[0-9][\x20().0-9-]+[0-9]",
-        clues=("+",),
-        rule=lambda value: F.length(_digits(value)).between(10, 15),
     ),
+    Generator("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}"),
+    Generator("card", r"[0-9](?:[\x20-]?[0-9])++"),
+    Generator("phone", r"\+[0-9][\x20().0-9-]+[0-9]", clues=("+",)),
 )
 
 # Loose formats that overlap each other and much that is harmless.
@@ -121,19 +118,31 @@ _FORMATS = (
 )
 
 
-def candidates(text: Column, has_digit: Column, generator: Generator) -> Column:
-    """A generator's matches: ``start``, ``end``, ``kind``, ``value`` and the text on either side.
+def candidates(text: Column, has_digit: Column, generators: Sequence[Generator]) -> Column:
+    """The generators' matches: ``start``, ``end``, ``kind``, ``value`` and the text on either side.
 
     Spark reports no offsets of matches, so they are summed from the lengths of the matches and of
     the gaps between them. ``kind`` is a place in ``KINDS``.
     """
 
-    def located(values: Column, gaps: Column) -> Column:
+    def matches(generator: Generator) -> Column:
+        def with_gaps(values: Column) -> Column:
+            kind, gaps = F.lit(KINDS.index(generator.kind)), F.split(text, generator.pattern)
+            parts = F.struct(kind.alias("kind"), values.alias("values"), gaps.alias("gaps"))
+            return F.when(F.size(values) > 0, parts)
+
+        clues = [text.contains(clue) for clue in generator.clues] or [has_digit]
+        values = F.regexp_extract_all(text, F.lit(generator.pattern), 0)
+        return F.when(reduce(operator.or_, clues), let(values, with_gaps))
+
+    def located(parts: Column) -> Column:
+        values, gaps = parts["values"], parts["gaps"]
+
         def describe(end: Column, i: Column) -> Column:
             return F.struct(
                 (end - F.length(values[i])).alias("start"),
                 end.alias("end"),
-                F.lit(KINDS.index(generator.kind)).alias("kind"),
+                parts["kind"].alias("kind"),
                 values[i].alias("value"),
                 F.right(gaps[i], F.lit(_CONTEXT)).alias("before"),
                 F.left(gaps[i + 1], F.lit(_CONTEXT)).alias("after"),
@@ -142,13 +151,18 @@ def candidates(text: Column, has_digit: Column, generator: Generator) -> Column:
         steps = F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))
         return F.transform(running(steps, operator.add), describe)
 
-    def with_gaps(values: Column) -> Column:
-        gaps = F.split(text, generator.pattern)
-        return F.when(F.size(values) > 0, let(gaps, lambda bound: located(values, bound)))
+    found = F.filter(F.array(*map(matches, generators)), lambda parts: parts.isNotNull())
+    return F.flatten(F.transform(found, located))
 
-    clues = [text.contains(clue) for clue in generator.clues] or [has_digit]
-    matches = let(F.regexp_extract_all(text, F.lit(generator.pattern), 0), with_gaps)
-    return F.coalesce(F.when(reduce(operator.or_, clues), matches), F.array())
+
+def passes_check(candidate: Column) -> Column:
+    """Whether a candidate of a base kind is what its format suggests."""
+    checks = {"ip": _is_ip, "card": _is_card, "phone": _is_phone}
+    outcomes = [
+        F.when(candidate["kind"] == KINDS.index(kind), check(candidate["value"]))
+        for kind, check in checks.items()
+    ]
+    return F.coalesce(*outcomes, F.lit(True))
 
 
 def features(candidate: Column) -> Column:
