@@ -1,4 +1,4 @@
-"""How well a detector's boxes agree with those that reviewers drew."""
+"""How well a detector's boxes agree with those drawn by hand."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ def detection_accuracy(
 ) -> DataFrame:
     """Per class: its ``marks``, ``detections``, ``hits``, precision, recall and average precision.
 
-    ``photos`` have ``marks``, null if nobody reviewed them, and ``replies`` have located ``boxes``.
+    ``photos`` have ``marks``, null if nobody looked, and ``replies`` have located ``boxes``.
     In its image's order, each box takes the free mark of its class that it overlaps most, by
     intersection over union. Marks that are incomplete or have no area are ignored.
     """
@@ -27,8 +27,8 @@ def detection_accuracy(
         has_area = (mark["x_max"] > mark["x_min"]) & (mark["y_max"] > mark["y_min"])
         return has_area & mark["class_id"].isNotNull()
 
-    reviewed = photos.select("image_path", "marks").where(F.isnotnull("marks"))
-    images = reviewed.join(replies, "image_path", "left").select(
+    labelled = photos.select("image_path", "marks").where(F.isnotnull("marks"))
+    images = labelled.join(replies, "image_path", "left").select(
         F.filter("marks", is_drawn).alias("marks"),
         F.when(has_failed(), F.array()).otherwise(F.col("boxes")).alias("boxes"),
     )

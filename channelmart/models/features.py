@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from channelmart.functions.text import distinct_terms
 
 # However many terms there are, they share this many hash buckets.
-BUCKETS = 2**16
+_BUCKETS = 2**16
 
 
 def term_bag() -> Column:
@@ -20,10 +20,9 @@ def term_bag() -> Column:
 
 
 def bucket_of(term: Column) -> Column:
-    return F.pmod(F.xxhash64(term), F.lit(BUCKETS)).cast("string")
+    return F.pmod(F.xxhash64(term), F.lit(_BUCKETS)).cast("string")
 
 
-def encode(bags: DataFrame, buckets: Sequence[str]) -> DataFrame:
-    """Add ``features``, the number of each bag's terms in each of the buckets in use."""
-    encoder = CountVectorizerModel.from_vocabulary(list(buckets), "buckets", "features")
-    return encoder.transform(bags.withColumn("buckets", F.transform("terms", bucket_of)))
+def encode(bags: DataFrame, in_use: Sequence[str]) -> DataFrame:
+    """Add ``features``: how often each of the buckets in use is among a row's ``buckets``."""
+    return CountVectorizerModel.from_vocabulary(list(in_use), "buckets", "features").transform(bags)

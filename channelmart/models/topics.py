@@ -41,7 +41,8 @@ def post_topics(posts: DataFrame, topics: int = 16, seed: int = 1) -> DataFrame:
 
     scale = Vectors.dense([1 if row.is_telling else _BOILERPLATE_WEIGHT for row in buckets])
     weigher = ElementwiseProduct(scalingVec=scale, inputCol="features", outputCol="weighted")
-    documents = weigher.transform(encode(bags, [row.bucket for row in buckets]))
+    hashed = bags.withColumn("buckets", F.transform("terms", bucket_of))
+    documents = weigher.transform(encode(hashed, [row.bucket for row in buckets]))
     model = LDA(
         featuresCol="weighted",
         k=topics,

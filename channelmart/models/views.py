@@ -8,13 +8,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelmart.functions.times import day_of_week, instant, utc_day, utc_hour
-from channelmart.models.features import BUCKETS, term_bag
+from channelmart.models.features import bucket_of, encode, term_bag
 from channelmart.session import materialize
 
 _ITERATIONS = 25
@@ -31,7 +30,8 @@ def predict_views(posts: DataFrame, train_before: datetime) -> DataFrame:
     """
     is_early = (F.col("message_date") < instant(train_before)).alias("is_early")
     post = ["raw_id", "channel_name", "message_id", "views"]
-    bags = materialize(posts.select(*post, is_early, _circumstances(), term_bag()))
+    buckets = F.concat(_circumstances(), F.transform(term_bag(), bucket_of)).alias("buckets")
+    bags = materialize(posts.select(*post, is_early, buckets))
     early, later = bags.where("is_early"), bags.where("NOT is_early")
 
     log_views = F.log1p("views")
@@ -51,7 +51,10 @@ def predict_views(posts: DataFrame, train_before: datetime) -> DataFrame:
         ridge = LinearRegression(
             solver="l-bfgs", maxIter=_ITERATIONS, regParam=_PRIOR_POSTS / examples.count() + 0.05
         )
-        later = ridge.fit(_with_features(training)).transform(_with_features(later))
+        in_use = sorted(
+            row[0] for row in examples.select(F.explode("buckets")).distinct().collect()
+        )
+        later = ridge.fit(encode(training, in_use)).transform(encode(later, in_use))
     else:
         later = later.withColumn("prediction", F.lit(0.0))
     predicted = F.greatest(F.col("level") + F.col("prediction"), F.lit(0.0))
@@ -60,22 +63,13 @@ def predict_views(posts: DataFrame, train_before: datetime) -> DataFrame:
     )
 
 
-def _with_features(bags: DataFrame) -> DataFrame:
-    """Hash every term into a bucket. The circumstances have buckets of their own."""
-    names = ["circumstances", "terms"]
-    for name in names:
-        bags = HashingTF(numFeatures=BUCKETS, inputCol=name, outputCol=f"of_{name}").transform(bags)
-    joiner = VectorAssembler(inputCols=[f"of_{name}" for name in names], outputCol="features")
-    return joiner.transform(bags)
-
-
 def _circumstances() -> Column:
-    """When and how a post appeared."""
+    """When and how a post appeared, as buckets that no term falls into."""
     return F.array(
         F.concat(F.lit("photo="), "has_media"),
         F.concat(F.lit("hour="), utc_hour("message_date")),
         F.concat(F.lit("day="), day_of_week(utc_day("message_date"))),
-    ).alias("circumstances")
+    )
 
 
 def prediction_errors(predictions: DataFrame) -> DataFrame:

@@ -34,8 +34,8 @@ class HotKeys:
         limit = hot_group_rows(rows.sparkSession)
         rate = min(1.0, _SIGHTINGS_OF_HOT_KEY / limit)
         sizes = rows.select(*keys).sample(fraction=rate, seed=0).groupBy(*keys).count()
-        hot = sizes.where(F.col("count") >= limit * rate).select(*keys)
-        self._hot = None if hot.isEmpty() else materialize(hot)
+        hot = materialize(sizes.where(F.col("count") >= limit * rate).select(*keys))
+        self._hot = None if hot.isEmpty() else hot
 
     def __bool__(self) -> bool:
         return self._hot is not None

@@ -18,8 +18,8 @@ from channelmart.tables import DETECTOR_CLASSES, DETECTOR_NETWORK, LABELLED_PHOT
 def pretrained_object_detection(
     spark: SparkSession, source: Source, fallback: Decoder | None = None
 ) -> DataFrame:
-    """Every box that the network finds in the stored and the reviewed photos, with its edges."""
-    stores = (read_images(spark, source), _reviewed_photos(spark, source))
+    """Every box that the network finds in the stored and the labelled photos, with its edges."""
+    stores = (read_images(spark, source), _labelled_photos(spark, source))
     photos = DataFrame.union(*(store.select("image_path", "file_bytes") for store in stores))
     root, classes = trial_warehouse(spark, source).root, read(spark, source, DETECTOR_CLASSES)
     return list_objects(photos, root, _detector(spark, source, fallback), classes, as_of(source))
@@ -28,13 +28,13 @@ def pretrained_object_detection(
 def detection_accuracy(
     spark: SparkSession, source: Source, fallback: Decoder | None = None
 ) -> DataFrame:
-    """The network's precision, recall and average precision per class, by the reviewers' boxes."""
-    photos = _reviewed_photos(spark, source).where(F.isnotnull("marks"))
+    """The network's precision, recall and average precision per class, by hand-drawn boxes."""
+    photos = _labelled_photos(spark, source).where(F.isnotnull("marks"))
     replies = _detector(spark, source, fallback)(photos)
     return accuracy.detection_accuracy(photos, replies, read(spark, source, DETECTOR_CLASSES))
 
 
-def _reviewed_photos(spark: SparkSession, source: Source) -> DataFrame:
+def _labelled_photos(spark: SparkSession, source: Source) -> DataFrame:
     is_image = has_extension(F.col("image_path"), IMAGE_EXTENSIONS)
     return read(spark, source, LABELLED_PHOTOS).where(is_image)
 
