@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from channelmart.llm.batches import binaries, bytes_of, offsets_of, slices
+from channelmart.llm.batches import binaries, bytes_of, offsets_of, text_slices
 from channelmart.llm.bin_evolution import Island
 from channelmart.llm.columns import text_or_empty
-from channelmart.llm.tokens import END_ID, ID_TYPE, Encoder
+from channelmart.llm.tokens import BYTES_PER_CALL, END_ID, ID_TYPE, shared_encoder
 from channelmart.operators.ordering import with_position
 from channelmart.session import materialize, shuffle_tasks
 
@@ -51,13 +51,11 @@ def cut_pieces(
     ``ids``. All pieces but a document's first are full. Every row is a document, whether its id is
     null or repeated. A null or empty text is just the end id. Other columns are ignored.
     """
+    encoder = shared_encoder(documents.sparkSession, tokenizer, end_id)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for batch in batches:
-            encoder = encoder or Encoder(tokenizer, end_id)
-            for part in slices(batch["text"]):
-                yield _pieces(batch["doc_id"][part], encoder.encode(batch["text"][part]), capacity)
+        for rows in text_slices(batches, BYTES_PER_CALL):
+            yield _pieces(rows["doc_id"], encoder().encode(rows["text"]), capacity)
 
     texts = documents.select(F.col("doc_id").cast("bigint"), text_or_empty())
     return texts.mapInArrow(cut, _PIECES)

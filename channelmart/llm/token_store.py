@@ -30,10 +30,10 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from channelmart.llm.batches import slices
+from channelmart.llm.batches import text_slices
 from channelmart.llm.columns import text_or_empty
 from channelmart.llm.sampling import bounded_sample
-from channelmart.llm.tokens import END_ID, ID_TYPE, Encoder
+from channelmart.llm.tokens import BYTES_PER_CALL, END_ID, ID_TYPE, Encoder, shared_encoder
 from channelmart.operators.ordering import with_position
 from channelmart.session import shuffle_tasks
 from channelmart.sources.folders import Folder
@@ -82,11 +82,11 @@ def write_token_store(
     files.create_dir(f"{root}/shards")
     with files.open_output_stream(f"{root}/dictionary.zstd", compression=None) as file:
         file.write(dictionary)
+    encoder = shared_encoder(spark, tokenizer, end_id)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is not None:
-            encoder = Encoder(tokenizer, end_id)
-            yield from _write_shard(chain([first], batches), address, encoder, dictionary, level)
+            yield from _write_shard(chain([first], batches), address, encoder(), dictionary, level)
 
     # A prefix orders texts as the whole does, and keeps the sample of range bounds small.
     ranged = texts.repartitionByRange(shuffle_tasks(texts), "doc_id", F.left("text", F.lit(64)))
@@ -158,7 +158,7 @@ def _write_shard(
     tokens_written = 0
     with files.open_output_stream(f"{root}/shards/{name}") as file:
         file.write(struct.pack(_HEADER, _MAGIC, width, hashlib.sha256(dictionary).digest()))
-        for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
+        for rows in text_slices(batches, BYTES_PER_CALL):
             serialized = _serialize(encoder, rows["text"])
             frames = [compressor.compress(ids) for ids in serialized]
             n_bytes = np.array([len(frame) for frame in frames])

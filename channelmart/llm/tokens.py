@@ -8,31 +8,48 @@ from __future__ import annotations
 
 import json
 import os
-from itertools import chain, pairwise
+from collections.abc import Callable
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from channelmart.llm.batches import binaries, bytes_of, offsets_of
 
 ID_TYPE = np.dtype("<u4")
 END_ID = 0
+# Each call looks through the remembered words once, so it should bring plenty of text.
+BYTES_PER_CALL = 8 * 2**20
 
-_REMEMBERED_WORDS = 500_000
-_WORDS_PER_CALL = 128
+_REMEMBERED_WORDS = 1_000_000
+_WORDS_PER_TEXT = 128
 _SPACE = ord(" ")
 # The first bytes of UTF-8 characters that cannot be white space.
 _IS_VISIBLE = np.isin(np.arange(256), [*range(_SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3], invert=True)
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
-    """The definition of a tokenizer. It is sent with the tasks, so executors need no file."""
+    """The definition of a tokenizer. It is broadcast, so executors need no file."""
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
+def shared_encoder(spark: SparkSession, definition: str, end_id: int) -> Callable[[], Encoder]:
+    """Gives the tasks that a Python worker runs in turn one encoder, with the words it has met."""
+    shared = spark.sparkContext.broadcast({"definition": definition})
+
+    def encoder() -> Encoder:
+        # A worker keeps the value of a broadcast for as long as its tasks use it.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"], end_id)
+        return shared.value["encoder"]
+
+    return encoder
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives without special tokens, followed by an end id.
 
@@ -48,7 +65,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._end = pa.scalar(np.array([end_id], ID_TYPE).tobytes(), pa.large_binary())
         self._cuts_at_spaces = _cuts_at_spaces(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._words = self._word_ids = pa.array([], pa.large_binary())
 
         vocabulary = self._tokenizer.get_vocab()
         self.largest_id = max(end_id, *vocabulary.values())
@@ -67,32 +84,26 @@ class Encoder:
 
     def _encode_by_words(self, texts: pa.Array) -> pa.Array:
         data, text_offsets = bytes_of(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == _SPACE) & _IS_VISIBLE[data[1:]]
+        is_cut = _safe_cuts(data)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
-        words = pc.dictionary_encode(binaries(data, cuts))
-
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        self._learn([word for word in distinct if word not in self._known])
-        encoded = pa.array([self._known[word] for word in distinct], pa.large_binary())
-        ids, word_offsets = bytes_of(encoded.take(words.indices))
-        return binaries(ids, word_offsets[np.searchsorted(cuts, text_offsets)])
 
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode many words per call, and part the ids again by the bytes that they spell."""
-        data, offsets = bytes_of(pa.array([*words, b"  "], pa.large_binary()))
-        starts, sizes = offsets[:-2], np.diff(offsets[:-1])
-        can_follow = (data[starts] == _SPACE) & _IS_VISIBLE[data[starts + 1]] & (sizes > 1)
-        can_follow[::_WORDS_PER_CALL] = False
-        calls = pairwise([*np.flatnonzero(~can_follow).tolist(), len(words)])
-        ids = self._ids([b"".join(words[first:end]).decode() for first, end in calls])
+        # The words met first are the frequent ones, so those are the ones to remember.
+        known, known_ids = self._words[:_REMEMBERED_WORDS], self._word_ids[:_REMEMBERED_WORDS]
+        words = pc.dictionary_encode(pa.concat_arrays([known, binaries(data, cuts)]))
+        self._words = words.dictionary
+        self._word_ids = pa.concat_arrays([known_ids, self._each_of(self._words[len(known) :])])
+        ids, word_offsets = bytes_of(self._word_ids.take(words.indices[len(known) :]))
+        return binaries(ids, word_offsets[np.searchsorted(cuts, text_offsets)])
 
+    def _each_of(self, words: pa.Array) -> pa.Array:
+        """Encode many words as one text, and part the ids again by the bytes that they spell."""
+        data, offsets = bytes_of(words)
+        can_follow = _safe_cuts(data)[offsets] & (np.diff(offsets, append=0) > 1)
+        can_follow[::_WORDS_PER_TEXT] = False
+        ids = self._ids(binaries(data, offsets[~can_follow]).cast(pa.large_string()).to_pylist())
         spelled = offsets_of(self._token_bytes[ids])
-        cuts, packed = np.searchsorted(spelled, offsets[:-1]) * ID_TYPE.itemsize, ids.tobytes()
-        self._known.update(zip(words, (packed[a:b] for a, b in pairwise(cuts.tolist()))))
+        return binaries(ids, np.searchsorted(spelled, offsets) * ID_TYPE.itemsize)
 
     def _ids(self, texts: list[str]) -> np.ndarray:
         encode = self._tokenizer.encode_batch_fast
@@ -100,6 +111,13 @@ class Encoder:
         return np.fromiter(chain.from_iterable(ids), ID_TYPE)
 
 
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """For every offset up to the end, whether a space and a visible character stand there."""
+    is_safe = np.zeros(len(data) + 1, bool)
+    is_safe[:-2] = (data[:-1] == _SPACE) & _IS_VISIBLE[data[1:]]
+    return is_safe
+
+
 def _cuts_at_spaces(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     return (
