@@ -12,6 +12,8 @@ NO_EDGE = -1
 
 _BATCH = 512
 _ENTRY_POINTS = 64
+# Few enough for the vectors of one step to stay in the processor's cache.
+_QUERIES_TOGETHER, _EXPANSIONS_PER_STEP = 64, 4
 # A beam entry packs a score, a point and whether it was expanded, so one sort orders the beam.
 _NOTHING = np.iinfo(np.int64).max
 
@@ -55,29 +57,34 @@ def beam_search(
 ) -> np.ndarray:
     """The ``width`` points of largest inner product that each query finds, best first.
 
-    All queries advance together: each expands the best point of its beam that it has not
-    expanded yet, until there is none.
+    All queries advance together: each expands the best few points of its beam that it has not
+    expanded yet, until there are none. Only points that it has not seen are scored.
     """
-    if len(queries) > _BATCH:
-        batches = np.array_split(queries, -(-len(queries) // _BATCH))
+    if len(queries) > _QUERIES_TOGETHER:
+        batches = np.array_split(queries, -(-len(queries) // _QUERIES_TOGETHER))
         return np.vstack([beam_search(points, edges, entries, batch, width) for batch in batches])
 
     seen = np.zeros((len(queries), len(points) + 1), bool)
     seen[:, entries] = seen[:, NO_EDGE] = True
+    seen, first_cells = seen.ravel(), np.arange(0, seen.size, seen.shape[1])[:, None]
     beams = np.full((len(queries), width), _NOTHING)
     beams = _merged(beams, _beam_entries(queries @ points[entries].T, entries))
-    active = np.arange(len(queries))
-    while len(active):
-        place = (beams[active] & 1).argmin(axis=1)
-        is_open = (beams[active, place] & 1) == 0
-        active, place = active[is_open], place[is_open]
-        beams[active, place] |= 1
-        neighbours = edges[_points_of(beams[active, place])]
-        is_known = seen[active[:, None], neighbours]
-        seen[active[:, None], neighbours] = True
-        products = np.matvec(points.take(neighbours, axis=0), queries[active])
-        offers = np.where(is_known, _NOTHING, _beam_entries(products, neighbours))
-        beams[active] = _merged(beams[active], offers)
+    while not (beams & 1).all():
+        found = []
+        for _ in range(_EXPANSIONS_PER_STEP):
+            place = (beams & 1).argmin(axis=1)
+            rows = np.flatnonzero(beams[np.arange(len(beams)), place] & 1 == 0)
+            beams[rows, place[rows]] |= 1
+            cells = (first_cells[rows] + edges[_points_of(beams[rows, place[rows]])]).ravel()
+            found.append(cells[~seen[cells]])
+            seen[found[-1]] = True
+        rows, neighbours = np.divmod(np.sort(np.concatenate(found)), len(points) + 1)
+        counts = np.bincount(rows, minlength=len(queries))
+        is_offer = np.arange(counts.max()) < counts[:, None]
+        offered = np.zeros(is_offer.shape, np.int64)
+        offered[is_offer] = neighbours
+        products = np.matvec(points.take(offered, axis=0), queries)
+        beams = _merged(beams, np.where(is_offer, _beam_entries(products, offered), _NOTHING))
     return np.where(beams == _NOTHING, NO_EDGE, _points_of(beams))
 
 
