@@ -25,7 +25,8 @@ END_ID = 0
 # Each call looks through the remembered words once, so it should bring plenty of text.
 BYTES_PER_CALL = 8 * 2**20
 
-_REMEMBERED_WORDS = 1_000_000
+# With a call's new words this stays below the size at which Arrow's hash table quadruples.
+_REMEMBERED_WORDS = 700_000
 _WORDS_PER_TEXT = 128
 _SPACE = ord(" ")
 # The first bytes of UTF-8 characters that cannot be white space.
