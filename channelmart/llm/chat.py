@@ -55,7 +55,8 @@ def collapse_snapshots(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFr
 
     whole = prefixes.where("is_last").groupBy(*_LANES).agg(F.min("conv_id").alias("conv_id"))
     continued = prefixes.where("NOT is_last").select(*_LANES).distinct()
-    maximal = materialize(whole.join(continued, _LANES, "anti").select("conv_id"))
+    # Written first, or Spark would join before it merges the many copies of one conversation.
+    maximal = materialize(materialize(whole).join(continued, _LANES, "anti").select("conv_id"))
     kept = prefixes.select(*_TURN_KEY, "position").join(maximal, "conv_id", "semi")
     return logged.dropDuplicates(_TURN_KEY).join(kept, _TURN_KEY).select(
         "conv_id", "position", "role", "text"
