@@ -70,7 +70,10 @@ def search_matches(
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.octet_length("text"))))
         .withColumn("anchor", F.explode(anchors_at(F.col("start"))))
     )
-    before_anchor = F.expr("substring_index(text, string(anchor), 1)")
+    # Only an anchor's first place counts. The test names the search's own copy of the anchor, or
+    # Spark would move it before the join and run it at every byte.
+    anchored = anchored.withColumn("sought", F.col("anchor").cast("string"))
+    before_anchor = F.expr("substring_index(text, sought, 1)")
     is_match = (
         (F.octet_length(before_anchor) == F.col("start"))
         & F.contains("text", "literal")
