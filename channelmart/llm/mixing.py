@@ -117,18 +117,21 @@ def leaf_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
         is_wanted &= _weight(F.slice("path", 1, depth), depth, recipe) > 0
     supply = F.when(is_wanted, F.floor(F.col("available") * recipe.max_epochs)).otherwise(0)
 
-    total = F.floor(F.sum("available") * recipe.share)
-    total = total if recipe.tokens is None else F.max(F.lit(recipe.tokens))
-    budgets = leaves.agg(F.array().cast("array<string>"), total.cast("bigint"))
-    for depth in range(1, len(_LEVELS) + 1):
+    def nodes_at(depth: int) -> DataFrame:
         nodes = leaves.groupBy(F.slice("path", 1, depth).alias("node"))
-        children = nodes.agg(F.sum(supply).alias("supply")).where("supply > 0").withColumns(
+        return nodes.agg(F.sum(supply).alias("supply")).where("supply > 0").withColumns(
             {
                 "parent": F.slice("node", 1, depth - 1),
                 "weight": _weight(F.col("node"), depth, recipe),
             }
         )
-        budgets = _share_out(children.join(budgets.toDF("parent", "to_share"), "parent"))
+
+    total = recipe.tokens
+    if total is None:
+        total = leaves.agg(F.floor(F.sum("available") * recipe.share)).first()[0]
+    budgets = _share_out(nodes_at(1).withColumn("to_share", F.lit(total).cast("bigint")))
+    for depth in range(2, len(_LEVELS) + 1):
+        budgets = _share_out(nodes_at(depth).join(budgets.toDF("parent", "to_share"), "parent"))
     return leaves.join(budgets.toDF("path", "budget"), "path", "left").fillna(0, "budget")
 
 

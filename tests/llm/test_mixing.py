@@ -31,6 +31,13 @@ def test_budgets_follow_weights_and_shortages_stay_near(spark, recipe, expected)
     assert found == dict(zip(AVAILABLE, expected))
 
 
+def test_budgets_flow_down_without_a_cross_join(spark, capsys):
+    leaves = table(spark, "path array<string>, available bigint", [(["web", "en", "a"], 10)])
+    leaf_budgets(leaves, Recipe()).explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "NestedLoop" not in plan and "Cartesian" not in plan
+
+
 def test_leaves_take_a_seeded_prefix_of_their_epochs(spark):
     rows = [(n, "w " * (1 + n % 9), "en", "big" if n >= 18 else "small") for n in range(900)]
     corpus, recipe = documents(spark, rows), Recipe(tokens=400, max_epochs=3)
