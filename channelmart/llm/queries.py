@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelmart.llm import chat, graph_search, licenses, mixing, packing, pii, quality, token_store
+from channelmart.llm.clustering import KMeans, cluster_vectors
+from channelmart.llm.collocations import mine_collocations
+from channelmart.llm.columns import constant
 from channelmart.llm.grid_join import grid_join
 from channelmart.llm.jaccard_join import jaccard_join
+from channelmart.llm.line_dedup import drop_repeated_lines
 from channelmart.llm.pii_candidates import BASE_KINDS
 from channelmart.llm.pii_examples import made_up_examples
 from channelmart.llm.tokens import ID_TYPE, read_tokenizer
@@ -122,3 +128,124 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     embeddings = read(spark, folder, "embeddings")
     asking = embeddings.where(F.col("vec_id") % 20 == 0)
     return graph_search.search(graph_search.build_index(embeddings), asking, k=20)
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many common lines each document loses, and a digest of the text that it keeps."""
+    cleaned = drop_repeated_lines(read(spark, folder, "documents").select("doc_id", "text"))
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
+
+
+def _ascii_lower_sql(text: str) -> str:
+    return f"translate({text}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+
+_BARE_LINE_SQL = r"regexp_replace(line, '^[ \t-\r]+|[ \t-\r]+$', '', 'g')"
+DEDUPLICATED_LINES_SQL = f"""
+WITH lines AS (
+    SELECT *, {_ascii_lower_sql(_BARE_LINE_SQL)} AS key
+    FROM (
+        SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
+        FROM (SELECT doc_id, split(coalesce(text, ''), chr(10)) AS parts FROM documents)
+    )
+), common AS (
+    SELECT key, max(doc_id) AS keeper FROM lines
+    WHERE length(key) >= 20 GROUP BY key HAVING count(DISTINCT doc_id) >= 3
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (doc_id <> keeper) AS n_dropped,
+       sha256(coalesce(
+           string_agg(line, chr(10) ORDER BY place) FILTER (doc_id = coalesce(keeper, doc_id)), ''
+       )) AS kept_sha256
+FROM lines LEFT JOIN common USING (key) GROUP BY doc_id
+"""
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's cluster of eight, with the inertias and a digest of the final centroid."""
+    found = cluster_vectors(read(spark, folder, "embeddings"), KMeans(dimensions=64, seed=3))
+    digests = [sha256(",".join(map(str, point)).encode()).hexdigest() for point in found.centroids]
+    digest = constant(digests, "array<string>")[F.col("cluster")]
+    return found.with_inertia().withColumn("centroid_sha256", digest)
+
+
+def _assignment_sql(step: int) -> str:
+    return f"""
+    members_{step} AS MATERIALIZED (
+        SELECT vec_id, cluster, sum((x - centre) * (x - centre))::BIGINT AS distance
+        FROM points JOIN centroids_{step} USING (axis) GROUP BY vec_id, cluster
+        QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+    )"""
+
+
+def _iteration_sql(step: int) -> str:
+    return f"""{_assignment_sql(step)},
+    centroids_{step + 1} AS MATERIALIZED (
+        SELECT cluster, axis, coalesce((total - (total % n + n) % n) // n, centre)::BIGINT AS centre
+        FROM centroids_{step} LEFT JOIN (
+            SELECT cluster, axis, sum(x) AS total, count(*) AS n
+            FROM points JOIN members_{step} USING (vec_id) GROUP BY ALL
+        ) USING (cluster, axis)
+    )"""
+
+
+VECTOR_CLUSTERS_SQL = f"""
+WITH points AS MATERIALIZED (
+    SELECT vec_id, generate_subscripts(embedding, 1) AS axis,
+           floor(1024 * unnest(embedding)::DOUBLE)::BIGINT AS x
+    FROM embeddings
+    WHERE len(embedding) = 64 AND len([x for x in embedding if isfinite(x)]) = 64
+), centroids_0 AS MATERIALIZED (
+    SELECT (dense_rank() OVER (ORDER BY sha256('3:' || vec_id)) - 1)::INT AS cluster,
+           axis, x AS centre
+    FROM points QUALIFY cluster < 8
+), {",".join(map(_iteration_sql, range(10)))}, {_assignment_sql(10)}
+SELECT vec_id, cluster, distance,
+       (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+       (sum(distance) OVER ())::BIGINT AS inertia, centroid_sha256
+FROM members_10 JOIN (
+    SELECT cluster, sha256(string_agg(centre::VARCHAR, ',' ORDER BY axis)) AS centroid_sha256
+    FROM centroids_10 GROUP BY cluster
+) USING (cluster)
+"""
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to four words."""
+    return mine_collocations(read(spark, folder, "documents"))
+
+
+PHRASE_COLLOCATIONS_SQL = rf"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^ \t]+') AS words
+    FROM (
+        SELECT coalesce(lang, 'und') AS lang,
+               unnest(regexp_split_to_array({_ascii_lower_sql("text")}, '[.,;:!?\n-\r]')) AS piece
+        FROM documents
+    )
+), windows AS (
+    SELECT lang, unnest([words[i:i + 3] for i in range(1, len(words) + 1)]) AS ahead FROM pieces
+), counts AS MATERIALIZED (
+    SELECT lang, ahead[:size] AS words, count(*) AS a
+    FROM windows, range(1, 5) sizes(size) WHERE size <= len(ahead) GROUP BY ALL HAVING a >= 30
+), scored AS (
+    SELECT whole.*, head.a AS l, tail.a AS r,
+           (2000000::HUGEINT * whole.a // (head.a + tail.a))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS cut FROM counts) whole
+    JOIN counts head ON head.lang = whole.lang AND head.words = whole.words[:cut]
+    JOIN counts tail ON tail.lang = whole.lang AND tail.words = whole.words[cut + 1:]
+    QUALIFY row_number() OVER (PARTITION BY whole.lang, whole.words ORDER BY score, cut) = 1
+), nested AS (
+    SELECT lang, counts.words[low:high] AS words, max(a) AS longer
+    FROM counts, range(1, 5) lows(low), range(1, 5) highs(high)
+    WHERE low < high AND high <= len(counts.words) AND high - low + 1 < len(counts.words)
+    GROUP BY 1, 2
+), spelled AS (
+    SELECT *, array_to_string(words, ' ') AS phrase FROM scored LEFT JOIN nested USING (lang, words)
+    WHERE 100 * coalesce(longer, 0) < 80 * a
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM spelled JOIN (SELECT lang, count(*) AS n FROM windows GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""
