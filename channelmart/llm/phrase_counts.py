@@ -82,7 +82,7 @@ class _Tally(NamedTuple):
 
 
 def count_phrases(
-    documents: DataFrame, max_words: int = 4, min_count: int = 1, phrases_in_memory: int = 2**20
+    documents: DataFrame, max_words: int = 4, min_count: int = 1, phrases_in_memory: int = 2**19
 ) -> DataFrame:
     """The ``lang``, ``phrase``, ``size`` and ``count`` of the phrases of up to ``max_words``.
 
@@ -90,7 +90,7 @@ def count_phrases(
     lower-cased. Every occurrence counts, overlapping ones too, and phrases that occur less than
     ``min_count`` times in a language are left out. The empty phrase has the number of all words.
 
-    ``phrases_in_memory`` sizes tries and partitions, at about 300 bytes a phrase, and does not
+    ``phrases_in_memory`` sizes tries and partitions, at about 400 bytes a phrase, and does not
     affect the result. Raise it for a large corpus, whose runs would otherwise be short.
 
     A null text has no words, a null language is ``und``, and repeated rows each count. Texts of
@@ -100,7 +100,9 @@ def count_phrases(
         raise ValueError("max_words and min_count must be positive, and phrases_in_memory from 16")
     language = F.coalesce(F.make_valid_utf8("lang"), F.lit(UNKNOWN_LANGUAGE)).alias("lang")
     text_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    needed = math.ceil(text_bytes / _TEXT_BYTES_PER_PHRASE / phrases_in_memory)
+    # A merge needs no trie, and so has room for more phrases.
+    per_partition = 2 * phrases_in_memory
+    needed = math.ceil(text_bytes / _TEXT_BYTES_PER_PHRASE / per_partition)
     tasks = max(shuffle_tasks(documents), math.ceil(needed / _PARTITIONS_PER_TASK))
     partitions = tasks * _PARTITIONS_PER_TASK
 
@@ -109,7 +111,7 @@ def count_phrases(
             yield from _runs(_subtrees(windows), partitions)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for merged in _merged_partitions(batches, 2 * phrases_in_memory):
+        for merged in _merged_partitions(batches, per_partition):
             for found in (merged.totals(max_words - 1), merged.at_least(max_words)):
                 yield _spelled(found.take(np.flatnonzero(found.counts >= min_count)))
 
@@ -117,7 +119,8 @@ def count_phrases(
     runs = documents.select(language, text_or_empty()).mapInArrow(
         spill, f"partition bigint, words binary, counts binary, {levels}"
     )
-    gathered = runs.repartition(tasks, "partition").sortWithinPartitions("partition")
+    task = (F.col("partition") % tasks).cast("int")
+    gathered = runs.repartitionById(tasks, task).sortWithinPartitions("partition")
     return gathered.mapInArrow(merge, "lang string, phrase string, size int, count bigint")
 
 
