@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource
 
 from channelmart.sources.folders import TemporaryFolder
 
@@ -32,6 +35,8 @@ _SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Without this, a Python source that is to catch up ends after replaying an unfinished batch.
+    "spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true",
 }
 
 _SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
@@ -96,5 +101,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def ship_with_tasks(module: str) -> None:
+    """Have tasks carry what they use of a module, so that executors need not install it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
+def registered(spark: SparkSession, source: type[DataSource]) -> str:
+    """The format name of a Python data source, ready for use with this session in this thread."""
+    # Spark looks the name up in the thread's active session, not in that of the reader or writer.
+    spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
+    mark = f"spark.channelmart.registered.{source.name()}"
+    if spark.conf.get(mark, None) is None:
+        spark.dataSource.register(source)
+        spark.conf.set(mark, True)
+    return source.name()
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
