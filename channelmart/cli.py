@@ -12,6 +12,7 @@ from dataclasses import fields
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from channelmart.defaults import SEARCH_RESULTS
 from channelmart.operators import reports
@@ -27,7 +28,7 @@ from channelmart.sources.folders import Folder
 from channelmart.sources.lake import Layout
 from channelmart.sources.warehouse import Warehouse
 from channelmart.streaming.fetches import relay_fetches
-from channelmart.streaming.ingest import incremental_ingest, watch_images
+from channelmart.streaming.ingest import incremental_ingest, watch_images, watched_lake
 from channelmart.tables import DETECTOR_OUTPUTS, MARTS, STORED_TABLES
 
 # A command returns rows to show, whether its checks passed, or nothing.
@@ -47,6 +48,8 @@ _OPTIONS = {
     },
     "--rescore": {"action": "store_true", "help": "also score images that already have rows"},
     "--every": {"help": "keep running and look this often, such as '5 minutes'"},
+    "--announced": {"action": "store_true", "help": "list nothing, and load what is announced"},
+    "files": {"nargs": "*", "help": "paths below the lake; default: whatever a listing finds new"},
     "--csv": {"required": True, "help": "folder of detection CSV files"},
     "--into": {"required": True, "help": "folder for the columnar copy"},
     "--limit": {"type": int, "help": "number of results, 1 to 100"},
@@ -92,7 +95,17 @@ def _load_lake(spark: SparkSession, args: Namespace) -> None:
 def _stream_lake(spark: SparkSession, args: Namespace) -> None:
     """Load lake files as they land."""
     lake = lake_load.Lake(args.lake, args.layout)
-    incremental_ingest(spark, lake, args.warehouse, every=args.every).awaitTermination()
+    options = {"every": args.every, "announced": args.announced}
+    incremental_ingest(spark, lake, args.warehouse, **options).awaitTermination()
+
+
+def _announce(spark: SparkSession, args: Namespace) -> None:
+    """Tell the lake's stream which files have landed."""
+    watched = watched_lake(Warehouse(spark, args.warehouse), lake_load.Lake(args.lake))
+    if args.files:
+        watched.announce(spark.range(1).select(F.explode(F.lit(args.files))))
+    else:
+        watched.survey()
 
 
 def _relay(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -167,6 +180,12 @@ def _adopt(spark: SparkSession, args: Namespace) -> None:
     Warehouse(spark, args.warehouse).adopt(STORED_TABLES[args.table], args.parquet)
 
 
+def _index(spark: SparkSession, args: Namespace) -> None:
+    """Index the keys of the raw tables now, so that the next load need not."""
+    for index in (lake_load.MESSAGE_KEYS, enrichment.SCORED_PATHS):
+        index.catch_up(_existing(spark, args))
+
+
 def _compact_table(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a stored table as few large files."""
     upkeep.compact_table(spark, args.warehouse, STORED_TABLES[args.table], args.run_time)
@@ -224,7 +243,8 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "scheduled": (_scheduled, "--lake --images --detector --csv --warehouse"),
     "land": (_land, "--exports --channel-lists --landing [--warehouse]"),
     "load-lake": (_load_lake, "--lake --layout --warehouse"),
-    "stream-lake": (_stream_lake, "--lake --layout --every --warehouse"),
+    "stream-lake": (_stream_lake, "--lake --layout --every --announced --warehouse"),
+    "announce": (_announce, "--lake --warehouse files"),
     "relay": (_relay, "--exports --channel-lists --landing --warehouse"),
     "compact-lake": (_compact_lake, "--lake --layout --into"),
     "enrich": (_enrich, "--images --detector --rescore --csv --warehouse"),
@@ -238,6 +258,7 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "backfill": (_backfill, "--warehouse"),
     "prune-detections": (_prune, "--warehouse"),
     "adopt": (_adopt, "--warehouse table parquet"),
+    "index": (_index, "--warehouse"),
     "compact-table": (_compact_table, "--warehouse table"),
     "unused-folders": (_unused_folders, "--warehouse"),
     "top-terms": (_top_terms, "--warehouse --limit"),

@@ -34,6 +34,9 @@ NO_OBJECT = "none"
 IMAGE_ROOT = "data/raw/images"
 IMAGE_EXTENSIONS = ("jpg", "jpeg", "png", "webp")
 
+# The file endings in the lake that are loaded.
+LAKE_EXTENSIONS = ("json",)
+
 # The newest posts of a channel that are landed per day.
 POSTS_PER_FETCH = 100
 

@@ -17,8 +17,13 @@ _UNSAFE = r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]"""
 
 
 def has_extension(path: Column, extensions: Sequence[str]) -> Column:
-    """Whether the path has one of the endings, case included."""
-    return reduce(or_, (path.endswith(f".{extension}") for extension in extensions))
+    """Whether the path has one of the endings, case included. Without any, every path will do."""
+    return reduce(or_, [path.endswith(f".{extension}") for extension in extensions] or [F.lit(True)])
+
+
+def parent_folder(path: Column) -> Column:
+    """All before the last slash, which is nothing for a bare name."""
+    return F.left(path, F.length(path) - F.length(F.substring_index(path, "/", -1)) - 1)
 
 
 def channel_slug(channel_name: Column) -> Column:

@@ -1,15 +1,22 @@
-"""The per-image work around a pretrained single-stage detection network in ONNX format.
+"""The work around a pretrained single-stage detection network in ONNX format.
 
-The network takes one square RGB image, channels first and scaled to 0..1. It returns a column per
-candidate box: centre x, centre y, width, height, and then one score per class.
+The network takes square RGB images, channels first and scaled to 0..1. For each it returns a
+column per candidate box: centre x, centre y, width, height, and then one score per class.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import batched
+from typing import Any
 
 import numpy as np
 
+from channelmart.operators.inference import BatchModel
+from channelmart.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 _DEFAULT_SIDE = 640
 _PADDING = 114
 _MIN_SCORE = 0.25
@@ -19,22 +26,34 @@ _MAX_OVERLAP = 0.7
 Box = tuple[int, float, float, float, float, float]
 
 
-def load_network(weights: bytes) -> Callable[[np.ndarray], list[Box]]:
-    """A function from height x width x RGB pixels to the objects, located in those pixels."""
+def load_network(weights: bytes, decode: Callable[[Any], np.ndarray]) -> BatchModel:
+    """A model that locates objects in the height x width x RGB pixels that ``decode`` gives.
+
+    A network that was exported for a fixed number of images is given that many at a time.
+    """
     import onnxruntime
 
     options = onnxruntime.SessionOptions()
     options.intra_op_num_threads = 1  # Spark already runs a task per core.
     session = onnxruntime.InferenceSession(weights, options)
     feed = session.get_inputs()[0]
-    side = feed.shape[-1] if isinstance(feed.shape[-1], int) else _DEFAULT_SIDE
-
-    def find_objects(pixels: np.ndarray) -> list[Box]:
-        batch = letterbox(pixels, side).transpose(2, 0, 1)[np.newaxis] / np.float32(255)
-        found = distinct_objects(session.run(None, {feed.name: batch})[0][0].T)
-        return [(*box[:2], *in_image(box[2:], pixels.shape, side)) for box in found]
-
-    return find_objects
+    fixed_count, *_, side = (size if isinstance(size, int) else None for size in feed.shape)
+    side = side or _DEFAULT_SIDE
+
+    def prepare(image: Any) -> tuple[np.ndarray, Sequence[int]]:
+        pixels = decode(image)
+        return letterbox(pixels, side).transpose(2, 0, 1) / np.float32(255), pixels.shape
+
+    def find(prepared: list) -> Iterator[list[Box]]:
+        for some in batched(prepared, fixed_count or len(prepared)):
+            squares, shapes = zip(*some, strict=True)
+            spare = squares[:1] * ((fixed_count or 0) - len(squares))
+            outputs = session.run(None, {feed.name: np.stack(squares + spare)})[0]
+            for candidates, shape in zip(outputs[: len(shapes)], shapes, strict=True):
+                found = distinct_objects(candidates.T)
+                yield [(*box[:2], *in_image(box[2:], shape, side)) for box in found]
+
+    return BatchModel(prepare, find)
 
 
 def rgb_pixels(image: dict) -> np.ndarray:

@@ -3,30 +3,29 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from itertools import batched
 
 import numpy as np
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from channelmart.models import network
-from channelmart.operators.inference import Detector, Model, model_detector
+from channelmart.models.network import load_network, rgb_pixels
+from channelmart.models.webp import decode_webp
+from channelmart.operators.inference import IMAGES_PER_CALL, Detector, batch_detector
 from channelmart.operators.unions import union_all
 from channelmart.session import materialize, scratch_folder
-from channelmart.sources.walk import write_tree
+from channelmart.sources.folders import Folder
+from channelmart.sources.tree_writer import write_tree
 
 _MAX_NETWORK_BYTES = 2**30
 _MAX_CLASSES = 100_000
-# Spark's image source lists its files in one process, so it is given about this many at a time.
-_IMAGES_PER_SCAN = 200_000
+# Spark's image source lists its files in one process, so it is given so many folders at a time.
+_IMAGES_PER_FOLDER, _FOLDERS_PER_SCAN = 1_000, 200
 
 # From the bytes of a file to height x width x RGB pixels. It raises if it cannot read them.
 Decoder = Callable[[bytes], np.ndarray]
 
-# The helpers travel with the tasks, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(network)
-
 
 def read_weights(spark: SparkSession, path: str) -> bytes:
     """The bytes of a network file, from any file system that Spark reaches."""
@@ -41,59 +40,81 @@ def only_network(rows: DataFrame, column: str) -> bytes:
     return bytes(found[0])
 
 
-def network_detector(weights: bytes, classes: DataFrame, decode: Decoder) -> Detector:
+def network_detector(
+    weights: bytes, classes: DataFrame, decode: Decoder, batch_size: int = IMAGES_PER_CALL
+) -> Detector:
     """Score the bytes of each image where they are read, with the caller's decoder."""
-    load_model = _model_loader(classes.sparkSession, weights, decode)
-    return model_detector(load_model, _class_names(classes), located=True)
+    return _detectors(weights, classes, batch_size)(decode)
 
 
 def decoding_detector(
-    weights: bytes, classes: DataFrame, fallback: Decoder | None = None
+    weights: bytes,
+    classes: DataFrame,
+    fallback: Decoder | None = None,
+    batch_size: int = IMAGES_PER_CALL,
 ) -> Detector:
-    """Score images as Spark decodes them, which takes no imaging library for JPEG and PNG.
+    """Score JPEG, PNG and WebP images by their content, without a decoder from the caller.
 
-    What Spark cannot decode, such as WebP, goes to ``fallback``, and fails without one. Spark
-    decodes only files, so each distinct image that is asked for is first put in scratch space.
+    The images are read once, and equal ones are scored once. Spark decodes JPEG and PNG, but only
+    from files, so those are dealt out to scratch folders first. Whatever fails goes to
+    ``fallback``, if there is one.
     """
-    spark = classes.sparkSession
-    load_model = _model_loader(spark, weights, network.rgb_pixels)
-    score = model_detector(load_model, _class_names(classes), column="image", located=True)
-
-    def score_as_files(contents: DataFrame) -> DataFrame:
-        folder = scratch_folder(spark, "images")
-        write_tree(contents, folder)
-        name = F.substring_index("image.origin", "/", -1)
-        decoded = spark.read.format("image").load(folder)
-        return materialize(score(decoded.withColumn("image_path", name)))
+    detector = _detectors(weights, classes, batch_size)
 
     def detect(images: DataFrame) -> DataFrame:
         content = F.coalesce("file_bytes", F.lit(b""))
-        asked = images.select("image_path", F.sha2(content, 256), content)
-        asked = materialize(asked.toDF("asked_path", "image_path", "file_bytes"))
-        distinct = asked.drop("asked_path").dropDuplicates(["image_path"])
-        scans = max(math.ceil(asked.count() / _IMAGES_PER_SCAN), 1)
-        scan = F.pmod(F.hash("image_path"), F.lit(scans))
-        replies = union_all(score_as_files(distinct.where(scan == n)) for n in range(scans))
+        asked = images.select("image_path", F.sha2(content, 256), content, _suits_spark(content))
+        asked = materialize(asked.toDF("asked_path", "image_path", "file_bytes", "suits_spark"))
+
+        def distinct(some: DataFrame) -> DataFrame:
+            return some.select("image_path", "file_bytes").dropDuplicates(["image_path"])
+
+        scans = _decoded_by_spark(distinct(asked.where("suits_spark")), asked.count())
+        scored = [materialize(detector(rgb_pixels, "image")(scan)) for scan in scans]
+        others = detector(decode_webp)(distinct(asked.where("NOT suits_spark")))
+        replies = union_all([*scored, materialize(others)])
         if fallback:
-            scored = replies.where(F.isnull("error_text"))
-            others = distinct.join(scored, "image_path", "anti")
-            replies = scored.union(network_detector(weights, classes, fallback)(others))
-        answered = asked.drop("file_bytes").join(replies, "image_path", "left")
+            good = replies.where(F.isnull("error_text"))
+            replies = good.union(detector(fallback)(distinct(asked).join(good, "image_path", "anti")))
+        answered = asked.join(replies, "image_path", "left")
         return answered.select(F.col("asked_path").alias("image_path"), "boxes", "error_text")
 
     return detect
 
 
-def _model_loader(spark: SparkSession, weights: bytes, decode: Callable) -> Callable[[], Model]:
+def _suits_spark(content: Column) -> Column:
+    """Whether this is a JPEG or PNG with its end marker. Spark would fill up a cut-off JPEG."""
+    last_scan = F.substring_index(F.decode(content, "ISO-8859-1"), "\xff\xda", -1)
+    has_end = F.endswith(content, F.lit(b"\xff\xd9")) | last_scan.contains("\xff\xd9")
+    is_png = F.startswith(content, F.lit(b"\x89PNG")) & F.contains(content, F.lit(b"IEND\xaeB`\x82"))
+    return F.startswith(content, F.lit(b"\xff\xd8")) & has_end | is_png
+
+
+def _decoded_by_spark(images: DataFrame, at_most: int) -> Iterator[DataFrame]:
+    """Write images whose paths are plain names in one pass, and scan their folders in turn."""
+    spark = images.sparkSession
+    root, cores = scratch_folder(spark, "images"), spark.sparkContext.defaultParallelism
+    folders = max(math.ceil(at_most / _IMAGES_PER_FOLDER), 4 * cores)
+    path = F.concat_ws("/", F.pmod(F.hash("image_path"), F.lit(folders)), "image_path")
+    write_tree(images.select(path, "file_bytes"), root, whole_folders=True)
+    for names in batched(Folder(spark, root).names(), _FOLDERS_PER_SCAN):
+        decoded = spark.read.format("image").load([f"{root}/{name}" for name in names])
+        # Spark would give each task a few small files, and each task loads the network.
+        named = decoded.withColumn("image_path", F.substring_index("image.origin", "/", -1))
+        yield named.coalesce(cores)
+
+
+def _detectors(weights: bytes, classes: DataFrame, batch_size: int) -> Callable[..., Detector]:
+    """Makes a detector from a decoder and the column that it reads. All share one broadcast."""
     if len(weights) > _MAX_NETWORK_BYTES:
         raise ValueError("the network is too large to send to every executor")
-    shared = spark.sparkContext.broadcast(weights)
+    shared, names = classes.sparkSession.sparkContext.broadcast(weights), _class_names(classes)
 
-    def load_model() -> Model:
-        find_objects = network.load_network(shared.value)
-        return lambda image: find_objects(decode(image))
+    def detector(decode: Callable, column: str = "file_bytes") -> Detector:
+        options = {"column": column, "located": True, "batch_size": batch_size}
+        return batch_detector(lambda: load_network(shared.value, decode), names, **options)
 
-    return load_model
+    return detector
 
 
 def _class_names(classes: DataFrame) -> Mapping[int, str]:

@@ -7,6 +7,8 @@ A ``Detector`` turns images (``image_path``, ``file_bytes``) into one reply each
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import batched
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,49 +16,63 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from channelmart.operators.detections import has_failed
+from channelmart.session import ship_with_tasks
 from channelmart.tables import BOX_EDGES
 
+ship_with_tasks(__name__)
+
+IMAGES_PER_CALL = 32
+
 Detector = Callable[[DataFrame], DataFrame]
 
-# Given the bytes of one file, a model returns a (class id, confidence) per box, or raises.
-# A model that locates its boxes adds their four edges.
-Model = Callable[[bytes], Iterable[Sequence[float]]]
+# A (class id, confidence) for each box of one image. A model that locates them adds four edges.
+Boxes = Iterable[Sequence[float]]
+# From the bytes of one file to its boxes. It raises if it cannot score them.
+Model = Callable[[bytes], Boxes]
 
 
-def model_detector(
-    load_model: Callable[[], Model],
+class BatchModel(NamedTuple):
+    """A model in two steps, of which the costly one takes many images at once."""
+
+    prepare: Callable[[Any], Any]  # From one image to the model's input, such as a tensor.
+    find: Callable[[list], Iterable[Boxes]]  # From some inputs to the boxes of each, in order.
+
+
+def batch_detector(
+    load_model: Callable[[], BatchModel],
     class_names: Mapping[int, str] | None = None,
     *,
     column: str = "file_bytes",
     located: bool = False,
+    batch_size: int = IMAGES_PER_CALL,
 ) -> Detector:
-    """Score images with a model that each task loads once, when it meets its first image.
+    """Score ``batch_size`` images per call, with a model that a task loads at its first image.
 
-    Whatever the model raises on an image becomes that image's ``error_text``. A model that cannot
-    be loaded fails the job, since it would fail every image.
+    An image that cannot be prepared is left out of its call. If a call fails, each of its images
+    is tried alone, and what the model then raises becomes that image's ``error_text``. A model that
+    cannot be loaded fails the job, since it would fail every image.
     """
+    if batch_size < 1:
+        raise ValueError("batch_size must be positive")
     names = dict(class_names or {})
     numbers = dict.fromkeys(["confidence", *BOX_EDGES * located], pa.float64())
     box = pa.struct({"class_id": pa.int32(), "class_name": pa.utf8(), **numbers})
     reply = pa.schema({"image_path": pa.utf8(), "boxes": pa.list_(box), "error_text": pa.utf8()})
 
-    def described(class_id: int, *figures: float) -> tuple:
-        return int(class_id), names.get(class_id), *(float(figures[n]) for n in range(len(numbers)))
+    def described(boxes: Boxes) -> list[tuple]:
+        return [
+            (int(class_id), names.get(class_id), *(float(figures[n]) for n in range(len(numbers))))
+            for class_id, *figures in boxes
+        ]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = None
         for batch in batches:
-            if model is None:
-                model = load_model()
-            boxes, errors = [], []
-            for content in batch[column]:
-                try:
-                    found = [described(*each) for each in model(content.as_py())]
-                    error = None
-                except Exception as failure:
-                    found, error = None, f"{type(failure).__name__}: {failure}"
-                boxes.append(found)
-                errors.append(error)
+            model = model or load_model()
+            calls = batched((image.as_py() for image in batch[column]), batch_size)
+            found = [each for images in calls for each in _outcomes(model, images, described)]
+            boxes = [None if isinstance(each, str) else each for each in found]
+            errors = [each if isinstance(each, str) else None for each in found]
             yield pa.record_batch([batch["image_path"], boxes, errors], schema=reply)
 
     def detect(images: DataFrame) -> DataFrame:
@@ -65,6 +81,49 @@ def model_detector(
     return detect
 
 
+def model_detector(
+    load_model: Callable[[], Model],
+    class_names: Mapping[int, str] | None = None,
+    *,
+    located: bool = False,
+) -> Detector:
+    """Like ``batch_detector``, for a model that takes the bytes of one image at a time."""
+
+    def load() -> BatchModel:
+        return BatchModel(prepare=load_model(), find=list)
+
+    return batch_detector(load, class_names, located=located, batch_size=1)
+
+
+def _outcomes(
+    model: BatchModel, images: Sequence[Any], described: Callable[[Boxes], list]
+) -> list[list | str]:
+    """For each image its boxes, or why it failed."""
+    outcomes, inputs = {}, {}
+    for place, image in enumerate(images):
+        try:
+            inputs[place] = model.prepare(image)
+        except Exception as failure:
+            outcomes[place] = _message(failure)
+
+    calls = [list(inputs)] if inputs else []
+    while calls:
+        places = calls.pop()
+        try:
+            found = model.find([inputs[place] for place in places])
+            outcomes.update(zip(places, map(described, found), strict=True))
+        except Exception as failure:
+            if len(places) == 1:
+                outcomes[places[0]] = _message(failure)
+            else:
+                calls += [[place] for place in places]
+    return [outcomes[place] for place in range(len(images))]
+
+
+def _message(failure: Exception) -> str:
+    return f"{type(failure).__name__}: {failure}"
+
+
 def recorded_detector(replies: DataFrame) -> Detector:
     """Answer from the stored replies of a detector that ran elsewhere. No image is read."""
 

@@ -21,24 +21,49 @@ from channelmart.tables import MESSAGE_FIELDS, POST_KEY
 ORIGIN = ("source_file", "record_pos")
 
 
+def record_group() -> Column:
+    """A record's channel or, if it has a null in its post key, its file."""
+    return F.when(_is_post(), F.concat(F.lit("c"), "channel_name")).otherwise(
+        F.concat(F.lit("f"), "source_file")
+    )
+
+
+def record_key() -> Column:
+    """Bytes that two records share if and only if the table should hold just one of them.
+
+    Posts sort by channel and id. A record with a null in those conflicts with no other. It is
+    known by its file, its position and its JSON in any layout, so that a rerun does not store it
+    again, while another record in its place is stored. One of unknown origin has no key.
+    """
+    plain_json = F.coalesce(F.to_json(F.try_parse_json("raw_json")), "raw_json")
+    content = F.concat(F.lpad(F.hex("record_pos"), 16, "0"), F.sha2(plain_json, 256))
+    in_group = F.when(_is_post(), F.lpad(F.hex("message_id"), 16, "0")).otherwise(content)
+    return F.concat(record_group(), F.lit("\0"), in_group).cast("binary")
+
+
+def _is_post() -> Column:
+    return F.isnotnull("message_id") & F.isnotnull("channel_name")
+
+
 def raw_insert_if_absent(
     stored: DataFrame, incoming: DataFrame, order: Sequence[str] = ORIGIN
 ) -> DataFrame:
-    """The incoming records to insert: the first, in ``order``, of each post not yet stored.
+    """The incoming records to insert: the first, in ``order``, of each ``record_key`` not stored."""
+    return first_unknown(stored.select(record_key()), incoming, order)
+
+
+def first_unknown(keys: DataFrame, incoming: DataFrame, order: Sequence[str] = ORIGIN) -> DataFrame:
+    """Like ``raw_insert_if_absent``, given a column of the stored keys that could be among them.
 
-    Stored keys compete in the same ranking and always win it. That takes one scan and one shuffle,
-    and thins out a much repeated key before it. A record with a null in its key conflicts with
-    nothing and is recognized by its origin and date, so that a rerun does not store it again.
+    Stored keys compete in the same ranking and always win it. That takes one shuffle, and thins
+    out a much repeated key before it.
     """
-    lacks_key = F.col("message_id").isNull() | F.col("channel_name").isNull()
-    origin = F.when(lacks_key, F.struct(*ORIGIN, "message_date")).alias("_origin")
-    identity = [*POST_KEY, "_origin"]
-    offered = incoming.select("*", origin, F.lit(True).alias("_is_new"))
-    known = stored.where(~lacks_key | F.isnotnull("source_file")).select(*POST_KEY, origin)
-    known = narrow_to(known, offered, identity).withColumn("_is_new", F.lit(False))
+    configure(incoming.sparkSession)
+    offered = incoming.select("*", record_key().alias("_key"), F.lit(True).alias("_is_new"))
+    known = narrow_to(keys.toDF("_key"), offered, ["_key"]).withColumn("_is_new", F.lit(False))
     contenders = offered.unionByName(known, allowMissingColumns=True)
-    firsts = top_per_group(contenders, identity, ["_is_new", *order], 1)
-    return firsts.where("_is_new").drop("_is_new", "_origin")
+    firsts = top_per_group(contenders, ["_key"], ["_is_new", *order], 1)
+    return firsts.where("_is_new").drop("_is_new", "_key")
 
 
 def load_audit(parsed: DataFrame, inserted: DataFrame) -> DataFrame:

@@ -7,20 +7,44 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from channelmart.functions.paths import parent_folder
 from channelmart.functions.times import instant
 from channelmart.operators.detections import failed_images, rows_from_replies
 from channelmart.operators.inference import Detector, detect_objects
 from channelmart.operators.ordering import with_new_ids
 from channelmart.operators.reports import detection_summary
-from channelmart.operators.skew import join_lookup
+from channelmart.operators.skew import join_lookup, narrow_to
 from channelmart.plans.figures import report_figures
-from channelmart.plans.lake_load import record_load
+from channelmart.plans.lake_load import record_load, remember_stamps
 from channelmart.session import materialize
-from channelmart.sources.detections_csv import accepted_rows, detections_csv_write, parse_files
-from channelmart.sources.files import csv_files, image_scan, is_packed, landed, unseen
-from channelmart.sources.verdicts import file_digest
+from channelmart.sources.arrivals import Arrivals, find_arrivals
+from channelmart.sources.detections_csv import (
+    accepted_rows,
+    csv_tree,
+    detections_csv_write,
+    parse_files,
+)
+from channelmart.sources.files import image_scan, landed
+from channelmart.sources.key_index import KeyIndex
+from channelmart.sources.verdicts import rejected_files
 from channelmart.sources.warehouse import Step, Warehouse, run_label
-from channelmart.tables import FAILED_IMAGES, LOAD_AUDIT, RAW_DETECTIONS
+from channelmart.tables import FAILED_IMAGES, FILE_STAMPS, LOAD_AUDIT, RAW_DETECTIONS
+
+SCORED_PATHS = KeyIndex(
+    RAW_DETECTIONS,
+    key=lambda: F.col("image_path").cast("binary"),
+    group=lambda: parent_folder(F.col("image_path")),
+)
+
+
+def scored_images(warehouse: Warehouse, among: DataFrame | None = None) -> DataFrame:
+    """The ``image_path`` of the images with stored rows, or at least of those ``among`` some.
+
+    For a few images, only the buckets of paths near theirs are read, and nothing is shuffled.
+    """
+    keys = SCORED_PATHS.stored_keys(warehouse, near=among)
+    paths = keys.select(F.col("key").cast("string").alias("image_path"))
+    return paths if among is None else narrow_to(paths, among, ["image_path"])
 
 
 def enrich_images(
@@ -43,7 +67,7 @@ def enrich_images(
     warehouse = Warehouse(spark, warehouse_root)
     label = run_label("enrich images", run_time)
     if not warehouse.is_done(label):
-        known = warehouse.read(RAW_DETECTIONS).select("image_path") if skip_known else None
+        known = scored_images(warehouse) if skip_known else None
         with warehouse.step(label) as step:
             images = landed(image_scan(spark, image_store, seen=known), landed_by)
             rows = score_images(warehouse, step, images, detector, run_time)
@@ -73,7 +97,7 @@ def detections_append(
 ) -> DataFrame:
     """Append detection rows with ids and a load time; with ``skip_known``, only of new images."""
     if skip_known:
-        known = warehouse.read(RAW_DETECTIONS).select("image_path").distinct()
+        known = scored_images(warehouse, among=rows).distinct()
         rows = join_lookup(rows, known, ["image_path"], "anti")
     stamped = rows.withColumn("loaded_at", instant(loaded_at))
     numbered = with_new_ids(stamped, step.last_id(RAW_DETECTIONS), "detection_id")
@@ -108,20 +132,22 @@ def load_detection_csvs(
     label = run_label("load detection files", run_time)
     if not warehouse.is_done(label):
         with warehouse.step(label) as step:
-            parsed = parse_files(_unloaded_csvs(warehouse, csv_root))
+            arrivals = _unloaded_csvs(warehouse, csv_root)
+            parsed = parse_files(arrivals.texts)
             rows = accepted_rows(parsed)
             inserted = detections_append(warehouse, step, rows, run_time, skip_known=False)
             record_load(warehouse, step, parsed, inserted, run_time)
+            if arrivals.stamps is not None:
+                rejected = rejected_files(parsed)
+                remember_stamps(step, arrivals.stamps.join(rejected, "file_path", "anti"))
     return warehouse.output(label, LOAD_AUDIT)
 
 
-def _unloaded_csvs(warehouse: Warehouse, csv_root: str) -> DataFrame:
-    loaded = warehouse.read(LOAD_AUDIT).where(F.col("status") == "loaded")
-    loaded = loaded.withColumnRenamed("source_file", "file_path")
-    # Only a file system's own times prove that a file need not be opened.
-    untouched = None if is_packed(csv_root) else loaded.select("file_path", "modified_at")
-    files = csv_files(warehouse.spark, csv_root, seen=untouched).withColumn("digest", file_digest())
-    return unseen(files, loaded.select("file_path", "digest"))
+def _unloaded_csvs(warehouse: Warehouse, csv_root: str) -> Arrivals:
+    accepted = warehouse.read(LOAD_AUDIT).where(F.col("status") == "loaded")
+    loaded = accepted.select(F.col("source_file").alias("file_path"), "digest")
+    seen = warehouse.read(FILE_STAMPS)
+    return find_arrivals(warehouse.spark, csv_tree(csv_root), seen=seen, loaded=loaded)
 
 
 def export_detections(spark: SparkSession, warehouse_root: str, csv_folder: str) -> None:

@@ -12,17 +12,27 @@ from pyspark.sql import functions as F
 
 from channelmart.functions.paths import path_date
 from channelmart.functions.times import instant
-from channelmart.operators.ingest import ORIGIN, audit_total, load_audit, raw_insert_if_absent
+from channelmart.operators.ingest import (
+    ORIGIN,
+    audit_total,
+    first_unknown,
+    load_audit,
+    record_group,
+    record_key,
+)
 from channelmart.operators.ordering import with_new_ids
 from channelmart.operators.unions import union_all
 from channelmart.plans.figures import log_figures
-from channelmart.sources.files import lake_files, landed
-from channelmart.sources.lake import Layout, lake_json_scan, parse_files, raw_project
+from channelmart.sources.arrivals import find_arrivals
+from channelmart.sources.key_index import KeyIndex
+from channelmart.sources.lake import Layout, lake_json_scan, lake_tree, parse_files, raw_project
 from channelmart.sources.verdicts import file_verdicts, rejected_files
 from channelmart.sources.warehouse import Step, Warehouse, run_label
-from channelmart.tables import LOAD_AUDIT, QUARANTINE, RAW_MESSAGES
+from channelmart.tables import FILE_STAMPS, LOAD_AUDIT, QUARANTINE, RAW_MESSAGES
 
-_FILE_VERSION = ["file_path", "modified_at"]
+MESSAGE_KEYS = KeyIndex(RAW_MESSAGES, record_key, record_group)
+
+_FILE_VERSION = ["file_path", "modified_at", "digest"]
 
 
 class Lake(NamedTuple):
@@ -43,26 +53,36 @@ def load_lake(
     """Store the first version of every message not yet stored, and return the audit per file.
 
     Earlier lakes take precedence, then earlier paths. A bad file goes to the quarantine whole and
-    affects no other. The same ``run_time`` runs only once, and a later run reads only the files
-    that have landed or changed since. Files from after ``landed_by`` wait for such a run.
+    affects no other. The same ``run_time`` runs only once, and a later run loads only the files
+    that have landed or were written again since, even with their old time and size. Files from
+    after ``landed_by`` wait for such a run.
     """
     warehouse = Warehouse(spark, warehouse_root)
     label = run_label("load lake", run_time)
     if not warehouse.is_done(label):
-
-        def parse(place: int, lake: Lake) -> DataFrame:
-            files = landed(waiting_files(warehouse, lake), landed_by)
-            return parse_files(files, lake.layout).withColumn("precedence", F.lit(place))
-
         with warehouse.step(label) as step:
-            store_files(warehouse, step, union_all(starmap(parse, enumerate(lakes))), run_time)
+            known = {"seen": warehouse.read(FILE_STAMPS), "loaded": loaded_versions(warehouse)}
+            parsed, stamps = [], []
+            for place, lake in enumerate(lakes):
+                found = find_arrivals(spark, lake_tree(*lake), landed_by=landed_by, **known)
+                files = parse_files(found.texts, lake.layout)
+                parsed.append(files.withColumn("precedence", F.lit(place)))
+                stamps.append(found.stamps)
+            store_files(warehouse, step, union_all(parsed), run_time)
+            remember_stamps(step, *stamps)
     return warehouse.output(label, LOAD_AUDIT)
 
 
-def waiting_files(warehouse: Warehouse, lake: Lake) -> DataFrame:
-    """The files of a lake that have landed or changed since a load last saw them."""
+def loaded_versions(warehouse: Warehouse) -> DataFrame:
+    """The path, time and digest of every file that a load has accepted or rejected."""
     audited = warehouse.read(LOAD_AUDIT).withColumnRenamed("source_file", "file_path")
-    return lake_files(warehouse.spark, lake.root, seen=audited.select(*_FILE_VERSION))
+    return audited.select(*_FILE_VERSION)
+
+
+def remember_stamps(step: Step, *stamps: DataFrame | None) -> None:
+    """Spare later loads from opening the files that this one has opened."""
+    if lasting := [some for some in stamps if some is not None]:
+        step.append(FILE_STAMPS, union_all(lasting))
 
 
 def store_files(warehouse: Warehouse, step: Step, parsed: DataFrame, loaded_at: datetime) -> None:
@@ -71,7 +91,8 @@ def store_files(warehouse: Warehouse, step: Step, parsed: DataFrame, loaded_at:
     Files go first by their column ``precedence``, then by path.
     """
     records = raw_project(parsed, "precedence")
-    new = raw_insert_if_absent(warehouse.read(RAW_MESSAGES), records, ["precedence", *ORIGIN])
+    stored = MESSAGE_KEYS.stored_keys(warehouse, near=records)
+    new = first_unknown(stored, records, ["precedence", *ORIGIN])
     stamped = new.drop("precedence").withColumn("loaded_at", instant(loaded_at))
     numbered = with_new_ids(stamped, step.last_id(RAW_MESSAGES), "raw_id")
     record_load(warehouse, step, parsed, step.append(RAW_MESSAGES, numbered), loaded_at)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelmart.analytics.sketches import MONTHLY_SUMMARIES, monthly_summaries
+from channelmart.functions.paths import parent_folder
 from channelmart.operators.detections import keep_latest_load
 from channelmart.operators.ingest import (
     apply_edits,
@@ -51,8 +52,11 @@ def upsert_messages(
 def _edited_folders(warehouse: Warehouse, stored: DataFrame, latest: DataFrame) -> list[str]:
     fetched_again = narrow_to(stored.select("*", "_metadata.file_path"), latest, POST_KEY)
     edited = apply_edits(fetched_again, latest).where("merge_action = 'updated'")
-    files = edited.select("file_path").distinct().collect()
-    return warehouse.folders_holding(RAW_MESSAGES, (row.file_path for row in files))
+    # An adopted file is a folder of the table by itself.
+    file, adopted = F.col("file_path"), [f for f in warehouse.folders(RAW_MESSAGES) if ":" in f]
+    is_adopted = F.url_decode(F.replace(file, F.lit("+"), F.lit("%2B"))).isin(adopted)
+    places = edited.select(F.when(is_adopted, file).otherwise(parent_folder(file))).distinct()
+    return warehouse.folders_holding(RAW_MESSAGES, (place for (place,) in places.collect()))
 
 
 def backfill_edit_dates(spark: SparkSession, warehouse_root: str, run_time: datetime) -> DataFrame:

@@ -97,7 +97,7 @@ def _instant_sql(key: str) -> str:
 
 
 _LAKE_TEXTS = "SELECT * FROM lake_files WHERE suffix(file_path, '.json')"
-_ELEMENTS = f"""
+LAKE_ELEMENTS_SQL = f"""
 SELECT file_path, unnest(elements) AS record, generate_subscripts(elements, 1) - 1 AS record_pos
 FROM (
     SELECT file_path, try_cast(file_text AS JSON) AS document,
@@ -116,7 +116,7 @@ SELECT *, {_integer_sql("message_id", "BIGINT", "NULL")} AS message_id,
        {_string_sql("image_path")} AS image_path,
        {_integer_sql("views", "INT", "0")} AS views,
        {_integer_sql("forwards", "INT", "0")} AS forwards
-FROM ({_ELEMENTS})
+FROM ({LAKE_ELEMENTS_SQL})
 """
 _FAILS = " OR ".join(
     f"(json_type(record, '{f}') <> 'NULL' AND {f} IS NULL)" for f in MESSAGE_FIELDS
@@ -202,8 +202,8 @@ def first_versions_sql(records: str, order: str) -> str:
 
 def raw_insert_if_absent(spark: SparkSession, source: Source) -> DataFrame:
     """A dry run of the lake load: the records that it would insert."""
-    incoming = lake_records(spark, source).drop("raw_json")
-    return ingest.raw_insert_if_absent(read(spark, source, RAW_MESSAGES), incoming)
+    stored = read(spark, source, RAW_MESSAGES)
+    return ingest.raw_insert_if_absent(stored, lake_records(spark, source)).drop("raw_json")
 
 
 RAW_INSERT_IF_ABSENT_SQL = first_versions_sql(TYPED_RECORDS_SQL, "source_file, record_pos")
@@ -277,7 +277,7 @@ def lake_schema_drift(spark: SparkSession, source: Source) -> DataFrame:
 LAKE_SCHEMA_DRIFT_SQL = f"""
 WITH fields AS (
     SELECT file_path, {_SCRAPE_DATE} AS scrape_date, record, unnest(json_keys(record)) AS field_name
-    FROM ({_ELEMENTS}) JOIN ({LAKE_VERDICTS_SQL}) USING (file_path)
+    FROM ({LAKE_ELEMENTS_SQL}) JOIN ({LAKE_VERDICTS_SQL}) USING (file_path)
     WHERE coalesce(reason, 'bad_value') = 'bad_value'
 )
 SELECT scrape_date, field_name,

@@ -10,19 +10,30 @@ from channelmart.functions.paths import has_extension
 from channelmart.models import accuracy
 from channelmart.models.pretrained import Decoder, decoding_detector, only_network
 from channelmart.operators.inference import Detector
+from channelmart.operators.unions import union_all
 from channelmart.plans.enrichment import list_objects
 from channelmart.queries.snapshot import Source, as_of, read, read_images, trial_warehouse
-from channelmart.tables import DETECTOR_CLASSES, DETECTOR_NETWORK, LABELLED_PHOTOS
+from channelmart.tables import DETECTOR_CLASSES, DETECTOR_NETWORK, IMAGE_FILES, LABELLED_PHOTOS
 
 
 def pretrained_object_detection(
     spark: SparkSession, source: Source, fallback: Decoder | None = None
 ) -> DataFrame:
     """Every box that the network finds in the stored and the labelled photos, with its edges."""
-    stores = (read_images(spark, source), _labelled_photos(spark, source))
-    photos = DataFrame.union(*(store.select("image_path", "file_bytes") for store in stores))
+    stores = {
+        IMAGE_FILES.name: read_images(spark, source),
+        LABELLED_PHOTOS.name: _labelled_photos(spark, source),
+    }
+    # Both tables may hold a path, so each photo is scored under its table's name and its path.
+    photos = union_all(
+        store.select(F.concat(F.lit(f"{name}/"), "image_path").alias("image_path"), "file_bytes")
+        for name, store in stores.items()
+    )
     root, classes = trial_warehouse(spark, source).root, read(spark, source, DETECTOR_CLASSES)
-    return list_objects(photos, root, _detector(spark, source, fallback), classes, as_of(source))
+    found = list_objects(photos, root, _detector(spark, source, fallback), classes, as_of(source))
+    place = F.split("image_path", "/", 2)
+    named = [place[0].alias("source_table"), place[1].alias("image_path")]
+    return found.select(*named, *found.drop("image_path").columns)
 
 
 def detection_accuracy(
@@ -40,6 +51,6 @@ def _labelled_photos(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _detector(spark: SparkSession, source: Source, fallback: Decoder | None) -> Detector:
-    newest = read(spark, source, DETECTOR_NETWORK).orderBy(F.desc("network_id")).limit(1)
+    first = read(spark, source, DETECTOR_NETWORK).orderBy("network_id").limit(1)
     classes = read(spark, source, DETECTOR_CLASSES)
-    return decoding_detector(only_network(newest, "model_bytes"), classes, fallback)
+    return decoding_detector(only_network(first, "model_bytes"), classes, fallback)

@@ -10,10 +10,10 @@ from channelmart.functions.csv_text import csv_field, csv_fields, csv_records
 from channelmart.functions.numbers import parse_integer
 from channelmart.functions.times import parse_instant
 from channelmart.session import materialize
-from channelmart.sources.files import csv_files
-from channelmart.sources.folders import Folder
+from channelmart.sources.arrivals import TextTree, find_arrivals
+from channelmart.sources.borders import QuotedLines
+from channelmart.sources.tree_writer import write_tree
 from channelmart.sources.verdicts import accepted_records, judge_files, rejected_files
-from channelmart.sources.walk import write_tree
 from channelmart.tables import DETECTION_FIELDS
 
 _EXPORT = "detections_export"
@@ -28,7 +28,7 @@ _DIALECT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timeZone": "UTC",
 }
-# Quoted line breaks make a CSV file unsplittable, so each is kept small enough for one task.
+# Most tools cannot split a CSV file that has quoted line breaks, so each is kept small.
 _ROWS_PER_FILE = 200_000
 _DECIMAL = r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]{1,3})?\s*\z"
 
@@ -46,7 +46,7 @@ def detections_csv_write(rows: DataFrame, folder: str) -> None:
         writer.csv(f"{folder}/{_EXPORT}", mode="overwrite")
     if with_time < total:
         untimed = _short_record_files(rows.where(F.isnull("processed_at")))
-        write_tree(untimed, Folder(rows.sparkSession, f"{folder}/{_EXPORT}").uri)
+        write_tree(untimed, f"{folder}/{_EXPORT}")
 
 
 def _short_record_files(rows: DataFrame) -> DataFrame:
@@ -70,9 +70,14 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
     return accepted_rows(parsed).drop("source_file")
 
 
+def csv_tree(root: str) -> TextTree:
+    """A folder of detection CSVs, whatever their endings, as text files that tasks can share."""
+    return TextTree(root, syntax=QuotedLines())
+
+
 def detections_csv_scan(spark: SparkSession, root: str) -> DataFrame:
     """Read and judge every CSV file under ``root``; see ``judge_files`` for the result."""
-    return parse_files(csv_files(spark, root))
+    return parse_files(find_arrivals(spark, csv_tree(root)).texts)
 
 
 def parse_files(files: DataFrame) -> DataFrame:

@@ -15,13 +15,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from channelmart.defaults import IMAGE_EXTENSIONS, IMAGE_ROOT
+from channelmart.defaults import IMAGE_EXTENSIONS, IMAGE_ROOT, LAKE_EXTENSIONS
 from channelmart.functions.paths import has_extension
 from channelmart.functions.times import instant
 from channelmart.session import configure, materialize
 from channelmart.sources.folders import Folder
-from channelmart.sources.walk import list_tree, with_content
-from channelmart.tables import DETECTION_CSV_FILES, IMAGE_FILES, LAKE_FILES, Table
+from channelmart.sources.stores import Store
+from channelmart.sources.walk import list_tree, open_store, with_content
+from channelmart.tables import IMAGE_FILES, LAKE_FILES, Table
 
 log = logging.getLogger(__name__)
 
@@ -52,16 +53,21 @@ def use_all_cores(rows: DataFrame, path: str, key: str) -> DataFrame:
     return rows.repartition(cores, key) if is_mid_sized else rows
 
 
-def lake_files(
-    spark: SparkSession, root: str, *, seen: DataFrame | None = None, streaming: bool = False
+def text_files(
+    spark: SparkSession, root: str, extensions: Sequence[str] = (), *, streaming: bool = False
 ) -> DataFrame:
-    """The ``.json`` files under ``root``, with paths relative to it."""
-    return _read_tree(spark, root, LAKE_FILES, seen, extensions=["json"], streaming=streaming)
+    """The whole texts of the files with some endings, with paths relative to ``root``."""
+    return _read_tree(spark, root, LAKE_FILES, None, extensions, streaming=streaming)
 
 
-def csv_files(spark: SparkSession, root: str, *, seen: DataFrame | None = None) -> DataFrame:
+def lake_files(spark: SparkSession, root: str, *, streaming: bool = False) -> DataFrame:
+    """The ``.json`` files under ``root``."""
+    return text_files(spark, root, LAKE_EXTENSIONS, streaming=streaming)
+
+
+def csv_files(spark: SparkSession, root: str) -> DataFrame:
     """The files of a folder that holds detection CSVs, whatever their endings."""
-    return _read_tree(spark, root, DETECTION_CSV_FILES, seen)
+    return text_files(spark, root)
 
 
 def image_scan(
@@ -80,6 +86,13 @@ def image_scan(
     return _read_tree(spark, root, IMAGE_FILES, seen, IMAGE_EXTENSIONS, prefix, streaming)
 
 
+def list_files(spark: SparkSession, store: Store, extensions: Sequence[str]) -> DataFrame:
+    """``list_tree``'s rows for the files with some endings. A missing tree has none."""
+    if not store.has(""):
+        log.warning("%s does not exist, so there are no files to read", store.uri)
+    return list_tree(spark, store).where(has_extension(F.col("relative_path"), extensions))
+
+
 def landed(files: DataFrame, by: datetime | None) -> DataFrame:
     """The files that were there at a time, or all of them."""
     return files if by is None else files.where(F.col("modified_at") <= instant(by))
@@ -107,19 +120,15 @@ def _read_tree(
     streaming: bool = False,
 ) -> DataFrame:
     path, modified_at, content = table.columns
-    is_wanted = has_extension(F.col(path), extensions) if extensions else F.lit(True)
     if is_packed(root):
         packed = read_parquet(spark, root, table, streaming=streaming)
-        return use_all_cores(unseen(packed.where(is_wanted), seen), root, path)
+        wanted = packed.where(has_extension(F.col(path), extensions))
+        return use_all_cores(unseen(wanted, seen), root, path)
     if streaming:
-        raise ValueError("only a packed tree is a stream of rows; use watch_folder for folders")
-
-    folder = Folder(configure(spark), root)
-    if not folder.exists():
-        log.warning("%s does not exist, so there are no files to read", root)
-        return table.empty(spark)
+        raise ValueError("only a packed tree is a stream of rows; use WatchedFolder for folders")
 
-    named = list_tree(spark, folder.uri).withColumn(path, F.concat(F.lit(prefix), "relative_path"))
-    files = with_content(unseen(named.where(is_wanted), seen), folder.uri)
-    typed_content = F.col("content").cast(table.columns[content])
-    return files.select(path, modified_at, typed_content.alias(content))
+    store = open_store(spark, root)
+    listed = list_files(spark, store, extensions)
+    named = listed.withColumn(path, F.concat(F.lit(prefix), "relative_path"))
+    typed_content = F.col("content").cast(table.columns[content]).alias(content)
+    return with_content(unseen(named, seen), store).select(path, modified_at, typed_content)

@@ -10,6 +10,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from channelmart.defaults import LAKE_EXTENSIONS
 from channelmart.functions.binding import let
 from channelmart.functions.json_values import (
     convert,
@@ -19,12 +20,13 @@ from channelmart.functions.json_values import (
     protect_numbers,
     restore_numbers,
 )
-from channelmart.functions.paths import channel_slug, escaped_name, is_too_long, storable_name
+from channelmart.functions.paths import channel_slug, escaped_name, is_too_long
 from channelmart.session import configure, materialize
-from channelmart.sources.files import lake_files
+from channelmart.sources.arrivals import TextTree, find_arrivals
+from channelmart.sources.borders import Lines
 from channelmart.sources.folders import Folder
+from channelmart.sources.tree_writer import write_tree
 from channelmart.sources.verdicts import accepted_records, judge_files
-from channelmart.sources.walk import write_tree
 from channelmart.tables import MESSAGE_FIELDS, Table
 
 log = logging.getLogger(__name__)
@@ -50,27 +52,42 @@ class Layout(StrEnum):
     LINES = "lines"  # One object per line, as ``lake_json_write`` writes them.
 
 
+def lake_tree(root: str, layout: Layout = Layout.DOCUMENTS) -> TextTree:
+    """A lake as text files. Lines can be shared among tasks, but a document is parsed whole."""
+    return TextTree(root, LAKE_EXTENSIONS, Lines() if Layout(layout) is Layout.LINES else None)
+
+
 def lake_json_write(messages: DataFrame, root: str) -> None:
     """Land messages as one file per ``scrape_date`` and channel slug, replacing only those files.
 
-    A slug that is too long for a folder name is reported, and filed under its SHA-256.
+    A slug that is too long for a folder name is reported, and filed under its SHA-256. A write
+    whose tasks fail leaves nothing. A lake that is not mounted goes through Spark's JSON writer,
+    and so through Hadoop's file systems, settings and credentials.
     """
     slug = F.nullif(channel_slug(F.col("channel_name")), F.lit(""))
-    lines = materialize(
+    records = materialize(
         messages.select(
-            F.coalesce(F.col("scrape_date").cast("string"), F.lit(_NO_VALUE)).alias("day"),
-            F.coalesce(slug, F.lit(_NO_VALUE)).alias("slug"),
-            F.concat(record_json(), F.lit("\n")).alias("line"),
+            F.coalesce(F.col("scrape_date").cast("string"), F.lit(_NO_VALUE)).alias("scrape_date"),
+            F.coalesce(slug, F.lit(_NO_VALUE)).alias("channel_slug"),
+            *MESSAGE_FIELDS,
         )
     )
-    unfit = lines.where(is_too_long(F.concat(F.lit(_SLUG_FOLDER), escaped_name(F.col("slug")))))
-    count, example = unfit.agg(F.count("*"), F.min("slug")).first()
+    slug = F.col("channel_slug")
+    is_unfit = is_too_long(F.concat(F.lit(_SLUG_FOLDER), escaped_name(slug)))
+    count, example = records.where(is_unfit).agg(F.count("*"), F.min(slug)).first()
     if count:
         log.warning("%d records are filed by the digest of a too long slug: %s", count, example)
+    filed = records.withColumn("channel_slug", F.when(is_unfit, F.sha2(slug, 256)).otherwise(slug))
 
-    folder = storable_name(F.col("slug"), prefix=_SLUG_FOLDER)
-    path = F.format_string("scrape_date=%s/%s/messages.json", "day", folder)
-    write_tree(lines.select(path, "line"), Folder(messages.sparkSession, root).uri)
+    if Folder(messages.sparkSession, root).uri.startswith("file:"):
+        name = f"scrape_date=%s/{_SLUG_FOLDER}%s/messages.json"
+        path = F.format_string(name, "scrape_date", escaped_name(slug))
+        write_tree(filed.select(path, F.concat(record_json(), F.lit("\n"))), root)
+    else:
+        folders = ["scrape_date", "channel_slug"]
+        writer = filed.repartition(*folders).sortWithinPartitions(*folders, record_json()).write
+        writer.options(partitionOverwriteMode="dynamic", **_JSON_OPTIONS)
+        writer.partitionBy(*folders).json(root, mode="overwrite")
 
 
 def record_json(*more: str) -> Column:
@@ -87,7 +104,7 @@ def read_landed(spark: SparkSession, root: str) -> DataFrame:
 
 def lake_json_scan(spark: SparkSession, root: str, layout: Layout = Layout.DOCUMENTS) -> DataFrame:
     """Read and judge every file of a lake; see ``judge_files`` for the result."""
-    return parse_files(lake_files(spark, root), layout)
+    return parse_files(find_arrivals(spark, lake_tree(root, layout)).texts, layout)
 
 
 def as_documents(files: DataFrame, layout: Layout) -> DataFrame:
@@ -95,22 +112,47 @@ def as_documents(files: DataFrame, layout: Layout) -> DataFrame:
     configure(files.sparkSession)
     text = F.col("file_text")
     if Layout(layout) is Layout.LINES:
-        lines = F.regexp_extract_all(text, F.lit(r"\S[^\n]*"), 0)
-        text = F.concat(F.lit("["), F.array_join(lines, ","), F.lit("]"))
+        text = F.concat(F.lit("["), F.array_join(_lines(text), ","), F.lit("]"))
     return files.withColumn("document", F.when(F.is_valid_utf8("file_text"), text))
 
 
 def parse_files(files: DataFrame, layout: Layout = Layout.DOCUMENTS) -> DataFrame:
     """Type each file's records, or reject the file for its syntax, a non-object or a bad value."""
-    document = F.col("document")
-    only_objects = count_objects(document).eqNullSafe(F.size("items"))
-    flaw = F.when(F.isnull("items"), "syntax").when(~only_objects, "not_object")
-    documents = as_documents(files, layout).withColumn("document", protect_numbers(document))
-    split = documents.withColumn("items", parse_elements(document, "string"))
-    split = split.withColumn("flaw", flaw).drop("document")
+    texts = as_documents(files, Layout.DOCUMENTS)
+    texts = texts.withColumn("document", protect_numbers(F.col("document")))
+    split = _split_lines(texts) if Layout(layout) is Layout.LINES else _split_document(texts)
+    flaw = F.when(F.isnull("items"), "syntax").when(~F.col("only_objects"), "not_object")
+    split = split.withColumn("flaw", flaw).drop("document", "only_objects")
     return judge_files(split, F.transform("items", _typed))
 
 
+def _split_document(texts: DataFrame) -> DataFrame:
+    document = F.col("document")
+    split = texts.withColumn("items", parse_elements(document, "string"))
+    return split.withColumn("only_objects", count_objects(document).eqNullSafe(F.size("items")))
+
+
+def _split_lines(texts: DataFrame) -> DataFrame:
+    """Each line is parsed alone, so a verdict cannot depend on where a file was cut into parts."""
+
+    def values(line: Column) -> Column:
+        return parse_elements(F.concat(F.lit("["), line, F.lit("]")), "string")
+
+    lines = texts.withColumn("lines", _lines(F.col("document")))
+    one_each = F.forall("values", lambda found: F.array_size(found) == 1)
+    split = {
+        "items": F.when(one_each, F.flatten("values")),
+        "only_objects": F.forall("lines", lambda line: line.startswith("{")),
+    }
+    parsed = lines.withColumn("values", F.transform("lines", values))
+    return parsed.withColumns(split).drop("lines", "values")
+
+
+def _lines(text: Column) -> Column:
+    """The lines that are not blank, without their indentation."""
+    return F.regexp_extract_all(text, F.lit(r"\S[^\n]*"), 0)
+
+
 def raw_project(parsed: DataFrame, *file_columns: str) -> DataFrame:
     """One typed row per record of the good files, with its origin and its whole JSON."""
     records = accepted_records(parsed, *file_columns)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from channelmart.session import materialize, shuffle_tasks
@@ -27,10 +27,14 @@ def judge_files(files: DataFrame, records: Column) -> DataFrame:
     bad_value with the number of ``bad_records``.
 
     Nearly every file is a single piece and is judged where it is read, without a shuffle. Only
-    the pieces of long files are dealt out over the cluster.
+    the pieces of long files are dealt out over the cluster. A file that was read in several rows,
+    each with the number of its ``part``, is dealt out already and has those as its pieces.
     """
+    has_parts = "part" in files.columns
+    usual = {"digest": file_digest(), "part": F.lit(None).cast("int")}
+    files = files.withColumns({name: usual[name] for name in usual if name not in files.columns})
     is_long, is_good = F.col("is_long"), F.col("bad_records").eqNullSafe(0)
-    pieces = _in_pieces(files.withColumn("digest", file_digest()))
+    pieces = _in_pieces(files)
     pieces = _with_records(pieces, F.when(~is_long & F.isnull("flaw"), records))
     still_needed = {
         "items": F.when(is_long, F.col("items")),
@@ -45,7 +49,7 @@ def judge_files(files: DataFrame, records: Column) -> DataFrame:
         long = long.drop("bad_records").join(materialize(totals), "file_path")
         pieces = pieces.where(~is_long).unionByName(long)
 
-    return pieces.select(
+    judged = pieces.select(
         "file_path",
         "modified_at",
         "digest",
@@ -55,20 +59,52 @@ def judge_files(files: DataFrame, records: Column) -> DataFrame:
         "first_pos",
         "size",
         "records",
+        "part",
     )
+    if has_parts:
+        parts = judged.where(F.isnotnull("part"))
+        judged = judged.where(F.isnull("part")).unionByName(_as_one_file(parts))
+    return judged.drop("part")
+
+
+def _as_one_file(parts: DataFrame) -> DataFrame:
+    """Number the records of each file's parts through, and give them one verdict.
+
+    Of a rejected file, only the first part with its gravest reason stays, as the text to look at.
+    A file that changed while it was read is left to the next load.
+    """
+    reason, file = F.col("reason"), Window.partitionBy("file_path")
+    gravity = F.when(reason == "syntax", 0).when(reason == "bad_value", 2).otherwise(1)
+    outcomes = parts.select(
+        "file_path",
+        "part",
+        (F.sum("size").over(file.orderBy("part")) - F.col("size")).cast("int").alias("before"),
+        F.min(F.when(reason.isNotNull(), F.struct(gravity, "part"))).over(file).alias("worst"),
+        F.sum("bad_records").over(file).alias("bad_in_file"),
+        F.bool_and(F.isnotnull("digest")).over(file).alias("is_unchanged"),
+    )
+    staying = outcomes.where("is_unchanged AND part = coalesce(worst.part, part)")
+    merged = {
+        "first_pos": F.when(reason.isNull(), F.col("before")).otherwise(0),
+        "bad_records": F.when(reason == "bad_value", F.col("bad_in_file")),
+    }
+    joined = parts.join(materialize(staying), ["file_path", "part"])
+    return joined.withColumns(merged).select(*parts.columns)
 
 
 def _in_pieces(files: DataFrame) -> DataFrame:
     """At least one row per file, each with a slice of its items. The first has the file's text."""
+    is_whole = F.isnull("part")
 
     def piece(start: Column) -> Column:
+        some = F.slice("items", start + 1, _RECORDS_PER_PIECE)
         return F.struct(
             start.alias("first_pos"),
-            F.slice("items", start + 1, _RECORDS_PER_PIECE).alias("items"),
+            F.when(is_whole, some).otherwise(F.col("items")).alias("items"),
             F.when(start == 0, F.col("file_text")).alias("file_text"),
         )
 
-    last = F.greatest(F.when(F.isnull("flaw"), F.size("items") - 1), F.lit(0))
+    last = F.greatest(F.when(is_whole & F.isnull("flaw"), F.size("items") - 1), F.lit(0))
     starts = F.sequence(F.lit(0), last, F.lit(_RECORDS_PER_PIECE))
     return files.select(
         *files.drop("items", "file_text").columns,

@@ -1,121 +1,96 @@
-"""Listing, reading and writing a folder tree on the executors.
+"""Listing and reading a folder tree on the executors.
 
 Spark's own file sources hold the whole listing in one process, overlook zero-byte files and names
-that start with an underscore or a dot, and read every file before a join can rule it out. Its
-writers choose the file names, and commit folder by folder in one process. A store of a billion
-photos, or a lake with a file per channel and day, needs better on all these counts.
+that start with an underscore or a dot, and read every file before a join can rule it out. A store
+of a billion photos, or a lake with a file per channel and day, needs better on all these counts.
 
 A file system that Arrow cannot reach is an error. Trees on such a system can be packed instead.
 """
 
 from __future__ import annotations
 
-import posixpath
 import re
 import uuid
 from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from channelmart.session import materialize, shuffle_tasks
+from channelmart.operators.unions import union_all
+from channelmart.session import configure, materialize, shuffle_tasks
+from channelmart.sources.folders import Folder
+from channelmart.sources.stores import ENTRIES, Store, pages
+
+TRUST_FILE_TIMES = "spark.channelmart.trustFileTimes"
 
-_DRAFT = ".staging-"
-# The markers, checksums and unfinished work of Spark's writers and of ``write_tree``.
-_IGNORED = r"/(_SUCCESS|_temporary|_spark_metadata|\.[^/]*\.crc|\.(spark-)?staging-[0-9a-f-]+)\z"
-_ENTRIES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 32 * 2**20
 
 
-def list_tree(spark: SparkSession, uri: str) -> DataFrame:
-    """Every file's ``path``, ``relative_path`` and ``modified_at``, one level of folders at a time.
+def open_store(spark: SparkSession, root: str) -> Store:
+    """The tree at a path as Spark understands it, in a form that tasks can take along."""
+    is_trusted = configure(spark).conf.get(TRUST_FILE_TIMES, "false").lower() == "true"
+    return Store(arrow_uri(Folder(spark, root).uri), "" if is_trusted else uuid.uuid4().hex)
+
+
+def list_tree(spark: SparkSession, store: Store) -> DataFrame:
+    """Every file's ``relative_path``, ``modified_at``, ``size`` and ``stamp``, level by level.
 
-    A root that is itself a file goes by its own name.
+    A task holds one page of a folder at a time. The files of a crowded folder are dealt out with
+    the next level, so that its one task only has to read their names.
     """
-    address = arrow_uri(uri)
-    system, root = FileSystem.from_uri(address)
-    is_file = system.get_file_info(root).is_file
-    base = posixpath.dirname(root) if is_file else root.rstrip("/")
-
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, _ = FileSystem.from_uri(address)
-        for batch in batches:
-            for folder in batch["path"].to_pylist():
-                found = system.get_file_info([root] if is_file else FileSelector(folder))
-                paths = pa.array([entry.path for entry in found], pa.utf8())
-                kinds = pa.array([entry.type.name for entry in found], pa.utf8())
-                micros = [(entry.mtime_ns or 0) // 10**6 * 1_000 for entry in found]
-                times = pa.array(micros, pa.timestamp("us", "UTC"))
-                entries = pa.table({"path": paths, "kind": kinds, "modified_at": times})
-                yield from entries.to_batches(_ENTRIES_PER_BATCH)
-
-    folders = spark.range(1, numPartitions=1).select(F.lit(base).alias("path"))
-    entries = None
-    while True:
-        level = folders.mapInArrow(list_folders, "path string, kind string, modified_at timestamp")
-        level = materialize(level.where(~F.col("path").rlike(_IGNORED)))
-        entries = level if entries is None else entries.union(level)
-        folders = level.where(F.col("kind") == FileType.Directory.name).select("path")
-        if folders.isEmpty():
-            break
-        folders = folders.repartition(shuffle_tasks(folders))
-
-    files = entries.where(F.col("kind") == FileType.File.name).drop("kind")
-    return files.withColumn("relative_path", F.substr("path", F.lit(len(base) + 2)))
-
-
-def with_content(files: DataFrame, uri: str) -> DataFrame:
+    root = spark.range(1, numPartitions=1).selectExpr("'' AS relative_path", "true AS is_folder")
+    levels = [_look_at(root, store)]
+    while not (pending := levels[-1].where(F.isnull("stamp"))).isEmpty():
+        levels.append(_look_at(pending.repartition(shuffle_tasks(pending)), store))
+    return _only_files(union_all(levels))
+
+
+def describe_files(paths: DataFrame, store: Store) -> DataFrame:
+    """Like ``list_tree``, but only of those relative paths in a column that name a file."""
+    named = paths.toDF("relative_path").repartition(shuffle_tasks(paths), "relative_path")
+    files = named.dropna().distinct().withColumn("is_folder", F.lit(False))
+    return _only_files(_look_at(files, store))
+
+
+def _look_at(entries: DataFrame, store: Store) -> DataFrame:
+    """The children of the folders among some entries, and the versions of the files."""
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return pages(
+            found
+            for batch in batches
+            for name, is_folder in zip(*batch.to_pydict().values(), strict=True)
+            for found in (store.children(name) if is_folder else store.describe(name))
+        )
+
+    asked = entries.select("relative_path", "is_folder")
+    return materialize(asked.mapInArrow(look, from_arrow_schema(ENTRIES)))
+
+
+def _only_files(entries: DataFrame) -> DataFrame:
+    return entries.where(F.isnotnull("stamp")).drop("is_folder")
+
+
+def with_content(files: DataFrame, store: Store) -> DataFrame:
     """Add the ``content`` of listed files. A plan that does not use it opens none of them."""
-    address = arrow_uri(uri)
 
     @F.arrow_udf("binary")
     def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        system, _ = FileSystem.from_uri(address)
-        for paths in batches:
+        for names in batches:
             contents, size = [], 0
-            for path in paths.to_pylist():
+            for name in names.to_pylist():
                 if size > _BYTES_PER_BATCH:
                     yield pa.array(contents, pa.binary())
                     contents, size = [], 0
-                with system.open_input_stream(path, compression=None) as file:
-                    contents.append(file.read())
+                contents.append(store.read(name))
                 size += len(contents[-1])
             yield pa.array(contents, pa.binary())
 
-    return files.repartition(shuffle_tasks(files), "path").withColumn("content", read_files("path"))
-
-
-def write_tree(parts: DataFrame, uri: str) -> None:
-    """Write rows of a relative path and content as files. Rows of one path go into one file.
-
-    A file takes the place of an earlier one whole, by a rename, so a task can safely be repeated.
-    Other files stay as they are.
-    """
-    address = arrow_uri(uri)
-
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = FileSystem.from_uri(address)
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-        for name, contents in groupby(rows, itemgetter(0)):
-            if {"", ".", ".."} & set(name.split("/")):
-                raise ValueError(f"{name!r} is no path within a tree")
-            folder = posixpath.dirname(f"{root}/{name}")
-            draft = f"{folder}/{_DRAFT}{uuid.uuid4().hex}"
-            system.create_dir(folder)
-            with system.open_output_stream(draft, compression=None, buffer_size=2**16) as file:
-                for _, content in contents:
-                    file.write(content)
-            system.move(draft, f"{root}/{name}")
-        yield from ()
-
-    named = parts.toDF("name", "content").withColumn("content", F.col("content").cast("binary"))
-    gathered = named.repartition(shuffle_tasks(parts), "name").sortWithinPartitions(*named.columns)
-    gathered.mapInArrow(write_files, "unused int").write.format("noop").mode("append").save()
+    dealt = files.repartition(shuffle_tasks(files), "relative_path")
+    return dealt.withColumn("content", read_files("relative_path"))
 
 
 def arrow_uri(uri: str) -> str:

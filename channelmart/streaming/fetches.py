@@ -12,14 +12,14 @@ from channelmart.operators.exports import channel_allowlist, latest_per_channel,
 from channelmart.plans.lake_load import Lake
 from channelmart.session import materialize
 from channelmart.sources.files import read_parquet
-from channelmart.sources.folders import Folder
 from channelmart.sources.lake import record_json
+from channelmart.sources.tree_writer import write_tree
 from channelmart.sources.verdicts import file_digest
-from channelmart.sources.walk import write_tree
 from channelmart.sources.warehouse import Warehouse
-from channelmart.streaming.ingest import Clock, incremental_ingest
+from channelmart.streaming.ingest import Clock, incremental_ingest, watched_lake
 from channelmart.tables import CHANNEL_LISTS, LOAD_AUDIT, POST_EXPORTS, RAW_MESSAGES
 
+_STREAM, _POLL = "fetches", "50 milliseconds"
 _FETCH = ["channel_name", "scraped_at"]
 _FILE_VERSION = ["source_file", "digest"]
 
@@ -37,37 +37,48 @@ def relay_fetches(
     """Land each wanted channel's fetches in order as ``<day>/<channel>.json``, and stream them in.
 
     Fetches land in waves, each as large as it can be without overwriting a file that the stream
-    has not read. The stream is stopped after every wave and resumes from its saved progress. A
-    fetch whose file is in the load audit is not landed again, so a stopped run can be repeated.
+    has not read. One stream runs throughout. It is told which files each wave wrote, and never
+    lists the lake. A fetch whose file is in the load audit is not landed again, so a stopped run
+    can be repeated.
 
     Returns each fetch's ``records``, ``inserted``, ``skipped`` and ``inserted_views``.
     """
     warehouse = Warehouse(spark, warehouse_root)
-
-    def catch_up() -> None:
-        # Paths start with the day, so they order the files of one channel by their fetch times.
-        options = {"name": "fetches", "first_by": "file_path", "clock": clock}
-        incremental_ingest(spark, Lake(lake), warehouse.root, **options).awaitTermination()
-
     fetched = read_parquet(spark, exports, POST_EXPORTS)
     wanted = channel_allowlist(fetched, read_parquet(spark, channel_lists, CHANNEL_LISTS))
     files = materialize(_fetch_files(wanted, limit))
-    catch_up()
-
-    waiting = files.drop("file_text").join(warehouse.read(LOAD_AUDIT), _FILE_VERSION, "anti")
-    in_order = Window.partitionBy("channel_name").orderBy("scraped_at")
-    overwrites = F.lag("source_file").over(in_order) == F.col("source_file")
-    waves = waiting.withColumn("overwrites", overwrites)
-    waves = materialize(
-        waves.select(*_FETCH, F.count_if("overwrites").over(in_order).alias("wave"))
-    )
-    for wave in range(waves.agg(F.max("wave") + 1).first()[0] or 0):
-        due = files.join(waves.where(F.col("wave") == wave), _FETCH, "semi")
-        write_tree(due.select("source_file", "file_text"), Folder(spark, lake).uri)
-        catch_up()
+
+    watched = watched_lake(warehouse, Lake(lake), _STREAM)
+    # Paths start with the day, so they order the files of one channel by their fetch times.
+    options = {"name": _STREAM, "first_by": "file_path", "every": _POLL, "announced": True}
+    stream = incremental_ingest(spark, Lake(lake), warehouse.root, clock=clock, **options)
+    try:
+        stream.processAllAvailable()
+        waiting = files.drop("file_text").join(warehouse.read(LOAD_AUDIT), _FILE_VERSION, "anti")
+        waves = files.join(_waves(waiting), _FETCH)
+        waves = materialize(waves.repartitionByRange("wave", "digest").sortWithinPartitions("wave"))
+        for wave in range(waves.agg(F.max("wave") + 1).first()[0] or 0):
+            due = waves.where(F.col("wave") == wave)
+            write_tree(due.select("source_file", "file_text"), lake)
+            watched.announce(due.select("source_file"))
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
     return _outcomes(files, warehouse)
 
 
+def _waves(fetches: DataFrame) -> DataFrame:
+    """Each fetch's ``wave``: the number of overwrites in its channel up to and including it.
+
+    They are counted within each file, and only one total per day is added up across a channel.
+    """
+    file = ["channel_name", "source_file"]
+    overwrites, by_day = F.count("*") - 1, Window.partitionBy("channel_name").orderBy("source_file")
+    days = fetches.groupBy(*file).agg((F.sum(overwrites).over(by_day) - overwrites).alias("before"))
+    in_day = F.row_number().over(Window.partitionBy(*file).orderBy("scraped_at")) - 1
+    return fetches.join(days, file).select(*_FETCH, (F.col("before") + in_day).alias("wave"))
+
+
 def _fetch_files(exports: DataFrame, limit: int) -> DataFrame:
     """The file of each fetch. Its records also name the fetch, which tells equal ones apart."""
     records = message_normalize(latest_per_channel(exports, limit, per=["scraped_at"]))

@@ -1,7 +1,7 @@
 """Keep the raw tables current as lake files and photos land.
 
-What was seen before is looked up in the warehouse itself. That memory never expires, holds across
-batch loads too, and needs no watermark, which would drop old posts that arrive late.
+What was stored before is looked up in the warehouse itself. That memory never expires, holds
+across batch loads too, and needs no watermark, which would drop old posts that arrive late.
 """
 
 from __future__ import annotations
@@ -13,21 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from channelmart.defaults import IMAGE_EXTENSIONS, IMAGE_ROOT
 from channelmart.functions.times import utc_now
 from channelmart.operators.inference import Detector
-from channelmart.operators.skew import narrow_to
-from channelmart.plans.enrichment import score_images
-from channelmart.plans.lake_load import Lake, store_files, waiting_files
+from channelmart.plans.enrichment import score_images, scored_images
+from channelmart.plans.lake_load import Lake, loaded_versions, remember_stamps, store_files
+from channelmart.sources.arrivals import open_arrivals
 from channelmart.sources.files import image_scan, is_packed, lake_files, unseen
-from channelmart.sources.lake import Layout, parse_files
+from channelmart.sources.lake import Layout, lake_tree, parse_files
+from channelmart.sources.splits import largest_whole_file
 from channelmart.sources.warehouse import Step, Warehouse
-from channelmart.streaming.sinks import BatchHandler, start_stream, watch_folder
-from channelmart.tables import RAW_DETECTIONS, Table
+from channelmart.streaming.sinks import BatchHandler, start_stream
+from channelmart.streaming.watch import WatchedFolder
+from channelmart.tables import FILE_STAMPS, Table
 
 Clock = Callable[[], datetime]
 
 # A failed image has no detection rows, and would otherwise be tried again at every look.
-WATCHED_IMAGES = Table("watched_images", {"image_path": "string", "modified_at": "timestamp"})
+IMAGE_STAMPS = Table("image_stamps", {"image_path": "string", "stamp": "binary"})
 
 
 def stream_lake_files(
@@ -44,6 +47,11 @@ def stream_lake_files(
     return start_stream(files, warehouse_root, name, load, every=every)
 
 
+def watched_lake(warehouse: Warehouse, lake: Lake, name: str = "lake") -> WatchedFolder:
+    """The folder that ``incremental_ingest`` streams under a name, for announcing files to it."""
+    return WatchedFolder(warehouse, name, lake.root, lake_tree(*lake).extensions, FILE_STAMPS)
+
+
 def incremental_ingest(
     spark: SparkSession,
     lake: Lake,
@@ -53,19 +61,29 @@ def incremental_ingest(
     first_by: str = "modified_at",
     clock: Clock = utc_now,
     every: str | None = None,
+    announced: bool = False,
 ) -> StreamingQuery:
-    """Load the files of a lake that are new or were overwritten, as a batch load finds them.
+    """Load the files of a lake that are new or were written again, even with their old time.
 
     Within a batch, files take precedence by their column ``first_by``. Each lake that feeds a
-    warehouse needs its own ``name``, under which its progress is saved.
+    warehouse needs its own ``name``, under which its progress is saved. An ``announced`` stream
+    never lists the lake, and loads what is announced to ``watched_lake``.
     """
     load = _loader(lake.layout, first_by, clock)
     if is_packed(lake.root):
         files = lake_files(spark, lake.root, streaming=True)
         return start_stream(files, warehouse_root, name, load, every=every)
-    return watch_folder(
-        spark, warehouse_root, name, lambda stored: waiting_files(stored, lake), load, every=every
-    )
+
+    watched = watched_lake(Warehouse(spark, warehouse_root), lake, name)
+    syntax = lake_tree(*lake).syntax
+
+    def load_new(warehouse: Warehouse, step: Step, batch: DataFrame, batch_id: int) -> None:
+        arrivals = open_arrivals(batch, watched.store, syntax, loaded_versions(warehouse))
+        load(warehouse, step, arrivals.texts, batch_id)
+        remember_stamps(step, arrivals.stamps)
+
+    largest = largest_whole_file() if syntax else None
+    return watched.start(load_new, every=every, announced=announced, largest=largest)
 
 
 def stream_images(
@@ -80,6 +98,11 @@ def stream_images(
     return start_stream(images, warehouse_root, "images", _enricher(detector, clock), every=every)
 
 
+def watched_images(warehouse: Warehouse, image_store: str) -> WatchedFolder:
+    """The folder that ``watch_images`` streams, for announcing photos to it."""
+    return WatchedFolder(warehouse, "images", image_store, IMAGE_EXTENSIONS, IMAGE_STAMPS)
+
+
 def watch_images(
     spark: SparkSession,
     image_store: str,
@@ -88,20 +111,27 @@ def watch_images(
     *,
     clock: Clock = utc_now,
     every: str | None = None,
+    announced: bool = False,
 ) -> StreamingQuery:
     """Score the images of a store as they land. A failed one is tried again if it lands anew."""
     if is_packed(image_store):
         images = image_scan(spark, image_store, streaming=True)
         return stream_images(images, warehouse_root, detector, clock=clock, every=every)
 
-    def landed(warehouse: Warehouse) -> DataFrame:
-        return image_scan(warehouse.spark, image_store, seen=warehouse.read(WATCHED_IMAGES))
+    stored, prefix = Warehouse(spark, warehouse_root), f"{IMAGE_ROOT}/"
+    watched = watched_images(stored, image_store)
+    if not (every or announced):
+        scored = scored_images(stored).where(F.col("image_path").startswith(prefix))
+        watched.survey(leave_out=scored.select(F.substr("image_path", F.lit(len(prefix) + 1))))
 
     def enrich(warehouse: Warehouse, step: Step, batch: DataFrame, batch_id: int) -> None:
-        step.append(WATCHED_IMAGES, batch.select(*WATCHED_IMAGES.columns))
-        _enricher(detector, clock)(warehouse, step, batch, batch_id)
+        path = F.concat(F.lit(prefix), "relative_path").alias("image_path")
+        images = batch.select(path, "stamp", F.col("content").alias("file_bytes"))
+        step.append(IMAGE_STAMPS, images.select(*IMAGE_STAMPS.columns))
+        _enricher(detector, clock)(warehouse, step, images, batch_id)
 
-    return watch_folder(spark, warehouse_root, "images", landed, enrich, every=every)
+    # Only a photo's first scored version is ever stored, so a replay may as well score a later one.
+    return watched.start(enrich, every=every, announced=announced or not every, keep_copies=False)
 
 
 def _loader(layout: Layout, first_by: str, clock: Clock) -> BatchHandler:
@@ -114,7 +144,7 @@ def _loader(layout: Layout, first_by: str, clock: Clock) -> BatchHandler:
 
 def _enricher(detector: Detector, clock: Clock) -> BatchHandler:
     def enrich(warehouse: Warehouse, step: Step, batch: DataFrame, _batch_id: int) -> None:
-        known = narrow_to(warehouse.read(RAW_DETECTIONS), batch, ["image_path"])
-        score_images(warehouse, step, unseen(batch, known.select("image_path")), detector, clock())
+        new = unseen(batch, scored_images(warehouse, among=batch))
+        score_images(warehouse, step, new, detector, clock())
 
     return enrich

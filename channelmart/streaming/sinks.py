@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from channelmart.operators.ordering import top_per_group
-from channelmart.session import configure, short_lived_scratch
+from channelmart.session import configure
 from channelmart.sources.warehouse import Step, Warehouse
 from channelmart.tables import Table
 
@@ -27,14 +27,14 @@ def start_stream(
     *,
     output_mode: str = "append",
     every: str | None = None,
-    look: Callable[[Warehouse], DataFrame] | None = None,
+    after: Callable[[], None] = lambda: None,
 ) -> StreamingQuery:
     """Publish what ``handle`` writes for each micro-batch as one warehouse step.
 
     Progress is saved in the warehouse under ``name``, and a batch that is replayed after a stop is
     not published twice. The query works off what has arrived and ends, unless ``every`` names an
-    interval, such as ``"5 minutes"``, at which to keep looking. With ``look``, a batch consists of
-    what that finds.
+    interval, such as ``"5 minutes"``, at which to keep looking. ``after`` is called once a batch is
+    published and will not be read again.
     """
     configure(stream.sparkSession)
 
@@ -46,36 +46,16 @@ def start_stream(
         if warehouse.is_done(f"{series}{batch_id}"):
             # The stream's own state still has to take the batch in.
             batch.write.format("noop").mode("append").save()
-            return
-        with short_lived_scratch():
-            if look and (batch := look(warehouse)).isEmpty():
-                return
+        else:
             with warehouse.step(f"{series}{batch_id}", forget=series) as step:
                 handle(warehouse, step, batch, batch_id)
+        after()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(publish).trigger(**trigger)
     return writer.start(checkpointLocation=f"{warehouse_root}/streams/{name}")
 
 
-def watch_folder(
-    spark: SparkSession,
-    warehouse_root: str,
-    name: str,
-    look: Callable[[Warehouse], DataFrame],
-    handle: BatchHandler,
-    *,
-    every: str | None = None,
-) -> StreamingQuery:
-    """A stream whose batches are the files that ``look`` finds and the warehouse has not seen.
-
-    Spark's file streams never read a path twice, and overlook empty files and some names. Here
-    Spark only numbers the batches, and each lists the tree on the executors as a batch job does.
-    """
-    ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
-    return start_stream(ticks, warehouse_root, f"{name}-watch", handle, every=every, look=look)
-
-
 def is_fold(batch_id: int) -> bool:
     """Whether a job should use this batch to rewrite its working table without dead rows."""
     return (batch_id + 1) % _BATCHES_PER_FOLD == 0

@@ -195,7 +195,10 @@ MARTS = (DIM_CHANNELS, DIM_DATES, FCT_MESSAGES, FCT_IMAGE_DETECTIONS)
 
 # What the jobs record about their own work.
 
-QUARANTINE = Table("quarantine", {**_TEXT_FILE, "reason": "string", "bad_records": "bigint"})
+QUARANTINE = Table(
+    "quarantine", {**_TEXT_FILE, "reason": "string", "bad_records": "bigint", "digest": "string"}
+)
+FILE_STAMPS = Table("file_stamps", {"file_path": "string", "stamp": "binary"})
 LOAD_AUDIT = Table(
     "load_audit",
     {
@@ -245,6 +248,7 @@ STORED_TABLES = {
         RAW_DETECTIONS,
         *MARTS,
         QUARANTINE,
+        FILE_STAMPS,
         LOAD_AUDIT,
         FAILED_IMAGES,
         LANDED_FETCHES,

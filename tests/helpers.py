@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
@@ -62,6 +63,13 @@ def write_tree(root: Path, files: Mapping[str, str | bytes]) -> str:
     return str(root)
 
 
+def rewrite(path: Path, text: str) -> None:
+    """Give a file another content, and its old modification time."""
+    before = path.stat()
+    path.write_bytes(text.encode())
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def in_order(rows: DataFrame, *columns: str) -> list:
     """The rows as tuples, or as plain values if there is one column."""
     collected = (rows.select(*columns) if columns else rows).collect()

@@ -10,17 +10,24 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from channelmart.models import network
+from channelmart.models import network, pretrained
 from channelmart.models.accuracy import detection_accuracy
 from channelmart.models.pretrained import decoding_detector, network_detector, read_weights
 from channelmart.operators import reports
-from channelmart.operators.inference import detect_objects, model_detector
+from channelmart.operators.inference import (
+    BatchModel,
+    batch_detector,
+    detect_objects,
+    model_detector,
+)
 from channelmart.plans.enrichment import enrich_images
 from channelmart.plans.upkeep import prune_detections
+from channelmart.queries.snapshot import read, read_images
+from channelmart.queries.vision import pretrained_object_detection
 from channelmart.sources.detections_csv import read_export
 from channelmart.sources.files import image_scan
 from channelmart.sources.warehouse import table_scan
-from channelmart.tables import DETECTOR_CLASSES, LABELLED_PHOTOS
+from channelmart.tables import DETECTOR_CLASSES, DETECTOR_NETWORK, LABELLED_PHOTOS
 from tests.helpers import NOW, Stopped, at, in_order, stop_at_publication, values, write_tree
 from tests.toy_network import toy_network
 
@@ -104,6 +111,62 @@ def test_a_model_is_loaded_once_per_task(spark):
     assert loads.value == 2
 
 
+def test_a_model_gets_many_images_per_call_and_a_bad_one_costs_only_itself(spark):
+    def find(numbers):
+        if 13 in numbers:
+            raise ArithmeticError("made-up trouble with one input")
+        return [[(number, len(numbers))] for number in numbers if number != 27]
+
+    images = spark.range(45, numPartitions=1).selectExpr(
+        "string(id) image_path", "binary(if(id = 3, 'unreadable', string(id))) file_bytes"
+    )
+    replies = batch_detector(lambda: BatchModel(int, find), batch_size=10)(images).collect()
+    errors = {int(r.image_path): r.error_text.split(":")[0] for r in replies if r.boxes is None}
+    assert errors == {3: "ValueError", 13: "ArithmeticError", 27: "ValueError"}
+    call_sizes = [9, 1, 1, 10, 5]
+    assert [(int(r.image_path), *r.boxes[0][::2]) for r in replies if r.error_text is None] == [
+        (n, n, call_sizes[n // 10]) for n in range(45) if n not in errors
+    ]
+
+
+def test_a_network_finds_the_same_boxes_in_a_batch_as_alone(spark, data_dir):
+    weights = read(spark, f"{data_dir}/sf0.001", DETECTOR_NETWORK).first().model_bytes
+    model, random = network.load_network(bytes(weights), np.asarray), np.random.default_rng(0)
+    blocks = (random.integers(0, 256, (2 + n % 3, 4, 3), np.uint8) for n in range(20))
+    inputs = [model.prepare(block.repeat(20, 0).repeat(20, 1)) for block in blocks]
+    together = list(model.find(inputs))
+    assert any(together) and together == [boxes for one in inputs for boxes in model.find([one])]
+
+
+def test_photos_are_read_once_however_many_scans_decode_them(spark, monkeypatch):
+    monkeypatch.setattr(pretrained, "_FOLDERS_PER_SCAN", 3)
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    rows = [(str(n), png(np.full((8, 8, 3), 100 + n // 2, np.uint8))) for n in range(16)]
+    photos = spark.createDataFrame([*rows, ("cut", rows[0][1][:-5])], "image_path string, file_bytes binary")
+    classes = spark.createDataFrame(NAMES.items(), DETECTOR_CLASSES.ddl)
+    replies = decoding_detector(toy_network(), classes)(photos.mapInArrow(counted, photos.schema))
+    shades = replies.selectExpr("image_path", "int(round(boxes[0].confidence * 255))")
+    assert dict(values(shades)) == {"cut": None} | {str(n): 100 + n // 2 for n in range(16)}
+    assert reads.value == 17
+
+
+def test_all_three_formats_of_a_snapshot_are_scored_and_nothing_else(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    found = pretrained_object_detection(spark, folder).where("source_table = 'image_files'")
+    statuses, scored = dict(in_order(found, "image_path", "status")), set()
+    for path, content in in_order(read_images(spark, folder), "image_path", "file_bytes"):
+        is_whole = content.startswith((b"\x89PNG", b"RIFF")) or content.endswith(b"\xff\xd9")
+        assert (statuses.pop(path) != "failed") == is_whole
+        scored |= {content[:2]} if is_whole else set()
+    assert len(scored) == 3 and not statuses
+
+
 def png(pixels):
     def chunk(content):
         return struct.pack(">I", len(content) - 4) + content + struct.pack(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from channelmart.sources import files, walk
+from channelmart.sources.stores import Store
 from tests.helpers import plan_of, values, write_tree
 
 IMAGES = {"a b/1.jpg": b"1", 'ሰላም/x%20 "y", [z].png': b"2", "a/old/3.webp": b"3"}
@@ -18,9 +19,9 @@ def test_a_scan_names_images_wherever_the_store_is_mounted(spark, tmp_path):
     assert found == sorted((f"data/raw/images/{name}", data) for name, data in wanted.items())
 
 
-def test_a_file_system_out_of_reach_is_an_error(spark):
+def test_a_file_system_out_of_reach_is_an_error():
     with pytest.raises(ValueError, match="Unrecognized filesystem"):
-        walk.list_tree(spark, "unheardof://bucket/images")
+        Store("unheardof://bucket/images")
 
 
 def test_only_the_writers_own_entries_are_passed_over(spark, tmp_path):

@@ -26,6 +26,7 @@ from tests.helpers import (
     at,
     frame,
     in_order,
+    rewrite,
     stop_at_publication,
     values,
     write_table,
@@ -207,6 +208,27 @@ def test_a_load_keeps_first_versions_and_can_be_repeated(spark, tmp_path, small_
     ]
 
 
+@pytest.mark.parametrize("is_packed", [False, True])
+def test_a_rewrite_of_equal_time_and_size_loses_no_record(spark, tmp_path, is_packed):
+    versions = [
+        '[{"views": "x"}]',
+        '[{"views": "x"},',
+        '[{"message_text": "ETB", "views": 1}, {"message_text": "é", "views": 2}]',
+        '[{"message_text": "etb", "views": 1}, {"views":2,"message_text":"\\u00e9"}]',
+    ]
+    tree, root = write_tree(tmp_path / "lake", {"a.json": ""}), str(tmp_path / "warehouse")
+    counts = []
+    for day, text in enumerate([*versions, versions[-1]], 1):
+        rewrite(tmp_path / "lake/a.json", text + " " * (99 - len(text.encode())))
+        file = {"file_path": "a.json", "modified_at": NOW, "file_text": text}
+        packed = write_table(tmp_path / f"{day}.parquet", LAKE_FILES, [file])
+        audit = load_lake(spark, [Lake(packed if is_packed else tree)], root, at(f"2025-07-0{day}"))
+        counts += values(audit, "inserted", "skipped")
+    assert counts == [(0, 0), (0, 0), (2, 0), (1, 1)]
+    assert values(table_scan(spark, root, "raw_messages"), "message_text") == ["ETB", "etb", "é"]
+    assert values(table_scan(spark, root, "quarantine"), "reason") == ["bad_value", "syntax"]
+
+
 def test_compaction_replaces_only_the_dates_that_it_writes(spark, tmp_path, small_lake):
     folder = str(tmp_path / "compacted")
     assert compact_lake(spark, small_lake, folder).count() == 6

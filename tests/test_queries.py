@@ -12,13 +12,7 @@ from tests.awkward import write_snapshot
 from tests.compare import assert_matches_sql, sql_of
 
 QUERIES = all_queries()
-# One awkward channel overwrites its files some sixty times, and each time takes a stream's restart.
-CASES = [
-    (snapshot, name)
-    for snapshot in ("usual", "awkward", "empty")
-    for name in QUERIES
-    if (snapshot, name) != ("awkward", "stream_rescrape_ingest")
-]
+CASES = [(snapshot, name) for snapshot in ("usual", "awkward", "empty") for name in QUERIES]
 
 # Small groups count as hot, no side is broadcast unasked, and days do not begin at UTC midnight.
 HARSH = {

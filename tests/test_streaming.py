@@ -6,10 +6,12 @@ import json
 import os
 from datetime import date, timedelta
 from functools import partial
+from unittest import mock
 from uuid import uuid4
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from channelmart.operators.inference import model_detector
 from channelmart.operators.staging import stg_messages
@@ -106,7 +108,10 @@ def test_every_fetch_of_a_day_reaches_the_table_across_a_stop(spark, tmp_path, w
     relay = partial(relay_fetches, spark, exports, lists, str(tmp_path / "lake"), warehouse.root)
     with stop_at_publication(2), pytest.raises(StreamingQueryException, match="Stopped"):
         relay()
-    counts = [row[2:] for row in values(relay())]
+    start = DataStreamWriter.start
+    with mock.patch.object(DataStreamWriter, "start", autospec=True, side_effect=start) as starts:
+        counts = [row[2:] for row in values(relay())]
+    assert starts.call_count == 1
     assert counts == [(2, 2, 0, 110), (2, 1, 1, 1_000), (2, 1, 1, 10_000)]
     assert len(list(tmp_path.glob("lake/*/*"))) == 2
 
