@@ -4,8 +4,9 @@ A task enters the window of words that starts at each word in a HAT-trie, under
 phrase's count is then the sum over a subtree. A full trie is spilled as one sorted run per prefix
 partition, and the runs of each partition are merged and summed.
 
-Word ids are local. A run spells the words that it uses and numbers them in byte order, so that
-it stays sorted under the ids of any merge. No vocabulary is shared, and no hash stands for a word.
+A fixed number of common words have the same ids in every task. A run spells the other words that
+it uses and numbers them in byte order, so that it stays sorted under the ids of any merge. No hash
+stands for a word, and nothing that is shared grows with the corpus.
 
 A subtree that is one word short of the longest phrase is spilled whole, and the nodes above it as
 their totals. The phrases that start with a very frequent word or pair thus go to all partitions.
@@ -16,7 +17,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import count
+from itertools import count, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -39,18 +40,21 @@ _BREAKS, _BLANKS = b".,;:!?\n\v\f\r", b" \t"
 _PLAIN = bytes.maketrans(_BREAKS + _BLANKS, b"." * len(_BREAKS) + b" " * len(_BLANKS)).lower()
 # Parts the words of a run. UTF-8 never uses this byte.
 _SEPARATOR = b"\xff"
-_RUN_ID_TYPE = np.dtype("<u2")
+# A longer run is cut. With so few keys and common words, every id in a run fits its bytes.
+_KEYS_PER_RUN, _COMMON_WORDS = 2**15, 2**17
+_ID_BYTES, _COUNT_BYTES = 3, 5
 
 _CONTAINERS_PER_TRIE = 8
 _TEXT_BYTES_PER_PHRASE = 4
-_PARTITIONS_PER_TASK = 4
+_PARTITIONS_PER_TASK = 3
 _SLICE_BYTES = 2**20
+_SAMPLE_BYTES, _LARGEST_SAMPLE_SHARE = 32 * 2**20, 0.2
 
 
 class _Tally(NamedTuple):
     """Phrases with counts. A key is the id of a language, then those of words, and then zeros.
 
-    Id ``n`` stands for ``words[n - 1]``, and the words are in byte order.
+    Id ``n`` stands for ``words[n - 1]``: the common words, and then the others in byte order.
     """
 
     words: pa.Array
@@ -61,7 +65,12 @@ class _Tally(NamedTuple):
         return _Tally(self.words, self.keys.take(rows, axis=0), self.counts[rows])
 
     def sorted(self) -> _Tally:
-        """In the order of the keys. The sort finds stretches that are in order and merges them."""
+        """In the order of the keys, by a radix sort."""
+        halves = [(ids >> shift).astype(np.uint16) for ids in self.keys.T[::-1] for shift in (0, 16)]
+        return self.take(np.lexsort(halves))
+
+    def merged(self) -> _Tally:
+        """The same order, by a sort that finds the stretches that are in order and merges them."""
         width = self.keys.shape[1] * ID_TYPE.itemsize
         as_text = self.keys.astype(ID_TYPE.newbyteorder(">"), order="C").view(f"S{width}")
         return self.take(np.argsort(as_text.ravel(), kind="stable"))
@@ -106,24 +115,34 @@ def count_phrases(
     tasks = max(shuffle_tasks(documents), math.ceil(needed / _PARTITIONS_PER_TASK))
     partitions = tasks * _PARTITIONS_PER_TASK
 
+    texts = documents.select(language, text_or_empty())
+    common = documents.sparkSession.sparkContext.broadcast(_common_words(texts, text_bytes))
+
     def spill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for windows in _counted_windows(batches, max_words, phrases_in_memory):
-            yield from _runs(_subtrees(windows), partitions)
+        for windows in _counted_windows(batches, common.value, max_words, phrases_in_memory):
+            yield from _runs(windows, len(common.value), partitions)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for merged in _merged_partitions(batches, per_partition):
+        for merged in _merged_partitions(batches, common.value, per_partition):
             for found in (merged.totals(max_words - 1), merged.at_least(max_words)):
                 yield _spelled(found.take(np.flatnonzero(found.counts >= min_count)))
 
     levels = ", ".join(f"{name} binary" for name in _level_names(max_words + 1))
-    runs = documents.select(language, text_or_empty()).mapInArrow(
-        spill, f"partition bigint, words binary, counts binary, {levels}"
-    )
+    runs = texts.mapInArrow(spill, f"partition bigint, words binary, counts binary, {levels}")
     task = (F.col("partition") % tasks).cast("int")
     gathered = runs.repartitionById(tasks, task).sortWithinPartitions("partition")
     return gathered.mapInArrow(merge, "lang string, phrase string, size int, count bigint")
 
 
+def _common_words(texts: DataFrame, text_bytes: int) -> pa.Array:
+    """The most frequent words of a sample. Any others would do, but would make runs longer."""
+    sample = texts.sample(min(_SAMPLE_BYTES / max(text_bytes, 1), _LARGEST_SAMPLE_SHARE), seed=0)
+    words = F.split(F.concat_ws(" ", "lang", F.lower("text")), f"[{(_BREAKS + _BLANKS).decode()}]")
+    short = sample.select(F.explode(words).alias("word")).where(F.octet_length("word") < 32)
+    ranked = short.groupBy("word").count().orderBy(F.desc("count"), F.length("word"), "word")
+    return ranked.limit(_COMMON_WORDS).toArrow()["word"].combine_chunks().cast(pa.large_binary())
+
+
 def _level_names(width: int) -> list[str]:
     return [f"ids_{level}" for level in range(width)]
 
@@ -142,7 +161,7 @@ def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def _counted_windows(
-    batches: Iterable[pa.RecordBatch], max_words: int, most: int
+    batches: Iterable[pa.RecordBatch], common: pa.Array, max_words: int, most: int
 ) -> Iterator[_Tally]:
     """The window that starts at each word, counted in tries of about ``most`` keys."""
     capacity = most // _CONTAINERS_PER_TRIE
@@ -154,7 +173,12 @@ def _counted_windows(
         return np.fromiter(map(ids.__getitem__, distinct), ID_TYPE)[encoded.indices.to_numpy()]
 
     def tally() -> _Tally:
-        return _in_byte_order(pa.array(list(ids), pa.large_binary()), *trie.entries())
+        met = pa.array(list(ids), pa.large_binary())
+        new_ids = (pc.index_in(met, common).fill_null(-1).to_numpy() + 1).astype(ID_TYPE)
+        is_other = new_ids == 0
+        words, new_ids[is_other] = _vocabulary(common, met.filter(is_other))
+        keys, counts = trie.entries()
+        return _Tally(words, np.pad(new_ids, (1, 0))[keys], counts)
 
     for batch in text_slices(batches, _SLICE_BYTES):
         words, rows, ahead = _split(batch["text"])
@@ -169,103 +193,108 @@ def _counted_windows(
             if trie.size > most - capacity:
                 full = tally()
                 trie, ids = Node(max_words + 1, capacity), defaultdict(count(1).__next__)
-                yield full
+                yield full.sorted()
     if trie.size:
-        yield tally()
+        yield tally().sorted()
 
 
-def _in_byte_order(words: pa.Array, keys: np.ndarray, counts: np.ndarray) -> _Tally:
-    """A sorted tally from keys whose ids, from 1, number words in any order and with repeats."""
-    encoded = pc.dictionary_encode(words)
+def _vocabulary(common: pa.Array, others: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of a tally, and the id of each of ``others``, which may repeat."""
+    encoded = pc.dictionary_encode(others)
     order = pc.sort_indices(encoded.dictionary).to_numpy()
-    ranks = np.empty(len(order), ID_TYPE)
-    ranks[order] = np.arange(1, len(order) + 1)
-    new_ids = np.pad(ranks[encoded.indices.to_numpy()], (1, 0))
-    return _Tally(encoded.dictionary.take(order), new_ids[keys], counts).sorted()
+    ids = np.empty(len(order), ID_TYPE)
+    ids[order] = np.arange(len(order)) + len(common) + 1
+    words = pa.concat_arrays([common, encoded.dictionary.take(order)])
+    return words, ids[encoded.indices.to_numpy()]
 
 
-def _subtrees(windows: _Tally) -> _Tally:
-    """The windows in the lowest subtrees, and the total of each node above those."""
+def _runs(windows: _Tally, common: int, partitions: int) -> Iterator[pa.RecordBatch]:
+    """The totals of the nodes on each level, and then the lowest subtrees, as runs by partition."""
+    others = windows.words[common:].to_numpy(zero_copy_only=False)
+    by_spelling = np.fromiter(map(xxhash.xxh3_64_intdigest, others), np.uint64)
+    word_hashes = np.concatenate([np.arange(common + 1, dtype=np.uint64), by_spelling])
     depth = windows.keys.shape[1] - 2
-    parts = [windows.totals(size).at_least(size) for size in range(depth)]
-    _, keys, counts = zip(*parts, windows.at_least(depth), strict=True)
-    return _Tally(windows.words, np.concatenate(keys), np.concatenate(counts)).sorted()
-
-
-def _runs(tally: _Tally, partitions: int) -> Iterator[pa.RecordBatch]:
-    """A sorted tally, dealt into a run per partition by all ids of a key but the last."""
-    spellings = tally.words.to_numpy(zero_copy_only=False)
-    word_hashes = np.pad(np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64), (1, 0))
-    hashes = np.zeros(len(tally.keys), np.uint64)
-    for ids in tally.keys.T[:-1]:
-        hashes = scramble(hashes + word_hashes[ids])
-    homes = (hashes % np.uint64(partitions)).astype(np.min_scalar_type(partitions))
-    order = np.argsort(homes, kind="stable")
-    # So few keys cannot use more words than short ids can number. A longer run is cut.
-    step = np.iinfo(_RUN_ID_TYPE).max // tally.keys.shape[1]
-    for rows in np.split(order, range(step, len(order), step)):
-        yield _encoded(tally.take(rows), homes[rows].astype(np.int64))
-
-
-def _encoded(tally: _Tally, homes: np.ndarray) -> pa.RecordBatch:
+    for size in range(depth + 1):
+        level = (windows.totals(size) if size < depth else windows).at_least(size)
+        hashes = np.zeros(len(level.keys), np.uint64)
+        for ids in level.keys.T[: size + 1]:
+            hashes = scramble(hashes + word_hashes[ids])
+        homes = (hashes % np.uint64(partitions)).astype(np.min_scalar_type(partitions))
+        order = np.argsort(homes, kind="stable")
+        for start in range(0, len(order), _KEYS_PER_RUN):
+            rows = order[start : start + _KEYS_PER_RUN]
+            yield _encoded(level.take(rows), common, homes[rows].astype(np.int64))
+
+
+def _encoded(tally: _Tally, common: int, homes: np.ndarray) -> pa.RecordBatch:
     """A row for each stretch of keys with one home: its own words, its counts and its ids."""
-    partitions, runs, sizes = np.unique(homes, return_inverse=True, return_counts=True)
-    spread, is_word = len(tally.words) + 1, tally.keys.T > 0
-    used, places = np.unique((runs * spread + tally.keys.T)[is_word], return_inverse=True)
-    firsts = offsets_of(np.bincount(used // spread))
-    own_ids = np.zeros(is_word.shape, np.int64)
-    own_ids[is_word] = places + 1
-    own_ids = (own_ids - firsts[runs] * is_word).astype(_RUN_ID_TYPE, order="C")
+    is_first = np.diff(homes, prepend=-1) > 0
+    runs, offsets = np.cumsum(is_first) - 1, np.append(np.flatnonzero(is_first), len(homes))
+    keys, spread = tally.keys.copy(), len(tally.words) + 1
+    rows, levels = np.nonzero(keys > common)
+    used, places = np.unique(runs[rows] * spread + keys[rows, levels], return_inverse=True)
+    firsts = offsets_of(np.bincount(used // spread, minlength=runs[-1] + 1))
+    keys[rows, levels] = common + 1 + places - firsts[runs[rows]]
 
     own_words = pa.LargeListArray.from_arrays(firsts, tally.words.take(used % spread - 1))
-    columns = [pc.binary_join(own_words, pa.scalar(_SEPARATOR, pa.large_binary()))]
-    for values in (tally.counts, *own_ids):
-        columns.append(binaries(values.view(np.uint8), offsets_of(sizes) * values.itemsize))
-    names = ["partition", "words", "counts", *_level_names(len(own_ids))]
-    return pa.record_batch([partitions, *(column.cast(pa.binary()) for column in columns)], names)
+    columns = [
+        pc.binary_join(own_words, pa.scalar(_SEPARATOR, pa.large_binary())),
+        _narrowed(tally.counts, _COUNT_BYTES, offsets),
+        *(_narrowed(ids, _ID_BYTES, offsets) for ids in keys.T),
+    ]
+    names = ["partition", "words", "counts", *_level_names(keys.shape[1])]
+    return pa.record_batch([homes[is_first], *(c.cast(pa.binary()) for c in columns)], names)
 
 
-def _decoded(runs: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The words of some runs end to end, and their keys as ids of those words, with the counts."""
-    words = pc.split_pattern(runs["words"].cast(pa.large_binary()), _SEPARATOR)
-    counts, offsets = bytes_of(runs["counts"])
-    counts = counts.view(np.int64)
-    shifts = np.repeat(words.offsets.to_numpy()[:-1], np.diff(offsets) // counts.itemsize)
-    own_ids = np.column_stack([bytes_of(ids)[0].view(_RUN_ID_TYPE) for ids in runs.columns[3:]])
-    return words.flatten(), _shifted(own_ids, shifts[:, None]), counts
+def _narrowed(numbers: np.ndarray, size: int, offsets: np.ndarray) -> pa.Array:
+    """Stretches of numbers, each number as its ``size`` low bytes."""
+    low_bytes = numbers.astype("<i8").view("S8").astype(f"S{size}")
+    return binaries(low_bytes.view(np.uint8), offsets * size)
 
 
-def _shifted(keys: np.ndarray, by: np.ndarray | int) -> np.ndarray:
-    return (keys + np.asarray(by, ID_TYPE)) * (keys > 0)
+def _widened(stretches: pa.Array, size: int) -> np.ndarray:
+    return bytes_of(stretches)[0].view(f"S{size}").astype("S8").view("<i8")
 
 
-def _merged_partitions(batches: Iterable[pa.RecordBatch], most: int) -> Iterator[_Tally]:
+def _merged_partitions(
+    batches: Iterable[pa.RecordBatch], common: pa.Array, most: int
+) -> Iterator[_Tally]:
     """One tally per partition, from runs in the order of their partitions.
 
     Runs are merged whenever ``most`` keys have come, so a key in every run is still held once.
     """
-    held, waiting, current = [], 0, None
+    for _, slices in groupby(_by_partition(batches), lambda runs: runs["partition"][0].as_py()):
+        merged, held, waiting = None, [], 0
+        for runs in slices:
+            if waiting > most:
+                merged, held, waiting = _merge(merged, held, common), [], 0
+            held.append(runs)
+            waiting += len(bytes_of(runs["counts"])[0]) // _COUNT_BYTES
+        yield _merge(merged, held, common)
+
+
+def _by_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        partitions, sizes = np.unique(batch["partition"].to_numpy(), return_counts=True)
-        for partition, start, size in zip(partitions, offsets_of(sizes), sizes):
-            if held and partition != current:
-                yield _merge(held)
-                waiting = 0
-            elif waiting > most:
-                held, waiting = [_merge(held)], 0
-            held.append(_decoded(batch.slice(start, size)))
-            waiting, current = waiting + len(held[-1][2]), partition
-    if held:
-        yield _merge(held)
-
-
-def _merge(held: list[tuple[pa.Array, np.ndarray, np.ndarray]]) -> _Tally:
-    """Take all sorted runs out of a list, and return them as one in which equal keys are summed."""
-    words, keys, counts = zip(*held, strict=True)
-    held.clear()
-    keys = np.concatenate(list(map(_shifted, keys, offsets_of(list(map(len, words))))))
-    merged = _in_byte_order(pa.concat_arrays(words), keys, np.concatenate(counts))
-    return merged.totals(keys.shape[1] - 1)
+        _, sizes = np.unique(batch["partition"].to_numpy(), return_counts=True)
+        yield from map(batch.slice, offsets_of(sizes), sizes)
+
+
+def _merge(earlier: _Tally | None, held: list[pa.RecordBatch], common: pa.Array) -> _Tally:
+    """Sorted runs and a sorted tally as one, in which equal keys are summed."""
+    runs, shared = pa.concat_batches(held), len(common)
+    spelled = pc.split_pattern(runs["words"].cast(pa.large_binary()), _SEPARATOR)
+    others, sizes = spelled.flatten(), pc.binary_length(runs["counts"]).to_numpy() // _COUNT_BYTES
+    keys = np.column_stack([_widened(ids, _ID_BYTES).astype(ID_TYPE) for ids in runs.columns[3:]])
+    counts = _widened(runs["counts"], _COUNT_BYTES)
+    if earlier:
+        others = pa.concat_arrays([others, earlier.words[shared:]])
+        keys, counts = np.concatenate([keys, earlier.keys]), np.append(counts, earlier.counts)
+
+    words, new_ids = _vocabulary(common, others)
+    rows, levels = np.nonzero(keys > shared)
+    firsts = spelled.offsets.to_numpy()[np.searchsorted(np.cumsum(sizes), rows, side="right")]
+    keys[rows, levels] = new_ids[firsts + keys[rows, levels] - shared - 1]
+    return _Tally(words, keys, counts).merged().totals(keys.shape[1] - 1)
 
 
 def _spelled(tally: _Tally) -> pa.RecordBatch:

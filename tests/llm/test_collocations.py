@@ -93,13 +93,31 @@ def test_counts_are_exact_however_often_tries_spill(spark, max_words, min_count,
 def test_what_follows_a_very_frequent_pair_is_spread_over_all_partitions():
     text = ". ".join(f"of the w{n} v{n}" for n in range(20_000))
     batch = pa.record_batch({"lang": ["en"], "text": [text]})
-    [windows] = phrase_counts._counted_windows([batch], 4, 2**20)
+    common = pa.array([b"the", b"w7"], pa.large_binary())
+    [windows] = phrase_counts._counted_windows([batch], common, 4, 2**20)
     sizes = Counter()
-    for run in pa.Table.from_batches(phrase_counts._runs(windows.at_least(4), 16)).to_pylist():
+    for run in pa.Table.from_batches(phrase_counts._runs(windows, len(common), 16)).to_pylist():
         sizes[run["partition"]] += len(run["counts"])
     assert len(sizes) == 16 and max(sizes.values()) < 1.3 * min(sizes.values())
 
 
+@pytest.mark.parametrize("common", [[], [b"b", b"en", b"unused", b"a"]])
+def test_runs_that_are_merged_bit_by_bit_give_the_same_counts(common):
+    rows = [(n, text, lang or "und") for n, text, lang in random_rows(3, 100)]
+    batch = pa.record_batch({"lang": [row[2] for row in rows], "text": [row[1] for row in rows]})
+    common = pa.array(common, pa.large_binary())
+    spills = phrase_counts._counted_windows([batch], common, 3, 256)
+    runs = (run for windows in spills for run in phrase_counts._runs(windows, len(common), 2))
+    gathered = pa.Table.from_batches(runs).sort_by("partition").to_batches(5)
+    found = {
+        (row["lang"], *filter(None, row["phrase"].split(" "))): row["count"]
+        for merged in phrase_counts._merged_partitions(gathered, common, 100)
+        for tally in (merged.totals(2), merged.at_least(3))
+        for row in phrase_counts._spelled(tally).to_pylist()
+    }
+    assert found == plain_counts(rows, 3)
+
+
 def test_collocations_match_brute_force(spark):
     rows = random_rows(2, 300)
     with settings(spark, {"spark.sql.shuffle.partitions": "20"}):
