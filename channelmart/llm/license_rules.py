@@ -1,11 +1,13 @@
 """The sentences that licence notices consist of, and the licences that their sequences spell.
 
-Sentence patterns are written over normalised text: lower case, one space between runs of letters
-and digits, and "license" for "licence". The wordings are those of the public licence texts.
+Patterns are written over normalised text: lower case, runs of letters and digits, "license" for
+"licence" and "or later" for a plus after a version. A space in a pattern also matches a line break,
+and ``^`` and ``$`` match at every line. The wordings are those of the public licence texts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 
@@ -18,109 +20,165 @@ class Rule:
     sentences: tuple[str, ...]
 
 
-# From the most to the least restrictive. A document falls in the first that applies to it.
-CATEGORIES = ("noncommercial", "no_derivatives", "copyleft", "permissive", "public_domain")
-# These apply only where no licence is granted.
-FALLBACK_CATEGORIES = ("unrecognized", "proprietary")
-
-_NAME = r"(?:\S+ ){1,14}?"
-_UNDER = (
-    r"(?:(?:(?!not |never )\S+ ){0,12}?(?:is|are) (?:made )?)?"
-    r"(?:licensed|released|distributed|published|available|provided) under "
-    r"(?:the terms of )?(?:the |an? )?"
-)
-_DECLARED = rf"(?:{_UNDER}|spdx license identifier |license )"
-_REDISTRIBUTE = (
-    rf"{_NAME}is free software you can redistribute it and or modify it under the terms of the "
-)
-_ANY_END = "(?: .*)?"
+@dataclass(frozen=True)
+class Declarations:
+    """How a sentence grants licences by name. The last three read it from the ``grant`` on."""
 
+    grant: str
+    denial: str  # Voids a grant that follows it.
+    names: Mapping[str, str]
+    other_name: str  # Shows that a grant without a known name is of some licence.
+    other_terms: str  # Shows that a grant of a known licence has more to it.
 
-def _gnu(title: str, short: str, version: str) -> str:
-    publisher = "(?:as published by the free software foundation )?(?:either )?"
-    name = f"(?:gnu )?(?:{title} public license |{short} ?){publisher}(?:version |v ?)?{version}"
-    return f"(?:{_DECLARED}|{_REDISTRIBUTE}){name}"
 
+# From the most to the least restrictive. A document falls in the first that applies to it, so
+# terms that are not understood never pass for permissive. Reserved rights yield to any grant.
+CATEGORIES = (
+    *("noncommercial", "no_derivatives", "copyleft", "unrecognized"),
+    *("permissive", "public_domain", "proprietary", "none"),
+)
 
-def _commons(title: str, short: str, version: str) -> str:
-    return f"{_DECLARED}(?:creative commons|cc) (?:{title}|{short}) (?:license )?{version}"
+_VERSION = "(?:version |v ?)?"
+_LATER = "(?: 0)?(?: of the license)? or (?:at your option )?(?:any )?(?:later|newer)"
+# Each family's title, and the date in the heading of each version's full text.
+_GNU = {
+    "AGPL": ("affero general public", {"3.0": "19 november 2007"}),
+    "LGPL": (
+        "(?:lesser|library) general public",
+        {"3.0": "29 june 2007", "2.1": "february 1999", "2.0": "june 1991"},
+    ),
+    "GPL": (
+        "(?<!affero |lesser |library )general public",
+        {"3.0": "29 june 2007", "2.0": "june 1991", "1.0": "february 1989"},
+    ),
+    "GFDL": ("free documentation", {"1.3": "3 november 2008", "1.2": "november 2002"}),
+}
+_COMMONS = {
+    "BY-NC-ND": ("noncommercial", "attribution non ?commercial no ?deriv(?:ative)?s"),
+    "BY-NC-SA": ("noncommercial", "attribution non ?commercial share ?alike"),
+    "BY-NC": ("noncommercial", "attribution non ?commercial"),
+    "BY-ND": ("no_derivatives", "attribution no ?deriv(?:ative)?s"),
+    "BY-SA": ("copyleft", "attribution share ?alike"),
+    "BY": ("permissive", "attribution"),
+}
 
 
-# Licences that one sentence declares: id, category and the start of that sentence.
-_DECLARATIONS = [
+def _spelled(version: str) -> str:
+    return version.replace(".0", "(?! [1-9] )(?! [1-9]$)").replace(".", " ")
+
+
+def _gnu_names(family: str) -> list[tuple[str, str, str]]:
+    title, versions = _GNU[family]
+    name = f"(?:{title} license|{family.lower()})"
+    between = f" ?(?:as published by the free software foundation )?(?:either )?{_VERSION}"
+    unversioned = f"{name}(?!{between}(?:{'|'.join(map(_spelled, versions))}))"
+    return [
+        (f"{family}-{version}-{suffix}", "copyleft", name + between + _spelled(version) + ending)
+        for version in versions
+        for suffix, ending in [("or-later", _LATER), ("only", f"(?!{_LATER})(?: 0)?(?: only)?")]
+    ] + [(family, "copyleft", unversioned)]
+
+
+def _commons_names(terms: str) -> list[tuple[str, str, str]]:
+    category, title = _COMMONS[terms]
+    name = f"(?:creative commons|cc) (?:{title}|{terms.lower().replace('-', ' ')})"
+    more = "(?:license )?[34] 0|nc|nd|sa|non ?commercial|no ?deriv|share ?alike"
+    versioned = [(f"CC-{terms}-{v}.0", category, f"{name} (?:license )?{v} 0") for v in (3, 4)]
+    return [*versioned, (f"CC-{terms}", category, f"{name}(?! (?:{more}))")]
+
+
+# Licences that a grant can name: id, category and name. An id without a version names none.
+_NAMED = [
+    *(name for family in _GNU for name in _gnu_names(family)),
+    *(name for terms in _COMMONS for name in _commons_names(terms)),
+    ("Apache-2.0", "permissive", f"apache (?:license )?{_VERSION}2"),
+    ("MPL-2.0", "copyleft", f"(?:mozilla public license|mpl) {_VERSION}2"),
+    ("MPL-1.1", "copyleft", f"(?:mozilla public license|mpl) {_VERSION}1 1"),
+    ("MIT", "permissive", "mit"),
+    ("ISC", "permissive", "isc"),
+    ("BSD-3-Clause", "permissive", "bsd 3 clause|3 clause bsd|new bsd"),
+    ("BSD-2-Clause", "permissive", "bsd 2 clause|2 clause bsd|simplified bsd"),
+    ("CC0-1.0", "public_domain", "(?:creative commons )?(?:cc0|cc zero)"),
+    ("Unlicense", "public_domain", "unlicense"),
+]
+# Licences whose full text is known by its heading or its first sentence.
+_HEADED = [
     *(
-        (f"{family}-{version}-{suffix}", "copyleft", _gnu(title, family.lower(), spelled) + ending)
-        for family, title, version, spelled in [
-            ("AGPL", "affero general", "3.0", "3"),
-            ("LGPL", "lesser general", "3.0", "3"),
-            ("LGPL", "lesser general", "2.1", "2 1"),
-            ("GPL", "general", "3.0", "3"),
-            ("GPL", "general", "2.0", "2"),
-        ]
-        for suffix, ending in [("or-later", r"(?: \S+){0,9}? later"), ("only", "")]
+        (f"{family}-{v}", "copyleft", f"^gnu {title} license version {_spelled(v)} {date}")
+        for family, (title, dates) in _GNU.items()
+        for v, date in dates.items()
     ),
     *(
-        (f"CC-{terms}-{v}.0", category, _commons(title, terms.lower().replace("-", " "), f"{v} 0"))
-        for terms, category, title in [
-            ("BY-NC-ND", "noncommercial", "attribution non ?commercial no ?deriv(?:ative)?s"),
-            ("BY-NC-SA", "noncommercial", "attribution non ?commercial share ?alike"),
-            ("BY-NC", "noncommercial", "attribution non ?commercial"),
-            ("BY-ND", "no_derivatives", "attribution no ?deriv(?:ative)?s"),
-            ("BY-SA", "copyleft", "attribution share ?alike"),
-            ("BY", "permissive", "attribution"),
-        ]
-        for v in (3, 4)
-    ),
-    ("Apache-2.0", "permissive", f"{_DECLARED}apache (?:license )?(?:version |v ?)?2"),
-    (
-        "MPL-2.0",
-        "copyleft",
-        f"(?:{_DECLARED}|this source code form is subject to the terms of the )"
-        "(?:mozilla public license|mpl) (?:version |v ?)?2",
-    ),
-    ("MIT", "permissive", f"{_DECLARED}mit"),
-    ("ISC", "permissive", f"{_DECLARED}isc"),
-    ("BSD-3-Clause", "permissive", f"{_DECLARED}(?:bsd 3 clause|3 clause bsd|new bsd)"),
-    ("BSD-2-Clause", "permissive", f"{_DECLARED}(?:bsd 2 clause|2 clause bsd|simplified bsd)"),
-    ("CC0-1.0", "public_domain", f"{_DECLARED}(?:creative commons )?(?:cc0|cc zero)"),
-    (
-        "Unlicense",
-        "public_domain",
-        f"(?:{_DECLARED}unlicense|this is free and unencumbered software released into the public)",
+        (f"CC-{terms}-{v}.0", category, f"^(?:creative commons )?{title} {v} 0 {ending}$")
+        for terms, (category, title) in _COMMONS.items()
+        for v, ending in [(3, "unported"), (4, "international(?: public license)?")]
     ),
+    ("Apache-2.0", "permissive", "^apache license version 2 0 january 2004"),
+    ("MPL-2.0", "copyleft", "^mozilla public license version 2 0$"),
+    ("MPL-1.1", "copyleft", "^mozilla public license version 1 1$"),
+    ("Artistic-1.0", "copyleft", "^the artistic license$"),
+    ("CC0-1.0", "public_domain", "^cc0 1 0 universal$"),
+    ("Unlicense", "public_domain", "is free and unencumbered software released into the public"),
 ]
 
-# A sentence gets the first id whose pattern matches all of it.
-SENTENCES = {
-    **{f"is:{name}": start + _ANY_END for name, _, start in _DECLARATIONS},
-    "is:other": (
-        rf"(?:{_UNDER}(?!(?:the |this )?license)(?:\S+ ){{0,8}}?(?:license|commons|cc by)"
-        "|spdx license identifier).*"
+_ANY_NAME = "|".join(name for _, _, name in _NAMED)
+_GRANT = (
+    "(?<!not |not be |not made |n t |never |no longer |a work made )"
+    "(?:licensed|released|distributed|published|available|provided|modify it) under"
+    "|source code form is subject to|spdx license identifier"
+    f"|^license(?= (?:{_ANY_NAME}))"
+)
+# What may stand beside the names in a grant's line without changing their terms.
+_HARMLESS = (
+    "the|an?|and|or|of|either|both|terms|conditions|gnu|licenses?|version|v|[0-9]+|international"
+    r"|unported|universal|at your (?:option|choice)|with \S+ exception"
+    r"|(?:see|https?|copyright)\b[^\n]*"
+    r"|(?=you may not use this file except in compliance)[^\n]*"
+)
+_RESTRICTING = (
+    "non ?commercial|commercial(?:ly)?|(?:use|purposes?) only|only (?:for|if|to|with)"
+    "|except(?! in compliance)|unless|provided that|prohibited|forbidden|restrictions?"
+)
+
+DECLARATIONS = Declarations(
+    grant=_GRANT,
+    denial="^(?:no (?:part|portion|section|file)s?|nothing|none of|neither)",
+    names={
+        f"is:{license}": f"(?<!not |not the |not under |not under the )(?:{name})"
+        for license, _, name in _NAMED
+    },
+    other_name=r"\Aspdx|(?<!\A|the |this |that |such |same |a |any )license|commons",
+    other_terms=(
+        rf"\A(?:{_GRANT}) (?>(?:{_ANY_NAME}|{_HARMLESS})(?:\x20|$)|(?<= and| or| the)\n)*+\S+"
+        rf"|\A(?>(?:{_ANY_NAME})(?: |$)|(?!(?:{_RESTRICTING})(?!\S))\S+ )*+(?:{_RESTRICTING})"
     ),
-    "apache:copy": "you may obtain a copy of the license at.*",
-    "apache:as-is": "(?:http .*)?unless required by applicable law or agreed to in writing .*",
-    "apache:see": "see the license for the specific language governing permissions .*",
-    "mit:grant": "permission is hereby granted free of charge to any person obtaining a copy .*",
-    "mit:notice": "the above copyright notice and this permission notice .*shall be included .*",
-    "mit:as-is": "the software is provided as is without warranty of any kind.*",
-    "isc:grant": "permission to use copy modify and (?:or )?distribute this software for any .*",
-    "isc:as-is": f"the software is provided as is and {_NAME}disclaims? all warranties .*",
-    "bsd:grant": "redistribution and use in source and binary forms with or without modif.*",
-    "bsd:source": r"(?:\d )?redistributions of source code must retain the .*",
-    "bsd:binary": r"(?:\d )?redistributions in binary form must reproduce the .*",
-    "bsd:advertising": r"(?:\d )?all advertising materials mentioning features or use of this .*",
-    "bsd:endorse": rf"(?:\d )?(?:neither )?the names? of {_NAME}.*used to endorse or promote .*",
-    "bsd:as-is": f"this software is provided by {_NAME}as is and any express or implied .*",
+)
+
+SENTENCES = {
+    **{f"text:{license}": heading for license, _, heading in _HEADED},
+    "apache:copy": "you may obtain a copy of the license at",
+    "apache:as-is": "unless required by applicable law or agreed to in writing software",
+    "apache:see": "see the license for the specific language governing permissions",
+    "mit:grant": "permission is hereby granted free of charge to any person obtaining a copy",
+    "mit:notice": "the above copyright notice and this permission notice (?:shall|including)",
+    "mit:as-is": "the software is provided as is without warranty of any kind",
+    "isc:grant": "permission to use copy modify and (?:or )?distribute this software for any",
+    "isc:as-is": "the software is provided as is and(?= .*disclaims? all warranties)",
+    "bsd:grant": "redistribution and use in source and binary forms with or without modification",
+    "bsd:source": "redistributions of source code must retain the",
+    "bsd:binary": "redistributions in binary form must reproduce the",
+    "bsd:advertising": "all advertising materials mentioning features or use of this",
+    "bsd:endorse": "used to endorse or promote products derived from this software",
+    "bsd:as-is": "this software is provided by(?= .*as is and any express or implied)",
     "reserved": (
-        r"(?:(?:copyright|c|\d{4}) .*)?"
-        "(?:all rights reserved|alle rechte vorbehalten|tous droits réservés"
-        "|todos los derechos reservados)"
+        "all rights reserved|alle rechte vorbehalten|tous droits réservés"
+        "|todos los derechos reservados"
     ),
 }
-# Every sentence above holds one of these. The others are not tried against the patterns.
+# Every grant and sentence above holds one of these. Other sentences are not tried against them.
 KEYWORDS = (
-    *("licens", "under", "software", "permission", "redistribution", "applicable"),
-    *("advertising", "endorse", "reserv", "réserv", "vorbehalten"),
+    *("licens", "under", "software", "permission", "redistribution", "attribution", "cc0"),
+    *("advertising", "reserv", "réserv", "vorbehalten"),
 )
 
 _BSD = ("bsd:grant", "bsd:source", "bsd:binary")
@@ -138,6 +196,7 @@ RULES = (
         "Apache-2.0", "permissive", ("is:Apache-2.0", "apache:copy", "apache:as-is", "apache:see")
     ),
     Rule("Apache-2.0", "permissive", ("is:Apache-2.0", "apache:copy")),
-    *(Rule(name, category, (f"is:{name}",)) for name, category, _ in _DECLARATIONS),
+    *(Rule(license, category, (f"text:{license}",)) for license, category, _ in _HEADED),
+    *(Rule(license, category, (f"is:{license}",)) for license, category, _ in _NAMED),
     Rule("All-Rights-Reserved", "proprietary", ("reserved",)),
 )

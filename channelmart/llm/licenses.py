@@ -1,7 +1,7 @@
 """Recognising licence notices sentence by sentence (German, Manabe and Inoue, 2010).
 
-A text is split into sentences, each is normalised and mapped to the id of a known licence
-sentence, and ordered rules are matched against the sequence of ids. It is one Spark expression
+A text is split into sentences, each is normalised and mapped to the ids of known licence
+sentences, and ordered rules are matched against the sequence of ids. It is one Spark expression
 over the whole text, without a shuffle.
 """
 
@@ -19,17 +19,17 @@ from pyspark.sql import functions as F
 from channelmart.functions.binding import let
 from channelmart.llm import license_rules
 from channelmart.llm.columns import constant, text_or_empty
-from channelmart.llm.license_rules import CATEGORIES, FALLBACK_CATEGORIES, Rule
+from channelmart.llm.license_rules import CATEGORIES, Declarations, Rule
 
 UNRECOGNIZED = "Unrecognized"
 
 # A stop before white space that ends no abbreviation, a colon that ends a line, or a line without
 # words. Other line breaks may be those of a wrapped notice.
-_SENTENCE_END = (
+SENTENCE_END = (
     r"[.!?:\n](?:(?<=[.!?])(?<!\bv\.|\binc\.|\bltd\.|\bcorp\.)[\"')]?(?:\s|\z)"
     r"|(?<=:)\h*+\R|(?<=\n)[^\p{L}\p{N}\n]*+\n)"
 )
-_UNKNOWN, _TAKEN = "?", "|"
+_UNKNOWN, _TAKEN, _OTHER = "?", "|", "is:other"
 _UNKNOWN_BETWEEN = 2
 
 
@@ -40,75 +40,93 @@ class Catalogue:
     sentences: Mapping[str, str] = field(default_factory=license_rules.SENTENCES.copy)
     keywords: Sequence[str] = license_rules.KEYWORDS
     rules: Sequence[Rule] = license_rules.RULES
+    declarations: Declarations = license_rules.DECLARATIONS
 
 
 def scan_licenses(documents: DataFrame, catalogue: Catalogue = Catalogue()) -> DataFrame:
     """Add ``license_scan``: the ``licenses`` of each ``text``, its ``category`` and ``sentences``.
 
-    Licences are listed once each, in the order of the rules. Two unknown sentences may stand
-    between those of a rule. Known sentences that no rule takes give ``Unrecognized``. The category
-    is the most restrictive among the licences granted, and ``none`` without any notice, as for a
-    null or empty text. ``sentences`` has the ids of the known sentences, as evidence.
+    Licences are listed once each, in the order of the rules. A sentence that grants several, with
+    "and" or with "or", gives them all. Two unknown sentences may stand between those of a rule.
+    An unknown licence, further terms beside a known one, and known sentences that no rule takes
+    give ``Unrecognized``. The category is the most restrictive that applies, and ``none`` without
+    any notice, as for a null or empty text. ``sentences`` has the ids found, as evidence.
 
-    Each row is scanned whole and on its own, so null ids and repeated rows need no care. Other
-    columns stay, unless they are named ``license_scan``.
+    Each row is scanned whole, however long, and on its own, so null ids and repeated rows need no
+    care. Other columns stay, unless they are named ``license_scan``. An empty table stays empty.
     """
     lowered = F.replace(F.lower(text_or_empty()), F.lit("licenc"), F.lit("licens"))
-    sentences = F.filter(F.split(lowered, _SENTENCE_END), lambda s: s.rlike(r"\p{L}"))
+    sentences = F.filter(F.split(lowered, SENTENCE_END), lambda s: s.rlike(r"\p{L}"))
     sequence = F.array_join(F.transform(sentences, lambda s: _ids(s, catalogue)), "")
     return documents.withColumn("license_scan", let(sequence, lambda s: _scan(s, catalogue.rules)))
 
 
+def as_regex(pattern: str) -> str:
+    """A pattern of the catalogue as a regular expression that finds it among whole words."""
+    return rf"(?sm)(?<!\S)(?:{pattern})(?!\S)".replace(" ", r"\s")
+
+
 def _ids(sentence: Column, catalogue: Catalogue) -> Column:
-    """A sentence as ``<id>``, or as ``?`` if it is unknown.
+    """A sentence as one ``<id>`` for each wording that it holds, in order, or else as ``?``.
 
-    Headings and copyright lines end without a stop, and so run into the next sentence. It is
-    therefore also read with its first lines apart, and line by line. The reading with the most
-    known sentences counts.
+    Headings and copyright lines end without a stop, and so run into the next sentence. Wordings
+    are therefore found wherever they start, after any number of lines or words.
     """
 
-    def id_of(normal: Column) -> Column:
-        known = catalogue.sentences.items()
-        return F.coalesce(*(F.when(normal.rlike(rf"\A(?:{p})\z"), f"<{n}>") for n, p in known))
+    def ids_of(normal: Column) -> Column:
+        found = F.concat(_found(normal, catalogue.sentences), _granted(normal, catalogue))
+        return F.regexp_replace(F.array_join(F.sort_array(found)["id"], ""), r"\A\z", _UNKNOWN)
 
-    def ids_of(parts: Column) -> Column:
-        normal = F.transform(parts, lambda p: F.trim(F.regexp_replace(p, r"[^\p{L}\p{N}]+", " ")))
-        return F.array_join(F.transform(normal, id_of), "")
+    words = F.regexp_replace(sentence, r"(?<=[0-9])\+", " or later ")
+    # Letters beyond 16 bits go too, since Spark would count each twice in a match's place.
+    words = F.regexp_replace(words, r"[[^\p{L}\p{N}\n]\x{10000}-\x{10FFFF}]+", " ")
+    normal = F.btrim(F.regexp_replace(words, r" ?\n\s*", "\n"), F.lit(" \n"))
+    has_keyword = reduce(operator.or_, map(sentence.contains, catalogue.keywords))
+    return F.when(has_keyword, let(normal, ids_of)).otherwise(_UNKNOWN)
 
-    def best_reading(lines: Column) -> Column:
-        def parted(headings: Column) -> Column:
-            rest = F.array_join(F.slice(lines, headings + 1, F.size(lines)), " ")
-            return F.array_append(F.slice(lines, 1, headings), rest)
 
-        last = F.size(lines) - 1
-        headings = F.array_union(F.sequence(F.lit(0), F.least(last, F.lit(4))), F.array(last))
-        readings = F.transform(headings, lambda count: ids_of(parted(count)))
-        return F.aggregate(readings, F.lit(_UNKNOWN), _with_more_ids)
+def _mark(place: Column, name: str) -> Column:
+    return F.struct(place.alias("place"), F.lit(f"<{name}>").alias("id"))
 
-    has_keyword = reduce(operator.or_, map(sentence.contains, catalogue.keywords))
-    return F.when(has_keyword, let(F.split(sentence, "\n"), best_reading)).otherwise(_UNKNOWN)
 
+def _found(text: Column, patterns: Mapping[str, str], skipped: Column | int = 0) -> Column:
+    """The ``place`` and ``id`` of each pattern in a text, before which some was ``skipped``."""
+    marks = [_mark(F.regexp_instr(text, F.lit(as_regex(p))), name) for name, p in patterns.items()]
+    found = F.filter(F.array(*marks), lambda mark: mark["place"] > 0)
+    return F.transform(found, lambda mark: mark.withField("place", mark["place"] + skipped))
+
+
+def _granted(normal: Column, catalogue: Catalogue) -> Column:
+    """Like ``_found``, for the licences that a sentence names after a granting clause."""
+    rules = catalogue.declarations
+
+    def from_place(start: Column) -> Column:
+        def with_others(clause: Column, named: Column) -> Column:
+            has_more = F.when(F.size(named) > 0, clause.rlike(as_regex(rules.other_terms)))
+            has_more = has_more.otherwise(clause.rlike(as_regex(rules.other_name)))
+            return F.when(has_more, F.array_append(named, _mark(start, _OTHER))).otherwise(named)
+
+        def named_in(clause: Column) -> Column:
+            return let(_found(clause, rules.names, start), lambda named: with_others(clause, named))
+
+        holds = (start > 0) & ~F.left(normal, start - 1).rlike(as_regex(rules.denial))
+        return F.when(holds, let(F.substr(normal, start), named_in)).otherwise(F.array())
 
-def _with_more_ids(one: Column, other: Column) -> Column:
-    opening = F.lit("<")
-    return F.when(
-        F.regexp_count(other, opening) > F.regexp_count(one, opening), other
-    ).otherwise(one)
+    return let(F.regexp_instr(normal, F.lit(as_regex(rules.grant))), from_place)
 
 
 def _scan(sequence: Column, rules: Sequence[Rule]) -> Column:
-    categories = [*CATEGORIES, *FALLBACK_CATEGORIES, "none"]
     gap = f"{re.escape(_UNKNOWN)}{{0,{_UNKNOWN_BETWEEN}}}"
     table = [
         {
             "pattern": gap.join(re.escape(f"<{name}>") for name in rule.sentences),
             "license": rule.license,
-            "rank": categories.index(rule.category),
+            "rank": CATEGORIES.index(rule.category),
         }
         for rule in rules
     ]
     table.append(
-        {"pattern": "<", "license": UNRECOGNIZED, "rank": categories.index("unrecognized")}
+        {"pattern": "<", "license": UNRECOGNIZED, "rank": CATEGORIES.index("unrecognized")}
     )
 
     def state(rest: Column, licenses: Column, rank: Column) -> Column:
@@ -125,11 +143,11 @@ def _scan(sequence: Column, rules: Sequence[Rule]) -> Column:
     ordered = constant(table, "array<struct<pattern: string, license: string, rank: int>>")
     return F.aggregate(
         F.when(sequence.contains("<"), ordered).otherwise(F.array()),
-        state(sequence, F.array().cast("array<string>"), F.lit(len(categories) - 1)),
+        state(sequence, F.array().cast("array<string>"), F.lit(len(CATEGORIES) - 1)),
         apply,
         lambda final: F.struct(
             final["licenses"].alias("licenses"),
-            constant(categories, "array<string>")[final["rank"]].alias("category"),
+            constant(CATEGORIES, "array<string>")[final["rank"]].alias("category"),
             F.regexp_extract_all(sequence, F.lit("<([^>]+)>")).alias("sentences"),
         ),
     )

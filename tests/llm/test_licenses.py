@@ -1,9 +1,12 @@
 from __future__ import annotations
 
+from random import Random
+
 import pytest
+import regex
 
-from channelmart.llm.license_rules import Rule
-from channelmart.llm.licenses import Catalogue, scan_licenses
+from channelmart.llm.license_rules import DECLARATIONS, RULES, SENTENCES, Rule
+from channelmart.llm.licenses import SENTENCE_END, Catalogue, as_regex, scan_licenses
 from tests.helpers import in_order, values
 from tests.llm.corpus import assert_no_python, documents, prose, with_clashing_columns
 
@@ -41,6 +44,7 @@ GPL = """// Frob is free software; you can redistribute it and/or modify
 // it under the terms of the GNU General Public License as published by
 // the Free Software Foundation; either version 2 of the License, or
 // (at your option) any later version."""
+HEADINGS = "".join(f"Copyright {year} Jo Doe\n" for year in range(1970, 2020))
 
 CASES = {
     MIT: (["MIT"], "permissive"),
@@ -63,6 +67,39 @@ CASES = {
     f"{prose(0, 200_000)}\nAll rights reserved.": (["All-Rights-Reserved"], "proprietary"),
     "This is not licensed under the MIT License.": ([], "none"),
     "I read about the MIT License and the GPL 3.": ([], "none"),
+    HEADINGS + MIT: (["MIT"], "permissive"),
+    HEADINGS + GPL: (["GPL-2.0-or-later"], "copyleft"),
+    f"The text{' and the 𝔞 figures' * 14} are licensed under CC BY-NC 4.0.": (
+        ["CC-BY-NC-4.0"],
+        "noncommercial",
+    ),
+    "SPDX-License-Identifier: MIT AND GPL-3.0-only": (["GPL-3.0-only", "MIT"], "copyleft"),
+    "SPDX-License-Identifier: (MIT OR Apache-2.0 WITH LLVM-exception)\nint x;": (
+        ["Apache-2.0", "MIT"],
+        "permissive",
+    ),
+    "SPDX-License-Identifier: MIT AND Frobnitz-1.0": (["MIT", "Unrecognized"], "unrecognized"),
+    "SPDX-License-Identifier: GPL-2.0+": (["GPL-2.0-or-later"], "copyleft"),
+    "It is licensed under the MIT License and the GNU General Public License, version 3.": (
+        ["GPL-3.0-only", "MIT"],
+        "copyleft",
+    ),
+    "Released under the MIT License for non-commercial use only.": (
+        ["MIT", "Unrecognized"],
+        "unrecognized",
+    ),
+    "Released under the MIT License\nexcept for the logo.": (["MIT", "Unrecognized"], "unrecognized"),
+    "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": (
+        ["CC-BY-NC-4.0"],
+        "noncommercial",
+    ),
+    "No part of this book is licensed under the MIT License.": ([], "none"),
+    "Acme Inc. All rights reserved.": (["All-Rights-Reserved"], "proprietary"),
+    "Licensed under the GPL.": (["GPL"], "copyleft"),
+    "License: LGPLv2.1": (["LGPL-2.1-only"], "copyleft"),
+    "  GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007": (["LGPL-3.0"], "copyleft"),
+    "Creative Commons Legal Code\n\nCC0 1.0 Universal\n": (["CC0-1.0"], "public_domain"),
+    "The rooms are available under certain conditions.": ([], "none"),
     "": ([], "none"),
     None: ([], "none"),
 }
@@ -80,6 +117,43 @@ def test_notices(scans, number, expected):
     assert (scans[number].licenses, scans[number].category) == expected
 
 
+def plain_ids(sentence):
+    def search(pattern, text):
+        return regex.search(as_regex(pattern), text)
+
+    lines = regex.sub(r"(?<=[0-9])\+", " or later ", sentence).split("\n")
+    normal = "\n".join(filter(None, (" ".join(regex.findall(r"[^\W_]+", line)) for line in lines)))
+    found = [(m.start(), name) for name, p in SENTENCES.items() if (m := search(p, normal))]
+    grant = search(DECLARATIONS.grant, normal)
+    if grant and not search(DECLARATIONS.denial, normal[: grant.start()]):
+        clause, names = normal[grant.start() :], DECLARATIONS.names.items()
+        named = [(grant.start() + m.start(), n) for n, p in names if (m := search(p, clause))]
+        if search(DECLARATIONS.other_terms if named else DECLARATIONS.other_name, clause):
+            named.append((grant.start(), "is:other"))
+        found += named
+    return "".join(f"<{name}>" for _, name in sorted(found)) or "?"
+
+
+def plain_licenses(text):
+    lowered = text.lower().replace("licenc", "licens")
+    sentences = regex.split(SENTENCE_END.replace(r"\z", r"\Z"), lowered)
+    rest = "".join(plain_ids(s) for s in sentences if any(map(str.isalpha, s)))
+    for rule in RULES:
+        rest, taken = regex.subn(r"\??\??".join(f"<{name}>" for name in rule.sentences), "|", rest)
+        yield from [rule.license] * taken
+    yield from ["Unrecognized"] * ("<" in rest)
+
+
+def test_shuffled_notices_match_a_plain_matcher(spark):
+    random = Random(0)
+    whole = [text for text in CASES if text and len(text) < 1_000]
+    parts = [*whole, *(line for text in whole for line in text.split("\n")), prose(1, 9)]
+    texts = [random.choice(" \n").join(random.choices(parts, k=4)) for _ in range(400)]
+    found = scan_licenses(documents(spark, enumerate(texts)))
+    for text, licenses in in_order(found, "text", "license_scan.licenses"):
+        assert licenses == list(dict.fromkeys(plain_licenses(text))), text
+
+
 def test_a_catalogue_of_ones_own(spark):
     own = Catalogue(
         {"a": "use it", "b": "do not sell it"}, ["it"], [Rule("Own", "copyleft", ("a", "b"))]
