@@ -64,16 +64,18 @@ def collapse_snapshots(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFr
 
 
 def render_chats(
-    turns: DataFrame, template: Template = Template(), part_turns: int = PART_TURNS
+    turns: DataFrame, template: Template = Template(), part_turns: int | None = None
 ) -> DataFrame:
-    """Render ``collapse_snapshots``' turns as ``conv_id``, ``part``, ``n_turns`` and ``text``.
+    """Render ``collapse_snapshots``' turns as one ``conv_id``, ``n_turns`` and ``text`` each.
 
     ``loss_spans`` has the ``start`` and ``end``, in code points, of each trained turn's text with
     its closing marker. They are counted, not searched for, so markers inside a text do not move
-    them. A conversation of more than ``part_turns`` turns goes on in further parts, whose texts
-    joined in order are the whole.
+    them. Only if ``part_turns`` is given, a conversation is cut into rows of so many turns, each
+    with the number of its ``part``.
     """
-    part = F.expr(f"position div {part_turns}").cast("int").alias("part")
+    keys = ["conv_id", "part"] if part_turns else ["conv_id"]
+    if part_turns:
+        turns = turns.withColumn("part", F.expr(f"position div {part_turns}").cast("int"))
     header = F.concat(F.lit(template.before_role), "role", F.lit(template.after_role))
     turn = F.struct(
         "position",
@@ -81,7 +83,7 @@ def render_chats(
         (F.length("text") + len(template.after_text)).alias("spoken"),
         (F.col("role") == template.trained_role).alias("is_trained"),
     )
-    parts = turns.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    parts = turns.groupBy(*keys).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
     def loss_span(turn: Column, end: Column) -> Column:
         span = F.struct((end - turn["spoken"]).alias("start"), end.alias("end"))
@@ -89,8 +91,7 @@ def render_chats(
 
     ends = running(F.transform("turns.rendered", lambda text: F.length(text)), operator.add)
     return parts.select(
-        "conv_id",
-        "part",
+        *keys,
         F.size("turns").alias("n_turns"),
         F.array_join("turns.rendered", "").alias("text"),
         F.array_compact(F.zip_with("turns", ends, loss_span)).alias("loss_spans"),

@@ -44,6 +44,13 @@ def test_loss_spans_cover_what_the_assistant_said(spark):
     assert_no_python(rendered)
 
 
+def test_a_very_long_conversation_is_one_row(spark):
+    rows = [(1, n, ["user", "assistant"][n % 2], str(n)) for n in range(1_026)]
+    (chat,) = render_chats(collapse_snapshots(table(spark, TURNS, rows)), PLAIN).collect()
+    assert chat.n_turns == 1_026
+    assert [chat.text[a:b] for a, b in chat.loss_spans] == [f"{n};" for n in range(1, 1_026, 2)]
+
+
 def test_odd_turns_are_rendered_as_stated(spark):
     rows = [(1, None, "user", "last"), (1, 0, None, None), (1, 1, "user", "a"), (1, 1, "user", "a")]
     rows += [(2, 0, "unknown", ""), (None, 0, "user", "lost")]
