@@ -16,6 +16,7 @@ executor leaves nothing behind that a reader would see.
 from __future__ import annotations
 
 import hashlib
+import logging
 import struct
 import uuid
 from collections.abc import Iterator
@@ -32,16 +33,19 @@ from pyspark.sql import functions as F
 
 from channelmart.llm.batches import text_slices
 from channelmart.llm.columns import text_or_empty
-from channelmart.llm.sampling import bounded_sample
 from channelmart.llm.tokens import BYTES_PER_CALL, END_ID, ID_TYPE, Encoder, shared_encoder
 from channelmart.operators.ordering import with_position
 from channelmart.session import shuffle_tasks
 from channelmart.sources.folders import Folder
 from channelmart.sources.walk import arrow_uri
 
+log = logging.getLogger(__name__)
+
 _HEADER = "<8sB32s"
 _MAGIC = b"TOKZSTD1"
-_SHORT_DOCUMENT_BYTES = 4096
+_SLICE_BYTES = 1024
+# zstandard cannot train on fewer samples, or for fewer bytes.
+_FEWEST_SAMPLES, _SMALLEST_DICTIONARY = 8, 256
 _BYTES_PER_READ = 2**20
 _DOCUMENTS = """
     doc_id bigint, shard int, file string, byte_offset bigint, n_bytes bigint,
@@ -56,16 +60,17 @@ def write_token_store(
     *,
     end_id: int = END_ID,
     dictionary_bytes: int = 64 * 2**10,
-    sample_documents: int = 2000,
+    sample_slices: int = 2000,
     level: int = 3,
 ) -> None:
     """Encode every ``text`` with a tokenizer's definition and store it in a new ``folder``.
 
-    The dictionary is trained on the short ones among at most ``sample_documents`` documents.
+    The dictionary is trained on at most ``sample_slices`` slices of up to a kilobyte, drawn from
+    texts of any length. Only a corpus of a few kilobytes goes without one, with a warning.
 
-    Every row is a document, also a repeated one. A null or empty text is just the end id. Null ids
-    come first, and rows of one id are ordered by text. Other columns are ignored, and an empty
-    table gives an empty store.
+    Every row is a document, also a repeated one. A null or empty text is just the end id, and a
+    very long one is still one frame. Null ids come first, and rows of one id are ordered by text.
+    Other columns are ignored, and an empty table gives an empty store.
     """
     spark = documents.sparkSession
     uri = Folder(spark, folder).uri
@@ -75,10 +80,7 @@ def write_token_store(
         raise FileExistsError(f"{folder} already holds a token store")
 
     texts = documents.select(F.col("doc_id").cast("bigint"), text_or_empty())
-    is_short = F.octet_length("text") <= _SHORT_DOCUMENT_BYTES
-    sample = bounded_sample(texts, sample_documents, texts.count(), lambda s: s.where(is_short))
-    short_texts = sample.toArrow()["text"].combine_chunks()
-    dictionary = _train(Encoder(tokenizer, end_id), short_texts, dictionary_bytes)
+    dictionary = _train(Encoder(tokenizer, end_id), _slices(texts, sample_slices), dictionary_bytes)
     files.create_dir(f"{root}/shards")
     with files.open_output_stream(f"{root}/dictionary.zstd", compression=None) as file:
         file.write(dictionary)
@@ -138,10 +140,23 @@ def _serialize(encoder: Encoder, texts: pa.Array) -> list[bytes]:
     return [np.frombuffer(ids, ID_TYPE).astype(stored).tobytes() for ids in encoded]
 
 
+def _slices(texts: DataFrame, count: int) -> pa.Array:
+    """At most ``count`` of the slices that the texts consist of. Equal rows are drawn apart."""
+    in_text = F.ceil(F.octet_length("text") / _SLICE_BYTES).cast("int")
+    total = texts.agg(F.sum(in_text)).first()[0] or 1
+    numbered = F.posexplode(F.array_repeat(F.lit(0), in_text))
+    places = texts.select(F.col("text").cast("binary")).select("text", numbered)
+    drawn = places.sample(min((1.1 * count + 50) / total, 1.0), seed=0)
+    cut = F.substr("text", F.col("pos") * _SLICE_BYTES + 1, F.lit(_SLICE_BYTES)).cast("string")
+    sample = drawn.select(F.make_valid_utf8(cut).alias("text")).orderBy(F.xxhash64("text"))
+    return sample.limit(count).toArrow()["text"].combine_chunks()
+
+
 def _train(encoder: Encoder, texts: pa.Array, size: int) -> bytes:
     samples = _serialize(encoder, texts)
     size = min(size, sum(map(len, samples)) // 10)
-    if len(samples) < 16 or size < 1024:
+    if len(samples) < _FEWEST_SAMPLES or size < _SMALLEST_DICTIONARY:
+        log.warning("the corpus is too small to train a dictionary on, and is stored without one")
         return b""
     return zstandard.train_dictionary(size, samples, k=256, d=6).as_bytes()
 
