@@ -54,8 +54,9 @@ def fit_span_model(
 ) -> SpanModel:
     """Train on at most ``max_candidates`` candidates in texts whose true ``spans`` are known.
 
-    A quarter of the texts is held out. On those, margins are calibrated to probabilities, and each
-    kind gets the lowest threshold, from one half up, that keeps the given precision.
+    A quarter of the texts is held out, by whole values of ``template`` if there is such a column.
+    On those, margins are calibrated to probabilities, and each kind gets the lowest threshold, from
+    one half up, that keeps the given precision.
     """
 
     def is_true(span: Column) -> Column:
@@ -63,11 +64,11 @@ def fit_span_model(
         return same_place & (span["kind"] == _kind_name(F.col("c")))
 
     proposals = let(text_or_empty(), lambda text: candidates(text, F.lit(True), LOOSE_GENERATORS))
-    labelled = examples.select("text", "spans", F.explode_outer(proposals).alias("c")).select(
+    labelled = examples.withColumn("c", F.explode_outer(proposals)).select(
         features(F.col("c")).alias("features"),
         F.coalesce(F.exists("spans", is_true), F.lit(False)),
         "c.kind",
-        F.xxhash64("text").alias("draw"),
+        F.xxhash64("template" if "template" in examples.columns else "text").alias("draw"),
     )
     proposed = labelled.where(F.col("kind").isNotNull())
     rows = proposed.orderBy("draw", "features").limit(max_candidates).collect()
@@ -95,7 +96,8 @@ def find_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
     if it lies within another span, and of two in the same place the likelier stays.
 
     A null or empty text has no spans. Each row is searched whole and on its own, so null ids and
-    repeated rows need no care. Other columns stay, unless they are named ``spans``.
+    repeated rows need no care. Other columns stay, unless they are named ``spans``. An empty table
+    stays empty.
     """
 
     def spans_of(text: Column) -> Column:

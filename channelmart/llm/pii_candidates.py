@@ -18,6 +18,7 @@ from channelmart.functions.binding import let
 from channelmart.llm.columns import running
 
 _CONTEXT = 32
+_BETWEEN_ITEMS = r"\A(?:[,;]?+\s++(?:and|or|und|oder|et|ou)\s++|\h*+[,;\r\n]\s*+)\z"
 
 
 def _digits(value: Column) -> Column:
@@ -88,6 +89,14 @@ LOOSE_GENERATORS = (
     Generator("secret", r"(?<![\w+/-])(?=[A-Za-z_+/-]*+\d)[\w+/-]{16,}+={0,2}"),
     Generator("secret", r"A[KS]IA[A-Z\d]{16}(?!\w)", ("AKIA", "ASIA")),
     Generator("secret", r"""(?<=[=:]|[=:] |[=:]["']|[=:] ["'])[^\s"',;]{6,}+""", ("=", ":")),
+    Generator("secret", r"""(?<=assword is |asswort ist )[^\s"',;]{6,}+""", ("asswor",)),
+    Generator("url_login", r"(?<=://)[^\s/:@]*+:[^\s/@]++(?=@)", ("://",)),
+    Generator(
+        "private_key",
+        r"-----BEGIN [A-Z\d ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+        r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z\d ]++-----|(?:\s++[\w+/=]{16,}+)*+)",
+        clues=("PRIVATE KEY",),
+    ),
 )
 
 # Words that announce a kind of personal data, and words that announce harmless numbers and codes.
@@ -99,10 +108,12 @@ CUES = {
     "account": "iban|account|acct|card|visa|mastercard|konto|karte|compte|carte|cuenta|tarjeta",
     "birth_date": "born|birth|birthday|dob|geboren|geburtsdatum|née?|naissance|nacimiento",
     "secret": "password|passwd|pwd|passwort|mot de passe|contraseña|secret|token|key|apikey|bearer",
+    "url_login": "https?|ftp|ssh|postgres|postgresql|mysql|mongodb|redis|amqp",
+    "private_key": "key|pem",
 }
 HARMLESS_CUES = (
     "order|invoice|isbn|sku|ref|serial|tracking|ticket|version|build|commit|sha|sha1|sha256|md5"
-    "|checksum|hash|uuid|price|total|population|published|updated|page|model|item|part"
+    "|checksum|hash|uuid|price|total|population|published|updated|pages?|pp|model|item|part"
 )
 
 BASE_KINDS = tuple(generator.kind for generator in BASE_GENERATORS)
@@ -122,7 +133,8 @@ def candidates(text: Column, has_digit: Column, generators: Sequence[Generator])
     """The generators' matches: ``start``, ``end``, ``kind``, ``value`` and the text on either side.
 
     Spark reports no offsets of matches, so they are summed from the lengths of the matches and of
-    the gaps between them. ``kind`` is a place in ``KINDS``.
+    the gaps between them. ``kind`` is a place in ``KINDS``. The items of a list all have the text
+    before its first, since that is what announces them.
     """
 
     def matches(generator: Generator) -> Column:
@@ -138,23 +150,35 @@ def candidates(text: Column, has_digit: Column, generators: Sequence[Generator])
     def located(parts: Column) -> Column:
         values, gaps = parts["values"], parts["gaps"]
 
-        def describe(end: Column, i: Column) -> Column:
+        def step(value: Column, i: Column) -> Column:
+            is_first = (i == 0) | ~gaps[i].rlike(_BETWEEN_ITEMS)
+            lead = F.when(is_first, F.right(gaps[i], F.lit(_CONTEXT)))
+            return _reach(F.length(gaps[i]) + F.length(value), lead)
+
+        def add(earlier: Column, later: Column) -> Column:
+            return _reach(earlier["end"] + later["end"], F.coalesce(later["lead"], earlier["lead"]))
+
+        def describe(reach: Column, i: Column) -> Column:
+            end = reach["end"]
             return F.struct(
                 (end - F.length(values[i])).alias("start"),
                 end.alias("end"),
                 parts["kind"].alias("kind"),
                 values[i].alias("value"),
-                F.right(gaps[i], F.lit(_CONTEXT)).alias("before"),
+                reach["lead"].alias("before"),
                 F.left(gaps[i + 1], F.lit(_CONTEXT)).alias("after"),
             )
 
-        steps = F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))
-        return F.transform(running(steps, operator.add), describe)
+        return F.transform(running(F.transform(values, step), add), describe)
 
     found = F.filter(F.array(*map(matches, generators)), lambda parts: parts.isNotNull())
     return F.flatten(F.transform(found, located))
 
 
+def _reach(end: Column, lead: Column) -> Column:
+    return F.struct(end.alias("end"), lead.alias("lead"))
+
+
 def passes_check(candidate: Column) -> Column:
     """Whether a candidate of a base kind is what its format suggests."""
     checks = {"ip": _is_ip, "card": _is_card, "phone": _is_phone}

@@ -34,6 +34,11 @@ _LONG_NUMBERS = ["############", "################", "#### #### #### ####", "###
 _DATES = ["19##-0#-1#", "20##-1#-0#", "1#/0#/19##", "2#.0#.19##", "#/#/##"]
 _TOKENS = ["%" * 18, "%" * 32, "%" * 40, "%" * 64, "*" * 20, "*" * 32]
 _PASSWORDS = ["~~~~~~#", "^~~~~~##!", "********", "~~~~_~~~~##", "************"]
+_KEYS = [
+    f"-----BEGIN {kind}PRIVATE KEY-----" + ("\n" + "*" * 64) * lines + end
+    for kind, lines in [("", 1), ("RSA ", 3), ("OPENSSH ", 2)]
+    for end in ("", f"\n****==\n-----END {kind}PRIVATE KEY-----")
+]
 
 # The kind of a value, or None if it is harmless, with its lead-ins and its masks.
 _CASES = [
@@ -82,6 +87,14 @@ _CASES = [
         _TOKENS + _PASSWORDS,
     ),
     ("secret", ["Bearer ", "the token is ", "API key "], ["#" + mask for mask in _TOKENS]),
+    ("secret", ["my password is ", "The password is ", "Das Passwort ist "], _PASSWORDS),
+    (None, ["my password is ", "The password is "], ["~~~~~~", "~~~~~~~~", "~~~~~~~~~."]),
+    (
+        "url_login",
+        ["https://", "see ftp://", "url=mysql://", "jdbc://", "at redis://"],
+        [f"{user}:{password}" for user in ("", "~~~~~") for password in _PASSWORDS + _TOKENS[:2]],
+    ),
+    ("private_key", [*_PLAIN, *_HARMLESS, "key: ", "cat id.pem\n"], _KEYS),
     (None, _PLAIN + _HARMLESS, _NUMBERS + _LONG_NUMBERS),
     (None, _PLAIN + _HARMLESS, _DATES),
     (None, _PLAIN + _HARMLESS, [*_TOKENS, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%"]),
@@ -100,8 +113,11 @@ _CASES = [
 ]
 
 
-def made_up_examples(spark: SparkSession, count: int = 6000, seed: int = 0) -> DataFrame:
-    """Sentences as ``text``, with their true ``spans`` of ``kind``, ``start`` and ``end``."""
+def made_up_examples(spark: SparkSession, count: int = 7000, seed: int = 0) -> DataFrame:
+    """Sentences as ``text``, with their true ``spans`` of ``kind``, ``start`` and ``end``.
+
+    Sentences of one ``template`` differ only in their random characters and their ending.
+    """
 
     def draw(limit: Column, purpose: Column) -> Column:
         return F.pmod(F.xxhash64(F.lit(seed), "id", purpose), limit).cast("int")
@@ -118,17 +134,20 @@ def made_up_examples(spark: SparkSession, count: int = 6000, seed: int = 0) -> D
         "array<struct<kind: string, leads: array<string>, masks: array<string>>>",
     )
     chosen = spark.range(count).withColumn("case", one_of(cases, "case"))
-    symbols = F.split(one_of(F.col("case.masks"), "mask"), "")
+    mask = one_of(F.col("case.masks"), "mask")
     parts = chosen.select(
         "case.kind",
         one_of(F.col("case.leads"), "lead").alias("lead"),
-        F.array_join(F.transform(symbols, fill), "").alias("value"),
+        mask.alias("mask"),
+        F.array_join(F.transform(F.split(mask, ""), fill), "").alias("value"),
         one_of(constant(_ENDINGS, "array<string>"), "ending").alias("ending"),
     )
     closing_quote = F.regexp_extract("lead", "[\"']$", 0)
+    closing = F.when(F.col("kind") == "url_login", "@host/path").otherwise(closing_quote)
     start = F.length("lead")
     span = F.struct("kind", start.alias("start"), (start + F.length("value")).alias("end"))
     return parts.select(
-        F.concat("lead", "value", closing_quote, "ending").alias("text"),
+        F.concat("lead", "value", closing, "ending").alias("text"),
+        F.concat("lead", "mask").alias("template"),
         F.filter(F.array(span), lambda s: s["kind"].isNotNull()).alias("spans"),
     )

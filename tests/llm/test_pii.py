@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from base64 import encodebytes
 
 import numpy as np
 import pytest
@@ -81,6 +82,23 @@ def test_format_and_context_decide_the_other_spans(spark, model):
     assert redact(spark, model, [*private, *harmless]) == [*private.values(), *harmless]
 
 
+def test_key_blocks_logins_and_whole_lists_go(spark, model):
+    body = encodebytes(random.Random(0).randbytes(1_197)).decode()
+    begin, end = (f"-----{word} RSA PRIVATE KEY-----" for word in ("BEGIN", "END"))
+    private = {
+        f"Here:\n{begin}\nProc-Type: 4,ENCRYPTED\n\n{body}{end}\nBye": "Here:\n<PRIVATE_KEY>\nBye",
+        f"{begin}\n{body}": "<PRIVATE_KEY>\n",
+        "postgres://admin:s3cr3tPw9@localhost/db": "postgres://<URL_LOGIN>@localhost/db",
+        "my password is hunter2x9": "my password is <SECRET>",
+        "Phone: 07700900123, 07700900124 or 07700900125": (
+            "Phone: <LOCAL_PHONE>, <LOCAL_PHONE> or <LOCAL_PHONE>"
+        ),
+        "SSN: 078051120; 078051121": "SSN: <NATIONAL_ID>; <NATIONAL_ID>",
+    }
+    harmless = ["pages 100-200-3000", "Order 07700900123, 07700900124", "A password is required"]
+    assert redact(spark, model, [*private, *harmless]) == [*private.values(), *harmless]
+
+
 def test_unseen_examples_are_found_precisely(spark, model):
     unseen = made_up_examples(spark, 1500, seed=1).withColumnRenamed("spans", "truth")
     rows = list(enumerate(find_personal_data(unseen, model).collect()))
