@@ -7,8 +7,11 @@ hashed words and word shapes, which also judges the texts on which the heuristic
 
 from __future__ import annotations
 
+from base64 import b64encode
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from random import Random
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +29,7 @@ from channelmart.llm.vectors import to_lists, to_matrix
 _BUCKET_BITS = 15
 _EXAMPLES_PER_STEP = 64
 _STEPS = 1200
+_SPOILED_EVERY = 12
 _LEARNING_RATE = 1.0
 # Keeps Adagrad from giving a word that was seen once as much weight as a shape seen everywhere.
 _INITIAL_SQUARES = 1e-4
@@ -51,8 +55,11 @@ def fit_quality_model(
     """Estimate the labellers on every ``text``, and train the scorer on ``training_rows`` at most.
 
     Only the counts of distinct rows of votes are collected, at most 3 to the number of labellers,
-    and the features of the sample. Repeated rows count as often as they occur. Texts without words
-    teach nothing, and a model that was taught nothing scores 0.5.
+    and the features of the sample. A twelfth of the sample is spoiled before it is voted on, so that
+    the scorer also learns the kinds of junk that a sample may lack.
+
+    Repeated rows count as often as they occur. Texts without words teach nothing, and a model that
+    was taught nothing scores 0.5.
     """
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,7 +73,7 @@ def fit_quality_model(
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
-            profile = Profile(rows["text"])
+            profile = Profile(pa.array(map(_spoiled_at_times, rows["text"].to_pylist()), pa.utf8()))
             buckets, values = _sparse_rows(profile)
             label = labels.posterior(profile.votes(labellers))
             examples = {"draw": rows["draw"], "label": label, "buckets": buckets, "values": values}
@@ -94,6 +101,16 @@ def score_quality(documents: DataFrame, model: QualityModel, threshold: float =
     return scored.withColumn("keep", F.col("quality_score") >= threshold)
 
 
+def _spoiled_at_times(text: str) -> str:
+    """Mostly the text itself, or else a blob, or one of its letters or its start over and over."""
+    words, draw = text.split(), Random(crc32(text.encode()))
+    if not words or draw.randrange(_SPOILED_EVERY):
+        return text
+    looping = " ".join(words[: draw.randint(4, 16)] * draw.randint(20, 60))
+    blob = b64encode(draw.randbytes(3 * len(looping))).decode()
+    return draw.choice([blob, draw.choice(draw.choice(words)) * len(looping), looping])
+
+
 def _sparse_rows(profile: Profile) -> tuple[pa.Array, pa.Array]:
     """For each text, its distinct buckets and their summed values."""
     rows, buckets, values = map(np.concatenate, zip(*profile.features(_BUCKET_BITS)))

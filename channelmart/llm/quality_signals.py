@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from channelmart.llm.batches import Words, offsets_of, scramble
 
@@ -18,6 +20,8 @@ _CLASS_BITS = 6
 _STOPS, _PAUSES = ".!?…。።؟।", ",;:'\"()-¿¡«»„“”‘’–—、，፣"
 _PHRASE_WORDS = 4
 _FUNCTION_WORD_LENGTH = 3
+# No word is this long, nor is a usual address. Only ASCII counts, as some scripts use no spaces.
+_OVERLONG = 64
 
 
 @dataclass(frozen=True)
@@ -38,7 +42,8 @@ class Labeller:
         return np.select(cases, [ABSTAIN, GOOD, BAD], ABSTAIN)
 
 
-# Every signal is a share of the text's words, but for variety: log distinct words / log words.
+# A signal is a share of the text's words or characters, but for variety: log distinct words / log
+# words. Phrase variety is the same for phrases.
 # Each kind of junk trips several labellers, since one that stands alone is taken to be wrong.
 LABELLERS = (
     Labeller("with_symbols", good=0.05, bad=0.25, min_words=2),
@@ -53,6 +58,10 @@ LABELLERS = (
     Labeller("in_repeated_phrases", good=0.15, bad=0.45, min_words=12),
     Labeller("function_words", good=0.2, bad=0.08, min_words=30),
     Labeller("ending_sentences", good=0.02, bad=0.005, min_words=80),
+    Labeller("phrase_variety", good=0.9, bad=0.7, min_words=24),
+    Labeller("characters_in_overlong_words", good=0.1, bad=0.6),
+    Labeller("characters_in_runs", good=0.1, bad=0.5),
+    Labeller("characters_changing_class", good=0.1, bad=0.3),
 )
 
 
@@ -68,12 +77,18 @@ class Profile:
 
         self.signals = {name: self._share(trait[words.codes]) for name, trait in traits.items()}
         phrases = np.maximum(words.counts - _PHRASE_WORDS + 1, 1)
+        distinct_phrases = self._distinct(_PHRASE_WORDS)
         self.signals |= {
             "like_the_last": self._share(self._echoes(1)),
             "like_the_second_last": self._share(self._echoes(2)),
             "variety": np.log1p(self._distinct(1)) / np.log1p(np.maximum(words.counts, 1)),
-            "in_repeated_phrases": 1 - self._distinct(_PHRASE_WORDS) / phrases,
+            "in_repeated_phrases": 1 - distinct_phrases / phrases,
+            "phrase_variety": np.log1p(distinct_phrases) / np.log1p(phrases),
         }
+        characters = np.maximum(pc.utf8_length(texts).to_numpy(), 1)
+        for name, counts in _odd_characters(words.vocabulary).items():
+            in_texts = np.bincount(words.rows, counts[words.codes], len(texts))
+            self.signals[name] = in_texts / characters
 
     def votes(self, labellers: Sequence[Labeller]) -> np.ndarray:
         """A row per text and a column per labeller."""
@@ -109,6 +124,21 @@ class Profile:
         return flagged / np.maximum(self.n_words, 1)
 
 
+def _odd_characters(vocabulary: list[str]) -> dict[str, np.ndarray]:
+    """How many characters of each overlong word are there at all, in runs, and as in base64."""
+    patterns = {
+        "characters_in_overlong_words": r".+",
+        "characters_in_runs": r"(.{1,4}?)\1{3,}+",
+        "characters_changing_class": r"[a-z](?=[A-Z0-9])|[A-Z](?=[a-z0-9])|[0-9](?=[A-Za-z])",
+    }
+    counts = {name: np.zeros(len(vocabulary)) for name in patterns}
+    for place in np.flatnonzero(np.fromiter(map(len, vocabulary), np.int64) >= _OVERLONG):
+        if (word := vocabulary[place]).isascii():
+            for name, pattern in patterns.items():
+                counts[name][place] = len(word) - len(re.sub(pattern, "", word))
+    return counts
+
+
 def _class_of(character: str) -> int:
     category = unicodedata.category(character)
     if category[0] in "LM":

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from base64 import b64encode
+
 import numpy as np
 import pytest
 
@@ -33,6 +35,12 @@ def test_unseen_prose_stays_and_unseen_junk_goes(spark, model):
     assert values(scored.where("keep"), "doc_id") == list(range(40))
 
 
+def test_kinds_of_junk_that_the_corpus_lacks_go_too(spark, model):
+    blob = b64encode(np.random.default_rng(0).bytes(6_000)).decode()
+    texts = ["x" * 5_000, blob, "Buy the best pills in town and get a free gift. " * 50]
+    assert values(score_quality(documents(spark, enumerate(texts)), model), "keep") == [False] * 3
+
+
 def test_a_short_text_with_contact_details_is_no_junk(spark, model):
     made_up = "Write to jo.22@mail7.example.com or ring +1 (202) 555-0143 and ask."
     assert score_quality(documents(spark, [(1, made_up)]), model).first().keep
