@@ -57,12 +57,15 @@ def count_words() -> Column:
     return F.regexp_count(text_or_empty(), F.lit(r"\S+"))
 
 
-def mix_sources(documents: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFrame:
+def mix_sources(
+    documents: DataFrame, recipe: Recipe, tokens: Column | None = None, domain: Column | None = None
+) -> DataFrame:
     """One row per document and ``epoch`` (from 0) in which it is read, with all its columns.
 
     ``domain``, ``n_tokens`` and ``epoch`` are added, and replace columns of those names. ``tokens``
     measures a document, by default in words. A leaf takes the shortest prefix that meets its
-    budget, so it exceeds that by less than one document.
+    budget, so it exceeds that by less than one document. Where ``domain`` is given and not null,
+    such as a column of the documents, it goes before the recipe's domain of the source.
 
     A null language or source is a node of its own with the default weight. Documents without
     tokens, such as null and empty texts, are never drawn. Rows of a leaf that are equal in id and
@@ -70,7 +73,8 @@ def mix_sources(documents: DataFrame, recipe: Recipe, tokens: Column | None = No
     are not shuffled while the table of leaves is small enough for Spark to broadcast.
     """
     configure(documents.sparkSession)
-    domain = constant(recipe.domain_of_source, "map<string, string>")[F.col("source")]
+    of_source = constant(recipe.domain_of_source, "map<string, string>")[F.col("source")]
+    domain = of_source if domain is None else F.coalesce(domain, of_source)
     leaf = F.array(F.coalesce(domain, F.lit(recipe.default_domain)), "lang", "source")
     size = F.greatest(count_words() if tokens is None else tokens, F.lit(0)).cast("bigint")
     identity = F.xxhash64("doc_id", "text")
