@@ -8,13 +8,18 @@ each stage treats odd rows as its operator in ``channelmart.llm`` says.
 from __future__ import annotations
 
 from dataclasses import replace
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from channelmart.llm import jaccard_join, mixing, pii, quality, queries
+from channelmart.llm import jaccard_join, mixing, packing, pii, quality, queries
 from channelmart.llm.pii_examples import made_up_examples
+from channelmart.llm.tokens import read_tokenizer
 from channelmart.session import scratch_folder, short_lived_scratch
+from channelmart.sources.folders import Folder
+
+_FINISHED = "_FINISHED"
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,12 +29,18 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Of repeated rows one stays. Texts are compared whole, however long they are.
+    """
     return jaccard_join.drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data with markers, and correct ``n_chars`` where the text changed."""
+    """Replace personal data with markers, and correct ``n_chars`` where the text changed.
+
+    Every row stays, also a repeated one and one with a null id or text.
+    """
     model = pii.fit_span_model(made_up_examples(spark))
     found = pii.find_personal_data(_wrapped(docs, "text"), model)
     rewritten = found.select("document", pii.redacted().alias("text"))
@@ -42,13 +53,19 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the training mix within one epoch, so that the copies just removed do not come back."""
+    """Draw the training mix within one epoch, so that the copies just removed do not come back.
+
+    Null and empty texts are never drawn. A null language or source has the default weight.
+    """
     rows = _wrapped(docs, "doc_id", "text", "lang", "source")
     return mixing.mix_sources(rows, replace(queries.RECIPE, max_epochs=1)).select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a sequence of at most 2,048 tokens."""
+    """Give each piece of each document its place in a sequence of at most 2,048 tokens.
+
+    Every row is packed, a null text as just the end id. ``training_sequences`` fills in the ids.
+    """
     return queries.packing_plan(docs)
 
 
@@ -64,18 +81,39 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the snapshot's documents, and return the last one's result.
 
-    Each stage is written to ``<output>/<stage>`` and read again by the next. Without ``output``,
-    they go to shared scratch space that lasts as long as the application.
+    Each stage is written to ``<output>/<stage>`` and read again by the next. Started again with the
+    same ``output``, a run skips the stages that were finished. Without ``output``, they go to
+    shared scratch space that lasts as long as the application.
     """
     output = output or scratch_folder(spark, "corpus")
     docs = queries.read(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        with short_lived_scratch():
-            stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
-        docs = spark.read.parquet(f"{output}/{name}")
+        folder = _stage_folder(spark, output, name)
+        if not folder.exists():
+            with short_lived_scratch():
+                stage(spark, docs, sf_dir).write.parquet(folder.uri)
+            folder.publish_text(_FINISHED, "")
+        docs = spark.read.parquet(folder.uri)
     return docs
 
 
+def training_sequences(spark: SparkSession, output: str) -> DataFrame:
+    """The token ids of the sequences that a finished run has laid out; see ``assemble_sequences``."""
+    mixed, plan = (spark.read.parquet(_stage_folder(spark, output, n).uri) for n, _ in STAGES[-2:])
+    pieces = packing.cut_pieces(mixed, read_tokenizer(queries.TOKENIZER))
+    # The checksum tells apart documents that share an id, or have none.
+    key = F.struct("doc_id", "piece", "ids_crc32").alias("key")
+    ids = pieces.withColumn("ids_crc32", F.crc32("ids")).select(key, "ids").dropDuplicates(["key"])
+    return packing.assemble_sequences(plan.select("*", key).join(ids, "key"))
+
+
+def _stage_folder(spark: SparkSession, output: str, name: str) -> Folder:
+    """A stage's finished folder, or else a free one beside those of any stopped attempts."""
+    names = (f"{name}-{attempt}" if attempt > 1 else name for attempt in count(1))
+    folders = (Folder(spark, f"{output}/{attempt}") for attempt in names)
+    return next(folder for folder in folders if folder.has(_FINISHED) or not folder.exists())
+
+
 def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
     """The columns that an operator needs, beside the whole row, which its results cannot touch."""
     return docs.select(*needed, F.struct("*").alias("document"))
