@@ -2,14 +2,16 @@ from __future__ import annotations
 
 import hashlib
 import zlib
+from unittest import mock
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from channelmart.llm import queries
 from channelmart.llm.tokens import ID_TYPE
-from tests.helpers import in_order, values
+from tests.helpers import Stopped, in_order, values, write_tree
 from tests.llm.corpus import documents, edited, junk, prose, with_clashing_columns
 from tests.llm.test_pii import base_spans
 from tests.llm.test_tokens import ids_of
@@ -27,10 +29,17 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     given = given.withColumn("n_chars", F.length("text").cast("bigint"))
     given.write.parquet(f"{tmp_path}/documents.parquet")
 
-    packed = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
-    stages = [spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES]
-    assert all(stage.dtypes == given.dtypes for stage in stages[:-1])
-    filtered, distinct, redacted, mixed = (values(s, "doc_id", "text") for s in stages[:-1])
+    *early, last = corpus_pipeline.STAGES
+    stopping = mock.Mock(side_effect=Stopped)
+    with mock.patch.object(corpus_pipeline, "STAGES", [*early, (last[0], stopping)]):
+        pytest.raises(Stopped, corpus_pipeline.run, spark, str(tmp_path), f"{tmp_path}/out")
+    write_tree(tmp_path / "out", {"packing/part-0.parquet": "half written"})
+    with mock.patch.object(corpus_pipeline, "STAGES", [*((n, stopping) for n, _ in early), last]):
+        packed = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+
+    stages = [spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in early]
+    assert all(stage.dtypes == given.dtypes for stage in stages)
+    filtered, distinct, redacted, mixed = (values(s, "doc_id", "text") for s in stages)
     assert [doc_id for doc_id, _ in filtered] == sorted([*range(103), 5])
     assert distinct == list(enumerate(clean))
     assert redacted == [*distinct[:-1], (100, f"{prose(100)} Write to <EMAIL> soon.")]
@@ -38,6 +47,28 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert set(mixed) < set(redacted) and len(set(mixed)) == len(mixed) >= 80
     assert values(packed, "doc_id", "ids_crc32") == [(n, crc32(ids_of(text))) for n, text in mixed]
 
+    sequences = corpus_pipeline.training_sequences(spark, f"{tmp_path}/out").collect()
+    assert sorted(n for sequence in sequences for n in sequence.doc_ids) == list(dict(mixed))
+    for sequence in sequences:
+        expected = [token for n in sequence.doc_ids for token in ids_of(dict(mixed)[n])]
+        assert np.frombuffer(sequence.ids, ID_TYPE).tolist() == expected
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[1:])
+def test_each_later_stage_takes_odd_rows_by_itself(spark, name, stage):
+    rows = [(None, prose(0)), (1, None), (2, ""), (3, prose(3)), (3, prose(3)), (4, prose(4, 50_000))]
+    ids = values(stage(spark, with_clashing_columns(documents(spark, rows)), ""), "doc_id")
+    counts = [ids.count(doc_id) for doc_id in (None, 3, 4)]
+    match name:
+        case "near_duplicates":
+            assert counts == [1, 1, 1]
+        case "personal_data":
+            assert ids == [None, 1, 2, 3, 3, 4]
+        case "mixing":
+            assert counts[2] == 1 and counts[1] in (0, 2) and {1, 2}.isdisjoint(ids)
+        case "packing":
+            assert ids == [None, 1, 2, 3, 3, *[4] * -(-len(ids_of(rows[-1][1])) // 2048)]
+
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
