@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import math
 from collections.abc import Sequence
@@ -30,6 +31,8 @@ log = logging.getLogger(__name__)
 POST_COLUMNS = ["raw_id", "channel_name", "message_id", "message_date"]
 
 _ANCHOR_SIZES = [0, 1, 3, 8]
+# Up to this many searches, trying each on a post takes less time than joining the post's anchors.
+_FEW_SEARCHES = 256
 _BYTES_PER_PASS, _BYTES_PER_SEARCH = 32 * 2**20, 100
 
 # The usual BM25 constants: how fast repeats saturate, and how much length counts against a post.
@@ -41,9 +44,9 @@ def search_matches(
 ) -> DataFrame:
     """A row per search with a long enough text and post that matches it.
 
-    Posts are not tried against every search. Each search has an anchor, a few bytes that all its
-    matches contain, and is checked only where a post's bytes join with that anchor. The searches
-    are measured and broadcast in pages of a bounded size, so that matches are settled where a text
+    A few searches are simply tried on every post. Of many, each has an anchor, a few bytes that all
+    its matches contain, and is checked only where a post's bytes join with that anchor. They are
+    measured and broadcast in pages of a bounded size. Either way, matches are settled where a text
     is read and only ids move.
     """
     pattern = like_pattern(F.col("search_text"))
@@ -57,16 +60,22 @@ def search_matches(
         "anchor", F.substr(F.col("literal").cast("binary"), F.lit(1), size)
     )
     weight = F.octet_length(F.concat_ws("", "literal", "regex")) + _BYTES_PER_SEARCH
-    total, sizes = anchored.agg(F.sum(weight), F.collect_set(size)).first()
+    count, total, sizes = anchored.agg(F.count("*"), F.sum(weight), F.collect_set(size)).first()
+    pages = math.ceil((total or 1) / bytes_per_pass)
+    texts = posts.where(F.col("message_text").isNotNull()).select(
+        *POST_COLUMNS, fold_case(F.col("message_text")).alias("text")
+    )
+    if count <= _FEW_SEARCHES and pages == 1:
+        return materialize(_tried_in_turn(texts, usable))
 
     def anchors_at(start: Column) -> Column:
-        return F.array(*(F.substr("bytes", start + 1, F.lit(n)) for n in sizes or [0]))
+        # A search of nothing but wildcards has the empty anchor, which a post offers once.
+        stretches = [F.substr("bytes", start + 1, F.lit(n)) for n in sizes if n]
+        return F.array(F.when(start == 0, F.lit(b"")), *stretches)
 
     offered = (
-        posts.where(F.col("message_text").isNotNull())
-        .select(*POST_COLUMNS, fold_case(F.col("message_text")).alias("text"))
         # The padding, which no UTF-8 text contains, gives the last anchors their full size.
-        .withColumn("bytes", F.concat(F.col("text").cast("binary"), F.lit(b"\xff" * 8)))
+        texts.withColumn("bytes", F.concat(F.col("text").cast("binary"), F.lit(b"\xff" * 8)))
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.octet_length("text"))))
         .withColumn("anchor", F.explode(anchors_at(F.col("start"))))
     )
@@ -74,12 +83,8 @@ def search_matches(
     # Spark would move it before the join and run it at every byte.
     anchored = anchored.withColumn("sought", F.col("anchor").cast("string"))
     before_anchor = F.expr("substring_index(text, sought, 1)")
-    is_match = (
-        (F.octet_length(before_anchor) == F.col("start"))
-        & F.contains("text", "literal")
-        & (F.isnull("regex") | F.rlike("text", "regex"))
-    )
-    pages = math.ceil((total or 1) / bytes_per_pass)
+    is_first = F.octet_length(before_anchor) == F.col("start")
+    is_match = is_first & _fits(F.col("literal"), F.col("regex"))
 
     def one_pass(page: int) -> DataFrame:
         asked = anchored.where(F.pmod(F.hash("search_id"), F.lit(pages)) == page)
@@ -89,6 +94,17 @@ def search_matches(
     return union_all(map(one_pass, range(pages)))
 
 
+def _fits(literal: Column, regex: Column) -> Column:
+    return F.contains("text", literal) & (regex.isNull() | F.rlike("text", regex))
+
+
+def _tried_in_turn(texts: DataFrame, searches: DataFrame) -> DataFrame:
+    listed = F.lit(json.dumps([search.asDict() for search in searches.collect()]))
+    asked = F.from_json(listed, f"array<{searches.schema.simpleString()}>")
+    fitting = F.filter(asked, lambda search: _fits(search["literal"], search["regex"]))
+    return texts.select(F.explode(fitting["search_id"]).alias("search_id"), *POST_COLUMNS)
+
+
 def invalid_searches(searches: DataFrame) -> DataFrame:
     """The saved searches that cannot be answered, with their ``problem``."""
     return searches.withColumn("problem", _problem()).dropna(subset="problem")
