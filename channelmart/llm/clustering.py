@@ -50,7 +50,7 @@ class Clustering:
     members: DataFrame
 
     def with_inertia(self) -> DataFrame:
-        """The members with the summed distances of their cluster and of all, or null if too large."""
+        """The members with the summed distances of their cluster and of all; null if too large."""
         distance = F.coalesce(F.col("distance").cast("decimal(20,0)"), F.expr(str(_LONG)))
         sums = dict(self.members.groupBy("cluster").agg(F.sum(distance)).collect())
         totals = [int(sums.get(number, 0)) for number in range(len(self.centroids))]
@@ -150,9 +150,9 @@ def _means(projected: DataFrame, simplex: Simplex, centroids: np.ndarray) -> np.
         sums, sizes = np.zeros(centroids.shape, object), np.zeros(len(centroids), np.int64)
         for _, points, clusters, _ in _assigned(batches, simplex, centroids):
             order = np.argsort(clusters)
-            found, starts, counts = np.unique(clusters[order], return_index=True, return_counts=True)
+            found, starts = np.unique(clusters[order], return_index=True)
             sums[found] += np.add.reduceat(exact(points[order]), starts).astype(object)
-            sizes[found] += counts
+            sizes += np.bincount(clusters, minlength=len(sizes))
         used = np.flatnonzero(sizes)
         totals = pa.array(sums[used].tolist(), pa.list_(pa.decimal128(38, 0)))
         yield pa.record_batch([used, sizes[used], totals], ["cluster", "size", "sums"])

@@ -45,7 +45,8 @@ class Container:
             is_home = self._keys[slots] == keys
             np.add.at(self._counts, slots, counts * is_home)
             homeless, stride = np.flatnonzero(~is_home), stride + 1
-            keys, counts, slots = keys[homeless], counts[homeless], (slots[homeless] + stride) & last
+            keys, counts = keys[homeless], counts[homeless]
+            slots = (slots[homeless] + stride) & last
         self.size = np.count_nonzero(self._counts)
 
     def entries(self) -> Entries:

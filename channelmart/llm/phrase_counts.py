@@ -66,7 +66,7 @@ class _Tally(NamedTuple):
 
     def sorted(self) -> _Tally:
         """In the order of the keys, by a radix sort."""
-        halves = [(ids >> shift).astype(np.uint16) for ids in self.keys.T[::-1] for shift in (0, 16)]
+        halves = [(ids >> bits).astype(np.uint16) for ids in self.keys.T[::-1] for bits in (0, 16)]
         return self.take(np.lexsort(halves))
 
     def merged(self) -> _Tally:

@@ -55,8 +55,8 @@ def fit_quality_model(
     """Estimate the labellers on every ``text``, and train the scorer on ``training_rows`` at most.
 
     Only the counts of distinct rows of votes are collected, at most 3 to the number of labellers,
-    and the features of the sample. A twelfth of the sample is spoiled before it is voted on, so that
-    the scorer also learns the kinds of junk that a sample may lack.
+    and the features of the sample. A twelfth of the sample is spoiled before it is voted on, so
+    that the scorer also learns the kinds of junk that a sample may lack.
 
     Repeated rows count as often as they occur. Texts without words teach nothing, and a model that
     was taught nothing scores 0.5.

@@ -88,7 +88,7 @@ CASES = {
         ["MIT", "Unrecognized"],
         "unrecognized",
     ),
-    "Released under the MIT License\nexcept for the logo.": (["MIT", "Unrecognized"], "unrecognized"),
+    "Released under the MIT License\nexcept for logos.": (["MIT", "Unrecognized"], "unrecognized"),
     "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": (
         ["CC-BY-NC-4.0"],
         "noncommercial",

@@ -56,7 +56,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[1:])
 def test_each_later_stage_takes_odd_rows_by_itself(spark, name, stage):
-    rows = [(None, prose(0)), (1, None), (2, ""), (3, prose(3)), (3, prose(3)), (4, prose(4, 50_000))]
+    rows = [(None, prose(0)), (1, None), (2, ""), *[(3, prose(3))] * 2, (4, prose(4, 50_000))]
     ids = values(stage(spark, with_clashing_columns(documents(spark, rows)), ""), "doc_id")
     counts = [ids.count(doc_id) for doc_id in (None, 3, 4)]
     match name:

@@ -72,7 +72,9 @@ def test_the_dictionary_shrinks_short_documents(spark, stored):
     assert sum(in_order(index, "n_bytes")) < 0.9 * sum(len(zstandard.compress(p)) for p in plain)
 
 
-@pytest.mark.parametrize(("texts", "words", "copies"), [(300, 900, 1), (1, 9_000, 1), (1, 9, 20_000)])
+@pytest.mark.parametrize(
+    ("texts", "words", "copies"), [(300, 900, 1), (1, 9_000, 1), (1, 9, 20_000)]
+)
 def test_long_or_equal_texts_get_a_dictionary(spark, tmp_path, texts, words, copies):
     rows = [(n, prose(n, words)) for n in range(texts)] * copies
     write_token_store(documents(spark, rows), str(tmp_path), DEFINITION)
