@@ -98,7 +98,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
 
 def training_sequences(spark: SparkSession, output: str) -> DataFrame:
-    """The token ids of the sequences that a finished run has laid out; see ``assemble_sequences``."""
+    """The token ids of the sequences that a finished run laid out; see ``assemble_sequences``."""
     mixed, plan = (spark.read.parquet(_stage_folder(spark, output, n).uri) for n, _ in STAGES[-2:])
     pieces = packing.cut_pieces(mixed, read_tokenizer(queries.TOKENIZER))
     # The checksum tells apart documents that share an id, or have none.
