@@ -18,7 +18,8 @@ _UNSAFE = r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]"""
 
 def has_extension(path: Column, extensions: Sequence[str]) -> Column:
     """Whether the path has one of the endings, case included. Without any, every path will do."""
-    return reduce(or_, [path.endswith(f".{extension}") for extension in extensions] or [F.lit(True)])
+    endings = [path.endswith(f".{extension}") for extension in extensions]
+    return reduce(or_, endings) if endings else F.lit(True)
 
 
 def parent_folder(path: Column) -> Column:

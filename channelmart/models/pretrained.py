@@ -75,7 +75,8 @@ def decoding_detector(
         replies = union_all([*scored, materialize(others)])
         if fallback:
             good = replies.where(F.isnull("error_text"))
-            replies = good.union(detector(fallback)(distinct(asked).join(good, "image_path", "anti")))
+            failed = distinct(asked).join(good, "image_path", "anti")
+            replies = good.union(detector(fallback)(failed))
         answered = asked.join(replies, "image_path", "left")
         return answered.select(F.col("asked_path").alias("image_path"), "boxes", "error_text")
 
@@ -86,8 +87,8 @@ def _suits_spark(content: Column) -> Column:
     """Whether this is a JPEG or PNG with its end marker. Spark would fill up a cut-off JPEG."""
     last_scan = F.substring_index(F.decode(content, "ISO-8859-1"), "\xff\xda", -1)
     has_end = F.endswith(content, F.lit(b"\xff\xd9")) | last_scan.contains("\xff\xd9")
-    is_png = F.startswith(content, F.lit(b"\x89PNG")) & F.contains(content, F.lit(b"IEND\xaeB`\x82"))
-    return F.startswith(content, F.lit(b"\xff\xd8")) & has_end | is_png
+    is_jpeg, is_png = (F.startswith(content, F.lit(mark)) for mark in (b"\xff\xd8", b"\x89PNG"))
+    return (is_jpeg & has_end) | (is_png & F.contains(content, F.lit(b"IEND\xaeB`\x82")))
 
 
 def _decoded_by_spark(images: DataFrame, at_most: int) -> Iterator[DataFrame]:

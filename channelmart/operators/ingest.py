@@ -48,7 +48,7 @@ def _is_post() -> Column:
 def raw_insert_if_absent(
     stored: DataFrame, incoming: DataFrame, order: Sequence[str] = ORIGIN
 ) -> DataFrame:
-    """The incoming records to insert: the first, in ``order``, of each ``record_key`` not stored."""
+    """The records to insert: the first, in ``order``, of each ``record_key`` not yet stored."""
     return first_unknown(stored.select(record_key()), incoming, order)
 
 

@@ -36,7 +36,9 @@ ENTRIES = pa.schema(
 STAGING = ".staging-"
 
 # The markers, checksums and unfinished work of Spark's writers and of ``write_tree``.
-_IGNORED = re.compile(r"_SUCCESS|_temporary|_spark_metadata|\..*\.crc|\.(spark-)?staging-[0-9a-f-]+")
+_IGNORED = re.compile(
+    r"_SUCCESS|_temporary|_spark_metadata|\..*\.crc|\.(spark-)?staging-[0-9a-f-]+"
+)
 _MOUNTED = "local"
 _SETTING_THEIR_OWN_TIMES = (_MOUNTED, "s3", "gcs", "abfs")
 _ENTRIES_PER_PAGE = 10_000

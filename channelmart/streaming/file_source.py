@@ -53,7 +53,7 @@ class Settings:
     largest: int | None = None  # A file of more bytes comes without its content.
     copies: str | None = None  # The folder in the journal in which this run keeps copies, if any.
     looks: bool = True  # Whether the source itself lists the tree for versions to enter.
-    seen: Sequence[str] | None = None  # Parquet with the stamps that the consumer has finished with.
+    seen: Sequence[str] | None = None  # Parquet with the stamps that the consumer has taken in.
 
 
 class Journal:

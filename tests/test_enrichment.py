@@ -148,7 +148,8 @@ def test_photos_are_read_once_however_many_scans_decode_them(spark, monkeypatch)
             yield batch
 
     rows = [(str(n), png(np.full((8, 8, 3), 100 + n // 2, np.uint8))) for n in range(16)]
-    photos = spark.createDataFrame([*rows, ("cut", rows[0][1][:-5])], "image_path string, file_bytes binary")
+    rows.append(("cut", rows[0][1][:-5]))
+    photos = spark.createDataFrame(rows, "image_path string, file_bytes binary")
     classes = spark.createDataFrame(NAMES.items(), DETECTOR_CLASSES.ddl)
     replies = decoding_detector(toy_network(), classes)(photos.mapInArrow(counted, photos.schema))
     shades = replies.selectExpr("image_path", "int(round(boxes[0].confidence * 255))")

@@ -62,7 +62,7 @@ def test_a_file_that_is_overwritten_during_a_stop_is_loaded_in_both_versions(
     assert set(tmp_path.glob("warehouse/journals/lake/copies/*")) == left_by_the_stop
 
 
-def test_a_running_stream_finds_rewrites_and_passes_over_what_was_loaded(spark, tmp_path, warehouse):
+def test_a_running_stream_finds_rewrites_and_skips_what_was_loaded(spark, tmp_path, warehouse):
     lake = Lake(write_tree(tmp_path / "lake", {"a.json": post(1), "b.json": post(2)}))
     load_lake(spark, [lake], warehouse.root, NOW)
     query = incremental_ingest(spark, lake, warehouse.root, every="1 second")

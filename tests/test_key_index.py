@@ -52,7 +52,7 @@ def test_a_load_of_one_file_reads_a_small_share_of_the_keys(spark, tmp_path, war
 
     rewrite(tmp_path / "lake/a.json", json.dumps([*posts, {"views": 1}, {}], indent=1))
     load_lake(spark, [lake], warehouse.root, at("2025-07-02"))
-    assert values(warehouse.read(RAW_MESSAGES).dropna(subset="record_pos"), "record_pos") == [1, 3, 4, 5]
+    assert values(warehouse.read(RAW_MESSAGES).select("record_pos").dropna()) == [1, 3, 4, 5]
     near = MESSAGE_KEYS.stored_keys(warehouse, near=frame(spark, RAW_MESSAGES, posts[:1]))
     assert values(near) == values(frame(spark, RAW_MESSAGES, posts[:1]).select(record_key()))
 

@@ -110,7 +110,8 @@ def test_a_lake_that_only_spark_can_reach_is_written_and_read(spark, tmp_path):
     spark.sparkContext._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
     root = "viewfs://madeup/data/lake"
     for posts in ({"A/b": 1, "other": 2, None: 3, "ሰ" * 99: 4}, {"a/b": 5}):
-        rows = frame(spark, RAW_MESSAGES, ({"channel_name": c, "views": n} for c, n in posts.items()))
+        records = ({"channel_name": name, "views": views} for name, views in posts.items())
+        rows = frame(spark, RAW_MESSAGES, records)
         lake.lake_json_write(rows.selectExpr("*", "DATE '2025-06-23' AS scrape_date"), root)
     assert values(lake.read_landed(spark, root), "views") == [2, 3, 4, 5]
     [file] = tmp_path.glob("lake/scrape_date=2025-06-23/channel_slug=a%2Fb/*.json")

@@ -96,7 +96,8 @@ def test_packed_palette_indices_are_looked_up(colours, depth):
     bundles = np.pad(indices, [(0, 0), (0, -11 % (8 // depth))]).reshape(3, -1, 8 // depth)
     packed = (bundles << np.arange(0, 8, depth)).sum(axis=2)[..., None] * [1, 0, 0, 0]
     table = bits(colours - 1, 8) + literals(np.diff(palette, axis=0, prepend=0))
-    assert_decodes("1" + bits(3, 2) + table + "0" + literals(packed, is_main=True), palette[indices])
+    stream = "1" + bits(3, 2) + table + "0" + literals(packed, is_main=True)
+    assert_decodes(stream, palette[indices])
 
 
 def test_copies_and_cached_colours():
