@@ -46,7 +46,7 @@ _ID_BYTES, _COUNT_BYTES = 3, 5
 
 _CONTAINERS_PER_TRIE = 8
 _TEXT_BYTES_PER_PHRASE = 4
-_PARTITIONS_PER_TASK = 3
+_PARTITIONS_PER_TASK = 2
 _SLICE_BYTES = 2**20
 _SAMPLE_BYTES, _LARGEST_SAMPLE_SHARE = 32 * 2**20, 0.2
 
@@ -109,9 +109,7 @@ def count_phrases(
         raise ValueError("max_words and min_count must be positive, and phrases_in_memory from 16")
     language = F.coalesce(F.make_valid_utf8("lang"), F.lit(UNKNOWN_LANGUAGE)).alias("lang")
     text_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    # A merge needs no trie, and so has room for more phrases.
-    per_partition = 2 * phrases_in_memory
-    needed = math.ceil(text_bytes / _TEXT_BYTES_PER_PHRASE / per_partition)
+    needed = math.ceil(text_bytes / _TEXT_BYTES_PER_PHRASE / phrases_in_memory)
     tasks = max(shuffle_tasks(documents), math.ceil(needed / _PARTITIONS_PER_TASK))
     partitions = tasks * _PARTITIONS_PER_TASK
 
@@ -123,9 +121,10 @@ def count_phrases(
             yield from _runs(windows, len(common.value), partitions)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for merged in _merged_partitions(batches, common.value, per_partition):
+        for merged in _merged_partitions(batches, common.value, 2 * phrases_in_memory):
             for found in (merged.totals(max_words - 1), merged.at_least(max_words)):
                 yield _spelled(found.take(np.flatnonzero(found.counts >= min_count)))
+            pa.default_memory_pool().release_unused()
 
     levels = ", ".join(f"{name} binary" for name in _level_names(max_words + 1))
     runs = texts.mapInArrow(spill, f"partition bigint, words binary, counts binary, {levels}")
