@@ -59,9 +59,14 @@ def run_daily(
     root = folders.warehouse
 
     def take_posts() -> None:
-        landing = folders.landing
-        land_new_posts(spark, folders.exports, folders.channel_lists, landing, root, run_time)
-        load_lake(spark, [Lake(folders.lake), Lake(landing, Layout.LINES)], root, run_time)
+        # The collectors' files take precedence, and so need not wait for the landing.
+        fetched = (folders.exports, folders.channel_lists, folders.landing)
+        _side_by_side(
+            spark,
+            lambda: land_new_posts(spark, *fetched, root, run_time),
+            lambda: load_lake(spark, [Lake(folders.lake)], root, run_time),
+        )
+        load_lake(spark, [Lake(folders.landing, Layout.LINES)], root, run_time, job="load landing")
 
     def take_images() -> None:
         options = {"csv_folder": folders.csv, "skip_known": not rescore_images}

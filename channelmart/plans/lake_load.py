@@ -49,16 +49,17 @@ def load_lake(
     run_time: datetime,
     *,
     landed_by: datetime | None = None,
+    job: str = "load lake",
 ) -> DataFrame:
     """Store the first version of every message not yet stored, and return the audit per file.
 
     Earlier lakes take precedence, then earlier paths. A bad file goes to the quarantine whole and
-    affects no other. The same ``run_time`` runs only once, and a later run loads only the files
-    that have landed or were written again since, even with their old time and size. Files from
-    after ``landed_by`` wait for such a run.
+    affects no other. A ``job`` runs only once for a ``run_time``, and a later run loads only the
+    files that have landed or were written again since, even with their old time and size. Files
+    from after ``landed_by`` wait for such a run.
     """
     warehouse = Warehouse(spark, warehouse_root)
-    label = run_label("load lake", run_time)
+    label = run_label(job, run_time)
     if not warehouse.is_done(label):
         with warehouse.step(label) as step:
             known = {"seen": warehouse.read(FILE_STAMPS), "loaded": loaded_versions(warehouse)}
