@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import logging
 import math
 from collections.abc import Sequence
@@ -11,6 +10,7 @@ from operator import add, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from channelmart.defaults import MAX_REPORT_ROWS, MIN_SEARCH_LENGTH, SEARCH_RESULTS
 from channelmart.functions.patterns import (
@@ -99,10 +99,13 @@ def _fits(literal: Column, regex: Column) -> Column:
 
 
 def _tried_in_turn(texts: DataFrame, searches: DataFrame) -> DataFrame:
-    listed = F.lit(json.dumps([search.asDict() for search in searches.collect()]))
-    asked = F.from_json(listed, f"array<{searches.schema.simpleString()}>")
-    fitting = F.filter(asked, lambda search: _fits(search["literal"], search["regex"]))
-    return texts.select(F.explode(fitting["search_id"]).alias("search_id"), *POST_COLUMNS)
+    """As literals, the patterns are compiled once, and not anew for each post."""
+    tries = [
+        F.when(_fits(F.lit(literal), F.lit(regex).cast("string")), search_id)
+        for search_id, literal, regex in searches.collect()
+    ]
+    ids = F.array(*tries).cast(ArrayType(searches.schema["search_id"].dataType))
+    return texts.select(F.explode(F.array_compact(ids)).alias("search_id"), *POST_COLUMNS)
 
 
 def invalid_searches(searches: DataFrame) -> DataFrame:
