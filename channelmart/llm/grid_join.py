@@ -5,35 +5,34 @@ grid of that width on the leading principal axes. Two intervals of that sequence
 their bounding boxes lie within epsilon, so intervals are split recursively and distant pairs are
 skipped: by joins down to blocks, and inside a task from there on. No link is lost. How much is
 skipped depends on how much of the spread lies along the leading axes.
+
+Each block is stored once. Only the numbers of the block pairs that remain are dealt to tasks, which
+read their blocks themselves, so a vector is not shuffled once for each block that it meets.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cache
+from functools import lru_cache
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from channelmart.llm.links import Tally, distinct_nodes, link_classes, tally_tiles
-from channelmart.llm.vectors import (
-    count_and_width,
-    is_usable,
-    rescaled,
-    to_lists,
-    to_matrix,
-    unit_rows,
-)
+from channelmart.llm.blocks import Blocks
+from channelmart.llm.grid_intervals import Grid, Interval, leaf_links, near_leaves
+from channelmart.llm.links import TALLIES, Tally, distinct_nodes, link_classes
+from channelmart.llm.vectors import count_and_width, is_usable, to_lists, to_matrix, unit_rows
 from channelmart.operators.ordering import with_position
-from channelmart.session import configure, materialize
+from channelmart.session import configure, materialize, shuffle_tasks
 
 _FAN_OUT = 8
-_LEAF_VECTORS = 512
-_ROUNDING = 1e-9
+# A task holds the blocks of one square of tiles at a time, at most twice this many.
+_SQUARE_SIDE = 4
 
 
 def grid_join(
@@ -60,16 +59,12 @@ def grid_join(
     )
     nodes = distinct_nodes(rows)
     count, width = count_and_width(nodes)
-    grid = _Grid(_principal_axes(nodes, width)[:, :axes], threshold)
-
-    ordered = _in_grid_order(nodes, grid)
-    ordered = ordered.withColumn("block", F.expr(f"position div {block_vectors}"))
-    tiles = near_blocks(ordered, math.ceil(count / block_vectors), grid.axes.shape[1], grid.epsilon)
-    both_ways = tiles.union(tiles.where("one != other").select("other", "one"))
-    visits = ordered.select("block", "node", "copies", "position", "embedding").join(
-        both_ways.toDF("block", "other_block"), "block"
-    )
-    return link_classes(rows, nodes, tally_tiles(visits, grid.join_tile)).select(
+    grid = Grid(_principal_axes(nodes, width)[:, :axes], threshold)
+
+    nodes = _in_grid_order(nodes, grid).withColumn("block", F.expr(f"node div {block_vectors}"))
+    blocks = Blocks.store(nodes.select("block", "node", "copies", "embedding"), "block")
+    tiles = near_blocks(nodes, math.ceil(count / block_vectors), grid.axes.shape[1], grid.epsilon)
+    return link_classes(rows, nodes, _join_tiles(tiles, blocks, grid)).select(
         F.col("id").alias("vec_id"),
         "n_links",
         F.col("class_id").alias("component_id"),
@@ -94,7 +89,8 @@ def near_blocks(points: DataFrame, blocks: int, axes: int, epsilon: float) -> Da
     every_axis = F.sequence(F.lit(0), F.lit(axes - 1))
     gap = F.aggregate(every_axis, F.lit(0.0), lambda total, axis: total + squared_gap(axis))
     boxes = materialize(points.groupBy("block").agg(*box("coordinates", "coordinates")))
-    pairs = points.sparkSession.range(1, numPartitions=1).selectExpr("id AS one", "id AS other")
+    whole = points.sparkSession.range(min(blocks, 1), numPartitions=1)
+    pairs = whole.selectExpr("id AS one", "id AS other")
     span = 1
     while span < blocks:
         span *= _FAN_OUT
@@ -128,71 +124,45 @@ def _principal_axes(vectors: DataFrame, width: int) -> np.ndarray:
     return np.linalg.eigh(total[:-1, :-1] - np.outer(sums, sums) / count).eigenvectors[:, ::-1]
 
 
-def _in_grid_order(nodes: DataFrame, grid: _Grid) -> DataFrame:
+def _in_grid_order(nodes: DataFrame, grid: Grid) -> DataFrame:
+    """The nodes with their ``coordinates``, numbered anew in the order of their cells."""
+
     @F.arrow_udf("array<double>")
     def project(vectors: pa.Array) -> pa.Array:
         return to_lists(unit_rows(to_matrix(vectors, len(grid.axes))) @ grid.axes)
 
-    points = nodes.select("node", "copies", "embedding", project("embedding").alias("coordinates"))
+    points = nodes.withColumn("coordinates", project("embedding"))
     cell = F.transform("coordinates", lambda x: F.floor(x / grid.epsilon))
-    return with_position(points.withColumn("cell", cell), ["cell", "node"], "position")
-
-
-@dataclass(frozen=True)
-class _Grid:
-    axes: np.ndarray
-    threshold: float
-
-    @property
-    def epsilon(self) -> float:
-        return math.sqrt(2 * (1 - self.threshold + _ROUNDING))
-
-    def join_tile(self, tile: pa.Table, tally: Tally) -> None:
-        """Join the tile's two intervals, halving them until they are distant or small."""
-        rows = np.argsort(tile["position"].to_numpy())
-        vectors = rescaled(to_matrix(tile["embedding"], len(self.axes))[rows])
-        units = unit_rows(vectors)
-        coordinates = units @ self.axes
-
-        @cache
-        def box(part: range) -> tuple[np.ndarray, np.ndarray]:
-            inside = coordinates[part.start : part.stop]
-            return inside.min(axis=0), inside.max(axis=0)
-
-        def join(one: range, other: range) -> None:
-            if one.start >= other.stop:
-                return
-            (one_low, one_high), (other_low, other_high) = box(one), box(other)
-            gaps = np.maximum(one_low - other_high, other_low - one_high).clip(min=0)
-            if gaps @ gaps > self.epsilon**2:
-                return
-            if max(len(one), len(other)) <= _LEAF_VECTORS:
-                first, second = self._links(vectors, units, one, other)
-                tally.add(rows[first], rows[second])
-                return
-            for one_half in _halves(one):
-                for other_half in _halves(other):
-                    join(one_half, other_half)
-
-        blocks = tile["block"].to_numpy()
-        in_first = int((blocks == blocks.min()).sum())
-        join(range(in_first), range(in_first % len(rows), len(rows)))
-
-    def _links(
-        self, vectors: np.ndarray, units: np.ndarray, one: range, other: range
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The linked pairs. Those at the very threshold are settled on the original vectors."""
-        cosines = (units[one.start : one.stop] @ units[other.start : other.stop].T).ravel()
-        found = np.flatnonzero(cosines >= self.threshold - _ROUNDING)
-        first, second = one.start + found // len(other), other.start + found % len(other)
-        linked = first < second
-        close = np.flatnonzero(cosines[found] < self.threshold + _ROUNDING)
-        a, b = vectors[first[close]], vectors[second[close]]
-        lengths = np.linalg.norm(a, axis=1) * np.linalg.norm(b, axis=1)
-        linked[close] &= (a * b).sum(axis=1) / lengths >= self.threshold
-        return first[linked], second[linked]
-
-
-def _halves(part: range) -> list[range]:
-    middle = len(part) // 2
-    return [part[:middle], part[middle:]] if len(part) > _LEAF_VECTORS else [part]
+    placed = with_position(points.withColumn("cell", cell), ["cell", "node"], "position")
+    return placed.drop("node", "cell").withColumnRenamed("position", "node")
+
+
+def _join_tiles(tiles: DataFrame, blocks: Blocks, grid: Grid) -> DataFrame:
+    """The tallies of all tiles. Each task gets an equal run of them, and tallies it by squares."""
+
+    def join_run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        @lru_cache(2 * _SQUARE_SIDE)
+        def load(block: int) -> tuple[pa.Table, Interval]:
+            rows = blocks.read(block).sort_by("node")
+            vectors = to_matrix(rows["embedding"], len(grid.axes))
+            return rows.select(["node", "copies"]), grid.interval(rows["node"][0].as_py(), vectors)
+
+        def join_square(pairs: list[tuple[int, int]]) -> pa.Table:
+            members, intervals = {}, {}
+            for block in sorted(set(chain(*pairs))):
+                members[block], intervals[block] = load(block)
+            square = pa.concat_tables(members.values())
+            tally, nodes = Tally(square), square["node"].to_numpy()
+            for one, other in pairs:
+                for leaves in near_leaves(intervals[one], intervals[other]):
+                    tally.add(*map(nodes.searchsorted, leaf_links(*leaves)))
+            return tally.table()
+
+        run = (tile for batch in batches for tile in batch.to_pylist())
+        for _, in_square in groupby(run, itemgetter("square")):
+            yield from join_square(list(map(itemgetter("one", "other"), in_square))).to_batches()
+
+    corner = F.expr(f"array(one div {_SQUARE_SIDE}, other div {_SQUARE_SIDE})")
+    order = ["square", "one", "other"]
+    runs = tiles.withColumn("square", corner).repartitionByRange(shuffle_tasks(tiles), *order)
+    return materialize(runs.sortWithinPartitions(*order).mapInArrow(join_run, TALLIES))

@@ -18,6 +18,8 @@ from channelmart.operators.graphs import connected_components
 from channelmart.operators.skew import join_lookup
 from channelmart.session import materialize, shuffle_tasks
 
+TALLIES = "node bigint, links bigint, root bigint"
+
 
 class Tally:
     """The links found in one tile, whose rows are sorted by ``node``."""
@@ -67,7 +69,7 @@ def tally_tiles(visits: DataFrame, compare: Callable[[pa.Table, Tally], None]) -
     ends = ["block", "other_block"]
     tiled = visits.withColumns({"low": F.least(*ends), "high": F.greatest(*ends)})
     tiles = tiled.repartition(shuffle_tasks(visits), "low", "high").groupBy("low", "high")
-    return materialize(tiles.applyInArrow(run, "node bigint, links bigint, root bigint"))
+    return materialize(tiles.applyInArrow(run, TALLIES))
 
 
 def components(tallies: DataFrame) -> DataFrame:
