@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by inner product, over shards of robust-pruned graphs.
 
 Vectors are dealt into shards of a bounded size by a hash of their id, so neither a label nor a
-crowd of copies makes a shard large. Each block of queries searches every shard, and the best of
-each shard are merged. The graph only chooses the candidates: scores are exact.
+crowd of copies makes a shard large. Shards and blocks of queries are each stored once. A task takes
+a block through a run of shards and keeps only its best hits so far, so neither the index nor the
+hits of single shards are shuffled. The graph only chooses the candidates: scores are exact.
 
 Edges join vectors of similar direction, and a search follows them by inner product. Long vectors
 win most searches, so those within a factor of two in length get a part of the graph to themselves,
@@ -12,20 +13,25 @@ in which short ones cannot block the way.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from channelmart.llm.blocks import Blocks
 from channelmart.llm.pruned_graph import NO_EDGE, beam_search, build_graph, edge_room, entry_points
 from channelmart.llm.vectors import count_and_width, is_usable, to_lists, to_matrix, unit_rows
 from channelmart.operators.ordering import top_per_group
 from channelmart.session import materialize, shuffle_tasks
 
 _QUERIES_PER_BLOCK = 8192
+# Bounds the work that is done again when a task is lost.
+_SHARDS_PER_TASK = 128
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 # From a shard's rows, their vectors and the query vectors to the rows that each query considers.
@@ -34,13 +40,24 @@ Proposer = Callable[[pa.Table, np.ndarray, np.ndarray], list[np.ndarray]]
 
 @dataclass(frozen=True)
 class GraphShape:
-    """How a graph is built: its size, edges per point, search effort and pruning factor."""
+    """How graphs are built: their largest size, edges per point, effort and pruning factor."""
 
-    shard_vectors: int = 8192
+    shard_vectors: int = 65_536
     degree: int = 32
     beam: int = 64
     alpha: float = 1.2
     seed: int = 0
+    shard_bytes: int = 64 * 2**20
+
+    def shards(self, count: int, width: int) -> int:
+        """Into how many shards ``count`` vectors of ``width`` components are dealt.
+
+        More shards are built in parallel, but every query visits them all. So their number and
+        their size both grow with the root of the count, until a shard has ``shard_vectors`` vectors
+        or these take ``shard_bytes`` in double precision.
+        """
+        largest = max(min(self.shard_vectors, self.shard_bytes // (8 * width)), 1)
+        return max(math.ceil(math.sqrt(count / 1024)), math.ceil(count / largest), 1)
 
 
 def build_index(embeddings: DataFrame, shape: GraphShape = GraphShape()) -> DataFrame:
@@ -55,7 +72,7 @@ def build_index(embeddings: DataFrame, shape: GraphShape = GraphShape()) -> Data
     """
     vectors = _usable(embeddings)
     count, width = count_and_width(vectors)
-    shards = max(math.ceil(count / shape.shard_vectors), 1)
+    shards = shape.shards(count, width)
 
     def index_shard(rows: pa.Table) -> pa.Table:
         matrix = to_matrix(rows["embedding"], width)
@@ -73,7 +90,7 @@ def build_index(embeddings: DataFrame, shape: GraphShape = GraphShape()) -> Data
         vec_id bigint, embedding array<{element}>, shard int,
         point int, edges array<int>, is_entry boolean
     """
-    by_shard = dealt.repartition(shuffle_tasks(dealt), "shard").groupBy("shard")
+    by_shard = dealt.repartitionById(shards, "shard").groupBy("shard")
     return materialize(by_shard.applyInArrow(index_shard, schema))
 
 
@@ -122,45 +139,55 @@ def _nearest(index: DataFrame, queries: DataFrame, k: int, propose: Proposer) ->
     queries = _usable(queries)
     count, query_width = count_and_width(queries)
     last_shard, index_width = index.agg(F.max("shard"), F.max(F.size("embedding"))).first()
-    blocks, width = max(math.ceil(count / _QUERIES_PER_BLOCK), 1), max(
-        query_width, index_width or 1
-    )
-
-    def search_shard(rows: pa.Table, block: pa.Table) -> pa.Table:
-        if not (len(rows) and len(block)):
-            return _HITS.empty_table()
-        rows = rows.sort_by([("point", "ascending"), ("vec_id", "ascending")])
-        block = block.sort_by("vec_id")
-        ids, query_ids = rows["vec_id"].to_numpy(), block["vec_id"].to_numpy()
-        vectors, asked = to_matrix(rows["embedding"], width), to_matrix(block["embedding"], width)
-        hits = []
-        for query_id, query, proposed in zip(query_ids, asked, propose(rows, vectors, asked)):
-            others = proposed[ids[proposed] != query_id]
-            scores = (vectors[others] * query).sum(axis=1)
-            best = np.lexsort((ids[others], -scores))[:k]
-            hits.append((np.full(len(best), query_id), ids[others[best]], scores[best]))
-        return pa.table([np.concatenate(column) for column in zip(*hits)], schema=_HITS)
-
-    def every(number: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(number - 1)))
-
-    sides = (
-        index.withColumn("block", every(blocks)),
-        _once_per_id(queries)
-        .withColumn("block", _dealt(blocks))
-        .withColumn("shard", every((last_shard or 0) + 1)),
-    )
-    shards, asking = (
-        side.repartition(shuffle_tasks(index), "shard", "block").groupBy("shard", "block")
-        for side in sides
-    )
-    hits = shards.cogroup(asking).applyInArrow(
-        search_shard, "query_id bigint, vec_id bigint, score double"
+    shards, width = (last_shard or 0) + 1, max(query_width, index_width or 1)
+    blocks = max(math.ceil(count / _QUERIES_PER_BLOCK), 1)
+    dealt = _once_per_id(queries).withColumn("block", _dealt(blocks))
+    stored_queries = Blocks.store(dealt.repartitionById(blocks, "block"), "block")
+    stored_index = Blocks.store(index, "shard")
+
+    def search_run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        run = (divmod(visit, shards) for batch in batches for visit in batch["id"].to_pylist())
+        for block, visits in groupby(run, itemgetter(0)):
+            asking, best = stored_queries.read(block).sort_by("vec_id"), _HITS.empty_table()
+            for _, shard in visits:
+                found = _search_shard(stored_index.read(shard), asking, width, k, propose)
+                best = _best_hits(pa.concat_tables([best, found]), k)
+            yield from best.to_batches()
+
+    total = blocks * shards
+    tasks = max(min(shuffle_tasks(index), total), math.ceil(total / _SHARDS_PER_TASK))
+    hits = index.sparkSession.range(total, numPartitions=tasks).mapInArrow(
+        search_run, "query_id bigint, vec_id bigint, score double"
     )
     ranked = top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k, rank_as="rank")
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
+def _search_shard(
+    rows: pa.Table, asking: pa.Table, width: int, k: int, propose: Proposer
+) -> pa.Table:
+    """Each query's ``k`` best among the rows of one shard that are proposed to it."""
+    if not (len(rows) and len(asking)):
+        return _HITS.empty_table()
+    rows = rows.sort_by([("point", "ascending"), ("vec_id", "ascending")])
+    ids, query_ids = rows["vec_id"].to_numpy(), asking["vec_id"].to_numpy()
+    vectors, asked = to_matrix(rows["embedding"], width), to_matrix(asking["embedding"], width)
+    hits = []
+    for query_id, query, proposed in zip(query_ids, asked, propose(rows, vectors, asked)):
+        others = proposed[ids[proposed] != query_id]
+        scores = (vectors[others] * query).sum(axis=1)
+        best = np.lexsort((ids[others], -scores))[:k]
+        hits.append((np.full(len(best), query_id), ids[others[best]], scores[best]))
+    return pa.table([np.concatenate(column) for column in zip(*hits)], schema=_HITS)
+
+
+def _best_hits(hits: pa.Table, k: int) -> pa.Table:
+    order = [("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")]
+    hits = hits.sort_by(order)
+    queries = hits["query_id"].to_numpy()
+    return hits.filter(np.arange(len(hits)) - queries.searchsorted(queries) < k)
+
+
 def _usable(embeddings: DataFrame) -> DataFrame:
     vectors = embeddings.select(F.col("vec_id").cast("bigint"), "embedding")
     return vectors.where(F.col("vec_id").isNotNull() & is_usable())

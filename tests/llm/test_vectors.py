@@ -3,7 +3,10 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from channelmart.llm import graph_search
+from channelmart.llm.blocks import Blocks
 from channelmart.llm.graph_search import GraphShape, build_index, exact_search, recall, search
+from channelmart.llm.grid_intervals import Grid, leaf_links, near_leaves
 from channelmart.llm.grid_join import grid_join, near_blocks
 from channelmart.llm.pruned_graph import robust_prune
 from tests.helpers import values
@@ -38,6 +41,31 @@ def test_distant_blocks_are_never_paired(spark):
     assert values(near_blocks(points, 100, 2, epsilon=0.3)) == expected
 
 
+def test_intervals_are_cut_between_clusters():
+    sizes, angles = [500, 700, 300, 600], np.radians([170, 120, 60, 10])
+    vectors = np.repeat(np.column_stack([np.cos(angles), np.sin(angles)]), sizes, axis=0)
+    whole = Grid(np.eye(2), 0.95).interval(0, vectors)
+    met = [(one.start, other.start, len(one)) for one, other in near_leaves(whole, whole)]
+    assert met == [(0, 0, 500), (500, 500, 700), (1200, 1200, 300), (1500, 1500, 600)]
+
+
+@pytest.mark.parametrize("margin", [1e-12, -1e-12])
+def test_single_precision_decides_no_link_at_the_threshold(margin):
+    grid = Grid(np.eye(2), 0.95)
+    for first in np.linspace(0, 6, 200):
+        one, other = (
+            grid.interval(place, np.array([[np.cos(angle), np.sin(angle)]]))
+            for place, angle in enumerate([first, first + np.arccos(0.95 + margin)])
+        )
+        assert len(leaf_links(one, other)[0]) == (margin > 0)
+
+
+def test_a_block_is_read_whole_from_all_its_files(spark):
+    blocks = Blocks.store(spark.range(30, numPartitions=3).selectExpr("id", "id % 2 AS odd"), "odd")
+    assert blocks.read(1).sort_by("id").to_pydict() == {"id": list(range(1, 30, 2))}
+    assert blocks.read(2).to_pydict() == {"id": []}
+
+
 def test_odd_vectors_link_as_stated(spark):
     rows = [*enumerate(UNUSABLE * 2), (20, [1e200]), (21, [19.0, 5.0, 3.0, 2.0, 1.0])]
     rows += [(22, [0.0, 1e-200]), (22, [0.0, 1e-200]), (None, [0.0, 3.0]), (None, [-1.0])]
@@ -66,6 +94,25 @@ def test_graph_search_finds_the_true_neighbours(spark, length_spread):
     spark.catalog.clearCache()
 
 
+def test_hits_are_merged_over_runs_of_shards_with_ties_by_id(spark, monkeypatch):
+    monkeypatch.setattr(graph_search, "_QUERIES_PER_BLOCK", 7)
+    vectors = np.random.default_rng(2).integers(1, 4, (300, 3)).astype(float)
+    rows = embeddings(spark, enumerate(vectors.tolist()))
+    found = search(build_index(rows, GraphShape(shard_vectors=30)), rows.where("vec_id % 10 = 0"))
+    expected = []
+    for query in range(0, 300, 10):
+        scores = vectors @ vectors[query]
+        order = [other for other in np.argsort(-scores, kind="stable") if other != query]
+        expected += [(query, rank, v, scores[v]) for rank, v in enumerate(order[:20], 1)]
+    assert values(found) == expected
+
+
+def test_shards_grow_with_the_table_until_memory_bounds_them():
+    shape = GraphShape()
+    assert [shape.shards(count, 64) for count in (0, 2**16, 2**20, 2**30)] == [1, 8, 32, 2**14]
+    assert shape.shards(2**30, 1024) == 2**17
+
+
 def test_few_and_odd_vectors_are_all_ranked_with_ties_by_id(spark):
     rows = [*enumerate(UNUSABLE), (None, [9.0, 9.0]), (10, [1.0, 0.0]), (10, [1.0, 0.0])]
     rows += [(13, [2.0, 5.0]), (12, [2.0]), (11, [2.0, 5.0]), (14, [-1.0, 0.0])]
