@@ -4,6 +4,7 @@ from collections import Counter
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from channelmart.llm.mixing import Recipe, leaf_budgets, mix_sources
 from tests.helpers import in_order, values
@@ -55,6 +56,53 @@ def test_leaves_take_a_seeded_prefix_of_their_epochs(spark):
     assert mixed != drawn(corpus, replace(recipe, seed=1))
 
 
+def poured(budget: float, supply: dict[tuple, int], recipe: Recipe, depth: int = 0) -> dict:
+    """Each leaf's budget, by offering shares again and again until no child falls short."""
+    if depth == len(recipe.weights):
+        return dict.fromkeys(supply, budget)
+    children, shares = {}, {}
+    for path, tokens in supply.items():
+        children.setdefault(path[depth], {})[path] = tokens
+    holds = {name: sum(leaves.values()) for name, leaves in children.items()}
+    while weights := {n: recipe.weights[depth].get(n, 1) for n in children if n not in shares}:
+        unit = (budget - sum(shares.values())) / sum(weights.values())
+        offers = {name: unit * weight for name, weight in weights.items()}
+        shares |= {name: holds[name] for name in offers if holds[name] < offers[name]} or offers
+    below = (poured(shares[name], leaves, recipe, depth + 1) for name, leaves in children.items())
+    return {path: tokens for branch in below for path, tokens in branch.items()}
+
+
+def test_the_mix_equals_a_plain_reading_of_sorted_epochs(spark):
+    domains = {"s0": "web", "s1": "web", "s2": "web", "s3": "books", "s4": "books"}
+    recipe = Recipe(domains, {"web": 3}, {"de": 2}, {"s0": 5}, tokens=1500, max_epochs=2)
+    rows = [
+        (n, "w " * (1 + n % 11), "en" if n % 4 else "de", f"s{int(n**0.5) // 4}")
+        for n in range(400)
+    ]
+    corpus = documents(spark, rows)
+    identity = F.xxhash64("doc_id", "text")
+    draws = [F.xxhash64(F.lit(recipe.seed), F.lit(e).cast("bigint"), identity) for e in range(2)]
+    readings = {}
+    for doc_id, text, lang, source, *hashes in corpus.select("*", *draws).collect():
+        leaf = readings.setdefault((domains[source], lang, source), [])
+        leaf += [(epoch, h % 2**64, doc_id, len(text.split())) for epoch, h in enumerate(hashes)]
+    supply = {path: sum(size for *_, size in leaf) for path, leaf in readings.items()}
+
+    available = [(list(path), tokens // 2) for path, tokens in supply.items()]
+    leaves = leaf_budgets(table(spark, "path array<string>, available bigint", available), recipe)
+    budgets = {tuple(path): budget for path, budget in in_order(leaves, "path", "budget")}
+    assert sum(budgets.values()) == recipe.tokens
+    assert budgets == pytest.approx(poured(recipe.tokens, supply, recipe), abs=len(recipe.weights))
+
+    expected = []
+    for path, left in budgets.items():
+        for epoch, _, doc_id, size in sorted(readings[path]):
+            if left > 0:
+                expected.append((doc_id, epoch))
+            left -= size
+    assert values(mix_sources(corpus, recipe), "doc_id", "epoch") == sorted(expected)
+
+
 def test_odd_rows_are_mixed_as_stated(spark):
     rows = [(None, "a b", None, None), (1, None, "en", "s"), (2, " ", "en", "s"), (3, "", "x", "x")]
     rows += [(4, "c", "en", "s"), (4, "c", "en", "s"), (5, "w " * 300_000, None, "s")]

@@ -29,6 +29,28 @@ def test_accuracies_are_recovered_without_labels():
     assert model.right_on_bad == pytest.approx(accuracies, abs=0.02)
 
 
+def test_the_label_model_is_a_fixed_point_of_bayes_rule_row_by_row():
+    random = np.random.default_rng(1)
+    truth = random.choice([1, -1], (500, 1), p=[0.7, 0.3])
+    votes = truth * random.choice([1, 0, -1], (500, 5), p=[0.65, 0.25, 0.1])
+    model = fit_label_model(*np.unique(votes, axis=0, return_counts=True))
+
+    def chance_of_good(row: np.ndarray) -> float:
+        good, bad = model.good_share, 1 - model.good_share
+        for vote, on_good, on_bad in zip(row, model.right_on_good, model.right_on_bad):
+            good *= {1: on_good, 0: 1, -1: 1 - on_good}[vote]
+            bad *= {1: 1 - on_bad, 0: 1, -1: on_bad}[vote]
+        return good / (good + bad)
+
+    good = np.array([chance_of_good(row) for row in votes])
+    assert model.posterior(votes) == pytest.approx(good)
+    assert model.good_share == pytest.approx((good.sum() + 1) / 502, abs=1e-5)
+    classes = [(1, good, model.right_on_good), (-1, 1 - good, model.right_on_bad)]
+    for right, weight, fitted in classes:
+        recounted = [(weight[v == right].sum() + 4) / (weight[v != 0].sum() + 5) for v in votes.T]
+        assert fitted == pytest.approx(recounted, abs=1e-5)
+
+
 def test_unseen_prose_stays_and_unseen_junk_goes(spark, model):
     texts = [*map(prose, range(1000, 1040)), *map(junk, range(1000, 1040))]
     scored = score_quality(documents(spark, enumerate(texts)), model)
