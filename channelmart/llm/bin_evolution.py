@@ -14,6 +14,7 @@ _BINS_INJECTED = 12
 _BINS_DISSOLVED = 4
 _BINS_OFFERED = 60
 _ITEMS_PAIRED = 6
+_RESHUFFLES = 16
 
 
 class Island:
@@ -41,6 +42,9 @@ class Island:
                 break
             receiver, donor = self._random.integers(len(ranked), size=(2, 2))
             child = self.crossover(ranked[receiver.min()][1], ranked[donor[0]][1])
+            # Among few bins, a crossover injects nearly all good ones and only repeats the donor.
+            if child.max() < 2 * _BINS_INJECTED:
+                child = self._reshuffled(child)
             fitness = self.fitness(child)
             if all(fitness != other for other, _ in ranked):
                 ranked = sorted([*ranked, (fitness, child)], key=_fittest_first)[:size]
@@ -69,6 +73,16 @@ class Island:
         displaced = np.flatnonzero(child < 0)
         return self._best_fit(child, displaced[np.argsort(-self.sizes[displaced], kind="stable")])
 
+    def _reshuffled(self, packing: np.ndarray) -> np.ndarray:
+        """The fittest of a packing and some mutants, which refit a few bins in a random order."""
+        variants = [packing]
+        for _ in range(_RESHUFFLES):
+            dropped = self._random.permutation(packing.max() + 1)[:_BINS_DISSOLVED]
+            rest = _renumbered(np.where(np.isin(packing, dropped), -1, packing))
+            displaced = self._random.permutation(np.flatnonzero(rest < 0))
+            variants.append(self._best_fit(rest, displaced))
+        return max(variants, key=self.fitness)
+
     def _exchange(self, packing: np.ndarray) -> np.ndarray:
         """Swap one or two items of bins with room for a displaced item that fills them better."""
         sizes, rooms = self.sizes, self.capacity - self._loads(packing)

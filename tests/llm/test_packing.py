@@ -19,6 +19,38 @@ def pieces_of(spark, sizes):
     return table(spark, "doc_id bigint, piece int, length bigint", rows)
 
 
+def fewest_bins(sizes: list[int], capacity: int) -> int:
+    """The exact optimum, from the fewest bins and the emptiest last bin of every subset."""
+    best = [(1, 0)]
+    for subset in range(1, 2 ** len(sizes)):
+        steps = [(*best[subset ^ 1 << n], size) for n, size in enumerate(sizes) if subset >> n & 1]
+        best.append(
+            min(
+                (bins, load + size) if load + size <= capacity else (bins + 1, size)
+                for bins, load, size in steps
+            )
+        )
+    return best[-1][0]
+
+
+def test_evolution_reaches_the_exact_optimum_of_small_cases():
+    improved = 0
+    for seed in range(60):
+        sizes = np.sort(np.random.default_rng(seed).integers(20, 61, 11))
+        island = Island(sizes, 100, [0])
+        founders, optimum = island.founders(4), fewest_bins(sizes.tolist(), 100)
+        assert island.lower_bound <= optimum == island.evolve(founders, 4, 90)[0].max() + 1
+        improved += founders[0].max() + 1 > optimum
+    assert improved
+
+
+def test_a_case_that_defeats_best_fit_gets_the_fewest_sequences(spark):
+    sizes = [20, 30, 30, 30, 40, 50]
+    assert Island(np.array(sizes), 100, [0]).founders(1)[0].max() + 1 == 3
+    packed = pack_pieces(pieces_of(spark, sizes), 100)
+    assert len(set(values(packed, "sequence_id"))) == fewest_bins(sizes, 100) == 2
+
+
 def test_evolution_beats_best_fit_decreasing_and_stays_feasible():
     island = Island(AWKWARD_SIZES, 150, [0])
     founders = island.founders(4)
