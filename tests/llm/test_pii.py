@@ -99,12 +99,25 @@ def test_key_blocks_logins_and_whole_lists_go(spark, model):
     assert redact(spark, model, [*private, *harmless]) == [*private.values(), *harmless]
 
 
-def test_unseen_examples_are_found_precisely(spark, model):
-    unseen = made_up_examples(spark, 1500, seed=1).withColumnRenamed("spans", "truth")
-    rows = list(enumerate(find_personal_data(unseen, model).collect()))
+def precision_and_recall(examples, model) -> tuple[float, float]:
+    marked = find_personal_data(examples.withColumnRenamed("spans", "truth"), model)
+    rows = list(enumerate(marked.collect()))
     truth = {(n, *span) for n, row in rows for span in row.truth}
     found = {(n, *s[:3]) for n, row in rows for s in row.spans if s.kind not in BASE_KINDS}
-    assert len(found & truth) >= 0.95 * len(found) and len(found & truth) >= 0.9 * len(truth)
+    return len(found & truth) / len(found), len(found & truth) / len(truth)
+
+
+def test_unseen_examples_are_found_precisely(spark, model):
+    precision, recall = precision_and_recall(made_up_examples(spark, 1500, seed=1), model)
+    assert precision >= 0.95 and recall >= 0.9
+
+
+def test_templates_that_were_never_trained_on_are_found_too(spark, record_property):
+    examples, is_unseen = made_up_examples(spark), F.crc32("template") % 5 == 0
+    fitted = fit_span_model(examples.where(~is_unseen))
+    precision, recall = precision_and_recall(examples.where(is_unseen), fitted)
+    record_property("precision_and_recall", (precision, recall))
+    assert precision >= 0.9 and recall >= 0.9
 
 
 def test_redaction_counts_code_points_and_merges_overlaps(spark, model):

@@ -3,7 +3,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from channelmart.llm import graph_search
+from channelmart.llm import graph_search, queries
 from channelmart.llm.blocks import Blocks
 from channelmart.llm.graph_search import GraphShape, build_index, exact_search, recall, search
 from channelmart.llm.grid_intervals import Grid, leaf_links, near_leaves
@@ -132,3 +132,21 @@ def test_pruning_keeps_one_edge_per_direction():
 def test_empty_tables_give_no_rows(spark):
     nothing = embeddings(spark, [])
     assert grid_join(nothing).isEmpty() and search(build_index(nothing), nothing).isEmpty()
+
+
+def test_the_queries_agree_with_brute_force_on_a_snapshot(spark, data_dir):
+    folder = f"{data_dir}/sf0.1"
+    stored = values(queries.read(spark, folder, "embeddings"), "vec_id", "embedding")
+    ids, vectors = map(np.array, zip(*stored))
+    products = vectors @ vectors.T
+    lengths = np.sqrt(products.diagonal())
+    np.fill_diagonal(products, -np.inf)
+
+    links = (products / np.outer(lengths, lengths) >= 0.95).sum(axis=1)
+    linked = values(queries.near_duplicate_vectors(spark, folder), "vec_id", "n_links")
+    assert linked == list(zip(ids, links))
+
+    asking = np.flatnonzero(ids % 20 == 0)
+    truth = {(ids[q], ids[v]) for q in asking for v in np.argsort(-products[q], kind="stable")[:20]}
+    found = values(queries.nearest_neighbours(spark, folder), "query_id", "vec_id")
+    assert len(found) == len(truth) and len(truth.intersection(found)) >= 0.9 * len(truth)
