@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import math
 from collections.abc import Sequence
@@ -99,13 +100,21 @@ def _fits(literal: Column, regex: Column) -> Column:
 
 
 def _tried_in_turn(texts: DataFrame, searches: DataFrame) -> DataFrame:
-    """As literals, the patterns are compiled once, and not anew for each post."""
+    """Plain keywords share one expression. Each pattern is a literal, and so is compiled once."""
+    asked = searches.collect()
+    keywords = json.dumps([search.asDict() for search in asked if search.regex is None])
+    contained = F.filter(
+        F.from_json(F.lit(keywords), ArrayType(searches.schema)),
+        lambda search: F.contains("text", search["literal"]),
+    )
     tries = [
-        F.when(_fits(F.lit(literal), F.lit(regex).cast("string")), search_id)
-        for search_id, literal, regex in searches.collect()
+        F.when(_fits(F.lit(literal), F.lit(regex)), search_id)
+        for search_id, literal, regex in asked
+        if regex is not None
     ]
-    ids = F.array(*tries).cast(ArrayType(searches.schema["search_id"].dataType))
-    return texts.select(F.explode(F.array_compact(ids)).alias("search_id"), *POST_COLUMNS)
+    fitting = F.array(*tries).cast(ArrayType(searches.schema["search_id"].dataType))
+    ids = F.array_compact(F.concat(contained["search_id"], fitting))
+    return texts.select(F.explode(ids).alias("search_id"), *POST_COLUMNS)
 
 
 def invalid_searches(searches: DataFrame) -> DataFrame:
