@@ -25,8 +25,8 @@ class TextTree(NamedTuple):
     """Where text files are, which endings count, and the syntax by which large ones can be cut."""
 
     root: str
-    extensions: Sequence[str] = ()
-    syntax: Syntax | None = None
+    extensions: Sequence[str]
+    syntax: Syntax
 
 
 class Arrivals(NamedTuple):
@@ -57,21 +57,25 @@ def find_arrivals(
 
 
 def open_arrivals(
-    listed: DataFrame, store: Store, syntax: Syntax | None, loaded: DataFrame | None
+    listed: DataFrame, store: Store, syntax: Syntax, loaded: DataFrame | None
 ) -> Arrivals:
     """The texts of listed files that are not ``loaded``. A large one comes in numbered parts.
 
-    Small files are not read again if ``listed`` has their ``content``.
+    A stream has read its files already. It lists small ones with their ``content``, and large ones
+    with the name of their ``copy`` in the store.
     """
     files = listed.withColumn("file_path", F.col("relative_path"))
     if loaded is not None:
         loaded = loaded.join(files, loaded.drop("digest").columns, "semi")
-    is_large = F.col("size") > largest_whole_file() if syntax else F.lit(False)
+    is_large = F.col("size") > largest_whole_file()
     small, large = files.where(~is_large), files.where(is_large)
     small = small if "content" in small.columns else with_content(small, store)
     text = F.col("content").cast("string").alias("file_text")
     texts = small.select("file_path", "modified_at", text).withColumn("digest", file_digest())
     texts = unseen(texts, loaded)
+    if "copy" in large.columns:
+        no_stamp = F.lit(None).cast("binary")
+        large = large.withColumns({"relative_path": F.col("copy"), "stamp": no_stamp})
     if not large.isEmpty():
         parts = read_parts(unseen(cut_files(large, store, syntax), loaded), store, syntax)
         texts = texts.unionByName(parts, allowMissingColumns=True)

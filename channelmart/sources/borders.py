@@ -7,18 +7,26 @@ scanned once for each state that it could start in, and the ranges before it set
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple, Protocol
 
+import numpy as np
+
 from channelmart.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 
 class Outcome(NamedTuple):
-    """The offset after a range's first record end, if it has one, and the state that it leaves."""
+    """The offset after a range's first record end, if it has one, and the state that it leaves.
+
+    Where brackets nest, the border holds only if the range starts at the ``needed_depth``.
+    """
 
     border: int | None
     state: int
+    needed_depth: int = 0
+    depth_change: int = 0
 
 
 class Syntax(Protocol):
@@ -29,19 +37,74 @@ class Syntax(Protocol):
 
     def header_end(self, start_of_file: bytes) -> int | None:
         """The length of what every part of a file must start with, or None if it takes more."""
+        return 0
+
+    def framed(self, part: bytes, is_first: bool, is_last: bool) -> bytes:
+        """The text between two borders, with what it lacks to be a file of its own."""
+        return part
 
 
-class Lines:
+def true_borders(ranges: Iterable[tuple[int, Sequence[Outcome]]]) -> Iterator[int]:
+    """Follow state and depth through a file's ranges, each given as its start and its outcomes."""
+    state = depth = 0
+    for start, outcomes in ranges:
+        outcome = outcomes[state]
+        if start and outcome.border and depth == outcome.needed_depth:
+            yield start + outcome.border
+        state, depth = outcome.state, depth + outcome.depth_change
+
+
+class Lines(Syntax):
     """Every line feed ends a record."""
 
     def scan(self, data: bytes) -> list[Outcome]:
         return [Outcome(data.find(b"\n") + 1 or None, 0)]
 
-    def header_end(self, start_of_file: bytes) -> int | None:
-        return 0
 
+class ArrayElements(Syntax):
+    """A JSON array, whose records end at the commas that lie in no string and no inner value.
 
-class QuotedLines:
+    A brace counts as two levels and a bracket as one, so that only an outermost array has commas
+    at depth 1. Nothing is validated here: a file is valid if and only if all its framed parts are.
+    """
+
+    _OUTSIDE, _INSIDE, _ESCAPED = range(3)
+    # What leads from outside a string into each of the states.
+    _LEADS = (b"", b'"', b'"\\')
+    _IS_MARK = np.isin(np.arange(256), list(b'",[]{}'))
+    _LEVELS = np.bincount(list(b"[]{}"), [1, -1, 2, -2], minlength=256).astype(np.int8)
+    _NO_ELEMENT = re.compile(rb"\s*+\[\s*+\]\s*+")
+
+    def scan(self, data: bytes) -> list[Outcome]:
+        return [self._outcome(lead + data, len(lead)) for lead in self._LEADS]
+
+    def framed(self, part: bytes, is_first: bool, is_last: bool) -> bytes:
+        opened = part if is_first else b"[" + part
+        closed = opened if is_last else opened[:-1] + b"]"
+        # A comma needs an element on either side, and an empty array would hide the lack of one.
+        return part if self._NO_ELEMENT.fullmatch(closed) else closed
+
+    def _outcome(self, data: bytes, lead: int) -> Outcome:
+        plain = data.replace(b"\\\\", b"__").replace(b'\\"', b"__")
+        letters = np.frombuffer(plain, np.uint8)
+        places = np.flatnonzero(self._IS_MARK[letters])
+        marks = letters[places]
+        in_string = np.logical_xor.accumulate(marks == ord('"'))
+        steps = np.where(in_string, 0, self._LEVELS[marks])
+        state = self._OUTSIDE
+        if in_string[-1:].any():
+            state = self._ESCAPED if plain.endswith(b"\\") else self._INSIDE
+
+        commas = np.flatnonzero((marks == ord(",")) & ~in_string)
+        if not len(commas):
+            return Outcome(None, state, depth_change=int(steps.sum()))
+        # If any comma of the range is the array's own, those nearest to the surface are.
+        depths = np.cumsum(steps, dtype=np.int32)[commas]
+        border = int(places[commas[depths.argmin()]]) + 1 - lead
+        return Outcome(border, state, 1 - int(depths.min()), int(steps.sum()))
+
+
+class QuotedLines(Syntax):
     """CSV with a header, in which a line feed after an odd number of quotes ends nothing.
 
     Only the quotes that open a field, or directly follow a closing one, count.

@@ -72,7 +72,7 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_tree(root: str) -> TextTree:
     """A folder of detection CSVs, whatever their endings, as text files that tasks can share."""
-    return TextTree(root, syntax=QuotedLines())
+    return TextTree(root, extensions=(), syntax=QuotedLines())
 
 
 def detections_csv_scan(spark: SparkSession, root: str) -> DataFrame:

@@ -23,7 +23,7 @@ from channelmart.functions.json_values import (
 from channelmart.functions.paths import channel_slug, escaped_name, is_too_long
 from channelmart.session import configure, materialize
 from channelmart.sources.arrivals import TextTree, find_arrivals
-from channelmart.sources.borders import Lines
+from channelmart.sources.borders import ArrayElements, Lines
 from channelmart.sources.folders import Folder
 from channelmart.sources.tree_writer import write_tree
 from channelmart.sources.verdicts import accepted_records, judge_files
@@ -53,8 +53,9 @@ class Layout(StrEnum):
 
 
 def lake_tree(root: str, layout: Layout = Layout.DOCUMENTS) -> TextTree:
-    """A lake as text files. Lines can be shared among tasks, but a document is parsed whole."""
-    return TextTree(root, LAKE_EXTENSIONS, Lines() if Layout(layout) is Layout.LINES else None)
+    """A lake as text files, of which large ones are shared among tasks by lines or by elements."""
+    syntax = Lines() if Layout(layout) is Layout.LINES else ArrayElements()
+    return TextTree(root, LAKE_EXTENSIONS, syntax)
 
 
 def lake_json_write(messages: DataFrame, root: str) -> None:

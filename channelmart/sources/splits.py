@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from channelmart.session import materialize, ship_with_tasks, shuffle_tasks
-from channelmart.sources.borders import Syntax
+from channelmart.sources.borders import Outcome, Syntax, true_borders
 from channelmart.sources.stores import Store
 
 ship_with_tasks(__name__)
@@ -28,8 +28,9 @@ _RANGE_BYTES = 8 * 2**20
 _USUAL_HEADER_BYTES = 4096
 
 _FILE = {"file_path": pa.utf8(), "modified_at": pa.timestamp("us", "UTC")}
-_STRETCH = {**_FILE, "stamp": pa.binary(), "start": pa.int64(), "end": pa.int64()}
-_OUTCOMES = pa.list_(pa.struct({"border": pa.int64(), "state": pa.int32()}))
+_STORED = {"relative_path": pa.utf8(), "size": pa.int64(), "stamp": pa.binary()}
+_STRETCH = {**_FILE, **_STORED, "start": pa.int64(), "end": pa.int64()}
+_OUTCOMES = pa.list_(pa.struct(dict.fromkeys(Outcome._fields, pa.int64())))
 _RANGES = pa.schema({**_STRETCH, "hash": pa.binary(), "outcomes": _OUTCOMES})
 _CUTS = pa.schema({**_STRETCH, "digest": pa.utf8(), "part": pa.int32()})
 _PARTS = pa.schema({**_FILE, "digest": pa.utf8(), "part": pa.int32(), "file_text": pa.binary()})
@@ -41,7 +42,10 @@ def largest_whole_file() -> int:
 
 
 def cut_files(files: DataFrame, store: Store, syntax: Syntax) -> DataFrame:
-    """The ``start`` and ``end`` of each numbered ``part`` of listed files, and their ``digest``."""
+    """The ``start`` and ``end`` of each numbered ``part`` of listed files, and their ``digest``.
+
+    A file goes by its ``file_path``, and is read from the store at its ``relative_path``.
+    """
     step = _RANGE_BYTES
     starts = F.sequence(F.lit(0).cast("bigint"), F.col("size") - 1, F.lit(step))
     ranges = files.withColumn("start", F.explode(starts))
@@ -53,7 +57,7 @@ def cut_files(files: DataFrame, store: Store, syntax: Syntax) -> DataFrame:
             for row in rows:
                 data = b""
                 with suppress(FileNotFoundError):  # The second pass notices that it is gone.
-                    data = store.read(row["file_path"], row["start"], row["end"])
+                    data = store.read(row["relative_path"], row["start"], row["end"])
                 row |= {"hash": sha256(data).digest(), "outcomes": syntax.scan(data)}
             yield pa.RecordBatch.from_pylist(rows, _RANGES)
 
@@ -62,14 +66,10 @@ def cut_files(files: DataFrame, store: Store, syntax: Syntax) -> DataFrame:
 
 
 def _cuts(ranges: pa.Table) -> pa.Table:
-    """Follow the state through the ranges of one file, and cut at the first border of each."""
+    """Cut one file at the first true border of each of its ranges."""
     rows = ranges.sort_by("start").to_pylist()
-    borders, state = {0, rows[-1]["end"]}, 0
-    for row in rows:
-        outcome = row["outcomes"][state]
-        if row["start"] and outcome["border"]:
-            borders.add(row["start"] + outcome["border"])
-        state = outcome["state"]
+    scans = ((row["start"], [Outcome(**outcome) for outcome in row["outcomes"]]) for row in rows)
+    borders = {0, *true_borders(scans), rows[-1]["end"]}
     file = rows[0] | {"digest": sha256(b"".join(row["hash"] for row in rows)).hexdigest()}
     parts = enumerate(pairwise(sorted(borders)))
     return pa.Table.from_pylist(
@@ -81,16 +81,18 @@ def read_parts(cuts: DataFrame, store: Store, syntax: Syntax) -> DataFrame:
     """The ``file_text`` of each part, header included, so that it parses like a small file.
 
     Each part gets a task. One whose file has changed since it was listed has no ``digest``.
+    A file without a ``stamp`` is a copy that nobody changes.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
-            name, text = row["file_path"], b""
+            name, text = row["relative_path"], b""
             with suppress(FileNotFoundError):
                 header = _header(store, name, syntax, _USUAL_HEADER_BYTES)
                 text = header + store.read(name, max(row["start"], len(header)), row["end"])
-            if [entry.stamp for entry in store.describe(name)] != [row["stamp"]]:
+            if row["stamp"] and [entry.stamp for entry in store.describe(name)] != [row["stamp"]]:
                 row["digest"] = None
+            text = syntax.framed(text, row["start"] == 0, row["end"] == row["size"])
             yield pa.RecordBatch.from_pylist([row | {"file_text": text}], _PARTS)
 
     dealt = cuts.repartitionByRange(max(cuts.count(), 1), "file_path", "part")

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import posixpath
+import shutil
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -30,14 +31,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from channelmart.session import ship_with_tasks
-from channelmart.sources.stores import ENTRIES, STAGING, Store, pages
+from channelmart.sources.stores import ENTRIES, STAGING, Entry, Store, pages
 
 ship_with_tasks(__name__)
 
 FILES_PER_PAGE = 1_000
 
 _VERSIONS = ENTRIES.remove(ENTRIES.get_field_index("is_folder"))
-_FILES = pa.schema([*_VERSIONS, ("entry", pa.int64()), ("content", pa.binary())])
+_READ = {"entry": pa.int64(), "content": pa.binary(), "copy": pa.utf8()}
+_FILES = pa.schema([*_VERSIONS, *_READ.items()])
 _STAMP_TYPE = "S16"
 _BYTES_PER_BATCH = 32 * 2**20
 
@@ -50,7 +52,7 @@ class Settings:
     journal: str
     run: str = ""  # See ``Store``.
     extensions: Sequence[str] = ()
-    largest: int | None = None  # A file of more bytes comes without its content.
+    largest: int | None = None  # A file of more bytes gets a copy of its own, if copies are kept.
     copies: str | None = None  # The folder in the journal in which this run keeps copies, if any.
     looks: bool = True  # Whether the source itself lists the tree for versions to enter.
     seen: Sequence[str] | None = None  # Parquet with the stamps that the consumer has taken in.
@@ -98,7 +100,8 @@ class Journal:
 class FileVersions(DataSource):
     """A stream of the versions in a journal, each with its ``entry`` and ``content``.
 
-    Its only option is ``settings``, the fields of ``Settings`` as JSON.
+    A large file has the name of its ``copy`` in the journal's folder in place of its content.
+    The only option is ``settings``, the fields of ``Settings`` as JSON.
     """
 
     @classmethod
@@ -153,27 +156,38 @@ class VersionReader(DataSourceStreamReader):
             return
         store = self._journal.store
         if not store.has(copy):
-            self._keep(self._files(entry, page), copy)
+            self._keep(self._files(entry, page, posixpath.dirname(copy)), copy)
         with store.files.open_input_stream(store.path_of(copy)) as file:
             yield from pa.ipc.open_stream(file)
 
     def commit(self, end: dict) -> None:
         self._journal.mark_done(end["entry"])
 
-    def _files(self, entry: int, page: str) -> Iterator[pa.RecordBatch]:
+    def _files(self, entry: int, page: str, copies: str | None = None) -> Iterator[pa.RecordBatch]:
         largest, rows, size = self._settings.largest, [], 0
         for named in _read_page(self._journal.store, page, "relative_path", "stamp").to_pylist():
             for found in self._tree.describe(named["relative_path"]):
-                fits = largest is None or found.size <= largest
-                content = self._tree.read(found.relative_path) if fits else None
-                rows.append(found._asdict() | named | {"entry": entry, "content": content})
-                size += len(content or b"")
+                row = found._asdict() | named | {"entry": entry}
+                if copies is None or largest is None or found.size <= largest:
+                    rows.append(row | {"content": self._tree.read(found.relative_path)})
+                    size += found.size
+                elif copy := self._copy_of(found, copies):
+                    rows.append(row | {"copy": copy})
             if size > _BYTES_PER_BATCH:
                 yield pa.RecordBatch.from_pylist(rows, _FILES)
                 rows, size = [], 0
         if rows:
             yield pa.RecordBatch.from_pylist(rows, _FILES)
 
+    def _copy_of(self, file: Entry, folder: str) -> str | None:
+        """Copy a file of any size. One that changes meanwhile is left to its next version."""
+        tree, copy = self._tree, f"{folder}/{uuid.uuid4().hex}"
+        original = tree.files.open_input_stream(tree.path_of(file.relative_path), compression=None)
+        with original, self._journal.store.create(copy) as out:
+            shutil.copyfileobj(original, out, _BYTES_PER_BATCH)
+        is_unchanged = [now.stamp for now in tree.describe(file.relative_path)] == [file.stamp]
+        return copy if is_unchanged else None
+
     def _keep(self, batches: Iterable[pa.RecordBatch], copy: str) -> None:
         store, folder = self._journal.store, posixpath.dirname(copy)
         draft = f"{folder}/{STAGING}{uuid.uuid4().hex}"

@@ -78,12 +78,11 @@ def incremental_ingest(
     syntax = lake_tree(*lake).syntax
 
     def load_new(warehouse: Warehouse, step: Step, batch: DataFrame, batch_id: int) -> None:
-        arrivals = open_arrivals(batch, watched.store, syntax, loaded_versions(warehouse))
+        arrivals = open_arrivals(batch, watched.copies, syntax, loaded_versions(warehouse))
         load(warehouse, step, arrivals.texts, batch_id)
         remember_stamps(step, arrivals.stamps)
 
-    largest = largest_whole_file() if syntax else None
-    return watched.start(load_new, every=every, announced=announced, largest=largest)
+    return watched.start(load_new, every=every, announced=announced, largest=largest_whole_file())
 
 
 def stream_images(

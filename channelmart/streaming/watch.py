@@ -48,6 +48,11 @@ class WatchedFolder:
         self.store = open_store(warehouse.spark, root)
         self._journal = Journal(open_store(warehouse.spark, self._folder).uri)
 
+    @property
+    def copies(self) -> Store:
+        """Where the ``copy`` of a large file is found while its batch lasts."""
+        return self._journal.store
+
     def announce(self, paths: DataFrame) -> None:
         """Enter the present versions of the files at some relative paths, and look at no other."""
         with short_lived_scratch():
@@ -75,8 +80,9 @@ class WatchedFolder:
     ) -> StreamingQuery:
         """Hand each batch to ``handle`` as ``list_tree``'s columns and ``content``, a row per file.
 
-        A file of more than ``largest`` bytes has no content. With ``keep_copies``, a batch that is
-        replayed after a stop has the same contents, even if its files were overwritten meanwhile.
+        With ``keep_copies``, a batch that is replayed after a stop has the same contents, even if
+        its files were overwritten meanwhile. A file of more than ``largest`` bytes then has no
+        content but the name of its ``copy``, which many tasks can read in parts.
         """
         warehouse, journal = self._warehouse, self._journal.store
         if not (every or announced):

@@ -62,6 +62,21 @@ def test_a_file_that_is_overwritten_during_a_stop_is_loaded_in_both_versions(
     assert set(tmp_path.glob("warehouse/journals/lake/copies/*")) == left_by_the_stop
 
 
+def test_a_large_file_is_replayed_in_parts_from_its_copy(spark, tmp_path, warehouse, monkeypatch):
+    def posts(first):
+        return f"[{', '.join(map(post, range(first, first + 5)))}]"
+
+    monkeypatch.setattr(splits, "_RANGE_BYTES", 100)
+    lake = Lake(write_tree(tmp_path / "lake", {"shop.json": posts(0)}))
+    with stop_at_publication(), pytest.raises(StreamingQueryException, match="Stopped"):
+        incremental_ingest(spark, lake, warehouse.root).awaitTermination()
+
+    rewrite(tmp_path / "lake/shop.json", posts(5))
+    incremental_ingest(spark, lake, warehouse.root).awaitTermination()
+    stored = values(warehouse.read(RAW_MESSAGES), "message_id", "source_file", "record_pos")
+    assert stored == [(n, "shop.json", n % 5) for n in range(10)]
+
+
 def test_a_running_stream_finds_rewrites_and_skips_what_was_loaded(spark, tmp_path, warehouse):
     lake = Lake(write_tree(tmp_path / "lake", {"a.json": post(1), "b.json": post(2)}))
     load_lake(spark, [lake], warehouse.root, NOW)

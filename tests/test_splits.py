@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import json
+from itertools import pairwise
 from random import Random
 
 import pytest
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from channelmart.plans.enrichment import load_detection_csvs
 from channelmart.sources import detections_csv, lake, splits
 from channelmart.sources.arrivals import find_arrivals
-from channelmart.sources.borders import QuotedLines
+from channelmart.sources.borders import ArrayElements, QuotedLines, true_borders
 from channelmart.sources.files import csv_files, lake_files
 from channelmart.sources.verdicts import accepted_records, file_verdicts, rejected_files
 from channelmart.tables import DETECTION_FIELDS
@@ -43,13 +44,91 @@ def test_csv_is_cut_only_where_python_ends_a_record():
         data = b"".join(random.choices([b"a", b",", b'"', b'""', b"\n", b"\r\n"], k=40))
         step, state = random.randint(1, 9), 0
         for start in range(0, len(data), step):
-            border, state = QuotedLines().scan(data[start : start + step])[state]
+            border, state, *_ = QuotedLines().scan(data[start : start + step])[state]
             if border:
                 cuts, place = cuts + 1, start + border
                 assert records(data[:place]) + records(data[place:]) == records(data)
     assert cuts > 10_000
 
 
+def array_parts(data, step):
+    syntax = ArrayElements()
+    scans = ((n, syntax.scan(data[n : n + step])) for n in range(0, len(data), step))
+    borders = pairwise(sorted({0, *true_borders(scans), len(data)}))
+    return [syntax.framed(data[start:end], start == 0, end == len(data)) for start, end in borders]
+
+
+def nested_value(random, depth):
+    text = "".join(random.choices('a",\\[]{}\nሰ', k=random.randrange(5)))
+    inner = [nested_value(random, depth - 1) for _ in range(random.randrange(4) if depth else 0)]
+    return random.choice([text, 7, inner, {f"{text}{n}": value for n, value in enumerate(inner)}])
+
+
+def is_json(data):
+    try:
+        json.loads(data.decode())
+    except ValueError:
+        return False
+    return True
+
+
+def test_an_array_is_cut_between_its_own_elements_and_an_object_never():
+    random = Random(2)
+    for _ in range(100):
+        elements = [nested_value(random, 2) for _ in range(5)]
+        data = json.dumps(elements, ensure_ascii=False, indent=random.choice([None, 1])).encode()
+        assert list(map(json.loads, array_parts(data, 1))) == [[element] for element in elements]
+        parts = array_parts(data, random.randint(2, 40))
+        assert [element for part in parts for element in json.loads(part)] == elements
+        wrapped = b'{"a": %b, "b": %b}' % (data, data)
+        assert array_parts(wrapped, 7) == [wrapped]
+
+
+def test_a_damaged_array_is_valid_in_parts_only_if_it_is_whole():
+    random = Random(3)
+    texts = [b"[,1]", b"[1,]", b"[1, ,2]", b"[1,", b"[1],[2,3]", b"1,[2,3]", b"[1,2]]", b" [ ] "]
+    for _ in range(1_000):
+        data = json.dumps([nested_value(random, 1) for _ in range(4)]).encode()
+        place, stray = random.randrange(len(data)), random.choice(["", *'",\\[]{}']).encode()
+        texts.append(data[:place] + stray + data[place + random.randrange(3) :])
+    for number, data in enumerate(texts):
+        step = 1 if number < 8 else random.randint(2, 12)
+        assert all(map(is_json, array_parts(data, step))) == is_json(data)
+
+
+def test_json_arrays_are_numbered_through_and_rejected_whole(spark, tmp_path):
+    good = [{"views": n, "message_text": '"},\n{"ሰ\\', "x": [{}, [n, 1.10]]} for n in range(40)]
+    text = json.dumps(good, indent=2, ensure_ascii=False)
+    files = {
+        "good.json": text,
+        "one object.json": json.dumps({"views": 0, "x": good}),
+        "values.json": json.dumps([{"views": "x"}, *good, {"views": "y"}]),
+        "stray.json": json.dumps([{"views": "x"}, *good, 7]),
+        "cut off.json": text[:-40],
+        "last comma.json": f"{text[:-1]}{' ' * 800}, ]",
+        "two commas.json": f"{text[:-1]}{' ' * 800},{' ' * 800},{{}}]",
+        "twice.json": text * 2,
+    }
+    root = write_tree(tmp_path, files)
+    texts = find_arrivals(spark, lake.lake_tree(root)).texts
+    tasks = texts.select("file_path", F.spark_partition_id()).where("file_path = 'good.json'")
+    assert len(set(values(tasks))) >= 5
+
+    parsed, whole = map(lake.parse_files, (texts, lake_files(spark, root)))
+    assert values(file_verdicts(parsed)) == values(file_verdicts(whole)) == [
+        ("cut off.json", "syntax", None, None),
+        ("good.json", None, None, 40),
+        ("last comma.json", "syntax", None, None),
+        ("one object.json", None, None, 1),
+        ("stray.json", "not_object", None, None),
+        ("twice.json", "syntax", None, None),
+        ("two commas.json", "syntax", None, None),
+        ("values.json", "bad_value", 2, None),
+    ]
+    assert values(lake.raw_project(parsed)) == values(lake.raw_project(whole))
+    assert lake.raw_project(parsed).where("views != record_pos").isEmpty()
+
+
 def test_json_lines_are_numbered_through_and_rejected_whole(spark, tmp_path):
     good = json_lines(50)
     files = {
