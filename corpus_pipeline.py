@@ -62,11 +62,12 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a sequence of at most 2,048 tokens.
+    """A row per training sequence of at most 2,048 token ids; see ``assemble_sequences``.
 
-    Every row is packed, a null text as just the end id. ``training_sequences`` fills in the ids.
+    Every row is packed, a null text as just the end id. Only a longer text is cut into pieces.
     """
-    return queries.packing_plan(docs)
+    pieces = packing.cut_pieces(docs, read_tokenizer(queries.TOKENIZER))
+    return packing.assemble_sequences(packing.pack_pieces(pieces))
 
 
 STAGES = [
@@ -97,16 +98,6 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     return docs
 
 
-def training_sequences(spark: SparkSession, output: str) -> DataFrame:
-    """The token ids of the sequences that a finished run laid out; see ``assemble_sequences``."""
-    mixed, plan = (spark.read.parquet(_stage_folder(spark, output, n).uri) for n, _ in STAGES[-2:])
-    pieces = packing.cut_pieces(mixed, read_tokenizer(queries.TOKENIZER))
-    # The checksum tells apart documents that share an id, or have none.
-    key = F.struct("doc_id", "piece", "ids_crc32").alias("key")
-    ids = pieces.withColumn("ids_crc32", F.crc32("ids")).select(key, "ids").dropDuplicates(["key"])
-    return packing.assemble_sequences(plan.select("*", key).join(ids, "key"))
-
-
 def _stage_folder(spark: SparkSession, output: str, name: str) -> Folder:
     """A stage's finished folder, or else a free one beside those of any stopped attempts."""
     names = (f"{name}-{attempt}" if attempt > 1 else name for attempt in count(1))
