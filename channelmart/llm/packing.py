@@ -99,8 +99,12 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Each sequence's ``ids``, with the ``doc_ids`` and ``offsets`` for an attention mask."""
-    in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    """Each sequence's ``ids``, with the ``doc_ids`` and ``offsets`` for an attention mask.
+
+    ``pieces`` says which piece of its document each stretch is. A sequence is bounded by its
+    capacity, so no group here is large.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "piece", "ids")))
     return (
         packed.groupBy("sequence_id")
         .agg(in_order.alias("pieces"))
@@ -109,6 +113,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
             F.aggregate("pieces.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
+            F.col("pieces.piece").alias("pieces"),
         )
     )
 

@@ -60,13 +60,8 @@ def chat_transcripts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return packing_plan(read(spark, folder, "documents"))
-
-
-def packing_plan(documents: DataFrame) -> DataFrame:
-    """Pack documents, carrying a checksum of each piece in place of its ids."""
-    pieces = packing.cut_pieces(documents, read_tokenizer(TOKENIZER))
+    """Where each piece of each document lies in the training sequences, and its ids' checksum."""
+    pieces = packing.cut_pieces(read(spark, folder, "documents"), read_tokenizer(TOKENIZER))
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 

@@ -21,6 +21,17 @@ def crc32(ids: list[int]) -> int:
     return zlib.crc32(np.array(ids, ID_TYPE).tobytes())
 
 
+def unpacked(sequences) -> list[tuple[int | None, int, list[int]]]:
+    """The document, number and ids of every piece in some sequences."""
+    pieces = []
+    for sequence in sequences.collect():
+        ids = np.frombuffer(sequence.ids, ID_TYPE)
+        assert len(ids) <= 2048 and sequence.offsets[0] == 0
+        stretches = (stretch.tolist() for stretch in np.split(ids, sequence.offsets[1:]))
+        pieces += zip(sequence.doc_ids, sequence.pieces, stretches, strict=True)
+    return sorted(pieces, key=lambda piece: (piece[0] is not None, piece))
+
+
 def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     clean = [*map(prose, range(100)), f"{prose(100)} Write to made.up@example.com soon."]
     texts = [*clean, prose(0), edited(prose(1), 0, 1), *map(junk, range(24)), None, ""]
@@ -45,19 +56,15 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert redacted == [*distinct[:-1], (100, f"{prose(100)} Write to <EMAIL> soon.")]
     assert stages[2].where("n_chars != length(text)").isEmpty()
     assert set(mixed) < set(redacted) and len(set(mixed)) == len(mixed) >= 80
-    assert values(packed, "doc_id", "ids_crc32") == [(n, crc32(ids_of(text))) for n, text in mixed]
-
-    sequences = corpus_pipeline.training_sequences(spark, f"{tmp_path}/out").collect()
-    assert sorted(n for sequence in sequences for n in sequence.doc_ids) == list(dict(mixed))
-    for sequence in sequences:
-        expected = [token for n in sequence.doc_ids for token in ids_of(dict(mixed)[n])]
-        assert np.frombuffer(sequence.ids, ID_TYPE).tolist() == expected
+    assert unpacked(packed) == [(n, 0, ids_of(text)) for n, text in mixed]
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[1:])
 def test_each_later_stage_takes_odd_rows_by_itself(spark, name, stage):
     rows = [(None, prose(0)), (1, None), (2, ""), *[(3, prose(3))] * 2, (4, prose(4, 50_000))]
-    ids = values(stage(spark, with_clashing_columns(documents(spark, rows)), ""), "doc_id")
+    result = stage(spark, with_clashing_columns(documents(spark, rows)), "")
+    pieces = unpacked(result) if name == "packing" else []
+    ids = [doc_id for doc_id, _, _ in pieces] or values(result, "doc_id")
     counts = [ids.count(doc_id) for doc_id in (None, 3, 4)]
     match name:
         case "near_duplicates":
@@ -68,6 +75,7 @@ def test_each_later_stage_takes_odd_rows_by_itself(spark, name, stage):
             assert counts[2] == 1 and counts[1] in (0, 2) and {1, 2}.isdisjoint(ids)
         case "packing":
             assert ids == [None, 1, 2, 3, 3, *[4] * -(-len(ids_of(rows[-1][1])) // 2048)]
+            assert [token for _, _, piece in pieces[5:] for token in piece] == ids_of(rows[-1][1])
 
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):
