@@ -25,7 +25,6 @@ END_ID = 0
 # Each call looks through the remembered words once, so it should bring plenty of text.
 BYTES_PER_CALL = 8 * 2**20
 
-# With a call's new words this stays below the size at which Arrow's hash table quadruples.
 _REMEMBERED_WORDS = 700_000
 _WORDS_PER_TEXT = 128
 _SPACE = ord(" ")
@@ -78,6 +77,7 @@ class Encoder:
         """The ids of each non-null text."""
         if self._cuts_at_spaces:
             ids = self._encode_by_words(texts)
+            pa.default_memory_pool().release_unused()
         else:
             whole = [self._ids([text]).tobytes() for text in texts.to_pylist()]
             ids = pa.array(whole, pa.large_binary())
@@ -89,14 +89,24 @@ class Encoder:
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
 
-        # The words met first are the frequent ones, so those are the ones to remember.
-        known, known_ids = self._words[:_REMEMBERED_WORDS], self._word_ids[:_REMEMBERED_WORDS]
-        words = pc.dictionary_encode(pa.concat_arrays([known, binaries(data, cuts)]))
-        self._words = words.dictionary
-        self._word_ids = pa.concat_arrays([known_ids, self._each_of(self._words[len(known) :])])
-        ids, word_offsets = bytes_of(self._word_ids.take(words.indices[len(known) :]))
+        words = pc.dictionary_encode(binaries(data, cuts))
+        ids, word_offsets = bytes_of(self._recalled(words.dictionary).take(words.indices))
         return binaries(ids, word_offsets[np.searchsorted(cuts, text_offsets)])
 
+    def _recalled(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, of which only those not remembered are encoded."""
+        # Looking up the remembered words among these few spares a hash table of the many.
+        places = pc.index_in(self._words, words)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        new_ids = self._each_of(words.take(new))
+        ids = pa.concat_arrays([self._word_ids.filter(places.is_valid()), new_ids])
+        # The words met first are the frequent ones, so those are the ones to remember.
+        if room := _REMEMBERED_WORDS - len(self._words):
+            self._words = pa.concat_arrays([self._words, words.take(new[:room])])
+            self._word_ids = pa.concat_arrays([self._word_ids, new_ids[:room]])
+        return ids.take(np.argsort(np.concatenate([known, new])))
+
     def _each_of(self, words: pa.Array) -> pa.Array:
         """Encode many words as one text, and part the ids again by the bytes that they spell."""
         data, offsets = bytes_of(words)

@@ -37,6 +37,15 @@ def test_encoding_by_words_gives_the_ids_of_the_whole_text(texts):
     assert list(map(unpacked, encoded)) == list(map(ids_of, texts))
 
 
+@pytest.mark.parametrize("remembered", [0, 25, 10_000])
+def test_the_ids_do_not_depend_on_how_many_words_are_remembered(monkeypatch, remembered):
+    monkeypatch.setattr("channelmart.llm.tokens._REMEMBERED_WORDS", remembered)
+    encoder = Encoder(DEFINITION)
+    for texts in ([prose(0, 20)], [prose(1), ""], [prose(0, 20)], [""], [prose(2), prose(1)]):
+        encoded = encoder.encode(pa.array(texts)).to_pylist()
+        assert list(map(unpacked, encoded)) == list(map(ids_of, texts))
+
+
 def test_a_tokenizer_that_normalises_gets_texts_whole():
     definition = read_tokenizer("word_bpe_49k.json")
     (encoded,) = Encoder(definition).encode(pa.array(["Some  MIXED text"])).to_pylist()
