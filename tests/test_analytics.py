@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import combinations, permutations, product
 from random import Random
+from unittest import mock
 
 import pytest
 
@@ -197,3 +198,32 @@ def test_one_dense_group_is_found_among_many_channels_without_neighbours(spark):
     quotes = spark.createDataFrame(offers, "channel_name string, product string")
     found = competitors.similar_channels(quotes, reach=1, audited_channels=8)
     assert_close_to_the_best_neighbours(found, [o for o in offers if o[0].startswith("dense")])
+
+
+def random_offers(channels):
+    random = Random(4)
+    sizes = (random.randint(3, 9) for _ in range(channels))
+    return [(f"c{n}", f"p{p}") for n, k in enumerate(sizes) for p in random.sample(range(40), k)]
+
+
+@pytest.mark.parametrize("offers_per_block", [400, 10**6])
+def test_channels_whose_products_all_have_many_sellers_get_their_true_neighbours(
+    spark, monkeypatch, offers_per_block
+):
+    monkeypatch.setattr(competitors, "_OFFERS_PER_BLOCK", offers_per_block, raising=False)
+    offers, ranges = random_offers(400), defaultdict(set)
+    for channel, item in offers:
+        ranges[channel].add(item)
+    expected = []
+    for one, own in ranges.items():
+        pairs = [(one, c, len(own & r), len(own & r) / len(own | r)) for c, r in ranges.items()]
+        close = [pair for pair in pairs if pair[1] != one and pair[3] >= 0.1]
+        expected += sorted(close, key=lambda pair: (-pair[3], pair[1]))[:5]
+
+    odd = [(None, "p1"), (None, "p2"), ("c1", None), *offers[:9]]
+    quotes = spark.createDataFrame(offers + odd, "channel_name string, product string")
+    with mock.patch.object(competitors, "_meetings", wraps=competitors._meetings) as meetings:
+        found = competitors.similar_channels(quotes, reach=1)
+    assert values(found) == sorted(expected)
+    # Only meetings are shuffled one by one, so their number per offer must not grow.
+    assert [call.args[-1] for call in meetings.call_args_list] == [1]
