@@ -21,6 +21,8 @@ _DEFAULT_SIDE = 640
 _PADDING = 114
 _MIN_SCORE = 0.25
 _MAX_OVERLAP = 0.7
+# One core is fastest while the outputs of the network's layers stay in its cache.
+_IMAGES_PER_RUN = 2
 
 # Class id, score, and the left, top, right and bottom edge.
 Box = tuple[int, float, float, float, float, float]
@@ -45,7 +47,7 @@ def load_network(weights: bytes, decode: Callable[[Any], np.ndarray]) -> BatchMo
         return letterbox(pixels, side).transpose(2, 0, 1) / np.float32(255), pixels.shape
 
     def find(prepared: list) -> Iterator[list[Box]]:
-        for some in batched(prepared, fixed_count or len(prepared)):
+        for some in batched(prepared, fixed_count or _IMAGES_PER_RUN):
             squares, shapes = zip(*some, strict=True)
             spare = squares[:1] * ((fixed_count or 0) - len(squares))
             outputs = session.run(None, {feed.name: np.stack(squares + spare)})[0]
@@ -67,15 +69,21 @@ def rgb_pixels(image: dict) -> np.ndarray:
 def letterbox(pixels: np.ndarray, side: int) -> np.ndarray:
     """The image scaled bilinearly to fit a square, and centred in it."""
     scale = side / max(pixels.shape[:2])
-    scaled, margins = pixels.astype(np.float32), []
+    # Colour planes come first, as the network wants them, and each pass blends whole lines.
+    scaled = np.ascontiguousarray(pixels.transpose(2, 0, 1))
     for length in pixels.shape[:2]:
         target = max(1, round(length * scale))
-        source = np.clip((np.arange(target) + 0.5) * length / target - 0.5, 0, length - 1)
-        below, above = scaled[np.floor(source).astype(int)], scaled[np.ceil(source).astype(int)]
-        weight = (source % 1).astype(np.float32)[:, np.newaxis, np.newaxis]
-        scaled = (below + (above - below) * weight).swapaxes(0, 1)
-        margins.append(((side - target) // 2, (side - target + 1) // 2))
-    return np.pad(scaled, [*margins, (0, 0)], constant_values=_PADDING)
+        source = (np.arange(0.5, target) * length / target - 0.5).clip(0, length - 1)
+        below, above = (
+            scaled.take(lines.astype(int), axis=1).astype(np.float32, copy=False)
+            for lines in (source, np.ceil(source))
+        )
+        weight = (source % 1).astype(np.float32)[:, np.newaxis]
+        scaled = np.ascontiguousarray((below + (above - below) * weight).swapaxes(1, 2))
+    square, (_, height, width) = np.full((3, side, side), _PADDING, np.float32), scaled.shape
+    top, left = (side - height) // 2, (side - width) // 2
+    square[:, top : top + height, left : left + width] = scaled
+    return square.transpose(1, 2, 0)
 
 
 def in_image(edges: Sequence[float], shape: Sequence[int], side: int) -> list[float]:

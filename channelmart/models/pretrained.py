@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelmart.models.network import load_network, rgb_pixels
+from channelmart.models.thumbnails import decode_thumbnail
 from channelmart.models.webp import decode_webp
 from channelmart.operators.inference import IMAGES_PER_CALL, Detector, batch_detector
 from channelmart.operators.unions import union_all
-from channelmart.session import materialize, scratch_folder
+from channelmart.session import materialize, scratch_folder, shuffle_tasks
 from channelmart.sources.folders import Folder
 from channelmart.sources.tree_writer import write_tree
 
@@ -22,6 +23,8 @@ _MAX_NETWORK_BYTES = 2**30
 _MAX_CLASSES = 100_000
 # Spark's image source lists its files in one process, so it is given so many folders at a time.
 _IMAGES_PER_FOLDER, _FOLDERS_PER_SCAN = 1_000, 200
+# Up to about this size, decoding an image in its task costs less than a file for Spark does.
+_THUMBNAIL_BYTES = 2_048
 
 # From the bytes of a file to height x width x RGB pixels. It raises if it cannot read them.
 Decoder = Callable[[bytes], np.ndarray]
@@ -55,7 +58,8 @@ def decoding_detector(
 ) -> Detector:
     """Score JPEG, PNG and WebP images by their content, without a decoder from the caller.
 
-    The images are read once, and equal ones are scored once. Spark decodes JPEG and PNG, but only
+    The images are read once, and equal ones are scored once. WebP images and plain thumbnails
+    are decoded by the task that scores them. Spark decodes the other JPEG and PNG images, but only
     from files, so those are dealt out to scratch folders first. Whatever fails goes to
     ``fallback``, if there is one.
     """
@@ -67,12 +71,18 @@ def decoding_detector(
         asked = materialize(asked.toDF("asked_path", "image_path", "file_bytes", "suits_spark"))
 
         def distinct(some: DataFrame) -> DataFrame:
-            return some.select("image_path", "file_bytes").dropDuplicates(["image_path"])
-
-        scans = _decoded_by_spark(distinct(asked.where("suits_spark")), asked.count())
+            # Scoring takes as long for few bytes as for many, so tasks are not merged by size.
+            dealt = some.repartition(shuffle_tasks(some), "image_path")
+            return dealt.select("image_path", "file_bytes").dropDuplicates(["image_path"])
+
+        suited, is_small = asked.where("suits_spark"), F.length("file_bytes") <= _THUMBNAIL_BYTES
+        small = materialize(detector(decode_thumbnail)(distinct(suited.where(is_small))))
+        declined = materialize(small.where(F.isnotnull("error_text")).select("image_path"))
+        left = suited.where(~is_small).unionByName(suited.join(declined, "image_path", "semi"))
+        scans = _decoded_by_spark(distinct(left), count) if (count := left.count()) else []
         scored = [materialize(detector(rgb_pixels, "image")(scan)) for scan in scans]
         others = detector(decode_webp)(distinct(asked.where("NOT suits_spark")))
-        replies = union_all([*scored, materialize(others)])
+        replies = union_all([small.where(F.isnull("error_text")), *scored, materialize(others)])
         if fallback:
             good = replies.where(F.isnull("error_text"))
             failed = distinct(asked).join(good, "image_path", "anti")
