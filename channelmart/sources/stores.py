@@ -70,6 +70,10 @@ class Store:
         is_file = self.files.get_file_info(root).is_file
         self._root, self._only_file = posixpath.split(root) if is_file else (root.rstrip("/"), None)
 
+    @property
+    def is_mounted(self) -> bool:
+        return self.files.type_name == _MOUNTED
+
     @property
     def stamps_last(self) -> bool:
         """Whether an untouched file has the same stamp in a later run."""

@@ -1,7 +1,7 @@
 """A Spark writer for trees in which the rows choose the names of their files.
 
 Each task attempt writes into a hidden folder of its own. Only when all tasks have succeeded are
-the files of the attempts that Spark accepted moved into the tree.
+the files of the attempts that Spark accepted moved into the tree, again by a task for each.
 """
 
 from __future__ import annotations
@@ -15,20 +15,21 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector
-from pyspark.sql import DataFrame
+from pyarrow.fs import FileInfo, FileSelector
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 from pyspark.sql.types import StructType
 
 from channelmart.functions.paths import parent_folder
+from channelmart.operators.skew import HotKeys
 from channelmart.session import registered, ship_with_tasks, shuffle_tasks
 from channelmart.sources.stores import STAGING, Store
 from channelmart.sources.walk import open_store
 
 ship_with_tasks(__name__)
 
-_RENAMING_FOLDERS = ("local", "hdfs")
+_ACCEPTED = "accepted"
 _TRIES_TO_REMOVE = 5
 
 
@@ -37,19 +38,80 @@ def write_tree(parts: DataFrame, root: str, *, whole_folders: bool = False) -> N
 
     A third column sets the files' modification times, where the file system allows that. A
     file takes the place of an earlier one whole, and other files stay. A write whose tasks fail
-    leaves nothing. With ``whole_folders``, each folder is written by one task, which suits many
-    small folders: a new one then takes a single rename.
+    leaves nothing. With ``whole_folders``, each folder that is not crowded is written by one task,
+    so that a new one takes a single rename. That reads the paths of ``parts`` once more.
     """
     timed = parts if len(parts.columns) > 2 else parts.select("*", F.lit(None).cast("timestamp"))
     rows = timed.toDF("name", "content", "time").select(
         "name", F.unix_micros("time").alias("time"), F.col("content").cast("binary")
     )
-    together = parent_folder(F.col("name")) if whole_folders else F.col("name")
-    gathered = rows.repartition(shuffle_tasks(rows), together)
+    keyed = _keyed_by_folder(rows) if whole_folders else rows.withColumn("key", F.col("name"))
+    gathered = keyed.repartition(shuffle_tasks(rows), "key").drop("key")
     spark = parts.sparkSession
-    options = {"tree": open_store(spark, root).uri, "staging": f"{STAGING}{uuid.uuid4().hex}"}
-    writer = gathered.sortWithinPartitions("name", "content").write.options(**options)
-    writer.format(registered(spark, TreeSink)).mode("append").save()
+    store, staging = open_store(spark, root), f"{STAGING}{uuid.uuid4().hex}"
+    writer = gathered.sortWithinPartitions("name", "content").write.mode("append")
+    writer.options(tree=store.uri, staging=staging).format(registered(spark, TreeSink)).save()
+    try:
+        _publish(spark, store, store.read(f"{staging}/{_ACCEPTED}").decode().split())
+    finally:
+        _remove_drafts(store, staging)
+
+
+def _keyed_by_folder(rows: DataFrame) -> DataFrame:
+    """Add the ``key`` by which files go to tasks: their folder, or in a crowded one their name."""
+    keyed = rows.withColumn("key", parent_folder(F.col("name")))
+    ordinary, crowded = HotKeys(keyed, ["key"]).split(keyed)
+    return ordinary.unionByName(crowded.withColumn("key", F.col("name")))
+
+
+def _publish(spark: SparkSession, store: Store, attempts: list[str]) -> None:
+    """Move the attempts' files into the tree. A task that is run again moves what is left."""
+
+    def move(attempt: str) -> None:
+        _move_in(store, attempt, "")
+        _remove_drafts(store, attempt)
+
+    if attempts:
+        spark.sparkContext.parallelize(attempts, len(attempts)).foreach(move)
+
+
+def _move_in(store: Store, drafts: str, folder: str) -> None:
+    listed = store.files.get_file_info(FileSelector(store.path_of(drafts), allow_not_found=True))
+    for info in listed:
+        draft, final = f"{drafts}/{info.base_name}", posixpath.join(folder, info.base_name)
+        if not _moved_whole(store, info, draft, final):
+            store.files.create_dir(store.path_of(final))
+            _move_in(store, draft, final)
+
+
+def _moved_whole(store: Store, info: FileInfo, draft: str, final: str) -> bool:
+    """Move a file, or a folder that is new.
+
+    If another task has just brought the same folder, a mounted file system refuses the rename.
+    HDFS would nest the one in the other, and object stores cannot rename folders at all.
+    """
+    if info.is_file or store.is_mounted and not store.has(final):
+        try:
+            store.move(draft, final)
+            return True
+        except OSError:
+            # A speculative copy of this task may have been faster.
+            if not store.has(draft) and store.has(final):
+                return True
+            if info.is_file:
+                raise
+    return False
+
+
+def _remove_drafts(store: Store, drafts: str, tries: int = _TRIES_TO_REMOVE) -> None:
+    """Tasks that are being cancelled may still add a file while the folder is emptied."""
+    try:
+        if store.has(drafts):
+            store.files.delete_dir(store.path_of(drafts))
+    except OSError:
+        if tries == 1:
+            raise
+        _remove_drafts(store, drafts, tries - 1)
 
 
 class TreeSink(DataSource):
@@ -66,6 +128,7 @@ class TreeSink(DataSource):
 @dataclass
 class _Attempt(WriterCommitMessage):
     folder: str
+    has_files: bool
 
 
 class _TreeWriter(DataSourceArrowWriter):
@@ -85,6 +148,7 @@ class _TreeWriter(DataSourceArrowWriter):
 
         make_folder(attempt)
         rows = (row for batch in iterator for row in zip(*batch.to_pydict().values(), strict=True))
+        name = None
         for name, pieces in groupby(rows, itemgetter(0)):
             if {"", ".", ".."} & set((name or "").split("/")):
                 raise ValueError(f"{name!r} is no path within a tree")
@@ -95,32 +159,12 @@ class _TreeWriter(DataSourceArrowWriter):
                     file.write(content or b"")
             if time is not None:
                 store.set_time(draft, time)
-        return _Attempt(attempt)
+        return _Attempt(attempt, has_files=name is not None)
 
     def commit(self, messages: list[WriterCommitMessage | None]) -> None:
-        for attempt in messages:
-            self._move_in(attempt.folder, "")
-        self._remove_staging()
+        """Only name the accepted attempts, since this runs in a single process."""
+        with self._store.create(f"{self._staging}/{_ACCEPTED}") as file:
+            file.write("\n".join(each.folder for each in messages if each.has_files).encode())
 
     def abort(self, messages: list[WriterCommitMessage | None]) -> None:
-        self._remove_staging()
-
-    def _move_in(self, drafts: str, folder: str) -> None:
-        store = self._store
-        for info in store.files.get_file_info(FileSelector(store.path_of(drafts))):
-            draft, final = f"{drafts}/{info.base_name}", posixpath.join(folder, info.base_name)
-            if info.is_file or store.files.type_name in _RENAMING_FOLDERS and not store.has(final):
-                store.move(draft, final)
-            else:
-                store.files.create_dir(store.path_of(final))
-                self._move_in(draft, final)
-
-    def _remove_staging(self, tries: int = _TRIES_TO_REMOVE) -> None:
-        """Tasks that are being cancelled may still add a file while the folder is emptied."""
-        try:
-            if self._store.has(self._staging):
-                self._store.files.delete_dir(self._store.path_of(self._staging))
-        except OSError:
-            if tries == 1:
-                raise
-            self._remove_staging(tries - 1)
+        _remove_drafts(self._store, self._staging)

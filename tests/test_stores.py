@@ -10,7 +10,7 @@ from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from pyspark import TaskContext
 from pyspark.errors import PythonException
 
-from channelmart.sources import lake, stores
+from channelmart.sources import lake, stores, tree_writer
 from channelmart.sources.files import image_scan
 from channelmart.sources.stores import Store, pages
 from channelmart.sources.tree_writer import write_tree
@@ -116,3 +116,52 @@ def test_a_lake_that_only_spark_can_reach_is_written_and_read(spark, tmp_path):
     assert values(lake.read_landed(spark, root), "views") == [2, 3, 4, 5]
     [file] = tmp_path.glob("lake/scrape_date=2025-06-23/channel_slug=a%2Fb/*.json")
     assert '"message_id":null' in file.read_text()
+
+
+@pytest.fixture
+def renames(monkeypatch, tmp_path):
+    """Gives the task of each rename so far, or "None" for one outside a task."""
+    journal, move = tmp_path / "renames", Store.move
+
+    def noted(store, name, to):
+        move(store, name, to)
+        task = TaskContext.get()
+        with journal.open("a") as file:
+            file.write(f"{task and task.taskAttemptId()}\n")
+
+    monkeypatch.setattr(Store, "move", noted)
+    return lambda: journal.read_text().split()
+
+
+@pytest.mark.usefixtures("group_route")
+@pytest.mark.parametrize("whole_folders", [False, True])
+def test_written_files_are_moved_in_by_many_tasks(spark, tmp_path, renames, whole_folders):
+    rows = spark.range(300).selectExpr("concat('a/', id % 10, '/', id)", "string(id)")
+    write_tree(rows, str(tmp_path / "tree"), whole_folders=whole_folders)
+    assert contents_of(tmp_path / "tree") == {f"a/{n % 10}/{n}": str(n) for n in range(300)}
+    assert "None" not in renames() and len(set(renames())) > 1
+
+
+def test_moving_files_in_goes_on_where_a_lost_task_stopped(spark, tmp_path, monkeypatch):
+    move = Store.move
+
+    def dying_once(store, name, to):
+        move(store, name, to)
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("a made-up loss of the task")
+
+    monkeypatch.setattr(Store, "move", dying_once)
+    root = helpers.write_tree(tmp_path, {"a/0": "old", "a/kept": "kept"})
+    write_tree(spark.newSession().range(40).selectExpr("concat('a/', id)", "'new'"), root)
+    assert contents_of(tmp_path) == {"a/kept": "kept"} | {f"a/{n}": "new" for n in range(40)}
+
+
+def test_a_folder_that_another_task_brings_first_is_added_to(tmp_path):
+    class Overtaken(Store):
+        def move(self, name, to):
+            helpers.write_tree(tmp_path, {"a/theirs": "theirs"})
+            super().move(name, to)
+
+    root = helpers.write_tree(tmp_path, {"drafts/a/ours": "ours"})
+    tree_writer._move_in(Overtaken(root), "drafts", "")
+    assert contents_of(tmp_path / "a") == {"ours": "ours", "theirs": "theirs"}
