@@ -42,6 +42,7 @@ _IGNORED = re.compile(
 _MOUNTED = "local"
 _SETTING_THEIR_OWN_TIMES = (_MOUNTED, "s3", "gcs", "abfs")
 _ENTRIES_PER_PAGE = 10_000
+_USUAL_LINE_BYTES = 2**16
 # How long a store's clock may show the same time, if it shows whole seconds and if it does not.
 _COARSE_TICK, _FINE_TICK = 2.0, 0.02
 
@@ -134,6 +135,12 @@ class Store:
             end = file.size() if end is None else min(end, file.size())
             return file.read_at(end - start, start) if start < end else b""
 
+    def read_lines(self, name: str, start: int, end: int) -> bytes:
+        """The whole lines that begin within a range of a file."""
+        with self.files.open_input_file(self.path_of(name)) as file:
+            start, end = _next_line(file, start), _next_line(file, end)
+            return file.read_at(end - start, start) if start < end else b""
+
     def create(self, name: str) -> pa.NativeFile:
         return self.files.open_output_stream(self.path_of(name), None, buffer_size=2**16)
 
@@ -159,6 +166,28 @@ class Store:
         return Entry(name, False, modified // 10**6 * 1_000, size, stamp, settled_at)
 
 
+def _next_line(file: pa.NativeFile, offset: int) -> int:
+    """Where the first line at or after an offset begins, or else the end of the file."""
+    if not offset:
+        return 0
+    for start in range(offset - 1, file.size(), _USUAL_LINE_BYTES):
+        if after := file.read_at(_USUAL_LINE_BYTES, start).find(b"\n") + 1:
+            return start + after
+    return file.size()
+
+
+def in_batches(contents: Iterable[bytes], limit: int) -> Iterator[pa.Array]:
+    """Contents in batches that end as soon as they hold more than ``limit`` bytes."""
+    batch, size = [], 0
+    for content in contents:
+        batch.append(content)
+        if (size := size + len(content)) > limit:
+            yield pa.array(batch, pa.binary())
+            batch, size = [], 0
+    if batch:
+        yield pa.array(batch, pa.binary())
+
+
 def pages(entries: Iterable[Entry]) -> Iterator[pa.RecordBatch]:
     """Entries in batches of a bounded size.
 
