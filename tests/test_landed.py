@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import json
+from datetime import date
+
 import pytest
 
+from channelmart.queries.lake import lake_json_write
 from channelmart.sources import lake, splits, stores
-from channelmart.tables import MESSAGE_FIELDS, RAW_MESSAGES
-from tests.helpers import frame, values, write_tree
+from channelmart.tables import LAKE_FILES, MESSAGE_FIELDS, RAW_MESSAGES
+from tests.helpers import NOW, frame, values, write_table, write_tree
 
 
 def land(spark, root, records):
@@ -40,3 +44,17 @@ def test_each_record_of_a_large_file_is_read_once(spark, tmp_path, monkeypatch,
     rows = land(spark, tmp_path, records * 2)
     landed = lake.read_landed(spark, str(tmp_path))
     assert values(landed, *MESSAGE_FIELDS) == values(rows, *MESSAGE_FIELDS)
+
+
+def test_refiling_a_lake_takes_no_more_reading_tasks_for_more_files(spark, tmp_path):
+    def tasks_for(channels):
+        records = [{"message_id": n, "channel_name": f"c{n}"} for n in range(channels)]
+        file = {"file_path": "2025-06-16/all.json", "file_text": json.dumps(records)}
+        write_table(tmp_path / "lake_files.parquet", LAKE_FILES, [file | {"modified_at": NOW}])
+        refiled = lake_json_write(spark, str(tmp_path))
+        expected = [(date(2025, 6, 16), n, f"c{n}") for n in range(channels)]
+        assert values(refiled, "scrape_date", "message_id", "channel_name") == expected
+        return refiled.rdd.getNumPartitions()
+
+    cores = spark.sparkContext.defaultParallelism
+    assert tasks_for(200 * cores) == tasks_for(20 * cores)
