@@ -19,7 +19,8 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Starts a string that stands for a number. It is drawn anew in each process, so no file holds it.
 _NUMBER_MARK = uuid.uuid4().hex
-_HARMLESS = r"""(?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]{1,18}+(?![0-9.eE]))*+"""
+# Java scans a class fastest if it is greedy and has no range. The groups forbid backtracking.
+_HARMLESS = r"""(?:[^"0123456789-]+|"(?:[^"\\]+|\\.)*+"|-?[0-9]{1,18}+(?![0-9.eE]))*+"""
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?!\s*:)"
 
 

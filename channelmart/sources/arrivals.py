@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelmart.sources.borders import Syntax
-from channelmart.sources.files import is_packed, landed, list_files, text_files, unseen
+from channelmart.sources.files import (
+    is_packed,
+    landed,
+    list_files,
+    spread_for_parsing,
+    text_files,
+    unseen,
+)
 from channelmart.sources.splits import cut_files, largest_whole_file, read_parts
 from channelmart.sources.stores import Store
 from channelmart.sources.verdicts import file_digest
@@ -50,7 +57,8 @@ def find_arrivals(
     """
     if is_packed(tree.root):
         files = landed(text_files(spark, tree.root, tree.extensions), landed_by)
-        return Arrivals(unseen(files.withColumn("digest", file_digest()), loaded))
+        new = unseen(files.withColumn("digest", file_digest()), loaded)
+        return Arrivals(spread_for_parsing(new, tree.root))
     store = open_store(spark, tree.root)
     listed = landed(list_files(spark, store, tree.extensions), landed_by)
     return open_arrivals(unseen(listed, seen and seen.select("stamp")), store, tree.syntax, loaded)

@@ -42,6 +42,17 @@ def test_iso_times_are_read_strictly_and_in_utc(spark, check, zone):
         check(lambda day: times.parse_instant(day, time_required=True), {"2024-02-29": None})
 
 
+def test_times_that_are_spelled_out_in_full_follow_the_same_rules(spark, check):
+    valid = {
+        "2025-06-16T06:47:21Z": at("2025-06-16 06:47:21"),
+        "2025-06-16T06:47:21+00:00": at("2025-06-16 06:47:21"),
+        "2025-06-16T06:47:21.9999999-01:30": at("2025-06-16 08:17:21.999999"),
+    }
+    invalid = ["2025-02-29T00:00:00Z", "2025-06-16T24:00:00Z", "2025-06-16T06:47:21Z\n"]
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
+        check(times.parse_instant, valid | dict.fromkeys(invalid))
+
+
 def test_days_and_hours_before_1970(check):
     check(
         lambda s: times.utc_day(times.parse_instant(s)),

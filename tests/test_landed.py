@@ -8,7 +8,7 @@ from datetime import date
 import pytest
 
 from channelmart.queries.lake import lake_json_write
-from channelmart.sources import lake, splits, stores
+from channelmart.sources import files, lake, splits, stores
 from channelmart.tables import LAKE_FILES, MESSAGE_FIELDS, RAW_MESSAGES
 from tests.helpers import NOW, frame, values, write_table, write_tree
 
@@ -58,3 +58,37 @@ def test_refiling_a_lake_takes_no_more_reading_tasks_for_more_files(spark, tmp_p
 
     cores = spark.sparkContext.defaultParallelism
     assert tasks_for(200 * cores) == tasks_for(20 * cores)
+
+
+@pytest.fixture
+def packed(tmp_path):
+    """A Parquet folder whose only row group holds a lake file for each of 100 made-up posts."""
+    posts = (json.dumps({"message_id": n, "channel_name": f"c{n}"}) for n in range(100))
+    rows = (
+        {"file_path": f"2025-06-16/{n}.json", "file_text": post, "modified_at": NOW}
+        for n, post in enumerate(posts)
+    )
+    write_table(tmp_path / "lake_files.parquet/part-0.parquet", LAKE_FILES, rows)
+    return str(tmp_path / "lake_files.parquet")
+
+
+def test_one_large_row_group_is_parsed_by_many_tasks(spark, tmp_path, monkeypatch, packed):
+    monkeypatch.setattr(files, "_SMALL_FILE", 10)
+    # Each task that parses leaves one scratch file.
+    assert len(lake.lake_json_scan(spark, packed).inputFiles()) > 1
+    refiled = lake_json_write(spark, str(tmp_path))
+    expected = [(date(2025, 6, 16), n, f"c{n}") for n in range(100)]
+    assert values(refiled, "scrape_date", "message_id", "channel_name") == expected
+
+
+@pytest.mark.parametrize(
+    ("small_file", "row_group", "pattern"),
+    [(2**20, 2**20, ""), (0, 1, ""), (0, 2**20, "/*.parquet")],
+)
+def test_small_and_huge_folders_and_patterns_are_parsed_where_they_are_read(
+    spark, monkeypatch, packed, small_file, row_group, pattern
+):
+    monkeypatch.setattr(files, "_SMALL_FILE", small_file)
+    monkeypatch.setattr(files, "_ROW_GROUP", row_group)
+    texts = files.lake_files(spark, packed + pattern)
+    assert files.spread_for_parsing(texts, packed + pattern) is texts
