@@ -16,9 +16,11 @@ from channelmart.tables import POST_KEY
 def top_posts(posts: DataFrame, limit: int = 10) -> DataFrame:
     """Each channel's most viewed posts, with their share of its views and their forward rate."""
     order = [F.desc("views"), F.desc("forwards"), "raw_id"]
+    posts = posts.where(F.isnotnull("channel_name"))
     best = top_per_group(posts, ["channel_name"], order, limit, "post_rank")
     totals = posts.groupBy("channel_name").agg(F.sum("views").alias("channel_views"))
-    return best.join(totals, "channel_name").select(
+    # Every channel has a total. A left join lets Spark skip their scan if the share is not used.
+    return best.join(totals, "channel_name", "left").select(
         "channel_name",
         "post_rank",
         "raw_id",

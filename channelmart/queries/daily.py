@@ -30,7 +30,10 @@ from channelmart.tables import (
 
 
 def channel_standings(spark: SparkSession, warehouse_root: str, run_time: datetime) -> DataFrame:
-    """Each stored channel after a run, with its detections and its best post's share of views."""
+    """Each stored channel after a run, with its detections and its best post's share of views.
+
+    The run has summed each channel's views into the dimension, so they are not summed again.
+    """
     warehouse = Warehouse(spark, warehouse_root)
     best = top_posts(spark, Inputs(warehouse=warehouse_root, as_of=run_time), limit=1)
     detections = warehouse.read(FCT_IMAGE_DETECTIONS).groupBy("channel_key").count()
@@ -43,7 +46,7 @@ def channel_standings(spark: SparkSession, warehouse_root: str, run_time: dateti
         "total_posts",
         "avg_views",
         F.zeroifnull("count").alias("detection_rows"),
-        F.col("view_share").alias("top_view_share"),
+        F.try_divide("views", "total_views").alias("top_view_share"),
     )
 
 

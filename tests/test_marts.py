@@ -8,9 +8,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from channelmart.analytics import prices
+from channelmart.analytics import engagement, prices
 from channelmart.operators import quality, reports
 from channelmart.plans import marts, upkeep
+from channelmart.queries.daily import channel_standings
 from channelmart.sources.warehouse import Warehouse, table_scan
 from channelmart.tables import (
     DIM_CHANNELS,
@@ -27,6 +28,7 @@ from tests.helpers import (
     at,
     frame,
     in_order,
+    plan_of,
     raw_rows,
     settings,
     stop_at_publication,
@@ -205,6 +207,22 @@ def test_the_facts_of_a_channel_lie_in_few_files(spark, warehouse):
     assert len(holding) <= 2 and len(facts.inputFiles()) == 8
 
 
+def test_standings_read_the_stored_messages_once(spark, warehouse):
+    repeated = [{"message_id": 1, "views": views} for views in (30, 30, 60, None)]
+    load(warehouse, [*repeated, {"channel_name": "unseen"}, {"channel_name": None, "views": 9}])
+    marts.build_marts(spark, warehouse.root, NOW)
+    standings = channel_standings(spark, warehouse.root, NOW)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        scans = [line for line in plan_of(standings).splitlines() if "FileScan" in line]
+    assert sum("/raw_messages/" in scan for scan in scans) == 1
+
+    shares = [("CityPharma", 1.0), ("lobelia", 1.0), ("shop", 0.5), ("unseen", None)]
+    assert values(standings, "channel_name", "top_view_share") == shares
+    posts = warehouse.read(FCT_MESSAGES)
+    nameless = posts.union(posts.withColumn("channel_name", F.lit(None)))
+    assert values(engagement.top_posts(nameless, 1), "channel_name", "view_share") == shares
+
+
 def test_an_upsert_leaves_untouched_months_in_place(spark, warehouse, tmp_path):
     upkeep.compact_table(spark, warehouse.root, RAW_MESSAGES, NOW)
     before = set(warehouse.folders(RAW_MESSAGES))
