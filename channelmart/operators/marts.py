@@ -12,7 +12,7 @@ from channelmart.functions.numbers import exact_mean
 from channelmart.functions.text import type_by_name
 from channelmart.functions.times import date_key, day_of_week, utc_day
 from channelmart.operators.ordering import with_position
-from channelmart.operators.skew import left_join
+from channelmart.operators.skew import hot_group_rows, left_join
 from channelmart.session import materialize
 from channelmart.tables import DIM_CHANNELS, FCT_IMAGE_DETECTIONS, FCT_MESSAGES, POST_KEY
 
@@ -138,10 +138,26 @@ def detections_clean(raw_detections: DataFrame) -> DataFrame:
     )
 
 
-def fct_image_detections(raw_detections: DataFrame, messages: DataFrame) -> DataFrame:
-    """Each detection with the keys and engagement of its message, or nulls if there is none."""
+def fct_image_detections(
+    raw_detections: DataFrame, messages: DataFrame, channels: DataFrame | None = None
+) -> DataFrame:
+    """Each detection with the keys and engagement of its message, or nulls if there is none.
+
+    Given the dimension of their ``channels``, not all messages are searched for much repeated ones.
+    """
     posts = messages.select(
         *POST_KEY, "channel_key", "date_key", "views", "forwards", "message_date"
     )
-    joined = left_join(detections_clean(raw_detections), posts, POST_KEY)
+    suspects = None if channels is None else _around_large_channels(posts, channels)
+    joined = left_join(detections_clean(raw_detections), posts, POST_KEY, suspects)
     return joined.select(*FCT_IMAGE_DETECTIONS.columns)
+
+
+def _around_large_channels(facts: DataFrame, channels: DataFrame) -> DataFrame:
+    """The facts from the first to the last channel that has rows enough to hold a hot post.
+
+    Stored facts are sorted by channel, so Parquet skips the rest. Without one, none are read.
+    """
+    large = channels.where(F.col("total_posts") >= hot_group_rows(channels.sparkSession))
+    first, last = large.agg(F.min("channel_key"), F.max("channel_key")).first()
+    return facts.where(F.col("channel_key").between(first, last))

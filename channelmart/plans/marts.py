@@ -51,7 +51,7 @@ def build_marts(
         channels = step.replace(DIM_CHANNELS, marts.dim_channels(posts))
         step.replace(DIM_DATES, marts.dim_dates_of_channels(channels))
         messages = step.replace(FCT_MESSAGES, _clustered(marts.fct_messages(posts, channels)))
-        detections = marts.fct_image_detections(warehouse.read(RAW_DETECTIONS), messages)
+        detections = marts.fct_image_detections(warehouse.read(RAW_DETECTIONS), messages, channels)
         step.replace(FCT_IMAGE_DETECTIONS, detections)
         step.replace(MART_PROGRESS, _progress(spark, folders, as_of))
 

@@ -11,7 +11,7 @@ from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -89,6 +89,19 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def parquet_writes() -> Iterator[list[DataFrame]]:
+    """Gather the tables that are written in the block."""
+    write, written = DataFrameWriter.parquet, []
+
+    def noted(writer: DataFrameWriter, *arguments: object, **options: object) -> None:
+        written.append(writer._df)
+        write(writer, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", noted):
+        yield written
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in changed}

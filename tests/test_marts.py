@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from channelmart.analytics import engagement, prices
 from channelmart.operators import quality, reports
+from channelmart.operators.skew import HOT_GROUP_ROWS
 from channelmart.plans import marts, upkeep
 from channelmart.queries.daily import channel_standings
 from channelmart.sources.warehouse import Warehouse, table_scan
 from channelmart.tables import (
     DIM_CHANNELS,
     DIM_DATES,
+    FCT_IMAGE_DETECTIONS,
     FCT_MESSAGES,
     MARTS,
     POST_EXPORTS,
@@ -28,6 +30,7 @@ from tests.helpers import (
     at,
     frame,
     in_order,
+    parquet_writes,
     plan_of,
     raw_rows,
     settings,
@@ -207,6 +210,25 @@ def test_the_facts_of_a_channel_lie_in_few_files(spark, warehouse):
     assert len(holding) <= 2 and len(facts.inputFiles()) == 8
 
 
+@pytest.mark.parametrize(("hot_rows", "suspects"), [("7", [("shop", 1)]), ("100", [])])
+def test_only_large_channels_are_searched_for_hot_posts(spark, warehouse, hot_rows, suspects):
+    load(warehouse, [{"message_id": 1}] * 8 + [{"channel_name": None}, {"message_id": None}])
+    keys = [("shop", 1), ("shop", 2), ("shop", None), (None, 1)]
+    boxes = [{"channel_name": c, "message_id": n, "detected_class": "cup"} for c, n in keys]
+    with warehouse.step("detect more") as step:
+        step.append(RAW_DETECTIONS, frame(spark, RAW_DETECTIONS, boxes))
+    with settings(spark, {HOT_GROUP_ROWS: hot_rows}), parquet_writes() as written:
+        marts.build_marts(spark, warehouse.root, NOW)
+
+    [search] = [rows for rows in written if rows.columns == ["channel_name", "message_id"]]
+    assert values(search) == suspects
+    assert ("LessThanOrEqual(channel_key,3)" if suspects else "<empty>") in plan_of(search)
+    cups = warehouse.read(FCT_IMAGE_DETECTIONS).where("detected_class = 'cup'")
+    unmatched = [(None, 1, None), ("shop", None, None), ("shop", 2, None)]
+    found = values(cups, "channel_name", "message_id", "channel_key")
+    assert found == [*unmatched[:2], *[("shop", 1, 3)] * 8, unmatched[2]]
+
+
 def test_standings_read_the_stored_messages_once(spark, warehouse):
     repeated = [{"message_id": 1, "views": views} for views in (30, 30, 60, None)]
     load(warehouse, [*repeated, {"channel_name": "unseen"}, {"channel_name": None, "views": 9}])
