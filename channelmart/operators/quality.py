@@ -39,19 +39,32 @@ def check_non_negative(rows: DataFrame, column: str = "views") -> DataFrame:
     return rows.where(F.col(column) < 0)
 
 
-def check_unique(rows: DataFrame, column: str) -> DataFrame:
-    """The values that occur more than once, with their ``occurrences``."""
-    return _value_counts(rows, column).where(F.col("occurrences") > 1)
+def check_unique(rows: DataFrame, column: str, *, counted: bool = False) -> DataFrame:
+    """The values that occur more than once, with their ``occurrences``.
+
+    Rows that are ``counted`` have their occurrences already, and stay if they have no value.
+    """
+    if not counted:
+        rows = _value_counts(rows.where(F.isnotnull(column)), [[column]])
+    return rows.where(F.isnull(column) | (F.col("occurrences") > 1))
 
 
 def check_accepted_values(
-    rows: DataFrame, column: str, accepted: Sequence[object] | DataFrame, *details: Column
+    rows: DataFrame,
+    column: str,
+    accepted: Sequence[object] | DataFrame,
+    *details: Column,
+    counted: bool = False,
 ) -> DataFrame:
-    """The values outside a list or a one-column table, with ``occurrences`` and other details."""
-    counts = _value_counts(rows, column, *details)
+    """The values outside a list or a one-column table, with ``occurrences`` and other details.
+
+    Rows that are ``counted`` have those already, and stay if they have no value.
+    """
+    if not counted:
+        rows = _value_counts(rows.where(F.isnotnull(column)), [[column]], *details)
     if isinstance(accepted, DataFrame):
-        return counts.join(accepted.toDF(column).distinct(), column, "anti")
-    return counts.where(~F.col(column).isin(*accepted))
+        return rows.join(accepted.toDF(column).distinct(), column, "anti")
+    return rows.where(F.isnull(column) | ~F.col(column).isin(*accepted))
 
 
 def check_relationships(
@@ -73,14 +86,16 @@ def rule_violations(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     return offenders.withColumn("rule_name", F.explode(broken))
 
 
-def _value_counts(rows: DataFrame, column: str, *details: Column) -> DataFrame:
-    filled = rows.where(F.col(column).isNotNull())
-    return filled.groupBy(column).agg(F.count("*").alias("occurrences"), *details)
+def _value_counts(rows: DataFrame, sets: Sequence[Sequence[str]], *details: Column) -> DataFrame:
+    """In one scan, the rows counted by each set of columns, with nulls in the other columns."""
+    columns = [column for some in sets for column in some]
+    groups = rows.groupingSets(sets, *columns) if len(sets) > 1 else rows.groupBy(*columns)
+    return groups.agg(F.count("*").alias("occurrences"), *details)
 
 
 @dataclass(frozen=True)
 class RowCheck:
-    """A condition that no value may meet. All row checks of a table share one scan."""
+    """A condition that no value may meet."""
 
     table: str
     column: str
@@ -88,9 +103,23 @@ class RowCheck:
     fails: Callable[[Column], Column]
 
 
+@dataclass(frozen=True)
+class ValueCheck:
+    """A check of a column's distinct values. Each that fails counts once, or once ``per_row``.
+
+    ``violations`` takes counted values and the name of their column, and drops those that pass.
+    """
+
+    table: str
+    column: str
+    name: str
+    violations: Callable[[DataFrame, str, Tables], DataFrame]
+    per_row: bool = False
+
+
 @dataclass(frozen=True)
 class TableCheck:
-    """A check across rows. ``failures`` returns one row with one number."""
+    """Any other check, with scans of its own. ``failures`` returns one row with one number."""
 
     table: str
     column: str
@@ -98,7 +127,7 @@ class TableCheck:
     failures: Callable[[Tables], DataFrame]
 
 
-Check = RowCheck | TableCheck
+Check = RowCheck | ValueCheck | TableCheck
 
 
 def not_null(table: str, *columns: str) -> list[Check]:
@@ -116,29 +145,29 @@ def non_negative(table: str, column: str) -> Check:
 def unique(table: str, column: str) -> Check:
     """Counts the values that repeat."""
 
-    def failures(tables: Tables) -> DataFrame:
-        return check_unique(tables[table], column).agg(F.count("*"))
+    def violations(counts: DataFrame, value: str, tables: Tables) -> DataFrame:
+        return check_unique(counts, value, counted=True)
 
-    return TableCheck(table, column, "unique", failures)
+    return ValueCheck(table, column, "unique", violations)
 
 
 def accepted_values(table: str, column: str, accepted: Sequence[object]) -> Check:
     """Counts the distinct values that are not accepted."""
 
-    def failures(tables: Tables) -> DataFrame:
-        return check_accepted_values(tables[table], column, accepted).agg(F.count("*"))
+    def violations(counts: DataFrame, value: str, tables: Tables) -> DataFrame:
+        return check_accepted_values(counts, value, accepted, counted=True)
 
-    return TableCheck(table, column, "accepted_values", failures)
+    return ValueCheck(table, column, "accepted_values", violations)
 
 
 def relationship(table: str, column: str, parent: str, parent_column: str | None = None) -> Check:
     """Counts the rows without a parent. They are counted by key first, so no fact is shuffled."""
 
-    def failures(tables: Tables) -> DataFrame:
+    def violations(counts: DataFrame, value: str, tables: Tables) -> DataFrame:
         keys = tables[parent].select(parent_column or column)
-        return check_accepted_values(tables[table], column, keys).agg(F.sum("occurrences"))
+        return check_accepted_values(counts, value, keys, counted=True)
 
-    return TableCheck(table, column, "relationships", failures)
+    return ValueCheck(table, column, "relationships", violations, per_row=True)
 
 
 def warehouse_checks(as_of: datetime) -> list[Check]:
@@ -164,7 +193,10 @@ def warehouse_checks(as_of: datetime) -> list[Check]:
 
 
 def quality_report(tables: Tables, checks: Sequence[Check]) -> DataFrame:
-    """One row per check with its ``failures`` and whether it ``passed``, as a single plan."""
+    """One row per check with its ``failures`` and whether it ``passed``, as a single plan.
+
+    All row checks and value checks of a table share one scan.
+    """
 
     def outcome(check: Check, failures: Column) -> Column:
         return F.struct(
@@ -176,11 +208,38 @@ def quality_report(tables: Tables, checks: Sequence[Check]) -> DataFrame:
 
     results, scans = [], defaultdict(list)
     for check in checks:
-        if isinstance(check, RowCheck):
-            scans[check.table].append(outcome(check, F.count_if(check.fails(F.col(check.column)))))
-        else:
+        if isinstance(check, TableCheck):
             counted = check.failures(tables).toDF("failures")
             results.append(counted.select(F.array(outcome(check, F.col("failures")))))
-    results += [tables[name].agg(F.array(*outcomes)) for name, outcomes in scans.items()]
+        else:
+            scans[check.table].append(check)
+    for table, shared in scans.items():
+        counted = _count_failures(tables, table, shared)
+        results.append(counted.select(F.array(*map(outcome, shared, map(F.col, counted.columns)))))
     report = union_all(result.toDF("outcomes") for result in results)
     return report.select(F.inline("outcomes")).withColumn("passed", F.col("failures") == 0)
+
+
+def _count_failures(tables: Tables, table: str, checks: Sequence[Check]) -> DataFrame:
+    """One row with a column for the failures of each row check or value check of a table.
+
+    Each value check has a grouping set and a column of its own, so it drops no other's values.
+    The row checks are counted in the empty set, whose one group is the whole table.
+    """
+    named = {f"check_{number}": check for number, check in enumerate(checks)}
+    of_rows = {name: check for name, check in named.items() if isinstance(check, RowCheck)}
+    of_values = {name: check for name, check in named.items() if name not in of_rows}
+    rows = tables[table].select(
+        *(check.fails(F.col(check.column)).alias(name) for name, check in of_rows.items()),
+        *(F.col(check.column).alias(name) for name, check in of_values.items()),
+    )
+    sets = [[], *([name] for name in of_values)]
+    counts = _value_counts(rows, sets, *(F.count_if(name).alias(name) for name in of_rows))
+
+    # No group has more failing rows than the whole table.
+    failures = {name: F.max(name) for name in of_rows}
+    for name, check in of_values.items():
+        counts = check.violations(counts, name, tables)
+        weight = F.col("occurrences") if check.per_row else F.lit(1)
+        failures[name] = F.sum(F.when(F.isnotnull(name), weight))
+    return counts.agg(*(failures[name].alias(name) for name in named))

@@ -299,6 +299,37 @@ def test_every_check_can_fail(spark, stored):
     }
 
 
+def test_the_checks_of_a_table_share_one_scan(stored):
+    checks = [check for check in quality.warehouse_checks(NOW) if check.table in stored]
+    # The two dimensions are also read as the parents of the facts.
+    assert plan_of(quality.quality_report(stored, checks)).count("FileScan") == len(stored) + 2
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
+def test_checks_that_share_a_scan_do_not_affect_each_other(spark, broadcast_bytes):
+    rows = [(1, "a"), (1, "a"), (2, "x"), (2, None), (2, "x"), (-3, "y"), (None, "a"), (None, None)]
+    child = spark.createDataFrame(rows, "key int, kind string")
+    parent = spark.createDataFrame([(1,), (1,), (None,)], "id bigint")
+    checks = [
+        quality.relationship("child", "key", "parent", "id"),
+        quality.unique("child", "key"),
+        *quality.not_null("child", "key"),
+        quality.non_negative("child", "key"),
+        quality.accepted_values("child", "kind", ["a"]),
+        quality.TableCheck("child", "*", "rows", lambda given: given["child"].groupBy().count()),
+    ]
+
+    def failures(child, parent):
+        report = quality.quality_report({"child": child, "parent": parent}, checks)
+        found = dict(values(report, "check_name", "failures"))
+        return [found[check.name] for check in checks]
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        assert failures(child, parent) == [4, 2, 2, 1, 2, 8]
+        assert failures(child, parent.limit(0)) == [6, 2, 2, 1, 2, 8]
+        assert failures(child.limit(0), parent) == [0] * 6
+
+
 def test_an_upsert_survives_a_stop_and_a_second_run(spark, warehouse, tmp_path):
     fetch = {"channel_name": "lobelia", "scraped_at": at("2025-06-30"), "message_text": "new"}
     exports = write_table(
