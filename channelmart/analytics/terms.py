term_pairs: shuffle terms in a compact form

Symptom: The query shuffled 187 MB for 64 MB of posts.
Evidence: Each post's terms crossed three shuffles as an array of strings (38, 41 and 42 MB), and the partial pair counts crossed as two strings each (65 MB).
Fix: Group equal posts by one line of text, number the terms in the join that already prunes them, and spell out only the frequent pairs. Nothing is forced to broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 545 -> 430 s, shuffle 2.13 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.70 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 122 -> 54 MB; at 6 GB of input CPU 1737 -> 1321 s, shuffle 9.94 -> 4.47 GB, spill 1.65 -> 1.46 GB, read 5.43 -> 5.38 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 151 -> 235 MB; with hot keys, at 1 GB of input CPU 451 -> 483 s, shuffle 2.13 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.70 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 122 -> 54 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from channelmart.functions.text import distinct_terms, within_one_edit
 from channelmart.functions.times import utc_day
-from channelmart.operators.ordering import top_per_group
+from channelmart.operators.ordering import top_per_group, with_position
 from channelmart.operators.reports import mention_counts
 from channelmart.operators.skew import join_lookup
 from channelmart.session import materialize, shuffle_tasks
@@ -59,25 +59,31 @@ def term_pairs(
     The result is exact, but hopeless pairs are not formed. Posts with equal terms are counted as
     one weighted basket. A term in fewer than ``min_posts`` posts cannot qualify, nor can one in
     more than a ``min_lift``-th of all posts, and both leave the baskets beforehand.
+
+    Arrays of strings are bulky in a shuffle. So a basket travels as one line of text at first, and
+    then as the alphabetical numbers of its terms, which only the frequent pairs spell out again.
     """
-    basket = F.sort_array(distinct_terms(F.col("message_text"))).alias("terms")
-    baskets = posts.groupBy(basket).agg(F.count("*").alias("weight"))
+    line = F.array_join(F.sort_array(distinct_terms(F.col("message_text"))), " ").alias("line")
+    lines = posts.groupBy(line).agg(F.count("*").alias("weight"))
+    baskets = lines.select("weight", F.split(F.nullif("line", F.lit("")), " ").alias("terms"))
     baskets = materialize(baskets.withColumn("basket", F.monotonically_increasing_id()))
     total = baskets.where(F.size("terms") > 0).agg(F.sum("weight")).first()[0] or 0
 
     entries = baskets.select("basket", "weight", F.explode("terms").alias("term"))
     counts = entries.groupBy("term").agg(F.sum("weight").alias("posts"))
-    viable = materialize(counts.where(F.col("posts").between(min_posts, total // min_lift)))
+    viable = counts.where(F.col("posts").between(min_posts, total // min_lift))
+    viable = with_position(viable, ["term"], "number")
     pruned = (
-        entries.join(viable, "term", "semi")
+        entries.join(viable, "term")
         .groupBy("basket", "weight")
-        .agg(F.sort_array(F.collect_list("term")).alias("terms"))
+        .agg(F.sort_array(F.collect_list("number")).alias("terms"))
     )
 
     pairs = (
         _frequent_pairs(materialize(pruned.where(F.size("terms") > 1)), min_posts, tile)
-        .join(viable.toDF("term_a", "posts_a"), "term_a")
-        .join(viable.toDF("term_b", "posts_b"), "term_b")
+        .toDF("number_a", "number_b", "posts_both")
+        .join(viable.toDF("term_a", "posts_a", "number_a"), "number_a")
+        .join(viable.toDF("term_b", "posts_b", "number_b"), "number_b")
     )
     observed = F.col("posts_both").cast("decimal(18,0)") * total
     by_chance = F.col("posts_a").cast("decimal(18,0)") * F.col("posts_b").cast("decimal(18,0)")

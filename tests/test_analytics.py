@@ -18,7 +18,7 @@ from channelmart.queries.prices import QUOTES_SQL
 from channelmart.queries.snapshot import read_posts
 from channelmart.tables import POST_EXPORTS, SAVED_SEARCHES
 from tests.compare import run_sql
-from tests.helpers import NOW, frame, in_order, posts_with, values
+from tests.helpers import NOW, frame, in_order, parquet_writes, plan_of, posts_with, values
 
 
 def matches_by_regex(search_text, text):
@@ -97,6 +97,24 @@ def test_term_pairs_are_exact_however_baskets_are_tiled(spark, tile):
     assert values(terms.term_pairs(posts, tile=tile)) == expected
 
 
+def test_term_pairs_are_formed_and_shuffled_as_numbers(spark):
+    posts = posts_with(spark, *["zinc iron"] * 10, *["soap"] * 10)
+    with parquet_writes() as written:
+        pairs = terms.term_pairs(posts)
+    plans = "\n".join(map(plan_of, [*written, pairs]))
+    assert re.search(r"Exchange hashpartitioning\(term_a#\d+L, term_b#\d+L", plans)
+    assert dict(written[-1].dtypes)["terms"] == "array<bigint>"
+    assert values(pairs) == [("iron", "zinc", 10, 10, 10, 2.0)]
+
+
+def test_term_pairs_count_repeated_posts_but_none_without_a_term(spark):
+    posts = posts_with(spark, *["Zinc, iron; zinc"] * 5, *["soap"] * 6, None, "", " ", "the 12")
+    twice = posts.union(posts)
+    assert values(terms.term_pairs(twice)) == [("iron", "zinc", 10, 10, 10, 2.2)]
+    assert values(terms.term_pairs(posts_with(spark, None, "the"))) == []
+    assert values(terms.term_pairs(posts.limit(0))) == []
+
+
 def test_spelling_variants_are_one_edit_away(spark):
     variants = ["aspiri", "aspirinn", "aspiron", "aspirrin", "sspirin", "xaspirin"]
     others = ["apsirin", "aspirinxx", "spiri"]
